@@ -31,6 +31,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._hadoop_path(self.path(name)))
 
+    def is_file(self, name: str) -> bool:
+        """Whether there is a plain file of that name."""
+        return self._files.isFile(self._hadoop_path(self.path(name)))
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern."""
         found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.root)}/{pattern}"))

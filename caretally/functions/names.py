@@ -25,6 +25,11 @@ def booking_name(patient: ColumnOrName) -> Column:
     return name_key(F.concat(F.get(pieces, 1), space, F.get(pieces, 2), space, patronymic))
 
 
+def booking_birth_year(patient: ColumnOrName) -> Column:
+    """The year of birth that ends a booking's patient text; null if there is none."""
+    return F.regexp_substr(F.substring_index(patient, ",", -1), F.lit(r"\A +\d{4} *\z")).cast("long")
+
+
 def surname(full_name: ColumnOrName) -> Column:
     """The text before the first space, or all of it."""
     return F.substring_index(full_name, " ", 1)

@@ -10,7 +10,7 @@ from caretally.runtime import alongside, concurrently, scratch_folder
 from caretally.settings import Settings
 from caretally.sinks.outputs import Output
 from caretally.sinks.store import Store
-from caretally.sources.tables import read_tables, unreadable_dates
+from caretally.sources.tables import read_stream, read_tables, unreadable_dates
 
 
 class Run:
@@ -32,6 +32,11 @@ class Run:
         """One source table."""
         return self.tables(name)[0]
 
+    def stream(self, name: str) -> DataFrame:
+        """A source table as a stream, after the same check of its columns."""
+        self.table(name)
+        return read_stream(self.spark, self.input_dir, name, self.settings.files_per_batch)
+
     def publish(self, output: Output, rows: DataFrame) -> DataFrame:
         """Deliver a result and return it as stored."""
         return output.write(self.store, self.settings, rows)

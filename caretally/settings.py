@@ -33,6 +33,7 @@ class Settings:
             what they find there. Without it, each call gets a new folder in ``spark.checkpoint.dir``.
         weekly_plans: Weekly check-up target by unit.
         max_file_age_days: Age limit of downloaded files by report.
+        files_per_batch: The most source files that a streaming job takes in one micro-batch.
     """
 
     run_date: date = date(2024, 1, 22)
@@ -40,6 +41,7 @@ class Settings:
     output_dir: str | None = None
     weekly_plans: Mapping[str, int] = field(default_factory=WEEKLY_PLANS.copy)
     max_file_age_days: Mapping[str, int] = field(default_factory=MAX_FILE_AGE_DAYS.copy)
+    files_per_batch: int = 1_000
 
     @property
     def period_start(self) -> date:

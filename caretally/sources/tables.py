@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.filesystem import Folder, escape_glob
 from caretally.functions.dates import iso_date, loose_date, text_date
 from caretally.runtime import concurrently
 
@@ -88,14 +89,14 @@ class MissingColumnsError(ValueError):
     """A source table lacks declared columns, which usually means that its export has changed."""
 
 
-def table_path(input_dir: str, name: str) -> str:
-    """Where a source table lies."""
-    return f"{str(input_dir).rstrip('/')}/{name}.parquet"
+def schema_of(name: str) -> str:
+    """A source table's declared schema in DDL."""
+    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """A source table with exactly its declared columns and types."""
-    stored = spark.read.parquet(table_path(input_dir, name))
+    stored = spark.read.parquet(escape_glob(f"{input_dir}/{name}.parquet"))
     present = set(stored.columns)
     missing = [column for column in SCHEMAS[name] if column not in present]
     if missing:
@@ -108,6 +109,15 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return concurrently(spark, *(partial(read_table, spark, input_dir, name) for name in names))
 
 
+def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """A source table as a stream, with its declared schema, of the files that land in it."""
+    folder, table = Folder(spark, input_dir), f"{name}.parquet"
+    # A file stream watches a folder or a pattern, so a table that is one file is named by a pattern.
+    watched = f"{{{table}}}" if folder.is_file(table) else table
+    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{escape_glob(folder.root)}/{watched}")
+
+
 def unreadable_dates(rows: DataFrame, table: str, column: str) -> DataFrame:
     """The values of a text date column that are present but name no date, each with where it was found."""
     unreadable = F.isnotnull(column) & TEXT_DATES[table][column](column).isNull()

@@ -10,6 +10,9 @@ PLANNED = "Запланирован"
 # Words in the unit cell that mark a subtotal line of the booking log.
 SUBTOTAL_WORDS = ("Максимум", "Итог", "Среднее", "Количество")
 
+# The name key under which patients without a card are booked and served.
+WALK_IN = "ПАЦИЕНТ БЕЗ КАРТЫ"
+
 # Check-up cards: the closing reason and exam types that count, and the status of a withdrawn card.
 EXAM_PASSED = "Обследование пройдено"
 COUNTED_EXAM_TYPES = ("404н Диспансеризация", "404н Профилактические медицинские осмотры")
