@@ -24,7 +24,7 @@ def is_subtotal() -> Column:
 
 def is_past_no_show(run_date: date) -> Column:
     """Whether the patient really stayed away. Until its day has passed, every slot shows as a no-show."""
-    return F.col("status").eqNullSafe(NO_SHOW) & (F.col("slot_date") < run_date)
+    return F.col("status").eqNullSafe(NO_SHOW) & F.isnotnull("slot_date") & (F.col("slot_date") < run_date)
 
 
 def status_fault(run_date: date) -> Column:

@@ -32,3 +32,10 @@ def legacy_facility_units(spark: SparkSession, input_dir: str, rules: Sequence[U
     return read_table(spark, input_dir, "checkups").select(
         "seq", "facility", F.coalesce(successor, "facility").alias("unit"), successor.isNotNull().alias("renamed")
     )
+
+
+def legacy_names_in_use(spark: SparkSession, input_dir: str, rules: Sequence[UnitRule] = LEGACY_RULES) -> DataFrame:
+    """List the names from before the merger that any system still files rows under, with today's unit."""
+    directory = facility_unit_directory(spark, input_dir)
+    named = directory.select("facility", first_fitting("facility", rules).alias("unit"), "row_count")
+    return named.where(F.isnotnull("unit"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caretally.filesystem import Folder, escape_glob
 from caretally.functions.dates import iso_date, loose_date, text_date
 from caretally.runtime import concurrently
+from caretally.sources.landing import read_landing_folder
 
 
 def _columns(declaration: str) -> dict[str, str]:
@@ -95,7 +96,12 @@ def schema_of(name: str) -> str:
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A source table with exactly its declared columns and types."""
+    """A source table with exactly its declared columns and types.
+
+    ``report_files`` may also be a landing folder of that name, which holds the downloads as plain files.
+    """
+    if name == "report_files" and Folder(spark, input_dir).exists(name):
+        return read_landing_folder(spark, f"{input_dir}/{name}")
     stored = spark.read.parquet(escape_glob(f"{input_dir}/{name}.parquet"))
     present = set(stored.columns)
     missing = [column for column in SCHEMAS[name] if column not in present]
