@@ -17,41 +17,46 @@ DUE_DAYS = 20
 OVERDUE_DAYS = 30
 
 _SECONDS_PER_DAY = 86_400
-_YEAR = r"((?!0000)\d{4})"
-_DAY_FIRST = rf"(\d\d?)\.(\d\d?)\.{_YEAR}"
-_YEAR_FIRST = rf"{_YEAR}-(\d\d?)-(\d\d?)"
+_YEAR, _HOUR, _MINUTE = r"(?!0000)\d{4}", r"(?:[01]?\d|2[0-3])", r"[0-5]?\d"
+_ISO_DATE = rf"\A{_YEAR}-\d\d?-\d\d?\z"
+_TEXT_TIME = rf"\A\d\d?\.\d\d?\.{_YEAR} {_HOUR}:{_MINUTE}:{_MINUTE}\z"
+_LOOSE_TIME = rf"\A\d\d?\.\d\d?\.{_YEAR}(?: {_HOUR}:{_MINUTE}(?::{_MINUTE})?)?\z"
 
 
-def _read(text: ColumnOrName, form: str, iso_template: str) -> Column:
-    whole = rf"\A(?:{form})\z"
-    iso_text = F.regexp_replace(text, whole, iso_template)
-    return F.when(as_column(text).rlike(whole), iso_text.try_cast("timestamp_ntz"))
+def _day_first(text: ColumnOrName, form: str, sql_type: str) -> Column:
+    """Check the form, then cut the text into ISO order and cast it, which is much faster than a date pattern."""
+    text, dash = as_column(text), F.lit("-")
+    day, from_year = F.substring_index(text, ".", 1), F.substring_index(text, ".", -1)
+    month = F.substring_index(F.substring_index(text, ".", 2), ".", -1)
+    time_of_day = [] if sql_type == "date" else [F.substring(from_year, 5, 9)]
+    iso_text = F.concat(F.substring(from_year, 1, 4), dash, month, dash, day, *time_of_day)
+    return F.when(text.rlike(form), iso_text.try_cast(sql_type))
 
 
 def text_time(text: ColumnOrName) -> Column:
     """The time written as ``31.01.2024 09:00:00``; fields other than the year need no padding."""
-    return _read(text, rf"{_DAY_FIRST}( \d\d?:\d\d?:\d\d?)", "$3-$2-$1$4")
+    return _day_first(text, _TEXT_TIME, "timestamp_ntz")
 
 
 def text_date(text: ColumnOrName) -> Column:
     """The date of a ``text_time``."""
-    return text_time(text).cast("date")
+    return _day_first(text, _TEXT_TIME, "date")
 
 
 def iso_date(text: ColumnOrName) -> Column:
     """The date written as ``2024-01-31``."""
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_YEAR_FIRST}\z"), text.try_cast("date"))
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def loose_time(text: ColumnOrName) -> Column:
-    """An ISO date, or a day-first date with an optional time and optional seconds. Never month first."""
-    return _read(text, rf"{_DAY_FIRST}( \d\d?:\d\d?(?::\d\d?)?)?|{_YEAR_FIRST}", "$3$5-$2$6-$1$7$4")
+    """A day-first date with an optional time and optional seconds, or an ISO date. Never month first."""
+    return F.coalesce(_day_first(text, _LOOSE_TIME, "timestamp_ntz"), iso_date(text).cast("timestamp_ntz"))
 
 
 def loose_date(text: ColumnOrName) -> Column:
     """The date of a ``loose_time``."""
-    return loose_time(text).cast("date")
+    return F.coalesce(_day_first(text, _LOOSE_TIME, "date"), iso_date(text))
 
 
 def serial_time(serial: ColumnOrName) -> Column:

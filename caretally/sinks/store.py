@@ -17,7 +17,7 @@ SCHEMA_FILE = "_schema.json"
 
 # CSV that spreadsheet programs open and that reads back unchanged. Null is written as nothing and empty
 # text as two quotes; the reader tells them apart only if its own word for null never occurs in a value.
-_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
+_CSV = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},

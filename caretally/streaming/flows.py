@@ -1,5 +1,6 @@
 """Running streams to the end of what has arrived."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from typing import Literal, NamedTuple
@@ -17,6 +18,7 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class Flow(NamedTuple):
@@ -36,7 +38,7 @@ def drain(run: Run, *flows: Flow) -> None:
     """Process, side by side, everything that the flows have not seen yet. Progress is kept in the output folder."""
     with ExitStack() as running:
         queries = []
-        with _stream_defaults(run.spark):
+        with _STARTING, _stream_defaults(run.spark):
             for flow in flows:
                 queries.append(_start(run, flow))
                 running.callback(queries[-1].stop)

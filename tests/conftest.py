@@ -6,6 +6,7 @@ import pytest
 from caretally.session import build_session
 from caretally.settings import Settings
 from caretally.sinks.store import Store
+from tests.support.tables import awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +56,19 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Tables full of missing, repeated and malformed values, in a folder whose name is a glob pattern."""
+    return write_tables(tmp_path_factory.mktemp("awkward") / "tables [1]", **awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
