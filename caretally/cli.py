@@ -72,6 +72,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             add("--org", dest="org_id", type=int, help="the organisation being measured")
             add("--plans", dest="weekly_plans", type=_json_file, help="JSON file of weekly check-up plans by unit")
             add("--age-limits", dest="max_file_age_days", type=_json_file, help="JSON file of days by report")
+            add("--worklist-format", choices=("parquet", "csv"), help="the format of the per-unit lists")
             add("--files-per-batch", type=int, help="the most files in one micro-batch of a stream")
         elif parameter.annotation in _OPTION_FORMS:
             form = _OPTION_FORMS[parameter.annotation]

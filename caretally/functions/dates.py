@@ -43,6 +43,11 @@ def text_date(text: ColumnOrName) -> Column:
     return _day_first(text, _TEXT_TIME, "date")
 
 
+def as_text_time(moment: ColumnOrName) -> Column:
+    """A time written so that ``text_time`` reads it back."""
+    return F.regexp_replace(as_column(moment).cast("string"), r"\A(\d+)-(\d+)-(\d+)", "$3.$2.$1")
+
+
 def iso_date(text: ColumnOrName) -> Column:
     """The date written as ``2024-01-31``."""
     text = as_column(text)

@@ -25,9 +25,16 @@ def booking_name(patient: ColumnOrName) -> Column:
     return name_key(F.concat(F.get(pieces, 1), space, F.get(pieces, 2), space, patronymic))
 
 
+def lacks_booking_name(patient: ColumnOrName) -> Column:
+    """Whether ``booking_name`` is null, found without building the name."""
+    patient = as_column(patient)
+    return patient.isNull() | ~patient.rlike(r"\A(?:[^ ]*+ ){3}")
+
+
 def booking_birth_year(patient: ColumnOrName) -> Column:
     """The year of birth that ends a booking's patient text; null if there is none."""
-    return F.regexp_substr(F.substring_index(patient, ",", -1), F.lit(r"\A +\d{4} *\z")).cast("long")
+    ending = F.substring_index(patient, ",", -1)
+    return F.when(ending.rlike(r"\A +\d{4} *\z"), ending.try_cast("long"))
 
 
 def surname(full_name: ColumnOrName) -> Column:

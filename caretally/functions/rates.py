@@ -37,6 +37,12 @@ def points(pct: ColumnOrName) -> Column:
     return F.greatest(*(F.when(pct >= lowest, earned) for lowest, earned in POINTS_SCALE))
 
 
+def next_band_start(pct: ColumnOrName) -> Column:
+    """The lowest whole percentage that earns more points than this one; null in the top band."""
+    pct = as_column(pct)
+    return F.least(*(F.when(pct < lowest, lowest) for lowest, _ in POINTS_SCALE))
+
+
 def percent_text(pct: ColumnOrName) -> Column:
     """A percentage as a dashboard cell, which says so when there is no figure."""
     return F.coalesce(as_column(pct).cast("string"), F.lit(NO_DATA))

@@ -29,10 +29,10 @@ BLOCKING_KEYS = (
 
 # The bit of the further key that throws unrelated profiles together, to see how often strangers agree.
 CHANCE_BIT = 1 << len(BLOCKING_KEYS)
-_CHANCE_BLOCK_SIZE = 8
 
 # How two values of a detail compare. A detail that either side lacks is no evidence.
 LEVELS = UNKNOWN, DIFFERENT, NEAR, SAME = range(4)
+LEVEL_NAMES = {DIFFERENT: "different", NEAR: "near", SAME: "same"}
 
 DETAILS = (
     "surname",
@@ -56,12 +56,13 @@ _TYPO_EDITS = 2
 def candidate_pairs(profiles: DataFrame, profile_count: int) -> DataFrame:
     """Each ``profile`` with the ``anchor`` of each of its blocks; ``keys`` has a bit for every key they share."""
     blocks = [F.when(all_present(key), F.xxhash64(F.lit(index), *key)) for index, key in enumerate(BLOCKING_KEYS)]
-    by_chance = F.pmod("profile", F.lit(profile_count // _CHANCE_BLOCK_SIZE + 1))
+    by_chance = F.pmod("profile", F.lit(profile_count + 1))
     members = profiles.select("profile", "rank", F.posexplode(F.array(*blocks, by_chance)).alias("key", "block"))
     members = members.where(F.isnotnull("block"))
     anchors = members.groupBy("block").agg(F.max_by("profile", "rank").alias("anchor"), F.count("*").alias("size"))
+    # Size estimates do not see the profiles multiply by their keys, and could broadcast the members.
     return (
-        join_null_safe(members, anchors.where(F.col("size") > 1), ["block"], "inner")
+        join_null_safe(members, anchors.where(F.col("size") > 1).hint("merge"), ["block"], "inner")
         .where(F.col("profile") != F.col("anchor"))
         .groupBy("profile", "anchor")
         .agg(F.bit_or(F.expr("shiftleft(1, key)")).alias("keys"))
@@ -72,13 +73,14 @@ def compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs with a level for each detail, the profile's ``namesakes`` and the anchor's ``rank``."""
     others = profiles.select(F.col("profile").alias("anchor"), F.struct(*DETAILS).alias("other"), "rank")
     both = join_null_safe(pairs.join(profiles.drop("rank"), "profile"), others, ["anchor"], "inner")
-    return both.select("profile", "anchor", "keys", "rank", "namesakes", *(_level(name).alias(name) for name in DETAILS))
+    levels = (_level(name).alias(name) for name in DETAILS)
+    return both.select("profile", "anchor", "keys", "rank", "namesakes", *levels)
 
 
 def compared_with_itself(profiles: DataFrame) -> DataFrame:
     """How two records of the same profile compare, which says whether its details identify anybody."""
     levels = (F.when(F.isnull(name), UNKNOWN).otherwise(SAME).alias(name) for name in DETAILS)
-    return profiles.select("profile", "namesakes", *levels)
+    return profiles.select("profile", F.col("profile").alias("anchor"), "rank", "namesakes", *levels)
 
 
 def _level(detail: str) -> Column:

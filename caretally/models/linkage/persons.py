@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from caretally.models.linkage.candidates import CHANCE_BIT, candidate_pairs, compared, compared_with_itself
 from caretally.models.linkage.profiles import PERSON_TABLES, person_profiles, person_records, with_namesakes
 from caretally.models.linkage.weights import MatchWeights
-from caretally.operators.components import with_component
-from caretally.operators.frames import literal_table
+from caretally.operators.components import follow_to_roots
+from caretally.operators.frames import literal_table, stack
 from caretally.operators.joins import join_null_safe
 from caretally.run import Run
 from caretally.runtime import materialize
@@ -18,22 +18,18 @@ PERSON_IDS = Table("patient_linkage/records")
 LEARNED_WEIGHTS = Table("patient_linkage/weights")
 
 
-def best_links(pairs: DataFrame, min_probability: float) -> DataFrame:
-    """Each profile's one link, to the most probable of its better-ranked candidates.
+def best_links(judged: DataFrame, min_probability: float) -> DataFrame:
+    """Each profile's one link: to the most probable of its better-ranked candidates, or failing that to itself.
 
     With a single link upward, a sparse record that fits two people joins one of them and cannot merge both.
     """
-    likely = pairs.where((F.col("keys") != CHANCE_BIT) & (F.col("match_probability") >= min_probability))
-    best = F.max(F.struct("match_probability", "rank", "anchor"))
-    return likely.groupBy("profile").agg(best["anchor"].alias("anchor"), best["match_probability"].alias("match_probability"))
-
-
-def person_ids(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``person_id`` of the given profiles and all linked ones: the profile at the top of their chain of links."""
-    nodes = join_null_safe(profiles.union(links.select("anchor")).distinct(), links, ["profile"], "full")
-    labelled = materialize(with_component(nodes, "profile", links.select("profile", "anchor").toDF("a", "b")))
-    tops = labelled.where(F.isnull("anchor")).select("component", F.col("profile").alias("person_id"))
-    return join_null_safe(labelled, tops, ["component"], "inner").select("profile", "person_id", "match_probability")
+    to_another = F.when(F.col("anchor") != F.col("profile"), F.col("match_probability"))
+    return (
+        judged.where(F.col("match_probability") >= min_probability)
+        .groupBy("profile")
+        .agg(F.max(F.struct(to_another.alias("match_probability"), "rank", "anchor")).alias("best"))
+        .select("profile", "best.anchor", "best.match_probability")
+    )
 
 
 def learned_patient_linkage(
@@ -47,18 +43,17 @@ def learned_patient_linkage(
     """
     run = Run(spark, input_dir, settings)
     records = person_records(dict(zip(PERSON_TABLES, run.tables(*PERSON_TABLES))), settings.run_date)
-    profiles = materialize(person_profiles(records))
-    full_names = F.approx_count_distinct(F.when(F.isnotnull("given_name"), F.xxhash64("surname", "given_name", "patronymic")))
-    profile_count, persons = profiles.agg(F.count("*"), full_names).first()
+    profiles = materialize(with_namesakes(materialize(person_profiles(records))))
+    full_name = F.when(F.isnotnull("given_name"), F.xxhash64("surname", "given_name", "patronymic"))
+    profile_count, persons = profiles.agg(F.count("*"), F.approx_count_distinct(full_name)).first()
 
-    pairs = materialize(compared(candidate_pairs(profiles, profile_count), with_namesakes(profiles)))
+    pairs = materialize(compared(candidate_pairs(profiles, profile_count), profiles))
     weights = MatchWeights(pairs)
-    probability = weights.probability(persons, profile_count)
-    links = materialize(best_links(pairs.withColumn("match_probability", probability), min_probability))
-    identifying = compared_with_itself(with_namesakes(profiles)).where(probability >= min_probability)
+    candidates = stack([pairs.where(F.col("keys") != CHANCE_BIT), compared_with_itself(profiles)])
+    judged = candidates.withColumn("match_probability", weights.probability(persons, profile_count))
+    links = follow_to_roots(materialize(best_links(judged, min_probability)), "profile", "anchor")
 
-    linked = join_null_safe(records, person_ids(identifying.select("profile"), links), ["profile"]).select(
-        "source", "seq", F.coalesce("person_id", F.xxhash64("source", "seq")).alias("person_id"), "match_probability"
-    )
-    learned = literal_table(spark, weights.rows(), "detail string, level int, matched double, strangers double")
+    person_id = F.coalesce("anchor", F.xxhash64("source", "seq")).alias("person_id")
+    linked = join_null_safe(records, links, ["profile"]).select("source", "seq", person_id, "match_probability")
+    learned = literal_table(spark, weights.rows(), "detail string, level string, matched double, strangers double")
     return run.publish_all({PERSON_IDS: linked, LEARNED_WEIGHTS: learned})[PERSON_IDS]

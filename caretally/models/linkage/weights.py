@@ -9,7 +9,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.models.linkage.candidates import BLOCKING_KEYS, CHANCE_BIT, DETAILS, INITIAL_OF, LEVELS, SAME, UNKNOWN
+from caretally.models.linkage.candidates import (
+    BLOCKING_KEYS,
+    CHANCE_BIT,
+    DETAILS,
+    INITIAL_OF,
+    LEVEL_NAMES,
+    LEVELS,
+    SAME,
+    UNKNOWN,
+)
 
 # What is assumed of one person's profiles, by level, until the pairs say otherwise, and as how many pairs it counts.
 _START = np.array([0.0, 0.05, 0.05, 0.9])
@@ -61,13 +70,12 @@ class MatchWeights:
             odds *= factor
         return 1 - 1 / (1 + odds)
 
-    def rows(self) -> list[tuple[str, int, float, float]]:
+    def rows(self) -> list[tuple[str, str, float, float]]:
         """The weights as rows of detail, level, chance for one person and chance for two."""
         return [
-            (name, level, float(self.matched[index, level]), float(self.strangers[index, level]))
+            (name, label, float(self.matched[index, level]), float(self.strangers[index, level]))
             for index, name in enumerate(DETAILS)
-            for level in LEVELS
-            if level != UNKNOWN
+            for level, label in LEVEL_NAMES.items()
         ]
 
 

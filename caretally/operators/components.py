@@ -51,6 +51,19 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _relabel(rows.withColumn("component", F.col(node)), "component", connected_components(edges))
 
 
+def follow_to_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
+    """Replace each node's ``parent`` with the root of its tree; a root is its own parent or has no row.
+
+    Every pass lets a node skip to its parent's parent, so a depth of n takes about log2(n) passes.
+    """
+    while True:
+        uplinks = links.where(F.col(node) != F.col(parent)).select(node, parent).toDF(parent, "_further")
+        stepped = materialize_as_table(join_null_safe(links, uplinks, [parent]))
+        links = stepped.withColumn(parent, F.coalesce("_further", parent)).drop("_further")
+        if stepped.where(F.isnotnull("_further")).isEmpty():
+            return links
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = join_null_safe(rows, labels.toDF(column, "_label"), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

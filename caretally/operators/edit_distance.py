@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.operators.frames import spread, stack
-from caretally.operators.joins import join_null_safe
 from caretally.runtime import materialize
 
 # Texts on the right that may share a signature before it is refined.
@@ -56,25 +55,6 @@ def near_pairs(
         index = materialize(index.join(crowds, "_signature", "left_semi"))
 
 
-def one_edit_links(texts: DataFrame, text: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect just those of the distinct texts which chains of single edits connect.
-
-    Each text is listed under every way of blanking one of its characters or one of the gaps between them.
-    Texts under the same entry are one edit apart, and each is tied to the first, so the number of edges
-    grows with the number of texts and never with the number of pairs.
-    """
-    length = F.length(text)
-    # An even spot is the gap before a character, an odd one the character itself.
-    spots = spread(texts).select(text, F.explode(F.sequence(F.lit(0), 2 * length)).alias("spot"))
-    head = F.left(text, F.shiftright("spot", 1))
-    tail = F.substring(text, F.shiftright(F.col("spot") + 1, 1) + 1, length)
-    entry = F.unhex(F.sha2(F.concat(F.length(head).cast("string"), F.lit(":"), head, tail), 256))
-    entries = spots.select(entry.alias("entry"), F.col(text).alias("a"))
-
-    firsts = entries.groupBy("entry").agg(F.min("a").alias("b"), F.count("*").alias("texts"))
-    return join_null_safe(entries, firsts.where(F.col("texts") > 1), ["entry"], "inner").select("a", "b")
-
-
 def _patterns(max_distance: int, max_shift: int) -> list[_Pattern]:
     """The ways in which edits can fall: the change of length, then each intact block and how far it moved."""
     blocks = range(2 * max_distance + 1)

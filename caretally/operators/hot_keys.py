@@ -13,8 +13,8 @@ BUCKETS = 65_536
 
 
 def key_bucket(keys: Sequence[str]) -> Column:
-    """The bucket of a row's key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    """The bucket of a row's key. Without key columns, all rows share one."""
+    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(BUCKETS))
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:

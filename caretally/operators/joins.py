@@ -16,6 +16,10 @@ BOTH, LEFT_ONLY, RIGHT_ONLY = "both", "left_only", "right_only"
 TILE_ROWS = 2_000
 _MAX_STRIPS = 1_024
 
+# The most that a batch's keys may take up to be broadcast, and what a key costs beyond its text.
+BROADCAST_KEY_BYTES = 32 * 2**20
+_HASH_ENTRY_BYTES = 64
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null equals null and each key column appears once.
@@ -36,6 +40,26 @@ def without_partner(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return join_null_safe(left, right.select(*keys).distinct(), keys, "left_anti")
 
 
+def having_key_in(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a batch that is usually, but not always, small.
+
+    The batch is measured first. The range of its dates and times becomes a filter that skips whole files of the
+    table. If its keys are within ``BROADCAST_KEY_BYTES`` they are broadcast and the table is only scanned;
+    otherwise both sides are shuffled.
+    """
+    wanted = batch.select(*keys)
+    times = [name for name, kind in wanted.dtypes if kind in ("date", "timestamp_ntz")]
+    row_bytes = F.octet_length(F.struct(*keys).cast("string")) + _HASH_ENTRY_BYTES
+    ranges = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in times)
+    size, *bounds = wanted.agg(F.sum(row_bytes), *ranges).first()
+
+    for name, (lowest, highest) in zip(times, bounds):
+        kind = wanted.schema[name].dataType
+        table = table.where(F.isnull(name) | F.col(name).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind)))
+    wanted = F.broadcast(wanted) if (size or 0) <= BROADCAST_KEY_BYTES else wanted.distinct().hint("merge")
+    return join_null_safe(table, wanted, keys, "left_semi")
+
+
 def match_label(in_left: Column, in_right: Column) -> Column:
     """Which sides know a row: ``both``, ``left_only`` or ``right_only``."""
     return F.when(in_left & in_right, BOTH).when(in_left, LEFT_ONLY).otherwise(RIGHT_ONLY)

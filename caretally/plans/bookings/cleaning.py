@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.functions.names import booking_name
+from caretally.functions.names import booking_name, lacks_booking_name
 from caretally.operators.aggregates import count_side_by_side
 from caretally.operators.dedupe import mark_first
 from caretally.plans.bookings.records import booking_days, is_past_no_show, is_subtotal, shown_status, status_fault
@@ -28,7 +28,7 @@ def valid_days(days: DataFrame) -> DataFrame:
 
 def nameless_bookings(bookings: DataFrame) -> DataFrame:
     """The real bookings whose patient text gives no name, so that they can back no prescription."""
-    return bookings.where(booking_name("patient").isNull() & ~is_subtotal())
+    return bookings.where(lacks_booking_name("patient") & ~is_subtotal())
 
 
 def valid_bookings(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

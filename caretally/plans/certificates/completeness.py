@@ -7,10 +7,11 @@ from caretally.functions.predicates import all_present, of_organisation
 from caretally.functions.rates import percent_not_missing
 from caretally.functions.units import rule_unit
 from caretally.operators.aggregates import hits_and_count, roll_up_units
-from caretally.plans.certificates.records import is_issued, is_required
+from caretally.plans.certificates.records import VISIT, is_issued, is_required
 from caretally.run import Run
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table
+from caretally.sources.tables import read_table
 
 CERTIFICATE_COMPLETENESS = Table("certificate_completeness")
 REGIONAL_RANKING = Table("regional_certificate_ranking", split_by=("org_id",))
@@ -51,3 +52,32 @@ def regional_certificate_ranking(spark: SparkSession, input_dir: str, settings:
     peers = Window.partitionBy(F.when(~F.col("is_total"), F.col("org_id"))).orderBy(F.desc("pct"))
     ranked = completeness_by_organisation(run.table("certificates")).withColumn("place", F.rank().over(peers))
     return run.publish(REGIONAL_RANKING, ranked)
+
+
+def certificate_issue_delays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Split each unit's required certificates into issued at once, issued later and still open, with the wait.
+
+    The indicator holds a visit's first, numberless row against the unit even after the number has come. This
+    tells units that are slow from those that never issue. A wait runs from a visit's first load to its number's.
+    """
+    visits = (
+        read_table(spark, input_dir, "certificates")
+        .groupBy(*VISIT)
+        .agg(
+            F.bool_or(is_required()).alias("needed"),
+            F.min("loaded_at").alias("first_seen"),
+            F.min(F.when(is_issued(), F.col("loaded_at"))).alias("issued_at"),
+        )
+    )
+    wait = F.datediff(F.col("issued_at").cast("date"), F.col("first_seen").cast("date"))
+    return (
+        visits.where("needed")
+        .groupBy("org_id", rule_unit().alias("unit"))
+        .agg(
+            F.count_if(wait == 0).alias("same_day"),
+            F.count_if(wait > 0).alias("later"),
+            F.count_if(wait.isNull()).alias("still_open"),
+            F.avg(F.when(wait > 0, wait)).alias("mean_wait_days"),
+            F.max(wait).alias("max_wait_days"),
+        )
+    )

@@ -32,6 +32,14 @@ UNION ALL
 SELECT *, rank() OVER (ORDER BY pct DESC)::INT
 FROM (SELECT org_id, 'Итого', true, {_FIGURES} FROM ({_COUNTED}) GROUP BY org_id)"""
 
+CERTIFICATE_ISSUE_DELAYS = f"""
+SELECT org_id, unit, count(*) FILTER (wait = 0) AS same_day, count(*) FILTER (wait > 0) AS later,
+    count(*) - count(wait) AS still_open, avg(nullif(wait, 0)) AS mean_wait_days, max(wait)::INT AS max_wait_days
+FROM (
+    SELECT org_id, unit, min(loaded_at::DATE) FILTER (certificate_no IS NOT NULL) - min(loaded_at::DATE) AS wait
+    FROM ({READ_CERTIFICATES}) GROUP BY {VISIT}, unit HAVING bool_or(required = 1))
+GROUP BY org_id, unit"""
+
 
 def _open_at(cutoff: str) -> str:
     known = f"loaded_at < TIMESTAMP '{cutoff}'"

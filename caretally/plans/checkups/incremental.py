@@ -20,6 +20,7 @@ from caretally.vocabulary import ANNULLED
 
 CARD = ("org_id", "record_no", "created_at")
 CARD_VALUES = ("seq", "facility", "patient", "status", "status_at", "closed_at", "close_reason", "exam_type")
+VERSION_ORDER = ("status_at", "seq")
 
 DAILY_COUNTS = "checkup_daily_counts"
 _APPLIED_MARK = f"{DAILY_COUNTS}/_applied_mark"
@@ -40,7 +41,7 @@ def rows_without_card(checkups: DataFrame) -> DataFrame:
 
 def current_versions(versions: DataFrame) -> DataFrame:
     """Each card's version with the latest status time, a missing one being earliest, then the highest seq."""
-    latest = F.max_by(F.struct(*CARD_VALUES), F.struct("status_at", "seq"))
+    latest = F.max_by(F.struct(*CARD_VALUES), F.struct(*VERSION_ORDER))
     return versions.groupBy(*CARD).agg(latest.alias("latest")).select(*CARD, "latest.*")
 
 
@@ -50,19 +51,18 @@ def checkup_card_upsert(
     """Merge the loads not merged yet into the table of current check-up cards, and return the live cards.
 
     ``cutoffs`` separate the loads: by default the backlog, the period so far and the run date's own load.
-    Annulled cards stay in the table, hidden, so that an older version arriving late cannot revive them.
+    The table orders versions by their own time and not by arrival, so a merge never has to read it and a late
+    older version changes nothing. For the same reason annulled cards stay in it, hidden.
     """
     run = Run(spark, input_dir, settings)
     checkups = run.table("checkups")
-    cards = KeyedTable(run.store, "checkup_cards", card_versions(checkups).schema, CARD)
+    cards = KeyedTable(run.store, "checkup_cards", card_versions(checkups).schema, CARD, latest_by=VERSION_ORDER)
     keyless = AppendTable(run.store, "quarantine/checkups_without_card", checkups.schema)
     cutoffs = (settings.period_start, settings.run_date) if cutoffs is None else cutoffs
 
     def merge_loads() -> None:
         for mark, load in pending_loads(checkups, cards.last_batch(), cutoffs):
-            arrived = card_versions(load)
-            stored = cards.read(before=mark, keys_of=arrived)
-            cards.upsert(mark, current_versions(stored.unionByName(arrived)))
+            cards.upsert(mark, current_versions(card_versions(load)))
 
     def set_keyless_aside() -> None:
         for mark, load in pending_loads(checkups, keyless.last_batch()):
@@ -102,7 +102,8 @@ def checkup_daily_counts_refresh(spark: SparkSession, input_dir: str, settings:
         base = daily_counts(checkups.where(~loaded_after(base_mark))).withColumn("added", F.lit(0).cast("long"))
         store.write(DAILY_COUNTS, marked(base, base_mark), ["closed_date"])
         store.folder.write_text(_APPLIED_MARK, str(base_mark))
-    journal = AppendTable(store, f"{DAILY_COUNTS}_journal", store.schema(DAILY_COUNTS))
+    _, schema = store.describe(DAILY_COUNTS)
+    journal = AppendTable(store, f"{DAILY_COUNTS}_journal", schema)
 
     def catch_up_with_journal() -> int:
         applied, journalled = store.folder.read_text(_APPLIED_MARK), journal.last_batch()

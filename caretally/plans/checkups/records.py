@@ -16,14 +16,12 @@ def is_passed_exam() -> Column:
     return (F.col("close_reason") == EXAM_PASSED) & F.col("exam_type").isin(*COUNTED_EXAM_TYPES)
 
 
-def completed_checkups(checkups: DataFrame, closed_date: Column | None = None) -> DataFrame:
+def completed_checkups(checkups: DataFrame) -> DataFrame:
     """Passed exams with a readable closing time, with their ``closed_date`` and ``unit``.
 
-    Every row counts, whatever its status, also if it is repeated or nameless. Give ``closed_date`` if
-    ``closed_at`` is not text.
+    Every row counts, whatever its status, also if it is repeated or nameless.
     """
-    closed_date = text_date("closed_at") if closed_date is None else closed_date
-    dated = with_computed(checkups.where(is_passed_exam()), closed_date=closed_date)
+    dated = with_computed(checkups.where(is_passed_exam()), closed_date=text_date("closed_at"))
     return dated.where(F.isnotnull("closed_date")).withColumn("unit", prefix_unit())
 
 

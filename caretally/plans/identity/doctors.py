@@ -12,7 +12,7 @@ from caretally.functions.units import without_suffix
 from caretally.operators.aggregates import most_supported
 from caretally.operators.components import with_component
 from caretally.operators.dedupe import first_per_key
-from caretally.operators.edit_distance import one_edit_links
+from caretally.operators.edit_distance import near_pairs
 from caretally.operators.frames import stack
 from caretally.operators.joins import join_null_safe
 from caretally.run import Run
@@ -36,7 +36,9 @@ def doctor_name_variants(spark: SparkSession, input_dir: str, settings: Settings
     counted = mentions.groupBy("doctor").agg(F.count("*").alias("row_count"))
     spellings = materialize(counted.withColumn("key", name_key("doctor")))
 
-    labelled = with_component(spellings, "key", one_edit_links(spellings.select("key").distinct(), "key"))
+    keys = materialize(spellings.select("key").distinct())
+    links = near_pairs(keys, keys, "key", max_distance=1).select("left_text", "right_text").toDF("a", "b")
+    labelled = with_component(spellings, "key", links.where(F.col("a") < F.col("b")))
     groups = labelled.groupBy("component").agg(
         most_supported("doctor", "row_count").alias("canonical"), F.count("*").alias("variants")
     )

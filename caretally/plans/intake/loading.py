@@ -11,6 +11,7 @@ from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table
 from caretally.sources import reports
+from caretally.sources.layouts import ALL_LAYOUTS
 
 CHECKUP_ROWS = Table("checkup_workbook_rows")
 PRESCRIPTION_ROWS = Table("prescription_workbook_rows")
@@ -32,7 +33,8 @@ def files_of(files: DataFrame, *report_names: str) -> DataFrame:
 
 def decode_fresh(files: DataFrame, settings: Settings) -> DataFrame:
     """Decode, once, the files that are within their age limit. Older ones are never unpacked."""
-    return materialize(reports.decode(files.where(reports.is_fresh(settings.run_date, settings.max_file_age_days))))
+    fresh = files.where(reports.is_fresh(settings.run_date, settings.max_file_age_days))
+    return materialize(reports.decode(fresh, ALL_LAYOUTS))
 
 
 def feeds_to_refetch(files: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -40,16 +42,9 @@ def feeds_to_refetch(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return files.select(*reports.FEED).distinct().join(chosen, list(reports.FEED), "left_anti")
 
 
-def prescription_rows(decoded: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Typed prescriptions. A workbook does not name its facility; that is the source it was fetched from."""
-    rows = reports.typed_rows(decoded, "prescriptions", files)
-    fields = rows.drop("source", "file_id", "sheet_row").columns
-    return rows.select("file_id", "sheet_row", F.col("source").alias("facility"), *fields)
-
-
-def visit_rows(decoded: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def visit_rows(decoded: DataFrame) -> DataFrame:
     """Typed visits, with the ``record_index`` that decides which of a patient's visits is listed first."""
-    return reports.typed_rows(decoded, "visits", files).drop("source").withColumnRenamed("sheet_row", "record_index")
+    return reports.typed_rows(decoded, "visits").withColumnRenamed("sheet_row", "record_index")
 
 
 def _decode_all(run: Run, report: str) -> DataFrame:
@@ -69,7 +64,7 @@ def load_prescription_workbooks(spark: SparkSession, input_dir: str, settings: S
     run = Run(spark, input_dir, settings)
     decoded = _decode_all(run, "prescriptions")
     with run.quarantining(prescription_files=reports.rejected_files(decoded)):
-        return run.publish(PRESCRIPTION_ROWS, prescription_rows(decoded))
+        return run.publish(PRESCRIPTION_ROWS, reports.typed_rows(decoded, "prescriptions").drop("source"))
 
 
 def load_booking_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,7 +84,7 @@ def load_visit_csv(spark: SparkSession, input_dir: str, settings: Settings = DEF
     decoded = _decode_all(run, "visits")
     rejected, malformed = reports.rejected_files(decoded), reports.malformed_records(decoded)
     with run.quarantining(visit_files=rejected, visit_records=malformed):
-        return run.publish(VISIT_ROWS, visit_rows(decoded))
+        return run.publish(VISIT_ROWS, visit_rows(decoded).drop("source"))
 
 
 def load_fresh_care_cards(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.plans.intake.loading import files_of, prescription_rows, visit_rows
+from caretally.plans.intake.loading import files_of, visit_rows
 from caretally.settings import DEFAULTS, Settings
 from caretally.sources import reports
 from caretally.sources.tables import read_table
@@ -24,7 +24,7 @@ def booking_file_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def prescription_file_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of every sound prescription workbook, stamped with the facility that it came from."""
-    return prescription_rows(_decoded(spark, input_dir, "prescriptions"))
+    return reports.typed_rows(_decoded(spark, input_dir, "prescriptions"), "prescriptions")
 
 
 def visit_file_rows(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import week_start
-from caretally.functions.rates import percent, percent_scaled_first, points
+from caretally.functions.names import folded
+from caretally.functions.rates import next_band_start, percent, percent_scaled_first, points
 from caretally.functions.units import rule_unit
-from caretally.operators.aggregates import hits_and_count, roll_up_units, sums
+from caretally.operators.aggregates import hits_and_count, roll_up_units, side_by_side, sums
 from caretally.operators.ordering import top_per_group
 from caretally.plans.bookings.records import BOOKING_DAY, judged_bookings
 from caretally.plans.prescriptions.records import (
@@ -77,6 +78,44 @@ def booking_compliance_points(spark: SparkSession, input_dir: str, settings: Set
     )
 
 
+def booking_compliance_shortfall(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell each unit how many more of the period's prescriptions need a booking for the next step on the points scale.
+
+    Bookings can be entered afterwards, so this is the size of the correction that would raise the rating.
+    ``next_points`` and ``days_needed`` are null in the top band.
+    """
+    days = measured(*read_tables(spark, input_dir, *INPUTS), settings)
+    figures = compliance_by_unit(compliance_by_facility(days.where(F.col("issued_on") >= settings.period_start)))
+
+    # The share is rounded, so the least count that reaches a target lies at or just after half a point below it.
+    target = next_band_start("pct")
+    just_below = F.floor((target - 0.5) * F.col("denominator") / 100)
+    reaching = F.filter(F.sequence(just_below, just_below + 2), lambda count: percent(count) >= target)
+    return figures.withColumns(
+        {
+            "points": points("pct"),
+            "next_points": points(target),
+            "days_needed": F.array_min(reaching) - F.col("numerator"),
+        }
+    )
+
+
+def booking_compliance_lenient_names(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Put each unit's backed share beside what it would be if the typing of names did not matter.
+
+    The lenient figure ignores spacing, Ё for Е and Latin look-alikes. The difference is what a unit loses to
+    data entry rather than to skipped bookings, and calls for a different remedy.
+    """
+    as_typed = read_tables(spark, input_dir, *INPUTS)
+    tidied = [rows.withColumn("patient", folded("patient")) for rows in as_typed]
+    shares = {
+        "pct": compliance_by_unit(compliance_by_facility(measured(*as_typed, settings))),
+        "lenient_pct": compliance_by_unit(compliance_by_facility(measured(*tidied, settings))),
+    }
+    compared = side_by_side(shares, ["unit", "is_total"])
+    return compared.withColumn("lost_to_typing", F.col("lenient_pct") - F.col("pct"))
+
+
 def booking_compliance_cube(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Break the backed share down by every combination of unit, benefit category and week.
 

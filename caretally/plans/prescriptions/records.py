@@ -6,7 +6,7 @@ is *backed* if the same name has a valid booking day on the same date, in any ro
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import loose_date
@@ -21,17 +21,15 @@ INPUTS = ("prescriptions", "bookings")
 PRESCRIPTION_DAY = ("patient", "issued_on")
 
 
-def dated_prescriptions(prescriptions: DataFrame, issued_on: Column | None = None) -> DataFrame:
-    """The rows with a patient and a readable date, as name key and date. Give ``issued_on`` if it is not text."""
-    issued_on = loose_date("issued_on") if issued_on is None else issued_on
-    keyed = with_computed(prescriptions, patient=name_key("patient"), issued_on=issued_on)
+def dated_prescriptions(prescriptions: DataFrame) -> DataFrame:
+    """The rows with a patient and a readable date, with these as name key and date."""
+    keyed = with_computed(prescriptions, patient=name_key("patient"), issued_on=loose_date("issued_on"))
     return keyed.where(all_present(PRESCRIPTION_DAY))
 
 
-def prescription_days(prescriptions: DataFrame, issued_on: Column | None = None) -> DataFrame:
+def prescription_days(prescriptions: DataFrame) -> DataFrame:
     """The first row per name and issue date, with the ``unit`` of its facility."""
-    days = first_per_key(dated_prescriptions(prescriptions, issued_on), PRESCRIPTION_DAY)
-    return days.withColumn("unit", rule_unit())
+    return first_per_key(dated_prescriptions(prescriptions), PRESCRIPTION_DAY).withColumn("unit", rule_unit())
 
 
 def both_days(prescriptions: DataFrame, bookings: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ _BOTH_DAYS = f"WITH p AS ({PRESCRIPTION_DAYS}), b AS ({BOOKING_DAYS})"
 _SAME_DAY = "b.patient = p.patient AND b.slot_date = p.issued_on"
 _COUNTS = "count(*) FILTER (backed) AS numerator, count(*) AS denominator"
 _SCALED_FIRST = "round_even((100 * numerator)::DOUBLE / denominator, 0)::BIGINT"
-_POINTS = "CASE WHEN pct < 40 THEN 0 WHEN pct < 60 THEN 1 WHEN pct <= 70 THEN 3 ELSE 5 END"
+_POINTS = "CASE WHEN pct < 40 THEN 0 WHEN pct < 60 THEN 1 WHEN pct <= 70 THEN 3 WHEN pct > 70 THEN 5 END"
 
 BACKED_OR_NOT = f"{_BOTH_DAYS} SELECT *, EXISTS (FROM b WHERE {_SAME_DAY} AND valid) AS backed FROM p"
 
@@ -47,6 +47,28 @@ SELECT w.*, w.pct - earlier.pct AS pct_change
 FROM weekly w LEFT JOIN weekly earlier
     ON earlier.unit = w.unit AND earlier.is_total = w.is_total AND earlier.week_start = w.week_start - 7"""
 
+BOOKING_COMPLIANCE_SHORTFALL = f"""
+WITH tried AS (
+    SELECT *, {percent("(numerator + extra)")} AS pct, {_POINTS} AS points
+    FROM (
+        SELECT *, unnest(range(denominator - numerator + 1)) AS extra
+        FROM (SELECT unit, {_COUNTS} FROM ({MEASURED_DAYS}) WHERE issued_on >= '2024-01-15' GROUP BY ROLLUP (unit))))
+SELECT coalesce(now.unit, 'Итого') AS unit, now.unit IS NULL AS is_total, now.numerator, now.denominator, now.pct,
+    now.points, CASE now.points WHEN 0 THEN 1 WHEN 1 THEN 3 WHEN 3 THEN 5 END AS next_points,
+    min(better.extra) AS days_needed
+FROM tried now LEFT JOIN tried better ON better.unit IS NOT DISTINCT FROM now.unit AND better.points > now.points
+WHERE now.extra = 0 GROUP BY ALL"""
+
+_TIDY_PATIENT = r"""trim(regexp_replace(
+    translate(nfc_normalize(upper(patient)), 'ABCEHKMOPTXYЁ' || chr(160), 'АВСЕНКМОРТХУЕ '), '\s+', ' ', 'g'))"""
+
+BOOKING_COMPLIANCE_LENIENT_NAMES = f"""
+SELECT unit, is_total, typed.pct, tidied.pct AS lenient_pct, tidied.pct - typed.pct AS lost_to_typing
+FROM ({BOOKING_COMPLIANCE}) typed FULL JOIN (
+    WITH prescriptions AS (SELECT * REPLACE ({_TIDY_PATIENT} AS patient) FROM prescriptions),
+    bookings AS (SELECT * REPLACE ({_TIDY_PATIENT} AS patient) FROM bookings)
+    {BOOKING_COMPLIANCE}) tidied USING (unit, is_total)"""
+
 BOOKING_COMPLIANCE_CUBE = f"""
 SELECT grouping(unit, category, week_start)::INT AS level, unit, category, week_start, {_COUNTS}, {percent()} AS pct
 FROM ({MEASURED_DAYS}) GROUP BY CUBE (unit, category, week_start) HAVING count(*) > 0"""

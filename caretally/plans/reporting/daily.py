@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.operators.aggregates import count_side_by_side
+from caretally.operators.frames import stack
 from caretally.plans.bookings.cleaning import VALID_BOOKINGS, valid_days
 from caretally.plans.certificates.completeness import CERTIFICATE_COMPLETENESS, completeness_by_unit
 from caretally.plans.certificates.worklists import MISSING_CERTIFICATES, missing_in_organisation
@@ -20,13 +21,23 @@ from caretally.plans.reporting.dashboards import KPI_DASHBOARD, dashboard_from
 from caretally.plans.teleconsults import closures
 from caretally.plans.teleconsults.doctors import TELECONSULT_DOCTORS, booked_doctors
 from caretally.run import Run
-from caretally.runtime import concurrently
+from caretally.runtime import alongside, concurrently
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Output, Table
-from caretally.sources.tables import ROW_TABLES
+from caretally.sources.tables import ROW_TABLES, unreadable_dates
 
 MANIFEST = Table("manifest")
 
+# The text date of each table on which a result depends.
+DATES_IN_USE = {
+    "prescriptions": "issued_on",
+    "checkups": "closed_at",
+    "teleclosures": "closed_at",
+    "ambulance_calls": "called_at",
+    "certificates": "diagnosed_at",
+    "visits": "visit_date",
+}
+
 Results = dict[Output, DataFrame]
 
 
@@ -85,6 +96,11 @@ def _publish_unfinished(run: Run, part: Callable[[Run], Results]) -> list[Output
     return list(results)
 
 
+def _report_unreadable(run: Run) -> None:
+    found = (unreadable_dates(run.table(table), table, column) for table, column in DATES_IN_USE.items())
+    run.store.stage("quarantine/unreadable_dates", stack(found))
+
+
 def _manifest(run: Run, outputs: list[Output]) -> DataFrame:
     stored = {output.name: run.store.read(output.location(run.settings)) for output in outputs}
     sizes = count_side_by_side(stored, keys=[]).unpivot([], list(stored), "output", "row_count")
@@ -96,13 +112,15 @@ def daily_report_run(spark: SparkSession, input_dir: str, settings: Settings = D
 
     Every input is checked for its columns before anything is written. The results go to
     ``daily/<run date>/<organisation>``, so none is ever taken for another day's, and a run that is started
-    again redoes only what was left unfinished. Cleaned rows that several results need are staged once.
+    again redoes only what was left unfinished. Cleaned rows that several results need are staged once, and
+    unreadable dates are quarantined.
     """
     run = Run(spark, input_dir, settings, f"daily/{settings.run_date}/{settings.org_id}")
     run.tables(*ROW_TABLES)
 
     parts = (partial(_publish_unfinished, run, part) for part in (_prescription_part, _checkup_part, _other_part))
-    outputs = [output for published in concurrently(spark, *parts) for output in published]
+    with alongside(spark, partial(_report_unreadable, run)):
+        outputs = [output for published in concurrently(spark, *parts) for output in published]
     if not run.has(KPI_DASHBOARD):
         run.publish(KPI_DASHBOARD, dashboard_from(run.store))
     return run.publish(MANIFEST, _manifest(run, [*outputs, KPI_DASHBOARD]))

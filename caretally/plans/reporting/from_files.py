@@ -1,67 +1,76 @@
-"""Indicators from end to end: from the day's landed workbooks to the published tables."""
+"""Indicators from end to end: the day's landed files are staged as source tables and measured like any others."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from caretally.plans.bookings.records import booking_days
+from caretally.operators.ordering import with_sequence
 from caretally.plans.checkups.attainment import PLAN_ATTAINMENT
 from caretally.plans.checkups.records import completed_checkups
-from caretally.plans.intake.loading import decode_fresh, feeds_to_refetch, files_of, prescription_rows
+from caretally.plans.intake.loading import decode_fresh, feeds_to_refetch, files_of
 from caretally.plans.prescriptions.compliance import BOOKING_COMPLIANCE
-from caretally.plans.prescriptions.records import prescription_days
-from caretally.plans.reporting.daily import plan_results, prescription_results
+from caretally.plans.prescriptions.records import both_days
+from caretally.plans.reporting.daily import daily_report_run, plan_results, prescription_results
 from caretally.run import Run
-from caretally.runtime import concurrently
+from caretally.runtime import concurrently, materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sources import reports
+from caretally.sources.tables import ROW_TABLES, unreadable_dates
 
 
-def in_file_order(rows: DataFrame) -> DataFrame:
-    """Give workbook rows a ``seq`` that sorts by file, then by row, and leads back to the cell."""
-    return rows.withColumn("seq", F.struct("file_id", "sheet_row")).drop("file_id", "sheet_row")
+def staging_folder(settings: Settings) -> str:
+    """Where, within the output folder, a run date's source tables are staged."""
+    return f"staged/{settings.run_date}"
 
 
-def _stage_prescriptions_and_bookings(run: Run) -> list[DataFrame]:
-    """The run date's two combined tables. The workbooks are decoded only if something is not staged yet."""
-    names = [f"staged/{run.settings.run_date}/{table}" for table in ("prescriptions", "bookings", "feeds_to_refetch")]
-    if not all(map(run.store.has, names)):
-        files = files_of(run.table("report_files"), "prescriptions", "bookings")
-        decoded = decode_fresh(files, run.settings)
-        chosen = reports.newest_sound(decoded)
-        tables = (
-            in_file_order(prescription_rows(decoded, chosen)),
-            in_file_order(reports.typed_rows(decoded, "bookings", chosen)),
-            feeds_to_refetch(files, chosen),
-        )
-        concurrently(run.spark, *(partial(run.store.stage, name, rows) for name, rows in zip(names, tables)))
-    return [run.store.read(name) for name in names[:2]]
+def stage_source_tables(run: Run, label: str, names: tuple[str, ...], reuse: bool = True) -> list[DataFrame]:
+    """Stage a source table per report from each feed's newest sound file within the age limit.
+
+    Feeds without such a file are listed under ``label``. With ``reuse``, tables that are fully staged for the run
+    date are taken as they are, and if all of them are, no file is decoded.
+    """
+    store, folder = run.store, staging_folder(run.settings)
+    places = [f"{folder}/{name}.parquet" for name in names]
+    refetch_list = f"{folder}/feeds_to_refetch/{label}"
+    if reuse and all(map(store.has, [*places, refetch_list])):
+        return [store.read(place) for place in places]
+
+    files = files_of(run.table("report_files"), *names)
+    decoded = decode_fresh(files, run.settings)
+    chosen = with_sequence(materialize(reports.newest_sound(decoded).drop("position")), [], ["file_id"])
+    save = store.stage if reuse else store.write
+
+    def stage(name: str, place: str) -> DataFrame:
+        return save(place, reports.source_table(decoded, name, chosen))
+
+    stages = (partial(stage, name, place) for name, place in zip(names, places))
+    return concurrently(run.spark, *stages, lambda: save(refetch_list, feeds_to_refetch(files, chosen)))[:-1]
 
 
 def booking_compliance_from_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure indicator 22 from each facility's and room's newest sound workbook of the day.
 
-    Both worklists and the facility summary are written too. The combined rows are staged per run date, beside
-    a list of the feeds that had no usable file, and a restart takes them from there.
+    Both worklists and the facility summary are written too. A restart takes the combined rows from where they
+    were staged for the run date.
     """
     run = Run(spark, input_dir, settings)
-    prescriptions, bookings = _stage_prescriptions_and_bookings(run)
-    prescribed = prescription_days(prescriptions, issued_on=F.col("issued_on"))
-    results = prescription_results(prescribed, booking_days(bookings, settings.run_date), settings)
-    return run.publish_all(results)[BOOKING_COMPLIANCE]
+    days = both_days(*stage_source_tables(run, "booking_compliance", ("prescriptions", "bookings")), settings.run_date)
+    return run.publish_all(prescription_results(*days, settings))[BOOKING_COMPLIANCE]
 
 
 def checkup_attainment_from_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure indicator 7, and write its weekday matrix, from each feed's newest sound workbook of the day."""
     run = Run(spark, input_dir, settings)
-    files = files_of(run.table("report_files"), "checkups")
-    decoded = decode_fresh(files, settings)
-    chosen = reports.newest_sound(decoded)
-    rows = reports.typed_rows(decoded, "checkups", chosen)
-    with run.quarantining(
-        checkup_feeds=feeds_to_refetch(files, chosen),
-        checkup_workbooks_closed_at=reports.unreadable_cells(decoded, "checkups", "closed_at", chosen),
-    ):
-        completed = completed_checkups(rows, closed_date=F.col("closed_at").cast("date"))
-        return run.publish_all(plan_results(completed, settings))[PLAN_ATTAINMENT]
+    (checkups,) = stage_source_tables(run, "checkup_attainment", ("checkups",), reuse=False)
+    with run.quarantining(checkups_closed_at=unreadable_dates(checkups, "checkups", "closed_at")):
+        return run.publish_all(plan_results(completed_checkups(checkups), settings))[PLAN_ATTAINMENT]
+
+
+def daily_report_from_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Make the whole daily run from nothing but downloaded files, for a site that keeps no source tables.
+
+    All eleven reports are read. One that has no usable file gives an empty table, and its results show that.
+    """
+    run = Run(spark, input_dir, settings)
+    stage_source_tables(run, "daily_report", ROW_TABLES)
+    return daily_report_run(spark, run.store.folder.path(staging_folder(settings)), settings)

@@ -10,6 +10,9 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Upper-casing names is the costliest step per row, and the JVM does it twice as fast as ICU.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # The daily run holds more generated classes at once than the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans several times over.

@@ -3,9 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from typing import Literal
 
 from caretally.vocabulary import MAIN_SITE
 
+FileFormat = Literal["parquet", "csv"]
+
 # Check-ups that each unit has to complete in a week.
 WEEKLY_PLANS = {
     MAIN_SITE: 630,
@@ -33,6 +36,7 @@ class Settings:
             what they find there. Without it, each call gets a new folder in ``spark.checkpoint.dir``.
         weekly_plans: Weekly check-up target by unit.
         max_file_age_days: Age limit of downloaded files by report.
+        worklist_format: The format of the per-unit lists; CSV opens in a spreadsheet program.
         files_per_batch: The most source files that a streaming job takes in one micro-batch.
     """
 
@@ -41,6 +45,7 @@ class Settings:
     output_dir: str | None = None
     weekly_plans: Mapping[str, int] = field(default_factory=WEEKLY_PLANS.copy)
     max_file_age_days: Mapping[str, int] = field(default_factory=MAX_FILE_AGE_DAYS.copy)
+    worklist_format: FileFormat = "parquet"
     files_per_batch: int = 1_000
 
     @property

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from caretally.filesystem import escape_glob
 from caretally.operators.frames import empty_table
-from caretally.operators.joins import join_null_safe
+from caretally.operators.joins import having_key_in
 from caretally.sinks.store import SCHEMA_FILE, Store
 
 # Batches of changes after which a keyed table is written out whole again.
@@ -52,11 +52,11 @@ class AppendTable:
 
 
 class KeyedTable:
-    """One current row per key.
+    """One current row per key: the last one written, or the one with the highest ``latest_by`` columns.
 
-    An upsert writes only the rows that changed, so its cost follows the batch and not the table. Readers
-    take the latest version of each key from the last full copy and the changes after it. Older folders are
-    no longer read and may be expired by whoever runs the storage.
+    An upsert writes only its own rows, so its cost follows the batch and not the table. Readers take the latest
+    version of each key from the last full copy and the changes after it. Older folders are no longer read and
+    may be expired by whoever runs the storage.
     """
 
     def __init__(
@@ -65,19 +65,22 @@ class KeyedTable:
         name: str,
         schema: StructType,
         keys: Sequence[str],
+        latest_by: Sequence[str] = (),
         compact_every: int = COMPACT_EVERY,
     ):
         stored = StructType([*schema, StructField("is_deleted", BooleanType())])
         self._changes = AppendTable(store, f"{name}/changes", stored)
         self._copies = AppendTable(store, f"{name}/copies", stored)
-        self._columns, self._keys, self._compact_every = schema.names, list(keys), compact_every
+        self._columns, self._keys, self._latest_by = schema.names, list(keys), latest_by
+        self._compact_every = compact_every
 
     def last_batch(self) -> int | None:
         """The number of the last finished upsert."""
-        return self._changes.last_batch()
+        copy, changes = self._live_batches()
+        return max(copy + changes, default=None)
 
     def upsert(self, batch: int, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
-        """Insert or replace one row per key, or remove the key where ``delete_where`` holds.
+        """Write a new version of each row's key, or remove the key where ``delete_where`` holds.
 
         Batch numbers must rise. Returns the given rows as stored, the deleted ones too.
         """
@@ -98,12 +101,12 @@ class KeyedTable:
         versions = self._changes.read(changes)
         if copy:
             versions = versions.unionByName(self._copies.read(copy))
-        if keys_of is not None:
-            known = [key for key in self._keys if key in keys_of.columns]
-            versions = join_null_safe(versions, keys_of.select(*known).distinct(), known, "left_semi")
-        if len(copy) + len(changes) > 1:
-            values = [name for name in versions.columns if name not in (*self._keys, "batch")]
-            versions = versions.groupBy(*self._keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))
+        if keys_of is not None and (copy or changes):
+            versions = having_key_in(versions, keys_of, [key for key in self._keys if key in keys_of.columns])
+        if len(copy + changes) > 1:
+            values = F.struct(*(name for name in self._columns if name not in self._keys), "is_deleted")
+            latest = F.max_by(values, F.struct(*self._latest_by, "batch"))
+            versions = versions.groupBy(*self._keys).agg(latest.alias("latest")).select(*self._keys, "latest.*")
         return versions.where(~F.col("is_deleted")).select(*self._columns)
 
     def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.settings import Settings
-from caretally.sinks.store import FileFormat, Store
+from caretally.settings import FileFormat, Settings
+from caretally.sinks.store import Store
 from caretally.sinks.worklists import read_worklist, write_worklist
 
 
@@ -29,22 +29,27 @@ class Table:
 
 @dataclass(frozen=True)
 class Worklist:
-    """One sorted list per unit. If ``dated``, each run date keeps its own lists; a rerun replaces them."""
+    """One sorted list per unit, which a rerun replaces.
+
+    If ``numbered``, rows read back with their ``position`` in the list. If ``dated``, each run date keeps its own
+    lists. Without a ``file_format`` of its own, a list has that of the settings.
+    """
 
     name: str
     order_by: tuple[str, ...] = ("seq",)
     split_by: tuple[str, ...] = ("unit",)
     numbered: bool = False
     dated: bool = False
-    file_format: FileFormat = "parquet"
+    file_format: FileFormat | None = None
 
     def location(self, settings: Settings) -> str:
         return f"{self.name}/run_date={settings.run_date}" if self.dated else self.name
 
     def write(self, store: Store, settings: Settings, rows: DataFrame) -> DataFrame:
         location = self.location(settings)
-        write_worklist(store, location, rows, self.split_by, self.order_by, self.file_format)
-        return read_worklist(store, location, self.file_format, self.numbered)
+        file_format = self.file_format or settings.worklist_format
+        write_worklist(store, location, rows, self.split_by, self.order_by, file_format)
+        return read_worklist(store, location, self.numbered)
 
 
 Output = Table | Worklist

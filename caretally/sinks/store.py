@@ -3,16 +3,14 @@
 import json
 import uuid
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caretally.filesystem import Folder, escape_glob
+from caretally.settings import FileFormat
 
-FileFormat = Literal["parquet", "csv"]
-
-# Written after a table's data, so it also tells a finished table from one whose job was stopped.
+# Holds a table's format and schema. It is written last, so it also tells a finished table from a stopped one.
 SCHEMA_FILE = "_schema.json"
 
 # CSV that spreadsheet programs open and that reads back unchanged. Null is written as nothing and empty
@@ -43,16 +41,17 @@ class Store:
         """Whether the table was written to its end."""
         return bool(self.folder.read_text(f"{name}/{SCHEMA_FILE}"))
 
-    def schema(self, name: str) -> StructType:
-        """The schema that a table was written with."""
-        declared = self.folder.read_text(f"{name}/{SCHEMA_FILE}")
-        if not declared:
+    def describe(self, name: str) -> tuple[FileFormat, StructType]:
+        """The format and the schema that a table was written with."""
+        text = self.folder.read_text(f"{name}/{SCHEMA_FILE}")
+        if not text:
             raise MissingTableError(f"Table {name} is missing or unfinished in {self.folder.root}.")
-        return StructType.fromJson(json.loads(declared))
+        declared = json.loads(text)
+        return declared["format"], StructType.fromJson(declared["schema"])
 
-    def read(self, name: str, file_format: FileFormat = "parquet") -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A stored table with its declared schema, also if it has no rows."""
-        schema = self.schema(name)
+        file_format, schema = self.describe(name)
         path = escape_glob(self.folder.path(name))
         return self.spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format]).select(*schema.names)
 
@@ -65,24 +64,25 @@ class Store:
         several tasks write a large one.
         """
         self.write_files(name, rows.hint("rebalance", *split_by) if split_by else rows, split_by, file_format)
-        self.finish(name, rows.schema)
-        return self.read(name, file_format)
+        self.finish(name, rows.schema, file_format)
+        return self.read(name)
 
     def write_files(self, name: str, rows: DataFrame, split_by: Sequence[str], file_format: FileFormat) -> None:
         """Replace a table's data, partitioned and sorted as it comes. The table counts after ``finish``."""
         writer = rows.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
         writer.save(self.folder.path(name), file_format, "overwrite", list(split_by))
 
-    def finish(self, name: str, schema: StructType) -> None:
+    def finish(self, name: str, schema: StructType, file_format: FileFormat) -> None:
         """Declare a table complete."""
-        self.folder.write_text(f"{name}/{SCHEMA_FILE}", schema.json())
+        declared = {"format": file_format, "schema": schema.jsonValue()}
+        self.folder.write_text(f"{name}/{SCHEMA_FILE}", json.dumps(declared))
 
     def replace_partitions(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
         """Replace only the folders for which ``rows`` has values, and return the whole table."""
         writer = rows.hint("rebalance", *split_by).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path(name), "overwrite", list(split_by))
         if not self.has(name):
-            self.finish(name, rows.schema)
+            self.finish(name, rows.schema, "parquet")
         return self.read(name)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:

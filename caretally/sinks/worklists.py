@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from caretally.filesystem import escape_glob
 from caretally.operators.ordering import ascending
-from caretally.sinks.store import FileFormat, Store
+from caretally.settings import FileFormat
+from caretally.sinks.store import Store
 
 # A unit can be any facility text. Spark escapes a byte of a folder name to at most three, and file systems
 # allow 255. Other units get a digest for a name, which this table inside the worklist translates back.
@@ -43,16 +44,15 @@ def write_worklist(
     if store.folder.glob(f"{escape_glob(name)}/{outer_folders}unit={_DIGEST_MARK}*"):
         names = rows.select(folder_name.alias("unit"), F.col("unit").alias("full_name")).distinct()
         store.write(f"{name}/{_DIGEST_TABLE}", names.where(F.col("unit") != F.col("full_name")))
-    store.finish(name, rows.schema)
+    store.finish(name, rows.schema, file_format)
 
 
-def read_worklist(
-    store: Store, name: str, file_format: FileFormat = "parquet", numbered: bool = False
-) -> DataFrame:
+def read_worklist(store: Store, name: str, numbered: bool = False) -> DataFrame:
     """A stored worklist with its folder columns restored; if ``numbered``, ``position`` follows ``unit``."""
-    rows = store.read(name, file_format)
+    rows = store.read(name)
     columns = list(rows.columns)
     if numbered:
+        file_format, _ = store.describe(name)
         rows = _with_position(rows, file_format, store.folder.count_files(name))
         columns.insert(columns.index("unit") + 1, "position")
     if store.has(f"{name}/{_DIGEST_TABLE}"):

@@ -16,7 +16,8 @@ class Field(NamedTuple):
 class Layout(NamedTuple):
     """The shape of a report's files. Rows count from 1, and a CSV header is row 0.
 
-    The footer ends at the last row that holds a value; blank rows above that count towards it.
+    The footer ends at the last row that holds a value; blank rows above that count towards it. ``source_as``
+    names a column that the files do not hold and that is filled with the source they were fetched from.
     """
 
     fields: tuple[Field, ...]
@@ -24,9 +25,10 @@ class Layout(NamedTuple):
     header_row: int | None = None
     footer_rows: int = 0
     file_format: Literal["xlsx", "csv"] = "xlsx"
+    source_as: str | None = None
 
 
-# The reports, with headers and column letters as the source systems export them.
+# The reports that arrive as files, with headers and column letters as the source systems export them.
 LAYOUTS = {
     "checkups": Layout(
         header_row=2,
@@ -58,6 +60,7 @@ LAYOUTS = {
     "prescriptions": Layout(
         first_data_row=13,
         footer_rows=18,
+        source_as="facility",
         fields=(
             Field("rx_number", "C"),
             Field("issued_on", "D", "date"),
@@ -95,3 +98,59 @@ LAYOUTS = {
         ),
     ),
 }
+
+
+def _under_banner(*fields: Field) -> Layout:
+    return Layout(fields, header_row=2, first_data_row=3)
+
+
+# The other reports behind the indicators. They normally arrive as tables, so the intake does not know them;
+# they are read from workbooks only where a whole day's run starts from files.
+FURTHER_LAYOUTS = {
+    "teleclosures": _under_banner(
+        Field("org_id", "ОГРН медицинской организации", "whole"),
+        Field("patient", "ФИО пациента"),
+        Field("closed_at", "Закрытие диспансеризации через телемедицинские консультации", "text_time"),
+    ),
+    "certificates": _under_banner(
+        Field("org_id", "ОГРН", "whole"),
+        Field("facility", "Подразделение"),
+        Field("surname", "Фамилия"),
+        Field("birth_date", "Дата рождения", "date"),
+        Field("doctor", "Врач"),
+        Field("diagnosed_at", "Дата постановки диагноза", "text_time"),
+        Field("certificate_no", "Номер справки"),
+        Field("required", 'Признак "необходимо сформировать справку по форме 095/у" для ТАП', "whole"),
+    ),
+    "ambulance_calls": _under_banner(
+        Field("org_id", "ОГРН", "whole"),
+        Field("surname", "Фамилия"),
+        Field("sex", "Пол"),
+        Field("age", "Возраст", "whole"),
+        Field("enrolled_on", "Дата постановки на д-учет", "date"),
+        Field("called_at", "Дата и время приема вызова", "text_time"),
+        Field("diagnosis_match", "Сопоставление диагноза СМП и и диагноза ДН"),
+    ),
+    "palliative_register": _under_banner(
+        Field("org_id", "ОГРН", "whole"),
+        Field("facility", "Подразделение"),
+        Field("surname", "Фамилия пациента"),
+        Field("given_name", "Имя пациента"),
+        Field("patronymic", "Отчество пациента"),
+        Field("birth_year", "Год рождения пациента", "whole"),
+        Field("age", "Возраст пациента", "whole"),
+        Field("reported_visit_at", "Дата последнего ТАПа", "text_time"),
+    ),
+    "doctor_slots": _under_banner(
+        Field("org_id", "ОГРН", "whole"),
+        Field("doctor", "Врач"),
+        Field("booked", "Занято", "whole"),
+    ),
+    "doctor_schedule": _under_banner(
+        Field("org_id", "ОГРН", "whole"),
+        Field("doctor", "ФИО врача"),
+        Field("unit", "Подразделение"),
+    ),
+}
+
+ALL_LAYOUTS = LAYOUTS | FURTHER_LAYOUTS

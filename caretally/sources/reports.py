@@ -5,7 +5,7 @@ last, then the one with the highest ``file_id``. A file is *sound* if its report
 has all its headers. A file cannot be split, so the work is spread over files.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Container, Iterator, Mapping
 from datetime import date, timedelta
 from itertools import islice
 
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from caretally.functions.dates import iso_date, loose_time, serial_time, text_time, wall_clock
+from caretally.functions.dates import as_text_time, iso_date, loose_time, serial_time, text_time, wall_clock
 from caretally.operators.frames import spread
 from caretally.operators.ordering import top_per_group
 from caretally.sources import layouts, unpack
-from caretally.sources.layouts import LAYOUTS, Kind
+from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS, Kind, Layout
+from caretally.sources.tables import SCHEMAS, TEXT_DATES
 from caretally.sources.unpack import FILE, MALFORMED, OK, ROW
 
 # The two modules that tasks run travel with the job, so executors need not have the package installed.
@@ -42,10 +43,11 @@ _LINE_SCHEMA = pa.schema(
     }
 )
 _LINES_PER_BATCH = 10_000
+_ROWS_PER_FILE = 2**31
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
 
 
-def decode(files: DataFrame, with_rows: bool = True) -> DataFrame:
+def decode(files: DataFrame, known: Mapping[str, Layout] = LAYOUTS, with_rows: bool = True) -> DataFrame:
     """Unpack files on the executors into the lines that the other functions of this module read.
 
     A bad file gives a verdict, never an error. Materialise the result before reading it more than once.
@@ -57,7 +59,7 @@ def decode(files: DataFrame, with_rows: bool = True) -> DataFrame:
             lines = (
                 (index, line)
                 for index, (content, report) in enumerate(zip(batch["content"], batch["report"]))
-                for line in unpack.unpack(content.as_py(), LAYOUTS.get(report.as_py()))
+                for line in unpack.unpack(content.as_py(), known.get(report.as_py()))
                 if with_rows or line["line"] == FILE
             )
             while chunk := list(islice(lines, _LINES_PER_BATCH)):
@@ -103,19 +105,22 @@ def typed_rows(decoded: DataFrame, report: str, files: DataFrame | None = None)
     A cell that is empty or cannot be read as its field's type is null. ``files`` narrows the result to
     some of the decoded files.
     """
-    fields = [_typed(field.kind, index).alias(field.name) for index, field in enumerate(LAYOUTS[report].fields)]
+    fields = (value.alias(name) for name, value in _values(ALL_LAYOUTS[report]).items())
     lines = data_lines(decoded, files).where(F.col("report") == report)
     return lines.select("source", "file_id", F.col("row_no").alias("sheet_row"), *fields)
 
 
-def unreadable_cells(decoded: DataFrame, report: str, name: str, files: DataFrame | None = None) -> DataFrame:
-    """The cells of one field that are filled but cannot be read as its type, as they are stored."""
-    fields = LAYOUTS[report].fields
-    index = [field.name for field in fields].index(name)
-    text = F.get("cells", index)
-    unreadable = text.isNotNull() & _typed(fields[index].kind, index).isNull()
-    lines = data_lines(decoded, files).where((F.col("report") == report) & unreadable)
-    return lines.select("source", "file_id", F.col("row_no").alias("sheet_row"), text.alias("value"))
+def source_table(decoded: DataFrame, report: str, files: DataFrame) -> DataFrame:
+    """A report's rows in the shape of the source table of its name, with ``file_id`` and ``sheet_row`` at the end.
+
+    ``seq`` follows the ``position`` of the ``files``, then the rows. Columns that the layout lacks are null, and
+    dates that the table keeps as text stay as they were written, so that unreadable ones are still reported.
+    """
+    values = _values(ALL_LAYOUTS[report], text_dates=TEXT_DATES.get(report, ()))
+    values |= {"seq": F.col("position") * _ROWS_PER_FILE + F.col("row_no"), "loaded_at": F.col("loaded_at")}
+    columns = (values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in SCHEMAS[report].items())
+    lines = data_lines(decoded).where(F.col("report") == report).join(files.select("file_id", "position"), "file_id")
+    return lines.select(*columns, "file_id", F.col("row_no").alias("sheet_row"))
 
 
 def newest_per_feed(files: DataFrame, count: int = 1) -> DataFrame:
@@ -137,6 +142,18 @@ def is_fresh(run_date: date, max_age_days: Mapping[str, int]) -> Column:
     return F.col("loaded_at") >= earliest
 
 
+def _values(layout: Layout, text_dates: Container[str] = ()) -> dict[str, Column]:
+    values = {layout.source_as: F.col("source")} if layout.source_as else {}
+    for index, field in enumerate(layout.fields):
+        values[field.name] = _date_as_text(index) if field.name in text_dates else _typed(field.kind, index)
+    return values
+
+
+def _date_as_text(index: int) -> Column:
+    text = F.get("cells", index)
+    return F.coalesce(F.when(F.get("numeric", index), as_text_time(serial_time(text.try_cast("double")))), text)
+
+
 def _typed(kind: Kind, index: int) -> Column:
     text, is_number = F.get("cells", index), F.get("numeric", index)
 

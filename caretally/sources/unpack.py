@@ -74,9 +74,9 @@ def _bind_columns(grid: _Grid, layout: Layout) -> list[int | None]:
     return [headers.get(field.place) for field in layout.fields]
 
 
-def _column_index(reference: str) -> int:
+def _column_index(address: str) -> int:
     index = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 

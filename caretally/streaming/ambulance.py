@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretally.functions.predicates import all_present
-from caretally.operators.joins import join_null_safe
+from caretally.operators.joins import having_key_in, join_null_safe, without_partner
 from caretally.plans.chronic_care.records import (
     PATIENT,
     cards_by_patient,
@@ -36,17 +36,19 @@ def stream_ambulance_alerts(spark: SparkSession, input_dir: str, settings: Setti
     """
     run = Run(spark, input_dir, settings, "live_ambulance_alerts")
     eligible = run.stream("ambulance_calls").where(all_present(["org_id", "surname"]) & is_chronic() & is_working_age())
-    cards = (
-        cards_by_patient(run.table("care_cards"))
-        .groupBy(*PATIENT)
-        .agg(F.count("*").alias("cards"), F.min("record_no").alias("record_no"))
-    )
+    cards = cards_by_patient(run.table("care_cards"))
     alerts = AppendTable(run.store, "alerts", StructType.fromDDL(_ALERT_SCHEMA))
 
     def raise_new(batch: int, calls: DataFrame) -> None:
-        raised = alerts.read(alerts.batches(before=batch)).select(*CALL)
-        new_calls = join_null_safe(calls.distinct(), raised, CALL, "left_anti")
-        alerts.append(batch, join_null_safe(new_calls, cards, PATIENT).fillna({"cards": 0}))
+        new_calls = calls.distinct()
+        if earlier := alerts.batches(before=batch):
+            new_calls = without_partner(new_calls, having_key_in(alerts.read(earlier), calls, CALL), CALL)
+        callers_cards = (
+            having_key_in(cards, calls, PATIENT)
+            .groupBy(*PATIENT)
+            .agg(F.count("*").alias("cards"), F.min("record_no").alias("record_no"))
+        )
+        alerts.append(batch, join_null_safe(new_calls, callers_cards, PATIENT).fillna({"cards": 0}))
 
     drain(run, Flow("alerts", timed_calls(eligible).select(*CALL), raise_new))
     return alerts.read().drop("batch")

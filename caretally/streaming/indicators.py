@@ -21,6 +21,10 @@ from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.batches import AppendTable, KeyedTable
 from caretally.streaming.flows import Flow, drain
 
+_RECONCILED_DAYS = (
+    "patient string, issued_on date, rx_seq long, facility string, booking_seq long, valid boolean,"
+    "old_facility string, old_valid boolean"
+)
 _DAILY_FIGURES = "issued_on date, unit string, numerator long, denominator long, pct long"
 
 
@@ -59,52 +63,68 @@ def stream_first_prescriptions(spark: SparkSession, input_dir: str, settings: Se
     return stored.read()
 
 
-def reconciled_days(prescriptions: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Each prescription day with the ``facility`` of its first row and whether it is ``backed``, so far.
+def day_events(prescriptions: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Both kinds of rows under the same name and date; each fills only its own seq and detail.
 
-    The two streams meet in one aggregation rather than a join, so the state is one small row per name and
-    date however many rows repeat it, and either side can overturn a match. Days are reported only once they
-    have passed, so every no-show is judged as a past one and the state holds for any run date.
+    Days are reported only once they have passed, so every no-show is judged as a past one and what is stored
+    holds for any run date.
     """
     prescribed = dated_prescriptions(prescriptions).select(*PRESCRIPTION_DAY, F.col("seq").alias("rx_seq"), "facility")
     booked = judged_bookings(bookings, date.max).select(
         "patient", F.col("slot_date").alias("issued_on"), F.col("seq").alias("booking_seq"), "valid"
     )
+    return stack([prescribed, booked])
+
+
+def reconciled_days(known: DataFrame, events: DataFrame) -> DataFrame:
+    """Each name and date with its first row of either side, and what it counted for before these events.
+
+    The sides meet in one aggregation rather than a join, so a day is one small row however many rows repeat
+    it, and an earlier row on either side can overturn a match.
+    """
+    before = known.withColumns({"old_facility": F.col("facility"), "old_valid": F.col("valid")})
     return (
-        stack([prescribed, booked])
+        stack([before, events])
         .groupBy(*PRESCRIPTION_DAY)
         .agg(
-            F.count("rx_seq").alias("prescriptions"),
+            F.min("rx_seq").alias("rx_seq"),
             F.min_by("facility", "rx_seq").alias("facility"),
-            F.min_by("valid", "booking_seq").alias("backed"),
+            F.min("booking_seq").alias("booking_seq"),
+            F.min_by("valid", "booking_seq").alias("valid"),
+            F.max("old_facility").alias("old_facility"),
+            F.max("old_valid").alias("old_valid"),
         )
-        .where(F.col("prescriptions") > 0)
     )
 
 
-def _contribution(days: DataFrame, sign: int) -> DataFrame:
-    counted = days.where(F.isnotnull("facility")).groupBy("issued_on", "facility")
-    counts = counted.agg((sign * F.count_if("backed")).alias("numerator"), (sign * F.count("*")).alias("denominator"))
-    return counts.withColumn("unit", rule_unit())
+def corrections(days: DataFrame) -> DataFrame:
+    """What reconciled days add to each date's and unit's counts now, less what they added before."""
+    terms = days.selectExpr("issued_on", "stack(2, facility, valid, 1, old_facility, old_valid, -1)")
+    if_backed = F.when(F.col("backed"), F.col("sign")).otherwise(0)
+    return (
+        terms.toDF("issued_on", "facility", "backed", "sign")
+        .where(F.isnotnull("facility"))
+        .groupBy("issued_on", "facility")
+        .agg(F.sum(if_backed).alias("numerator"), F.sum("sign").alias("denominator"))
+        .withColumn("unit", rule_unit())
+    )
 
 
 def stream_booking_compliance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile prescriptions and bookings as both arrive, giving the backed share per unit and past day.
 
-    A batch corrects the stored figures by taking back what its changed days counted for before and adding
-    what they count for now.
+    A batch is merged with the stored state of just the days that it mentions, and the stored figures are
+    corrected by the difference.
     """
     run = Run(spark, input_dir, settings, "live_booking_compliance")
-    reconciled = reconciled_days(run.stream("prescriptions"), run.stream("bookings"))
-    days = KeyedTable(run.store, "days", reconciled.schema, PRESCRIPTION_DAY)
+    days = KeyedTable(run.store, "days", StructType.fromDDL(_RECONCILED_DAYS), PRESCRIPTION_DAY)
     figures = KeyedTable(run.store, "figures", StructType.fromDDL(_DAILY_FIGURES), ["issued_on", "unit"])
 
-    def correct_figures(batch: int, changed: DataFrame) -> None:
-        now = days.upsert(batch, changed)
-        before = days.read(before=batch, keys_of=now)
-        terms = stack([figures.read(before=batch), _contribution(before, -1), _contribution(now, 1)])
+    def merge_and_correct(batch: int, events: DataFrame) -> None:
+        changed = days.upsert(batch, reconciled_days(days.read(before=batch, keys_of=events), events))
+        terms = stack([figures.read(before=batch), corrections(changed)])
         corrected = terms.groupBy("issued_on", "unit").agg(*sums("numerator", "denominator"))
         figures.upsert(batch, corrected.withColumn("pct", percent()), delete_where=F.col("denominator") == 0)
 
-    drain(run, Flow("days", reconciled, correct_figures, "update"))
+    drain(run, Flow("days", day_events(run.stream("prescriptions"), run.stream("bookings")), merge_and_correct))
     return figures.read().where(F.col("issued_on") < settings.run_date)

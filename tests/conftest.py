@@ -14,6 +14,8 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Queries on a few rows are over before the optimising JIT compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving and far from UTC, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

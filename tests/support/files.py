@@ -11,7 +11,7 @@ from xml.sax.saxutils import escape
 
 import pyarrow.parquet as pq
 
-from caretally.sources.layouts import LAYOUTS
+from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -29,13 +29,13 @@ def workbook(rows, inline=False):
         halves = (f'<r><t xml:space="preserve">{escape(half)}</t></r>' for half in (text[:2], text[2:]))
         return "".join(halves) + "<rPh><t>phonetic guide</t></rPh>"
 
-    def cell(reference, value):
+    def cell(address, value):
         if isinstance(value, (Number, int, float)):
-            return f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{address}"><v>{value}</v></c>'
         if inline:
-            return f'<c r="{reference}" t="inlineStr"><is>{runs(value)}</is></c>'
+            return f'<c r="{address}" t="inlineStr"><is>{runs(value)}</is></c>'
         shared.append(f"<si>{runs(value)}</si>")
-        return f'<c r="{reference}" t="s"><v>{len(shared) - 1}</v></c>'
+        return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
 
     def sheet(content):
         lines = (
@@ -71,7 +71,7 @@ def workbook(rows, inline=False):
 
 def report_workbook(report, records):
     """A sound workbook of a report, with one data row for each dict of field values."""
-    layout = LAYOUTS[report]
+    layout = ALL_LAYOUTS[report]
     letters = "ABCDEFGH" if layout.header_row else [field.place for field in layout.fields]
     letter_of = dict(zip((field.name for field in layout.fields), letters))
     rows = {1: {"A": "banner"}, 2: {letter_of[field.name]: field.place for field in layout.fields}}

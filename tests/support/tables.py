@@ -123,7 +123,8 @@ def awkward_rows(seed=0, size=400):
     given, patronymic = one_of("Иван", "Иван", "Ян"), one_of("Ильич", "Ильич", "И,льич")
 
     def full_name():
-        return draw.choice(["{} {} {}"] * 6 + ["{} {}", " {} {} {}", "{} {} {}"]).format(surname(), given(), patronymic())
+        form = draw.choice(["{} {} {}"] * 6 + ["{} {}", " {} {} {}", "{}\N{NO-BREAK SPACE}{} {}"])
+        return form.format(surname(), given(), patronymic())
 
     day = one_of(date(2020, 5, 1), date(2022, 1, 22), date(2023, 12, 1))
     usual = {

@@ -91,6 +91,7 @@ def test_recency_bands_start_at_twenty_and_thirty_days(check):
 def test_booking_names_are_the_second_to_fourth_piece(check):
     expected = {"1 а, б в,, x": "А, Б В", "1  a b c": " A B", "1 a b ": "A B ", "1 a b": None, "": None, None: None}
     check(names.booking_name, expected)
+    check(names.lacks_booking_name, {text: name is None for text, name in expected.items()})
     check(names.booking_birth_year, {"1 a b c, 1950": 1950, "1 a b c": None, "1 a b c, 19500": None, None: None})
 
 
@@ -100,7 +101,7 @@ def test_cutting_keeps_text_that_has_no_separator(check):
 
 
 def test_folding_removes_typists_differences(check):
-    spellings = [" ёлкин  Андрей ", "Елкин Aндpeй", "Ёлкин Андрей"]
+    spellings = [" ёлкин  Андрей ", "Елкин\N{NO-BREAK SPACE}Aндpeй", "Е\N{COMBINING DIAERESIS}лкин Андреи\N{COMBINING BREVE}"]
     check(names.folded, dict.fromkeys(spellings, "ЕЛКИН АНДРЕЙ"))
 
 

@@ -131,14 +131,16 @@ def test_a_repeated_teleclosure_inflates_the_share_unless_counted_once(spark, tm
 
 def test_working_age_includes_its_bounds(spark, tmp_path):
     people = [(FEMALE, age) for age in (17, 18, 55, 56)] + [(MALE, age) for age in (60, 61)]
-    calls = [{"sex": sex, "age": age, "called_at": "16.01.2024 10:00:00", "diagnosis_match": YES} for sex, age in people]
+    chronic = {"called_at": "16.01.2024 10:00:00", "diagnosis_match": YES}
+    calls = [chronic | {"sex": sex, "age": age} for sex, age in people]
     listed = ambulance_followup(spark, write_tables(tmp_path, ambulance_calls=calls))
     assert_rows(listed.select("age"), [(18,), (55,), (60,)])
 
 
 def test_exactly_three_quiet_days_do_not_end_an_episode(spark, tmp_path):
     times = ["08.03.2024 10:00:00", "8.3.2024 10:0:0", "11.03.2024 10:00:00", "14.03.2024 10:00:01"]
-    input_dir = write_tables(tmp_path, ambulance_calls=[{"surname": "Зуев", "age": 50, "called_at": at} for at in times])
+    calls = [{"surname": "Зуев", "age": 50, "called_at": called_at} for called_at in times]
+    input_dir = write_tables(tmp_path, ambulance_calls=calls)
     assert [episode.calls for episode in sorted(ambulance_call_episodes(spark, input_dir).collect())] == [2, 1]
 
 
@@ -155,8 +157,8 @@ def test_the_first_listed_visit_wins_and_missing_patronymics_match(spark, tmp_pa
     old, recent = (settings.run_date - timedelta(days=days) for days in (30, 1))
     input_dir = write_tables(
         tmp_path,
-        palliative_register=[{"surname": "Ли", "given_name": "Ян", "birth_year": 1950}],
-        visits=[{"last_name": "Ли", "first_name": "Ян", "birth_year": 1950, "visit_date": str(d)} for d in (old, recent)],
+        palliative_register=[{"surname": "Ли", "birth_year": 1950}],
+        visits=[{"last_name": "Ли", "birth_year": 1950, "visit_date": str(day)} for day in (old, recent)],
     )
     assert_rows(visit_recency(spark, input_dir).select("last_visit", "band"), [(old, "red")])
 

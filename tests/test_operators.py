@@ -10,14 +10,15 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from caretally.operators import joins
 from caretally.operators.aggregates import roll_up_units, side_by_side
 from caretally.operators.changes import apply_changes, changes_between
-from caretally.operators.components import connected_components
+from caretally.operators.components import connected_components, follow_to_roots
 from caretally.operators.dedupe import first_per_key, mark_first
-from caretally.operators.edit_distance import near_pairs, one_edit_links
+from caretally.operators.edit_distance import near_pairs
 from caretally.operators.frames import literal_table
 from caretally.operators.hot_keys import frequent_values, hot_key_test
-from caretally.operators.joins import match_rows, with_surrounding_events
+from caretally.operators.joins import having_key_in, match_rows, with_surrounding_events
 from caretally.operators.ordering import top_per_group, value_changes, with_sequence
 from tests.support import brute_force
 from tests.support.comparing import assert_rows
@@ -39,7 +40,8 @@ def skewed_rows(count=300):
 
 
 def by_key(rows):
-    return [list(group) for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), lambda row: row[0])]
+    in_order = sorted(rows, key=lambda row: (str(row[0]), row[1]))
+    return [list(group) for _, group in groupby(in_order, lambda row: row[0])]
 
 
 @few_examples
@@ -138,7 +140,8 @@ def dense_texts(seed, count):
 @pytest.mark.parametrize(("max_distance", "crowd_size"), [(1, 3), (2, 12), (2, 10_000), (3, 10_000)])
 def test_no_near_pair_is_missed(spark, max_distance, crowd_size):
     lefts, rights = ([(n % 2, text) for n, text in enumerate(dense_texts(seed, 90))] for seed in (3, 4))
-    distances = ((day, a, b, brute_force.edit_distance(a, b)) for (day, a), (on, b) in product(lefts, rights) if day == on)
+    same_day = ((day, a, b) for (day, a), (other_day, b) in product(lefts, rights) if day == other_day)
+    distances = ((day, a, b, brute_force.edit_distance(a, b)) for day, a, b in same_day)
     expected = [pair for pair in distances if 0 < pair[3] <= max_distance]
 
     sides = (literal_table(spark, side, "day int, name string") for side in (lefts, rights))
@@ -147,11 +150,22 @@ def test_no_near_pair_is_missed(spark, max_distance, crowd_size):
     assert_rows(found.select("day", "left_text", "right_text", "distance"), expected)
 
 
-def test_one_edit_links_connect_what_all_pairs_would(spark):
-    texts = dense_texts(5, 150)
-    links = one_edit_links(literal_table(spark, zip(texts), "name string"), "name").collect()
-    all_pairs = [(a, b) for a, b in product(texts, texts) if a < b and brute_force.edit_distance(a, b) == 1]
-    assert brute_force.components(links) == brute_force.components(all_pairs)
+def test_every_node_of_a_deep_tree_reaches_its_root(spark):
+    links = [(n, n - 1) for n in range(1, 40)] + [(100, 100), (101, 100), (102, 101)]
+    roots = follow_to_roots(literal_table(spark, links, "node int, parent int"), "node", "parent")
+    assert_rows(roots, [(node, 0 if node < 100 else 100) for node, _ in links])
+
+
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_stored_rows_are_found_by_the_keys_of_a_batch_of_any_size(spark, monkeypatch, capsys, limit):
+    monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", limit)
+    days = [None, date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), date(2024, 1, 4)]
+    wanted = [(None, None), ("a", days[1]), ("b", days[3])]
+    stored = literal_table(spark, product([None, "a", "b"], days), "key string, day date")
+    found = having_key_in(stored, literal_table(spark, wanted * 2, "key string, day date"), ["key", "day"])
+    found.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (limit > 0)
+    assert_rows(found, wanted)
 
 
 def test_frequent_values_are_found_among_many_rare_ones(spark):

@@ -67,9 +67,7 @@ def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark, configure, plan_of, ho
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).select(
-        F.col("id").alias("seq"), F.when(F.col("id") % 4 == 0, F.col("id")).alias("key"), F.xxhash64("id").alias("noise")
-    )
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id AS seq", "if(id % 4 = 0, id, null) AS key", "xxhash64(id)")
     firsts = first_per_key(rows, ["key"]).select("key", F.col("seq").alias("first_seq"))
     looked_up = join_null_safe(rows, firsts, ["key"], how).agg(F.max(F.xxhash64("*")))
     looked_up.collect()

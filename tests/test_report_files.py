@@ -1,5 +1,7 @@
 """Jobs that read landed files. The files' contents, damaged ones included, are made up for the tests."""
 
+import csv
+import io
 import os
 import random
 from datetime import date, datetime
@@ -10,13 +12,14 @@ from caretally.plans.checkups.sql import CHECKUP_PLAN_ATTAINMENT
 from caretally.plans.intake import loading, monitoring, steps
 from caretally.plans.prescriptions.sql import BOOKING_COMPLIANCE
 from caretally.plans.reporting import from_files
-from caretally.sources.layouts import LAYOUTS
+from caretally.plans.reporting.sql import DAILY_REPORT_RUN
+from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS
 from caretally.sources.tables import read_table
 from caretally.sources.unpack import unpack
 from caretally.vocabulary import ATTENDED, CANCELLED, COUNTED_EXAM_TYPES, EXAM_PASSED
 from tests.support.comparing import assert_matches_sql, assert_rows
 from tests.support.files import Number, newest_sound, read_files, report_workbook, workbook
-from tests.support.tables import HOME, write_tables
+from tests.support.tables import HOME, awkward_rows, write_tables
 
 VISIT_HEADER = "last_name,first_name,middle_name,birth_year,mkab_number,tap_date"
 RUN_DAY = datetime(2024, 1, 22)
@@ -82,7 +85,7 @@ def test_each_kind_of_bad_file_gets_its_verdict(spark, tmp_path):
         ("bookings", b"<html>session expired</html>", "undecodable", None, None),
         ("visits", VISIT_HEADER.encode("utf-16"), "undecodable", None, None),
         ("visits", b"<html>session expired</html>", "missing_header", 6, None),
-        ("visits", "﻿".encode(), "missing_header", 6, None),
+        ("visits", "\N{BYTE ORDER MARK}".encode(), "missing_header", 6, None),
         ("care_cards", sound, "missing_header", 6, None),
         ("prescriptions", workbook({}), "ok", None, 0),
         ("checkups", sound, "ok", None, 1),
@@ -103,7 +106,7 @@ def test_no_damage_to_a_workbook_raises():
 
 @pytest.mark.parametrize("inline", [False, True], ids=["shared strings", "inline strings"])
 def test_headers_bind_columns_wherever_they_stand(spark, tmp_path, inline):
-    headers = dict(zip(["AB", "G", "F", "E", "D", "C", "B"], (f" {field.place} " for field in LAYOUTS["care_cards"].fields)))
+    headers = dict(zip(["AB", *"GFEDCB"], (f" {field.place} " for field in LAYOUTS["care_cards"].fields)))
     rows = {
         1: {"A": "banner"},
         2: {"A": "extra", **dict(sorted(headers.items())), "AC": "Возраст"},
@@ -131,10 +134,11 @@ def test_the_footer_is_counted_back_from_the_last_value_in_any_column(spark, tmp
 
 def test_malformed_csv_records_keep_their_number_and_are_quarantined(spark, tmp_path, settings, store):
     long_name = "я" * 200_000
-    records = [f"﻿{VISIT_HEADER}, note", '"Зуев\r\n""О""",,"",1950,007,2024-1-5,x', "", "a,b", ",,,,,,x"]
+    records = [f"\N{BYTE ORDER MARK}{VISIT_HEADER}, note", '"Зуев\r\n""О""",,"",1950,007,2024-1-5,x', "", "a,b", ",,,,,,x"]
     content = "\r\n".join([*records, f"{long_name},,,19500,,05.01.2024,"]).encode()
     loaded = loading.load_visit_csv(spark, landed(tmp_path, {"report": "visits", "content": content}), settings)
-    assert_rows(loaded, [(1, 1, 'Зуев\r\n"О"', None, None, 1950, "007", date(2024, 1, 5)), (1, 4, long_name, *[None] * 5)])
+    first = (1, 1, 'Зуев\r\n"О"', None, None, 1950, "007", date(2024, 1, 5))
+    assert_rows(loaded, [first, (1, 4, long_name, *[None] * 5)])
     assert store.read("quarantine/visit_records").select("record_index", "fields").collect() == [(2, ["a", "b"])]
 
 
@@ -211,7 +215,7 @@ def test_the_earlier_file_decides_and_a_restart_reuses_the_staged_rows(spark, tm
     )
     expected = [("ОСП 2", False, 0, 1, 0), ("Итого", True, 0, 1, 0)]
     assert_rows(from_files.booking_compliance_from_workbooks(spark, input_dir, settings), expected)
-    assert_rows(store.read("staged/2024-01-22/feeds_to_refetch"), [("prescriptions", "feed")])
+    assert_rows(store.read("staged/2024-01-22/feeds_to_refetch/booking_compliance"), [("prescriptions", "feed")])
     written = ["unbooked_prescriptions/run_date=2024-01-22", "no_show_prescriptions", "booking_compliance_by_facility"]
     assert all(map(store.has, written))
     assert_rows(from_files.booking_compliance_from_workbooks(spark, str(tmp_path / "no input"), settings), expected)
@@ -220,9 +224,33 @@ def test_the_earlier_file_decides_and_a_restart_reuses_the_staged_rows(spark, tm
 def test_unreadable_closing_times_in_workbooks_are_reported(spark, tmp_path, settings, store):
     passed = {"org_id": HOME, "close_reason": EXAM_PASSED, "exam_type": COUNTED_EXAM_TYPES[1]}
     records = [passed | {"closed_at": closed_at} for closed_at in (45307.5, "16.01.2024 09:00:00", "16.01.2024")]
-    figures = from_files.checkup_attainment_from_workbooks(spark, landed(tmp_path, file_of("checkups", records)), settings)
+    input_dir = landed(tmp_path, file_of("checkups", records))
+    figures = from_files.checkup_attainment_from_workbooks(spark, input_dir, settings)
     assert figures.where("is_total").first().numerator == 2
-    assert_rows(store.read("quarantine/checkup_workbooks_closed_at"), [("feed", 1, 5, "16.01.2024")])
+    traced = store.read("quarantine/checkups_closed_at").join(store.read("staged/2024-01-22/checkups.parquet"), "seq")
+    assert_rows(traced.select("file_id", "sheet_row", "value"), [(1, 5, "16.01.2024")])
+
+
+def test_a_whole_day_from_files_equals_that_from_the_same_rows_in_tables(spark, tmp_path):
+    def cell(value):
+        if isinstance(value, datetime):
+            return f"{value:%d.%m.%Y %H:%M:%S}"
+        return (value - date(1899, 12, 30)).days if isinstance(value, date) else value
+
+    tables, files = {}, []
+    for report, rows in awkward_rows(size=150).items():
+        names = [field.name for field in ALL_LAYOUTS[report].fields]
+        records = [{name: row[name] for name in names if row[name] not in (None, "")} for row in rows]
+        tables[report] = [{"facility": "feed"} | dict.fromkeys(names) | record for record in records]
+        if report == "visits":
+            text = io.StringIO(f"{VISIT_HEADER}\n")
+            text.seek(0, io.SEEK_END)
+            csv.DictWriter(text, names).writerows(records)
+            files.append({"report": report, "content": text.getvalue().encode()})
+        else:
+            files.append(file_of(report, [{name: cell(value) for name, value in row.items()} for row in records]))
+    manifest = from_files.daily_report_from_files(spark, landed(tmp_path, *files))
+    assert_matches_sql(manifest, write_tables(tmp_path / "tables", **tables), DAILY_REPORT_RUN)
 
 
 def test_a_landing_folder_stands_in_for_the_table_whatever_the_files_are_called(spark, tmp_path):

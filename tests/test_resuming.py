@@ -102,7 +102,8 @@ def test_the_next_days_refresh_rewrites_only_the_dates_that_it_touches(spark, tm
 
     land(input_dir, "checkups", [checkup("10.01.2024", "ОСП 2", loaded_at=datetime(2024, 1, 23, 8))])
     counts = checkup_daily_counts_refresh(spark, input_dir, replace(settings, run_date=date(2024, 1, 23)))
-    expected = [(date(2024, 1, 10), "ОСП 1", 1, 0), (date(2024, 1, 10), "ОСП 2", 1, 1), (date(2024, 1, 11), "ОСП 1", 1, 0)]
+    tenth, eleventh = date(2024, 1, 10), date(2024, 1, 11)
+    expected = [(tenth, "ОСП 1", 1, 0), (tenth, "ОСП 2", 1, 1), (eleventh, "ОСП 1", 1, 0)]
     assert_rows(counts.drop("org_id"), expected)
     assert {file.parts[0] for file in data_files(table) ^ before} == {"closed_date=2024-01-10"}
 

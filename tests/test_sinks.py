@@ -23,7 +23,7 @@ KEYED = "key string, value int"
 def nasty_texts(count):
     """Deliberately garbled text, made up for the test, of everything that CSV treats specially."""
     draw = random.Random(0)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "ё", "😀", "﻿", "\x00", "null", "\\N"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "ё", "😀", "\N{BYTE ORDER MARK}", "\x00", "null", "\\N"]
     return [None, "", *pieces, *("".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(count))]
 
 
@@ -37,7 +37,7 @@ def test_any_unit_and_any_text_survive_a_worklist(spark, store, monkeypatch, fil
     table = literal_table(spark, rows, "seq long, unit string, inner string, last string")
     write_worklist(store, "list", table, ["unit"], ["seq"], file_format)
     expected = [(seq, unit, seq // len(units) + 1, *texts) for seq, unit, *texts in rows]
-    assert_rows(read_worklist(store, "list", file_format, numbered=True), expected)
+    assert_rows(read_worklist(store, "list", numbered=True), expected)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -55,7 +55,7 @@ def test_a_large_unit_is_written_by_many_tasks_and_its_files_follow_in_order(spa
     assert len({file.name.split("-")[1] for file in files}) > 4
     assert [int(record["seq"]) for record in on_disk] == in_order
     assert list(on_disk[0]) == ["seq", "doctor"]
-    numbered = read_worklist(store, "list", file_format, numbered=True).where("unit = 'A'")
+    numbered = read_worklist(store, "list", numbered=True).where("unit = 'A'")
     assert_rows(numbered.select("position", "seq"), enumerate(in_order, 1))
 
 

@@ -65,7 +65,8 @@ def test_a_visit_dated_ahead_counts_once_its_day_has_come(spark, tmp_path, setti
     visits = [{"last_name": "Ли", "visit_date": "2024-01-23"}]
     input_dir = write_tables(tmp_path / "input", palliative_register=[{"surname": "Ли"}], visits=visits)
     assert worklists.stream_palliative_overdue(spark, input_dir, settings).first().band == "never"
-    assert worklists.stream_palliative_overdue(spark, input_dir, replace(settings, run_date=date(2024, 1, 23))).isEmpty()
+    next_day = replace(settings, run_date=date(2024, 1, 23))
+    assert worklists.stream_palliative_overdue(spark, input_dir, next_day).isEmpty()
 
 
 def test_unusable_and_very_late_rows_go_to_side_tables(spark, tmp_path, settings, store):
