@@ -63,7 +63,7 @@ def checkup_volume_forecast(
 ) -> DataFrame:
     """Forecast each unit's completed check-ups for the period's week, to see early which will miss the plan.
 
-    Only earlier weeks are learned from. ``actual`` and ``baseline``, the count a week before, are there to compare it with.
+    Only earlier weeks are learned from. ``actual`` and ``baseline``, the count a week before, are for comparison.
     """
     run = Run(spark, input_dir, settings)
     completed = completed_checkups(run.table("checkups").where(of_organisation(settings)))

@@ -100,5 +100,5 @@ def checkup_attainment_backfill(
         F.coalesce("completed", F.lit(0)).alias("numerator"),
         F.col("plan").alias("denominator"),
     )
-    stored = run.store.replace_partitions(ATTAINMENT_HISTORY, history.withColumn("pct", percent()), ["run_date"])
-    return stored.where(in_range)
+    run.store.replace_partitions(ATTAINMENT_HISTORY, history.withColumn("pct", percent()), ["run_date"])
+    return run.store.read(ATTAINMENT_HISTORY).where(in_range)

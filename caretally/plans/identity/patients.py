@@ -12,7 +12,7 @@ from caretally.operators.frames import stack, with_computed
 from caretally.operators.joins import join_null_safe
 from caretally.operators.ordering import with_sequence
 from caretally.plans.bookings.records import is_subtotal
-from caretally.plans.prescriptions.records import INPUTS, both_days, join_same_day
+from caretally.plans.prescriptions.records import INPUTS, paired_days
 from caretally.run import Run
 from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
@@ -64,13 +64,15 @@ def misspelt_booking_matches(
 
     Only days without an exact partner take part. Every pair within ``max_distance`` edits is listed.
     """
-    prescribed, booked = both_days(*read_tables(spark, input_dir, *INPUTS), settings.run_date)
-    days = join_same_day(
-        prescribed.select("patient", "issued_on", F.col("seq").alias("prescription_seq")),
-        booked.select("patient", "slot_date", F.col("seq").alias("booking_seq")),
-        "full",
+    days = paired_days(*read_tables(spark, input_dir, *INPUTS), settings.run_date)
+    unmatched = materialize(
+        days.where(~all_present(["seq", "booking_seq"])).select(
+            F.col("seq").alias("prescription_seq"),
+            "booking_seq",
+            F.coalesce("patient", "booking_name").alias("patient"),
+            F.coalesce("issued_on", "slot_date").alias("issued_on"),
+        )
     )
-    unmatched = materialize(days.where(F.isnull("prescription_seq") | F.isnull("booking_seq")))
     prescriptions = unmatched.where(F.isnull("booking_seq")).drop("booking_seq")
     bookings = unmatched.where(F.isnull("prescription_seq")).drop("prescription_seq")
     return near_pairs(prescriptions, bookings, "patient", max_distance, within=["issued_on"]).select(

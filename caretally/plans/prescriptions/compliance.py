@@ -9,14 +9,13 @@ from caretally.functions.rates import next_band_start, percent, percent_scaled_f
 from caretally.functions.units import rule_unit
 from caretally.operators.aggregates import hits_and_count, roll_up_units, side_by_side, sums
 from caretally.operators.ordering import top_per_group
-from caretally.plans.bookings.records import BOOKING_DAY, judged_bookings
+from caretally.plans.bookings.records import judged_bookings
 from caretally.plans.prescriptions.records import (
     INPUTS,
     PRESCRIPTION_DAY,
-    both_days,
     dated_prescriptions,
-    join_same_day,
     measured_days,
+    paired_days,
 )
 from caretally.run import Run
 from caretally.runtime import materialize
@@ -31,7 +30,7 @@ AUDIT_SAMPLE = Worklist("compliance_audit_sample")
 
 def measured(prescriptions: DataFrame, bookings: DataFrame, settings: Settings) -> DataFrame:
     """The counted prescription days, straight from the two source tables."""
-    return measured_days(*both_days(prescriptions, bookings, settings.run_date), settings.run_date)
+    return measured_days(paired_days(prescriptions, bookings, settings.run_date), settings.run_date)
 
 
 def compliance_by_facility(days: DataFrame) -> DataFrame:
@@ -149,12 +148,13 @@ def booking_compliance_restatement(spark: SparkSession, input_dir: str, settings
     early_seq = F.when(loaded_on <= F.col("slot_date"), F.col("seq"))
     booked = (
         judged_bookings(bookings, settings.run_date)
-        .groupBy(*BOOKING_DAY)
+        .groupBy("patient", F.col("slot_date").alias("issued_on"))
         .agg(F.min_by("valid", early_seq).alias("valid_early"), F.min_by("valid", "seq").alias("valid"))
     )
     early = _figures("early", F.count_if("known_early"), F.count_if(F.col("known_early") & F.col("valid_early")))
     final = _figures("final", F.count("*"), F.count_if("valid"))
-    return join_same_day(prescribed, booked, "left").groupBy("issued_on").agg(*early, *final)
+    days = prescribed.join(booked.hint("merge"), list(PRESCRIPTION_DAY), "left")
+    return days.groupBy("issued_on").agg(*early, *final)
 
 
 def _figures(view: str, days: Column, backed: Column) -> list[Column]:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import loose_date, slot_label
-from caretally.functions.predicates import all_present
+from caretally.functions.predicates import all_present, none_of
 from caretally.operators.frames import with_computed
 from caretally.operators.joins import with_surrounding_events, without_partner
-from caretally.plans.bookings.records import is_past_no_show, status_fault
-from caretally.plans.prescriptions.records import INPUTS, both_days, join_same_day
+from caretally.plans.bookings.records import booking_days, is_past_no_show, status_fault
+from caretally.plans.prescriptions.records import INPUTS, booking_side, paired_days, prescription_days
 from caretally.run import Run
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table, Worklist
@@ -23,18 +23,17 @@ UNBACKED_REASONS = Worklist("unbacked_prescription_reasons")
 _DETAILS = ("category", "address", "drug", "quantity")
 
 
-def unbooked(prescribed: DataFrame, booked: DataFrame, run_date: date) -> DataFrame:
+def unbooked(days: DataFrame, run_date: date) -> DataFrame:
     """The prescription days from the run date on whose patient has no valid booking on any date."""
-    current = prescribed.where(F.col("issued_on") >= run_date)
-    return without_partner(current, booked.where("valid"), ["patient"]).select(
+    current = days.where(F.col("issued_on") >= run_date)
+    return without_partner(current, booking_side(days).where("valid"), ["patient"]).select(
         "seq", "unit", "facility", "rx_number", "issued_on", "doctor", "insurance_no", "patient", *_DETAILS
     )
 
 
-def prescribed_to_no_shows(prescribed: DataFrame, booked: DataFrame, run_date: date) -> DataFrame:
+def prescribed_to_no_shows(days: DataFrame, run_date: date) -> DataFrame:
     """The past no-shows with their prescription of the same day."""
-    missed = booked.where(is_past_no_show(run_date)).withColumnsRenamed({"seq": "booking_seq", "unit": "booking_unit"})
-    return join_same_day(prescribed, missed, "inner").select(
+    return days.where(is_past_no_show(run_date) & F.isnotnull("seq")).select(
         "booking_seq",
         "booking_unit",
         "room",
@@ -52,14 +51,14 @@ def unbooked_prescriptions(spark: SparkSession, input_dir: str, settings: Settin
     run = Run(spark, input_dir, settings)
     tables = run.tables(*INPUTS)
     with run.reporting_unreadable(prescriptions="issued_on"):
-        return run.publish(UNBOOKED, unbooked(*both_days(*tables, settings.run_date), settings.run_date))
+        return run.publish(UNBOOKED, unbooked(paired_days(*tables, settings.run_date), settings.run_date))
 
 
 def no_show_prescriptions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List no-shows who got a prescription that same day: they most likely came, and nobody marked it."""
     run = Run(spark, input_dir, settings)
-    days = both_days(*run.tables(*INPUTS), settings.run_date)
-    return run.publish(NO_SHOW_PRESCRIPTIONS, prescribed_to_no_shows(*days, settings.run_date))
+    days = paired_days(*run.tables(*INPUTS), settings.run_date)
+    return run.publish(NO_SHOW_PRESCRIPTIONS, prescribed_to_no_shows(days, settings.run_date))
 
 
 def unbacked_prescription_reasons(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,22 +68,20 @@ def unbacked_prescription_reasons(spark: SparkSession, input_dir: str, settings:
     is wrong with that booking; without one it is ``other_day`` or ``never_booked``.
     """
     run, run_date = Run(spark, input_dir, settings), settings.run_date
-    prescribed, booked = both_days(*run.tables(*INPUTS), run_date)
-    fault = (
-        F.when(F.col("valid"), None)
+    # Paired days keep a name's other booking days, at most one per date, in reach of the window.
+    ever_booked = F.count("booking_seq").over(Window.partitionBy(F.coalesce("patient", "booking_name"))) > 0
+    reason = (
+        F.when(~F.col("ever_booked"), "never_booked")
+        .when(F.isnull("booking_seq"), "other_day")
         .when(F.col("any_attended"), "hidden_attendance")
         .when(is_past_no_show(run_date), "no_show")
         .otherwise(status_fault(run_date))
     )
-    booking = booked.select("patient", "slot_date", F.col("seq").alias("booking_seq"), fault.alias("fault"))
-
-    # The outer join keeps a name's other booking days, at most one per date, in reach of the window.
-    ever_booked = F.count("booking_seq").over(Window.partitionBy("patient")) > 0
-    reason = F.when(F.isnotnull("booking_seq"), F.col("fault")).when(ever_booked, "other_day").otherwise("never_booked")
     explained = (
-        join_same_day(prescribed.where(F.col("issued_on") < run_date), booking, "full")
+        paired_days(*run.tables(*INPUTS), run_date)
+        .withColumn("ever_booked", ever_booked)
+        .where((F.col("issued_on") < run_date) & none_of("valid", True))
         .select("seq", "unit", "patient", "issued_on", "booking_seq", reason.alias("reason"))
-        .where(all_present(["seq", "reason"]))
     )
     return run.publish(UNBACKED_REASONS, explained)
 
@@ -96,16 +93,17 @@ def nearest_booking_for_prescription(
 
     It lies at most ``max_days`` away; of two equally near, the earlier is taken.
     """
-    prescribed, booked = both_days(*read_tables(spark, input_dir, *INPUTS), settings.run_date)
-    bookings = booked.where("valid").select("patient", F.col("slot_date").alias("day"), "seq", "room")
-    days = prescribed.select("seq", "patient", F.col("issued_on").alias("day"))
+    prescriptions, bookings = read_tables(spark, input_dir, *INPUTS)
+    valid = booking_days(bookings, settings.run_date).where("valid")
+    booked = valid.select("patient", F.col("slot_date").alias("day"), "seq", "room")
+    days = prescription_days(prescriptions).select("seq", "patient", F.col("issued_on").alias("day"))
 
     out_of_reach = F.lit(max_days + 1)
     days_before = F.coalesce(F.datediff("day", "before.day"), out_of_reach)
     days_after = F.coalesce(F.datediff("after.day", "day"), out_of_reach)
     nearer = F.when(days_before <= days_after, F.col("before")).otherwise(F.col("after"))
     return (
-        with_surrounding_events(days, bookings, ["patient"], "day")
+        with_surrounding_events(days, booked, ["patient"], "day")
         .where(days_before > 0)
         .withColumn("nearest", F.when(F.least(days_before, days_after) <= max_days, nearer))
         .select(

@@ -20,6 +20,9 @@ from caretally.plans.bookings.records import booking_days
 INPUTS = ("prescriptions", "bookings")
 PRESCRIPTION_DAY = ("patient", "issued_on")
 
+# The columns that both sides have, and what the booking's are called in paired days.
+_BOOKING_COLUMNS = {"seq": "booking_seq", "unit": "booking_unit", "patient": "booking_name"}
+
 
 def dated_prescriptions(prescriptions: DataFrame) -> DataFrame:
     """The rows with a patient and a readable date, with these as name key and date."""
@@ -28,30 +31,33 @@ def dated_prescriptions(prescriptions: DataFrame) -> DataFrame:
 
 
 def prescription_days(prescriptions: DataFrame) -> DataFrame:
-    """The first row per name and issue date, with the ``unit`` of its facility."""
-    return first_per_key(dated_prescriptions(prescriptions), PRESCRIPTION_DAY).withColumn("unit", rule_unit())
+    """The first row per name and issue date."""
+    return first_per_key(dated_prescriptions(prescriptions), PRESCRIPTION_DAY)
 
 
-def both_days(prescriptions: DataFrame, bookings: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The prescription days and the booking days, which are the two sides of every reconciliation here."""
-    return prescription_days(prescriptions), booking_days(bookings, run_date)
+def paired_days(prescriptions: DataFrame, bookings: DataFrame, run_date: date) -> DataFrame:
+    """One row per name and date with its prescription day and its booking day, either of which may be missing.
 
+    Both sides leave their deduplication partitioned on name and date with one row each, so the merge join needs
+    no further shuffle and has no hot key. Where a caller filters on one side or ignores it, Catalyst narrows the
+    outer join or drops it. Stored once, this table gives most results of the indicator by a plain scan.
+    """
+    booked = booking_days(bookings, run_date).drop("loaded_at").withColumnsRenamed(_BOOKING_COLUMNS)
+    same_day = [F.col("patient") == F.col("booking_name"), F.col("issued_on") == F.col("slot_date")]
+    prescribed = prescription_days(prescriptions).drop("loaded_at")
+    return prescribed.join(booked.hint("merge"), same_day, "full").withColumn("unit", rule_unit())
 
-def join_same_day(prescribed: DataFrame, booked: DataFrame, how: str) -> DataFrame:
-    """Join prescription days with booking days of the same name and date.
 
-    Both sides leave their deduplication partitioned on these keys with one row each, so a merge join needs
-    no further shuffle and has no hot key.
-    """
-    same_keys = booked.withColumnRenamed("slot_date", "issued_on").hint("merge")
-    return prescribed.join(same_keys, list(PRESCRIPTION_DAY), how)
+def booking_side(days: DataFrame) -> DataFrame:
+    """The booking days among paired days, under their own column names."""
+    booked = days.where(F.isnotnull("booking_seq")).drop(*_BOOKING_COLUMNS)
+    return booked.withColumnsRenamed({paired: own for own, paired in _BOOKING_COLUMNS.items()})
 
 
-def measured_days(prescribed: DataFrame, booked: DataFrame, run_date: date) -> DataFrame:
-    """The prescription days that the indicator counts, with whether each is ``backed``.
+def measured_days(days: DataFrame, run_date: date) -> DataFrame:
+    """The prescription days that the indicator counts among paired days, with whether each is ``backed``.
 
     The run date is left out, as its bookings can still be entered, and so are days without a facility.
     """
-    closed = prescribed.where((F.col("issued_on") < run_date) & F.isnotnull("facility"))
-    backing = booked.where("valid").select("patient", "slot_date", F.col("valid").alias("backed"))
-    return join_same_day(closed, backing, "left").fillna({"backed": False})
+    closed = days.where((F.col("issued_on") < run_date) & F.isnotnull("facility"))
+    return closed.withColumn("backed", F.coalesce("valid", F.lit(False)))

@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from caretally.functions.dates import loose_date, loose_time
 from caretally.functions.names import name_key
+from caretally.functions.predicates import all_present
 from caretally.functions.rates import percent, percent_scaled_first, points
 from caretally.functions.units import rule_unit
 from caretally.operators.aggregates import hits_and_count, sums
 from caretally.operators.joins import without_partner
 from caretally.plans.bookings.records import named_bookings
 from caretally.plans.prescriptions.compliance import compliance_by_facility, measured
-from caretally.plans.prescriptions.records import (
-    INPUTS,
-    both_days,
-    dated_prescriptions,
-    join_same_day,
-    prescription_days,
-)
+from caretally.plans.prescriptions.records import INPUTS, dated_prescriptions, paired_days, prescription_days
 from caretally.run import Run
 from caretally.settings import DEFAULTS, Settings
 from caretally.sources.tables import read_table, read_tables
@@ -61,8 +56,8 @@ def prescriptions_by_use(spark: SparkSession, input_dir: str, settings: Settings
 
 def same_day_pairs(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each prescription day that has a booking day, valid or not, with that booking."""
-    prescribed, booked = both_days(*read_tables(spark, input_dir, *INPUTS), settings.run_date)
-    paired = join_same_day(prescribed, booked.withColumnRenamed("seq", "booking_seq"), "inner")
+    days = paired_days(*read_tables(spark, input_dir, *INPUTS), settings.run_date)
+    paired = days.where(all_present(["seq", "booking_seq"]))
     return paired.select("seq", "booking_seq", "patient", "issued_on", "room", "status", "valid")
 
 

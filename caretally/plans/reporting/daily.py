@@ -1,8 +1,5 @@
 """The daily run: every indicator, every worklist and the dashboard."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +13,33 @@ from caretally.plans.checkups.records import counted_for_plan
 from caretally.plans.chronic_care.ambulance import AMBULANCE_FOLLOWUP, callers_with_cards
 from caretally.plans.palliative.visits import VISIT_RECENCY, patients_by_recency
 from caretally.plans.prescriptions import compliance, exceptions
-from caretally.plans.prescriptions.records import both_days, measured_days
+from caretally.plans.prescriptions.records import booking_side, measured_days, paired_days
 from caretally.plans.reporting.dashboards import KPI_DASHBOARD, dashboard_from
 from caretally.plans.teleconsults import closures
 from caretally.plans.teleconsults.doctors import TELECONSULT_DOCTORS, booked_doctors
 from caretally.run import Run
 from caretally.runtime import alongside, concurrently
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.outputs import Output, Table
+from caretally.sinks.outputs import Table
 from caretally.sources.tables import ROW_TABLES, unreadable_dates
 
+DAILY_OUTPUTS = (
+    attainment.WEEKDAY_MATRIX,
+    attainment.PLAN_ATTAINMENT,
+    TELECONSULT_DOCTORS,
+    VALID_BOOKINGS,
+    exceptions.UNBOOKED,
+    exceptions.NO_SHOW_PRESCRIPTIONS,
+    compliance.BY_FACILITY,
+    compliance.BOOKING_COMPLIANCE,
+    closures.NOT_TELECLOSED,
+    closures.TELECLOSURE_SHARE,
+    AMBULANCE_FOLLOWUP,
+    MISSING_CERTIFICATES,
+    CERTIFICATE_COMPLETENESS,
+    VISIT_RECENCY,
+    KPI_DASHBOARD,
+)
 MANIFEST = Table("manifest")
 
 # The text date of each table on which a result depends.
@@ -38,62 +52,70 @@ DATES_IN_USE = {
     "visits": "visit_date",
 }
 
-Results = dict[Output, DataFrame]
 
+def publish_prescription_results(run: Run, days: DataFrame) -> DataFrame:
+    """Deliver both worklists and both tables of indicator 22 from stored paired days, and return the indicator."""
+    run_date = run.settings.run_date
+    with alongside(
+        run.spark,
+        lambda: run.publish(exceptions.UNBOOKED, exceptions.unbooked(days, run_date)),
+        lambda: run.publish(exceptions.NO_SHOW_PRESCRIPTIONS, exceptions.prescribed_to_no_shows(days, run_date)),
+    ):
+        by_facility = compliance.compliance_by_facility(measured_days(days, run_date))
+        stored = run.publish(compliance.BY_FACILITY, by_facility)
+        return run.publish(compliance.BOOKING_COMPLIANCE, compliance.compliance_by_unit(stored))
 
-def prescription_results(prescribed: DataFrame, booked: DataFrame, settings: Settings) -> Results:
-    """The two worklists and two tables of indicator 22, from prescription days and booking days."""
-    sides = prescribed, booked, settings.run_date
-    by_facility = compliance.compliance_by_facility(measured_days(*sides))
-    return {
-        exceptions.UNBOOKED: exceptions.unbooked(*sides),
-        exceptions.NO_SHOW_PRESCRIPTIONS: exceptions.prescribed_to_no_shows(*sides),
-        compliance.BY_FACILITY: by_facility,
-        compliance.BOOKING_COMPLIANCE: compliance.compliance_by_unit(by_facility),
-    }
 
+def publish_plan_results(run: Run, completed: DataFrame) -> DataFrame:
+    """Deliver both tables of indicator 7 from completed check-ups, and return the indicator."""
+    matrix = attainment.weekday_matrix(counted_for_plan(completed, run.settings), run.settings.weekly_plans)
+    stored = run.publish(attainment.WEEKDAY_MATRIX, matrix)
+    return run.publish(attainment.PLAN_ATTAINMENT, attainment.plan_attainment(stored))
 
-def plan_results(completed: DataFrame, settings: Settings) -> Results:
-    """The two tables of indicator 7, from completed check-ups."""
-    matrix = attainment.weekday_matrix(counted_for_plan(completed, settings), settings.weekly_plans)
-    return {attainment.WEEKDAY_MATRIX: matrix, attainment.PLAN_ATTAINMENT: attainment.plan_attainment(matrix)}
 
+def daily_report_run(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Produce the day's fifteen results for one organisation and return how many rows each has.
 
-def _prescription_part(run: Run) -> Results:
-    prescribed, booked = both_days(*run.tables("prescriptions", "bookings"), run.settings.run_date)
-    prescribed, booked = concurrently(
-        run.spark,
-        partial(run.store.stage, "staged/prescription_days", prescribed),
-        partial(run.store.stage, "staged/booking_days", booked),
+    Every input is checked for its columns before anything is written. The results go to
+    ``daily/<run date>/<organisation>``, so none is ever taken for another day's, and a run that is started
+    again redoes only what was left unfinished. Cleaned rows that several results need are staged once, and
+    unreadable dates are quarantined.
+    """
+    run = Run(spark, input_dir, settings, f"daily/{settings.run_date}/{settings.org_id}", resume=True)
+    run.tables(*ROW_TABLES)
+    slots, schedule, calls, cards = run.tables("doctor_slots", "doctor_schedule", "ambulance_calls", "care_cards")
+    certificates, register, visits = run.tables("certificates", "palliative_register", "visits")
+    concurrently(
+        spark,
+        lambda: _deliver_prescriptions(run),
+        lambda: _deliver_checkups(run),
+        lambda: run.publish(TELECONSULT_DOCTORS, booked_doctors(slots, schedule, settings)),
+        lambda: run.publish(AMBULANCE_FOLLOWUP, callers_with_cards(calls, cards, settings)),
+        lambda: run.publish(MISSING_CERTIFICATES, missing_in_organisation(certificates, settings)),
+        lambda: run.publish(CERTIFICATE_COMPLETENESS, completeness_by_unit(certificates, settings)),
+        lambda: run.publish(VISIT_RECENCY, patients_by_recency(register, visits, settings)),
+        lambda: _report_unreadable(run),
     )
-    return {VALID_BOOKINGS: valid_days(booked), **prescription_results(prescribed, booked, run.settings)}
+    run.publish(KPI_DASHBOARD, dashboard_from(run.store))
+    return MANIFEST.write(run.store, settings, _stored_row_counts(run))
 
 
-def _checkup_part(run: Run) -> Results:
-    completed, remote = closures.period_sides(*run.tables("checkups", "teleclosures"), run.settings)
-    completed = run.store.stage("staged/period_checkups", completed)
-    return {
-        **plan_results(completed, run.settings),
-        closures.NOT_TELECLOSED: closures.not_teleclosed(completed, remote),
-        closures.TELECLOSURE_SHARE: closures.teleclosed_share(completed, remote),
-    }
+def _deliver_prescriptions(run: Run) -> None:
+    paired = paired_days(*run.tables("prescriptions", "bookings"), run.settings.run_date)
+    days = run.store.stage("staged/paired_days", paired)
+    with alongside(run.spark, lambda: run.publish(VALID_BOOKINGS, valid_days(booking_side(days)))):
+        publish_prescription_results(run, days)
 
 
-def _other_part(run: Run) -> Results:
-    settings = run.settings
-    return {
-        TELECONSULT_DOCTORS: booked_doctors(*run.tables("doctor_slots", "doctor_schedule"), settings),
-        AMBULANCE_FOLLOWUP: callers_with_cards(*run.tables("ambulance_calls", "care_cards"), settings),
-        MISSING_CERTIFICATES: missing_in_organisation(run.table("certificates"), settings),
-        CERTIFICATE_COMPLETENESS: completeness_by_unit(run.table("certificates"), settings),
-        VISIT_RECENCY: patients_by_recency(*run.tables("palliative_register", "visits"), settings),
-    }
-
-
-def _publish_unfinished(run: Run, part: Callable[[Run], Results]) -> list[Output]:
-    results = part(run)
-    run.publish_all({output: rows for output, rows in results.items() if not run.has(output)})
-    return list(results)
+def _deliver_checkups(run: Run) -> None:
+    in_period, remote = closures.period_sides(*run.tables("checkups", "teleclosures"), run.settings)
+    completed = run.store.stage("staged/period_checkups", in_period)
+    concurrently(
+        run.spark,
+        lambda: publish_plan_results(run, completed),
+        lambda: run.publish(closures.NOT_TELECLOSED, closures.not_teleclosed(completed, remote)),
+        lambda: run.publish(closures.TELECLOSURE_SHARE, closures.teleclosed_share(completed, remote)),
+    )
 
 
 def _report_unreadable(run: Run) -> None:
@@ -101,26 +123,7 @@ def _report_unreadable(run: Run) -> None:
     run.store.stage("quarantine/unreadable_dates", stack(found))
 
 
-def _manifest(run: Run, outputs: list[Output]) -> DataFrame:
-    stored = {output.name: run.store.read(output.location(run.settings)) for output in outputs}
+def _stored_row_counts(run: Run) -> DataFrame:
+    stored = {output.name: run.store.read(output.location(run.settings)) for output in DAILY_OUTPUTS}
     sizes = count_side_by_side(stored, keys=[]).unpivot([], list(stored), "output", "row_count")
     return sizes.select("output", F.lit(run.settings.run_date).alias("run_date"), "row_count")
-
-
-def daily_report_run(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Produce the day's fifteen results for one organisation and return how many rows each has.
-
-    Every input is checked for its columns before anything is written. The results go to
-    ``daily/<run date>/<organisation>``, so none is ever taken for another day's, and a run that is started
-    again redoes only what was left unfinished. Cleaned rows that several results need are staged once, and
-    unreadable dates are quarantined.
-    """
-    run = Run(spark, input_dir, settings, f"daily/{settings.run_date}/{settings.org_id}")
-    run.tables(*ROW_TABLES)
-
-    parts = (partial(_publish_unfinished, run, part) for part in (_prescription_part, _checkup_part, _other_part))
-    with alongside(spark, partial(_report_unreadable, run)):
-        outputs = [output for published in concurrently(spark, *parts) for output in published]
-    if not run.has(KPI_DASHBOARD):
-        run.publish(KPI_DASHBOARD, dashboard_from(run.store))
-    return run.publish(MANIFEST, _manifest(run, [*outputs, KPI_DASHBOARD]))

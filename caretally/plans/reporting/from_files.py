@@ -5,12 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.operators.ordering import with_sequence
-from caretally.plans.checkups.attainment import PLAN_ATTAINMENT
 from caretally.plans.checkups.records import completed_checkups
 from caretally.plans.intake.loading import decode_fresh, feeds_to_refetch, files_of
-from caretally.plans.prescriptions.compliance import BOOKING_COMPLIANCE
-from caretally.plans.prescriptions.records import both_days
-from caretally.plans.reporting.daily import daily_report_run, plan_results, prescription_results
+from caretally.plans.prescriptions.records import paired_days
+from caretally.plans.reporting.daily import daily_report_run, publish_plan_results, publish_prescription_results
 from caretally.run import Run
 from caretally.runtime import concurrently, materialize
 from caretally.settings import DEFAULTS, Settings
@@ -54,8 +52,8 @@ def booking_compliance_from_workbooks(spark: SparkSession, input_dir: str, setti
     were staged for the run date.
     """
     run = Run(spark, input_dir, settings)
-    days = both_days(*stage_source_tables(run, "booking_compliance", ("prescriptions", "bookings")), settings.run_date)
-    return run.publish_all(prescription_results(*days, settings))[BOOKING_COMPLIANCE]
+    tables = stage_source_tables(run, "booking_compliance", ("prescriptions", "bookings"))
+    return publish_prescription_results(run, materialize(paired_days(*tables, settings.run_date)))
 
 
 def checkup_attainment_from_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,7 +61,7 @@ def checkup_attainment_from_workbooks(spark: SparkSession, input_dir: str, setti
     run = Run(spark, input_dir, settings)
     (checkups,) = stage_source_tables(run, "checkup_attainment", ("checkups",), reuse=False)
     with run.quarantining(checkups_closed_at=unreadable_dates(checkups, "checkups", "closed_at")):
-        return run.publish_all(plan_results(completed_checkups(checkups), settings))[PLAN_ATTAINMENT]
+        return publish_plan_results(run, completed_checkups(checkups))
 
 
 def daily_report_from_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

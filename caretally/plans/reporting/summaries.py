@@ -8,7 +8,7 @@ from caretally.operators.ordering import top_per_group
 from caretally.plans.certificates.worklists import missing_in_organisation
 from caretally.plans.palliative.visits import patients_by_recency
 from caretally.plans.prescriptions.exceptions import prescribed_to_no_shows, unbooked
-from caretally.plans.prescriptions.records import both_days
+from caretally.plans.prescriptions.records import paired_days
 from caretally.plans.teleconsults.closures import not_teleclosed, period_sides
 from caretally.settings import DEFAULTS, Settings
 from caretally.sources.tables import read_tables
@@ -18,10 +18,10 @@ def _worklists_with_doctor(spark: SparkSession, input_dir: str, settings: Settin
     prescriptions, bookings, checkups, teleclosures, certificates = read_tables(
         spark, input_dir, "prescriptions", "bookings", "checkups", "teleclosures", "certificates"
     )
-    days = both_days(prescriptions, bookings, settings.run_date)
+    days = paired_days(prescriptions, bookings, settings.run_date)
     return {
-        "unbooked": unbooked(*days, settings.run_date),
-        "no_shows": prescribed_to_no_shows(*days, settings.run_date),
+        "unbooked": unbooked(days, settings.run_date),
+        "no_shows": prescribed_to_no_shows(days, settings.run_date),
         "not_teleclosed": not_teleclosed(*period_sides(checkups, teleclosures, settings)),
         "no_certificate": missing_in_organisation(certificates, settings),
     }

@@ -14,10 +14,16 @@ from caretally.sources.tables import read_stream, read_tables, unreadable_dates
 
 
 class Run:
-    """One call of a job. ``subfolder`` keeps its tables apart from others in the output folder."""
+    """One call of a job.
 
-    def __init__(self, spark: SparkSession, input_dir: str, settings: Settings, subfolder: str = ""):
-        self.spark, self.input_dir, self.settings = spark, input_dir, settings
+    ``subfolder`` keeps its tables apart from others in the output folder. With ``resume``, a result that an earlier
+    call delivered there in full is kept instead of being computed again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, input_dir: str, settings: Settings, subfolder: str = "", resume: bool = False
+    ):
+        self.spark, self.input_dir, self.settings, self._resume = spark, input_dir, settings, resume
         root = str(settings.output_dir or scratch_folder(spark)).rstrip("/")
         self.store = Store(spark, f"{root}/{subfolder}")
         self._opened: dict[str, DataFrame] = {}
@@ -39,6 +45,8 @@ class Run:
 
     def publish(self, output: Output, rows: DataFrame) -> DataFrame:
         """Deliver a result and return it as stored."""
+        if self._resume and self.store.has(output.location(self.settings)):
+            return output.read(self.store, self.settings)
         return output.write(self.store, self.settings, rows)
 
     def publish_all(self, results: Mapping[Output, DataFrame]) -> dict[Output, DataFrame]:
@@ -46,10 +54,6 @@ class Run:
         writes = (partial(self.publish, output, rows) for output, rows in results.items())
         return dict(zip(results, concurrently(self.spark, *writes)))
 
-    def has(self, output: Output) -> bool:
-        """Whether a result was already delivered in full."""
-        return self.store.has(output.location(self.settings))
-
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows or files that could not be used, for someone to correct at the source."""
         return self.store.write(f"quarantine/{name}", rows)

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# A cluster that allocates executors on demand reports few cores while it is idle.
+_MIN_CLUSTER_TASKS = 200
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session falls back to a temporary one."""
@@ -19,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="caretally-"))
     return context.getCheckpointDir()
@@ -30,6 +33,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/caretally-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use where adaptive execution cannot or should not choose: as configured, else by cores."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    cores = spark.sparkContext.defaultParallelism
+    return int(configured or (cores if _is_local(spark) else max(cores, _MIN_CLUSTER_TASKS)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for several later steps to read."""
     context = rows.sparkSession.sparkContext
@@ -64,3 +74,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with alongside(spark, *actions) as futures:
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

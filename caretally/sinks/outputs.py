@@ -9,6 +9,8 @@ from caretally.settings import FileFormat, Settings
 from caretally.sinks.store import Store
 from caretally.sinks.worklists import read_worklist, write_worklist
 
+_PERIOD_COLUMNS = ("period_start", "period_end")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -22,9 +24,16 @@ class Table:
         return self.name
 
     def write(self, store: Store, settings: Settings, rows: DataFrame) -> DataFrame:
-        label = {"period_start": F.lit(settings.period_start), "period_end": F.lit(settings.run_date)}
-        labelled = rows.withColumns(label) if self.period_label else rows
-        return store.write(self.name, labelled, self.split_by).select(*rows.columns)
+        if self.period_label:
+            period = F.lit(settings.period_start), F.lit(settings.run_date)
+            rows = rows.withColumns(dict(zip(_PERIOD_COLUMNS, period)))
+        return self._unlabelled(store.write(self.name, rows, self.split_by))
+
+    def read(self, store: Store, settings: Settings) -> DataFrame:
+        return self._unlabelled(store.read(self.name))
+
+    def _unlabelled(self, stored: DataFrame) -> DataFrame:
+        return stored.drop(*_PERIOD_COLUMNS) if self.period_label else stored
 
 
 @dataclass(frozen=True)
@@ -46,10 +55,12 @@ class Worklist:
         return f"{self.name}/run_date={settings.run_date}" if self.dated else self.name
 
     def write(self, store: Store, settings: Settings, rows: DataFrame) -> DataFrame:
-        location = self.location(settings)
         file_format = self.file_format or settings.worklist_format
-        write_worklist(store, location, rows, self.split_by, self.order_by, file_format)
-        return read_worklist(store, location, self.numbered)
+        write_worklist(store, self.location(settings), rows, self.split_by, self.order_by, file_format)
+        return self.read(store, settings)
+
+    def read(self, store: Store, settings: Settings) -> DataFrame:
+        return read_worklist(store, self.location(settings), self.numbered)
 
 
 Output = Table | Worklist

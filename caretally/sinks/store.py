@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caretally.filesystem import Folder, escape_glob
+from caretally.runtime import task_count
 from caretally.settings import FileFormat
 
 # Holds a table's format and schema. It is written last, so it also tells a finished table from a stopped one.
@@ -60,10 +61,10 @@ class Store:
     ) -> DataFrame:
         """Replace a table and return it as stored.
 
-        With ``split_by`` there is a folder per value. Rebalancing gives a small folder one file and lets
-        several tasks write a large one.
+        With ``split_by`` there is a folder per value, each with one file. That suits tables of figures; rows that
+        may crowd into one folder go through ``caretally.sinks.worklists``.
         """
-        self.write_files(name, rows.hint("rebalance", *split_by) if split_by else rows, split_by, file_format)
+        self.write_files(name, self._by_folder(rows, split_by), split_by, file_format)
         self.finish(name, rows.schema, file_format)
         return self.read(name)
 
@@ -77,14 +78,17 @@ class Store:
         declared = {"format": file_format, "schema": schema.jsonValue()}
         self.folder.write_text(f"{name}/{SCHEMA_FILE}", json.dumps(declared))
 
-    def replace_partitions(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
-        """Replace only the folders for which ``rows`` has values, and return the whole table."""
-        writer = rows.hint("rebalance", *split_by).write.option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> None:
+        """Replace only the folders of a table for which ``rows`` has values."""
+        writer = self._by_folder(rows, split_by).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path(name), "overwrite", list(split_by))
         if not self.has(name):
             self.finish(name, rows.schema, "parquet")
-        return self.read(name)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored table if an earlier attempt finished it; only otherwise are ``rows`` computed and stored."""
         return self.read(name) if self.has(name) else self.write(name, rows)
+
+    def _by_folder(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+        """Share the folders among tasks: with small folders, opening files costs more than filling them."""
+        return rows.repartition(task_count(self.spark), *split_by) if split_by else rows

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caretally.filesystem import escape_glob
 from caretally.operators.ordering import ascending
+from caretally.runtime import task_count
 from caretally.settings import FileFormat
 from caretally.sinks.store import Store
 
@@ -37,7 +38,7 @@ def write_worklist(
     folder_name = _folder_name(store.folder.allows_unicode_names())
     filed = rows.withColumn("unit", folder_name) if "unit" in split_by else rows
     sort_keys = [*split_by, *ascending(order_by)]
-    ordered = filed.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    ordered = filed.repartitionByRange(task_count(store.spark), *sort_keys).sortWithinPartitions(*sort_keys)
     store.write_files(name, ordered, split_by, file_format)
 
     outer_folders = "*/" * (len(split_by) - 1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caretally.run import Run
+from caretally.runtime import task_count
 
 # State is kept for every key ever seen, so it belongs on disk rather than in the executors' heap.
 _STATE_OPTIONS = {
@@ -62,7 +63,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 
     State partitions are never merged at run time, so their number follows the cluster's size.
     """
-    wanted = {**_STATE_OPTIONS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    wanted = {**_STATE_OPTIONS, "spark.sql.shuffle.partitions": str(task_count(spark))}
     unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

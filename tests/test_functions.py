@@ -101,7 +101,9 @@ def test_cutting_keeps_text_that_has_no_separator(check):
 
 
 def test_folding_removes_typists_differences(check):
-    spellings = [" ёлкин  Андрей ", "Елкин\N{NO-BREAK SPACE}Aндpeй", "Е\N{COMBINING DIAERESIS}лкин Андреи\N{COMBINING BREVE}"]
+    decomposed = "Е\N{COMBINING DIAERESIS}лкин Андреи\N{COMBINING BREVE}"
+    partly_latin = "Елкин\N{NO-BREAK SPACE}\N{LATIN CAPITAL LETTER A}нд\N{LATIN SMALL LETTER P}ей"
+    spellings = [" ёлкин  Андрей ", partly_latin, decomposed]
     check(names.folded, dict.fromkeys(spellings, "ЕЛКИН АНДРЕЙ"))
 
 

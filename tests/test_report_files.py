@@ -134,8 +134,8 @@ def test_the_footer_is_counted_back_from_the_last_value_in_any_column(spark, tmp
 
 def test_malformed_csv_records_keep_their_number_and_are_quarantined(spark, tmp_path, settings, store):
     long_name = "я" * 200_000
-    records = [f"\N{BYTE ORDER MARK}{VISIT_HEADER}, note", '"Зуев\r\n""О""",,"",1950,007,2024-1-5,x', "", "a,b", ",,,,,,x"]
-    content = "\r\n".join([*records, f"{long_name},,,19500,,05.01.2024,"]).encode()
+    records = [f"{VISIT_HEADER}, note", '"Зуев\r\n""О""",,"",1950,007,2024-1-5,x', "", "a,b", ",,,,,,x"]
+    content = "\r\n".join([*records, f"{long_name},,,19500,,05.01.2024,"]).encode("utf-8-sig")
     loaded = loading.load_visit_csv(spark, landed(tmp_path, {"report": "visits", "content": content}), settings)
     first = (1, 1, 'Зуев\r\n"О"', None, None, 1950, "007", date(2024, 1, 5))
     assert_rows(loaded, [first, (1, 4, long_name, *[None] * 5)])

@@ -23,7 +23,8 @@ KEYED = "key string, value int"
 def nasty_texts(count):
     """Deliberately garbled text, made up for the test, of everything that CSV treats specially."""
     draw = random.Random(0)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "ё", "😀", "\N{BYTE ORDER MARK}", "\x00", "null", "\\N"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "😀", "\x00", "null", "\\N"]
+    pieces += ["ё", "\N{BYTE ORDER MARK}"]
     return [None, "", *pieces, *("".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(count))]
 
 
