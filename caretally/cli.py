@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from caretally.catalog import Job, jobs
 from caretally.session import build_session
 from caretally.settings import Settings
@@ -40,6 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, input_dir, **options)
     except (MissingColumnsError, MissingTableError) as error:
         parser.exit(1, f"{error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"{error}\n")
     if export_dir:
         result.write.parquet(export_dir)
         result = spark.read.parquet(export_dir)

@@ -43,7 +43,6 @@ _LINE_SCHEMA = pa.schema(
     }
 )
 _LINES_PER_BATCH = 10_000
-_ROWS_PER_FILE = 2**31
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
 
 
@@ -113,13 +112,14 @@ def typed_rows(decoded: DataFrame, report: str, files: DataFrame | None = None)
 def source_table(decoded: DataFrame, report: str, files: DataFrame) -> DataFrame:
     """A report's rows in the shape of the source table of its name, with ``file_id`` and ``sheet_row`` at the end.
 
-    ``seq`` follows the ``position`` of the ``files``, then the rows. Columns that the layout lacks are null, and
-    dates that the table keeps as text stay as they were written, so that unreadable ones are still reported.
+    ``seq`` rises with file and row, with gaps that depend on the sort's partitions, so store the result before using
+    it. Columns that the layout lacks are null, and dates that the table keeps as text stay as they were written, so
+    that unreadable ones are still reported.
     """
     values = _values(ALL_LAYOUTS[report], text_dates=TEXT_DATES.get(report, ()))
-    values |= {"seq": F.col("position") * _ROWS_PER_FILE + F.col("row_no"), "loaded_at": F.col("loaded_at")}
+    values |= {"seq": F.monotonically_increasing_id(), "loaded_at": F.col("loaded_at")}
     columns = (values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in SCHEMAS[report].items())
-    lines = data_lines(decoded).where(F.col("report") == report).join(files.select("file_id", "position"), "file_id")
+    lines = data_lines(decoded, files).where(F.col("report") == report).orderBy("file_id", "row_no")
     return lines.select(*columns, "file_id", F.col("row_no").alias("sheet_row"))
 
 

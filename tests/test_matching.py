@@ -18,8 +18,9 @@ def placed_pair_by_pair(input_dir):
         patients.setdefault(doctor, set()).update({number} - {None})
     listed = dict(sql_rows(input_dir, "SELECT doctor, unit FROM doctor_schedule WHERE unit NOTNULL ORDER BY seq DESC"))
     placed = {doctor: (listed[doctor].split(" [")[0], 0) for doctor in patients if doctor in listed}
-    for wave in range(1, len(patients)):
-        earlier = dict(placed)
+    earlier, wave = {}, 0
+    while earlier != placed:
+        earlier, wave = dict(placed), wave + 1
         for doctor in patients.keys() - earlier.keys():
             weights = Counter()
             for colleague, (unit, _) in earlier.items():

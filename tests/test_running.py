@@ -1,6 +1,7 @@
 """The command line and the services that jobs run on."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -35,6 +36,17 @@ def test_the_run_date_is_never_guessed(capsys):
     assert "--run-date" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named_without_a_stack_trace(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["namesake_collisions", "--input", str(tmp_path)])
+    assert "prescriptions.parquet" in capsys.readouterr().err
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []
+
+
 def test_the_help_names_every_job():
     help_text = cli.build_parser().format_help()
     assert all(name in help_text for name in jobs())
