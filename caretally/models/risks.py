@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caretally.functions.names import booking_birth_year
@@ -15,12 +15,16 @@ from caretally.run import Run
 from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 
-NO_SHOW_FEATURES = ("missed_before", "attended_before", "room_rate", "birth_decade", "hour", "weekday")
+NO_SHOW_FEATURES = ("missed_before", "attended_before", "room_rate", "birth_decade", "time_of_day", "weekday")
 ADMISSION_FEATURES = ("call_type", "age_decade", "diagnosis_chapter", "chronic", "time_of_day", "sex")
 
 # Booking days that a room needs before its own no-show rate is believed, and the steps that rate is cut into.
 _MIN_ROOM_DAYS = 40
 _ROOM_RATE_STEPS = 25
+
+# Counts from which on histories are too few to tell apart, and share one level.
+_MANY_MISSED, _MANY_ATTENDED = 7, 15
+
 _OLDEST_PLAUSIBLE_AGE = 110
 
 
@@ -28,30 +32,45 @@ def no_show_examples(bookings: DataFrame, known_before: date, run_date: date) ->
     """The settled booking days with their features.
 
     A day's history holds only outcomes from earlier days and from before ``known_before``, so neither its own
-    outcome nor any of the scored period leaks in. Both windows run over one row per day.
+    outcome nor any of the scored period leaks in.
     """
-    decade = F.floor(booking_birth_year("patient") / 10)
-    days = settled_days(bookings.withColumn("birth_decade", decade), run_date)
+    with_decade = bookings.withColumn("birth_decade", F.floor(booking_birth_year("patient") / 10))
     known = F.col("slot_date") < known_before
-    outcomes = (known & F.col("no_show")).alias("missed"), (known & ~F.col("no_show")).alias("attended")
     days = materialize(
-        days.select("seq", "patient", "room", "slot_ts", "slot_date", "birth_decade", "no_show", *outcomes)
+        settled_days(with_decade, run_date).select(
+            "seq",
+            "patient",
+            "room",
+            "slot_date",
+            "birth_decade",
+            F.floor(F.hour("slot_ts") / 4).alias("time_of_day"),
+            F.weekday("slot_date").alias("weekday"),
+            "no_show",
+            (known & F.col("no_show")).alias("missed"),
+            (known & ~F.col("no_show")).alias("attended"),
+        )
     )
+    history = {
+        "missed_before": _count_level(F.count_if("missed").over(_earlier_days("patient")), _MANY_MISSED),
+        "attended_before": _count_level(F.count_if("attended").over(_earlier_days("patient")), _MANY_ATTENDED),
+    }
+    return join_null_safe(days.withColumns(history), _room_rates(days), ["room", "slot_date"])
 
-    def earlier(key: str) -> WindowSpec:
-        return Window.partitionBy(key).orderBy("slot_date").rowsBetween(Window.unboundedPreceding, -1)
 
-    missed, attended = (F.sum(F.count_if(name)).over(earlier("room")) for name in ("missed", "attended"))
-    rate = F.when(missed + attended >= _MIN_ROOM_DAYS, F.floor(_ROOM_RATE_STEPS * missed / (missed + attended)))
-    rooms = days.groupBy("room", "slot_date").agg(rate.alias("room_rate"))
+def _earlier_days(key: str) -> WindowSpec:
+    """The key's rows before this one, in a table that holds one row per key and day."""
+    return Window.partitionBy(key).orderBy("slot_date").rowsBetween(Window.unboundedPreceding, -1)
 
-    # Counts are cut on a logarithmic scale, whose last step takes in the few very long histories.
-    history = {
-        f"{name}_before": F.least(F.floor(2 * F.log2(1 + F.count_if(name).over(earlier("patient")))), F.lit(top))
-        for name, top in (("missed", 6), ("attended", 8))
-    }
-    timing = {"hour": F.hour("slot_ts"), "weekday": F.weekday("slot_date")}
-    return join_null_safe(days.withColumns({**history, **timing}), rooms, ["room", "slot_date"])
+
+def _count_level(count: Column, many: int) -> Column:
+    """A count on a logarithmic scale, as a first miss says more than a tenth."""
+    return F.floor(2 * F.log2(1 + F.least(count, F.lit(many))))
+
+
+def _room_rates(days: DataFrame) -> DataFrame:
+    missed, attended = (F.sum(F.count_if(name)).over(_earlier_days("room")) for name in ("missed", "attended"))
+    rate = F.when(missed + attended >= _MIN_ROOM_DAYS, F.floor(_ROOM_RATE_STEPS * missed / (missed + attended)))
+    return days.groupBy("room", "slot_date").agg(rate.alias("room_rate"))
 
 
 def admission_examples(calls: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ fixed size, and only the best is refined on the doctors themselves, which takes
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.predicates import all_present
@@ -50,31 +50,24 @@ def practice_shares(certificates: DataFrame) -> DataFrame:
 
 
 def segment_centres(doctors: DataFrame, segments: int) -> list[Point]:
-    """Centres that split the doctors into non-empty segments, ordered by their segment's mean missing share."""
+    """Centres that split the doctors into non-empty segments, in the order of their segments' mean missing share."""
     cell = [F.floor(F.col(share) * _HISTOGRAM_STEPS) for share in SHARES]
     histogram = doctors.groupBy(*cell).agg(F.count("*").alias("doctors"), *_means()).select("doctors", *SHARES)
     cells = np.array(sorted(histogram.collect()))
     if not len(cells):
         return []
 
-    centres, previous = _best_start(cells[:, 1:], cells[:, 0], segments), None
+    centres = _best_start(cells[:, 1:], cells[:, 0], segments)
     while True:
-        moved = F.lit(False) if previous is None else nearest(centres) != nearest(previous)
-        extremes = F.array(F.min(F.struct(*SHARES)), F.max(F.struct(*SHARES)))
-        groups = sorted(
-            doctors.groupBy(nearest(centres))
-            .agg(F.count("*").alias("size"), F.count_if(moved).alias("moved"), extremes.alias("ends"), *_means())
-            .collect()
-        )
-        if previous and sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.size for group in groups):
-            return [centre for _, centre in sorted(zip((mean[::-1] for mean in centres), previous))]
-
+        groups = _groups_around(doctors, centres)
         means = [(group.required_share, group.missing_share) for group in groups]
-        divisible = [index for index, group in enumerate(groups) if group.ends[0] != group.ends[1]]
-        previous = centres if len(means) == len(centres) else None
-        if len(means) < segments and divisible:
-            means[divisible[0] : divisible[0] + 1] = map(tuple, groups[divisible[0]].ends)
-            previous = None
+        divisible = next((group for group in groups if group.lowest != group.highest), None)
+        if len(groups) < segments and divisible:
+            means.pop(groups.index(divisible))
+            means += [tuple(divisible.lowest), tuple(divisible.highest)]
+        elif len(groups) == len(centres) and _share_moved(doctors, centres, means) <= _SETTLED_SHARE:
+            in_order = sorted(groups, key=lambda group: (group.missing_share, group.required_share))
+            return [centres[group.segment - 1] for group in in_order]
         centres = means
 
 
@@ -104,6 +97,16 @@ def _means() -> list[Column]:
     return [F.avg(F.col(share).cast("decimal(24, 20)")).cast("double").alias(share) for share in SHARES]
 
 
+def _groups_around(doctors: DataFrame, centres: list[Point]) -> list[Row]:
+    """The non-empty segments with their mean shares and their two outermost doctors' shares."""
+    ends = F.min(F.struct(*SHARES)).alias("lowest"), F.max(F.struct(*SHARES)).alias("highest")
+    return sorted(doctors.groupBy(nearest(centres).alias("segment")).agg(*_means(), *ends).collect())
+
+
+def _share_moved(doctors: DataFrame, old: list[Point], new: list[Point]) -> float:
+    return doctors.agg(F.avg((nearest(old) != nearest(new)).cast("int"))).first()[0]
+
+
 def _best_start(cells: np.ndarray, weights: np.ndarray, segments: int) -> list[Point]:
     """The centres with the least squared distance among several runs of weighted k-means on the histogram."""
     random, outcomes = np.random.default_rng(0), []

@@ -12,6 +12,7 @@ signature are not compared: what they have in common is removed, and the remaind
 from collections.abc import Sequence
 from functools import partial
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,17 @@ from caretally.runtime import materialize
 # Texts on the right that may share a signature before it is refined.
 CROWD_SIZE = 128
 
-_Pattern = tuple[int, ...]
+
+class _Pattern(NamedTuple):
+    """One way in which edits can fall: how much longer the text gets, its intact blocks, and how far each moves."""
+
+    growth: int
+    blocks: tuple[int, ...]
+    shifts: tuple[int, ...]
+
+    def as_sql(self) -> str:
+        blocks, shifts = (", ".join(map(str, numbers)) for numbers in (self.blocks, self.shifts))
+        return f"struct({self.growth} AS growth, array({blocks}) AS blocks, array({shifts}) AS shifts)"
 
 
 def near_pairs(
@@ -56,34 +67,33 @@ def near_pairs(
 
 
 def _patterns(max_distance: int, max_shift: int) -> list[_Pattern]:
-    """The ways in which edits can fall: the change of length, then each intact block and how far it moved."""
     blocks = range(2 * max_distance + 1)
     patterns = set()
     for damaged in combinations(blocks, max_distance):
-        for growth in product(range(-max_shift, max_shift + 1), repeat=max_distance):
-            if sum(map(abs, growth)) > max_shift:
-                continue
-            pattern = [sum(growth)]
-            for block in sorted(set(blocks) - set(damaged)):
-                pattern += [block, sum(grown for at, grown in zip(damaged, growth) if at < block)]
-            patterns.add(tuple(pattern))
+        intact = tuple(block for block in blocks if block not in damaged)
+        for growths in product(range(-max_shift, max_shift + 1), repeat=max_distance):
+            if sum(map(abs, growths)) <= max_shift:
+                shifts = (sum(growth for at, growth in zip(damaged, growths) if at < block) for block in intact)
+                patterns.add(_Pattern(sum(growths), intact, tuple(shifts)))
     return sorted(patterns)
 
 
 def _signed(rows: DataFrame, max_distance: int, max_shift: int) -> DataFrame:
-    """One row per pattern, with the intact blocks hashed into ``_signature`` and cut out of ``_rest``."""
-    blocks = 2 * max_distance + 1
-    listed = ", ".join(f"array{pattern}" for pattern in _patterns(max_distance, max_shift))
-    pattern = F.col("_pattern")
-    partner_length = F.col("_length") - pattern[0]
+    """One row per pattern, with the intact blocks hashed into ``_signature`` and cut out of ``_rest``.
+
+    Blocks are always those of the text on the right, whose length a text on the left infers from the pattern.
+    """
+    block_count = 2 * max_distance + 1
+    patterns = ", ".join(pattern.as_sql() for pattern in _patterns(max_distance, max_shift))
+    right_length = F.col("_length") - F.col("_pattern.growth")
 
     def piece(start: Column, end: Column) -> Column:
         return F.substring("_rest", start + 1, end - start)
 
     intact, damaged, cursor = [], [], F.lit(0)
     for slot in range(max_distance + 1):
-        block, shift = pattern[2 * slot + 1], pattern[2 * slot + 2]
-        start, end = ((edge * partner_length / blocks).cast("int") + shift for edge in (block, block + 1))
+        block, shift = F.get("_pattern.blocks", slot), F.get("_pattern.shifts", slot)
+        start, end = ((edge * right_length / block_count).cast("int") + shift for edge in (block, block + 1))
         intact += [block, piece(start, end)]
         damaged.append(piece(cursor, start))
         cursor = end
@@ -91,9 +101,9 @@ def _signed(rows: DataFrame, max_distance: int, max_shift: int) -> DataFrame:
 
     return (
         rows.withColumn("_length", F.length("_rest"))
-        .withColumn("_pattern", F.explode(F.expr(f"array({listed})")))
-        .where(partner_length >= 0)
-        .withColumns({"_signature": F.xxhash64("_signature", partner_length, *intact), "_rest": F.concat(*damaged)})
+        .withColumn("_pattern", F.explode(F.expr(f"array({patterns})")))
+        .where(right_length >= 0)
+        .withColumns({"_signature": F.xxhash64("_signature", right_length, *intact), "_rest": F.concat(*damaged)})
         .drop("_length", "_pattern")
     )
 

@@ -29,13 +29,13 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> Column
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values in at least ``min_share`` of the filled rows, with their ``count`` and the ``total`` of those.
+    """Each ``value`` in at least ``min_share`` of the filled rows, with its ``count`` and the ``total`` of those.
 
     A first pass keeps a summary of ``2 / min_share`` counters, which cannot miss such a value. A second pass
     counts only those candidates and lumps the rest together, so the many rare values are never shuffled.
     """
-    filled = rows.where(F.isnotnull(column))
-    (candidates,) = filled.stat.freqItems([column], min_share / 2).first()
-    counts = filled.groupBy(F.when(F.col(column).isin(candidates), F.col(column)).alias(column)).count()
+    filled = rows.select(column).where(F.isnotnull(column))
+    candidates = filled.stat.freqItems([column], min_share / 2).toDF("items").select(F.explode("items").alias("value"))
+    counts = filled.join(F.broadcast(candidates), F.col(column) == F.col("value"), "left").groupBy("value").count()
     shares = counts.withColumn("total", F.sum("count").over(Window.partitionBy()))
-    return shares.where(F.isnotnull(column) & (F.col("count") / F.col("total") >= min_share))
+    return shares.where(F.isnotnull("value") & (F.col("count") / F.col("total") >= min_share))

@@ -75,9 +75,9 @@ def match_rows(
 ) -> DataFrame:
     """Pair each row with every partner, keep those without one, and say which is which in ``match``.
 
-    ``ids`` names a unique, never null column of each side. Keys may repeat on both sides. Adaptive
-    execution cannot split the inner side of an outer join and does not see a result grow, so a key with more
-    than ``tile_rows`` rows on a side is cut into tiles that are joined by different tasks.
+    ``ids`` names a unique, never null column of each side. Keys have the same types on both sides and may repeat
+    on both. Adaptive execution cannot split the inner side of an outer join and does not see a result grow, so a
+    key with more than ``tile_rows`` rows on a side is cut into tiles that are joined by different tasks.
     """
     strips = _strips_by_bucket(left, right, keys, tile_rows)
     if strips:

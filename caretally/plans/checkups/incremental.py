@@ -97,13 +97,12 @@ def checkup_daily_counts_refresh(spark: SparkSession, input_dir: str, settings:
     def marked(counts: DataFrame, mark: int) -> DataFrame:
         return counts.withColumn("load_mark", F.lit(mark).cast("long"))
 
-    if not store.folder.exists(_APPLIED_MARK):
-        base_mark = mark_before(settings.run_date)
-        base = daily_counts(checkups.where(~loaded_after(base_mark))).withColumn("added", F.lit(0).cast("long"))
+    base_mark = mark_before(settings.run_date)
+    base = daily_counts(checkups.where(~loaded_after(base_mark))).withColumn("added", F.lit(0).cast("long"))
+    journal = AppendTable(store, f"{DAILY_COUNTS}_journal", marked(base, base_mark).schema)
+    if journal.last_batch() is None and not store.folder.read_text(_APPLIED_MARK):
         store.write(DAILY_COUNTS, marked(base, base_mark), ["closed_date"])
         store.folder.write_text(_APPLIED_MARK, str(base_mark))
-    _, schema = store.describe(DAILY_COUNTS)
-    journal = AppendTable(store, f"{DAILY_COUNTS}_journal", schema)
 
     def catch_up_with_journal() -> int:
         applied, journalled = store.folder.read_text(_APPLIED_MARK), journal.last_batch()

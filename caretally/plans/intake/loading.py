@@ -1,11 +1,12 @@
 """Typed tables from landed report files. Files that are not sound are quarantined and never stop a job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.predicates import all_present
 from caretally.operators.changes import apply_changes, changes_between
 from caretally.operators.dedupe import first_per_key
+from caretally.operators.joins import having_key_in
 from caretally.run import Run
 from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
@@ -25,6 +26,9 @@ MERGED_SNAPSHOT_CARDS = Table("care_card_snapshots/merged")
 SNAPSHOT_CARD = ("source", "record_no", "diagnosis")
 SNAPSHOT_VALUES = ("org_id", "patient_short", "age", "opened_on", "removed_on")
 
+# Broken downloads that a feed can have among its newest before a second pass over older files is needed.
+_SPARE_FILES = 2
+
 
 def files_of(files: DataFrame, *report_names: str) -> DataFrame:
     """The landed files of some reports."""
@@ -37,6 +41,23 @@ def decode_fresh(files: DataFrame, settings: Settings) -> DataFrame:
     return materialize(reports.decode(fresh, ALL_LAYOUTS))
 
 
+def decode_newest(files: DataFrame, count: int) -> DataFrame:
+    """Decode enough files to hold each feed's ``count`` newest sound ones, however long its history is.
+
+    A few of the newest are tried first. Older ones are unpacked only for feeds that are still short after that.
+    """
+    tried = count + _SPARE_FILES
+    newest = materialize(reports.newest_per_feed(files.drop("content"), tried))
+    decoded = materialize(reports.decode(having_key_in(files, newest, ["file_id"])))
+
+    is_short = (F.count("*") == tried) & (F.count_if(reports.is_sound()) < count)
+    short_feeds = reports.verdicts(decoded).groupBy(*reports.FEED).agg(is_short.alias("is_short")).where("is_short")
+    if short_feeds.isEmpty():
+        return decoded
+    older = having_key_in(files, short_feeds, reports.FEED).join(newest, "file_id", "left_anti")
+    return decoded.unionByName(materialize(reports.decode(older)))
+
+
 def feeds_to_refetch(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """The feeds among ``files`` for which no file was chosen."""
     return files.select(*reports.FEED).distinct().join(chosen, list(reports.FEED), "left_anti")
@@ -100,10 +121,18 @@ def load_fresh_care_cards(spark: SparkSession, input_dir: str, settings: Setting
         return run.publish(CURRENT_CARE_CARDS, reports.typed_rows(decoded, "care_cards", chosen))
 
 
-def snapshot_cards(decoded: DataFrame, files: DataFrame) -> DataFrame:
-    """The cards in one file per feed. Of several rows for a card, the topmost counts."""
-    rows = reports.typed_rows(decoded, "care_cards", files).where(all_present(SNAPSHOT_CARD))
-    return first_per_key(rows, SNAPSHOT_CARD, order="sheet_row").select(*SNAPSHOT_CARD, *SNAPSHOT_VALUES)
+def last_two_snapshots(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cards in the second newest and in the newest sound file of each feed that has both.
+
+    Of several rows for a card in one file, the topmost counts.
+    """
+    files = reports.newest_sound(decoded, count=2)
+    paired = files.withColumn("files", F.count("*").over(Window.partitionBy(*reports.FEED))).where("files = 2")
+    rows = reports.typed_rows(decoded, "care_cards").where(all_present(SNAPSHOT_CARD))
+    placed = rows.join(paired.select("file_id", "position"), "file_id")
+    cards = materialize(first_per_key(placed, ["position", *SNAPSHOT_CARD], order="sheet_row"))
+    old, new = (cards.where(F.col("position") == place).select(*SNAPSHOT_CARD, *SNAPSHOT_VALUES) for place in (2, 1))
+    return old, new
 
 
 def care_card_snapshot_changes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -112,12 +141,8 @@ def care_card_snapshot_changes(spark: SparkSession, input_dir: str, settings: Se
     The older snapshots are stored and the log is applied to them, so the merged table equals the newer ones.
     """
     run = Run(spark, input_dir, settings)
-    decoded = _decode_all(run, "care_cards")
-    newest_two = reports.newest_sound(decoded, count=2)
-    old_files = newest_two.where(F.col("position") == 2)
-    new_files = newest_two.where(F.col("position") == 1).join(old_files.select("source"), "source", "left_semi")
-
-    stored = run.publish(PREVIOUS_SNAPSHOT_CARDS, snapshot_cards(decoded, old_files))
-    changes = run.publish(SNAPSHOT_CHANGES, changes_between(stored, snapshot_cards(decoded, new_files), SNAPSHOT_CARD))
+    old, new = last_two_snapshots(decode_newest(files_of(run.table("report_files"), "care_cards"), count=2))
+    results = {PREVIOUS_SNAPSHOT_CARDS: old, SNAPSHOT_CHANGES: changes_between(old, new, SNAPSHOT_CARD)}
+    stored, changes = run.publish_all(results).values()
     run.publish(MERGED_SNAPSHOT_CARDS, apply_changes(stored, changes, SNAPSHOT_CARD))
     return changes

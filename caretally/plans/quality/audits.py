@@ -1,7 +1,6 @@
 """Audits of the raw rows of every organisation."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from caretally.operators.frames import literal_table, stack
 from caretally.operators.hot_keys import frequent_values
 from caretally.plans.bookings.records import named_bookings
 from caretally.run import Run
-from caretally.runtime import concurrently
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table
 from caretally.sources.tables import ROW_TABLES, SCHEMAS, TEXT_DATES, read_tables
@@ -136,7 +134,7 @@ def approx_frequent_name_keys(spark: SparkSession, input_dir: str, min_share: fl
         frequent = frequent_values(*keys[source], min_share).toDF("name_key", "estimated_rows", "total_rows")
         return frequent.select(F.lit(source).alias("source"), "*")
 
-    return stack(concurrently(spark, *(partial(frequent_in, source) for source in keys)))
+    return stack(map(frequent_in, keys))
 
 
 def _as_text(table: str, columns: Iterable[str]) -> list[str]:

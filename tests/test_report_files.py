@@ -188,6 +188,23 @@ def test_snapshot_changes_turn_the_old_cards_into_the_new(spark, sample_dir, sam
     assert_rows(store.read("care_card_snapshots/merged"), [key + values for key, values in new.items()])
 
 
+def test_snapshots_are_found_behind_many_broken_files_and_other_old_files_stay_packed(spark, tmp_path, empty_dir):
+    def snapshot(source, *ages):
+        cards = [{"record_no": "1", "diagnosis": "I11", "age": age} for age in ages]
+        return file_of("care_cards", cards, source=source)
+
+    broken = {"report": "care_cards", "source": "shaky", "content": b"broken"}
+    steady = [snapshot("steady", age) for age in range(10)]
+    shaky = [snapshot("shaky", 1), snapshot("shaky", 2, 3), *[broken] * 6]
+    input_dir = landed(tmp_path, *shaky, *steady, snapshot("new", 1))
+    changes = loading.care_card_snapshot_changes(spark, input_dir)
+    assert_rows(changes.select("source", "change", "age"), [("shaky", "changed", 2), ("steady", "changed", 9)])
+
+    decoded = loading.decode_newest(read_table(spark, input_dir, "report_files"), count=2)
+    assert decoded.where("source = 'steady'").select("file_id").distinct().count() < len(steady)
+    assert loading.care_card_snapshot_changes(spark, empty_dir).isEmpty()
+
+
 def as_source_table(files, report, time_column):
     """The rows of the day's newest sound files, as a source table would hold them."""
     chosen = sorted((files[0] for files in newest_sound(files, report, RUN_DAY)), key=lambda file: file["file_id"])
