@@ -1,8 +1,5 @@
 """Making lookups by a doctor's name succeed."""
 
-from functools import partial
-from itertools import count
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ from caretally.operators.edit_distance import near_pairs
 from caretally.operators.frames import stack
 from caretally.operators.joins import join_null_safe
 from caretally.run import Run
-from caretally.runtime import concurrently, materialize, materialize_as_table
+from caretally.runtime import materialize, materialize_as_table
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table
 from caretally.sources.tables import SCHEMAS, read_tables
@@ -46,15 +43,15 @@ def doctor_name_variants(spark: SparkSession, input_dir: str, settings: Settings
     return run.publish(NAME_VARIANTS, members.select("doctor", "row_count", "canonical", "variants"))
 
 
-def placed_by_colleagues(links: DataFrame, placed: DataFrame, unplaced_links: DataFrame) -> DataFrame:
-    """For each unplaced doctor, the unit of the placed ones with whom they share the most patients.
+def placed_by_colleagues(links: DataFrame) -> DataFrame:
+    """For each doctor without a ``unit``, that of the placed ones with whom they share the most patients.
 
     Summing shared patients over colleagues is the same as summing, over a doctor's patients, how many
     doctors of each unit treat them. So no pair of doctors is formed, even for a number that all of them use.
     """
-    votes = join_null_safe(links, placed, ["doctor"], "inner").groupBy("insurance_no", "unit").count()
+    votes = links.where(all_present(["insurance_no", "unit"])).groupBy("insurance_no", "unit").count()
     return (
-        join_null_safe(unplaced_links, votes, ["insurance_no"], "inner")
+        join_null_safe(_unplaced(links), votes, ["insurance_no"], "inner")
         .groupBy("doctor", "unit")
         .agg(F.sum("count").alias("weight"))
         .groupBy("doctor")
@@ -62,6 +59,10 @@ def placed_by_colleagues(links: DataFrame, placed: DataFrame, unplaced_links: Da
     )
 
 
+def _unplaced(links: DataFrame) -> DataFrame:
+    return links.where(F.isnull("unit")).drop("unit")
+
+
 def doctor_unit_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """Infer a unit for prescribing doctors whom the schedule lacks, from colleagues who share their patients.
 
@@ -70,19 +71,15 @@ def doctor_unit_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     prescriptions, schedule = read_tables(spark, input_dir, "prescriptions", "doctor_schedule")
     listed = first_per_key(schedule.where(all_present(["doctor", "unit"])), ["doctor"])
-    inputs = (
-        prescriptions.where(F.isnotnull("doctor")).select("doctor", "insurance_no").distinct(),
-        listed.select("doctor", without_suffix("unit").alias("unit")),
-    )
-    treated, newly_placed = concurrently(spark, *(partial(materialize_as_table, rows) for rows in inputs))
-
-    # A doctor who shared a patient with an earlier wave is placed by now, so only the latest wave votes.
-    links, waves = treated.where(F.isnotnull("insurance_no")), []
-    for wave in count():
-        waves.append(newly_placed.withColumn("placed_in", F.lit(wave)))
-        unplaced_links = materialize_as_table(links.join(newly_placed, "doctor", "left_anti"))
-        newly_placed = materialize_as_table(placed_by_colleagues(links, newly_placed, unplaced_links))
-        if newly_placed.isEmpty():
-            break
-        links = unplaced_links
-    return treated.select("doctor").distinct().join(stack(waves), "doctor", "left")
+    placed = listed.select("doctor", without_suffix("unit").alias("unit"))
+    unplaced = prescriptions.where(F.isnotnull("doctor")).select("doctor", "insurance_no").distinct()
+
+    # Whoever shared a patient with an earlier wave is placed by now, so its links are dropped and the table shrinks.
+    waves = []
+    while True:
+        links = materialize_as_table(join_null_safe(unplaced, placed, ["doctor"]))
+        wave = links.where(F.isnotnull("unit")).select("doctor", "unit", F.lit(len(waves)).alias("placed_in"))
+        if wave.isEmpty():
+            return stack([*waves, wave, links.select("doctor")]).distinct()
+        waves.append(wave)
+        unplaced, placed = _unplaced(links), placed_by_colleagues(links)
