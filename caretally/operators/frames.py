@@ -38,6 +38,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
+def time_columns(rows: DataFrame, among: Sequence[str]) -> list[str]:
+    """Those of the named columns that hold dates or times."""
+    return [name for name, kind in rows.dtypes if name in among and kind in ("date", "timestamp_ntz")]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are few but costly; a wide scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.operators.frames import literal_table, stack
+from caretally.operators.frames import literal_table, stack, time_columns
 from caretally.operators.hot_keys import key_bucket
 
 BOTH, LEFT_ONLY, RIGHT_ONLY = "both", "left_only", "right_only"
@@ -48,7 +48,7 @@ def having_key_in(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     otherwise both sides are shuffled.
     """
     wanted = batch.select(*keys)
-    times = [name for name, kind in wanted.dtypes if kind in ("date", "timestamp_ntz")]
+    times = time_columns(wanted, keys)
     row_bytes = F.octet_length(F.struct(*keys).cast("string")) + _HASH_ENTRY_BYTES
     ranges = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in times)
     size, *bounds = wanted.agg(F.sum(row_bytes), *ranges).first()

@@ -64,8 +64,9 @@ class Run:
 
     def reporting_unreadable(self, **columns: str) -> AbstractContextManager:
         """Quarantine the unreadable values of a text date column per table, as in ``checkups="closed_at"``."""
-        found = {
-            f"{table}_{column}": unreadable_dates(self.table(table), table, column)
-            for table, column in columns.items()
-        }
-        return self.quarantining(**found)
+        tables = dict(zip(columns, self.tables(*columns)))
+
+        def report(table: str, column: str) -> None:
+            self.quarantine(f"{table}_{column}", unreadable_dates(tables[table], table, column))
+
+        return alongside(self.spark, *(partial(report, table, column) for table, column in columns.items()))

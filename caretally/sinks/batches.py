@@ -88,7 +88,9 @@ class KeyedTable:
         stored = self._changes.append(batch, rows.withColumn("is_deleted", deleted))
         _, changes = self._live_batches()
         if len(changes) >= self._compact_every:
-            self._copies.append(batch, self.read().withColumn("is_deleted", F.lit(False)))
+            # In time order, the copy lets a later lookup skip the dates that its batch does not mention.
+            current = self.read().withColumn("is_deleted", F.lit(False))
+            self._copies.append(batch, current.sortWithinPartitions(*time_columns(current, self._keys), *self._keys))
         return stored.select(*self._columns)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:

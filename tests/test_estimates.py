@@ -1,4 +1,4 @@
-"""Estimates and samples stay within their stated bounds of the exact figures."""
+"""Estimates and samples stay within their stated bounds of the exact figures. Built rows are made up for the tests."""
 
 import random
 from bisect import bisect_left, bisect_right

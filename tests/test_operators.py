@@ -1,4 +1,7 @@
-"""Operators against brute force, with their limits set so low that the paths for hot keys run."""
+"""Operators against brute force, with their limits set so low that the paths for hot keys run.
+
+The names and the deliberately misspelt texts are made up for the tests.
+"""
 
 import random
 from datetime import date, timedelta
