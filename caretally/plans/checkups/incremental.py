@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caretally.functions.dates import text_time
 from caretally.functions.predicates import all_present, none_of
@@ -14,7 +15,7 @@ from caretally.plans.checkups.records import completed_checkups
 from caretally.run import Run
 from caretally.runtime import concurrently
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import AppendTable, KeyedTable
+from caretally.sinks.batches import AppendTable, JournalledTable, KeyedTable
 from caretally.sources.loads import loaded_after, mark_before, pending_loads
 from caretally.vocabulary import ANNULLED
 
@@ -22,8 +23,7 @@ CARD = ("org_id", "record_no", "created_at")
 CARD_VALUES = ("seq", "facility", "patient", "status", "status_at", "closed_at", "close_reason", "exam_type")
 VERSION_ORDER = ("status_at", "seq")
 
-DAILY_COUNTS = "checkup_daily_counts"
-_APPLIED_MARK = f"{DAILY_COUNTS}/_applied_mark"
+_DAILY_COUNTS = "closed_date date, org_id long, unit string, completed long, added long, load_mark long"
 _DAY_AND_UNIT = ("closed_date", "org_id", "unit")
 
 
@@ -88,32 +88,23 @@ def checkup_daily_counts_refresh(spark: SparkSession, input_dir: str, settings:
     """Add the newest load to the stored daily check-up counts, rewriting only the dates that it touches.
 
     The first run stores everything loaded before the run date as the base. ``added`` is what the latest
-    increment contributed. The new content of the touched dates goes to a journal before it replaces them,
-    so a stopped refresh is finished from the journal and no load is ever added twice.
+    increment contributed. A refresh that was stopped is finished by the next, and no load is ever added twice.
     """
     run = Run(spark, input_dir, settings)
-    store, checkups = run.store, run.table("checkups")
-
-    def marked(counts: DataFrame, mark: int) -> DataFrame:
-        return counts.withColumn("load_mark", F.lit(mark).cast("long"))
-
-    base_mark = mark_before(settings.run_date)
-    base = daily_counts(checkups.where(~loaded_after(base_mark))).withColumn("added", F.lit(0).cast("long"))
-    journal = AppendTable(store, f"{DAILY_COUNTS}_journal", marked(base, base_mark).schema)
-    if journal.last_batch() is None and not store.folder.read_text(_APPLIED_MARK):
-        store.write(DAILY_COUNTS, marked(base, base_mark), ["closed_date"])
-        store.folder.write_text(_APPLIED_MARK, str(base_mark))
-
-    def catch_up_with_journal() -> int:
-        applied, journalled = store.folder.read_text(_APPLIED_MARK), journal.last_batch()
-        if journalled is None:
-            return int(applied)
-        if applied != str(journalled):
-            store.replace_partitions(DAILY_COUNTS, journal.read([journalled]).drop("batch"), ["closed_date"])
-            store.folder.write_text(_APPLIED_MARK, str(journalled))
-        return journalled
-
-    for mark, load in pending_loads(checkups, catch_up_with_journal()):
-        journal.append(mark, marked(refreshed_dates(store.read(DAILY_COUNTS), daily_counts(load)), mark))
-    added_last = F.when(F.col("load_mark") == catch_up_with_journal(), F.col("added")).otherwise(0)
-    return store.read(DAILY_COUNTS).select(*_DAY_AND_UNIT, "completed", added_last.alias("added"))
+    checkups = run.table("checkups")
+    counts = JournalledTable(run.store, "checkup_daily_counts", StructType.fromDDL(_DAILY_COUNTS), ["closed_date"])
+
+    def marked(rows: DataFrame, mark: int) -> DataFrame:
+        return rows.withColumn("load_mark", F.lit(mark).cast("long"))
+
+    latest = counts.recover()
+    if latest is None:
+        latest = mark_before(settings.run_date)
+        base = daily_counts(checkups.where(~loaded_after(latest))).withColumn("added", F.lit(0).cast("long"))
+        counts.create(latest, marked(base, latest))
+    for mark, load in pending_loads(checkups, latest):
+        counts.replace(mark, marked(refreshed_dates(counts.read(), daily_counts(load)), mark))
+        latest = mark
+
+    added_last = F.when(F.col("load_mark") == latest, F.col("added")).otherwise(0)
+    return counts.read().select(*_DAY_AND_UNIT, "completed", added_last.alias("added"))

@@ -115,3 +115,41 @@ class KeyedTable:
         """The last full copy, if there is one, and the changes made since."""
         copy = self._copies.batches(before)[-1:]
         return copy, [batch for batch in self._changes.batches(before) if not copy or batch > copy[0]]
+
+
+class JournalledTable:
+    """A plain partitioned table whose folders are replaced by numbered batches, each exactly once.
+
+    Spark swaps folders one by one, so a stop can leave some old, some new and one missing. The new content
+    therefore goes to a journal first, from which an interrupted swap is finished.
+    """
+
+    def __init__(self, store: Store, name: str, schema: StructType, split_by: Sequence[str]):
+        self._store, self._name, self._split_by = store, name, split_by
+        self._journal = AppendTable(store, f"{name}_journal", schema)
+        self._applied_file = f"{name}/_applied_batch"
+
+    def recover(self) -> int | None:
+        """Finish a batch that was interrupted, and return the last batch's number; ``None`` before ``create``."""
+        applied, journalled = self._store.folder.read_text(self._applied_file), self._journal.last_batch()
+        if journalled is None:
+            return int(applied) if applied else None
+        if applied != str(journalled):
+            self._apply(journalled, self._journal.read([journalled]).drop("batch"))
+        return journalled
+
+    def create(self, batch: int, rows: DataFrame) -> None:
+        """Write the table's first content."""
+        self._apply(batch, rows)
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Replace the folders for which ``rows`` has values. The rows may be computed from the table itself."""
+        self._apply(batch, self._journal.append(batch, rows))
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self._store.read(self._name)
+
+    def _apply(self, batch: int, rows: DataFrame) -> None:
+        self._store.replace_partitions(self._name, rows, self._split_by)
+        self._store.folder.write_text(self._applied_file, str(batch))

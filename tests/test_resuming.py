@@ -84,7 +84,7 @@ def test_an_older_version_does_not_revive_an_annulled_card(spark, tmp_path, sett
     assert_rows(spark.read.parquet(store.folder.path("quarantine/checkups_without_card")).select("seq"), [(3,)])
 
 
-@pytest.mark.parametrize(("marker", "skip"), [("_applied_mark", 0), ("journal", 0), ("_applied_mark", 1)])
+@pytest.mark.parametrize(("marker", "skip"), [("_applied_batch", 0), ("journal", 0), ("_applied_batch", 1)])
 def test_a_refresh_stopped_at_any_point_adds_the_increment_once(spark, tmp_path, settings, marker, skip):
     rows = [checkup("10.01.2024", loaded_at=datetime(2024, 1, 10)), checkup("10.01.2024")]
     input_dir = write_tables(tmp_path / "input", checkups=rows)
