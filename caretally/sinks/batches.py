@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from caretally.filesystem import escape_glob
-from caretally.operators.frames import empty_table
+from caretally.operators.frames import empty_table, time_columns
 from caretally.operators.joins import having_key_in
 from caretally.sinks.store import SCHEMA_FILE, Store
 
