@@ -23,6 +23,9 @@ from caretally.runtime import materialize
 # Texts on the right that may share a signature before it is refined.
 CROWD_SIZE = 128
 
+# Crowded signatures, of eight bytes each, up to which their list is broadcast.
+_MAX_BROADCAST_CROWDS = 1_000_000
+
 
 class _Pattern(NamedTuple):
     """One way in which edits can fall: how much longer the text gets, its intact blocks, and how far each moves."""
@@ -59,8 +62,10 @@ def near_pairs(
         probes = _signed(probes, max_distance, max_shift=max_distance)
         index = _signed(index, max_distance, max_shift=0)
         crowds = materialize(_crowded_signatures(index, max_distance, crowd_size))
-        if crowds.isEmpty():
+        crowd_count = crowds.count()
+        if not crowd_count:
             return stack([*found, compare(probes, index)]).distinct()
+        crowds = crowds.hint("broadcast" if crowd_count <= _MAX_BROADCAST_CROWDS else "merge")
         found.append(compare(probes, index.join(crowds, "_signature", "left_anti")))
         probes = materialize(probes.join(crowds, "_signature", "left_semi"))
         index = materialize(index.join(crowds, "_signature", "left_semi"))

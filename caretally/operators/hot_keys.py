@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 BUCKETS = 65_536
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of a row's key; without key columns, all rows share one.
+
+    Put in front of text keys that begin alike, it lets a sort decide nearly every comparison on its first bytes.
+    """
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def key_bucket(keys: Sequence[str]) -> Column:
-    """The bucket of a row's key. Without key columns, all rows share one."""
-    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(BUCKETS))
+    """The bucket of a row's key."""
+    return F.pmod(key_hash(keys), F.lit(BUCKETS))
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:

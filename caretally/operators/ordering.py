@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.operators.hot_keys import hot_key_test
+from caretally.operators.hot_keys import hot_key_test, key_hash
 from caretally.operators.joins import join_null_safe
 from caretally.runtime import materialize
 
@@ -56,7 +56,7 @@ def value_changes(
 
     def changes(part: DataFrame, sequence: _Sequencer) -> DataFrame:
         differs = F.isnull("previous") | ~F.col("previous")[value].eqNullSafe(F.col(value))
-        starts = sequence(part, [value]).where(differs).select(*rows.columns)
+        starts = sequence(part, [value]).where(differs).select(*part.columns)
         return sequence(starts, order).drop("previous")
 
     return _by_group_size(rows, group, order, hot_rows, changes)
@@ -85,11 +85,13 @@ def _by_group_size(
     work: Callable[[DataFrame, _Sequencer], DataFrame],
 ) -> DataFrame:
     """Do ``work`` on the small groups with plain windows and on the hot ones in slices."""
-    whole, sliced = partial(_windowed, group, order), partial(_stitched, group, order)
     is_hot = hot_key_test(rows, group, hot_rows)
+    small = (rows if is_hot is None else rows.where(~is_hot)).withColumn("_hash", key_hash(group))
+    done = work(small, partial(_windowed, ["_hash", *group], order)).drop("_hash")
     if is_hot is None:
-        return work(rows, whole)
-    return work(rows.where(~is_hot), whole).unionByName(work(rows.where(is_hot), sliced))
+        return done
+    # Range partitioning samples its input before it shuffles it, so the hot rows are picked out only once.
+    return done.unionByName(work(materialize(rows.where(is_hot)), partial(_stitched, group, order)))
 
 
 def _windowed(group: Sequence[str], order: Sequence[str], rows: DataFrame, carry: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from caretally.filesystem import escape_glob
 from caretally.operators.frames import empty_table, time_columns
+from caretally.operators.hot_keys import key_hash
 from caretally.operators.joins import having_key_in
 from caretally.sinks.store import SCHEMA_FILE, Store
 
@@ -108,7 +109,8 @@ class KeyedTable:
         if len(copy + changes) > 1:
             values = F.struct(*(name for name in self._columns if name not in self._keys), "is_deleted")
             latest = F.max_by(values, F.struct(*self._latest_by, "batch"))
-            versions = versions.groupBy(*self._keys).agg(latest.alias("latest")).select(*self._keys, "latest.*")
+            per_key = versions.groupBy(key_hash(self._keys), *self._keys)
+            versions = per_key.agg(latest.alias("latest")).select(*self._keys, "latest.*")
         return versions.where(~F.col("is_deleted")).select(*self._columns)
 
     def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
