@@ -87,7 +87,8 @@ def certificate_worklist_changes(spark: SparkSession, input_dir: str, settings:
     is_earlier = F.col("loaded_at") < wall_clock(week_before)
 
     last_week = visit_states(visit_facts(certificates.where(is_earlier), week_before))
-    stored = run.store.stage(f"certificate_visits/{week_before}", last_week)
+    name = f"certificate_visits/{week_before}"
+    stored = run.store.read(name) if run.store.has(name) else run.store.write(name, last_week)
     was_open = F.coalesce(F.bool_or("is_open"), F.lit(False)).alias("was_open")
     merged = visit_states(stack([stored, visit_facts(certificates.where(~is_earlier), cutoff)]), was_open)
 

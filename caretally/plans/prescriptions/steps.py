@@ -36,9 +36,9 @@ def prescription_units(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def staged_prescriptions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All rows with their dates read, stored once per run date and reloaded from there by later calls."""
-    run = Run(spark, input_dir, settings)
+    run = Run(spark, input_dir, settings, resume=True)
     typed = run.table("prescriptions").withColumn("issued_on", loose_date("issued_on"))
-    return run.store.stage(f"staged/{settings.run_date}/dated_prescriptions", typed)
+    return run.stage(f"staged/{settings.run_date}/dated_prescriptions", typed)
 
 
 def first_prescriptions(spark: SparkSession, input_dir: str) -> DataFrame:

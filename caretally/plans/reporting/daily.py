@@ -73,15 +73,20 @@ def publish_plan_results(run: Run, completed: DataFrame) -> DataFrame:
     return run.publish(attainment.PLAN_ATTAINMENT, attainment.plan_attainment(stored))
 
 
-def daily_report_run(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_report_run(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, redo: bool = False
+) -> DataFrame:
     """Produce the day's fifteen results for one organisation and return how many rows each has.
 
     Every input is checked for its columns before anything is written. The results go to
     ``daily/<run date>/<organisation>``, so none is ever taken for another day's, and a run that is started
-    again redoes only what was left unfinished. Cleaned rows that several results need are staged once, and
+    again does only what was left unfinished. Cleaned rows that several results need are staged once, and
     unreadable dates are quarantined.
+
+    After the input was corrected, pass ``redo`` to make everything anew. A redo that was stopped needs ``redo``
+    again, as resuming would keep the old results that it had not reached.
     """
-    run = Run(spark, input_dir, settings, f"daily/{settings.run_date}/{settings.org_id}", resume=True)
+    run = Run(spark, input_dir, settings, f"daily/{settings.run_date}/{settings.org_id}", resume=not redo)
     run.tables(*ROW_TABLES)
     slots, schedule, calls, cards = run.tables("doctor_slots", "doctor_schedule", "ambulance_calls", "care_cards")
     certificates, register, visits = run.tables("certificates", "palliative_register", "visits")
@@ -102,14 +107,14 @@ def daily_report_run(spark: SparkSession, input_dir: str, settings: Settings = D
 
 def _deliver_prescriptions(run: Run) -> None:
     paired = paired_days(*run.tables("prescriptions", "bookings"), run.settings.run_date)
-    days = run.store.stage("staged/paired_days", paired)
+    days = run.stage("staged/paired_days", paired)
     with alongside(run.spark, lambda: run.publish(VALID_BOOKINGS, valid_days(booking_side(days)))):
         publish_prescription_results(run, days)
 
 
 def _deliver_checkups(run: Run) -> None:
     in_period, remote = closures.period_sides(*run.tables("checkups", "teleclosures"), run.settings)
-    completed = run.store.stage("staged/period_checkups", in_period)
+    completed = run.stage("staged/period_checkups", in_period)
     concurrently(
         run.spark,
         lambda: publish_plan_results(run, completed),
@@ -120,7 +125,7 @@ def _deliver_checkups(run: Run) -> None:
 
 def _report_unreadable(run: Run) -> None:
     found = (unreadable_dates(run.table(table), table, column) for table, column in DATES_IN_USE.items())
-    run.store.stage("quarantine/unreadable_dates", stack(found))
+    run.stage("quarantine/unreadable_dates", stack(found))
 
 
 def _stored_row_counts(run: Run) -> DataFrame:

@@ -61,11 +61,17 @@ def dashboard_indicators(
     }
 
 
-def kpi_dashboard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store indicators 7, 22 and 55 and show them side by side per unit, with the total last."""
+def kpi_dashboard(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, from_stored: bool = False
+) -> DataFrame:
+    """Store indicators 7, 22 and 55 and show them side by side per unit, with the total last.
+
+    With ``from_stored`` the indicators are taken as their own jobs last stored them, and a missing one is an error.
+    """
     run = Run(spark, input_dir, settings)
-    indicators = dashboard_indicators(*run.tables(*DASHBOARD_INPUTS), settings)
-    run.publish_all({table: indicators[column] for column, table in DASHBOARD_INDICATORS.items()})
+    if not from_stored:
+        indicators = dashboard_indicators(*run.tables(*DASHBOARD_INPUTS), settings)
+        run.publish_all({table: indicators[column] for column, table in DASHBOARD_INDICATORS.items()})
     return run.publish(KPI_DASHBOARD, dashboard_from(run.store))
 
 

@@ -9,7 +9,7 @@ from caretally.plans.intake.loading import decode_fresh, feeds_to_refetch, files
 from caretally.plans.prescriptions.records import paired_days
 from caretally.plans.reporting.daily import daily_report_run, publish_plan_results, publish_prescription_results
 from caretally.run import Run
-from caretally.runtime import concurrently, materialize
+from caretally.runtime import alongside, concurrently, materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sources import reports
 from caretally.sources.tables import ROW_TABLES, unreadable_dates
@@ -20,37 +20,38 @@ def staging_folder(settings: Settings) -> str:
     return f"staged/{settings.run_date}"
 
 
-def stage_source_tables(run: Run, label: str, names: tuple[str, ...], reuse: bool = True) -> list[DataFrame]:
+def stage_source_tables(run: Run, label: str, names: tuple[str, ...]) -> list[DataFrame]:
     """Stage a source table per report from each feed's newest sound file within the age limit.
 
-    Feeds without such a file are listed under ``label``. With ``reuse``, tables that are fully staged for the run
-    date are taken as they are, and if all of them are, no file is decoded.
+    Feeds without such a file are listed under ``label``. If the run keeps all of this from an earlier call for the
+    same run date, no file is decoded.
     """
-    store, folder = run.store, staging_folder(run.settings)
-    places = [f"{folder}/{name}.parquet" for name in names]
+    folder = staging_folder(run.settings)
+    places = {name: f"{folder}/{name}.parquet" for name in names}
     refetch_list = f"{folder}/feeds_to_refetch/{label}"
-    if reuse and all(map(store.has, [*places, refetch_list])):
-        return [store.read(place) for place in places]
+    if all(map(run.keeps, [*places.values(), refetch_list])):
+        return [run.store.read(place) for place in places.values()]
 
     files = files_of(run.table("report_files"), *names)
     decoded = decode_fresh(files, run.settings)
     chosen = reports.newest_sound(decoded)
-    save = store.stage if reuse else store.write
 
-    def stage(name: str, place: str) -> DataFrame:
-        return save(place, reports.source_table(decoded, name, chosen))
+    def stage(name: str) -> DataFrame:
+        return run.stage(places[name], reports.source_table(decoded, name, chosen))
 
-    stages = (partial(stage, name, place) for name, place in zip(names, places))
-    return concurrently(run.spark, *stages, lambda: save(refetch_list, feeds_to_refetch(files, chosen)))[:-1]
+    with alongside(run.spark, lambda: run.stage(refetch_list, feeds_to_refetch(files, chosen))):
+        return concurrently(run.spark, *(partial(stage, name) for name in names))
 
 
-def booking_compliance_from_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def booking_compliance_from_workbooks(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, redo: bool = False
+) -> DataFrame:
     """Measure indicator 22 from each facility's and room's newest sound workbook of the day.
 
     Both worklists and the facility summary are written too. A restart takes the combined rows from where they
-    were staged for the run date.
+    were staged for the run date; pass ``redo`` to take in files that have landed since.
     """
-    run = Run(spark, input_dir, settings)
+    run = Run(spark, input_dir, settings, resume=not redo)
     tables = stage_source_tables(run, "booking_compliance", ("prescriptions", "bookings"))
     return publish_prescription_results(run, materialize(paired_days(*tables, settings.run_date)))
 
@@ -58,16 +59,19 @@ def booking_compliance_from_workbooks(spark: SparkSession, input_dir: str, setti
 def checkup_attainment_from_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure indicator 7, and write its weekday matrix, from each feed's newest sound workbook of the day."""
     run = Run(spark, input_dir, settings)
-    (checkups,) = stage_source_tables(run, "checkup_attainment", ("checkups",), reuse=False)
+    (checkups,) = stage_source_tables(run, "checkup_attainment", ("checkups",))
     with run.quarantining(checkups_closed_at=unreadable_dates(checkups, "checkups", "closed_at")):
         return publish_plan_results(run, completed_checkups(checkups))
 
 
-def daily_report_from_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_report_from_files(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, redo: bool = False
+) -> DataFrame:
     """Make the whole daily run from nothing but downloaded files, for a site that keeps no source tables.
 
     All eleven reports are read. One that has no usable file gives an empty table, and its results show that.
+    A second call resumes the first; pass ``redo`` to take in files that have landed since.
     """
-    run = Run(spark, input_dir, settings)
+    run = Run(spark, input_dir, settings, resume=not redo)
     stage_source_tables(run, "daily_report", ROW_TABLES)
-    return daily_report_run(spark, run.store.folder.path(staging_folder(settings)), settings)
+    return daily_report_run(spark, run.store.folder.path(staging_folder(settings)), settings, redo)

@@ -16,8 +16,8 @@ from caretally.sources.tables import read_stream, read_tables, unreadable_dates
 class Run:
     """One call of a job.
 
-    ``subfolder`` keeps its tables apart from others in the output folder. With ``resume``, a result that an earlier
-    call delivered there in full is kept instead of being computed again.
+    ``subfolder`` keeps its tables apart from others in the output folder. With ``resume``, what an earlier call
+    staged or delivered there in full is kept instead of being computed again.
     """
 
     def __init__(
@@ -43,9 +43,17 @@ class Run:
         self.table(name)
         return read_stream(self.spark, self.input_dir, name, self.settings.files_per_batch)
 
+    def keeps(self, name: str) -> bool:
+        """Whether this run takes a table over from an earlier call."""
+        return self._resume and self.store.has(name)
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store intermediate rows for later steps and return them as stored."""
+        return self.store.read(name) if self.keeps(name) else self.store.write(name, rows)
+
     def publish(self, output: Output, rows: DataFrame) -> DataFrame:
         """Deliver a result and return it as stored."""
-        if self._resume and self.store.has(output.location(self.settings)):
+        if self.keeps(output.location(self.settings)):
             return output.read(self.store, self.settings)
         return output.write(self.store, self.settings, rows)
 

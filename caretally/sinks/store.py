@@ -85,10 +85,6 @@ class Store:
         if not self.has(name):
             self.finish(name, rows.schema, "parquet")
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """The stored table if an earlier attempt finished it; only otherwise are ``rows`` computed and stored."""
-        return self.read(name) if self.has(name) else self.write(name, rows)
-
     def _by_folder(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
         """Share the folders among tasks: with small folders, opening files costs more than filling them."""
         return rows.repartition(task_count(self.spark), *split_by) if split_by else rows

@@ -6,7 +6,7 @@ import pytest
 from caretally.session import build_session
 from caretally.settings import Settings
 from caretally.sinks.store import Store
-from tests.support.tables import awkward_rows, write_tables
+from tests.support.tables import awkward_downloads, awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -68,7 +68,8 @@ def sample_dir(data_dir):
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Tables full of missing, repeated and malformed values, in a folder whose name is a glob pattern."""
-    return write_tables(tmp_path_factory.mktemp("awkward") / "tables [1]", **awkward_rows())
+    folder = tmp_path_factory.mktemp("awkward") / "tables [1]"
+    return write_tables(folder, report_files=awkward_downloads(), **awkward_rows())
 
 
 @pytest.fixture(scope="session")

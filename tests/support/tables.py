@@ -69,6 +69,7 @@ AWKWARD_FACILITIES = [
     "Корпус\nОСП 5",
     "ЦАОП ОСП 2",
     "Кабинет ЦАОП",
+    "ЗГП, бывшая Лудовская РБ",
     "Ленинградская, 9",
     'Пункт "Верфь" 1/2',
     'пункт "верфь" 1/2',
@@ -94,6 +95,7 @@ UNREADABLE_TIMES = [
     "0000-00-00",
     "١٦.٠١.٢٠٢٤ 09:00:00",
 ]
+FAR_TIMES = ["05.01.0024 10:00:00", "30.12.9999 23:59:59"]
 
 
 def awkward_rows(seed=0, size=400):
@@ -111,7 +113,8 @@ def awkward_rows(seed=0, size=400):
         return datetime(2024, 1, 22) + timedelta(days=-days_back, seconds=time_of_day)
 
     def written(*forms, when=moment):
-        return lambda: draw.choice(UNREADABLE_TIMES) if draw.random() < 0.08 else when().strftime(draw.choice(forms))
+        odd = one_of(*UNREADABLE_TIMES, *FAR_TIMES)
+        return lambda: odd() if draw.random() < 0.09 else when().strftime(draw.choice(forms))
 
     def days_ago(*choices):
         return lambda: datetime(2024, 1, 22) - timedelta(days=draw.choice(choices))
@@ -191,3 +194,14 @@ def awkward_rows(seed=0, size=400):
         return [row | {"seq": seq} for row, seq in zip(rows, draw.sample(range(-(2**40), 2**40), len(rows)))]
 
     return {table: rows_of(table) for table in ROW_TABLES}
+
+
+def awkward_downloads():
+    """Empty downloads whose times tie with one another and lie on either side of each age limit."""
+    times = [datetime(2024, 1, day) - timedelta(seconds=early) for day in (8, 22, 23) for early in (0, 1)]
+    return [
+        {"report": report, "source": source, "loaded_at": loaded_at, "content": b""}
+        for report in ("care_cards", "bookings", "Care_cards")
+        for loaded_at in times
+        for source in (str(loaded_at), str(loaded_at), "")
+    ]

@@ -15,12 +15,12 @@ from caretally.plans.chronic_care.ambulance import ambulance_call_episodes, ambu
 from caretally.plans.palliative.visits import visit_recency
 from caretally.plans.prescriptions import compliance, exceptions
 from caretally.plans.quality.audits import date_text_audit
-from caretally.plans.reporting.dashboards import dashboard_from
+from caretally.plans.reporting.dashboards import kpi_dashboard
 from caretally.plans.teleconsults import closures, doctors
 from caretally.sinks.store import MissingTableError
 from caretally.sources.tables import MissingColumnsError
 from caretally.vocabulary import ATTENDED, CANCELLED, FEMALE, MAIN_SITE, MALE, NO_SHOW, PLANNED, YES
-from tests.support.comparing import assert_rows
+from tests.support.comparing import assert_matches_sql, assert_rows, sql_of
 from tests.support.tables import OTHER_ORG, arrow_table, booking, checkup, prescription, write_tables
 
 
@@ -105,10 +105,10 @@ def test_both_mondays_share_a_column_and_plans_are_parameters(spark, tmp_path, s
     assert_rows(shares, [("ОСП 1", 38), ("ОСП 9", None), (MAIN_SITE, 0), ("Итого", 25)])
 
 
-def test_the_dashboard_names_the_indicator_that_is_not_stored(spark, empty_dir, settings, store):
+def test_the_dashboard_names_the_indicator_that_is_not_stored(spark, empty_dir, settings):
     attainment.checkup_plan_attainment(spark, empty_dir, settings)
     with pytest.raises(MissingTableError, match="booking_compliance"):
-        dashboard_from(store)
+        kpi_dashboard(spark, empty_dir, settings, from_stored=True)
 
 
 def test_a_doctor_is_listed_once_per_schedule_row(spark, tmp_path):
@@ -153,6 +153,12 @@ def test_a_visit_without_a_birth_date_is_listed_but_not_counted(spark, tmp_path)
     assert certificate_completeness(spark, input_dir, with_total=True).where("is_total").first().pct == 50
 
 
+def test_worklists_can_be_delivered_as_csv(spark, awkward_dir, settings):
+    listed = visit_recency(spark, awkward_dir, replace(settings, worklist_format="csv"))
+    assert_matches_sql(listed, awkward_dir, sql_of(visit_recency))
+    assert {file.suffix for file in Path(settings.output_dir).glob("visit_recency/unit=*/part-*")} == {".csv"}
+
+
 def test_the_first_listed_visit_wins_and_missing_patronymics_match(spark, tmp_path, settings):
     old, recent = (settings.run_date - timedelta(days=days) for days in (30, 1))
     input_dir = write_tables(

@@ -39,14 +39,15 @@ def test_a_stopped_daily_run_redoes_only_what_is_unfinished(spark, awkward_dir,
         assert_matches_sql(stored.drop("period_start", "period_end"), awkward_dir, sql)
 
 
-def test_a_daily_run_never_takes_another_days_results(spark, tmp_path, settings):
-    input_dir = write_tables(tmp_path / "input", checkups=[checkup("16.01.2024")])
-
-    def listed(run_date):
-        manifest = daily_report_run(spark, input_dir, replace(settings, run_date=run_date))
+def test_a_daily_run_takes_no_other_days_results_and_can_be_redone(spark, tmp_path, settings):
+    def listed(checkups, run_date, redo=False):
+        input_dir = write_tables(tmp_path / f"input {checkups}", checkups=[checkup("16.01.2024")] * checkups)
+        manifest = daily_report_run(spark, input_dir, replace(settings, run_date=run_date), redo)
         return manifest.where("output = 'checkups_without_teleclosure'").first().row_count
 
-    assert [listed(date(2024, 1, 22)), listed(date(2024, 1, 23))] == [1, 0]
+    assert listed(1, date(2024, 1, 22)) == 1
+    assert listed(1, date(2024, 1, 23)) == 0
+    assert listed(2, date(2024, 1, 22), redo=True) == 2
 
 
 def test_a_daily_run_writes_nothing_if_any_input_lacks_a_column(spark, tmp_path, settings):

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from caretally.filesystem import Folder
 from caretally.operators.frames import literal_table
+from caretally.run import Run
 from caretally.sinks.batches import AppendTable, KeyedTable
 from caretally.sinks.store import MissingTableError
 from caretally.sinks.worklists import read_worklist, write_worklist
@@ -72,12 +73,13 @@ def test_a_rerun_leaves_no_list_for_a_unit_without_rows(spark, store, configure)
     assert_rows(read_worklist(store, "list"), [(4, "B")])
 
 
-def test_a_table_counts_only_once_it_is_finished(spark, store):
+def test_a_table_counts_only_once_it_is_finished(spark, settings, store):
     store.write_files("table", spark.range(3), [], "parquet")
     with pytest.raises(MissingTableError, match="table"):
         store.read("table")
-    assert store.stage("table", spark.range(2)).count() == 2
-    assert store.stage("table", spark.range(9)).count() == 2
+    resumed = Run(spark, "unused", settings, resume=True)
+    assert resumed.stage("table", spark.range(2)).count() == 2
+    assert resumed.stage("table", spark.range(9)).count() == 2
 
 
 def test_other_files_in_the_output_folder_are_left_alone(spark, store):
