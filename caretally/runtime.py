@@ -34,10 +34,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where adaptive execution cannot or should not choose: as configured, else by cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    """How many tasks to use where each keeps files of its own, so that adaptive execution does not choose.
+
+    On one machine, more tasks than cores would only add files. On a cluster the configured shuffle size counts.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return int(configured or (cores if _is_local(spark) else max(cores, _MIN_CLUSTER_TASKS)))
+    if _is_local(spark):
+        return cores
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or max(cores, _MIN_CLUSTER_TASKS))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

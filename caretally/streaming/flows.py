@@ -39,7 +39,7 @@ def drain(run: Run, *flows: Flow) -> None:
     """Process, side by side, everything that the flows have not seen yet. Progress is kept in the output folder."""
     with ExitStack() as running:
         queries = []
-        with _STARTING, _stream_defaults(run.spark):
+        with _STARTING, _stream_options(run.spark):
             for flow in flows:
                 queries.append(_start(run, flow))
                 running.callback(queries[-1].stop)
@@ -58,17 +58,22 @@ def _start(run: Run, flow: Flow) -> StreamingQuery:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the options that the session leaves unset, just long enough for starting queries to copy them.
+def _stream_options(spark: SparkSession) -> Iterator[None]:
+    """Set the options for streams just long enough for starting queries to copy them.
 
-    State partitions are never merged at run time, so their number follows the cluster's size.
+    State options that the session sets itself are respected. State partitions are never merged at run time, so
+    their number follows the size of the cluster.
     """
-    wanted = {**_STATE_OPTIONS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+    wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_OPTIONS.items()}
+    wanted["spark.sql.shuffle.partitions"] = str(task_count(spark))
+    earlier = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -55,7 +55,10 @@ def test_the_help_names_every_job():
 def session_on(master, configured):
     folders = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(iter(folders), None), setCheckpointDir=folders.append
+        master=master,
+        defaultParallelism=2,
+        getCheckpointDir=lambda: next(iter(folders), None),
+        setCheckpointDir=folders.append,
     )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
 
@@ -67,6 +70,13 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one():
         runtime.shared_folder(session_on("yarn", None))
 
 
+def test_an_idle_cluster_is_not_sized_by_the_cores_that_it_holds():
+    machine, cluster = session_on("local[2]", None), session_on("yarn", None)
+    assert (runtime.task_count(machine), runtime.task_count(cluster)) == (2, 200)
+    cluster.conf["spark.sql.shuffle.partitions"] = "8000"
+    assert runtime.task_count(cluster) == 8000
+
+
 def test_a_failure_beside_the_main_work_is_not_lost(spark):
     with pytest.raises(ZeroDivisionError), runtime.alongside(spark, lambda: 1 / 0):
         spark.range(1).count()

@@ -43,8 +43,9 @@ def test_any_unit_and_any_text_survive_a_worklist(spark, store, monkeypatch, fil
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_a_large_unit_is_written_by_many_tasks_and_its_files_follow_in_order(spark, store, configure, file_format):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "70"})
+def test_a_large_unit_is_written_by_many_tasks_in_file_order(spark, store, configure, monkeypatch, file_format):
+    configure({"spark.sql.files.maxRecordsPerFile": "70"})
+    monkeypatch.setattr("caretally.sinks.worklists.task_count", lambda spark: 8)
     draw = random.Random(1)
     rows = [(seq, draw.choice("AAAAB"), draw.choice(["x", "y", None])) for seq in range(900)]
     table = literal_table(spark, rows, "seq long, unit string, doctor string")
