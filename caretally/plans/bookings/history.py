@@ -64,10 +64,10 @@ def booking_status_history(
     cutoffs = (settings.period_start, settings.run_date) if cutoffs is None else cutoffs
 
     for mark, load in pending_loads(run.table("bookings"), history.last_batch(), cutoffs):
-        reports = status_reports(load)
         if history.last_batch() is None:
-            history.upsert(mark, versions_of(reports))
+            history.upsert(mark, versions_of(status_reports(load)))
         else:
+            reports = materialize(status_reports(load))
             mentioned = history.read(before=mark, keys_of=reports)
             history.upsert(mark, continued_versions(materialize(mentioned.where("is_current")), reports))
     return history.read()

@@ -18,7 +18,7 @@ def compare(spark, job, input_dir):
 def comparisons(request, spark):
     """The selected comparisons, running a few at a time: one small job alone leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=8)
     yield {
         (case["name"], case["tables"]): pool.submit(
             compare, spark, JOBS[case["name"]], request.getfixturevalue(case["tables"])
