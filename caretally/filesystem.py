@@ -52,9 +52,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small file."""
         with closing(self._files.create(self._hadoop_path(self.path(name)))) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def allows_unicode_names(self) -> bool:
         """False on a local disk under a JVM without a UTF-8 locale, which garbles other than ASCII names."""

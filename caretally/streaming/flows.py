@@ -18,6 +18,9 @@ _STATE_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # All state partitions of an executor share one budget of native memory.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 _STARTING = threading.Lock()
 
@@ -39,7 +42,7 @@ def drain(run: Run, *flows: Flow) -> None:
     """Process, side by side, everything that the flows have not seen yet. Progress is kept in the output folder."""
     with ExitStack() as running:
         queries = []
-        with _STARTING, _stream_options(run.spark):
+        with disk_backed_state(run.spark):
             for flow in flows:
                 queries.append(_start(run, flow))
                 running.callback(queries[-1].stop)
@@ -58,22 +61,23 @@ def _start(run: Run, flow: Flow) -> StreamingQuery:
 
 
 @contextmanager
-def _stream_options(spark: SparkSession) -> Iterator[None]:
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
     """Set the options for streams just long enough for starting queries to copy them.
 
     State options that the session sets itself are respected. State partitions are never merged at run time, so
     their number follows the size of the cluster.
     """
-    wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_OPTIONS.items()}
-    wanted["spark.sql.shuffle.partitions"] = str(task_count(spark))
-    earlier = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    with _STARTING:
+        wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_OPTIONS.items()}
+        wanted["spark.sql.shuffle.partitions"] = str(task_count(spark))
+        earlier = {key: spark.conf.get(key, None) for key in wanted}
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
