@@ -36,11 +36,15 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
-def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that equal no unwanted row in its columns; null equals null."""
-    names = unwanted.columns
-    others = sized(unwanted)
-    return rows.join(others, reduce(and_, (rows[name].eqNullSafe(others[name]) for name in names)), "left_anti")
+def without(rows: DataFrame, unwanted: DataFrame, reused: bool = False) -> DataFrame:
+    """The rows that equal no unwanted row in its columns; null equals null.
+
+    A result that is ``reused`` is stored if it takes a shuffle, so that the shuffle happens once.
+    """
+    others, is_small = stored(unwanted)
+    equal = reduce(and_, (rows[name].eqNullSafe(others[name]) for name in others.columns))
+    remaining = rows.join(F.broadcast(others) if is_small else others, equal, "left_anti")
+    return materialize_as_table(remaining) if reused and not is_small else remaining
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str) -> DataFrame:

@@ -3,15 +3,25 @@
 The results are audit reports: they carry counts and digests where the operators give texts, spans and ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.llm.decontamination import find_contamination
 from caretally.llm.exact_dedup import Deduplicator
+from caretally.llm.near_duplicates.join import find_near_duplicates
+from caretally.llm.near_duplicates.similarity import Similarity
+from caretally.llm.pii.examples import starter_examples
+from caretally.llm.pii.generators import CHECKED_KINDS
+from caretally.llm.pii.model import fit_span_model
+from caretally.llm.pii.redaction import find_personal_data
+from caretally.llm.secret_scans.examples import starter_findings
+from caretally.llm.secret_scans.scanning import corpus_dictionary, fit_secret_model, scan_for_secrets
 from caretally.llm.tables import corpus_table
 from caretally.llm.tokens.counting import count_prefix_tokens, longest_prefix_within
 from caretally.llm.tokens.packing import pack_documents
 from caretally.llm.tokens.vocabulary import tokenizer_file
+from caretally.llm.toxicity.learning import fit_toxicity
+from caretally.llm.toxicity.model import ToxicityModel, score_toxicity
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -61,3 +71,53 @@ def exact_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document with the one of its exact copies that stays."""
     verdicts = Deduplicator(spark, f"{corpus_dir}/documents.parquet").verdicts()
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's component among those that share 90% of their three-word shingles."""
+    docs = corpus_table(spark, corpus_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=3, min_percent=90))
+
+
+def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every candidate secret with the forest's verdict, and a digest in place of its value. The source is the path."""
+    docs = corpus_table(spark, corpus_dir, "documents").select("doc_id", F.col("source").alias("path"), "text")
+    dictionary = corpus_dictionary(docs)
+    findings = scan_for_secrets(docs, fit_secret_model(starter_findings(spark, dictionary), dictionary))
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return findings.select("doc_id", "path", "start", "end", digest, "probability", "is_secret")
+
+
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those that need no model."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    found = find_personal_data(corpus_table(spark, corpus_dir, "documents"), fit_span_model(starter_examples(spark)))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CHECKED_KINDS),
+        F.sha2(listed(of_kinds(*CHECKED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is among the fifth whose labels the model has not seen."""
+    scored = score_toxicity(corpus_table(spark, corpus_dir, "documents"), toxicity_model(spark, corpus_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
+    """The model learned from the corpus's labels, other than the fifth that is held out for measuring it."""
+    docs, labels = (corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -61,6 +61,11 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
+    """The texts' bytes, one text at a time."""
+    return (text.as_py() for text in texts.cast(pa.large_binary()))
+
+
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
