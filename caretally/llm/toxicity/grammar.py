@@ -16,6 +16,7 @@ class Symbol(IntEnum):
 
     WORD = auto()
     INSULT = auto()
+    JIBE = auto()
     SLIGHT = auto()
     HARM = auto()
     INTENT = auto()
@@ -30,6 +31,8 @@ class Symbol(IntEnum):
     MENACE = auto()
 
 
+# An insult is abuse wherever it stands, a jibe mostly, and a slight such as "trash" only now and then.
+RUDENESS = {Symbol.INSULT: 1.0, Symbol.JIBE: 0.55, Symbol.SLIGHT: 0.3}
 _MATCHES = (Symbol.ABUSE, Symbol.MENACE)
 _BREAKS = (Symbol.PAUSE, Symbol.STOP)
 # How many content words an intent or a negation reaches.
@@ -37,9 +40,9 @@ _REACH = 2
 
 
 def _insult(after_abuse: bool, symbol: Symbol) -> Arc:
-    """An insult is abuse. A slight, such as "trash", also has harmless senses. Heaped up, both weigh more."""
-    if symbol in (Symbol.INSULT, Symbol.SLIGHT):
-        return Arc(True, Symbol.ABUSE, (1.0 if symbol is Symbol.INSULT else 0.3) * (1.5 if after_abuse else 1.0))
+    """A rude word, which weighs more if it is heaped on another."""
+    if symbol in RUDENESS:
+        return Arc(True, Symbol.ABUSE, RUDENESS[symbol] * (1.5 if after_abuse else 1.0))
     return Arc(after_abuse and symbol in (Symbol.LINK, Symbol.PAUSE), symbol)
 
 

@@ -1,105 +1,114 @@
-"""Learning a corpus's insults, and what the grammar's weights mean there, from labelled documents."""
+"""Learning a corpus's rude words, and what the grammar's weights mean there, from labelled documents."""
 
-from collections import Counter
-from collections.abc import Iterator
+import math
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from caretally.llm.toxicity.grammar import Symbol
-from caretally.llm.toxicity.lexicon import ENGLISH, STEM_MARK, Lexicon, terms_of_text
+from caretally.llm.tables import texts_of
+from caretally.llm.toxicity.grammar import RUDENESS, Symbol
+from caretally.llm.toxicity.lexicon import ENGLISH, STEM_LENGTHS, STEM_MARK, Lexicon
 from caretally.llm.toxicity.model import ToxicityModel, abusive_clauses, evidence
-from caretally.llm.workers import text_slices, texts_for_python
 from caretally.runtime import materialize_as_table
 
 MAX_EXAMPLES = 20_000
 
-_MIN_SUPPORT = 3
-_MIN_PRECISION = 0.9
+# A use of a term is one distinct word in one example. These are the shares of uses that toxic examples must have.
+_MIN_SHARE = {Symbol.INSULT: 0.95, Symbol.JIBE: 0.65}
+_MIN_EXAMPLES = 3
 _MAX_SUSPECTS = 5_000
-# A toxic document is worth this much less with each insult already found in it, and a clean one costs this many.
-_DISCOUNT = 0.25
-_FALSE_ALARM_COST = 3
+# The log-likelihood ratio that a term must reach, to stand out among the very many that are tried.
+_MIN_SURPRISE = 10
+# So many uses of a stem count for one example, and so much less with each rude term already found in it.
+_USES_PER_EXAMPLE = 4
+_DISCOUNT = 0.2
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Extend the default model from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_examples`` labelled rows are used, drawn by a hash of their id. Labels that are null or have no
-    document are ignored, copies of a text count once, and without any example the default model is returned.
+    document are ignored, copies of a text count once, and without examples of both kinds the default is returned.
     """
     drawn = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
-    examples = texts_for_python(docs).join(F.broadcast(drawn), "doc_id")
+    examples = texts_of(docs).join(F.broadcast(drawn), "doc_id")
     examples = materialize_as_table(examples.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    base_rate = examples.agg(F.avg("toxic")).first()[0]
+    if base_rate in (None, 0, 1):
+        return ToxicityModel()
 
-    lexicon = Lexicon(ENGLISH | dict.fromkeys(_choose_insults(_suspects(examples)), Symbol.INSULT))
-    weighed = examples.select(evidence(abusive_clauses(examples, lexicon)).alias("evidence"), "toxic")
-    weighed = weighed.orderBy("evidence", "toxic").limit(max_examples).toArrow()
-    return ToxicityModel(lexicon, ToxicityModel.calibration.refitted(weighed["evidence"], weighed["toxic"]))
+    lexicon = Lexicon(ENGLISH | _choose_terms(_suspects(examples), base_rate))
+    weighed = examples.select(evidence(abusive_clauses(examples, lexicon)), "toxic").collect()
+    return ToxicityModel(lexicon, ToxicityModel.calibration.refitted(*zip(*sorted(weighed), strict=True)))
+
+
+def _terms(word: Column) -> Column:
+    stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit(STEM_MARK))) for size in STEM_LENGTHS)
+    return F.explode(F.array(word, *stems)).alias("term")
 
 
 def _suspects(examples: DataFrame) -> list[Row]:
-    """The commonest terms that occur almost only in toxic examples, with those examples' ids."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            clean, toxic = Counter(), {}
-            for example in batch.to_pylist():
-                terms = terms_of_text(example["text"])
-                if example["toxic"]:
-                    for term in terms:
-                        toxic.setdefault(term, []).append(example["doc_id"])
-                else:
-                    clean.update(terms)
-            terms = list(clean.keys() | toxic.keys())
-            yield pa.record_batch(
-                {
-                    "term": pa.array(terms, pa.string()),
-                    "clean": pa.array([clean[term] for term in terms], pa.int64()),
-                    "toxic_ids": pa.array(list(map(toxic.get, terms)), pa.list_(pa.int64())),
-                }
-            )
-
-    terms = examples.mapInArrow(tally, "term string, clean long, toxic_ids array<long>").groupBy("term")
-    terms = terms.agg(F.sum("clean").alias("clean"), F.flatten(F.collect_list("toxic_ids")).alias("toxic_ids"))
-    support = F.size("toxic_ids")
-    suspects = terms.where((support >= _MIN_SUPPORT) & (support >= _MIN_PRECISION * (support + F.col("clean"))))
-    return suspects.orderBy(support.desc(), "term").limit(_MAX_SUSPECTS).collect()
-
-
-def _choose_insults(suspects: list[Row]) -> list[str]:
-    """Cover the toxic examples greedily, so that a word is not blamed for the company that it happens to keep.
+    """The commonest words and stems that are mostly used in toxic examples, with the example of each such use."""
+    distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}++"), 0))
+    uses = examples.select("doc_id", "toxic", F.explode(distinct_words).alias("word"))
+    words = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("total"))
+    terms = words.select(_terms(F.col("word")), "toxic", "total").dropna().groupBy("term").sum("toxic", "total")
+    terms = terms.toDF("term", "toxic", "total")
+    is_suspect = F.col("toxic") >= F.greatest(F.col("total") * _MIN_SHARE[Symbol.JIBE], F.lit(_MIN_EXAMPLES))
+    suspects = terms.where(is_suspect).orderBy(F.desc("toxic"), "term").limit(_MAX_SUSPECTS)
+
+    toxic_uses = uses.where("toxic = 1").select("doc_id", _terms(F.col("word"))).join(F.broadcast(suspects), "term")
+    counted = F.array_repeat("doc_id", F.least("count", F.lit(_USES_PER_EXAMPLE)).cast("int"))
+    by_example = toxic_uses.groupBy("term", "toxic", "total", "doc_id").count().groupBy("term", "toxic", "total")
+    found = by_example.agg(F.flatten(F.collect_list(counted)).alias("ids"), F.count("*").alias("examples"))
+    return found.where(F.col("examples") >= _MIN_EXAMPLES).collect()
+
+
+def _choose_terms(suspects: list[Row], base_rate: float) -> dict[str, Symbol]:
+    """Explain the toxic examples greedily, so that a word is not blamed for the company that it happens to keep.
 
     Suspects that are already known to be rude come first. Of equally good terms the most specific is taken.
     """
-    ids = np.unique([doc_id for suspect in suspects for doc_id in suspect.toxic_ids])
-    holders = {suspect.term: np.sort(np.searchsorted(ids, suspect.toxic_ids)) for suspect in suspects}
-    costs = {suspect.term: _FALSE_ALARM_COST * suspect.clean for suspect in suspects}
-    worth = np.ones(len(ids))
+    by_term = {suspect.term: suspect for suspect in suspects}
+    ids = np.unique([doc_id for suspect in suspects for doc_id in suspect.ids])
+    holders = {term: np.sort(np.searchsorted(ids, suspect.ids)) for term, suspect in by_term.items()}
+    unexplained, chosen = np.ones(len(ids)), {}
+
+    def choose(term: str) -> None:
+        share = by_term[term].toxic / by_term[term].total
+        chosen[term] = Symbol.INSULT if share >= _MIN_SHARE[Symbol.INSULT] else Symbol.JIBE
+        unexplained[holders[term]] *= _DISCOUNT
 
     def ranked(term: str) -> tuple:
-        return costs[term] - worth[holders[term]].sum(), term.endswith(STEM_MARK), -len(term), term
+        surprise = _surprise(unexplained[holders[term]].sum(), by_term[term].total - by_term[term].toxic, base_rate)
+        return -surprise, term.endswith(STEM_MARK), -len(term), term
 
-    chosen = [term for term in holders if ENGLISH.get(term) in (Symbol.INSULT, Symbol.SLIGHT)]
-    for term in chosen:
-        worth[holders[term]] *= _DISCOUNT
-    queue = [ranked(term) for term in holders if term not in ENGLISH]
+    for term in sorted(term for term in by_term if ENGLISH.get(term) in RUDENESS):
+        choose(term)
+    queue = [ranked(term) for term in by_term if term not in ENGLISH]
     heapify(queue)
-    while queue and queue[0][0] <= -_MIN_SUPPORT:
+    while queue and queue[0][0] <= -_MIN_SURPRISE:
         earlier = heappop(queue)
         term = earlier[-1]
         if ranked(term) != earlier:
             heappush(queue, ranked(term))
-        elif not any(_are_related(term, other) and np.isin(holders[term], holders[other]).all() for other in chosen):
-            chosen.append(term)
-            worth[holders[term]] *= _DISCOUNT
+        elif not any(_overlap(term, other) for other in chosen):
+            choose(term)
     return chosen
 
 
-def _are_related(term: str, other: str) -> bool:
-    shorter, longer = sorted((term.removesuffix(STEM_MARK), other.removesuffix(STEM_MARK)), key=len)
-    return longer.startswith(shorter)
+def _surprise(toxic: float, clean: int, base_rate: float) -> float:
+    """How much likelier these uses are at their own toxic share than at the base rate, as a logarithm."""
+    share = toxic / (toxic + clean) if toxic else 0.0
+    if share <= base_rate:
+        return 0.0
+    return toxic * math.log(share / base_rate) + (clean * math.log((1 - share) / (1 - base_rate)) if clean else 0.0)
+
+
+def _overlap(term: str, other: str) -> bool:
+    """Whether one of two terms is a stem of the other."""
+    pairs = ((term, other), (other, term))
+    return any(stem.endswith(STEM_MARK) and longer.startswith(stem[:-1]) for stem, longer in pairs)

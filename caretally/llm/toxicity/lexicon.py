@@ -6,7 +6,7 @@ from functools import cached_property
 
 import ahocorasick
 
-from caretally.llm.toxicity.grammar import Symbol, clause_weights
+from caretally.llm.toxicity.grammar import RUDENESS, Symbol, clause_weights
 
 # English words and marks by class. Labels add the insults of other languages.
 _ENGLISH = {
@@ -29,9 +29,8 @@ ENGLISH = {word: symbol for symbol, words in _ENGLISH.items() for word in words.
 
 # A term that ends in this mark is a stem: it stands for all words that start like it.
 STEM_MARK = "*"
-_STEM_LENGTHS = (5, 4)
+STEM_LENGTHS = range(8, 2, -1)
 _CONTRACTIONS = {"’": "'", "won't": "will not", "n't": " not", "'ll": " will", "'re": " are", "'s": " is"}
-_WORD = re.compile(r"[^\W\d_]+")
 _TOKEN = re.compile(r"[^\W\d_]+|[\"«»“”„,:!.;?]")
 
 
@@ -51,7 +50,7 @@ class Lexicon:
                 yield line[tokens[first].start() : tokens[last].end()], weight
 
     def _symbol(self, token: str) -> Symbol:
-        for term in terms_of_word(token):
+        for term in (token, *(token[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(token))):
             if term in self.classes:
                 return self.classes[term]
         return Symbol.WORD
@@ -68,18 +67,7 @@ class Lexicon:
     def _triggers(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for term, symbol in self.classes.items():
-            if symbol in (Symbol.INSULT, Symbol.SLIGHT, Symbol.HARM):
+            if symbol in RUDENESS or symbol is Symbol.HARM:
                 automaton.add_word(term.removesuffix(STEM_MARK))
         automaton.make_automaton()
         return automaton
-
-
-def terms_of_word(word: str) -> list[str]:
-    """The word itself and its stems, the most specific first."""
-    return [word, *(word[:length] + STEM_MARK for length in _STEM_LENGTHS if len(word) >= length)]
-
-
-def terms_of_text(text: str) -> set[str]:
-    """All words and stems of a text."""
-    words = set(_WORD.findall(text.lower()))
-    return words | {word[:length] + STEM_MARK for length in _STEM_LENGTHS for word in words if len(word) >= length}
