@@ -19,7 +19,7 @@ CODE_WORDS = frozenset(
 
 # Any value that is assigned to something, and any long run of the characters that keys are written in.
 _CANDIDATE = re.compile(
-    r"""[:=]>?[ \t]{0,3}["']?(?!//)([^\s"',;:=]{6,}+={0,2})"""
+    r"""(?:[:=]>?(?! ?Bearer )|Bearer )[ \t]{0,3}["']?(?!//)([^\s"',;:=]{6,}+={0,2})"""
     r"""|(?<![\w+/-])([A-Za-z0-9_+/-]{16,}+(?:={1,2}+(?![^\s,;.]))?)(?![\w=])"""
 )
 _CLASSES = dict.fromkeys(ascii_lowercase, 0) | dict.fromkeys(ascii_uppercase, 1) | dict.fromkeys(digits, 2)
@@ -27,6 +27,13 @@ _OTHER_CLASS = 3
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _NEIGHBOURS = 3
+# Kinds of neighbouring word. Each kind is also a feature, so the forest need not meet every word of it.
+_WORD_KINDS = {
+    "<credential>": "apikey auth bearer credential key pass passphrase passwd password pwd secret token",
+    "<digest>": "checksum commit digest etag hash id integrity md revision sha uuid",
+    "<fixture>": "docs example examples fixture fixtures mock sample spec test tests",
+}
+_KIND_OF_WORD = {word: kind for kind, words in _WORD_KINDS.items() for word in words.split()}
 
 
 def find_candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -51,8 +58,10 @@ def surroundings(value: str, before: str, after: str, path: str) -> list[str]:
     preceding = _WORD.findall(before.rpartition("\n")[2])[-_NEIGHBOURS:]
     following = _WORD.findall(after.partition("\n")[0])[:_NEIGHBOURS]
     groups = {"before": preceding, "after": following, "path": _WORD.findall(path)}
-    words = [f"{role}:{word.lower()}" for role, members in groups.items() for word in members]
-    return [*words, f"start:{value[:4]}", f"operator:{before.rstrip(' \t\"\'')[-1:] in (':', '=', '>')}"]
+    words = [(role, word.lower()) for role, members in groups.items() for word in members]
+    kinds = [(role, _KIND_OF_WORD[word]) for role, word in words if word in _KIND_OF_WORD]
+    is_assigned = before.rstrip(" \t\"'").endswith((":", "=", "=>"))
+    return [f"{role}:{word}" for role, word in (*words, *kinds, ("start", value[:4]), ("assigned", is_assigned))]
 
 
 def _covered(value: str, dictionary: Set[str]) -> int:
