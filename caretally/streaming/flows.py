@@ -21,6 +21,8 @@ _STATE_OPTIONS = {
     # All state partitions of an executor share one budget of native memory.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise each state partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _STARTING = threading.Lock()
 
