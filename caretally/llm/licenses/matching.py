@@ -23,10 +23,11 @@ _LEGAL_WORD = r"(?i)\b(?:licen[cs]|copyright|rights\b|permission|redistribut|war
 def best_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each ``file`` whose ``text`` has a passage close enough to a template."""
     index = _template_index(files.sparkSession, templates)
-    passages = files.select("file", F.posexplode(_passages(F.col("text"), F.col("is_license_file"))).alias("at", "text"))
+    passage = F.posexplode(_passages(F.col("text"), F.col("is_license_file")))
+    passages = files.select("file", passage.alias("at", "text"))
     counts = passages.select("file", "at", F.explode(_terms(F.col("text"))).alias("term")).groupBy("file", "at", "term")
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(_UNKNOWN_TERM_IDF))
-    terms = counts.count().join(F.broadcast(index), "term", "left").select("file", "at", "postings", weight.alias("own"))
+    terms = counts.count().join(F.broadcast(index), "term", "left").withColumn("own", weight)
 
     length = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("file", "at")))
     products = terms.repartition("file").withColumn("own", F.col("own") / length).select("*", F.inline("postings"))

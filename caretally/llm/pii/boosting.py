@@ -59,7 +59,8 @@ def _grow(features: np.ndarray, residuals: np.ndarray, weights: np.ndarray, dept
     if best is None:
         return float(_LEARNING_RATE * residual / (weight + _LEAF_PENALTY))
     is_low = features[:, best[0]] <= best[1]
-    return Split(*best, *(_grow(features[side], residuals[side], weights[side], depth - 1) for side in (is_low, ~is_low)))
+    branches = (_grow(features[side], residuals[side], weights[side], depth - 1) for side in (is_low, ~is_low))
+    return Split(*best, *branches)
 
 
 def _fit(residual, weight):

@@ -47,6 +47,10 @@ def _is_card_number(value: Column) -> Column:
     return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
 
 
+def _is_phone_number(value: Column) -> Column:
+    return F.length(digits_of(value)).between(9, 15)
+
+
 _DIGITS = tuple("0123456789")
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
@@ -60,7 +64,7 @@ GENERATORS = (
     ),
     Generator("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _DIGITS, check=_is_ip_address),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _DIGITS, check=_is_card_number),
-    Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", ("+",), check=lambda value: F.length(digits_of(value)).between(9, 15)),
+    Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", ("+",), check=_is_phone_number),
     Generator(
         "spelled_email",
         r"(?<![\w.-])[\w.-]++(?: at | ?[\[(]at[\])] ?)[\w-]++(?:(?: dot | ?[\[(]dot[\])] ?)[\w-]++)++",
@@ -106,7 +110,8 @@ GENERATORS = (
     ),
     Generator(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:Dear|Mr|Mrs|Ms|Dr|Patient) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}(?!\p{{L}})",
+        r"(?=\p{Lu})(?<!\p{L})(?!(?:Dear|Mr|Mrs|Ms|Dr|Patient) )"
+        rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}(?!\p{{L}})",
         (" ",),
         cue=r"mrs?\b|ms\b|dr\b|dear\b|name\b|patient\b|signed|regards|sincerely",
     ),

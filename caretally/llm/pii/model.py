@@ -30,11 +30,12 @@ def fit_span_model(examples: DataFrame, precision: float = 0.95, max_examples: i
     At most ``max_examples`` candidates are used, drawn by a hash. The trees see two thirds of the texts. The other
     third calibrates them and sets each kind's threshold as low as ``precision`` allows, but no lower than even odds.
     """
-    proposed = examples.select(F.xxhash64("text").alias("draw"), "spans", F.explode(candidates(whole_text())).alias("it"))
+    proposed = examples.withColumn("draw", F.xxhash64("text")).withColumn("it", F.explode(candidates(whole_text())))
     middle = (F.col("it.start") + F.col("it.end")) / 2
     is_personal = F.exists("spans", lambda span: (span["start"] < middle) & (middle < span["end"]))
     drawn = proposed.where(F.col("it.kind").isin(*MODELLED_KINDS)).orderBy("draw", "it").limit(max_examples)
-    rows = drawn.select("it.kind", features(F.col("it")), is_personal.eqNullSafe(True), F.col("draw") % 3 == 0).collect()
+    is_held_out = F.col("draw") % 3 == 0
+    rows = drawn.select("it.kind", features(F.col("it")), is_personal.eqNullSafe(True), is_held_out).collect()
     if not rows:
         raise ValueError("The examples hold no span that a generator proposes.")
     kinds, inputs, labels, held_out = map(np.array, zip(*rows, strict=True))

@@ -87,7 +87,8 @@ def scan_for_secrets(docs: DataFrame, model: SecretModel, threshold: float = 0.5
     proposed = texts.mapInArrow(propose, from_arrow_schema(_FINDING))
     probability = vector_to_array("probability")[1]
     judged = model.forest.transform(_with_vector(_described(proposed, model.dictionary)))
-    return judged.select(*_FINDING.names, probability.alias("probability"), (probability >= threshold).alias("is_secret"))
+    verdict = probability.alias("probability"), (probability >= threshold).alias("is_secret")
+    return judged.select(*_FINDING.names, *verdict)
 
 
 def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:

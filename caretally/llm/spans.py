@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
 _MARK, _STAND_IN = "\x01", "\x02"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -49,7 +49,8 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(table, join_plan
         "dual/LICENSE-GPL": (GPL, "GPL-3.0", None),
         "dual/f.py": ("code", "GPL-3.0", "dual/LICENSE-GPL"),
     }
-    assert licenses_of(table, [(path, case[0]) for path, case in files.items()]) == [case[1:] for case in files.values()]
+    found = licenses_of(table, [(path, case[0]) for path, case in files.items()])
+    assert found == [case[1:] for case in files.values()]
 
 
 def test_odd_rows_and_a_licence_at_the_root(table):

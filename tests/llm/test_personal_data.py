@@ -56,7 +56,7 @@ def test_context_decides_what_the_model_adds(table, model):
         "Your order 202-555-0147 has left": "Your order 202-555-0147 has left",
         "Dear Robin Vale, born 1 May 1980": "Dear [NAME], born [BIRTH_DATE]",
         "The Grand Canyon guide, published 1 May 1980": "The Grand Canyon guide, published 1 May 1980",
-        "﻿+1 (202) 555-0147﻿ and 10.0.0.1@example.org": "﻿[PHONE]﻿ and [EMAIL]",
+        "\ufeff+1 (202) 555-0147\ufeff and 10.0.0.1@example.org": "\ufeff[PHONE]\ufeff and [EMAIL]",
     }
     found = find_personal_data(table(enumerate(cases)), model).collect()
     assert [row.redacted for row in found] == list(cases.values())
@@ -66,13 +66,15 @@ def test_context_decides_what_the_model_adds(table, model):
 def test_held_out_examples_are_redacted_precisely(spark, model):
     examples = starter_examples(spark, per_case=20, seed=1).collect()
     docs = spark.createDataFrame([(n, row.text) for n, row in enumerate(examples)], "doc_id long, text string")
-    outcomes = [(bool(row.spans), bool(examples[row.doc_id].spans)) for row in find_personal_data(docs, model).collect()]
+    found = find_personal_data(docs, model).collect()
+    outcomes = [(bool(row.spans), bool(examples[row.doc_id].spans)) for row in found]
     right = outcomes.count((True, True))
     assert outcomes.count((True, False)) <= 0.05 * right and outcomes.count((False, True)) <= 0.05 * right
 
 
 def test_odd_rows_and_very_long_runs(table, model):
-    rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c"), (4, "1 " * 100_000), (5, "a@b.c " * 20_000)]
+    rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c")]
+    rows += [(4, "1 " * 100_000), (5, "a@b.c " * 20_000)]
     rows.append((6, "x" * 300_000 + " @ 7" + "7" * 300_000 + " q@" + "r." * 50_000 + "s"))
     found = find_personal_data(table(rows), model).select("doc_id", F.size("spans"), F.length("redacted")).collect()
     assert [row[:2] for row in found] == [(1, 0), (2, 0), (None, 1), (3, 1), (3, 1), (4, 0), (5, 20_000), (6, 1)]

@@ -42,7 +42,7 @@ def test_the_same_value_is_judged_by_its_neighbours_and_its_path(table, model):
 
 def test_held_out_findings_are_judged_accurately(spark, model):
     held_out = starter_findings(spark, CODE_WORDS, per_case=40, seed=1)
-    docs = held_out.select(F.col("is_secret").alias("doc_id"), "path", F.concat("before", "value", "after").alias("text"))
+    docs = held_out.withColumns({"doc_id": F.col("is_secret"), "text": F.concat("before", "value", "after")})
     flagged = dict(scan_for_secrets(docs, model).where("is_secret").groupBy("doc_id").count().collect())
     assert flagged[1] >= 0.95 * held_out.where("is_secret").count() and flagged.get(0, 0) <= 0.05 * flagged[1]
 

@@ -22,7 +22,7 @@ BYTES, WORDS = Vocabulary(BYTES_FILE), Vocabulary(WORDS_FILE)
 
 FRAGMENTS = [
     *"a aa the ing ll re ' 's <|endoftext|> <| é É ß à 1 23 . , ! = 中 😀 Привет Σ İ international".split(),
-    *(" ", "  ", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", " ", "́", "̸", "\0"),
+    *(" ", "  ", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", " ", "\u0301", "\u0338", "\0"),
 ]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join), min_size=1, max_size=8)
 ODD_ROWS = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "ab" * 30_000 + " word" * 50_000)]
@@ -119,4 +119,5 @@ def test_packed_pieces_restore_every_document_with_little_padding(table):
 
 def test_repeated_rows_are_packed_twice_and_an_empty_table_gives_nothing(table):
     assert pack_documents(table([(3, "twice")] * 2), WORDS_FILE, 8, 1).count() == 2
-    assert pack_documents(table([]), WORDS_FILE, 8, 1).count() == count_prefix_tokens(table([]), BYTES_FILE).count() == 0
+    assert pack_documents(table([]), WORDS_FILE, 8, 1).count() == 0
+    assert count_prefix_tokens(table([]), BYTES_FILE).count() == 0

@@ -28,8 +28,9 @@ def test_the_longest_fitting_rule_decides_and_the_list_does_the_rest(table):
 
 
 def test_spellings_of_a_url_share_one_canonical_form(table):
-    urls = ["http://a.org/x?b=2&a=1", "https://user@WWW.A.org.:443//x/?a=1&utm_medium=m&&b=2#top", "x://a.org./x?a=1&b=2"]
-    assert table(zip(urls), "url string").select(canonical_url(F.col("url"))).distinct().collect() == [("a.org/x?a=1&b=2",)]
+    urls = ["http://a.org/x?b=2&a=1", "https://user@WWW.A.org.:443//x/?a=1&utm_medium=m&&b=2#top"]
+    forms = table(zip([*urls, "x://a.org./x?a=1&b=2"]), "url string").select(canonical_url(F.col("url")))
+    assert forms.distinct().collect() == [("a.org/x?a=1&b=2",)]
 
 
 def test_a_saturated_filter_and_a_hot_url_change_no_verdict(table, join_plan):
