@@ -22,17 +22,14 @@ _SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 32
 
 
-def stored(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute a table once, and say whether it is small enough to broadcast."""
-    table = materialize_as_table(table)
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return table, size <= _option(table, BROADCAST_BYTES)
+def stored(table: DataFrame) -> DataFrame:
+    """Compute a table once. If it turns out small it is a single partition, which later steps need not shuffle."""
+    return _measured(table)[0]
 
 
 def sized(table: DataFrame) -> DataFrame:
-    """Compute a table once, and mark it for broadcast if it is small enough."""
-    table, is_small = stored(table)
+    """As ``stored``, and a small table is also marked for broadcast."""
+    table, is_small = _measured(table)
     return F.broadcast(table) if is_small else table
 
 
@@ -41,7 +38,7 @@ def without(rows: DataFrame, unwanted: DataFrame, reused: bool = False) -> DataF
 
     A result that is ``reused`` is stored if it takes a shuffle, so that the shuffle happens once.
     """
-    others, is_small = stored(unwanted)
+    others, is_small = _measured(unwanted)
     equal = reduce(and_, (rows[name].eqNullSafe(others[name]) for name in others.columns))
     remaining = rows.join(F.broadcast(others) if is_small else others, equal, "left_anti")
     return materialize_as_table(remaining) if reused and not is_small else remaining
@@ -53,7 +50,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Se
     ``how`` is ``inner`` or ``left``. The rows of a much used key are dealt over several tasks by their
     ``spread_by`` columns, and the table's row is copied to each of them.
     """
-    table, is_small = stored(table)
+    table, is_small = _measured(table)
     if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
     salts = F.ceil(F.col("uses") / _option(table, ROWS_PER_SALT))
@@ -65,6 +62,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Se
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    table = materialize_as_table(table)
+    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _option(table, BROADCAST_BYTES)
+    return table.coalesce(1) if is_small else table, is_small
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType | ArrayType | StructType):
         return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + 8

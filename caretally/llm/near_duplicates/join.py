@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.joins import lookup, sized, without
+from caretally.llm.joins import lookup, sized, stored, without
 from caretally.llm.near_duplicates.lists import probed_lists
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.near_duplicates.tiles import TILE_SHINGLES, deal_into_tiles, verified_links
@@ -51,7 +51,7 @@ def _followers(texts: DataFrame, similarity: Similarity, tile_shingles: int) ->
     """The ``doc_id`` and ``component_id`` of all documents that are linked to a smaller id."""
     distinct, copies = _set_copies_aside(texts.where(F.isnotnull("doc_id") & F.col("text").rlike(r"[^\x20\x09-\x0D]")))
     links = copies.unionByName(_spanning_links(distinct, similarity, tile_shingles))
-    labelled = materialize_as_table(connected_components(links))
+    labelled = stored(connected_components(stored(links)))
     smallest = labelled.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("uses"))
     grouped = lookup(labelled, smallest, ["component"], ["node"], "inner")
     return grouped.where(F.col("node") != F.col("component_id")).select(F.col("node").alias("doc_id"), "component_id")
@@ -60,7 +60,7 @@ def _followers(texts: DataFrame, similarity: Similarity, tile_shingles: int) ->
 def _set_copies_aside(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One document for each text, and a link to it from each of the others."""
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    prints = materialize_as_table(digested.select("doc_id", "digest"))
+    prints = stored(digested.select("doc_id", "digest"))
     originals = prints.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("uses"))
     copies = lookup(prints, originals.where(F.col("uses") > 1), ["digest"], ["doc_id"], "inner")
     copies = copies.where(F.col("doc_id") != F.col("original"))
@@ -95,7 +95,7 @@ def _across_components(entries: DataFrame, placed: DataFrame, tile_shingles: int
     A component that fills half a tile or more gets tiles of its own, which its members need not visit.
     """
     probes = entries.where("probes").select("key", "doc_id")
-    probers = materialize_as_table(probes.select("doc_id").distinct().join(placed, "doc_id"))
+    probers = stored(probes.select("doc_id").distinct().join(placed, "doc_id"))
     components = probers.groupBy("component").agg(F.count("*").alias("uses"), F.sum("size").alias("shingles"))
     large = components.where(F.col("shingles") * 2 >= tile_shingles)
     probers = lookup(probers, large, ["component"], ["doc_id"], "left")

@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.llm.joins import lookup
+from caretally.llm.joins import lookup, stored
 from caretally.llm.near_duplicates.signatures import Signatures, signatures_of
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.workers import text_slices, utf8_texts
-from caretally.runtime import materialize_as_table
 
 # The two lowest bits of a key are given over to saying whether its row is indexed and whether it probes.
 _INDEXED, _PROBING, _ROLE_BITS = 1, 2, 2
@@ -31,16 +30,16 @@ def probed_lists(texts: DataFrame, similarity: Similarity, levels: int) -> DataF
     An entry has the list's ``key``, the ``doc_id`` and ``size`` of a set, and whether it ``probes`` the list and is
     ``indexed`` in it. The list's ``anchor`` is its entry that has most in common with other documents.
     """
-    lengths = materialize_as_table(_shared_list_lengths(texts, similarity, levels))
+    lengths = stored(_shared_list_lengths(texts, similarity, levels))
     postings = lookup(_postings_among(lengths, texts, similarity, levels), lengths, ["key"], ["doc_id"], "inner")
-    entries = materialize_as_table(_allocate(postings, levels))
+    entries = stored(_allocate(postings, levels))
     lists = entries.groupBy("key").agg(
         F.count("*").alias("uses"),
         F.max(F.struct("centrality", "doc_id")).alias("anchor"),
         F.bool_or("probes").alias("probed"),
     )
     probed = lookup(entries, lists.where("probed"), ["key"], ["doc_id"], "inner")
-    return materialize_as_table(probed.select("key", "doc_id", "size", "probes", "indexed", "anchor"))
+    return stored(probed.select("key", "doc_id", "size", "probes", "indexed", "anchor"))
 
 
 def _signatures(batch: pa.RecordBatch, similarity: Similarity, levels: int) -> Iterator[tuple[int, int, Signatures]]:

@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.joins import lookup
+from caretally.llm.joins import lookup, stored
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.workers import utf8_texts
-from caretally.runtime import materialize_as_table
 
 TILE_SHINGLES = 500_000
 # Each document weighs this much more, which bounds the number of short ones in a tile.
@@ -44,10 +43,10 @@ def verified_links(held: DataFrame, visitors: DataFrame, texts: DataFrame, simil
     roles = held.select("tile", "doc_id", F.lit(True).alias("held")).unionByName(
         visitors.select("tile", "doc_id", F.lit(False).alias("held"))
     )
-    members = roles.groupBy("tile", "doc_id").agg(F.max("held").alias("held"))
+    members = roles.repartition("doc_id").groupBy("tile", "doc_id").agg(F.max("held").alias("held"))
     members = members.join(texts.select("doc_id", "text"), "doc_id")
     ordered = members.repartition("tile").sortWithinPartitions("tile", F.desc("held"), "doc_id")
-    return materialize_as_table(ordered.mapInArrow(link_tiles, "a long, b long"))
+    return stored(ordered.mapInArrow(link_tiles, "a long, b long"))
 
 
 class Tile:
