@@ -18,7 +18,7 @@ from caretally.llm.joins import lookup, sized, stored, without
 from caretally.llm.near_duplicates.lists import probed_lists
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.near_duplicates.tiles import TILE_SHINGLES, deal_into_tiles, verified_links
-from caretally.llm.workers import texts_for_python, utf8_texts
+from caretally.llm.workers import text_slices, texts_for_python
 from caretally.operators.components import connected_components, with_component
 from caretally.runtime import materialize_as_table, task_count
 
@@ -34,7 +34,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity, tile_shingles:
 
     @F.arrow_udf("long")
     def shingle_count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(similarity.hashed_shingles(text)) for text in utf8_texts(texts)], pa.int64())
+        parts = text_slices([pa.record_batch({"text": texts})])
+        return pa.array([len(one) for part in parts for one in similarity.hashed_shingles(part["text"])], pa.int64())
 
     texts = texts_for_python(docs)
     counted = texts.select("doc_id", shingle_count("text").alias("n_shingles"))
@@ -80,12 +81,12 @@ def _spanning_links(texts: DataFrame, similarity: Similarity, tile_shingles: int
     spans_components = F.min("component") < F.max("component")
     lists = entries.groupBy("key").agg(F.count("*").alias("uses"), spans_components.alias("open"))
     unsettled = lookup(entries, lists.where("open"), ["key"], ["doc_id"], "inner").select("doc_id").distinct()
-    # Signatures outweigh their texts many times over, so these are dealt to tasks in full number.
-    texts = texts.join(unsettled, "doc_id", "left_semi").repartition(task_count(texts.sparkSession), "doc_id")
-    texts = materialize_as_table(texts)
+    texts = materialize_as_table(texts.join(sized(unsettled), "doc_id", "left_semi"))
     if texts.isEmpty():
         return links
-    held, visitors = _across_components(probed_lists(texts, similarity, levels=2), placed, tile_shingles)
+    # These signatures outweigh their texts many times over, so the texts are dealt to all tasks.
+    entries = probed_lists(texts.repartition(task_count(texts.sparkSession), "doc_id"), similarity, levels=2)
+    held, visitors = _across_components(entries, placed, tile_shingles)
     return links.unionByName(verified_links(held, visitors, texts, similarity))
 
 

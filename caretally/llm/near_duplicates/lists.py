@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caretally.llm.joins import lookup, stored
 from caretally.llm.near_duplicates.signatures import Signatures, signatures_of
 from caretally.llm.near_duplicates.similarity import Similarity
-from caretally.llm.workers import text_slices, utf8_texts
+from caretally.llm.workers import text_slices
 
 # The two lowest bits of a key are given over to saying whether its row is indexed and whether it probes.
 _INDEXED, _PROBING, _ROLE_BITS = 1, 2, 2
@@ -43,8 +43,7 @@ def probed_lists(texts: DataFrame, similarity: Similarity, levels: int) -> DataF
 
 
 def _signatures(batch: pa.RecordBatch, similarity: Similarity, levels: int) -> Iterator[tuple[int, int, Signatures]]:
-    for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_texts(batch["text"]), strict=True):
-        shingles = similarity.hashed_shingles(text)
+    for doc_id, shingles in zip(batch["doc_id"].to_pylist(), similarity.hashed_shingles(batch["text"]), strict=True):
         for signatures in signatures_of(shingles, similarity, levels):
             yield doc_id, len(shingles), signatures
 

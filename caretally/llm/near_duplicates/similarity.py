@@ -1,11 +1,17 @@
 """What makes two texts near copies."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from caretally.llm.workers import Runs, bytes_of
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LONG_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -28,15 +34,19 @@ class Similarity:
         words = text.lower().split()
         return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words)))), strict=False))
 
-    def hashed_shingles(self, text: bytes) -> np.ndarray:
-        """The distinct 64-bit hashes of the shingles, ascending."""
-        words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-        width = min(self.shingle_words, len(words))
-        hashes = words[: len(words) - width + 1]
-        for step in range(1, width):
-            hashes = (hashes ^ hashes >> 32) * _ODD_MULTIPLIER + words[step : step + len(hashes)]
-        hashes = np.sort(hashes)
-        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+    def hashed_shingles(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each text, the distinct 64-bit hashes of its shingles, ascending."""
+        words, offsets = _hashed_words(texts)
+        by_width = [words[:0], words]
+        for step in range(1, self.shingle_words):
+            by_width.append(_mixed(by_width[-1][:-1]) + words[step:])
+        sets = []
+        for first, end in pairwise(offsets.tolist()):
+            width = min(self.shingle_words, end - first)
+            hashes = np.sort(by_width[width][first : end - width + 1])
+            is_repeat = hashes[1:] == hashes[:-1]
+            sets.append(hashes[np.append(True, ~is_repeat)] if is_repeat.any() else hashes)
+        return sets
 
     def links(self, total_size, distance):
         """Whether two sets link, given the sum of their sizes and the number of shingles that only one has."""
@@ -45,3 +55,27 @@ class Similarity:
     def max_distance(self, total_size):
         """The most shingles that only one of two linked sets can have, given the sum of their sizes."""
         return total_size * (100 - self.min_percent) // (100 + self.min_percent)
+
+
+def _hashed_words(texts: pa.Array) -> Runs:
+    """The hashes of all words end to end, and the offsets that part the texts. All advance eight bytes at a time."""
+    content, offsets = bytes_of(pc.ascii_lower(texts))
+    is_space = np.concatenate([[True], (content == ord(" ")) | (content - ord("\t") <= ord("\r") - ord("\t")), [True]])
+    is_edge = is_space[:-1] != is_space[1:]
+    is_edge[offsets] = True
+    starts = np.flatnonzero(is_edge & ~is_space[1:])
+    sizes = np.flatnonzero(is_edge & ~is_space[:-1]) - starts
+
+    eight_bytes_from = np.ndarray(len(content), "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
+    hashes, unfinished = _mixed(sizes.view(np.uint64)), slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        surplus_bits = (np.maximum(done + 8 - sizes[unfinished], 0) * 8).view(np.uint64)
+        block = eight_bytes_from[starts[unfinished] + done] << surplus_bits
+        hashes[unfinished] = _mixed(_mixed(hashes[unfinished] ^ block))
+        unfinished = np.flatnonzero(sizes > done + 8)
+    hashes[unfinished] = [xxh3_64_intdigest(content[starts[word] :][: sizes[word]]) for word in unfinished]
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> 32) * _ODD_MULTIPLIER

@@ -5,8 +5,9 @@ links to connect what is connected.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,26 @@ from pyspark.sql import functions as F
 
 from caretally.llm.joins import lookup, stored
 from caretally.llm.near_duplicates.similarity import Similarity
-from caretally.llm.workers import utf8_texts
+from caretally.llm.workers import text_slices
 
 TILE_SHINGLES = 500_000
 # Each document weighs this much more, which bounds the number of short ones in a tile.
 _DOCUMENT_WEIGHT = 200
 _LINKS_PER_BATCH = 10_000
 
-Document = tuple[int, bytes]
+
+class Document(NamedTuple):
+    """A text with its hashed shingles."""
+
+    doc_id: int
+    text: bytes
+    hashes: np.ndarray
+
+
+def documents_of(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Document]:
+    """The rows of a batch of ``doc_id`` and ``text``."""
+    texts = batch["text"].cast(pa.large_binary()).to_pylist()
+    return map(Document, batch["doc_id"].to_pylist(), texts, similarity.hashed_shingles(batch["text"]))
 
 
 def deal_into_tiles(docs: DataFrame, group: Sequence[str], tile_shingles: int) -> DataFrame:
@@ -37,7 +50,7 @@ def verified_links(held: DataFrame, visitors: DataFrame, texts: DataFrame, simil
     """Links ``a`` to ``b`` that connect each held document with its partners among its tile's held and visitors."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for links in batched(_links_by_tile(_rows(batches), similarity), _LINKS_PER_BATCH):
+        for links in batched(_links_by_tile(batches, similarity), _LINKS_PER_BATCH):
             yield pa.record_batch(list(zip(*links, strict=True)), ["a", "b"])
 
     roles = held.select("tile", "doc_id", F.lit(True).alias("held")).unionByName(
@@ -58,7 +71,7 @@ class Tile:
 
     def __init__(self, documents: Sequence[Document], similarity: Similarity):
         self._documents, self._similarity = documents, similarity
-        sets = [similarity.hashed_shingles(text) for _, text in documents]
+        sets = [document.hashes for document in documents]
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         self._core = shingles[2 * counts > len(sets)]
         self._deviations = [np.setxor1d(one, self._core, assume_unique=True) for one in sets]
@@ -79,8 +92,7 @@ class Tile:
     def links_with(self, visitors: Iterable[Document]) -> Iterator[tuple[int, int]]:
         """One link from each visitor to each of the tile's components in which it has a partner."""
         for visitor in visitors:
-            shingles = self._similarity.hashed_shingles(visitor[1])
-            near = self._near(len(shingles), np.setxor1d(shingles, self._core, assume_unique=True))
+            near = self._near(len(visitor.hashes), np.setxor1d(visitor.hashes, self._core, assume_unique=True))
             yield from self._connect(visitor, near, None)
 
     def _near(self, size: int, deviation: np.ndarray) -> np.ndarray:
@@ -95,25 +107,23 @@ class Tile:
         """Hashes only propose a link; it is made once the shingles themselves bear it out."""
         shingles = None
         while len(near := near[self._components[near] != component]):
-            (partner_id, partner_text), joined = self._documents[near[0]], self._components[near[0]]
+            (partner_id, partner_text, _), joined = self._documents[near[0]], self._components[near[0]]
             near = near[1:]
-            shingles = shingles or self._similarity.shingles(document[1])
+            shingles = shingles or self._similarity.shingles(document.text)
             partner = self._similarity.shingles(partner_text)
             if self._similarity.links(len(shingles) + len(partner), len(shingles ^ partner)):
                 component = joined if component is None else component
                 self._components[self._components == joined] = component
-                yield document[0], partner_id
+                yield document.doc_id, partner_id
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, int, bytes]]:
-    for batch in batches:
-        keys = (batch[name].to_pylist() for name in ("tile", "held", "doc_id"))
-        yield from zip(*keys, utf8_texts(batch["text"]), strict=True)
-
-
-def _links_by_tile(rows: Iterator[tuple[int, bool, int, bytes]], similarity: Similarity) -> Iterator[tuple[int, int]]:
+def _links_by_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    rows = chain.from_iterable(
+        zip(batch["tile"].to_pylist(), batch["held"].to_pylist(), documents_of(batch, similarity), strict=True)
+        for batch in text_slices(batches)
+    )
     for (_, is_held), members in groupby(rows, itemgetter(0, 1)):
-        documents = (row[2:] for row in members)
+        documents = map(itemgetter(2), members)
         if is_held:
             tile = Tile(list(documents), similarity)
             yield from tile.inner_links()

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-Runs = tuple[np.ndarray, np.ndarray]
+from caretally.llm.workers import Runs, bytes_of
 
 # One short word of Latin or Cyrillic letters, which every version of Unicode classifies and lower-cases alike.
 _PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-įĹ-ſЀ-џ]{1,40}$"
@@ -56,14 +56,6 @@ def lies_within_chunks(added_token: dict) -> bool:
     return not looks_around and content.split() == [content] and len(_cut(pa.array([content]))[0]) == 1
 
 
-def bytes_of(texts: pa.Array) -> Runs:
-    """The UTF-8 bytes of all texts end to end, and the offsets that part them."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
-    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All chunks, and where each text's chunks begin among them.
 

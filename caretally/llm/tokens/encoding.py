@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from caretally.llm.tokens.chunks import Runs, by_distinct_chunk, bytes_of
+from caretally.llm.tokens.chunks import by_distinct_chunk
 from caretally.llm.tokens.vocabulary import Vocabulary
+from caretally.llm.workers import Runs, bytes_of
 
 # The library's results are large objects, so only so many exist at once.
 _TEXTS_PER_CALL = 256

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -17,6 +17,8 @@ from caretally.filesystem import Folder
 from caretally.llm.tables import texts_of
 from caretally.runtime import scratch_folder
 
+Runs = tuple[np.ndarray, np.ndarray]
+
 # Working arrays take some tens of bytes per byte of text.
 SLICE_BYTES = 4 << 20
 _ROW_BYTES = 64
@@ -47,7 +49,7 @@ def texts_for_python(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end with the row which brings them to ``SLICE_BYTES``."""
     held, room = [], SLICE_BYTES
     for batch in batches:
@@ -61,9 +63,12 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
-    """The texts' bytes, one text at a time."""
-    return (text.as_py() for text in texts.cast(pa.large_binary()))
+def bytes_of(texts: pa.Array) -> Runs:
+    """The UTF-8 bytes of all texts end to end, and the offsets that part them."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -2,13 +2,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caretally.llm.near_duplicates import join
 from caretally.llm.near_duplicates.signatures import signatures_of
 from caretally.llm.near_duplicates.similarity import Similarity
-from caretally.llm.near_duplicates.tiles import Tile
+from caretally.llm.near_duplicates.tiles import Tile, documents_of
 
 
 def brute_force(rows, width, percent):
@@ -50,9 +51,9 @@ def test_components_agree_with_brute_force_across_many_small_tiles(table, join_p
 @settings(max_examples=300, deadline=None)
 @given(st.integers(1, 90), st.integers(0, 9), st.integers(0, 9), st.sampled_from([50, 80, 90, 100]), st.randoms())
 def test_no_allocation_can_miss_a_partner(shared, own, other, percent, chance):
-    similarity, words = Similarity(1, percent), [b"%d" % n for n in chance.sample(range(10**6), 110)]
+    similarity, words = Similarity(1, percent), [str(n) for n in chance.sample(range(10**6), 110)]
     texts = sorted((words[: shared + own], words[:shared] + words[100 : 100 + other]), key=len)
-    smaller, larger = (similarity.hashed_shingles(b" ".join(text)) for text in texts)
+    smaller, larger = similarity.hashed_shingles(pa.array(map(" ".join, texts)))
     for levels in (1, 2) if 100 * shared >= percent * (shared + own + other) else ():
         index = np.concatenate([group.key for group in signatures_of(smaller, similarity, levels) if group.indexed])
         finding = {
@@ -65,11 +66,22 @@ def test_no_allocation_can_miss_a_partner(shared, own, other, percent, chance):
         assert len(finding) > min(finding)[0]
 
 
+@given(st.lists(st.text("aAbÉ \t\x0b\x1c\0", max_size=12).map(lambda text: text.replace("b", "b" * 15)), min_size=1))
+def test_hashed_shingles_overlap_as_the_shingles_do(texts):
+    similarity = Similarity(2, 80)
+    plain = [similarity.shingles(text.encode()) for text in texts]
+    hashed = [set(hashes) for hashes in similarity.hashed_shingles(pa.array(texts))]
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+
+
 def test_a_tile_gives_a_spanning_forest_and_not_all_pairs():
+    def documents(texts):
+        return list(documents_of(pa.record_batch({"doc_id": range(len(texts)), "text": texts}), Similarity()))
+
     base = " ".join(f"w{n}" for n in range(100))
-    tile = Tile([(n, f"{base} x{n}".encode()) for n in range(200)], Similarity())
+    tile = Tile(documents([f"{base} x{n}" for n in range(200)]), Similarity())
     assert len(list(tile.inner_links())) == 199
-    assert len(list(tile.links_with([(900, base.encode()), (901, b"something else")]))) == 1
+    assert len(list(tile.links_with(documents([base, "something else"])))) == 1
 
 
 def test_odd_rows_and_ties(table):
