@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caretally.llm.joins import lookup, sized, stored, without
 from caretally.llm.near_duplicates.lists import probed_lists
 from caretally.llm.near_duplicates.similarity import Similarity
-from caretally.llm.near_duplicates.tiles import TILE_SHINGLES, deal_into_tiles, verified_links
+from caretally.llm.near_duplicates.tiles import TILE_SHINGLES, deal_into_tiles, split_by_visitors, verified_links
 from caretally.llm.workers import text_slices, texts_for_python
 from caretally.operators.components import connected_components, with_component
 from caretally.runtime import materialize_as_table, task_count
@@ -86,7 +86,7 @@ def _spanning_links(texts: DataFrame, similarity: Similarity, tile_shingles: int
         return links
     # These signatures outweigh their texts many times over, so the texts are dealt to all tasks.
     entries = probed_lists(texts.repartition(task_count(texts.sparkSession), "doc_id"), similarity, levels=2)
-    held, visitors = _across_components(entries, placed, tile_shingles)
+    held, visitors = split_by_visitors(*_across_components(entries, placed, tile_shingles), tile_shingles)
     return links.unionByName(verified_links(held, visitors, texts, similarity))
 
 

@@ -1,6 +1,6 @@
 """Verifying candidates in tiles, so that a text travels once per tile and pairs are never written out.
 
-A tile holds a bounded number of documents in memory, and any number of visitors pass by it. It gives just enough
+A tile holds a bounded number of documents in memory, and a bounded number of visitors pass by it. It gives just enough
 links to connect what is connected.
 """
 
@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.joins import lookup, stored
+from caretally.llm.joins import lookup, sized, stored
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.workers import text_slices
 
 TILE_SHINGLES = 500_000
 # Each document weighs this much more, which bounds the number of short ones in a tile.
 _DOCUMENT_WEIGHT = 200
+# Visitors are not kept in memory, so a tile takes this many times more of them than it holds.
+_VISITOR_FACTOR = 4
 _LINKS_PER_BATCH = 10_000
 
 
@@ -46,6 +48,15 @@ def deal_into_tiles(docs: DataFrame, group: Sequence[str], tile_shingles: int) -
     return lookup(docs, groups, group, ["doc_id"], "inner").select(*docs.columns, tile.alias("tile"))
 
 
+def split_by_visitors(held: DataFrame, visitors: DataFrame, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Copy each tile that has too many visitors, and share them among its copies."""
+    visitors = stored(visitors.select(F.col("tile").alias("original"), "doc_id", "size").distinct())
+    visitors = deal_into_tiles(visitors, ["original"], _VISITOR_FACTOR * tile_shingles)
+    copies = sized(visitors.select("original", "tile").distinct())
+    copied = held.withColumnRenamed("tile", "original").join(copies, "original", "left")
+    return copied.withColumn("tile", F.coalesce("tile", "original")), visitors
+
+
 def verified_links(held: DataFrame, visitors: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a`` to ``b`` that connect each held document with its partners among its tile's held and visitors."""
 
