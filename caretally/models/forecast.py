@@ -1,6 +1,7 @@
 """A forecast of next week's check-ups."""
 
-from datetime import date, timedelta
+import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from caretally.functions.dates import days_from_to, week_start
 from caretally.functions.predicates import of_organisation
 from caretally.plans.checkups.records import completed_checkups
 from caretally.run import Run
+from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table
 
@@ -16,19 +18,22 @@ VOLUME_FORECAST = Table("checkup_volume_forecast")
 
 # A past day is pulled back to within this many Poisson standard deviations of its weekday's median.
 _OUTLIER_DEVIATIONS = 2
+_FULL_WEIGHT = 1_000_000
 
 
-def forecast_week(counts: DataFrame, monday: date, history_weeks: int) -> DataFrame:
-    """Forecast the week from ``monday`` on from the ``count`` per ``unit`` and ``closed_date``.
+def forecast_week(counts: DataFrame, monday: date, half_life_weeks: float) -> DataFrame:
+    """Forecast the week from ``monday`` on from the ``count`` per ``unit`` and ``closed_date``, read twice.
 
     A unit's day is its average daily volume times the organisation's factor for that weekday. Pooling the
     factor over units, after days of bulk closing and outages are trimmed, is what makes this steadier than
-    repeating last week. Weeks in which no unit closed anything are taken for missing data, not for zeros.
-    All windows run over one row per unit and day.
+    repeating last week. All windows run over one row per unit and day.
     """
-    first, last = F.lit(monday - timedelta(weeks=history_weeks)), F.lit(monday + timedelta(days=6))
     is_past = F.col("closed_date") < monday
     weekday = F.weekday("closed_date")
+    weekly = counts.where(is_past).groupBy(F.datediff(F.lit(monday), week_start("closed_date"))).sum("count")
+    weights = _week_weights(dict(weekly.collect()), half_life_weeks) | {0: 0}
+    weeks = F.arrays_zip(F.lit(list(weights)).alias("days_back"), F.lit(list(weights.values())).alias("weight"))
+    first = F.date_sub(F.lit(monday), "days_back")
 
     def count_on(day: Column) -> Column:
         return F.coalesce(F.try_element_at("by_day", day), F.lit(0))
@@ -37,35 +42,48 @@ def forecast_week(counts: DataFrame, monday: date, history_weeks: int) -> DataFr
         counts.groupBy("unit")
         .agg(F.map_from_entries(F.collect_list(F.struct("closed_date", "count"))).alias("by_day"))
         .where(F.array_min(F.map_keys("by_day")) < monday)
-        .withColumn("closed_date", F.explode(days_from_to(first, last)))
+        .select("*", F.inline(weeks))
+        .withColumn("closed_date", F.explode(days_from_to(first, F.date_add(first, 6))))
         .withColumns({"actual": count_on(F.col("closed_date")), "baseline": count_on(F.date_sub("closed_date", 7))})
         .drop("by_day")
     )
-    week_has_data = F.sum("actual").over(Window.partitionBy(week_start("closed_date"))) > 0
-    usual = F.median("seen").over(Window.partitionBy("unit", weekday))
+    usual = F.percentile("seen", 0.5, F.col("weight")).over(Window.partitionBy("unit", weekday))
     margin = _OUTLIER_DEVIATIONS * F.sqrt(F.greatest(usual, F.lit(1.0)))
     trimmed = F.when(F.isnotnull("seen"), F.least(F.greatest("seen", usual - margin), usual + margin))
 
     def mean_per(*keys: Column | str) -> Column:
-        return F.avg("trimmed").over(Window.partitionBy(*keys)).cast("double")
+        days = Window.partitionBy(*keys)
+        total = F.sum(F.col("trimmed") * F.col("weight")).over(days)
+        return F.try_divide(total.cast("double"), F.sum("weight").over(days))
 
     forecast = F.coalesce(mean_per("unit") * F.try_divide(mean_per(weekday), mean_per()), F.lit(0.0))
     return (
-        every_day.withColumn("seen", F.when(is_past & week_has_data, F.col("actual")))
+        every_day.withColumn("seen", F.when(is_past, F.col("actual")))
         .withColumn("trimmed", trimmed.cast("decimal(24, 6)"))
         .select("unit", "closed_date", "actual", "baseline", forecast.alias("forecast"))
         .where(~is_past)
     )
 
 
+def _week_weights(totals: dict[int, int], half_life_weeks: float) -> dict[int, int]:
+    """A whole-number weight for each past week, from its total; both by the days that the week lies back.
+
+    Weeks fade with age. One with under half the usual volume is mostly missing data, and counts that much less.
+    """
+    fading = {back: 0.5 ** ((back - min(totals)) / 7 / half_life_weeks) for back in totals}
+    usual = max((total * fading[back] for back, total in totals.items()), default=0)
+    return {back: math.ceil(_FULL_WEIGHT * fading[back] * min(2 * total / usual, 1)) for back, total in totals.items()}
+
+
 def checkup_volume_forecast(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, history_weeks: int = 5
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, half_life_weeks: float = 8.0
 ) -> DataFrame:
     """Forecast each unit's completed check-ups for the period's week, to see early which will miss the plan.
 
-    Only earlier weeks are learned from. ``actual`` and ``baseline``, the count a week before, are for comparison.
+    All earlier weeks are learned from, each half as much as one that is ``half_life_weeks`` younger. ``actual`` and
+    ``baseline``, the count a week before, are for comparison.
     """
     run = Run(spark, input_dir, settings)
     completed = completed_checkups(run.table("checkups").where(of_organisation(settings)))
-    counts = completed.groupBy("unit", "closed_date").count()
-    return run.publish(VOLUME_FORECAST, forecast_week(counts, settings.period_start, history_weeks))
+    counts = materialize(completed.groupBy("unit", "closed_date").count())
+    return run.publish(VOLUME_FORECAST, forecast_week(counts, settings.period_start, half_life_weeks))

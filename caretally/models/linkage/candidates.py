@@ -1,16 +1,21 @@
 """The pairs of profiles that are worth judging, and how their details compare.
 
-Profiles that agree on a blocking key form a block, and each is paired with the block's best-ranked profile
-only. The number of pairs therefore grows with the number of profiles, even in a block that holds a third of
-them. Where a block holds several people its key is too weak to tell them apart anyway, and the finer keys
-bring each one's own records together.
+Profiles that agree on a blocking key form a block. Each is first paired with the block's best-ranked profile, its
+anchor, which settles most. A profile that stays unlinked then gets every better-ranked member of a small block as
+its anchor in turn. A crowded block is split by each further detail, again and again, and each part has an anchor of
+its own. So two profiles are compared unless all that they agree on is shared by a crowd, where it cannot single out
+a person, and the number of pairs grows with the number of profiles even if one block holds a third of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretally.functions.predicates import all_present
+from caretally.operators.frames import stack
 from caretally.operators.joins import join_null_safe
+from caretally.runtime import materialize_as_table
 
 BLOCKING_KEYS = (
     ("record_no",),
@@ -52,10 +57,12 @@ DETAILS = (
 INITIAL_OF = {"given_name": "given_initial", "patronymic": "patronymic_initial"}
 _TYPO_EDITS = 2
 
+CROWD_SIZE = 16
+
 
 def candidate_pairs(profiles: DataFrame, profile_count: int) -> DataFrame:
     """Each ``profile`` with the ``anchor`` of each of its blocks; ``keys`` has a bit for every key they share."""
-    blocks = [F.when(all_present(key), F.xxhash64(F.lit(index), *key)) for index, key in enumerate(BLOCKING_KEYS)]
+    blocks = map(_block, BLOCKING_KEYS)
     by_chance = F.pmod("profile", F.lit(profile_count + 1))
     members = profiles.select("profile", "rank", F.posexplode(F.array(*blocks, by_chance)).alias("key", "block"))
     members = members.where(F.isnotnull("block"))
@@ -69,12 +76,63 @@ def candidate_pairs(profiles: DataFrame, profile_count: int) -> DataFrame:
     )
 
 
+def further_pairs(profiles: DataFrame, linked: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Each ``profile`` that is not ``linked`` with its further anchors."""
+    settled = profiles.join(linked.select("profile", F.lit(True).alias("linked")), "profile", "left")
+    starts = (
+        F.struct(_block(key).alias("block"), F.lit(_details_beyond(key)).alias("untried")) for key in BLOCKING_KEYS
+    )
+    member = F.struct("rank", "profile", F.isnull("linked").alias("seeks")).alias("member")
+    marks = profiles.select("profile", F.array(*(_block([name]) for name in DETAILS)).alias("marks"))
+    members = settled.select(member, F.inline(F.array(*starts))).dropna(subset="block")
+
+    pairs = []
+    while True:
+        members = materialize_as_table(members)
+        blocks = members.groupBy("block").agg(
+            F.count("*").alias("size"),
+            F.max_by("member.profile", "member.rank").alias("anchor"),
+            (F.min(F.when(F.col("member.seeks"), F.col("member.rank"))) < F.max("member.rank")).alias("has_work"),
+        )
+        members = join_null_safe(members, blocks.where("has_work").hint("merge"), ["block"], "inner")
+        members = materialize_as_table(members)
+        crowded = members.where(F.col("size") > crowd_size)
+        pairs.append(_each_with_those_above(members.where(F.col("size") <= crowd_size)))
+        pairs.append(crowded.where("member.seeks").select("member.profile", "anchor"))
+        if crowded.isEmpty():
+            return stack(pairs).where(F.col("profile") != F.col("anchor")).distinct()
+        members = _split_by_further_details(crowded.join(marks, F.col("member.profile") == F.col("profile")))
+
+
+def _block(key: Sequence[str]) -> Column:
+    return F.when(all_present(key), F.xxhash64(F.lit(" ".join(key)), *key))
+
+
+def _details_beyond(key: Sequence[str]) -> list[int]:
+    implied = {INITIAL_OF.get(name) for name in key}
+    return [index for index, name in enumerate(DETAILS) if name not in key and name not in implied]
+
+
+def _each_with_those_above(members: DataFrame) -> DataFrame:
+    blocks = members.groupBy("block").agg(F.sort_array(F.collect_list("member"), asc=False).alias("ranked"))
+    seekers = blocks.select("ranked", F.posexplode("ranked").alias("above", "member")).where("member.seeks")
+    return seekers.select("member.profile", F.explode(F.slice("ranked.profile", 1, F.col("above"))).alias("anchor"))
+
+
+def _split_by_further_details(members: DataFrame) -> DataFrame:
+    """A part for each untried detail. It is split only by later ones, so each set of details is reached once."""
+    choices = members.select("*", F.posexplode("untried").alias("place", "detail"))
+    mark = F.get("marks", "detail")
+    later = F.slice("untried", F.col("place") + 2, len(DETAILS)).alias("untried")
+    return choices.where(mark.isNotNull()).select("member", F.xxhash64("block", mark).alias("block"), later)
+
+
 def compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs with a level for each detail, the profile's ``namesakes`` and the anchor's ``rank``."""
     others = profiles.select(F.col("profile").alias("anchor"), F.struct(*DETAILS).alias("other"), "rank")
     both = join_null_safe(pairs.join(profiles.drop("rank"), "profile"), others, ["anchor"], "inner")
     levels = (_level(name).alias(name) for name in DETAILS)
-    return both.select("profile", "anchor", "keys", "rank", "namesakes", *levels)
+    return both.select(*pairs.columns, "rank", "namesakes", *levels)
 
 
 def compared_with_itself(profiles: DataFrame) -> DataFrame:

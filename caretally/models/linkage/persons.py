@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.models.linkage.candidates import CHANCE_BIT, candidate_pairs, compared, compared_with_itself
+from caretally.models.linkage.candidates import (
+    CHANCE_BIT,
+    candidate_pairs,
+    compared,
+    compared_with_itself,
+    further_pairs,
+)
 from caretally.models.linkage.profiles import PERSON_TABLES, person_profiles, person_records, with_namesakes
 from caretally.models.linkage.weights import MatchWeights
 from caretally.operators.components import follow_to_roots
@@ -49,8 +55,12 @@ def learned_patient_linkage(
 
     pairs = materialize(compared(candidate_pairs(profiles, profile_count), profiles))
     weights = MatchWeights(pairs)
-    candidates = stack([pairs.where(F.col("keys") != CHANCE_BIT), compared_with_itself(profiles)])
-    judged = candidates.withColumn("match_probability", weights.probability(persons, profile_count))
+    probability = weights.probability(persons, profile_count)
+    first_pairs = pairs.where(F.col("keys") != CHANCE_BIT)
+    settled = first_pairs.where(probability >= min_probability).select("profile").distinct()
+    later_pairs = compared(further_pairs(profiles, settled), profiles)
+    candidates = stack([first_pairs, later_pairs, compared_with_itself(profiles)])
+    judged = candidates.withColumn("match_probability", probability)
     links = follow_to_roots(materialize(best_links(judged, min_probability)), "profile", "anchor")
 
     person_id = F.coalesce("anchor", F.xxhash64("source", "seq")).alias("person_id")

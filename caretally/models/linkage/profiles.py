@@ -71,7 +71,8 @@ def person_profiles(records: DataFrame) -> DataFrame:
     """
     distinct = records.groupBy("profile", *STATED).count()
     named = with_computed(distinct, name=folded(F.translate("name", ".", " ")))
-    pieces = F.split("name", " ")
+    # A patronymic can be several words, as in "Али оглы".
+    pieces = F.split("name", " ", 3)
     surname, given_name, patronymic = (
         F.when(~F.get(pieces, place).isin("", _NO_PART), F.get(pieces, place)) for place in range(3)
     )

@@ -5,49 +5,55 @@ the rows are read once.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.operators.frames import literal_table
+from caretally.operators.frames import literal_table, with_computed
 from caretally.runtime import materialize
 
 INTERCEPT = "intercept"
 UNKNOWN_LEVEL = "unknown"
 
-# A level needs this share of the examples to get a weight, which bounds the size of a scorecard.
-# Rarer and unseen levels score as average.
-MIN_LEVEL_SHARE = 0.002
+# The commonest levels have a weight each. Any others share weights by their hash, which bounds a scorecard's size.
+MAX_NAMED_LEVELS = 500
+_SHARED_WEIGHTS = 32
 
-# Weights are pulled towards zero about as hard as this many examples would pull them.
+# Weights are pulled towards zero about as hard as this many examples would pull them, so a rare level has to earn
+# its weight.
 _PRIOR_EXAMPLES = 20
-_MIN_PENALTY = 1e-6
+_MIN_PENALTY = 1e-9
 
 # Weights are rounded so that the order in which tasks add up their sums cannot show in a score.
 _WEIGHT_DIGITS = 4
 _SCHEMA = "feature string, level string, weight double"
 
 
-def fit_scorecard(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def fit_scorecard(
+    examples: DataFrame, features: Sequence[str], label: str, max_named_levels: int = MAX_NAMED_LEVELS
+) -> DataFrame:
     """The ``weight`` in log-odds of each ``feature`` and ``level``, and of the intercept."""
     spark = examples.sparkSession
     counted = examples.groupBy(*(_level(name).alias(name) for name in features))
     cells = materialize(counted.agg(F.count("*").alias("examples"), F.count_if(label).alias("positives")))
     total, positives = (count or 0 for count in cells.agg(F.sum("examples"), F.sum("positives")).first())
-    levels = _common_levels(cells, features, total) if 0 < positives < total else []
-    if not levels:
+    if not 0 < positives < total:
         return literal_table(spark, [(INTERCEPT, "", math.log((positives + 1) / (total - positives + 1)))], _SCHEMA)
 
-    indicators = F.array(*(F.equal_null(name, F.lit(level)) for name, level in levels)).cast("array<double>")
-    training = cells.select(
-        array_to_vector(indicators).alias("features"), F.try_divide("positives", "examples").alias("label"), "examples"
+    levels = _weighted_levels(cells, features, max_named_levels)
+    places = (_look_up(name, {level: at for at, (of, level) in enumerate(levels) if of == name}) for name in features)
+    indicators = F.transform(F.sequence(F.lit(0), F.lit(len(levels) - 1)), lambda at: F.array_contains("places", at))
+    training = with_computed(cells, places=F.array(*places)).select(
+        array_to_vector(indicators.cast("array<double>")).alias("features"),
+        F.try_divide("positives", "examples").alias("label"),
+        "examples",
     )
     penalty = max(_PRIOR_EXAMPLES / total, _MIN_PENALTY)
-    model = GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=penalty).fit(training)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="examples", regParam=penalty)
+    model = regression.fit(materialize(training))
     weights = zip([(INTERCEPT, ""), *levels], [model.intercept, *model.coefficients.toArray().tolist()])
     return literal_table(spark, [(*key, round(weight, _WEIGHT_DIGITS)) for key, weight in weights], _SCHEMA)
 
@@ -59,8 +65,7 @@ def risk(scorecard: DataFrame) -> Column:
         weights.setdefault(feature, {})[level] = weight
     log_odds = F.lit(weights.pop(INTERCEPT)[""])
     for feature, by_level in weights.items():
-        lookup = F.create_map(*map(F.lit, chain.from_iterable(by_level.items())))
-        log_odds += F.coalesce(F.try_element_at(lookup, _level(feature)), F.lit(0.0))
+        log_odds += F.coalesce(_look_up(feature, by_level), F.lit(0.0))
     return 1 / (1 + F.exp(-log_odds))
 
 
@@ -92,7 +97,18 @@ def _level(feature: str) -> Column:
     return F.coalesce(F.col(feature).cast("string"), F.lit(UNKNOWN_LEVEL))
 
 
-def _common_levels(cells: DataFrame, features: Sequence[str], total: int) -> list[tuple[str, str]]:
-    sizes = cells.unpivot("examples", list(features), "feature", "level").groupBy("feature", "level")
-    common = sizes.agg(F.sum("examples").alias("size")).where(F.col("size").between(total * MIN_LEVEL_SHARE, total - 1))
-    return sorted((feature, level) for feature, level, _ in common.collect())
+def _shared_level(level: Column) -> Column:
+    return F.format_string("other %d", F.pmod(F.xxhash64(level), F.lit(_SHARED_WEIGHTS)))
+
+
+def _look_up(feature: str, by_level: Mapping[str, float]) -> Column:
+    """The number that a row's level has, or else the one that it shares."""
+    numbers = F.map_from_arrays(F.lit(list(by_level)), F.lit(list(by_level.values())))
+    return F.coalesce(*(F.try_element_at(numbers, key) for key in (_level(feature), _shared_level(_level(feature)))))
+
+
+def _weighted_levels(cells: DataFrame, features: Sequence[str], max_named: int) -> list[tuple[str, str]]:
+    sizes = cells.unpivot("examples", list(features), "feature", "level").groupBy("feature", "level").sum("examples")
+    named = sizes.orderBy(F.desc("sum(examples)"), "feature", "level").limit(max_named).select("feature", "level")
+    others = sizes.join(F.broadcast(named), ["feature", "level"], "left_anti")
+    return sorted(map(tuple, named.union(others.select("feature", _shared_level(F.col("level")))).distinct().collect()))

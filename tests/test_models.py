@@ -1,7 +1,9 @@
 """Learned results, judged on rows and details that the models did not see."""
 
+import random
 import shutil
 from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -9,16 +11,19 @@ import numpy as np
 import pytest
 
 from caretally.models.forecast import checkup_volume_forecast
+from caretally.models.linkage.candidates import DETAILS, candidate_pairs, further_pairs
 from caretally.models.linkage.persons import learned_patient_linkage
 from caretally.models.linkage.profiles import PERSON_TABLES
 from caretally.models.risks import hospitalisation_risk_model, no_show_risk_model
+from caretally.models.scorecard import fit_scorecard, risk
 from caretally.models.segments import doctor_practice_segments
+from caretally.operators.frames import literal_table
 from caretally.plans.bookings.sql import BOOKINGS_WITHOUT_SUBTOTALS, SETTLED_DAYS
 from caretally.plans.checkups.sql import COMPLETED_CHECKUPS
 from caretally.plans.chronic_care.sql import TIMED_CALLS
 from caretally.plans.sql_terms import HOME, text_date
 from tests.support.comparing import assert_rows, sql_rows
-from tests.support.tables import write_tables
+from tests.support.tables import checkup, write_tables
 
 SCORED_ROWS = {
     no_show_risk_model: f"SELECT seq, slot_date, no_show FROM ({SETTLED_DAYS}) WHERE slot_date >= '2024-01-15'",
@@ -156,3 +161,71 @@ def test_every_record_gets_exactly_one_person(spark, request, tables):
     records = " UNION ALL ".join(f"SELECT '{name}', seq FROM {source}" for name, source in sources.items())
     linked = learned_patient_linkage(spark, input_dir).where("person_id IS NOT NULL")
     assert_rows(linked.select("source", "seq"), sql_rows(input_dir, records))
+
+
+@pytest.mark.parametrize("strangers", [1, 200], ids=["small block", "crowded block"])
+def test_two_profiles_meet_although_a_stranger_anchors_their_only_block(spark, strangers):
+    def profile(number, initial):
+        details = {"surname": "ЛИ", "birth_year": "1950", "given_initial": initial}
+        return (number, number, *map(details.get, DETAILS))
+
+    rows = [profile(0, "Я"), profile(1, "Я"), *(profile(2 + n, chr(0x4E00 + n)) for n in range(strangers))]
+    profiles = literal_table(spark, rows, "profile long, rank long, " + ", ".join(f"{name} string" for name in DETAILS))
+    assert candidate_pairs(profiles, len(rows)).where("anchor = 1").isEmpty()
+    pairs = further_pairs(profiles, profiles.limit(0)).collect()
+    assert (0, 1) in pairs and len(pairs) <= len(rows)
+
+
+def test_linkage_is_precise_and_complete_on_each_table_without_record_numbers(spark, tmp_path):
+    # The persons are made up for the test: eight share each surname, and one name in twelve has a typo.
+    draw = random.Random(5)
+    surnames, given_names, patronymics = (
+        ["".join(draw.choices("бвгдклмнрстаиоу", k=8)).title() for _ in range(count)] for count in (100, 40, 40)
+    )
+
+    def typed(name):
+        return name[:3] + "ы" + name[4:] if draw.random() < 1 / 12 else name
+
+    tables = {name: [] for name in PERSON_TABLES}
+    for number in range(800):
+        surname, given_name, patronymic = map(draw.choice, (surnames, given_names, patronymics))
+        born, enrolled = (date(year, 1, 1) + timedelta(draw.randrange(365 * 20)) for year in (1950, 2000))
+        person = {"birth_year": born.year, "birth_date": born, "age": 2023 - born.year, "record_no": f"{number + 1}"}
+        person |= {"enrolled_on": enrolled, "opened_on": enrolled, "insurance_no": f"{number + 1:011}"}
+        own = {
+            "bookings": {"patient": f"{number + 1} {surname} {given_name} {patronymic}, {born.year}"},
+            "care_cards": {"patient_short": f"{surname} {given_name[0]}.{patronymic[0]}."},
+            "prescriptions": {"patient": f"{surname} {given_name} {typed(patronymic)}"},
+            "teleclosures": {"patient": f"{typed(surname)} {given_name} {patronymic}"},
+            "palliative_register": {"surname": surname, "given_name": typed(given_name), "patronymic": patronymic},
+            "certificates": {"surname": typed(surname)},
+            "ambulance_calls": {"surname": typed(surname)},
+        }
+        for name, details in own.items():
+            tables[name].append(person | details)
+
+    linked = learned_patient_linkage(spark, write_tables(tmp_path, **tables)).collect()
+    booked = {row.person_id: row.seq for row in linked if row.source == "bookings"}
+    for source in ("prescriptions", "teleclosures", "palliative_register", "certificates", "ambulance_calls"):
+        ties = [booked[row.person_id] == row.seq for row in linked if row.source == source and row.person_id in booked]
+        assert sum(ties) >= 0.98 * len(ties) and sum(ties) >= 0.85 * 800, (source, sum(ties), len(ties))
+
+
+def test_the_sixth_week_back_changes_the_forecast_and_a_stray_old_date_hardly_does(spark, tmp_path):
+    def monday_forecast(name, *more):
+        recent = [checkup(f"{date(2024, 1, 15) - timedelta(weeks=back):%d.%m.%Y}") for back in range(1, 6)] * 20
+        input_dir = write_tables(tmp_path / name, checkups=[*recent, *more])
+        return checkup_volume_forecast(spark, input_dir).orderBy("closed_date").first().forecast
+
+    assert monday_forecast("five weeks", checkup("01.01.1900")) == pytest.approx(20, abs=1e-3)
+    assert 20.5 < monday_forecast("six weeks", *[checkup("04.12.2023")] * 26) < 21
+
+
+@pytest.mark.parametrize("named_levels", [500, 1], ids=["own weight", "shared weight"])
+def test_a_rare_level_earns_its_weight_by_its_number_of_rows(spark, named_levels):
+    level = "CASE WHEN id < 200 THEN 'rare' WHEN id = 200 THEN 'once' ELSE 'usual' END AS kind"
+    examples = spark.range(1_000_000).selectExpr(level, "id <= 200 OR id % 10 = 0 AS label")
+    scorecard = fit_scorecard(examples, ["kind"], "label", named_levels)
+    kinds = literal_table(spark, zip(["usual", "rare", "once", "unseen"]), "kind string")
+    usual, rare, once, unseen = (row[0] for row in kinds.select(risk(scorecard)).collect())
+    assert usual == pytest.approx(0.1, abs=0.001) and rare > 0.95 and unseen < once < unseen + 0.05 < 0.8
