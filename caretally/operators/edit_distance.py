@@ -10,14 +10,13 @@ signature are not compared: what they have in common is removed, and the remaind
 """
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.operators.frames import spread, stack
+from caretally.operators.frames import spread, stack, with_computed
 from caretally.runtime import materialize
 
 # Texts on the right that may share a signature before it is refined.
@@ -50,12 +49,15 @@ def near_pairs(
     """Every pair of rows, one of each side, whose texts differ by 1 to ``max_distance`` edits.
 
     An edit inserts, deletes or replaces one code point. Only rows that agree on ``within`` pair up. Each side
-    holds a value of ``within`` and ``text`` at most once, and ``right`` is read twice, so it should be
-    materialised. In the result ``text`` becomes ``left_text`` and ``right_text``, and ``distance`` is added.
+    holds a value of ``within`` and ``text`` at most once. In the result ``text`` becomes ``left_text`` and
+    ``right_text``, and ``distance`` is added.
+
+    Only signatures and row numbers are shuffled to find the candidates, and each candidate is compared once.
     """
-    start = {"_signature": F.xxhash64(F.lit(0), *within), "_rest": F.col(text)}
-    probes, index = (spread(side).withColumns(start) for side in (left, right))
-    compare = partial(_compare, text=text, within=within, max_distance=max_distance)
+    row_number = F.monotonically_increasing_id()
+    left, right = (materialize(spread(side).withColumn("_id", row_number)) for side in (left, right))
+    start = F.xxhash64(F.lit(0), *within).alias("_signature"), F.col(text).alias("_rest")
+    probes, index = (side.select("_id", *start) for side in (left, right))
 
     found = []
     while True:
@@ -64,9 +66,9 @@ def near_pairs(
         crowds = materialize(_crowded_signatures(index, max_distance, crowd_size))
         crowd_count = crowds.count()
         if not crowd_count:
-            return stack([*found, compare(probes, index)]).distinct()
+            return _compared(stack([*found, _candidates(probes, index)]), left, right, text, within, max_distance)
         crowds = crowds.hint("broadcast" if crowd_count <= _MAX_BROADCAST_CROWDS else "merge")
-        found.append(compare(probes, index.join(crowds, "_signature", "left_anti")))
+        found.append(_candidates(probes, index.join(crowds, "_signature", "left_anti")))
         probes = materialize(probes.join(crowds, "_signature", "left_semi"))
         index = materialize(index.join(crowds, "_signature", "left_semi"))
 
@@ -119,13 +121,20 @@ def _crowded_signatures(index: DataFrame, max_distance: int, crowd_size: int) ->
     return sizes.where((F.col("size") > crowd_size) & (F.col("open") > max_distance)).select("_signature")
 
 
-def _compare(
-    probes: DataFrame, index: DataFrame, text: str, within: Sequence[str], max_distance: int
-) -> DataFrame:
-    lefts = probes.drop("_rest").withColumnRenamed(text, "left_text")
-    rights = index.drop("_rest").withColumnRenamed(text, "right_text")
+def _candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
+    lefts = probes.select("_signature", F.col("_id").alias("_left_id"))
+    rights = index.select("_signature", F.col("_id").alias("_right_id"))
     # Size estimates do not see the signatures multiply, and would broadcast a side that is far too large.
-    candidates = lefts.join(rights.hint("merge"), ["_signature", *within]).drop("_signature")
-    distance = F.levenshtein("left_text", "right_text", max_distance)
-    differing = candidates.where(F.col("left_text") != F.col("right_text"))
-    return differing.withColumn("distance", distance).where(F.col("distance") > 0)
+    return lefts.join(rights.hint("merge"), "_signature").drop("_signature")
+
+
+def _compared(
+    candidates: DataFrame, left: DataFrame, right: DataFrame, text: str, within: Sequence[str], max_distance: int
+) -> DataFrame:
+    lefts = left.withColumnsRenamed({"_id": "_left_id", text: "left_text"})
+    rights = right.withColumnsRenamed({"_id": "_right_id", text: "right_text"})
+    pairs = candidates.distinct().join(lefts.hint("merge"), "_left_id")
+    pairs = pairs.join(rights.hint("merge"), ["_right_id", *within]).drop("_left_id", "_right_id")
+    differing = pairs.where(F.col("left_text") != F.col("right_text"))
+    measured = with_computed(differing, distance=F.levenshtein("left_text", "right_text", max_distance))
+    return measured.where(F.col("distance") > 0)

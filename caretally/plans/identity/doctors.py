@@ -11,11 +11,13 @@ from caretally.operators.components import with_component
 from caretally.operators.dedupe import first_per_key
 from caretally.operators.edit_distance import near_pairs
 from caretally.operators.frames import stack
-from caretally.operators.joins import join_null_safe
+from caretally.operators.joins import having_key_in, join_null_safe, without_partner
 from caretally.run import Run
-from caretally.runtime import materialize, materialize_as_table
+from caretally.runtime import materialize, materialize_as_table, scratch_folder
 from caretally.settings import DEFAULTS, Settings
+from caretally.sinks.batches import AppendTable
 from caretally.sinks.outputs import Table
+from caretally.sinks.store import Store
 from caretally.sources.tables import SCHEMAS, read_tables
 
 NAME_VARIANTS = Table("doctor_name_variants")
@@ -43,15 +45,18 @@ def doctor_name_variants(spark: SparkSession, input_dir: str, settings: Settings
     return run.publish(NAME_VARIANTS, members.select("doctor", "row_count", "canonical", "variants"))
 
 
-def placed_by_colleagues(links: DataFrame) -> DataFrame:
-    """For each doctor without a ``unit``, that of the placed ones with whom they share the most patients.
+def placed_by_colleagues(links: DataFrame, wave: DataFrame, placed: DataFrame) -> DataFrame:
+    """The doctors, not ``placed`` yet, who share patients with a ``wave``, and its unit that shares the most.
 
     Summing shared patients over colleagues is the same as summing, over a doctor's patients, how many
     doctors of each unit treat them. So no pair of doctors is formed, even for a number that all of them use.
+    The links are only scanned, and no more of them are shuffled than a small wave touches.
     """
-    votes = links.where(all_present(["insurance_no", "unit"])).groupBy("insurance_no", "unit").count()
+    treated = join_null_safe(having_key_in(links, wave, ["doctor"]), wave, ["doctor"], "inner")
+    votes = materialize(treated.groupBy("insurance_no", "unit").count())
+    reached = without_partner(having_key_in(links, votes, ["insurance_no"]), placed, ["doctor"])
     return (
-        join_null_safe(_unplaced(links), votes, ["insurance_no"], "inner")
+        join_null_safe(reached, votes, ["insurance_no"], "inner")
         .groupBy("doctor", "unit")
         .agg(F.sum("count").alias("weight"))
         .groupBy("doctor")
@@ -59,10 +64,6 @@ def placed_by_colleagues(links: DataFrame) -> DataFrame:
     )
 
 
-def _unplaced(links: DataFrame) -> DataFrame:
-    return links.where(F.isnull("unit")).drop("unit")
-
-
 def doctor_unit_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """Infer a unit for prescribing doctors whom the schedule lacks, from colleagues who share their patients.
 
@@ -71,15 +72,17 @@ def doctor_unit_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     prescriptions, schedule = read_tables(spark, input_dir, "prescriptions", "doctor_schedule")
     listed = first_per_key(schedule.where(all_present(["doctor", "unit"])), ["doctor"])
-    placed = listed.select("doctor", without_suffix("unit").alias("unit"))
-    unplaced = prescriptions.where(F.isnotnull("doctor")).select("doctor", "insurance_no").distinct()
-
-    # Whoever shared a patient with an earlier wave is placed by now, so its links are dropped and the table shrinks.
-    waves = []
-    while True:
-        links = materialize_as_table(join_null_safe(unplaced, placed, ["doctor"]))
-        wave = links.where(F.isnotnull("unit")).select("doctor", "unit", F.lit(len(waves)).alias("placed_in"))
-        if wave.isEmpty():
-            return stack([*waves, wave, links.select("doctor")]).distinct()
-        waves.append(wave)
-        unplaced, placed = _unplaced(links), placed_by_colleagues(links)
+    links = prescriptions.where(F.isnotnull("doctor")).select("doctor", "insurance_no").distinct()
+    links = materialize_as_table(links)
+    doctors = links.select("doctor").distinct()
+
+    scheduled = doctors.join(listed.select("doctor", without_suffix("unit").alias("unit")), "doctor")
+    waves = AppendTable(Store(spark, scratch_folder(spark)), "waves", scheduled.schema)
+    number, wave = 0, waves.append(0, scheduled)
+    while not wave.isEmpty():
+        # Whoever is placed and shares a patient with this wave belongs to it or to the one before.
+        placed = waves.read(range(max(number - 1, 0), number + 1))
+        number += 1
+        wave = waves.append(number, placed_by_colleagues(links.where(F.isnotnull("insurance_no")), wave, placed))
+    placements = waves.read().select("doctor", "unit", F.col("batch").cast("int").alias("placed_in"))
+    return doctors.join(placements, "doctor", "left")

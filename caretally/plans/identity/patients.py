@@ -51,7 +51,7 @@ def patient_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     ``gap_days`` is the time since the name's previous event. The walk-in placeholder is a name like any other,
     and its very long history is numbered in slices.
     """
-    events = patient_events(*read_tables(spark, input_dir, *EVENT_TABLES))
+    events = materialize(patient_events(*read_tables(spark, input_dir, *EVENT_TABLES)))
     ordered = with_sequence(events, ["patient"], ["event_date", "source", "seq"], carry=["event_date"])
     gap_days = F.datediff("event_date", "previous.event_date")
     return ordered.select(*events.columns, "position", gap_days.alias("gap_days"))
