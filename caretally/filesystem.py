@@ -27,6 +27,10 @@ class Folder:
         """The full path of a name."""
         return f"{self.root}/{name}"
 
+    def qualified_root(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.root)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._hadoop_path(self.path(name)))

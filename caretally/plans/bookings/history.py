@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretally.functions.predicates import all_present
-from caretally.operators.frames import stack
-from caretally.operators.joins import join_null_safe
 from caretally.operators.ordering import value_changes
 from caretally.plans.bookings.records import is_subtotal
 from caretally.run import Run
-from caretally.runtime import materialize
+from caretally.runtime import alongside, materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.batches import KeyedTable
-from caretally.sources.loads import pending_loads
+from caretally.sources.loads import Loads
 
 BOOKING = ("room", "patient", "slot_ts")
 _HISTORY_SCHEMA = (
@@ -42,32 +41,28 @@ def versions_of(reports: DataFrame) -> DataFrame:
     )
 
 
-def continued_versions(open_versions: DataFrame, reports: DataFrame) -> DataFrame:
-    """The open versions, closed where a later report changes their status, and the versions that follow."""
-    known = open_versions.select(*BOOKING, "status", F.col("valid_from").alias("loaded_at"))
-    earlier = open_versions.select(*BOOKING, (F.col("version") - 1).alias("closed_versions"))
-    numbered_on = F.col("version") + F.coalesce("closed_versions", F.lit(0))
-    versions = join_null_safe(versions_of(stack([known, reports])), earlier, BOOKING)
-    return versions.withColumn("version", numbered_on).drop("closed_versions")
-
-
 def booking_status_history(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, cutoffs: Sequence[date] | None = None
 ) -> DataFrame:
     """Merge the loads not merged yet into the history of booking statuses, to show what was known when.
 
     ``cutoffs`` separate the loads: by default the backlog, the period so far and the run date's own load.
-    A load writes only the versions of the bookings that it mentions.
+    A load reads and writes only the bookings that it mentions. Their versions are told anew from all their reports,
+    which are kept for that, so a row that comes late still takes its place in the middle of a history.
     """
-    run = Run(spark, input_dir, settings)
-    history = KeyedTable(run.store, "booking_statuses", StructType.fromDDL(_HISTORY_SCHEMA), [*BOOKING, "version"])
+    run = Run(spark, input_dir, settings, "booking_statuses")
+    report_schema = status_reports(run.table("bookings")).schema
+    reported = KeyedTable(run.store, "reports", report_schema, [*BOOKING, "loaded_at", "seq"], dated_by="slot_ts")
+    versions = StructType.fromDDL(_HISTORY_SCHEMA)
+    history = KeyedTable(run.store, "versions", versions, [*BOOKING, "version"], dated_by="slot_ts")
     cutoffs = (settings.period_start, settings.run_date) if cutoffs is None else cutoffs
 
-    for mark, load in pending_loads(run.table("bookings"), history.last_batch(), cutoffs):
-        if history.last_batch() is None:
-            history.upsert(mark, versions_of(status_reports(load)))
-        else:
-            reports = materialize(status_reports(load))
-            mentioned = history.read(before=mark, keys_of=reports)
-            history.upsert(mark, continued_versions(materialize(mentioned.where("is_current")), reports))
+    for batch, load in Loads(run.store, "loads", input_dir, "bookings").pending(history.last_batch(), cutoffs):
+        reports = materialize(status_reports(load))
+        with alongside(spark, partial(reported.upsert, batch, reports)):
+            if batch:
+                earlier = reported.read(before=batch, keys_of=reports.select(*BOOKING))
+                reports = materialize(reports.unionByName(earlier))
+            told = versions_of(reports)
+        history.upsert(batch, told)
     return history.read()

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caretally.functions.dates import wall_clock
 from caretally.functions.predicates import of_organisation
@@ -11,7 +12,9 @@ from caretally.operators.frames import stack
 from caretally.plans.certificates.records import VISIT, is_issued, is_required, unit_and_visit_date
 from caretally.run import Run
 from caretally.settings import DEFAULTS, Settings
+from caretally.sinks.batches import KeyedTable
 from caretally.sinks.outputs import Table, Worklist
+from caretally.sources.loads import Loads
 
 BY_FACILITY_AND_DOCTOR = ("facility", "doctor", "seq")
 
@@ -21,6 +24,8 @@ PUBLISHED_WORKLISTS = Worklist(
 )
 WORKLIST_CHANGES = Table("certificate_worklist_changes")
 
+_MILESTONES = StructType().add("first_seq", "long").add("needed_at", "timestamp_ntz").add("issued_at", "timestamp_ntz")
+
 
 def rows_without_certificate(certificates: DataFrame) -> DataFrame:
     """The rows that need a certificate and have no number, with their ``unit`` and ``visit_date``."""
@@ -52,49 +57,47 @@ def publish_certificate_worklists(spark: SparkSession, input_dir: str, settings:
     return run.publish(PUBLISHED_WORKLISTS, missing.select(*columns))
 
 
-def visit_facts(certificates: DataFrame, cutoff: date) -> DataFrame:
-    """What each row tells about its visit if only rows loaded before ``cutoff`` are believed."""
-    known = F.col("loaded_at") < wall_clock(cutoff)
-    return certificates.select(
+def visit_milestones(certificates: DataFrame, known: DataFrame) -> DataFrame:
+    """Each visit's first row, and when it was first known to need and to have a certificate.
+
+    ``known`` holds earlier milestones of the same visits. As minima they merge in any order, and they tell whether
+    a visit was open at any moment.
+    """
+    facts = certificates.select(
         *VISIT,
         F.col("seq").alias("first_seq"),
-        (known & is_required()).alias("needed"),
-        (known & is_issued()).alias("issued"),
+        F.when(is_required(), F.col("loaded_at")).alias("needed_at"),
+        F.when(is_issued(), F.col("loaded_at")).alias("issued_at"),
     )
+    return stack([facts, known]).groupBy(*VISIT).agg(*(F.min(name).alias(name) for name in _MILESTONES.names))
 
 
-def visit_states(facts: DataFrame, *measures: Column) -> DataFrame:
-    """Facts, or earlier states, merged into one state per visit; it ``is_open`` if needed and not issued."""
-    merged = facts.groupBy(*VISIT).agg(
-        F.min("first_seq").alias("first_seq"),
-        F.bool_or("needed").alias("needed"),
-        F.bool_or("issued").alias("issued"),
-        *measures,
-    )
-    return merged.withColumn("is_open", F.col("needed") & ~F.col("issued"))
+def was_open_before(cutoff: date) -> Column:
+    """Whether, by the rows loaded before a date, a visit needed a certificate and had none."""
+    needed, issued = ((F.col(name) < wall_clock(cutoff)).eqNullSafe(True) for name in ("needed_at", "issued_at"))
+    return needed & ~issued
 
 
 def certificate_worklist_changes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the visits open at the end of the run date with those open a week before.
 
-    Each is ``new``, ``still_open`` or ``resolved``. Last week's list is stored with the visits that were
-    already settled, so that a re-sent row cannot reopen one, and only the later rows are merged into it.
+    Each is ``new``, ``still_open`` or ``resolved``. The stored list also holds the visits that are settled, so that
+    a re-sent row cannot reopen one. Each run merges into it only the rows that have landed since the last.
     """
     run = Run(spark, input_dir, settings)
-    certificates = run.table("certificates")
     cutoff = settings.run_date + timedelta(days=1)
     week_before = cutoff - timedelta(weeks=1)
-    is_earlier = F.col("loaded_at") < wall_clock(week_before)
-
-    last_week = visit_states(visit_facts(certificates.where(is_earlier), week_before))
-    name = f"certificate_visits/{week_before}"
-    stored = run.store.read(name) if run.store.has(name) else run.store.write(name, last_week)
-    was_open = F.coalesce(F.bool_or("is_open"), F.lit(False)).alias("was_open")
-    merged = visit_states(stack([stored, visit_facts(certificates.where(~is_earlier), cutoff)]), was_open)
-
-    state = F.when(~F.col("was_open"), "new").when(F.col("is_open"), "still_open").otherwise("resolved")
+    schema = StructType([*run.table("certificates").select(*VISIT).schema, *_MILESTONES])
+    visits = KeyedTable(run.store, "certificate_visits", schema, VISIT)
+    loads = Loads(run.store, "certificate_visits/loads", input_dir, "certificates")
+    for batch, load in loads.pending(visits.last_batch(), [week_before]):
+        visits.upsert(batch, visit_milestones(load, visits.read(before=batch, keys_of=load)))
+
+    was_open, is_open = was_open_before(week_before), was_open_before(cutoff)
+    state = F.when(~was_open, "new").when(is_open, "still_open").otherwise("resolved")
     changes = (
-        merged.where(F.col("was_open") | F.col("is_open"))
+        visits.read()
+        .where(was_open | is_open)
         .withColumns(unit_and_visit_date())
         .select("first_seq", "org_id", "unit", "surname", "birth_date", "visit_date", state.alias("state"))
     )

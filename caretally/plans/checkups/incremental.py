@@ -13,17 +13,16 @@ from caretally.operators.aggregates import sums
 from caretally.operators.frames import stack, with_computed
 from caretally.plans.checkups.records import completed_checkups
 from caretally.run import Run
-from caretally.runtime import concurrently
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.batches import AppendTable, JournalledTable, KeyedTable
-from caretally.sources.loads import loaded_after, mark_before, pending_loads
+from caretally.sources.loads import Loads
 from caretally.vocabulary import ANNULLED
 
 CARD = ("org_id", "record_no", "created_at")
 CARD_VALUES = ("seq", "facility", "patient", "status", "status_at", "closed_at", "close_reason", "exam_type")
 VERSION_ORDER = ("status_at", "seq")
 
-_DAILY_COUNTS = "closed_date date, org_id long, unit string, completed long, added long, load_mark long"
+_DAILY_COUNTS = "closed_date date, org_id long, unit string, completed long, added long, load_number long"
 _DAY_AND_UNIT = ("closed_date", "org_id", "unit")
 
 
@@ -60,15 +59,10 @@ def checkup_card_upsert(
     keyless = AppendTable(run.store, "quarantine/checkups_without_card", checkups.schema)
     cutoffs = (settings.period_start, settings.run_date) if cutoffs is None else cutoffs
 
-    def merge_loads() -> None:
-        for mark, load in pending_loads(checkups, cards.last_batch(), cutoffs):
-            cards.upsert(mark, current_versions(card_versions(load)))
-
-    def set_keyless_aside() -> None:
-        for mark, load in pending_loads(checkups, keyless.last_batch()):
-            keyless.append(mark, rows_without_card(load))
-
-    concurrently(spark, merge_loads, set_keyless_aside)
+    loads = Loads(run.store, "checkup_cards/loads", input_dir, "checkups")
+    for batch, load in loads.pending(cards.last_batch(), cutoffs):
+        keyless.append(batch, rows_without_card(load))
+        cards.upsert(batch, current_versions(card_versions(load)))
     return cards.read().where(none_of("status", ANNULLED))
 
 
@@ -91,20 +85,19 @@ def checkup_daily_counts_refresh(spark: SparkSession, input_dir: str, settings:
     increment contributed. A refresh that was stopped is finished by the next, and no load is ever added twice.
     """
     run = Run(spark, input_dir, settings)
-    checkups = run.table("checkups")
     counts = JournalledTable(run.store, "checkup_daily_counts", StructType.fromDDL(_DAILY_COUNTS), ["closed_date"])
+    loads = Loads(run.store, "checkup_daily_counts_loads", input_dir, "checkups")
 
-    def marked(rows: DataFrame, mark: int) -> DataFrame:
-        return rows.withColumn("load_mark", F.lit(mark).cast("long"))
+    def numbered(rows: DataFrame, batch: int) -> DataFrame:
+        return rows.withColumn("load_number", F.lit(batch).cast("long"))
 
     latest = counts.recover()
-    if latest is None:
-        latest = mark_before(settings.run_date)
-        base = daily_counts(checkups.where(~loaded_after(latest))).withColumn("added", F.lit(0).cast("long"))
-        counts.create(latest, marked(base, latest))
-    for mark, load in pending_loads(checkups, latest):
-        counts.replace(mark, marked(refreshed_dates(counts.read(), daily_counts(load)), mark))
-        latest = mark
-
-    added_last = F.when(F.col("load_mark") == latest, F.col("added")).otherwise(0)
+    for batch, load in loads.pending(latest, [settings.run_date] if latest is None else []):
+        if batch:
+            counts.replace(batch, numbered(refreshed_dates(counts.read(), daily_counts(load)), batch))
+        else:
+            counts.create(batch, numbered(daily_counts(load).withColumn("added", F.lit(0).cast("long")), batch))
+        latest = batch
+
+    added_last = F.when(F.col("load_number") == latest, F.col("added")).otherwise(0)
     return counts.read().select(*_DAY_AND_UNIT, "completed", added_last.alias("added"))

@@ -4,20 +4,23 @@ Each batch is a Parquet folder of its own and counts only once it is finished. W
 replaces that batch, so a job that was stopped can repeat its last step without losing or doubling rows.
 """
 
+import json
 import re
 from collections.abc import Sequence
+from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from caretally.filesystem import escape_glob
-from caretally.operators.frames import empty_table, time_columns
+from caretally.operators.frames import empty_table
 from caretally.operators.hot_keys import key_hash
 from caretally.operators.joins import having_key_in
 from caretally.sinks.store import SCHEMA_FILE, Store
 
-# Batches of changes after which a keyed table is written out whole again.
+# Folders of changes after which a part of a keyed table is written out whole again.
 COMPACT_EVERY = 16
 
 
@@ -52,12 +55,23 @@ class AppendTable:
         return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
+class _Version(NamedTuple):
+    """A keyed table after a batch: for each of its parts, the folders that together hold the part's rows."""
+
+    batch: int | None
+    slot: int
+    folders: dict[str, list[str]]
+
+
 class KeyedTable:
     """One current row per key: the last one written, or the one with the highest ``latest_by`` columns.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Readers take the latest
-    version of each key from the last full copy and the changes after it. Older folders are no longer read and
-    may be expired by whoever runs the storage.
+    An upsert writes only its own rows, and readers take the latest version of each key. With ``dated_by``, a date or
+    time among the keys, each day is a part of its own: a lookup opens only the days that it mentions, and only days
+    that have gathered many changes are compacted. Without it the whole table is one part.
+
+    Two small files say in turn which folders count, so nothing is ever listed but the folder just written, and the
+    version before the last stays readable. Folders that neither names may be expired by whoever runs the storage.
     """
 
     def __init__(
@@ -68,55 +82,97 @@ class KeyedTable:
         keys: Sequence[str],
         latest_by: Sequence[str] = (),
         compact_every: int = COMPACT_EVERY,
+        dated_by: str | None = None,
     ):
-        stored = StructType([*schema, StructField("is_deleted", BooleanType())])
-        self._changes = AppendTable(store, f"{name}/changes", stored)
-        self._copies = AppendTable(store, f"{name}/copies", stored)
+        self._store, self._name = store, name
+        self._stored = StructType([*schema, StructField("is_deleted", BooleanType()), StructField("batch", LongType())])
         self._columns, self._keys, self._latest_by = schema.names, list(keys), latest_by
-        self._compact_every = compact_every
+        self._compact_every, self._dated_by = compact_every, dated_by
 
     def last_batch(self) -> int | None:
         """The number of the last finished upsert."""
-        copy, changes = self._live_batches()
-        return max(copy + changes, default=None)
+        return self._version().batch
 
     def upsert(self, batch: int, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
         """Write a new version of each row's key, or remove the key where ``delete_where`` holds.
 
-        Batch numbers must rise. Returns the given rows as stored, the deleted ones too.
+        Batch numbers must rise, though the last may be repeated. Returns the given rows as stored, the deleted
+        ones too.
         """
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        stored = self._changes.append(batch, rows.withColumn("is_deleted", deleted))
-        _, changes = self._live_batches()
-        if len(changes) >= self._compact_every:
-            # In time order, the copy lets a later lookup skip the dates that its batch does not mention.
-            current = self.read().withColumn("is_deleted", F.lit(False))
-            self._copies.append(batch, current.sortWithinPartitions(*time_columns(current, self._keys), *self._keys))
-        return stored.select(*self._columns)
+        base = self._version(before=batch)
+        changes = self._write("changes", batch, rows.withColumn("is_deleted", deleted))
+        folders = base.folders | {part: base.folders.get(part, []) + added for part, added in changes.items()}
+
+        def is_crowded(part: str) -> bool:
+            return sum(folder.startswith("changes") for folder in folders[part]) >= self._compact_every
+
+        if crowded := {part: folders.pop(part) for part in changes if is_crowded(part)}:
+            folders |= self._write("copies", batch, self._current(crowded))
+        self._store.folder.write_text(self._version_file(1 - base.slot), json.dumps([batch, folders]))
+        return self._scan(changes).select(*self._columns)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from just ``before`` a batch.
+        """The current rows, or those from just ``before`` the last or the next batch.
 
         A step that computes batch ``n`` from the table reads it with ``before=n``, and so sees the same rows
-        when it is repeated. ``keys_of`` narrows the result to the keys, or parts of keys, that a frame holds.
+        when it is repeated. ``keys_of`` narrows the result to the keys, or parts of keys, that a frame holds; that
+        frame is read several times.
         """
-        copy, changes = self._live_batches(before)
-        versions = self._changes.read(changes)
-        if copy:
-            versions = versions.unionByName(self._copies.read(copy))
-        if keys_of is not None and (copy or changes):
+        folders = self._version(before).folders
+        if folders and keys_of is not None and self._dated_by in keys_of.columns:
+            days = {f"day={day}" for (day,) in keys_of.select(self._day()).distinct().collect()}
+            folders = {part: folders[part] for part in folders.keys() & days}
+        return self._current(folders, keys_of).select(*self._columns)
+
+    def _current(self, folders: dict[str, list[str]], keys_of: DataFrame | None = None) -> DataFrame:
+        versions = self._scan(folders)
+        if keys_of is not None and folders:
             versions = having_key_in(versions, keys_of, [key for key in self._keys if key in keys_of.columns])
-        if len(copy + changes) > 1:
+        if any(len(own) > 1 for own in folders.values()):
             values = F.struct(*(name for name in self._columns if name not in self._keys), "is_deleted")
             latest = F.max_by(values, F.struct(*self._latest_by, "batch"))
             per_key = versions.groupBy(key_hash(self._keys), *self._keys)
             versions = per_key.agg(latest.alias("latest")).select(*self._keys, "latest.*")
-        return versions.where(~F.col("is_deleted")).select(*self._columns)
-
-    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The last full copy, if there is one, and the changes made since."""
-        copy = self._copies.batches(before)[-1:]
-        return copy, [batch for batch in self._changes.batches(before) if not copy or batch > copy[0]]
+        return versions.where(~F.col("is_deleted"))
+
+    def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
+        spark, root = self._store.spark, escape_glob(self._store.folder.path(self._name))
+        if not folders:
+            return empty_table(spark, self._stored)
+        paths = sorted(f"{root}/{folder}/{part}" for part, own in folders.items() for folder in own)
+        return spark.read.schema(self._stored).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def _write(self, kind: str, batch: int, rows: DataFrame) -> dict[str, list[str]]:
+        """Store rows in a folder of their own, and name that folder for each part that it has rows of."""
+        folder = f"{kind}/batch={batch}"
+        name = f"{self._name}/{folder}"
+        rows = rows.withColumn("batch", F.lit(batch).cast("long")).select(*self._stored.names)
+        if self._dated_by is None:
+            self._store.write_files(name, rows, [], "parquet")
+            parts = [""]
+        else:
+            by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
+            self._store.write_files(name, by_day, ["day"], "parquet")
+            parts = [path.rpartition("/")[2] for path in self._store.folder.glob(f"{escape_glob(name)}/day=*")]
+        self._store.finish(name, self._stored, "parquet")
+        return {part: [folder] for part in parts}
+
+    def _day(self) -> Column:
+        return F.coalesce(F.col(self._dated_by).cast("date").cast("string"), F.lit("none"))
+
+    def _version(self, before: int | None = None) -> _Version:
+        versions = []
+        for slot in (0, 1):
+            # A file that a stop cut short counts as not written.
+            with suppress(json.JSONDecodeError):
+                batch, folders = json.loads(self._store.folder.read_text(self._version_file(slot)))
+                if before is None or batch < before:
+                    versions.append(_Version(batch, slot, folders))
+        return max(versions, default=_Version(None, 1, {}))
+
+    def _version_file(self, slot: int) -> str:
+        return f"{self._name}/_version_{slot}.json"
 
 
 class JournalledTable:

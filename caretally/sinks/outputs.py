@@ -1,6 +1,7 @@
 """Declarations of how a result is delivered, shared by its own job and by the daily run."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,20 @@ from caretally.settings import FileFormat, Settings
 from caretally.sinks.store import Store
 from caretally.sinks.worklists import read_worklist, write_worklist
 
-_PERIOD_COLUMNS = ("period_start", "period_end")
+PERIOD_COLUMNS = ("period_start", "period_end")
+
+
+def with_period(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Label rows with the first and last date that they cover."""
+    return rows.withColumns({name: F.lit(day).cast("date") for name, day in zip(PERIOD_COLUMNS, (first, last))})
 
 
 @dataclass(frozen=True)
 class Table:
-    """One table that each run overwrites. With ``period_label``, stored rows name the period they cover."""
+    """One table that each run overwrites.
+
+    With ``period_label``, stored rows name the dates they cover: the reporting period, unless they bring their own.
+    """
 
     name: str
     split_by: tuple[str, ...] = ()
@@ -24,16 +33,15 @@ class Table:
         return self.name
 
     def write(self, store: Store, settings: Settings, rows: DataFrame) -> DataFrame:
-        if self.period_label:
-            period = F.lit(settings.period_start), F.lit(settings.run_date)
-            rows = rows.withColumns(dict(zip(_PERIOD_COLUMNS, period)))
+        if self.period_label and PERIOD_COLUMNS[0] not in rows.columns:
+            rows = with_period(rows, settings.period_start, settings.run_date)
         return self._unlabelled(store.write(self.name, rows, self.split_by))
 
     def read(self, store: Store, settings: Settings) -> DataFrame:
         return self._unlabelled(store.read(self.name))
 
     def _unlabelled(self, stored: DataFrame) -> DataFrame:
-        return stored.drop(*_PERIOD_COLUMNS) if self.period_label else stored
+        return stored.drop(*PERIOD_COLUMNS) if self.period_label else stored
 
 
 @dataclass(frozen=True)

@@ -56,6 +56,12 @@ class Store:
         path = escape_glob(self.folder.path(name))
         return self.spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format]).select(*schema.names)
 
+    def read_csv_folders(self, name: str, pattern: str, schema: StructType) -> DataFrame:
+        """The CSV files in some subfolders of a table. A file whose headers are not the schema's is an error."""
+        root = self.folder.path(name)
+        reader = self.spark.read.options(basePath=root, enforceSchema="false", **_READ_OPTIONS["csv"])
+        return reader.load(f"{escape_glob(root)}/{pattern}", "csv", schema)
+
     def write(
         self, name: str, rows: DataFrame, split_by: Sequence[str] = (), file_format: FileFormat = "parquet"
     ) -> DataFrame:
@@ -68,10 +74,12 @@ class Store:
         self.finish(name, rows.schema, file_format)
         return self.read(name)
 
-    def write_files(self, name: str, rows: DataFrame, split_by: Sequence[str], file_format: FileFormat) -> None:
-        """Replace a table's data, partitioned and sorted as it comes. The table counts after ``finish``."""
+    def write_files(
+        self, name: str, rows: DataFrame, split_by: Sequence[str], file_format: FileFormat, replace: bool = True
+    ) -> None:
+        """Replace or add to a table's data, partitioned and sorted as it comes. The table counts after ``finish``."""
         writer = rows.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS[file_format])
-        writer.save(self.folder.path(name), file_format, "overwrite", list(split_by))
+        writer.save(self.folder.path(name), file_format, "overwrite" if replace else "append", list(split_by))
 
     def finish(self, name: str, schema: StructType, file_format: FileFormat) -> None:
         """Declare a table complete."""

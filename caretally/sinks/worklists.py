@@ -5,6 +5,7 @@ its files follow one another in name order. A row's position is simply its place
 counted when the list is read, which spares a second sort and never brings a unit into one task.
 """
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,15 +13,20 @@ from pyspark.sql import functions as F
 
 from caretally.filesystem import escape_glob
 from caretally.operators.ordering import ascending
-from caretally.runtime import task_count
+from caretally.runtime import materialize, task_count
 from caretally.settings import FileFormat
 from caretally.sinks.store import Store
 
-# A unit can be any facility text. Spark escapes a byte of a folder name to at most three, and file systems
-# allow 255. Other units get a digest for a name, which this table inside the worklist translates back.
-_MAX_NAME_BYTES = 80
-_DIGEST_MARK = "~"
+# A unit can be any facility text. File systems allow 255 bytes for a name, in which Spark writes each of these
+# characters as three. A unit that no folder can be named after gets the start of its name and a digest, which a
+# table inside the worklist translates back.
+_MAX_NAME_BYTES = 255 - len("unit=")
+_ESCAPED = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_READABLE_CHARACTERS = 50
+_DIGEST_MARK, _DIGEST_CHARACTERS = "~", 32
 _DIGEST_TABLE = "_folder_names/units"
+# The Russian alphabet and the nearest Latin letters.
+_CYRILLIC, _LATIN = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя", "abvgdeejziyklmnoprstufhccss-y-eua"
 
 # Files up to which the table of their row counts is broadcast.
 _MAX_BROADCAST_FILES = 100_000
@@ -35,16 +41,9 @@ def write_worklist(
     file_format: FileFormat = "parquet",
 ) -> None:
     """Replace a worklist. ``split_by`` names the folders, with ``unit`` last, and is left out of the files."""
-    folder_name = _folder_name(store.folder.allows_unicode_names())
-    filed = rows.withColumn("unit", folder_name) if "unit" in split_by else rows
-    sort_keys = [*split_by, *ascending(order_by)]
-    ordered = filed.repartitionByRange(task_count(store.spark), *sort_keys).sortWithinPartitions(*sort_keys)
-    store.write_files(name, ordered, split_by, file_format)
-
-    outer_folders = "*/" * (len(split_by) - 1)
-    if store.folder.glob(f"{escape_glob(name)}/{outer_folders}unit={_DIGEST_MARK}*"):
-        names = rows.select(folder_name.alias("unit"), F.col("unit").alias("full_name")).distinct()
-        store.write(f"{name}/{_DIGEST_TABLE}", names.where(F.col("unit") != F.col("full_name")))
+    computed = materialize(rows)
+    store.write_files(name, in_file_order(store, computed, split_by, order_by), split_by, file_format)
+    note_folder_names(store, name, computed, split_by)
     store.finish(name, rows.schema, file_format)
 
 
@@ -54,25 +53,51 @@ def read_worklist(store: Store, name: str, numbered: bool = False) -> DataFrame:
     columns = list(rows.columns)
     if numbered:
         file_format, _ = store.describe(name)
-        rows = _with_position(rows, file_format, store.folder.count_files(name))
+        rows = with_position(rows, file_format, store.folder.count_files(name))
         columns.insert(columns.index("unit") + 1, "position")
-    if store.has(f"{name}/{_DIGEST_TABLE}"):
-        named = rows.join(store.read(f"{name}/{_DIGEST_TABLE}"), "unit", "left")
-        rows = named.withColumn("unit", F.coalesce("full_name", "unit"))
-    return rows.select(*columns)
+    return with_unit_names(store, name, rows).select(*columns)
 
 
-def _folder_name(unicode_allowed: bool) -> Column:
-    """The unit itself where a folder can carry it. A leading underscore could spell Spark's name for null."""
-    unit = F.col("unit")
-    size = F.octet_length(unit)
-    fits = size.between(1, _MAX_NAME_BYTES) & ~unit.rlike(rf"\A[_{_DIGEST_MARK}]|\x00|\._COPYING_")
-    if not unicode_allowed:
-        fits &= size == F.length(unit)
-    return F.when(fits, unit).otherwise(F.concat(F.lit(_DIGEST_MARK), F.sha2(unit, 256)))
+def in_file_order(store: Store, rows: DataFrame, split_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Rows ready to be written, with ``unit`` as a folder name. They are sampled first, so materialise them."""
+    filed = rows.withColumn("unit", _folder_name(store)) if "unit" in split_by else rows
+    sort_keys = [*split_by, *ascending(order_by)]
+    return filed.repartitionByRange(task_count(store.spark), *sort_keys).sortWithinPartitions(*sort_keys)
 
 
-def _with_position(rows: DataFrame, file_format: FileFormat, file_count: int) -> DataFrame:
+def note_folder_names(store: Store, name: str, rows: DataFrame, split_by: Sequence[str]) -> None:
+    """Store the full names of the units whose folders got a digest, if there are any."""
+    outer_folders = "*/" * (len(split_by) - 1)
+    if store.folder.glob(f"{escape_glob(name)}/{outer_folders}unit=*{_DIGEST_MARK}*"):
+        names = rows.select(_folder_name(store).alias("unit"), F.col("unit").alias("full_name")).distinct()
+        store.write(f"{name}/{_DIGEST_TABLE}", names.where(F.col("unit") != F.col("full_name")))
+
+
+def with_unit_names(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Turn the folder names in ``unit`` back into the units."""
+    if not store.has(f"{name}/{_DIGEST_TABLE}"):
+        return rows
+    named = rows.join(store.read(f"{name}/{_DIGEST_TABLE}"), "unit", "left")
+    return named.withColumn("unit", F.coalesce("full_name", "unit")).select(*rows.columns)
+
+
+def _folder_name(store: Store) -> Column:
+    """The unit itself where a folder can carry it. A leading underscore could spell Spark's name for null."""
+    unit = readable = F.col("unit")
+    size = F.octet_length(unit) + 2 * F.regexp_count(unit, F.lit(_ESCAPED))
+    fits = size.between(1, _MAX_NAME_BYTES) & ~unit.rlike(rf"\A_|{_DIGEST_MARK}|\x00|\._COPYING_")
+    if not store.folder.allows_unicode_names():
+        warnings.warn("This JVM has no UTF-8 locale, so unit folders are named in Latin letters; set LC_ALL=C.UTF-8.")
+        fits &= F.octet_length(unit) == F.length(unit)
+        latin = F.translate(unit, _CYRILLIC + _CYRILLIC.upper(), _LATIN + _LATIN.upper())
+        readable = F.regexp_replace(latin, r"\P{ASCII}", "-")
+    start = F.substring(F.regexp_replace(readable, f"{_ESCAPED}|_", "-"), 1, _READABLE_CHARACTERS)
+    digest = F.substring(F.sha2(unit, 256), 1, _DIGEST_CHARACTERS)
+    return F.when(fits, unit).otherwise(F.concat(start, F.lit(_DIGEST_MARK), digest))
+
+
+def with_position(rows: DataFrame, file_format: FileFormat, file_count: int) -> DataFrame:
+    """Add each row's ``position`` in its folder to rows that come straight from sorted files."""
     located = rows.withColumn("_file", F.col("_metadata.file_path"))
     if file_format == "parquet":
         place_in_file = F.col("_metadata.row_index") + 1

@@ -1,51 +1,64 @@
-"""Downloaded files on disk as a ``report_files`` table.
+"""Downloaded files on disk as a table of report files.
 
-The landing folder holds ``<report>/<source>/<file>``. A file's modification time is when it was loaded.
+The landing folder holds ``<report>/<source>/<file>``. A file's modification time is when it was loaded. Spark's own
+readers pass over empty files and names that start with a dot or an underscore, and so would hide just the failed
+downloads. The folders are therefore listed and read on the executors, through Arrow's file systems.
 """
 
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.filesystem import Folder, escape_glob
-from caretally.operators.frames import literal_table
+from caretally.filesystem import Folder
+from caretally.runtime import materialize_as_table, task_count
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed file with its content, read on the executors.
+    """Every landed file. Its content is read only if a job asks for it, and only after the job's filters.
 
     ``loaded_at`` is the wall-clock time in the session's zone. ``file_id`` is a hash of the file's place and
     time, so it stays the same from one scan to the next and changes when a file is downloaded again.
     """
-    landing = Folder(spark, folder)
-    files = spark.read.format("binaryFile").load(f"{escape_glob(landing.root)}/*/*").drop("length")
-    # Spark's readers take a name that starts with an underscore for bookkeeping, but exports are named so too.
-    if skipped := landing.glob("*/*/_*"):
-        paths = literal_table(spark, [(path,) for path in skipped], "path string")
-        files = files.unionByName(_read_paths(paths))
+    uri = quote(re.sub("^s3a:", "s3:", Folder(spark, folder).qualified_root()), safe="/:@")
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = system.get_file_info(FileSelector(root + parent))
+            checksums = {f".{entry.base_name}.crc" for entry in entries}
+            if rows := [
+                {"path": f"{parent}/{entry.base_name}", "is_file": entry.is_file, "modified": entry.mtime_ns or 0}
+                for entry in entries
+                if entry.base_name not in checksums
+            ]:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    @F.arrow_udf("binary")
+    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, root = FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch.to_pylist()):
+            with system.open_input_file(root + path) as stream:
+                yield pa.array([stream.read()], pa.binary())
+
+    def entries_of(folders: DataFrame) -> DataFrame:
+        return folders.mapInArrow(list_folders, "path string, is_file boolean, modified long")
+
+    reports = entries_of(spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))).where("NOT is_file")
+    feeds = entries_of(reports).where("NOT is_file").repartition(task_count(spark), "path")
+    files = materialize_as_table(entries_of(feeds).where("is_file"))
 
     report, source, file_name = (F.element_at(F.split("path", "/"), place) for place in (-3, -2, -1))
+    modified = F.timestamp_millis(F.expr("modified div 1000000"))
     return files.select(
-        F.shiftrightunsigned(F.xxhash64(report, source, file_name, "modificationTime"), 1).alias("file_id"),
+        F.shiftrightunsigned(F.xxhash64(report, source, file_name, modified), 1).alias("file_id"),
         report.alias("report"),
         source.alias("source"),
         file_name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
-        "content",
+        modified.cast("timestamp_ntz").alias("loaded_at"),
+        content_of("path").alias("content"),
     )
-
-
-def _read_paths(paths: DataFrame) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            system, location = FileSystem.from_uri(quote(path, safe="/:@"))
-            modified = system.get_file_info(location).mtime_ns // 1_000_000
-            with system.open_input_file(location) as stream:
-                yield pa.record_batch({"path": [path], "modified": [modified], "content": [stream.read()]})
-
-    files = paths.mapInArrow(read, "path string, modified long, content binary")
-    return files.select("path", F.timestamp_millis("modified").alias("modificationTime"), "content")

@@ -3,6 +3,16 @@
 from typing import Literal, NamedTuple
 
 Kind = Literal["text", "whole", "number", "year", "date", "iso_date", "time", "text_time"]
+KIND_TYPES: dict[Kind, str] = {
+    "text": "string",
+    "whole": "long",
+    "number": "double",
+    "year": "long",
+    "date": "date",
+    "iso_date": "date",
+    "time": "timestamp_ntz",
+    "text_time": "timestamp_ntz",
+}
 
 
 class Field(NamedTuple):
@@ -104,12 +114,12 @@ def _under_banner(*fields: Field) -> Layout:
     return Layout(fields, header_row=2, first_data_row=3)
 
 
-# The other reports behind the indicators. They normally arrive as tables, so the intake does not know them;
-# they are read from workbooks only where a whole day's run starts from files.
+# The other reports behind the indicators, which land in a table of their own.
 FURTHER_LAYOUTS = {
     "teleclosures": _under_banner(
         Field("org_id", "ОГРН медицинской организации", "whole"),
         Field("patient", "ФИО пациента"),
+        Field("birth_date", "Дата рождения пациента", "date"),
         Field("closed_at", "Закрытие диспансеризации через телемедицинские консультации", "text_time"),
     ),
     "certificates": _under_banner(
@@ -121,6 +131,7 @@ FURTHER_LAYOUTS = {
         Field("diagnosed_at", "Дата постановки диагноза", "text_time"),
         Field("certificate_no", "Номер справки"),
         Field("required", 'Признак "необходимо сформировать справку по форме 095/у" для ТАП', "whole"),
+        Field("formed_ok", 'Признак "справка сформирована корректно"', "whole"),
     ),
     "ambulance_calls": _under_banner(
         Field("org_id", "ОГРН", "whole"),
@@ -129,7 +140,11 @@ FURTHER_LAYOUTS = {
         Field("age", "Возраст", "whole"),
         Field("enrolled_on", "Дата постановки на д-учет", "date"),
         Field("called_at", "Дата и время приема вызова", "text_time"),
+        Field("arrived_at", "Дата и время прибытия на выезд", "text_time"),
+        Field("call_type", "Тип вызова по поводу"),
+        Field("diagnosis", "Диагноз, поставленный СМП"),
         Field("diagnosis_match", "Сопоставление диагноза СМП и и диагноза ДН"),
+        Field("outcome", "Результат выезда"),
     ),
     "palliative_register": _under_banner(
         Field("org_id", "ОГРН", "whole"),
@@ -144,6 +159,8 @@ FURTHER_LAYOUTS = {
     "doctor_slots": _under_banner(
         Field("org_id", "ОГРН", "whole"),
         Field("doctor", "Врач"),
+        Field("specialty", "Специальность"),
+        Field("offered", "Всего ячеек", "whole"),
         Field("booked", "Занято", "whole"),
     ),
     "doctor_schedule": _under_banner(
@@ -154,3 +171,4 @@ FURTHER_LAYOUTS = {
 }
 
 ALL_LAYOUTS = LAYOUTS | FURTHER_LAYOUTS
+LAYOUTS_BY_TABLE = {"report_files": LAYOUTS, "further_report_files": FURTHER_LAYOUTS}

@@ -1,46 +1,87 @@
 """Cutting a table into the successive loads that an incremental job merges.
 
-A load is the rows whose ``loaded_at`` lies after the previous load and up to its own mark. The mark, in
-microseconds, doubles as the number of the batch in which the load is stored, so the stored table itself
-says where to resume. Rows must not appear with a ``loaded_at`` at or before a mark that is already merged.
+What is new is told by a ledger and never by time, as a row may land long after others with a later ``loaded_at``.
+The ledger holds the files that are merged in full, which are not opened again, and the ids of the merged rows, so
+that a file which is rewritten or delivered twice adds only what it has not added before.
 """
 
 from collections.abc import Iterator, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from caretally.filesystem import escape_glob
 from caretally.functions.dates import wall_clock
+from caretally.operators.joins import having_key_in, without_partner
+from caretally.runtime import concurrently, materialize
+from caretally.sinks.batches import AppendTable
+from caretally.sinks.store import MissingTableError, Store
+from caretally.sources.tables import SCHEMAS, is_landing_folder, read_table
 
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
+_FILES = StructType().add("path", "string").add("length", "long").add("modificationTime", "timestamp")
 
 
-def mark_at(moment: date | datetime) -> int:
-    """The mark of a load that ends with a moment; a date stands for its midnight."""
-    return (datetime.fromisoformat(moment.isoformat()) - _EPOCH) // _MICROSECOND
+class Loads:
+    """The ledger, kept under ``name``, of what has been merged from a source table."""
 
+    def __init__(self, store: Store, name: str, input_dir: str, table: str):
+        self._spark, self._input_dir, self._table = store.spark, input_dir, table
+        row_id = StructType.fromDDL(f"{next(iter(SCHEMAS[table]))} long, loaded_at timestamp_ntz")
+        self._row_id = row_id.names
+        self._rows = AppendTable(store, f"{name}/rows", row_id)
+        self._files = AppendTable(store, f"{name}/files", _FILES)
 
-def mark_before(cutoff: date | datetime) -> int:
-    """The mark of a load that ends just before a moment."""
-    return mark_at(cutoff) - 1
+    def pending(self, merged: int | None, cutoffs: Sequence[date | datetime] = ()) -> Iterator[tuple[int, DataFrame]]:
+        """The rows that are in no load up to number ``merged``, as further numbered loads.
 
+        There is a load before each cutoff and one with the rest. Loads without rows are left out, except that the
+        very first, number 0, always exists. The caller stores each under its number before asking for the next.
+        A load whose number the caller did not get to store is cut again.
+        """
+        number = 0 if merged is None else merged + 1
+        files, rows = self._unmerged(before=number)
+        if rows is None:
+            return
+        spans = [_loaded_between(*bounds) for bounds in pairwise([None, *sorted(cutoffs, key=str), None])]
+        sizes = rows.agg(*map(F.count_if, spans)).first()
+        spans = [span for index, span in enumerate(spans) if sizes[index] or index == number == 0]
+        for batch, span in enumerate(spans, number):
+            finished = files if span is spans[-1] else files.limit(0)
+            notes = partial(self._rows.append, batch, rows.where(span)), partial(self._files.append, batch, finished)
+            concurrently(self._spark, *notes)
+            yield batch, rows.where(span)
 
-def loaded_after(mark: int | None) -> Column:
-    """Whether a row came after a mark, as every row does if there is none. The bound reaches the scan."""
-    return F.lit(True) if mark is None else F.col("loaded_at") > wall_clock(_EPOCH + mark * _MICROSECOND)
+    def _unmerged(self, before: int) -> tuple[DataFrame, DataFrame | None]:
+        """The new files and their new rows. Files are listed first, so none is noted without being read."""
+        files, paths = self._listing(), None
+        if before:
+            noted = self._files.batches(before)
+            if len(noted) < before:
+                raise MissingTableError(f"The ledger of merged {self._table} is incomplete; use a new output folder.")
+            files = materialize(files.join(self._files.read(noted), _FILES.names, "left_anti"))
+            if not is_landing_folder(self._spark, self._input_dir, self._table):
+                paths = [file.path for file in files.collect()]
+                if not paths:
+                    return files, None
+        rows = read_table(self._spark, self._input_dir, self._table, paths)
+        if before:
+            known = having_key_in(self._rows.read(range(before)), rows, self._row_id)
+            rows = materialize(without_partner(rows, known, self._row_id))
+        return files, rows
 
+    def _listing(self) -> DataFrame:
+        """The table's Parquet files. A landing folder has none; there, each download is a row."""
+        if is_landing_folder(self._spark, self._input_dir, self._table):
+            return self._files.read([]).drop("batch")
+        location = escape_glob(f"{self._input_dir}/{self._table}.parquet")
+        return self._spark.read.load(location, "binaryFile").select(*_FILES.names)
 
-def pending_loads(
-    rows: DataFrame, merged: int | None, cutoffs: Sequence[date | datetime] = ()
-) -> Iterator[tuple[int, DataFrame]]:
-    """The loads after the mark ``merged``, with their marks: one up to each cutoff, then one with the rest."""
-    (newest,) = rows.where(loaded_after(merged)).agg(F.max("loaded_at")).first()
-    if newest is None:
-        return
-    last = mark_at(newest)
-    for mark in sorted({min(mark_before(cutoff), last) for cutoff in cutoffs} | {last}):
-        if merged is None or mark > merged:
-            yield mark, rows.where(loaded_after(merged) & ~loaded_after(mark))
-            merged = mark
+
+def _loaded_between(start: date | None, end: date | None) -> Column:
+    """From ``start`` on and before ``end``, where they are given. Both bounds reach the scan."""
+    from_start = F.lit(True) if start is None else F.col("loaded_at") >= wall_clock(start)
+    return from_start if end is None else from_start & (F.col("loaded_at") < wall_clock(end))

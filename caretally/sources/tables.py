@@ -4,7 +4,7 @@
 is when the row landed. Any other column may be missing, repeated or malformed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from caretally.filesystem import Folder, escape_glob
 from caretally.functions.dates import iso_date, loose_date, text_date
 from caretally.runtime import concurrently
 from caretally.sources.landing import read_landing_folder
+from caretally.sources.layouts import LAYOUTS_BY_TABLE
 
 
 def _columns(declaration: str) -> dict[str, str]:
@@ -66,9 +67,11 @@ SCHEMAS = {
         "seq bigint, org_id bigint, doctor string, specialty string, offered bigint, booked bigint"
     ),
     "doctor_schedule": _columns("seq bigint, org_id bigint, doctor string, unit string"),
-    "report_files": _columns(
-        "file_id bigint, report string, source string, file_name string, loaded_at timestamp_ntz,"
-        "content binary"
+    **dict.fromkeys(
+        LAYOUTS_BY_TABLE,
+        _columns(
+            "file_id bigint, report string, source string, file_name string, loaded_at timestamp_ntz, content binary"
+        ),
     ),
 }
 
@@ -95,14 +98,24 @@ def schema_of(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A source table with exactly its declared columns and types.
+def is_landing_folder(spark: SparkSession, input_dir: str, name: str) -> bool:
+    """Whether a table of report files is a folder of that name, which holds the downloads as plain files."""
+    return name in LAYOUTS_BY_TABLE and Folder(spark, input_dir).exists(name)
 
-    ``report_files`` may also be a landing folder of that name, which holds the downloads as plain files.
-    """
-    if name == "report_files" and Folder(spark, input_dir).exists(name):
+
+def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
+    """Whether the input holds a table in either form."""
+    return Folder(spark, input_dir).exists(f"{name}.parquet") or is_landing_folder(spark, input_dir, name)
+
+
+def read_table(spark: SparkSession, input_dir: str, name: str, files: Sequence[str] | None = None) -> DataFrame:
+    """A source table, or just some of its Parquet ``files``, with exactly its declared columns and types."""
+    if is_landing_folder(spark, input_dir, name):
         return read_landing_folder(spark, f"{input_dir}/{name}")
-    stored = spark.read.parquet(escape_glob(f"{input_dir}/{name}.parquet"))
+    location, reader = f"{input_dir}/{name}.parquet", spark.read
+    if files and not Folder(spark, input_dir).is_file(f"{name}.parquet"):
+        reader = reader.option("basePath", location)
+    stored = reader.parquet(*map(escape_glob, files or [location]))
     present = set(stored.columns)
     missing = [column for column in SCHEMAS[name] if column not in present]
     if missing:

@@ -15,6 +15,7 @@ from caretally.plans.chronic_care.records import (
     timed_calls,
 )
 from caretally.run import Run
+from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.batches import AppendTable, KeyedTable
 from caretally.streaming.flows import Flow, drain
@@ -37,21 +38,20 @@ def stream_ambulance_alerts(spark: SparkSession, input_dir: str, settings: Setti
     run = Run(spark, input_dir, settings, "live_ambulance_alerts")
     eligible = run.stream("ambulance_calls").where(all_present(["org_id", "surname"]) & is_chronic() & is_working_age())
     cards = cards_by_patient(run.table("care_cards"))
-    alerts = AppendTable(run.store, "alerts", StructType.fromDDL(_ALERT_SCHEMA))
+    alerts = KeyedTable(run.store, "alerts", StructType.fromDDL(_ALERT_SCHEMA), CALL, dated_by="called_at")
 
-    def raise_new(batch: int, calls: DataFrame) -> None:
-        new_calls = calls.distinct()
-        if earlier := alerts.batches(before=batch):
-            new_calls = without_partner(new_calls, having_key_in(alerts.read(earlier), calls, CALL), CALL)
+    def raise_new(batch: int, arrived: DataFrame) -> None:
+        calls = materialize(arrived.distinct())
+        new_calls = without_partner(calls, alerts.read(before=batch, keys_of=calls), CALL)
         callers_cards = (
             having_key_in(cards, calls, PATIENT)
             .groupBy(*PATIENT)
             .agg(F.count("*").alias("cards"), F.min("record_no").alias("record_no"))
         )
-        alerts.append(batch, join_null_safe(new_calls, callers_cards, PATIENT).fillna({"cards": 0}))
+        alerts.upsert(batch, join_null_safe(new_calls, callers_cards, PATIENT).fillna({"cards": 0}))
 
     drain(run, Flow("alerts", timed_calls(eligible).select(*CALL), raise_new))
-    return alerts.read().drop("batch")
+    return alerts.read()
 
 
 def stream_ambulance_load_windows(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -17,6 +17,7 @@ from caretally.plans.bookings.records import judged_bookings
 from caretally.plans.checkups.records import completed_checkups
 from caretally.plans.prescriptions.records import PRESCRIPTION_DAY, dated_prescriptions
 from caretally.run import Run
+from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.batches import AppendTable, KeyedTable
 from caretally.streaming.flows import Flow, drain
@@ -57,7 +58,7 @@ def stream_first_prescriptions(spark: SparkSession, input_dir: str, settings: Se
     days = first_per_key(dated, PRESCRIPTION_DAY, F.count("*").alias("row_count"))
     unusable = arriving.where(~all_present(["patient", loose_date("issued_on")]))
 
-    stored = KeyedTable(run.store, "days", days.schema, PRESCRIPTION_DAY)
+    stored = KeyedTable(run.store, "days", days.schema, PRESCRIPTION_DAY, dated_by="issued_on")
     quarantine = AppendTable(run.store, "quarantine", unusable.schema)
     drain(run, Flow("days", days, stored.upsert, "update"), Flow("quarantine", unusable, quarantine.append))
     return stored.read()
@@ -117,12 +118,14 @@ def stream_booking_compliance(spark: SparkSession, input_dir: str, settings: Set
     corrected by the difference.
     """
     run = Run(spark, input_dir, settings, "live_booking_compliance")
-    days = KeyedTable(run.store, "days", StructType.fromDDL(_RECONCILED_DAYS), PRESCRIPTION_DAY)
+    days = KeyedTable(run.store, "days", StructType.fromDDL(_RECONCILED_DAYS), PRESCRIPTION_DAY, dated_by="issued_on")
     figures = KeyedTable(run.store, "figures", StructType.fromDDL(_DAILY_FIGURES), ["issued_on", "unit"])
 
     def merge_and_correct(batch: int, events: DataFrame) -> None:
+        events = materialize(events)
         changed = days.upsert(batch, reconciled_days(days.read(before=batch, keys_of=events), events))
-        terms = stack([figures.read(before=batch), corrections(changed)])
+        touched = figures.read(before=batch, keys_of=events.select("issued_on").distinct())
+        terms = stack([touched, corrections(changed)])
         corrected = terms.groupBy("issued_on", "unit").agg(*sums("numerator", "denominator"))
         figures.upsert(batch, corrected.withColumn("pct", percent()), delete_where=F.col("denominator") == 0)
 

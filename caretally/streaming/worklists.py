@@ -7,7 +7,6 @@ from caretally.functions.dates import recency_band
 from caretally.functions.units import rule_unit
 from caretally.operators.joins import join_null_safe
 from caretally.plans.certificates.records import VISIT, is_issued, is_required, unit_and_visit_date
-from caretally.plans.certificates.worklists import visit_states
 from caretally.plans.palliative.records import PATIENT, patient_visits
 from caretally.run import Run
 from caretally.settings import DEFAULTS, Settings
@@ -21,9 +20,18 @@ def stream_open_certificates(spark: SparkSession, input_dir: str, settings: Sett
     A number removes its visit for good, even if it arrives before the row that asks for it.
     """
     run = Run(spark, input_dir, settings, "live_open_certificates")
-    facts = {"first_seq": F.col("seq"), "needed": is_required(), "issued": is_issued()}
-    details = F.min_by("doctor", "seq").alias("doctor"), F.min("loaded_at").alias("first_seen")
-    visits = visit_states(run.stream("certificates").withColumns(facts), *details).where("needed")
+    visits = (
+        run.stream("certificates")
+        .groupBy(*VISIT)
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.bool_or(is_required()).alias("needed"),
+            F.bool_or(is_issued()).alias("issued"),
+            F.min_by("doctor", "seq").alias("doctor"),
+            F.min("loaded_at").alias("first_seen"),
+        )
+        .where("needed")
+    )
     worklist = KeyedTable(run.store, "visits", visits.schema, VISIT)
 
     def add_and_remove(batch: int, changed: DataFrame) -> None:

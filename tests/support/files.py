@@ -6,12 +6,13 @@ import re
 import zipfile
 from datetime import datetime, timedelta
 from decimal import Decimal, InvalidOperation
+from string import ascii_uppercase
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
 import pyarrow.parquet as pq
 
-from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS
+from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS_BY_TABLE
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -69,12 +70,15 @@ def workbook(rows, inline=False):
     return buffer.getvalue()
 
 
-def report_workbook(report, records):
-    """A sound workbook of a report, with one data row for each dict of field values."""
+def report_workbook(report, records, extra_headers=()):
+    """A sound workbook of a report, with one data row for each dict of field values.
+
+    A record holds the cell under an extra header by that header's index.
+    """
     layout = ALL_LAYOUTS[report]
-    letters = "ABCDEFGH" if layout.header_row else [field.place for field in layout.fields]
-    letter_of = dict(zip((field.name for field in layout.fields), letters))
-    rows = {1: {"A": "banner"}, 2: {letter_of[field.name]: field.place for field in layout.fields}}
+    headers = {field.name: field.place for field in layout.fields} | dict(enumerate(extra_headers))
+    letter_of = dict(zip(headers, ascii_uppercase)) if layout.header_row else headers
+    rows = {1: {"A": "banner"}, 2: {letter_of[name]: header for name, header in headers.items()}}
     for number, record in enumerate(records, layout.first_data_row):
         rows[number] = {letter_of[name]: value for name, value in record.items()}
     if layout.footer_rows:
@@ -82,10 +86,11 @@ def report_workbook(report, records):
     return workbook(rows)
 
 
-def read_files(input_dir):
+def read_files(input_dir, table="report_files"):
     """The landed files as dicts, each with its ``verdict``, ``missing`` headers and typed ``rows`` by number."""
-    files = pq.read_table(f"{input_dir}/report_files.parquet").to_pylist()
-    return [file | {"missing": None, "rows": None} | _read(file["report"], file["content"]) for file in files]
+    files = pq.read_table(f"{input_dir}/{table}.parquet").to_pylist()
+    layouts = LAYOUTS_BY_TABLE[table]
+    return [file | {"missing": None, "rows": None} | _read(layouts, file["report"], file["content"]) for file in files]
 
 
 def newest_sound(files, report, since=datetime.min):
@@ -97,12 +102,12 @@ def newest_sound(files, report, since=datetime.min):
     return list(feeds.values())
 
 
-def _read(report, content):
-    if report not in LAYOUTS:
+def _read(layouts, report, content):
+    if report not in layouts:
         return {"verdict": "unknown_report"}
     if not content:
         return {"verdict": "empty"}
-    layout = LAYOUTS[report]
+    layout = layouts[report]
     try:
         cells = _csv_cells(content) if report == "visits" else _sheet_cells(content)
     except (UnicodeDecodeError, zipfile.BadZipFile):

@@ -12,7 +12,7 @@ from caretally.plans.checkups.attainment import period_matrix
 from caretally.plans.intake.monitoring import report_freshness
 from caretally.plans.prescriptions.compliance import compliance_by_facility, measured
 from caretally.settings import DEFAULTS
-from caretally.sources.loads import pending_loads
+from caretally.sources.loads import Loads
 from caretally.sources.tables import read_table, read_tables
 
 
@@ -44,9 +44,10 @@ def test_filters_reach_the_scan_and_a_date_is_parsed_once(spark, sample_dir, pla
     assert plan.count("RLIKE(closed_at") == 1
 
 
-def test_a_load_is_cut_out_by_the_scan(spark, sample_dir, plan_of):
-    *_, (_, load) = pending_loads(read_table(spark, sample_dir, "checkups"), None, [DEFAULTS.run_date])
-    assert re.search(r"PushedFilters: .*GreaterThan\(loaded_at.*LessThanOrEqual\(loaded_at", plan_of(load))
+def test_a_load_is_cut_out_by_the_scan(store, sample_dir, plan_of):
+    cutoffs = [DEFAULTS.period_start, DEFAULTS.run_date]
+    _, (_, load), _ = Loads(store, "loads", sample_dir, "checkups").pending(None, cutoffs)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at.*LessThan\(loaded_at", plan_of(load))
 
 
 def test_freshness_reads_no_file_content(spark, sample_dir, plan_of):
@@ -58,10 +59,12 @@ def test_leaders_are_chosen_before_the_shuffle(spark, plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of(top_per_group(rows, ["key"], [F.col("id")], 10)))
 
 
+@pytest.mark.parametrize("forced", ["true", "false"], ids=["library session", "plain session"])
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
-def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark, configure, plan_of, how):
+def test_a_hot_key_in_a_lookup_is_split_over_tasks(spark, configure, plan_of, how, forced):
     configure(
         {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": forced,
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",

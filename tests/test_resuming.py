@@ -11,15 +11,16 @@ from caretally.plans.bookings.history import booking_status_history
 from caretally.plans.certificates.worklists import certificate_worklist_changes
 from caretally.plans.checkups.attainment import checkup_attainment_backfill
 from caretally.plans.checkups.incremental import checkup_card_upsert, checkup_daily_counts_refresh
+from caretally.plans.prescriptions.steps import staged_prescriptions
 from caretally.plans.reporting.daily import daily_report_run
 from caretally.plans.reporting.sql import DAILY_RESULTS
 from caretally.sinks.store import Store
 from caretally.sinks.worklists import read_worklist
 from caretally.sources.tables import MissingColumnsError
-from caretally.vocabulary import ANNULLED
+from caretally.vocabulary import ANNULLED, ATTENDED, NO_SHOW
 from tests.support.comparing import assert_matches_sql, assert_rows, sql_of
 from tests.support.stopping import data_files, stopped_before
-from tests.support.tables import HOME, arrow_table, awkward_rows, checkup, land, write_tables
+from tests.support.tables import HOME, arrow_table, awkward_rows, booking, checkup, land, write_tables
 
 
 def test_a_stopped_daily_run_redoes_only_what_is_unfinished(spark, awkward_dir, settings):
@@ -124,3 +125,51 @@ def test_last_weeks_certificate_list_is_stored_once(spark, awkward_dir, settings
     again = certificate_worklist_changes(spark, awkward_dir, settings)
     assert_matches_sql(again, awkward_dir, sql_of(certificate_worklist_changes))
     assert stored and data_files(store.folder.path("certificate_visits")) == stored
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (checkup_card_upsert, "checkups"),
+        (checkup_daily_counts_refresh, "checkups"),
+        (booking_status_history, "bookings"),
+        (certificate_worklist_changes, "certificates"),
+    ],
+)
+def test_a_load_that_lands_in_overlapping_files_equals_a_single_run(spark, tmp_path, settings, job, table):
+    rows = [row | {"loaded_at": datetime(2024, 1, 22, 9)} for row in awkward_rows(seed=3)[table]]
+    input_dir = str(tmp_path / "input")
+    for part in (rows[: len(rows) // 2], rows[len(rows) // 3 :]):
+        land(input_dir, table, part)
+        merged = job(spark, input_dir, settings)
+    assert_matches_sql(merged, write_tables(tmp_path / "whole", **{table: rows}), sql_of(job))
+
+
+def test_a_status_that_lands_after_later_ones_takes_its_place_in_the_history(spark, tmp_path, settings):
+    reports = [
+        booking("Ли Ян Ю", "2024-01-16 09:00", status, seq=day, loaded_at=datetime(2024, 1, day))
+        for day, status in ((1, NO_SHOW), (3, NO_SHOW), (2, ATTENDED))
+    ]
+    for rewritten in (reports[:2], reports):
+        history = booking_status_history(spark, write_tables(tmp_path / "input", bookings=rewritten), settings)
+    spans = history.selectExpr("version", "status", "day(valid_from)", "day(valid_to)", "is_current")
+    assert_rows(spans, [(1, NO_SHOW, 1, 2, False), (2, ATTENDED, 2, 3, False), (3, NO_SHOW, 3, None, True)])
+
+
+def test_the_next_weeks_certificate_changes_open_only_the_files_that_are_new(spark, tmp_path, settings):
+    input_dir = str(tmp_path / "input")
+    land(input_dir, "certificates", [])
+    land(input_dir, "certificates", [{"surname": name, "required": 1} for name in ("Ли", "Ян")])
+    assert_rows(certificate_worklist_changes(spark, input_dir, settings).select("state"), [("new",), ("new",)])
+
+    (tmp_path / "input/certificates.parquet/load-001.parquet").unlink()
+    issued = {"seq": 3, "surname": "Ли", "certificate_no": "7", "loaded_at": datetime(2024, 1, 29, 23)}
+    land(input_dir, "certificates", [issued])
+    changes = certificate_worklist_changes(spark, input_dir, replace(settings, run_date=date(2024, 1, 29)))
+    assert_rows(changes.select("surname", "state"), [("Ли", "resolved"), ("Ян", "still_open")])
+
+
+def test_staged_prescriptions_are_reloaded_for_their_run_date_only(spark, tmp_path, settings):
+    one, two = (write_tables(tmp_path / str(count), prescriptions=[{}] * count) for count in (1, 2))
+    assert [staged_prescriptions(spark, input_dir, settings).count() for input_dir in (one, two)] == [1, 1]
+    assert staged_prescriptions(spark, two, replace(settings, run_date=date(2024, 1, 23))).count() == 2

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from caretally.sinks.batches import AppendTable, KeyedTable
 from caretally.sinks.store import MissingTableError
 from caretally.sinks.worklists import read_worklist, write_worklist
 from tests.support.comparing import assert_rows
+from tests.support.stopping import data_files
 from tests.support.tables import AWKWARD_FACILITIES
 
 KEYED = "key string, value int"
@@ -109,3 +111,52 @@ def test_upserts_and_deletes_read_the_same_across_compactions(spark, store):
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=batch), before.items())
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=5", "batch=6"}
+
+
+def test_a_dated_table_reads_and_compacts_only_the_days_that_a_batch_touches(spark, store):
+    schema, quiet, busy = "key date, value int", date(2024, 1, 2), (date(2024, 1, 1), date(2024, 1, 3))
+    table = KeyedTable(store, "state", StructType.fromDDL(schema), ["key"], compact_every=3, dated_by="key")
+    table.upsert(0, literal_table(spark, [(quiet, 0), (None, 0)], schema))
+    for batch in (1, 2, 3, 3):
+        rows = literal_table(spark, [(day, batch) for day in busy], schema)
+        assert not any(str(quiet) in file for file in table.read(before=batch, keys_of=rows).inputFiles())
+        table.upsert(batch, rows)
+    assert_rows(table.read(), [(quiet, 0), (None, 0), *((day, 3) for day in busy)])
+    assert {file.parts[1] for file in data_files(store.folder.path("state/copies"))} == {f"day={day}" for day in busy}
+
+
+def test_a_version_file_that_a_stop_cut_short_leaves_the_version_before(spark, store):
+    table = KeyedTable(store, "state", StructType.fromDDL(KEYED), ["key"])
+    for batch in (0, 1):
+        table.upsert(batch, literal_table(spark, [("a", batch)], KEYED))
+    store.folder.write_text("state/_version_1.json", "[1, {")
+    assert table.last_batch() == 0
+    assert_rows(table.read(), [("a", 0)])
+
+
+def unit_folders(spark, store, *units):
+    write_worklist(store, "list", literal_table(spark, enumerate(units), "seq long, unit string"), ["unit"], ["seq"])
+    return sorted(folder.name.removeprefix("unit=") for folder in Path(store.folder.path("list")).glob("unit=*"))
+
+
+def test_a_folder_has_its_units_name_if_that_fits_and_otherwise_the_start_of_it(spark, store):
+    cut, whole = unit_folders(spark, store, "а" * 125, "Отделение " + "я" * 116)
+    assert whole == "а" * 125 and cut.startswith("Отделение " + "я" * 40 + "~")
+
+
+def test_without_a_unicode_locale_folders_stay_readable_and_the_job_says_why(spark, store, monkeypatch):
+    monkeypatch.setattr(Folder, "allows_unicode_names", lambda self: False)
+    with pytest.warns(UserWarning, match="UTF-8 locale"):
+        assert unit_folders(spark, store, "ОСП 3")[0].startswith("OSP 3~")
+
+
+def test_a_worklist_computes_its_rows_once(spark, store):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(0, 9, 1, 1).selectExpr("id AS seq", "repeat('я', 300) AS unit")
+    write_worklist(store, "list", rows.mapInArrow(counted, rows.schema), ["unit"], ["seq"])
+    assert passes.value == 1

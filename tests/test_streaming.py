@@ -11,7 +11,7 @@ from caretally.streaming import ambulance, indicators, intake, worklists
 from caretally.vocabulary import CANCELLED
 from tests.support.comparing import assert_matches_sql, assert_rows, sql_of
 from tests.support.files import newest_sound, read_files, report_workbook
-from tests.support.stopping import stopped_before
+from tests.support.stopping import data_files, stopped_before
 from tests.support.tables import awkward_rows, booking, land, prescription, write_tables
 
 # A patient made up for the tests.
@@ -116,3 +116,17 @@ def test_the_intake_agrees_with_a_plain_reader(spark, sample_dir):
         current = (sound[0]["file_id"], len(sound[0]["rows"])) if sound else (None, None)
         expected.append((report, source, len(files), len(files) - len(sound), *current))
     assert_rows(intake.stream_report_intake(spark, sample_dir), expected)
+
+
+def test_a_long_stream_with_a_stop_and_late_rows_leaves_quiet_days_alone(spark, tmp_path, settings, store):
+    input_dir, settings = str(tmp_path / "input"), replace(settings, files_per_batch=1)
+    land(input_dir, "bookings", [booking(NAME, f"2024-01-{day} 09:00", seq=day) for day in (10, 16)])
+    land(input_dir, "prescriptions", [prescription(NAME, "10.01.2024", seq=99)])
+    for seq in range(17, 0, -1):
+        land(input_dir, "prescriptions", [prescription(NAME, "16.01.2024", f"ОСП {seq % 3}", seq=seq)])
+    with stopped_before("days/copies"):
+        indicators.stream_booking_compliance(spark, input_dir, settings)
+    figures = indicators.stream_booking_compliance(spark, input_dir, settings)
+    assert_matches_sql(figures, input_dir, sql_of(indicators.stream_booking_compliance))
+    state = data_files(store.folder.path("live_booking_compliance/days"))
+    assert [file.parts[:2] for file in state if "day=2024-01-10" in file.parts] == [("changes", "batch=0")]
