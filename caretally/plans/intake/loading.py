@@ -38,7 +38,7 @@ def files_of(files: DataFrame, *report_names: str) -> DataFrame:
 def decode_fresh(files: DataFrame, settings: Settings) -> DataFrame:
     """Decode, once, the files that are within their age limit. Older ones are never unpacked."""
     fresh = files.where(reports.is_fresh(settings.run_date, settings.max_file_age_days))
-    return materialize(reports.decode(fresh, ALL_LAYOUTS))
+    return materialize(reports.decode(fresh, ALL_LAYOUTS, with_extras=True, selected=True))
 
 
 def decode_newest(files: DataFrame, count: int) -> DataFrame:
@@ -48,7 +48,7 @@ def decode_newest(files: DataFrame, count: int) -> DataFrame:
     """
     tried = count + _SPARE_FILES
     newest = materialize(reports.newest_per_feed(files.drop("content"), tried))
-    decoded = materialize(reports.decode(having_key_in(files, newest, ["file_id"])))
+    decoded = materialize(reports.decode(having_key_in(files, newest, ["file_id"]), selected=True))
 
     is_short = (F.count("*") == tried) & (F.count_if(reports.is_sound()) < count)
     short_feeds = reports.verdicts(decoded).groupBy(*reports.FEED).agg(is_short.alias("is_short")).where("is_short")

@@ -20,7 +20,7 @@ from caretally.plans.prescriptions.records import (
 from caretally.run import Run
 from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.outputs import Table, Worklist
+from caretally.sinks.outputs import PERIOD_COLUMNS, Table, Worklist
 from caretally.sources.tables import read_tables
 
 BY_FACILITY = Table("booking_compliance_by_facility", period_label=True)
@@ -33,9 +33,15 @@ def measured(prescriptions: DataFrame, bookings: DataFrame, settings: Settings)
     return measured_days(paired_days(prescriptions, bookings, settings.run_date), settings.run_date)
 
 
-def compliance_by_facility(days: DataFrame) -> DataFrame:
-    """The backed share of the measured days per facility."""
-    return days.groupBy("facility").agg(*hits_and_count("backed")).withColumn("pct", percent_scaled_first())
+def compliance_by_facility(days: DataFrame, *more: Column) -> DataFrame:
+    """The backed share of the measured days per facility, with any ``more`` aggregates of those days."""
+    return days.groupBy("facility").agg(*hits_and_count("backed"), *more).withColumn("pct", percent_scaled_first())
+
+
+def facility_summary(days: DataFrame) -> DataFrame:
+    """The same for storing: each row is labelled with the first and last date that it counts."""
+    first, last = PERIOD_COLUMNS
+    return compliance_by_facility(days, F.min("issued_on").alias(first), F.max("issued_on").alias(last))
 
 
 def compliance_by_unit(by_facility: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def booking_compliance_by_facility(spark: SparkSession, input_dir: str, settings
     run = Run(spark, input_dir, settings)
     tables = run.tables(*INPUTS)
     with run.reporting_unreadable(prescriptions="issued_on"):
-        return run.publish(BY_FACILITY, compliance_by_facility(measured(*tables, settings)))
+        return run.publish(BY_FACILITY, facility_summary(measured(*tables, settings)))
 
 
 def booking_compliance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from caretally.functions.dates import loose_date, slot_label
 from caretally.functions.predicates import all_present, none_of
+from caretally.functions.units import rule_unit
 from caretally.operators.frames import with_computed
-from caretally.operators.joins import with_surrounding_events, without_partner
+from caretally.operators.joins import having_key_in, with_surrounding_events, without_partner
 from caretally.plans.bookings.records import booking_days, is_past_no_show, status_fault
-from caretally.plans.prescriptions.records import INPUTS, booking_side, paired_days, prescription_days
+from caretally.plans.prescriptions.records import INPUTS, paired_days, prescription_days
 from caretally.run import Run
+from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table, Worklist
 from caretally.sources.tables import read_table, read_tables
@@ -23,17 +25,23 @@ UNBACKED_REASONS = Worklist("unbacked_prescription_reasons")
 _DETAILS = ("category", "address", "drug", "quantity")
 
 
-def unbooked(days: DataFrame, run_date: date) -> DataFrame:
-    """The prescription days from the run date on whose patient has no valid booking on any date."""
-    current = days.where(F.col("issued_on") >= run_date)
-    return without_partner(current, booking_side(days).where("valid"), ["patient"]).select(
+def unbooked(prescriptions: DataFrame, booked_days: DataFrame, run_date: date) -> DataFrame:
+    """The prescription days from the run date on whose patient has no valid booking day on any date."""
+    current = prescription_days(prescriptions).where(F.col("issued_on") >= run_date).withColumn("unit", rule_unit())
+    return without_partner(current, booked_days.where("valid"), ["patient"]).select(
         "seq", "unit", "facility", "rx_number", "issued_on", "doctor", "insurance_no", "patient", *_DETAILS
     )
 
 
-def prescribed_to_no_shows(days: DataFrame, run_date: date) -> DataFrame:
-    """The past no-shows with their prescription of the same day."""
-    return days.where(is_past_no_show(run_date) & F.isnotnull("seq")).select(
+def prescribed_to_no_shows(prescriptions: DataFrame, days: DataFrame, run_date: date) -> DataFrame:
+    """The past no-shows among paired days with their prescription of the same day.
+
+    They are few, so their details are fetched afterwards instead of being sorted along with every day.
+    """
+    missed = days.where(is_past_no_show(run_date) & F.isnotnull("seq"))
+    missed = materialize(missed.select("seq", "booking_seq", "booking_unit", "room", "patient", "slot_ts", "unit"))
+    details = having_key_in(prescriptions.select("seq", "rx_number", "doctor", *_DETAILS), missed, ["seq"])
+    return missed.join(details, "seq").select(
         "booking_seq",
         "booking_unit",
         "room",
@@ -49,16 +57,18 @@ def prescribed_to_no_shows(days: DataFrame, run_date: date) -> DataFrame:
 def unbooked_prescriptions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each unit today's prescriptions whose patient has no valid booking, while one can still be entered."""
     run = Run(spark, input_dir, settings)
-    tables = run.tables(*INPUTS)
+    prescriptions, bookings = run.tables(*INPUTS)
     with run.reporting_unreadable(prescriptions="issued_on"):
-        return run.publish(UNBOOKED, unbooked(paired_days(*tables, settings.run_date), settings.run_date))
+        days = booking_days(bookings, settings.run_date)
+        return run.publish(UNBOOKED, unbooked(prescriptions, days, settings.run_date))
 
 
 def no_show_prescriptions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List no-shows who got a prescription that same day: they most likely came, and nobody marked it."""
     run = Run(spark, input_dir, settings)
-    days = paired_days(*run.tables(*INPUTS), settings.run_date)
-    return run.publish(NO_SHOW_PRESCRIPTIONS, prescribed_to_no_shows(days, settings.run_date))
+    prescriptions, bookings = run.tables(*INPUTS)
+    days = paired_days(prescriptions, bookings, settings.run_date)
+    return run.publish(NO_SHOW_PRESCRIPTIONS, prescribed_to_no_shows(prescriptions, days, settings.run_date))
 
 
 def unbacked_prescription_reasons(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -48,6 +48,11 @@ def paired_days(prescriptions: DataFrame, bookings: DataFrame, run_date: date) -
     return prescribed.join(booked.hint("merge"), same_day, "full").withColumn("unit", rule_unit())
 
 
+def slim_paired_days(prescriptions: DataFrame, bookings: DataFrame, run_date: date) -> DataFrame:
+    """Paired days for storing: without drugs, addresses and other details, which lists fetch by ``seq``."""
+    return paired_days(prescriptions.select("seq", "facility", *PRESCRIPTION_DAY), bookings, run_date)
+
+
 def booking_side(days: DataFrame) -> DataFrame:
     """The booking days among paired days, under their own column names."""
     booked = days.where(F.isnotnull("booking_seq")).drop(*_BOOKING_COLUMNS)

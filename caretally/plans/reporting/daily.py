@@ -1,5 +1,8 @@
 """The daily run: every indicator, every worklist and the dashboard."""
 
+from collections.abc import Callable, Mapping, Set
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,33 +16,34 @@ from caretally.plans.checkups.records import counted_for_plan
 from caretally.plans.chronic_care.ambulance import AMBULANCE_FOLLOWUP, callers_with_cards
 from caretally.plans.palliative.visits import VISIT_RECENCY, patients_by_recency
 from caretally.plans.prescriptions import compliance, exceptions
-from caretally.plans.prescriptions.records import booking_side, measured_days, paired_days
+from caretally.plans.prescriptions.records import booking_side, measured_days, slim_paired_days
 from caretally.plans.reporting.dashboards import KPI_DASHBOARD, dashboard_from
 from caretally.plans.teleconsults import closures
 from caretally.plans.teleconsults.doctors import TELECONSULT_DOCTORS, booked_doctors
 from caretally.run import Run
 from caretally.runtime import alongside, concurrently
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.outputs import Table
+from caretally.sinks.outputs import Output, Table
 from caretally.sources.tables import ROW_TABLES, unreadable_dates
 
-DAILY_OUTPUTS = (
-    attainment.WEEKDAY_MATRIX,
-    attainment.PLAN_ATTAINMENT,
-    TELECONSULT_DOCTORS,
-    VALID_BOOKINGS,
-    exceptions.UNBOOKED,
-    exceptions.NO_SHOW_PRESCRIPTIONS,
-    compliance.BY_FACILITY,
-    compliance.BOOKING_COMPLIANCE,
-    closures.NOT_TELECLOSED,
-    closures.TELECLOSURE_SHARE,
-    AMBULANCE_FOLLOWUP,
-    MISSING_CERTIFICATES,
-    CERTIFICATE_COMPLETENESS,
-    VISIT_RECENCY,
-    KPI_DASHBOARD,
-)
+# The day's results, each with the reports that it cannot be made without.
+DAILY_OUTPUTS = {
+    attainment.WEEKDAY_MATRIX: {"checkups"},
+    attainment.PLAN_ATTAINMENT: {"checkups"},
+    TELECONSULT_DOCTORS: {"doctor_slots", "doctor_schedule"},
+    VALID_BOOKINGS: {"bookings"},
+    exceptions.UNBOOKED: {"prescriptions", "bookings"},
+    exceptions.NO_SHOW_PRESCRIPTIONS: {"prescriptions", "bookings"},
+    compliance.BY_FACILITY: {"prescriptions", "bookings"},
+    compliance.BOOKING_COMPLIANCE: {"prescriptions", "bookings"},
+    closures.NOT_TELECLOSED: {"checkups", "teleclosures"},
+    closures.TELECLOSURE_SHARE: {"checkups", "teleclosures"},
+    AMBULANCE_FOLLOWUP: {"ambulance_calls", "care_cards"},
+    MISSING_CERTIFICATES: {"certificates"},
+    CERTIFICATE_COMPLETENESS: {"certificates"},
+    VISIT_RECENCY: {"palliative_register", "visits"},
+    KPI_DASHBOARD: set(),
+}
 MANIFEST = Table("manifest")
 
 # The text date of each table on which a result depends.
@@ -53,15 +57,15 @@ DATES_IN_USE = {
 }
 
 
-def publish_prescription_results(run: Run, days: DataFrame) -> DataFrame:
+def publish_prescription_results(run: Run, prescriptions: DataFrame, days: DataFrame) -> DataFrame:
     """Deliver both worklists and both tables of indicator 22 from stored paired days, and return the indicator."""
     run_date = run.settings.run_date
-    with alongside(
-        run.spark,
-        lambda: run.publish(exceptions.UNBOOKED, exceptions.unbooked(days, run_date)),
-        lambda: run.publish(exceptions.NO_SHOW_PRESCRIPTIONS, exceptions.prescribed_to_no_shows(days, run_date)),
-    ):
-        by_facility = compliance.compliance_by_facility(measured_days(days, run_date))
+    lists = {
+        exceptions.UNBOOKED: lambda: exceptions.unbooked(prescriptions, booking_side(days), run_date),
+        exceptions.NO_SHOW_PRESCRIPTIONS: lambda: exceptions.prescribed_to_no_shows(prescriptions, days, run_date),
+    }
+    with alongside(run.spark, *_deliveries(run, lists)):
+        by_facility = compliance.facility_summary(measured_days(days, run_date))
         stored = run.publish(compliance.BY_FACILITY, by_facility)
         return run.publish(compliance.BOOKING_COMPLIANCE, compliance.compliance_by_unit(stored))
 
@@ -87,40 +91,64 @@ def daily_report_run(
     again, as resuming would keep the old results that it had not reached.
     """
     run = Run(spark, input_dir, settings, f"daily/{settings.run_date}/{settings.org_id}", resume=not redo)
+    return deliver_day(run).drop("absent_reports")
+
+
+def deliver_day(run: Run, absent: Set[str] = frozenset()) -> DataFrame:
+    """Deliver the day's results, other than those that need an ``absent`` report, and return the manifest."""
+    settings = run.settings
+    skipped = {output for output, needed in DAILY_OUTPUTS.items() if needed & absent}
     run.tables(*ROW_TABLES)
     slots, schedule, calls, cards = run.tables("doctor_slots", "doctor_schedule", "ambulance_calls", "care_cards")
     certificates, register, visits = run.tables("certificates", "palliative_register", "visits")
+    results = {
+        TELECONSULT_DOCTORS: lambda: booked_doctors(slots, schedule, settings),
+        AMBULANCE_FOLLOWUP: lambda: callers_with_cards(calls, cards, settings),
+        MISSING_CERTIFICATES: lambda: missing_in_organisation(certificates, settings),
+        CERTIFICATE_COMPLETENESS: lambda: completeness_by_unit(certificates, settings),
+        VISIT_RECENCY: lambda: patients_by_recency(register, visits, settings),
+    }
     concurrently(
-        spark,
-        lambda: _deliver_prescriptions(run),
-        lambda: _deliver_checkups(run),
-        lambda: run.publish(TELECONSULT_DOCTORS, booked_doctors(slots, schedule, settings)),
-        lambda: run.publish(AMBULANCE_FOLLOWUP, callers_with_cards(calls, cards, settings)),
-        lambda: run.publish(MISSING_CERTIFICATES, missing_in_organisation(certificates, settings)),
-        lambda: run.publish(CERTIFICATE_COMPLETENESS, completeness_by_unit(certificates, settings)),
-        lambda: run.publish(VISIT_RECENCY, patients_by_recency(register, visits, settings)),
+        run.spark,
+        lambda: _deliver_prescriptions(run, skipped),
+        lambda: _deliver_checkups(run, skipped),
+        *_deliveries(run, results, skipped),
         lambda: _report_unreadable(run),
     )
-    run.publish(KPI_DASHBOARD, dashboard_from(run.store))
-    return MANIFEST.write(run.store, settings, _stored_row_counts(run))
+    run.publish(KPI_DASHBOARD, dashboard_from(run.store, without=skipped))
+    return MANIFEST.write(run.store, settings, _manifest(run, absent))
+
 
+def _deliveries(
+    run: Run, results: Mapping[Output, Callable[[], DataFrame]], skipped: Set[Output] = frozenset()
+) -> list[Callable[[], DataFrame]]:
+    """An action for each result that is still to be made. Building a plan can start jobs, so that waits too."""
 
-def _deliver_prescriptions(run: Run) -> None:
-    paired = paired_days(*run.tables("prescriptions", "bookings"), run.settings.run_date)
-    days = run.stage("staged/paired_days", paired)
-    with alongside(run.spark, lambda: run.publish(VALID_BOOKINGS, valid_days(booking_side(days)))):
-        publish_prescription_results(run, days)
+    def deliver(output: Output) -> DataFrame:
+        return run.publish(output, results[output]())
 
+    wanted = (output for output in results if output not in skipped)
+    return [partial(deliver, output) for output in wanted if not run.keeps(output.location(run.settings))]
 
-def _deliver_checkups(run: Run) -> None:
+
+def _deliver_prescriptions(run: Run, skipped: Set[Output]) -> None:
+    prescriptions, bookings = run.tables("prescriptions", "bookings")
+    days = run.stage("staged/paired_days", slim_paired_days(prescriptions, bookings, run.settings.run_date))
+    with alongside(run.spark, *_deliveries(run, {VALID_BOOKINGS: lambda: valid_days(booking_side(days))}, skipped)):
+        if compliance.BOOKING_COMPLIANCE not in skipped:
+            publish_prescription_results(run, prescriptions, days)
+
+
+def _deliver_checkups(run: Run, skipped: Set[Output]) -> None:
     in_period, remote = closures.period_sides(*run.tables("checkups", "teleclosures"), run.settings)
     completed = run.stage("staged/period_checkups", in_period)
-    concurrently(
-        run.spark,
-        lambda: publish_plan_results(run, completed),
-        lambda: run.publish(closures.NOT_TELECLOSED, closures.not_teleclosed(completed, remote)),
-        lambda: run.publish(closures.TELECLOSURE_SHARE, closures.teleclosed_share(completed, remote)),
-    )
+    results = {
+        closures.NOT_TELECLOSED: lambda: closures.not_teleclosed(completed, remote),
+        closures.TELECLOSURE_SHARE: lambda: closures.teleclosed_share(completed, remote),
+    }
+    with alongside(run.spark, *_deliveries(run, results, skipped)):
+        if attainment.PLAN_ATTAINMENT not in skipped:
+            publish_plan_results(run, completed)
 
 
 def _report_unreadable(run: Run) -> None:
@@ -128,7 +156,17 @@ def _report_unreadable(run: Run) -> None:
     run.stage("quarantine/unreadable_dates", stack(found))
 
 
-def _stored_row_counts(run: Run) -> DataFrame:
-    stored = {output.name: run.store.read(output.location(run.settings)) for output in DAILY_OUTPUTS}
-    sizes = count_side_by_side(stored, keys=[]).unpivot([], list(stored), "output", "row_count")
-    return sizes.select("output", F.lit(run.settings.run_date).alias("run_date"), "row_count")
+def _manifest(run: Run, absent: Set[str]) -> DataFrame:
+    lacking = {output: ", ".join(sorted(needed & absent)) or None for output, needed in DAILY_OUTPUTS.items()}
+    stored = {output.name: run.store.read(output.location(run.settings)) for output in lacking if not lacking[output]}
+    lines = (
+        F.struct(
+            F.lit(output.name).alias("output"),
+            F.lit(run.settings.run_date).alias("run_date"),
+            (F.lit(None) if reports else F.col(output.name)).cast("long").alias("row_count"),
+            F.lit(reports).cast("string").alias("absent_reports"),
+        )
+        for output, reports in lacking.items()
+    )
+    counts = count_side_by_side(stored, keys=[])
+    return counts.select(F.inline(F.array(*lines)))

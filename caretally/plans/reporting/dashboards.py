@@ -1,12 +1,13 @@
 """Indicators side by side. Their tables hold a row per unit or organisation, so all of this is small."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.rates import percent_text
 from caretally.operators.aggregates import side_by_side
+from caretally.operators.frames import literal_table
 from caretally.plans.certificates import completeness
 from caretally.plans.checkups import attainment
 from caretally.plans.palliative.visits import coverage_by_organisation
@@ -43,9 +44,16 @@ def with_total_last(per_unit: DataFrame) -> DataFrame:
     return per_unit.select(position.alias("position"), "*")
 
 
-def dashboard_from(store: Store) -> DataFrame:
-    """The dashboard of the stored indicator tables. Raises ``MissingTableError`` if one is not there."""
-    stored = {column: store.read(table.name) for column, table in DASHBOARD_INDICATORS.items()}
+def dashboard_from(store: Store, without: Container[Table] = ()) -> DataFrame:
+    """The dashboard of the stored indicator tables. Raises ``MissingTableError`` if one is not there.
+
+    The indicators named in ``without`` are known to have no input, and show no data.
+    """
+    nothing = literal_table(store.spark, [], "unit string, is_total boolean, pct long") if without else None
+    stored = {
+        column: nothing if table in without else store.read(table.name)
+        for column, table in DASHBOARD_INDICATORS.items()
+    }
     return with_total_last(dashboard_cells(stored, UNIT_KEY).drop("reported"))
 
 

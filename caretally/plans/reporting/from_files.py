@@ -1,65 +1,35 @@
 """Indicators from end to end: the day's landed files are staged as source tables and measured like any others."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from caretally.plans.checkups.records import completed_checkups
-from caretally.plans.intake.loading import decode_fresh, feeds_to_refetch, files_of
-from caretally.plans.prescriptions.records import paired_days
-from caretally.plans.reporting.daily import daily_report_run, publish_plan_results, publish_prescription_results
+from caretally.plans.intake.staging import stage_reports, staging_folder
+from caretally.plans.prescriptions.records import slim_paired_days
+from caretally.plans.reporting.daily import deliver_day, publish_plan_results, publish_prescription_results
 from caretally.run import Run
-from caretally.runtime import alongside, concurrently, materialize
+from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
-from caretally.sources import reports
 from caretally.sources.tables import ROW_TABLES, unreadable_dates
 
 
-def staging_folder(settings: Settings) -> str:
-    """Where, within the output folder, a run date's source tables are staged."""
-    return f"staged/{settings.run_date}"
-
-
-def stage_source_tables(run: Run, label: str, names: tuple[str, ...]) -> list[DataFrame]:
-    """Stage a source table per report from each feed's newest sound file within the age limit.
-
-    Feeds without such a file are listed under ``label``. If the run keeps all of this from an earlier call for the
-    same run date, no file is decoded.
-    """
-    folder = staging_folder(run.settings)
-    places = {name: f"{folder}/{name}.parquet" for name in names}
-    refetch_list = f"{folder}/feeds_to_refetch/{label}"
-    if all(map(run.keeps, [*places.values(), refetch_list])):
-        return [run.store.read(place) for place in places.values()]
-
-    files = files_of(run.table("report_files"), *names)
-    decoded = decode_fresh(files, run.settings)
-    chosen = reports.newest_sound(decoded)
-
-    def stage(name: str) -> DataFrame:
-        return run.stage(places[name], reports.source_table(decoded, name, chosen))
-
-    with alongside(run.spark, lambda: run.stage(refetch_list, feeds_to_refetch(files, chosen))):
-        return concurrently(run.spark, *(partial(stage, name) for name in names))
-
-
 def booking_compliance_from_workbooks(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, redo: bool = False
 ) -> DataFrame:
     """Measure indicator 22 from each facility's and room's newest sound workbook of the day.
 
-    Both worklists and the facility summary are written too. A restart takes the combined rows from where they
-    were staged for the run date; pass ``redo`` to take in files that have landed since.
+    Both worklists and the facility summary are written too, always anew. A restart takes the combined rows from
+    where they were staged for the run date; pass ``redo`` to take in files that have landed since.
     """
-    run = Run(spark, input_dir, settings, resume=not redo)
-    tables = stage_source_tables(run, "booking_compliance", ("prescriptions", "bookings"))
-    return publish_prescription_results(run, materialize(paired_days(*tables, settings.run_date)))
+    run = Run(spark, input_dir, settings)
+    prescriptions, bookings = stage_reports(run, "booking_compliance", ("prescriptions", "bookings"), not redo).tables
+    days = materialize(slim_paired_days(prescriptions, bookings, settings.run_date))
+    return publish_prescription_results(run, prescriptions, days)
 
 
 def checkup_attainment_from_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure indicator 7, and write its weekday matrix, from each feed's newest sound workbook of the day."""
     run = Run(spark, input_dir, settings)
-    (checkups,) = stage_source_tables(run, "checkup_attainment", ("checkups",))
+    (checkups,) = stage_reports(run, "checkup_attainment", ("checkups",)).tables
     with run.quarantining(checkups_closed_at=unreadable_dates(checkups, "checkups", "closed_at")):
         return publish_plan_results(run, completed_checkups(checkups))
 
@@ -69,9 +39,12 @@ def daily_report_from_files(
 ) -> DataFrame:
     """Make the whole daily run from nothing but downloaded files, for a site that keeps no source tables.
 
-    All eleven reports are read. One that has no usable file gives an empty table, and its results show that.
-    A second call resumes the first; pass ``redo`` to take in files that have landed since.
+    A report without any usable file is listed for refetching, and no result that needs it is written. The manifest
+    then has no ``row_count`` for that result and names the report in ``absent_reports``, and the dashboard shows no
+    data. A second call resumes the first; pass ``redo`` to take in files that have landed since.
     """
-    run = Run(spark, input_dir, settings, resume=not redo)
-    stage_source_tables(run, "daily_report", ROW_TABLES)
-    return daily_report_run(spark, run.store.folder.path(staging_folder(settings)), settings, redo)
+    intake = Run(spark, input_dir, settings)
+    absent = stage_reports(intake, "daily_report", ROW_TABLES, reuse=not redo).absent_reports()
+    folder = f"daily_from_files/{settings.run_date}/{settings.org_id}"
+    run = Run(spark, intake.store.folder.path(staging_folder(settings)), settings, folder, resume=not redo)
+    return deliver_day(run, absent)

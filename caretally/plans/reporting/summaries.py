@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.operators.aggregates import count_side_by_side, row_total
 from caretally.operators.ordering import top_per_group
+from caretally.plans.bookings.records import booking_days
 from caretally.plans.certificates.worklists import missing_in_organisation
 from caretally.plans.palliative.visits import patients_by_recency
 from caretally.plans.prescriptions.exceptions import prescribed_to_no_shows, unbooked
@@ -20,8 +21,8 @@ def _worklists_with_doctor(spark: SparkSession, input_dir: str, settings: Settin
     )
     days = paired_days(prescriptions, bookings, settings.run_date)
     return {
-        "unbooked": unbooked(days, settings.run_date),
-        "no_shows": prescribed_to_no_shows(days, settings.run_date),
+        "unbooked": unbooked(prescriptions, booking_days(bookings, settings.run_date), settings.run_date),
+        "no_shows": prescribed_to_no_shows(prescriptions, days, settings.run_date),
         "not_teleclosed": not_teleclosed(*period_sides(checkups, teleclosures, settings)),
         "no_certificate": missing_in_organisation(certificates, settings),
     }

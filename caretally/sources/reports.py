@@ -5,7 +5,7 @@ last, then the one with the highest ``file_id``. A file is *sound* if its report
 has all its headers. A file cannot be split, so the work is spread over files.
 """
 
-from collections.abc import Callable, Container, Iterator, Mapping
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import islice
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from caretally.functions.dates import as_text_time, iso_date, loose_time, serial_time, text_time, wall_clock
 from caretally.operators.frames import spread
 from caretally.operators.ordering import top_per_group
+from caretally.runtime import task_count
 from caretally.sources import layouts, unpack
 from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS, Kind, Layout
 from caretally.sources.tables import SCHEMAS, TEXT_DATES
@@ -40,17 +41,27 @@ _LINE_SCHEMA = pa.schema(
         "row_no": pa.int64(),
         "cells": pa.list_(pa.string()),
         "numeric": pa.list_(pa.bool_()),
+        "extras": pa.map_(pa.string(), pa.string()),
     }
 )
 _LINES_PER_BATCH = 10_000
+_ROW_BITS = 32
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
 
 
-def decode(files: DataFrame, known: Mapping[str, Layout] = LAYOUTS, with_rows: bool = True) -> DataFrame:
+def decode(
+    files: DataFrame,
+    known: Mapping[str, Layout] = LAYOUTS,
+    with_rows: bool = True,
+    with_extras: bool = False,
+    selected: bool = False,
+) -> DataFrame:
     """Unpack files on the executors into the lines that the other functions of this module read.
 
     A bad file gives a verdict, never an error. Materialise the result before reading it more than once.
     Without ``with_rows`` the files are checked and counted just the same, but only verdicts are passed on.
+    ``with_extras`` keeps the cells of undeclared columns. Files that were ``selected`` by their time lie in few
+    splits of a large table, so they are dealt to all tasks first.
     """
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +69,7 @@ def decode(files: DataFrame, known: Mapping[str, Layout] = LAYOUTS, with_rows: b
             lines = (
                 (index, line)
                 for index, (content, report) in enumerate(zip(batch["content"], batch["report"]))
-                for line in unpack.unpack(content.as_py(), known.get(report.as_py()))
+                for line in unpack.unpack(content.as_py(), known.get(report.as_py()), with_extras)
                 if with_rows or line["line"] == FILE
             )
             while chunk := list(islice(lines, _LINES_PER_BATCH)):
@@ -67,7 +78,9 @@ def decode(files: DataFrame, known: Mapping[str, Layout] = LAYOUTS, with_rows: b
                 yield pa.record_batch(origins.columns + details.columns, _FILE_COLUMNS + _LINE_SCHEMA.names)
 
     schema = StructType([*files.select(*_FILE_COLUMNS).schema, *from_arrow_schema(_LINE_SCHEMA)])
-    return spread(files.select(*_FILE_COLUMNS, "content")).mapInArrow(unpack_batches, schema)
+    files = files.select(*_FILE_COLUMNS, "content")
+    dealt = files.repartition(task_count(files.sparkSession), "file_id") if selected else spread(files)
+    return dealt.mapInArrow(unpack_batches, schema)
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
@@ -98,29 +111,30 @@ def data_lines(decoded: DataFrame, files: DataFrame | None = None) -> DataFrame:
     return lines if files is None else lines.join(files.select("file_id"), "file_id", "left_semi")
 
 
-def typed_rows(decoded: DataFrame, report: str, files: DataFrame | None = None) -> DataFrame:
+def typed_rows(decoded: DataFrame, report: str, files: DataFrame | None = None, more: Sequence[str] = ()) -> DataFrame:
     """A report's data rows as ``source``, ``file_id``, ``sheet_row`` and the fields of its layout.
 
     A cell that is empty or cannot be read as its field's type is null. ``files`` narrows the result to
-    some of the decoded files.
+    some of the decoded files, and ``more`` names further columns of the lines to keep.
     """
     fields = (value.alias(name) for name, value in _values(ALL_LAYOUTS[report]).items())
     lines = data_lines(decoded, files).where(F.col("report") == report)
-    return lines.select("source", "file_id", F.col("row_no").alias("sheet_row"), *fields)
+    return lines.select("source", "file_id", F.col("row_no").alias("sheet_row"), *fields, *more)
 
 
 def source_table(decoded: DataFrame, report: str, files: DataFrame) -> DataFrame:
-    """A report's rows in the shape of the source table of its name, with ``file_id`` and ``sheet_row`` at the end.
+    """A report's rows in the shape of the source table of its name, then ``file_id``, ``sheet_row`` and ``extras``.
 
-    ``seq`` rises with file and row, with gaps that depend on the sort's partitions, so store the result before using
-    it. Columns that the layout lacks are null, and dates that the table keeps as text stay as they were written, so
-    that unreadable ones are still reported.
+    ``seq`` rises with the ``position`` of the files and then with the row. Columns that the layout lacks are null,
+    and dates that the table keeps as text stay as they were written, so that unreadable ones are still reported.
     """
     values = _values(ALL_LAYOUTS[report], text_dates=TEXT_DATES.get(report, ()))
-    values |= {"seq": F.monotonically_increasing_id(), "loaded_at": F.col("loaded_at")}
+    values |= {"seq": F.shiftleft("position", _ROW_BITS) + F.col("row_no"), "loaded_at": F.col("loaded_at")}
     columns = (values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in SCHEMAS[report].items())
-    lines = data_lines(decoded, files).where(F.col("report") == report).orderBy("file_id", "row_no")
-    return lines.select(*columns, "file_id", F.col("row_no").alias("sheet_row"))
+    # The two tables of files number them independently.
+    placed = files.select("report", "file_id", "position")
+    lines = data_lines(decoded).where(F.col("report") == report).join(placed, ["report", "file_id"])
+    return lines.select(*columns, "file_id", F.col("row_no").alias("sheet_row"), "extras")
 
 
 def newest_per_feed(files: DataFrame, count: int = 1) -> DataFrame:

@@ -39,8 +39,11 @@ _DAMAGE = (
 _Grid = dict[int, dict[int, tuple[str, bool]]]
 
 
-def unpack(content: bytes, layout: Layout | None) -> Iterator[dict]:
-    """One line that gives the file's verdict, then, if it is sound, one per data row and malformed record."""
+def unpack(content: bytes, layout: Layout | None, with_extras: bool = False) -> Iterator[dict]:
+    """One line that gives the file's verdict, then, if it is sound, one per data row and malformed record.
+
+    ``with_extras`` adds each row's filled cells under the headers that the layout does not declare.
+    """
     if layout is None or not content:
         yield {"line": FILE, "verdict": "unknown_report" if layout is None else "empty"}
         return
@@ -50,7 +53,7 @@ def unpack(content: bytes, layout: Layout | None) -> Iterator[dict]:
         yield {"line": FILE, "verdict": "undecodable"}
         return
 
-    columns = _bind_columns(grid, layout)
+    columns, undeclared = _bind_columns(grid, layout)
     if None in columns:
         yield {"line": FILE, "verdict": "missing_header", "missing_headers": columns.count(None)}
         return
@@ -60,18 +63,26 @@ def unpack(content: bytes, layout: Layout | None) -> Iterator[dict]:
     yield {"line": FILE, "verdict": OK, "data_rows": len(data)}
     for number in data:
         cells, numeric = zip(*(grid[number].get(column, (None, False)) for column in columns))
-        yield {"line": ROW, "row_no": number, "cells": cells, "numeric": numeric}
+        line = {"line": ROW, "row_no": number, "cells": cells, "numeric": numeric}
+        if with_extras:
+            line["extras"] = [(header, grid[number][at][0]) for header, at in undeclared.items() if at in grid[number]]
+        yield line
     for number, record in malformed.items():
         yield {"line": MALFORMED, "row_no": number, "cells": record}
 
 
-def _bind_columns(grid: _Grid, layout: Layout) -> list[int | None]:
-    """Each field's column index, or ``None`` if its header is absent. Of equal headers the leftmost counts."""
+def _bind_columns(grid: _Grid, layout: Layout) -> tuple[list[int | None], dict[str, int]]:
+    """Each field's column index, ``None`` if its header is absent, and the indices of the other headers.
+
+    Of equal headers the leftmost counts.
+    """
     if layout.header_row is None:
-        return [_column_index(field.place) for field in layout.fields]
-    right_to_left = sorted(grid.get(layout.header_row, {}).items(), reverse=True)
-    headers = {text.strip(" "): column for column, (text, _) in right_to_left}
-    return [headers.get(field.place) for field in layout.fields]
+        return [_column_index(field.place) for field in layout.fields], {}
+    headers = {}
+    for column, (text, _) in sorted(grid.get(layout.header_row, {}).items()):
+        headers.setdefault(text.strip(" "), column)
+    headers.pop("", None)
+    return [headers.pop(field.place, None) for field in layout.fields], headers
 
 
 def _column_index(address: str) -> int:

@@ -4,22 +4,24 @@ import csv
 import io
 import os
 import random
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from caretally.plans.checkups.sql import CHECKUP_PLAN_ATTAINMENT
 from caretally.plans.intake import loading, monitoring, steps
+from caretally.plans.prescriptions.compliance import booking_compliance
 from caretally.plans.prescriptions.sql import BOOKING_COMPLIANCE
 from caretally.plans.reporting import from_files
 from caretally.plans.reporting.sql import DAILY_REPORT_RUN
-from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS
+from caretally.sources.layouts import ALL_LAYOUTS, FURTHER_LAYOUTS, LAYOUTS
 from caretally.sources.tables import read_table
 from caretally.sources.unpack import unpack
 from caretally.vocabulary import ATTENDED, CANCELLED, COUNTED_EXAM_TYPES, EXAM_PASSED
 from tests.support.comparing import assert_matches_sql, assert_rows
 from tests.support.files import Number, newest_sound, read_files, report_workbook, workbook
-from tests.support.tables import HOME, awkward_rows, write_tables
+from tests.support.tables import HOME, awkward_rows, prescription, write_tables
 
 VISIT_HEADER = "last_name,first_name,middle_name,birth_year,mkab_number,tap_date"
 RUN_DAY = datetime(2024, 1, 22)
@@ -31,7 +33,9 @@ def sample_files(sample_dir):
 
 
 def landed(tmp_path, *files):
-    return write_tables(tmp_path / "input", report_files=files)
+    further = [file for file in files if file["report"] in FURTHER_LAYOUTS]
+    main = [file for file in files if file["report"] not in FURTHER_LAYOUTS]
+    return write_tables(tmp_path / "input", report_files=main, further_report_files=further)
 
 
 def file_of(report, records, **more):
@@ -267,7 +271,8 @@ def test_a_whole_day_from_files_equals_that_from_the_same_rows_in_tables(spark,
         else:
             files.append(file_of(report, [{name: cell(value) for name, value in row.items()} for row in records]))
     manifest = from_files.daily_report_from_files(spark, landed(tmp_path, *files))
-    assert_matches_sql(manifest, write_tables(tmp_path / "tables", **tables), DAILY_REPORT_RUN)
+    assert manifest.where("absent_reports IS NOT NULL").isEmpty()
+    assert_matches_sql(manifest.drop("absent_reports"), write_tables(tmp_path / "tables", **tables), DAILY_REPORT_RUN)
 
 
 def test_a_landing_folder_stands_in_for_the_table_whatever_the_files_are_called(spark, tmp_path):
@@ -281,3 +286,42 @@ def test_a_landing_folder_stands_in_for_the_table_whatever_the_files_are_called(
     files = read_table(spark, str(tmp_path), "report_files").select("report", "source", "file_name", "loaded_at")
     assert_rows(files, [("bookings", feed.name, name, datetime(2024, 1, 22, 4)) for name in names])
     assert_rows(loading.load_booking_workbooks(spark, str(tmp_path)).select("room"), zip(names))
+
+
+def test_empty_and_hidden_downloads_in_a_landing_folder_get_a_verdict_and_keep_their_feed(spark, tmp_path):
+    files = {"a/.export.xlsx": report_workbook("bookings", []), "a/_part": b"broken", "b/export.xlsx": b""}
+    for name, content in (files | {"b/.export.xlsx.crc": b"checksum"}).items():
+        path = tmp_path / "report_files" / "bookings" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    verdicts = monitoring.report_file_validation(spark, str(tmp_path)).select("source", "verdict")
+    assert_rows(verdicts, [("a", "ok"), ("a", "undecodable"), ("b", "empty")])
+    assert_rows(monitoring.report_freshness(spark, str(tmp_path)).select("source", "files"), [("a", 2), ("b", 1)])
+
+
+def test_the_indicator_from_workbooks_takes_over_no_result_of_another_day_or_job(spark, tmp_path, settings, store):
+    tables = write_tables(tmp_path / "tables", prescriptions=[prescription(name, "16.01.2024") for name in "АБВ"])
+    input_dir = landed(tmp_path, file_of("prescriptions", [{"patient": "Ли", "issued_on": "16.01.2024"}]))
+    booking_compliance(spark, tables, settings)
+    for day, days_counted in ((22, 1), (23, 0)):
+        dated = replace(settings, run_date=date(2024, 1, day))
+        figures = from_files.booking_compliance_from_workbooks(spark, input_dir, dated)
+        assert figures.where("is_total").first().denominator == days_counted
+        assert store.read("booking_compliance_by_facility").count() == days_counted
+
+
+def test_a_day_without_some_reports_stores_nothing_that_needs_them(spark, tmp_path, settings, store):
+    passed = {"org_id": HOME, "close_reason": EXAM_PASSED, "exam_type": COUNTED_EXAM_TYPES[0], "closed_at": 45307.5}
+    input_dir = landed(tmp_path, file_of("checkups", [passed]), file_of("bookings", []))
+    os.remove(f"{input_dir}/further_report_files.parquet")
+    manifest = {row.output: row[2:] for row in from_files.daily_report_from_files(spark, input_dir, settings).collect()}
+
+    assert manifest["teleclosure_share"] == manifest["checkups_without_teleclosure"] == (None, "teleclosures")
+    assert manifest["visit_recency"] == (None, "palliative_register, visits")
+    assert manifest["valid_bookings"] == (0, None)
+    folder = f"daily_from_files/2024-01-22/{HOME}"
+    assert all(store.folder.exists(f"{folder}/{name}") == (not absent) for name, (_, absent) in manifest.items())
+    total = store.read(f"{folder}/kpi_dashboard").where("is_total").first()
+    assert (total.kpi_7, total.kpi_22, total.kpi_55) == ("0", "нет данных", "нет данных")
+    absent = [(report, None) for report in ALL_LAYOUTS if report not in ("checkups", "bookings")]
+    assert_rows(store.read("staged/2024-01-22/feeds_to_refetch/daily_report"), absent)
