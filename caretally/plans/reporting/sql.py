@@ -6,7 +6,7 @@ from caretally.plans.checkups import sql as checkups
 from caretally.plans.chronic_care.sql import AMBULANCE_FOLLOWUP
 from caretally.plans.palliative import sql as palliative
 from caretally.plans.prescriptions import sql as prescriptions
-from caretally.plans.sql_terms import RUN_DATE, cell
+from caretally.plans.sql_terms import RULE_UNIT, RUN_DATE, cell, loose_date
 from caretally.plans.teleconsults import sql as teleconsults
 
 _POSITION = "row_number() OVER (ORDER BY is_total, unit) AS position"
@@ -79,3 +79,33 @@ DAILY_REPORT_RUN = " UNION ALL ".join(
     f"SELECT '{name}' AS output, {RUN_DATE} AS run_date, count(*) AS row_count FROM ({sql})"
     for name, sql in DAILY_RESULTS.items()
 )
+
+_PERIOD = "DATE '2024-01-15' AS period_start, DATE '2024-01-21' AS period_end"
+
+PERIOD_KPI_REPORT = f"""
+WITH prescriptions AS (FROM main.prescriptions WHERE {loose_date("issued_on")} >= DATE '2024-01-15')
+SELECT 'facility' AS level, {RULE_UNIT} AS unit, facility, {_PERIOD}, numerator, denominator,
+    NULL AS kpi_7, pct::VARCHAR AS kpi_22, NULL AS kpi_55
+FROM ({prescriptions.BOOKING_COMPLIANCE_BY_FACILITY})
+UNION ALL
+SELECT if(is_total, 'total', 'unit'), unit, NULL, {_PERIOD}, coalesce(numerator, 0), coalesce(denominator, 0),
+    kpi_7, kpi_22, kpi_55
+FROM ({KPI_DASHBOARD}) LEFT JOIN ({prescriptions.BOOKING_COMPLIANCE}) USING (unit, is_total)"""
+
+PUBLISH_UNIT_PACKS = f"""
+SELECT unit, 'unbooked_prescriptions' AS worklist, row_number() OVER (PARTITION BY unit ORDER BY seq) AS position,
+    'Отделение,Серия и номер,Дата выписки,ФИО врача,СНИЛС,ФИО пациента,Код категории,Адрес,Препарат,Количество'
+    AS headers, * EXCLUDE (seq, unit)
+FROM ({prescriptions.UNBOOKED_PRESCRIPTIONS})
+UNION ALL BY NAME
+SELECT 'checkups_without_teleclosure' AS worklist,
+    'Отделение,Номер МКАБ,ФИО пациента,Врач,Дата закрытия' AS headers, * EXCLUDE (seq)
+FROM ({teleconsults.CHECKUPS_WITHOUT_TELECLOSURE})
+UNION ALL BY NAME
+SELECT 'missing_certificates' AS worklist, 'Фамилия,Дата рождения,Дата ТАП,Врач,Отделение' AS headers, * EXCLUDE (seq)
+FROM ({certificates.MISSING_CERTIFICATES})
+UNION ALL BY NAME
+SELECT 'visit_recency' AS worklist,
+    'Отделение,Номер МКАБ,Фамилия,Имя,Отчество,Год рождения,Возраст,Дата последнего ТАПа,Отметка' AS headers,
+    * EXCLUDE (seq)
+FROM ({palliative.VISIT_RECENCY})"""
