@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretally.functions.dates import text_time
+from caretally.functions.dates import text_time, wall_clock
 from caretally.functions.predicates import all_present, none_of
 from caretally.operators.aggregates import sums
 from caretally.operators.frames import stack, with_computed
@@ -22,7 +22,7 @@ CARD = ("org_id", "record_no", "created_at")
 CARD_VALUES = ("seq", "facility", "patient", "status", "status_at", "closed_at", "close_reason", "exam_type")
 VERSION_ORDER = ("status_at", "seq")
 
-_DAILY_COUNTS = "closed_date date, org_id long, unit string, completed long, added long, load_number long"
+_DAILY_COUNTS = "closed_date date, org_id long, unit string, completed long, added long, run_date date"
 _DAY_AND_UNIT = ("closed_date", "org_id", "unit")
 
 
@@ -66,38 +66,41 @@ def checkup_card_upsert(
     return cards.read().where(none_of("status", ANNULLED))
 
 
-def daily_counts(load: DataFrame) -> DataFrame:
-    """A load's number of ``completed`` check-ups per closing date, organisation and unit."""
-    return completed_checkups(load).groupBy(*_DAY_AND_UNIT).agg(F.count("*").alias("completed"))
+def daily_counts(load: DataFrame, run_date: date) -> DataFrame:
+    """A load's ``completed`` check-ups per closing date, organisation and unit; ``added`` came from the run date on."""
+    added = F.count_if(F.col("loaded_at") >= wall_clock(run_date)).alias("added")
+    return completed_checkups(load).groupBy(*_DAY_AND_UNIT).agg(F.count("*").alias("completed"), added)
 
 
-def refreshed_dates(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """All counts of the dates that an increment touches, with the increment ``added``."""
-    touched = stored.join(increment.select("closed_date").distinct(), "closed_date", "left_semi")
-    merged = stack([touched.withColumn("added", F.lit(0)), increment.withColumn("added", F.col("completed"))])
-    return merged.groupBy(*_DAY_AND_UNIT).agg(*sums("completed", "added"))
+def as_of(stored: DataFrame, run_date: date) -> DataFrame:
+    """Stored counts as a run date sees them: what another day's refresh added belongs to the base."""
+    added = F.when(F.col("run_date") == run_date, F.col("added")).otherwise(0)
+    return stored.select(*_DAY_AND_UNIT, "completed", added.alias("added"))
+
+
+def refreshed_dates(counts: DataFrame, increment: DataFrame) -> DataFrame:
+    """All counts of the dates that an increment touches, with the increment in them."""
+    touched = counts.join(increment.select("closed_date").distinct(), "closed_date", "left_semi")
+    return stack([touched, increment]).groupBy(*_DAY_AND_UNIT).agg(*sums("completed", "added"))
 
 
 def checkup_daily_counts_refresh(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the newest load to the stored daily check-up counts, rewriting only the dates that it touches.
 
-    The first run stores everything loaded before the run date as the base. ``added`` is what the latest
-    increment contributed. A refresh that was stopped is finished by the next, and no load is ever added twice.
+    The first run stores everything loaded before the run date as the base. ``added`` is what was loaded from the
+    run date on, in however many parts. A refresh that was stopped is finished by the next, and no row is ever
+    added twice.
     """
     run = Run(spark, input_dir, settings)
     counts = JournalledTable(run.store, "checkup_daily_counts", StructType.fromDDL(_DAILY_COUNTS), ["closed_date"])
     loads = Loads(run.store, "checkup_daily_counts_loads", input_dir, "checkups")
 
-    def numbered(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.withColumn("load_number", F.lit(batch).cast("long"))
-
-    latest = counts.recover()
-    for batch, load in loads.pending(latest, [settings.run_date] if latest is None else []):
+    run_date, merged = settings.run_date, counts.recover()
+    for batch, load in loads.pending(merged, [run_date] if merged is None else []):
+        increment = daily_counts(load, run_date)
         if batch:
-            counts.replace(batch, numbered(refreshed_dates(counts.read(), daily_counts(load)), batch))
+            refreshed = refreshed_dates(as_of(counts.read(), run_date), increment)
+            counts.replace(batch, refreshed.withColumn("run_date", F.lit(run_date)))
         else:
-            counts.create(batch, numbered(daily_counts(load).withColumn("added", F.lit(0).cast("long")), batch))
-        latest = batch
-
-    added_last = F.when(F.col("load_number") == latest, F.col("added")).otherwise(0)
-    return counts.read().select(*_DAY_AND_UNIT, "completed", added_last.alias("added"))
+            counts.create(batch, increment.withColumn("run_date", F.lit(run_date)))
+    return as_of(counts.read(), run_date)
