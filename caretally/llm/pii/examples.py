@@ -32,6 +32,12 @@ def _spelled_email(random: Random) -> str:
     return f"{random.choice(_GIVEN_NAMES)}.{random.choice(_SURNAMES)}{at}example{dot}org".lower()
 
 
+def _capitalised(random: Random) -> str:
+    """Words of any length, so that the model learns to tell a name by its context and not by its shape."""
+    sizes = random.choices(range(2, 17), k=random.randint(2, 3))
+    return _shaped(" ".join("@" * size for size in sizes))(random).title()
+
+
 def _iban(random: Random) -> str:
     country, account = random.choice(["DE", "ES", "FR"]), _shaped("#" * 18, "#" * 20, "#" * 23)(random)
     number = int("".join(str(int(character, 36)) for character in f"{account}{country}00"))
@@ -76,6 +82,8 @@ _CASES: tuple[tuple[Maker, bool, tuple[str, ...]], ...] = (
     (_words(_NOUNS, _INSTITUTIONS), False, ("{}", "Dear {},", "the name {}", "I work at {}")),
     (_words(_NOUNS, _NOUNS), False, ("{}", "see the {}", "my {} notes")),
     (_words(_NOUNS, _NOUNS, _NOUNS), False, ("{}", "in the {}")),
+    (_capitalised, False, ("{}", "{}", "I read {}", "their song {}")),
+    (_capitalised, True, ("Dear {},", "my name is {}", "Dr. {}", "Mr {}")),
 )
 
 
