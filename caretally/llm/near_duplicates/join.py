@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from caretally.llm.joins import lookup, sized, stored, without
 from caretally.llm.near_duplicates.lists import probed_lists
 from caretally.llm.near_duplicates.similarity import Similarity
-from caretally.llm.near_duplicates.tiles import TILE_SHINGLES, deal_into_tiles, split_by_visitors, verified_links
+from caretally.llm.near_duplicates.tiles import (
+    TILE_SHINGLES,
+    counted_links,
+    deal_into_tiles,
+    split_by_visitors,
+    verified_links,
+)
 from caretally.llm.workers import text_slices, texts_for_python
 from caretally.operators.components import connected_components, with_component
 from caretally.runtime import materialize_as_table, task_count
@@ -48,9 +54,33 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return without(docs, _followers(texts_for_python(docs), similarity, TILE_SHINGLES).select("doc_id"))
 
 
+def count_links(docs: DataFrame, similarity: Similarity, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+    """Give each row's ``doc_id`` and ``n_links``, the number of other documents that it links with directly.
+
+    Unlike finding components, this compares every two different texts of a group, by their shingles' 64-bit
+    hashes; pairs are still never written out. Odd rows are treated as in ``find_near_duplicates``.
+    """
+    texts = texts_for_python(docs)
+    distinct, copies = _set_copies_aside(texts)
+    copies = stored(copies.distinct().toDF("doc_id", "original"))
+    originals = copies.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("uses"))
+
+    candidates = sized(_with_anchors(probed_lists(distinct, similarity, levels=1)))
+    weighted = distinct.join(candidates, "doc_id", "left_semi").distinct().join(originals, "doc_id", "left")
+    weighted = materialize_as_table(weighted.withColumn("copies", F.coalesce(F.col("uses") + 1, F.lit(1))))
+    apart = candidates.withColumn("component", F.col("doc_id"))
+    partners = counted_links(*_across_components(weighted, apart, similarity, tile_shingles), weighted, similarity)
+
+    totals = stored(partners.union(originals).groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
+    shared = originals.join(totals, "doc_id").withColumnRenamed("doc_id", "original")
+    of_copies = lookup(copies, shared, ["original"], ["doc_id"], "inner").select(*totals.columns)
+    counts = totals.union(of_copies).groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    return texts.select("doc_id").join(sized(counts), "doc_id", "left").fillna({"n_links": 0})
+
+
 def _followers(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """The ``doc_id`` and ``component_id`` of all documents that are linked to a smaller id."""
-    distinct, copies = _set_copies_aside(texts.where(F.isnotnull("doc_id") & F.col("text").rlike(r"[^\x20\x09-\x0D]")))
+    distinct, copies = _set_copies_aside(texts)
     links = copies.unionByName(_spanning_links(distinct, similarity, tile_shingles))
     labelled = stored(connected_components(stored(links)))
     smallest = labelled.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("uses"))
@@ -59,8 +89,9 @@ def _followers(texts: DataFrame, similarity: Similarity, tile_shingles: int) ->
 
 
 def _set_copies_aside(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One document for each text, and a link to it from each of the others."""
-    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    """One document for each text that has words, and a link to it from each of the others."""
+    linkable = texts.where(F.isnotnull("doc_id") & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    digested = linkable.withColumn("digest", F.unhex(F.sha2("text", 256)))
     prints = stored(digested.select("doc_id", "digest"))
     originals = prints.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("uses"))
     copies = lookup(prints, originals.where(F.col("uses") > 1), ["digest"], ["doc_id"], "inner")
@@ -69,10 +100,14 @@ def _set_copies_aside(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.drop("digest"), copies.select("doc_id", "original").toDF("a", "b")
 
 
+def _with_anchors(entries: DataFrame) -> DataFrame:
+    """Each document of these lists with its ``size`` and the best ``anchor`` among its lists."""
+    return entries.groupBy("doc_id").agg(F.max("size").alias("size"), F.max("anchor").doc_id.alias("anchor"))
+
+
 def _spanning_links(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     entries = probed_lists(texts, similarity, levels=1)
-    candidates = entries.groupBy("doc_id").agg(F.max("size").alias("size"), F.max("anchor").doc_id.alias("anchor"))
-    candidates = sized(deal_into_tiles(candidates, ["anchor"], tile_shingles))
+    candidates = sized(deal_into_tiles(_with_anchors(entries), ["anchor"], tile_shingles))
     texts = materialize_as_table(texts.join(candidates, "doc_id", "left_semi"))
     links = verified_links(candidates, candidates.select("tile", F.col("anchor").alias("doc_id")), texts, similarity)
 
@@ -84,17 +119,19 @@ def _spanning_links(texts: DataFrame, similarity: Similarity, tile_shingles: int
     texts = materialize_as_table(texts.join(sized(unsettled), "doc_id", "left_semi"))
     if texts.isEmpty():
         return links
-    # These signatures outweigh their texts many times over, so the texts are dealt to all tasks.
-    entries = probed_lists(texts.repartition(task_count(texts.sparkSession), "doc_id"), similarity, levels=2)
-    held, visitors = split_by_visitors(*_across_components(entries, placed, tile_shingles), tile_shingles)
+    held, visitors = _across_components(texts, placed, similarity, tile_shingles)
     return links.unionByName(verified_links(held, visitors, texts, similarity))
 
 
-def _across_components(entries: DataFrame, placed: DataFrame, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """Tiles of the documents that probe, and the members of their lists as visitors.
+def _across_components(
+    texts: DataFrame, placed: DataFrame, similarity: Similarity, tile_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Tiles of the documents that probe the full index, and the members of their lists as visitors.
 
     A component that fills half a tile or more gets tiles of its own, which its members need not visit.
     """
+    # These signatures outweigh their texts many times over, so the texts are dealt to all tasks.
+    entries = probed_lists(texts.repartition(task_count(texts.sparkSession), "doc_id"), similarity, levels=2)
     probes = entries.where("probes").select("key", "doc_id")
     probers = stored(probes.select("doc_id").distinct().join(placed, "doc_id"))
     components = probers.groupBy("component").agg(F.count("*").alias("uses"), F.sum("size").alias("shingles"))
@@ -109,4 +146,4 @@ def _across_components(entries: DataFrame, placed: DataFrame, tile_shingles: int
     members = entries.where("indexed").select("key", "doc_id").join(placed, "doc_id")
     calls = members.groupBy("key", "component").agg(F.count("*").alias("uses")).join(wanted, "key")
     calls = calls.where(~F.col("is_component") | (F.col("home") != F.col("component"))).drop("is_component", "home")
-    return held, lookup(members, calls, ["key", "component"], ["doc_id"], "inner")
+    return split_by_visitors(held, lookup(members, calls, ["key", "component"], ["doc_id"], "inner"), tile_shingles)

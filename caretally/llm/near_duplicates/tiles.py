@@ -1,11 +1,11 @@
 """Verifying candidates in tiles, so that a text travels once per tile and pairs are never written out.
 
-A tile holds a bounded number of documents in memory, and a bounded number of visitors pass by it. It gives just enough
-links to connect what is connected.
+A tile holds a bounded number of documents in memory, and a bounded number of visitors pass by it. It gives just
+enough links to connect what is connected, or else each document's number of links.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, repeat
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from caretally.llm.joins import lookup, sized, stored
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.workers import text_slices
+from caretally.operators.frames import stack
 
 TILE_SHINGLES = 500_000
 # Each document weighs this much more, which bounds the number of short ones in a tile.
@@ -27,17 +28,19 @@ _LINKS_PER_BATCH = 10_000
 
 
 class Document(NamedTuple):
-    """A text with its hashed shingles."""
+    """A text with its hashed shingles, and how many documents it stands for."""
 
     doc_id: int
     text: bytes
     hashes: np.ndarray
+    copies: int
 
 
 def documents_of(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Document]:
-    """The rows of a batch of ``doc_id`` and ``text``."""
+    """The rows of a batch of ``doc_id``, ``text`` and perhaps ``copies``."""
     texts = batch["text"].cast(pa.large_binary()).to_pylist()
-    return map(Document, batch["doc_id"].to_pylist(), texts, similarity.hashed_shingles(batch["text"]))
+    copies = batch["copies"].to_pylist() if "copies" in batch.column_names else repeat(1)
+    return map(Document, batch["doc_id"].to_pylist(), texts, similarity.hashed_shingles(batch["text"]), copies)
 
 
 def deal_into_tiles(docs: DataFrame, group: Sequence[str], tile_shingles: int) -> DataFrame:
@@ -61,16 +64,22 @@ def verified_links(held: DataFrame, visitors: DataFrame, texts: DataFrame, simil
     """Links ``a`` to ``b`` that connect each held document with its partners among its tile's held and visitors."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for links in batched(_links_by_tile(batches, similarity), _LINKS_PER_BATCH):
-            yield pa.record_batch(list(zip(*links, strict=True)), ["a", "b"])
+        tiles = _tiles(batches, similarity)
+        links = (link for tile, guests in tiles for link in chain(tile.inner_links(), tile.links_with(guests)))
+        return _as_batches(links, ["a", "b"])
 
-    roles = held.select("tile", "doc_id", F.lit(True).alias("held")).unionByName(
-        visitors.select("tile", "doc_id", F.lit(False).alias("held"))
-    )
-    members = roles.repartition("doc_id").groupBy("tile", "doc_id").agg(F.max("held").alias("held"))
-    members = members.join(texts.select("doc_id", "text"), "doc_id")
-    ordered = members.repartition("tile").sortWithinPartitions("tile", F.desc("held"), "doc_id")
-    return stored(ordered.mapInArrow(link_tiles, "a long, b long"))
+    members = _roles(held, visitors).groupBy("tile", "doc_id").agg(F.max("held").alias("held"))
+    return stored(_tile_by_tile(members, texts).mapInArrow(link_tiles, "a long, b long"))
+
+
+def counted_links(held: DataFrame, visitors: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``doc_id`` and ``n_links`` that add up to each document's partners, each counted by its ``copies``."""
+
+    def count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = (count for tile, guests in _tiles(batches, similarity) for count in tile.link_counts(guests))
+        return _as_batches(counts, ["doc_id", "n_links"])
+
+    return _tile_by_tile(_roles(held, visitors).distinct(), texts).mapInArrow(count_tiles, "doc_id long, n_links long")
 
 
 class Tile:
@@ -106,6 +115,18 @@ class Tile:
             near = self._near(len(visitor.hashes), np.setxor1d(visitor.hashes, self._core, assume_unique=True))
             yield from self._connect(visitor, near, None)
 
+    def link_counts(self, visitors: Iterable[Document]) -> Iterator[tuple[int, int]]:
+        """The partners that visitors and held documents have in one another. A pair counts where its larger is held."""
+        ids, copies = np.array([(document.doc_id, document.copies) for document in self._documents]).T
+        totals = np.zeros(len(ids), np.int64)
+        for visitor in visitors:
+            size = len(visitor.hashes)
+            near = self._near(size, np.setxor1d(visitor.hashes, self._core, assume_unique=True))
+            larger = near[(self._sizes[near] > size) | (self._sizes[near] == size) & (ids[near] > visitor.doc_id)]
+            totals[larger] += visitor.copies
+            yield visitor.doc_id, int(copies[larger].sum())
+        yield from zip(ids.tolist(), totals.tolist(), strict=True)
+
     def _near(self, size: int, deviation: np.ndarray) -> np.ndarray:
         ends = np.searchsorted(self._deviating, deviation, "right")
         counts = ends - np.searchsorted(self._deviating, deviation)
@@ -118,7 +139,7 @@ class Tile:
         """Hashes only propose a link; it is made once the shingles themselves bear it out."""
         shingles = None
         while len(near := near[self._components[near] != component]):
-            (partner_id, partner_text, _), joined = self._documents[near[0]], self._components[near[0]]
+            (partner_id, partner_text, *_), joined = self._documents[near[0]], self._components[near[0]]
             near = near[1:]
             shingles = shingles or self._similarity.shingles(document.text)
             partner = self._similarity.shingles(partner_text)
@@ -128,15 +149,26 @@ class Tile:
                 yield document.doc_id, partner_id
 
 
-def _links_by_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[int, int]]:
+def _roles(held: DataFrame, visitors: DataFrame) -> DataFrame:
+    sides = ((held, True), (visitors, False))
+    return stack(rows.select("tile", "doc_id", F.lit(role).alias("held")) for rows, role in sides).repartition("doc_id")
+
+
+def _tile_by_tile(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return members.join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile", F.desc("held"), "doc_id")
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[Tile, Iterator[Document]]]:
+    """Each tile of a task with its visitors, which must be used up before the next tile is asked for."""
     rows = chain.from_iterable(
         zip(batch["tile"].to_pylist(), batch["held"].to_pylist(), documents_of(batch, similarity), strict=True)
         for batch in text_slices(batches)
     )
-    for (_, is_held), members in groupby(rows, itemgetter(0, 1)):
-        documents = map(itemgetter(2), members)
-        if is_held:
-            tile = Tile(list(documents), similarity)
-            yield from tile.inner_links()
-        else:
-            yield from tile.links_with(documents)
+    for _, members in groupby(rows, itemgetter(0)):
+        roles = (map(itemgetter(2), same_role) for _, same_role in groupby(members, itemgetter(1)))
+        yield Tile(list(next(roles)), similarity), next(roles, iter(()))
+
+
+def _as_batches(pairs: Iterable[tuple[int, int]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for rows in batched(pairs, _LINKS_PER_BATCH):
+        yield pa.record_batch(list(zip(*rows, strict=True)), names)

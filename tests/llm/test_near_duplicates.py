@@ -48,6 +48,18 @@ def test_components_agree_with_brute_force_across_many_small_tiles(table, join_p
     assert sorted(found.collect()) == brute_force(rows, width, percent)
 
 
+def test_link_counts_agree_with_brute_force(table):
+    similarity, rows = Similarity(2, 80), [*families(random.Random(7)), (900, None), (901, "")]
+    sets = {doc_id: similarity.shingles((text or "").encode()) for doc_id, text in rows}
+
+    def partners(own):
+        return sum(100 * len(own & other) >= 80 * len(own | other) for other in sets.values()) - 1 if own else 0
+
+    counted = join.count_links(table([*rows, rows[0], (None, rows[0][1])]), similarity, tile_shingles=1_000).collect()
+    assert len(counted) == len(rows) + 2
+    assert dict(counted) == {doc_id: partners(own) for doc_id, own in sets.items()} | {None: 0}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.integers(1, 90), st.integers(0, 9), st.integers(0, 9), st.sampled_from([50, 80, 90, 100]), st.randoms())
 def test_no_allocation_can_miss_a_partner(shared, own, other, percent, chance):
