@@ -11,6 +11,8 @@ from caretally.llm.joins import lookup, stored
 from caretally.llm.near_duplicates.signatures import Signatures, signatures_of
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.workers import text_slices
+from caretally.operators.frames import stack
+from caretally.runtime import materialize_as_table
 
 # The two lowest bits of a key are given over to saying whether its row is indexed and whether it probes.
 _INDEXED, _PROBING, _ROLE_BITS = 1, 2, 2
@@ -20,7 +22,8 @@ _MAX_BITMAP_WORDS = 1 << 21
 # Lists of empty subsets hold unrelated documents, so they are the last resort whatever their length.
 _EMPTY_SUBSET_COST = 1 << 40
 _POSTINGS = (
-    "doc_id long, size long, key long, segment long, empty boolean, level long, indexed boolean, probe long, spare long"
+    "doc_id long, size long, key long, segment long, empty boolean, level long, indexed boolean, probe long,"
+    "spare long, must_probe boolean"
 )
 
 
@@ -31,14 +34,16 @@ def probed_lists(texts: DataFrame, similarity: Similarity, levels: int) -> DataF
     ``indexed`` in it. The list's ``anchor`` is its entry that has most in common with other documents.
     """
     lengths = stored(_shared_list_lengths(texts, similarity, levels))
-    postings = lookup(_postings_among(lengths, texts, similarity, levels), lengths, ["key"], ["doc_id"], "inner")
-    entries = stored(_allocate(postings, levels))
+    postings = materialize_as_table(_postings_among(lengths, texts, similarity, levels))
+    priced = lookup(postings.where("must_probe"), lengths, ["key"], ["doc_id"], "inner")
+    entries = stored(_allocate(priced, levels))
     lists = entries.groupBy("key").agg(
-        F.count("*").alias("uses"),
+        F.max("uses").alias("uses"),
         F.max(F.struct("centrality", "doc_id")).alias("anchor"),
         F.bool_or("probes").alias("probed"),
     )
-    probed = lookup(entries, lists.where("probed"), ["key"], ["doc_id"], "inner")
+    bystanders = postings.where("NOT must_probe").withColumn("probes", F.lit(False))
+    probed = lookup(stack([entries.drop("uses"), bystanders]), lists.where("probed"), ["key"], ["doc_id"], "inner")
     return stored(probed.select("key", "doc_id", "size", "probes", "indexed", "anchor"))
 
 
@@ -68,7 +73,10 @@ def _shared_list_lengths(texts: DataFrame, similarity: Similarity, levels: int)
 
 
 def _postings_among(shared: DataFrame, texts: DataFrame, similarity: Similarity, levels: int) -> DataFrame:
-    """All postings of shared keys and few others. Most keys are one document's alone and never leave their task."""
+    """All postings of shared keys and few others. Most keys are one document's alone and never leave their task.
+
+    A set ``must_probe`` unless its spare levels cover all its shared lists, in which case it is only their member.
+    """
     words = min(shared.count() * _BITS_PER_SHARED_KEY // 64 + 1, _MAX_BITMAP_WORDS)
     bit = F.pmod("key", F.lit(words * 64))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
@@ -85,9 +93,14 @@ def _postings_among(shared: DataFrame, texts: DataFrame, similarity: Similarity,
             keys = np.concatenate(keys).view(np.int64) >> _ROLE_BITS
             places = keys % (words * 64)
             kept = np.flatnonzero(bitmap.value[places >> 6] >> (places & 63) & 1)
-            columns = [np.array(values)[owners[kept]] for values in (doc_ids, sizes, *per_group)]
+            level, indexed, probe, spare = map(np.array, per_group)
+            _, numbers = np.unique(probe, return_inverse=True)
+            costly_levels = np.bincount(owners[kept], minlength=len(groups)) * np.where(level, levels + 1 - level, 0)
+            must_probe = np.bincount(numbers, costly_levels)[numbers] > spare
+            kept = kept[(must_probe | indexed)[owners[kept]]]
+            columns = [np.array(values)[owners[kept]] for values in (doc_ids, sizes, *per_group, must_probe)]
             columns[2:2] = keys[kept], np.concatenate(segments)[kept], np.concatenate(empties)[kept]
-            yield pa.record_batch(columns, ["doc_id", "size", *Signatures._fields])
+            yield pa.record_batch(columns, ["doc_id", "size", *Signatures._fields, "must_probe"])
 
     return texts.select("doc_id", "text").mapInArrow(postings, _POSTINGS)
 
@@ -101,7 +114,7 @@ def _allocate(postings: DataFrame, levels: int) -> DataFrame:
         postings.repartition("doc_id")
         .groupBy("doc_id", "size", "probe", "spare", "segment")
         .agg(
-            F.collect_set(F.struct("key", "level", "indexed", F.coalesce(cost, F.lit(0)).alias("cost"))).alias("lists"),
+            F.collect_set(F.struct("key", "uses", "level", "indexed", cost.otherwise(0).alias("cost"))).alias("lists"),
             F.max(F.when(is_own_subset, others).otherwise(0)).alias("company"),
         )
     )
@@ -117,4 +130,4 @@ def _allocate(postings: DataFrame, levels: int) -> DataFrame:
     own_lists = F.filter("lists", lambda entry: F.greatest(entry.level, F.lit(1)) == step)
     entries = steps.select("doc_id", "size", "centrality", "rank", "spare", F.inline(own_lists))
     entries = entries.withColumn("probes", (F.col("rank") > F.col("spare")) & (F.col("cost") > 0))
-    return entries.where("probes OR indexed").select("key", "doc_id", "size", "centrality", "probes", "indexed")
+    return entries.where("probes OR indexed").select("key", "uses", "doc_id", "size", "centrality", "probes", "indexed")
