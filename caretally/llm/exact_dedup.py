@@ -42,7 +42,7 @@ class Deduplicator:
         digest: Callable[[Column], Column] = sha256,
     ):
         self._spark = spark
-        self._location = location.rstrip("/")
+        self._location = Folder(spark, location).qualified_root()
         self._state_dir = state_dir or scratch_folder(spark)
         self._bytes_per_batch = bytes_per_batch
         self._digest = digest
