@@ -24,13 +24,14 @@ def best_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]], min_
     """The ``license`` and ``cosine`` of each ``file`` whose ``text`` has a passage close enough to a template."""
     index = _template_index(files.sparkSession, templates)
     passage = F.posexplode(_passages(F.col("text"), F.col("is_license_file")))
-    passages = files.select("file", passage.alias("at", "text"))
+    # Every later step groups within a file, so this is the only shuffle, and terms and postings never travel.
+    passages = files.select("file", passage.alias("at", "text")).repartition("file")
     counts = passages.select("file", "at", F.explode(_terms(F.col("text"))).alias("term")).groupBy("file", "at", "term")
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(_UNKNOWN_TERM_IDF))
     terms = counts.count().join(F.broadcast(index), "term", "left").withColumn("own", weight)
 
     length = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("file", "at")))
-    products = terms.repartition("file").withColumn("own", F.col("own") / length).select("*", F.inline("postings"))
+    products = terms.withColumn("own", F.col("own") / length).select("*", F.inline("postings"))
     cosine = F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("cosine")
     close = products.groupBy("file", "at", "license", "wording").agg(cosine).where(F.col("cosine") >= min_cosine)
     rank = F.struct(F.col("license") == RESERVATION, -F.col("cosine"), "license", "cosine")
