@@ -41,7 +41,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
         return ToxicityModel()
 
     lexicon = Lexicon(ENGLISH | _choose_terms(_suspects(examples), base_rate))
-    weighed = examples.select(evidence(abusive_clauses(examples, lexicon)), "toxic").collect()
+    weighed = examples.select(evidence(abusive_clauses(examples, lexicon)), "toxic", F.xxhash64("text").alias("draw"))
+    # One labelled id can stand for any number of texts, so the bound is applied again.
+    weighed = weighed.orderBy("draw", "toxic").limit(max_examples).drop("draw").collect()
     return ToxicityModel(lexicon, ToxicityModel.calibration.refitted(*zip(*sorted(weighed), strict=True)))
 
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from caretally.llm.calibration import Calibration
 from caretally.llm.toxicity.learning import fit_toxicity
 from caretally.llm.toxicity.lexicon import ENGLISH, Lexicon
 from caretally.llm.toxicity.model import ToxicityModel, drop_toxic, score_toxicity
@@ -66,6 +67,12 @@ def test_the_insults_of_another_language_are_learned_and_carry_over_to_unseen_fo
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in score_toxicity(unseen, model).collect())
 
 
+def test_an_id_with_many_texts_does_not_lift_the_bound_on_examples(table, monkeypatch):
+    monkeypatch.setattr(Calibration, "refitted", lambda prior, scores, labels: len(scores))
+    docs = table([(1, "you idiot"), *((2, f"fine {n}") for n in range(50))])
+    assert fit_toxicity(docs, table([(1, 1), (2, 0)], LABELS), max_examples=10).calibration == 10
+
+
 def test_empty_tables_give_the_default_model_and_no_rows(table):
     model = fit_toxicity(table([]), table([], LABELS))
     assert model.calibration == ToxicityModel.calibration and score_toxicity(table([]), model).count() == 0
