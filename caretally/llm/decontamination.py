@@ -67,7 +67,9 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows of the documents in which ``find_contamination`` hits no word, with all their columns."""
-    found = find_contamination(docs, benchmark, **options)
+    # Without ids, a passage that very many items share costs no more than any other.
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+    found = find_contamination(docs, unnamed, **options)
     return without(docs, found.where(F.col("n_hit") > 0).select("doc_id"))
 
 
