@@ -70,8 +70,8 @@ class Deduplicator:
         with disk_backed_state(self._spark):
             state = self._spark.read.format("statestore").load(self._state_dir).select("key.*", "value.*")
         repeated = state.toDF("digest", "keeper", "uses").where(F.col("uses") > 1)
-        rows = lookup(self._entries(docs), repeated, ["digest"], ["entry"], "left")
-        rows = materialize_as_table(rows.withColumn("text", F.when(F.isnotnull("uses"), F.col("text"))))
+        looked_up = lookup(self._entries(docs), repeated, ["digest"], ["entry"], "left", matched_only=["text"])
+        rows = materialize_as_table(looked_up)
         singles = rows.where(F.isnull("uses")).select("digest", "entry", F.col("entry").alias("keeper"))
         judged = _confirmed(rows.where(F.isnotnull("uses"))).unionByName(singles.withColumn("uses", F.lit(1)))
         return judged.select(

@@ -1,6 +1,8 @@
 """Joins that broadcast a side only once its size is known, and that split hot keys when it is too large.
 
-Each gives the same rows either way. The bound is the session option ``caretally.llm.broadcastBytes``.
+Each gives the same rows either way. The bound is the session option ``spark.caretally.llm.broadcastBytes``. Beyond
+it, a join that selects documents first sieves them by a Bloom filter of at most ``spark.caretally.llm.sieveBytes``,
+so that texts without a partner stay out of the shuffle. The sieve wants two bytes a key; with fewer, more texts travel.
 """
 
 from collections.abc import Sequence
@@ -11,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
+from caretally.llm.bloom import BLOCK_BYTES, BloomFilter
 from caretally.runtime import materialize_as_table
 
-BROADCAST_BYTES = "caretally.llm.broadcastBytes"
-ROWS_PER_SALT = "caretally.llm.rowsPerSalt"
-_DEFAULTS = {BROADCAST_BYTES: 32 << 20, ROWS_PER_SALT: 20_000}
+# spark-submit drops options whose names do not start with "spark.".
+BROADCAST_BYTES = "spark.caretally.llm.broadcastBytes"
+ROWS_PER_SALT = "spark.caretally.llm.rowsPerSalt"
+SIEVE_BYTES = "spark.caretally.llm.sieveBytes"
+_DEFAULTS = {BROADCAST_BYTES: 32 << 20, ROWS_PER_SALT: 20_000, SIEVE_BYTES: 32 << 20}
 
 # Only so many keys are salted; any other one then has less than one part in so many of the rows.
 _SALTED_KEYS = 100_000
@@ -33,26 +38,65 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a wanted row in its columns; null equals null."""
+    others, is_small = _measured(wanted)
+    if is_small:
+        return _select(rows, F.broadcast(others), "left_semi")
+    return _select(_sieve(others).passed(rows), others, "left_semi")
+
+
 def without(rows: DataFrame, unwanted: DataFrame, reused: bool = False) -> DataFrame:
     """The rows that equal no unwanted row in its columns; null equals null.
 
-    A result that is ``reused`` is stored if it takes a shuffle, so that the shuffle happens once.
+    If this takes a shuffle, ``rows`` are read twice, and a result that is ``reused`` is stored.
     """
     others, is_small = _measured(unwanted)
-    equal = reduce(and_, (rows[name].eqNullSafe(others[name]) for name in others.columns))
-    remaining = rows.join(F.broadcast(others) if is_small else others, equal, "left_anti")
-    return materialize_as_table(remaining) if reused and not is_small else remaining
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str) -> DataFrame:
+    if is_small:
+        return _select(rows, F.broadcast(others), "left_anti")
+    sieve = _sieve(others)
+    remaining = sieve.rejected(rows).union(_select(sieve.passed(rows), others, "left_anti"))
+    return materialize_as_table(remaining) if reused else remaining
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    matched_only: Sequence[str] = (),
+) -> DataFrame:
     """Join ``rows`` to a ``table`` whose column ``uses`` says how many of the rows have each key.
 
     ``how`` is ``inner`` or ``left``. The rows of a much used key are dealt over several tasks by their
-    ``spread_by`` columns, and the table's row is copied to each of them.
+    ``spread_by`` columns, and the table's row is copied to each of them. The ``matched_only`` columns become null
+    in rows without a partner, for most of them before any shuffle.
     """
     table, is_small = _measured(table)
     if is_small:
-        return rows.join(F.broadcast(table), list(keys), how)
+        return _blank_unless(F.isnotnull("uses"), rows.join(F.broadcast(table), list(keys), how), matched_only)
+    if matched_only:
+        probed = _sieve(table.select(*keys)).probe(rows)
+        rows = _blank_unless(F.col("may_be_listed"), probed, matched_only).drop("may_be_listed")
+    return _blank_unless(F.isnotnull("uses"), _salted_join(rows, table, keys, spread_by, how), matched_only)
+
+
+def _select(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    return rows.join(others, reduce(and_, (rows[name].eqNullSafe(others[name]) for name in others.columns)), how)
+
+
+def _sieve(keys: DataFrame) -> BloomFilter:
+    return BloomFilter(keys, _option(keys, SIEVE_BYTES) // BLOCK_BYTES)
+
+
+def _blank_unless(condition: Column, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.when(condition, F.col(name)) for name in columns}) if columns else rows
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
     salts = F.ceil(F.col("uses") / _option(table, ROWS_PER_SALT))
     hot = table.where(salts > 1).groupBy(*keys).agg(F.max(salts).alias("_salts"))
     hot = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(_SALTED_KEYS))

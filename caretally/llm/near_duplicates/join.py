@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.joins import lookup, sized, stored, without
+from caretally.llm.joins import among, lookup, sized, stored, without
 from caretally.llm.near_duplicates.lists import probed_lists
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.near_duplicates.tiles import (
@@ -66,7 +66,7 @@ def count_links(docs: DataFrame, similarity: Similarity, tile_shingles: int = TI
     originals = copies.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("uses"))
 
     candidates = sized(_with_anchors(probed_lists(distinct, similarity, levels=1)))
-    weighted = distinct.join(candidates, "doc_id", "left_semi").distinct().join(originals, "doc_id", "left")
+    weighted = among(distinct, candidates.select("doc_id")).distinct().join(originals, "doc_id", "left")
     weighted = materialize_as_table(weighted.withColumn("copies", F.coalesce(F.col("uses") + 1, F.lit(1))))
     apart = candidates.withColumn("component", F.col("doc_id"))
     partners = counted_links(*_across_components(weighted, apart, similarity, tile_shingles), weighted, similarity)
@@ -108,7 +108,7 @@ def _with_anchors(entries: DataFrame) -> DataFrame:
 def _spanning_links(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     entries = probed_lists(texts, similarity, levels=1)
     candidates = sized(deal_into_tiles(_with_anchors(entries), ["anchor"], tile_shingles))
-    texts = materialize_as_table(texts.join(candidates, "doc_id", "left_semi"))
+    texts = materialize_as_table(among(texts, candidates.select("doc_id")))
     links = verified_links(candidates, candidates.select("tile", F.col("anchor").alias("doc_id")), texts, similarity)
 
     placed = sized(with_component(candidates.drop("tile"), "doc_id", links))
@@ -116,7 +116,7 @@ def _spanning_links(texts: DataFrame, similarity: Similarity, tile_shingles: int
     spans_components = F.min("component") < F.max("component")
     lists = entries.groupBy("key").agg(F.count("*").alias("uses"), spans_components.alias("open"))
     unsettled = lookup(entries, lists.where("open"), ["key"], ["doc_id"], "inner").select("doc_id").distinct()
-    texts = materialize_as_table(texts.join(sized(unsettled), "doc_id", "left_semi"))
+    texts = materialize_as_table(among(texts, unsettled))
     if texts.isEmpty():
         return links
     held, visitors = _across_components(texts, placed, similarity, tile_shingles)

@@ -1,29 +1,21 @@
 """Judging URLs by host and path rules and by a list of any size, with built-in functions only.
 
-The list is summarised in a blocked Bloom filter (Putze, Sanders and Singler, 2007): a URL sets one bit in each of
-the eight words of a single block, so a probe is one lookup. The filter has a fixed largest size and is broadcast.
-Only the URLs that pass it are shuffled, to a hash join with the list that removes the false positives.
+The canonical URLs of the list are summarised in a blocked Bloom filter, which has a fixed largest size and is
+broadcast. Only the URLs that pass it are shuffled, to a hash join with the list that removes the false positives.
 """
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.llm.bloom import MAX_BLOCKS, BloomFilter
 from caretally.llm.joins import lookup
 from caretally.llm.tables import evaluated_once
 from caretally.runtime import materialize_as_table
 
-_WORDS_PER_BLOCK = 8
-_BITS_PER_URL = 16
-# 2**19 blocks are 32 MiB. A list that would need more only lets more URLs through to the exact join.
-MAX_BLOCKS = 1 << 19
-
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only say where a visitor came from.
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z_]*|fbclid|gclid|msclkid|ref)(=|\z)"
@@ -51,7 +43,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule], max_b
     listed = evaluated_once(listed.select("url"), "canonical_url", canonical).select("canonical_url")
     listed = materialize_as_table(listed.dropna().distinct())
     pages = pages.select("page_id", "url", _host(F.col("url")).alias("host"), _part(F.col("url"), 2).alias("path"))
-    probed = BloomFilter(listed, "canonical_url", max_blocks).probe(evaluated_once(pages, "canonical_url", canonical))
+    probed = BloomFilter(listed, max_blocks).probe(evaluated_once(pages, "canonical_url", canonical))
 
     possible = probed.where("may_be_listed")
     distinct = possible.groupBy("canonical_url").agg(F.count("*").alias("uses"))
@@ -78,31 +70,6 @@ def canonical_url(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat_ws("?", F.concat(host, path), query))
 
 
-class BloomFilter:
-    """A blocked Bloom filter of a column's values, kept as a table with one row per block."""
-
-    def __init__(self, members: DataFrame, column: str, max_blocks: int = MAX_BLOCKS):
-        wanted = math.ceil(members.count() * _BITS_PER_URL / (64 * _WORDS_PER_BLOCK))
-        self._block = F.pmod(F.xxhash64(column), F.lit(min(max(wanted, 1), max_blocks)))
-        bits = F.xxhash64(column, F.lit(1))
-        self._masks = {
-            f"word_{word}": F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(bits, word))
-            for word in range(_WORDS_PER_BLOCK)
-        }
-        words = (F.bit_or(mask).alias(name) for name, mask in self._masks.items())
-        self._blocks = materialize_as_table(members.groupBy(self._block.alias("block")).agg(*words))
-
-    def probe(self, rows: DataFrame) -> DataFrame:
-        """Add ``may_be_listed``, which is true for every member and for few other values of the same column."""
-        has_bits = reduce(and_, (F.col(name).bitwiseAND(mask) != 0 for name, mask in self._masks.items()))
-        found = rows.withColumn("block", self._block).join(F.broadcast(self._blocks), "block", "left")
-        return found.select(*rows.columns, F.coalesce(has_bits, F.lit(False)).alias("may_be_listed"))
-
-
-def _six_bits(bits: Column, place: int) -> Column:
-    return F.shiftrightunsigned(bits, 6 * place).bitwiseAND(63).cast("int")
-
-
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))
 

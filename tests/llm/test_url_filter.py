@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from caretally.llm.url_filter import BloomFilter, Rule, canonical_url, judge_urls
+from caretally.llm.bloom import BloomFilter
+from caretally.llm.url_filter import Rule, canonical_url, judge_urls
 
 PAGES = "page_id long, url string"
 RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("allow", "org", "/fr/")]
@@ -42,7 +43,7 @@ def test_a_saturated_filter_and_a_hot_url_change_no_verdict(table, join_plan):
 
 
 def test_the_filter_passes_all_members_and_few_others(spark):
-    passed = BloomFilter(spark.range(5_000), "id").probe(spark.range(55_000)).where("may_be_listed")
+    passed = BloomFilter(spark.range(5_000)).probe(spark.range(55_000)).where("may_be_listed")
     members, others = passed.agg(F.count_if(F.col("id") < 5_000), F.count_if(F.col("id") >= 5_000)).first()
     assert members == 5_000 and others < 250
 
