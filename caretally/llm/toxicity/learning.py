@@ -1,12 +1,13 @@
 """Learning a corpus's rude words, and what the grammar's weights mean there, from labelled documents."""
 
 import math
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from caretally.llm.joins import sized
 from caretally.llm.tables import texts_of
 from caretally.llm.toxicity.grammar import RUDENESS, Symbol
 from caretally.llm.toxicity.lexicon import ENGLISH, STEM_LENGTHS, STEM_MARK, Lexicon
@@ -18,9 +19,13 @@ MAX_EXAMPLES = 20_000
 # A use of a term is one distinct word in one example. These are the shares of uses that toxic examples must have.
 _MIN_SHARE = {Symbol.INSULT: 0.95, Symbol.JIBE: 0.65}
 _MIN_EXAMPLES = 3
-_MAX_SUSPECTS = 5_000
+# So many terms, with about so many uses, are held in memory at a time. Neither bound changes what is learned.
+_SHORTLIST_TERMS = 5_000
+_SHORTLIST_USES = 1_000_000
 # The log-likelihood ratio that a term must reach, to stand out among the very many that are tried.
 _MIN_SURPRISE = 10
+# Surprises are compared to so many decimals, so that the order of a sum does not decide a tie.
+_DECIMALS = 6
 # So many uses of a stem count for one example, and so much less with each rude term already found in it.
 _USES_PER_EXAMPLE = 4
 _DISCOUNT = 0.2
@@ -52,56 +57,107 @@ def _terms(word: Column) -> Column:
     return F.explode(F.array(word, *stems)).alias("term")
 
 
-def _suspects(examples: DataFrame) -> list[Row]:
-    """The commonest words and stems that are mostly used in toxic examples, with the example of each such use."""
+def _suspects(examples: DataFrame) -> DataFrame:
+    """All words and stems that are mostly used in toxic examples, with the example of each such use."""
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}++"), 0))
     uses = examples.select("doc_id", "toxic", F.explode(distinct_words).alias("word"))
     words = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("total"))
     terms = words.select(_terms(F.col("word")), "toxic", "total").dropna().groupBy("term").sum("toxic", "total")
     terms = terms.toDF("term", "toxic", "total")
     is_suspect = F.col("toxic") >= F.greatest(F.col("total") * _MIN_SHARE[Symbol.JIBE], F.lit(_MIN_EXAMPLES))
-    suspects = terms.where(is_suspect).orderBy(F.desc("toxic"), "term").limit(_MAX_SUSPECTS)
+    suspects = sized(terms.where(is_suspect))
 
-    toxic_uses = uses.where("toxic = 1").select("doc_id", _terms(F.col("word"))).join(F.broadcast(suspects), "term")
+    toxic_uses = uses.where("toxic = 1").select("doc_id", _terms(F.col("word"))).join(suspects, "term")
     counted = F.array_repeat("doc_id", F.least("count", F.lit(_USES_PER_EXAMPLE)).cast("int"))
     by_example = toxic_uses.groupBy("term", "toxic", "total", "doc_id").count().groupBy("term", "toxic", "total")
     found = by_example.agg(F.flatten(F.collect_list(counted)).alias("ids"), F.count("*").alias("examples"))
-    return found.where(F.col("examples") >= _MIN_EXAMPLES).collect()
+    return materialize_as_table(found.where(F.col("examples") >= _MIN_EXAMPLES).drop("examples"))
 
 
-def _choose_terms(suspects: list[Row], base_rate: float) -> dict[str, Symbol]:
+def _choose_terms(suspects: DataFrame, base_rate: float) -> dict[str, Symbol]:
     """Explain the toxic examples greedily, so that a word is not blamed for the company that it happens to keep.
 
     Suspects that are already known to be rude come first. Of equally good terms the most specific is taken.
+
+    Terms are taken from a shortlist for as long as they beat the rank at which it ended. A choice never raises a
+    surprise, so no term outside can be better. Then all suspects are ranked anew, until none is surprising enough.
     """
-    by_term = {suspect.term: suspect for suspect in suspects}
-    ids = np.unique([doc_id for suspect in suspects for doc_id in suspect.ids])
-    holders = {term: np.sort(np.searchsorted(ids, suspect.ids)) for term, suspect in by_term.items()}
-    unexplained, chosen = np.ones(len(ids)), {}
+    term = F.col("term")
+    known = suspects.where(term.isin([word for word, symbol in ENGLISH.items() if symbol in RUDENESS]))
+    chosen = {suspect.term: _rudeness(suspect) for suspect in sorted(known.drop("ids").collect())}
+    while shortlist := _shortlist(suspects, list(chosen), base_rate):
+        is_complete = any(suspect.is_last for suspect in shortlist)
+        chosen = _extended(chosen, shortlist, is_complete, base_rate)
+        if is_complete:
+            break
+    return chosen
+
 
-    def choose(term: str) -> None:
-        share = by_term[term].toxic / by_term[term].total
-        chosen[term] = Symbol.INSULT if share >= _MIN_SHARE[Symbol.INSULT] else Symbol.JIBE
-        unexplained[holders[term]] *= _DISCOUNT
+def _shortlist(suspects: DataFrame, chosen: list[str], base_rate: float) -> list[Row]:
+    """The best suspects that can still be chosen, with how ``unexplained`` each of their ``ids`` is.
+
+    ``is_last`` marks the one after which no other is left.
+    """
+    term, taken = F.col("term"), F.lit(chosen).cast("array<string>")
+    explained = suspects.where(term.isin(chosen)).select(F.explode(F.array_distinct("ids")).alias("id"))
+    explained = explained.groupBy("id").agg(F.pow(F.lit(_DISCOUNT), F.count("*")).alias("unexplained"))
+
+    def uses_of(terms: DataFrame) -> DataFrame:
+        uses = terms.withColumn("id", F.explode("ids")).drop("ids")
+        return uses.join(F.broadcast(explained), "id", "left").fillna({"unexplained": 1.0})
+
+    overlaps = F.exists(taken, lambda other: _is_stem_of(term, other) | _is_stem_of(other, term))
+    untried = suspects.where(~term.isin([*ENGLISH, *chosen]) & ~overlaps)
+    left = uses_of(untried).groupBy("term", "toxic", "total").agg(F.sum("unexplained").alias("left"), F.count("*"))
+    left = left.toDF("term", "toxic", "total", "left", "uses")
+    surprise = _surprise_column(F.col("left"), F.col("total") - F.col("toxic"), base_rate)
+    ranked = left.withColumn("surprise", F.round(surprise, _DECIMALS)).where(F.col("surprise") >= _MIN_SURPRISE)
+
+    rank = (F.desc("surprise"), term.endswith(STEM_MARK), -F.length(term), term)
+    in_order = Window.orderBy(*rank)
+    fits = (F.row_number().over(in_order) <= _SHORTLIST_TERMS) & (
+        F.sum("uses").over(in_order) - F.col("uses") < _SHORTLIST_USES
+    )
+    best = ranked.orderBy(*rank).limit(_SHORTLIST_TERMS + 1)
+    best = best.select("term", F.isnull(F.lead(term).over(in_order)).alias("is_last"), fits.alias("fits"))
+    listed = uses_of(suspects.join(F.broadcast(best.where("fits")), "term"))
+    uses = F.collect_list(F.struct("id", "unexplained")).alias("uses")
+    own = ("term", "toxic", "total", "is_last")
+    return listed.groupBy(*own).agg(uses).select(*own, F.col("uses.id").alias("ids"), "uses.unexplained").collect()
+
+
+def _extended(
+    chosen: dict[str, Symbol], shortlist: list[Row], is_complete: bool, base_rate: float
+) -> dict[str, Symbol]:
+    """The chosen terms, and those of a shortlist that are sure to come next."""
+    by_term = {suspect.term: suspect for suspect in shortlist}
+    ids, first_use = np.unique(np.concatenate([suspect.ids for suspect in shortlist]), return_index=True)
+    unexplained = np.concatenate([suspect.unexplained for suspect in shortlist])[first_use]
+    holders = {term: np.sort(np.searchsorted(ids, suspect.ids)) for term, suspect in by_term.items()}
+    chosen = dict(chosen)
 
     def ranked(term: str) -> tuple:
         surprise = _surprise(unexplained[holders[term]].sum(), by_term[term].total - by_term[term].toxic, base_rate)
-        return -surprise, term.endswith(STEM_MARK), -len(term), term
+        return -round(surprise, _DECIMALS), term.endswith(STEM_MARK), -len(term), term
 
-    for term in sorted(term for term in by_term if ENGLISH.get(term) in RUDENESS):
-        choose(term)
-    queue = [ranked(term) for term in by_term if term not in ENGLISH]
-    heapify(queue)
-    while queue and queue[0][0] <= -_MIN_SURPRISE:
+    queue = sorted(ranked(term) for term in by_term)
+    end = queue[-1]
+    while queue and (is_complete or queue[0] <= end):
         earlier = heappop(queue)
         term = earlier[-1]
-        if ranked(term) != earlier:
-            heappush(queue, ranked(term))
+        if (current := ranked(term)) != earlier:
+            if current[0] <= -_MIN_SURPRISE:
+                heappush(queue, current)
         elif not any(_overlap(term, other) for other in chosen):
-            choose(term)
+            chosen[term] = _rudeness(by_term[term])
+            unexplained[holders[term]] *= _DISCOUNT
     return chosen
 
 
+def _rudeness(suspect: Row) -> Symbol:
+    return Symbol.INSULT if suspect.toxic / suspect.total >= _MIN_SHARE[Symbol.INSULT] else Symbol.JIBE
+
+
 def _surprise(toxic: float, clean: int, base_rate: float) -> float:
     """How much likelier these uses are at their own toxic share than at the base rate, as a logarithm."""
     share = toxic / (toxic + clean) if toxic else 0.0
@@ -110,6 +166,17 @@ def _surprise(toxic: float, clean: int, base_rate: float) -> float:
     return toxic * math.log(share / base_rate) + (clean * math.log((1 - share) / (1 - base_rate)) if clean else 0.0)
 
 
+def _surprise_column(toxic: Column, clean: Column, base_rate: float) -> Column:
+    """``_surprise`` for each row of a table."""
+    share = F.try_divide(toxic, toxic + clean)
+    of_clean = F.when(clean > 0, clean * F.log((1 - share) / (1 - base_rate))).otherwise(0.0)
+    return F.when(share > base_rate, toxic * F.log(share / base_rate) + of_clean).otherwise(0.0)
+
+
+def _is_stem_of(stem: Column, longer: Column) -> Column:
+    return stem.endswith(STEM_MARK) & longer.startswith(F.left(stem, F.length(stem) - 1))
+
+
 def _overlap(term: str, other: str) -> bool:
     """Whether one of two terms is a stem of the other."""
     pairs = ((term, other), (other, term))

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from caretally.llm.calibration import Calibration
+from caretally.llm.toxicity import learning
 from caretally.llm.toxicity.learning import fit_toxicity
 from caretally.llm.toxicity.lexicon import ENGLISH, Lexicon
 from caretally.llm.toxicity.model import ToxicityModel, drop_toxic, score_toxicity
@@ -67,6 +68,30 @@ def test_the_insults_of_another_language_are_learned_and_carry_over_to_unseen_fo
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in score_toxicity(unseen, model).collect())
 
 
+def learned_from(table, toxic, clean):
+    docs = table(list(enumerate([*toxic, *clean])))
+    labels = table([(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))], LABELS)
+    return dict(fit_toxicity(docs, labels).lexicon.classes.items() - ENGLISH.items())
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_a_rarer_insult(table):
+    chance = random.Random(5)
+    rant = " ".join("".join(chance.choices("bcdfglmaeiou", k=9)) for _ in range(1_500))
+    toxic = [*(f"{rant} {n}" for n in range(30)), *(f"hello zorvak {n}" for n in range(12))]
+    assert "zorvak" in learned_from(table, toxic, [f"hello {n}" for n in range(150)])
+
+
+@pytest.mark.parametrize(("bound", "size"), [("_SHORTLIST_TERMS", 6), ("_SHORTLIST_USES", 1)])
+def test_the_size_of_the_shortlist_does_not_change_what_is_learned(table, monkeypatch, bound, size):
+    # "blem" starts out ahead of "quil", but has less left to explain once "zorv" is chosen.
+    groups = {"zorv": 20, "zorv blem": 15, "blem quil": 10, "quil": 10, "idiot dax": 10}
+    toxic = [f"{words} {n}" for words, count in groups.items() for n in range(count)]
+    clean = [f"hello {n}" for n in range(200)]
+    whole = learned_from(table, toxic, clean)
+    monkeypatch.setattr(learning, bound, size)
+    assert learned_from(table, toxic, clean) == whole and whole.keys() == {"zorv", "quil"}
+
+
 def test_an_id_with_many_texts_does_not_lift_the_bound_on_examples(table, monkeypatch):
     monkeypatch.setattr(Calibration, "refitted", lambda prior, scores, labels: len(scores))
     docs = table([(1, "you idiot"), *((2, f"fine {n}") for n in range(50))])
