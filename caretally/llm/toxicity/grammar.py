@@ -99,7 +99,7 @@ def _arcs() -> list[dict[Symbol, Arc]]:
 
 
 def clause_weights(symbols: Iterable[Symbol]) -> list[tuple[int, int, float]]:
-    """The first symbol, last symbol and summed match weights of each clause of a line that has a match."""
+    """The first symbol, last symbol and summed match weights of each clause of a paragraph that has a match."""
     arcs, state, first, weight, clauses = _arcs(), 0, 0, 0.0, []
     for place, symbol in enumerate(symbols):
         state, output, arc_weight = arcs[state][symbol]

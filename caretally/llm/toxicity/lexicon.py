@@ -32,6 +32,7 @@ STEM_MARK = "*"
 STEM_LENGTHS = range(8, 2, -1)
 _CONTRACTIONS = {"’": "'", "won't": "will not", "n't": " not", "'ll": " will", "'re": " are", "'s": " is"}
 _TOKEN = re.compile(r"[^\W\d_]+|[\"«»“”„,:!.;?]")
+_EMPTY_LINE = re.compile(r"\n[^\S\n]*\n")
 
 
 class Lexicon:
@@ -41,13 +42,16 @@ class Lexicon:
         self.classes = dict(classes)
 
     def abusive_clauses(self, text: str) -> Iterator[tuple[str, float]]:
-        """Each clause that the grammar matches, lower-cased, with its weight."""
-        for line in self._suspect_lines(text.lower()):
+        """Each clause that the grammar matches, lower-cased, with its weight.
+
+        A clause runs on over a line break, as text may be wrapped, but not over an empty line.
+        """
+        for paragraph in self._suspect_paragraphs(text.lower()):
             for short, long in _CONTRACTIONS.items():
-                line = line.replace(short, long)
-            tokens = list(_TOKEN.finditer(line))
+                paragraph = paragraph.replace(short, long)
+            tokens = list(_TOKEN.finditer(paragraph))
             for first, last, weight in clause_weights(self._symbol(token[0]) for token in tokens):
-                yield line[tokens[first].start() : tokens[last].end()], weight
+                yield paragraph[tokens[first].start() : tokens[last].end()], weight
 
     def _symbol(self, token: str) -> Symbol:
         for term in (token, *(token[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(token))):
@@ -55,13 +59,11 @@ class Lexicon:
                 return self.classes[term]
         return Symbol.WORD
 
-    def _suspect_lines(self, text: str) -> Iterator[str]:
-        """The lines that hold a term with which a match can begin; the grammar finds nothing in the others."""
-        line_end = -1
-        for place, _ in self._triggers.iter(text) if len(self._triggers) else ():
-            if place > line_end:
-                line_end = text.find("\n", place) % (len(text) + 1)
-                yield text[text.rfind("\n", 0, place) + 1 : line_end]
+    def _suspect_paragraphs(self, text: str) -> Iterator[str]:
+        """The paragraphs that hold a term with which a match can begin; the grammar finds nothing in the others."""
+        for paragraph in _EMPTY_LINE.split(text) if len(self._triggers) else ():
+            if any(self._triggers.iter(paragraph)):
+                yield paragraph
 
     @cached_property
     def _triggers(self) -> ahocorasick.Automaton:

@@ -30,13 +30,23 @@ LABELS = "doc_id long, toxic int"
         ("We will kill the process", []),
         ("Take out the trash", [0.3]),
         ("You are trash", [0.9]),
-        ("an oxymoron\nis not a\nmoron", [1.0]),
+        ("an oxymoron\nis not a\nmoron", [0.1]),
+        ("an oxymoron\n\nis not a\n\nmoron", [1.0]),
+        ("I will kill\nyou", [3.0]),
+        ("you are not an\nidiot", [0.3]),
+        ("you are not an\r\n \r\nidiot", [1.0]),
     ],
 )
 def test_a_clause_weighs_by_its_target_negation_and_speaker(text, weights):
     assert [weight for _, weight in Lexicon(ENGLISH).abusive_clauses(text)] == pytest.approx(weights)
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n> "])
+def test_wrapping_a_paragraph_changes_no_weight(line_break):
+    text = 'They wrote: "Go away. You idiot." I will kill you. You are not a moron.'.replace(" ", line_break)
+    assert [weight for _, weight in Lexicon(ENGLISH).abusive_clauses(text)] == pytest.approx([0.36, 3.0, 0.3])
+
+
 def test_composition_feeds_outputs_on_and_multiplies_weights():
     alternate = Transducer(False, lambda odd, symbol: Arc(not odd, symbol.upper() if odd else symbol, 2.0))
     reward_upper = Transducer(None, lambda state, symbol: Arc(state, symbol, 5.0 if symbol.isupper() else 1.0))
