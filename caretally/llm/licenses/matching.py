@@ -16,14 +16,16 @@ from caretally.runtime import materialize_as_table
 MAX_TEMPLATE_CHARS = 4 << 20
 # Low, as names and dates say little against a licence, but enough to dilute a chance phrase in ordinary prose.
 _UNKNOWN_TERM_IDF = 2.0
-# Word beginnings that mark a line as part of a notice.
-_LEGAL_WORD = r"(?i)\b(?:licen[cs]|copyright|rights\b|permission|redistribut|warrant|public domain|free software|spdx)"
+_DECIMALS = 6
+# The share of files from which it is estimated how common the templates' words are. All files are searched.
+_RARITY_SAMPLE = 0.01
 
 
 def best_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each ``file`` whose ``text`` has a passage close enough to a template."""
     index = _template_index(files.sparkSession, templates)
-    passage = F.posexplode(_passages(F.col("text"), F.col("is_license_file")))
+    telling_words = _telling_words(index, files, min_cosine)
+    passage = F.posexplode(_passages(F.col("text"), F.col("is_license_file"), telling_words))
     # Every later step groups within a file, so this is the only shuffle, and terms and postings never travel.
     passages = files.select("file", passage.alias("at", "text")).repartition("file")
     counts = passages.select("file", "at", F.explode(_terms(F.col("text"))).alias("term")).groupBy("file", "at", "term")
@@ -32,21 +34,46 @@ def best_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]], min_
 
     length = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("file", "at")))
     products = terms.withColumn("own", F.col("own") / length).select("*", F.inline("postings"))
-    cosine = F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("cosine")
+    cosine = F.round(F.sum(F.col("own") * F.col("weight")), _DECIMALS).alias("cosine")
     close = products.groupBy("file", "at", "license", "wording").agg(cosine).where(F.col("cosine") >= min_cosine)
     rank = F.struct(F.col("license") == RESERVATION, -F.col("cosine"), "license", "cosine")
     return close.groupBy("file").agg(F.min(rank).alias("best")).select("file", "best.license", "best.cosine")
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared: each line and each paragraph with a legal word, anywhere, and all of a licence file.
+def _telling_words(index: DataFrame, files: DataFrame, min_cosine: float) -> list[str]:
+    """Words of which a passage must hold one to reach ``min_cosine`` with any template.
+
+    A cosine is at most the length of that part of the template's unit vector whose terms the passage shares. Each
+    term is filed under its rarest word, and a template does without its commonest words for as long as their terms
+    together fall short of ``min_cosine``. That holds in any order of words: rarity saves work and changes no verdict.
+    """
+    seen = files.sample(_RARITY_SAMPLE, seed=0).select(F.explode(_words(F.col("text"))).alias("word"))
+    uses = seen.join(F.broadcast(index.select(F.col("term").alias("word"))), "word").groupBy("word").count()
+    words = index.select("term", F.inline("postings")).withColumn("word", F.explode(F.split("term", " ")))
+    rarest = F.max(F.struct(-F.coalesce("count", F.lit(0)), F.length("word"), "word")).alias("rarest")
+    filed = words.join(F.broadcast(uses), "word", "left").groupBy("wording", "term", "weight").agg(rarest)
+    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("wording").orderBy("rarest")))
+    telling = filed.withColumn("reach", reach).where(F.col("reach") >= min_cosine - 10**-_DECIMALS)
+    return sorted(word for (word,) in telling.select("rarest.word").distinct().collect())
+
+
+def _passages(text: Column, is_license_file: Column, telling_words: list[str]) -> Column:
+    """What is compared: each line and each paragraph with a telling word, anywhere, and all of a licence file.
 
     A line of nothing but comment marks parts paragraphs as an empty one does.
     """
+
+    def can_match(passage: Column) -> Column:
+        return F.exists(_words(passage), lambda word: word.isin(telling_words))
+
     blocks = F.concat(F.split(text, r"\n[ \t\r#*/;-]*+\n"), F.split(text, "\n"))
-    notices = F.filter(blocks, lambda block: block.rlike(_LEGAL_WORD))
     whole = F.array_compact(F.array(F.when(is_license_file, text)))
-    return F.when(text.rlike(_LEGAL_WORD), F.array_union(notices, whole)).otherwise(whole)
+    return F.when(can_match(text), F.array_union(F.filter(blocks, can_match), whole)).otherwise(whole)
+
+
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}0-9]++(?:\.[0-9]++)?"), 0)
 
 
 def _terms(text: Column) -> Column:
@@ -54,8 +81,7 @@ def _terms(text: Column) -> Column:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return bind(F.regexp_extract_all(spelled, F.lit(r"[\p{L}0-9]++(?:\.[0-9]++)?"), 0), with_pairs)
+    return bind(_words(text), with_pairs)
 
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -1,5 +1,9 @@
 import textwrap
 
+import pytest
+from pyspark.sql import functions as F
+
+from caretally.llm.licenses import matching
 from caretally.llm.licenses.scanning import scan_licenses
 from caretally.llm.licenses.templates import TEMPLATES
 
@@ -34,6 +38,30 @@ def test_reworded_notices_match_and_talk_of_licences_does_not(table):
     assert [name for name, _ in licenses_of(table, [("a", text) for text in cases])] == list(cases.values())
 
 
+def test_a_notice_without_legal_words_beats_the_licence_of_its_folder(table):
+    files = [("repo/LICENSE", MIT), ("repo/a.py", "# CC BY-NC 4.0\nimport os\n")]
+    assert licenses_of(table, files) == [("MIT", None), ("CC-BY-NC-4.0", None)]
+
+
+def test_own_templates_need_no_legal_words(table):
+    # Both licences are made up for the test.
+    templates = {"Easy": ("Do as you see fit",), "Frei": ("Darf überall weitergegeben werden",)}
+    rows = [(1, "a", "code\n# Do as you see fit\ncode"), (2, "b", "DARF ÜBERALL WEITERGEGEBEN"), (3, "c", "do it")]
+    found = scan_licenses(table(rows, FILES), templates).orderBy("doc_id").collect()
+    assert [row.license for row in found] == ["Easy", "Frei", None]
+
+
+@pytest.mark.parametrize("min_cosine", [0.2, 0.55])
+def test_no_passage_that_is_passed_over_would_have_matched(table, monkeypatch, min_cosine):
+    wordings = [wording.split() for own in TEMPLATES.values() for wording in own]
+    scraps = {" ".join(words[at : at + size]) for words in wordings for size in (1, 2, 4) for at in range(len(words))}
+    files = table([(text, False) for text in scraps], "text string, is_license_file boolean")
+    files = files.withColumn("file", F.col("text"))
+    found = sorted(matching.best_licenses(files, TEMPLATES, min_cosine).collect())
+    monkeypatch.setattr(matching, "_passages", lambda text, *_: F.array(text))
+    assert found and found == sorted(matching.best_licenses(files, TEMPLATES, min_cosine).collect())
+
+
 def test_files_inherit_from_the_nearest_licence_file_above_them(table, join_plan):
     files = {
         "repo/LICENSE": (MIT, "MIT", None),
