@@ -59,6 +59,24 @@ def without(rows: DataFrame, unwanted: DataFrame, reused: bool = False) -> DataF
     return materialize_as_table(remaining) if reused else remaining
 
 
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows with the other columns of a ``table`` that has one row per key, null where it has none.
+
+    If this takes a shuffle, ``rows`` are read twice, and those without a partner go round it.
+    """
+    table, is_small = _measured(table)
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    sieve = _sieve(table.select(*keys))
+    joined = sieve.passed(rows).join(table, list(keys), "left")
+    return joined.unionByName(sieve.rejected(rows), allowMissingColumns=True)
+
+
+def broadcast_bytes(table: DataFrame) -> int:
+    """The most that may be broadcast in a table's session."""
+    return _option(table, BROADCAST_BYTES)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -109,7 +127,7 @@ def _salted_join(
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     table = materialize_as_table(table)
     row_bytes = sum(map(_field_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _option(table, BROADCAST_BYTES)
+    is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(table)
     return table.coalesce(1) if is_small else table, is_small
 
 

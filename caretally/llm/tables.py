@@ -1,5 +1,7 @@
 """The tables of a corpus, and the view of them that all operators share."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from caretally.runtime import scratch_folder
 
 
 def corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(escape_glob(f"{corpus_dir}/{name}.parquet"))
 
 
@@ -17,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z lower-cased and all else as it is, so that no result depends on a version of Unicode."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and a ``text`` that is never null, so that no other column can clash with a working name."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
