@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from caretally.llm.decontamination import find_contamination
 from caretally.llm.exact_dedup import Deduplicator
+from caretally.llm.line_dedup import drop_common_lines
 from caretally.llm.near_duplicates.join import find_near_duplicates
 from caretally.llm.near_duplicates.similarity import Similarity
+from caretally.llm.negatives.mining import Mining, mine_hard_negatives
 from caretally.llm.pii.examples import starter_examples
 from caretally.llm.pii.generators import CHECKED_KINDS
 from caretally.llm.pii.model import fit_span_model
 from caretally.llm.pii.redaction import find_personal_data
+from caretally.llm.search.index import SearchIndex
+from caretally.llm.search.terms import Bm25
 from caretally.llm.secret_scans.examples import starter_findings
 from caretally.llm.secret_scans.scanning import corpus_dictionary, fit_secret_model, scan_for_secrets
 from caretally.llm.tables import corpus_table
@@ -28,6 +32,7 @@ TOKEN_LIMIT = 512
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+ANCHOR_SPACING = 100
 
 
 def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -119,5 +124,23 @@ def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, labels.where(~_is_held_out()))
 
 
+def ranked_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best under BM25."""
+    index = SearchIndex.build(corpus_table(spark, corpus_dir, "documents"), Bm25(k1_tenths=8, b_percent=90))
+    return index.search(corpus_table(spark, corpus_dir, "benchmark"), count=10)
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id, its five nearest positives among all rows, each with five negatives just below it."""
+    anchors = embeddings.where(F.col("vec_id") % ANCHOR_SPACING == 0)
+    return mine_hard_negatives(anchors, embeddings, Mining(positives=5, negatives=5, min_percent=80, max_percent=100))
+
+
+def common_line_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many of each document's lines go because ten documents have them, with a digest of what stays."""
+    cleaned = drop_common_lines(corpus_table(spark, corpus_dir, "documents"), min_documents=10, min_length=1)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from caretally.llm import queries, sql
+from caretally.llm.tables import corpus_table
 from caretally.runtime import materialize_as_table
 from tests.llm import test_near_duplicates, test_personal_data
 from tests.llm.test_tokens import BYTES, WORDS, library_ids
@@ -26,13 +27,25 @@ def texts(sample_dir):
     return column_by_id(sample_dir, "documents", "text")
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.exact_duplicates])
-def test_a_query_agrees_with_its_sql(spark, sample_dir, query):
+def assert_agrees(result, statement, folder):
     database = duckdb.connect()
-    for name in ("documents", "benchmark"):
-        database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-    expected, result = database.sql(getattr(sql, query.__name__.upper())), query(spark, sample_dir)
-    assert result.columns == expected.columns and sorted(result.collect()) == sorted(expected.fetchall())
+    for name in ("documents", "benchmark", "embeddings"):
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    expected = database.sql(statement)
+    assert result.columns == expected.columns and sorted(result.collect()) == sorted(expected.fetchall()) != []
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.benchmark_contamination, queries.exact_duplicates, queries.ranked_documents, queries.common_line_removal],
+)
+def test_a_query_agrees_with_its_sql(spark, sample_dir, query):
+    assert_agrees(query(spark, sample_dir), getattr(sql, query.__name__.upper()), sample_dir)
+
+
+def test_hard_negatives_agree_with_their_sql(spark, sample_dir):
+    mined = queries.hard_negatives(corpus_table(spark, sample_dir, "embeddings"))
+    assert_agrees(mined, sql.HARD_NEGATIVES, sample_dir)
 
 
 def test_token_counts_are_those_of_the_library(spark, sample_dir, texts):
