@@ -6,6 +6,7 @@ Nothing here deletes or moves a file.
 import re
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +22,7 @@ class Folder:
         self.root = str(root).rstrip("/")
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
@@ -31,6 +33,10 @@ class Folder:
         """The folder's absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._hadoop_path(self.root)).toString()
 
+    def depth(self) -> int:
+        """How many levels the folder lies below the top of its file system."""
+        return self._hadoop_path(self.qualified_root()).depth()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._hadoop_path(self.path(name)))
@@ -42,7 +48,29 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a pattern."""
         found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.root)}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+        return [] if found is None else self._as_text(self._file_util.stat2Paths(found))
+
+    def names_at_depth(self, depth: int) -> list[str]:
+        """The names of all files and folders that lie so many levels down, hidden and empty ones too."""
+        level, above = self._hadoop_path(self.root), self.qualified_root().count("/") + 1
+        for _ in range(depth):
+            level = self._file_util.stat2Paths(self._files.listStatus(level))
+        steps = (path.split("/")[above:] for path in self._as_text(level))
+        return ["/".join(own) for own in steps if len(own) == depth]
+
+    def length_and_time(self, name: str) -> tuple[int, int]:
+        """A file's bytes, and when it was modified in milliseconds since 1970."""
+        status = self._files.getFileStatus(self._hadoop_path(self.path(name)))
+        return status.getLen(), status.getModificationTime()
+
+    def copy(self, name: str, target: "Folder", target_name: str) -> None:
+        """Stream a file into another folder, without looking for a checksum file beside it."""
+        files = self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files
+        with (
+            closing(files.open(self._hadoop_path(self.path(name)))) as source,
+            closing(target._files.create(self._hadoop_path(target.path(target_name)))) as copy,
+        ):
+            source.transferTo(copy)
 
     def count_files(self, name: str) -> int:
         """The number of files in a subfolder, at any depth."""
@@ -68,3 +96,8 @@ class Folder:
         """False on a local disk under a JVM without a UTF-8 locale, which garbles other than ASCII names."""
         is_local = self._files.getUri().getScheme() == "file"
         return not is_local or self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+    def _as_text(self, paths: JavaObject) -> list[str]:
+        """Fetch an array of paths from the JVM in one call."""
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []

@@ -1,64 +1,71 @@
-"""Downloaded files on disk as a table of report files.
+"""Downloaded files on disk as a table of report files, on any file system that Spark can reach.
 
-The landing folder holds ``<report>/<source>/<file>``. A file's modification time is when it was loaded. Spark's own
-readers pass over empty files and names that start with a dot or an underscore, and so would hide just the failed
-downloads. The folders are therefore listed and read on the executors, through Arrow's file systems.
+The landing folder holds ``<report>/<source>/<file>``. A file's modification time is when it was loaded. All columns
+but the content come from ``_metadata``, so a filter on them is applied to the listing and other files are not opened.
+
+Spark passes over empty files and names that start with a dot or an underscore, and so would hide just the failed
+downloads. Hadoop's own listing tells which files those are, and they are read from copies under plain names.
 """
 
-import re
-from collections.abc import Iterator
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.filesystem import Folder
-from caretally.runtime import materialize_as_table, task_count
+from caretally.filesystem import Folder, escape_glob
+from caretally.operators.frames import literal_table
+from caretally.runtime import scratch_folder
+
+_LEVELS = ("report", "source", "file_name")
+_SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?/"
+_COPYING_THREADS = 32
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed file. Its content is read only if a job asks for it, and only after the job's filters.
+def read_landing_folder(spark: SparkSession, location: str) -> DataFrame:
+    """Every landed file. Its content is read only if a job asks for it.
 
     ``loaded_at`` is the wall-clock time in the session's zone. ``file_id`` is a hash of the file's place and
     time, so it stays the same from one scan to the next and changes when a file is downloaded again.
     """
-    uri = quote(re.sub("^s3a:", "s3:", Folder(spark, folder).qualified_root()), safe="/:@")
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
-            entries = system.get_file_info(FileSelector(root + parent))
-            checksums = {f".{entry.base_name}.crc" for entry in entries}
-            if rows := [
-                {"path": f"{parent}/{entry.base_name}", "is_file": entry.is_file, "modified": entry.mtime_ns or 0}
-                for entry in entries
-                if entry.base_name not in checksums
-            ]:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    @F.arrow_udf("binary")
-    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, root = FileSystem.from_uri(uri)
-        for path in (path for batch in batches for path in batch.to_pylist()):
-            with system.open_input_file(root + path) as stream:
-                yield pa.array([stream.read()], pa.binary())
-
-    def entries_of(folders: DataFrame) -> DataFrame:
-        return folders.mapInArrow(list_folders, "path string, is_file boolean, modified long")
-
-    reports = entries_of(spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))).where("NOT is_file")
-    feeds = entries_of(reports).where("NOT is_file").repartition(task_count(spark), "path")
-    files = materialize_as_table(entries_of(feeds).where("is_file"))
-
-    report, source, file_name = (F.element_at(F.split("path", "/"), place) for place in (-3, -2, -1))
-    modified = F.timestamp_millis(F.expr("modified div 1000000"))
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64(report, source, file_name, modified), 1).alias("file_id"),
-        report.alias("report"),
-        source.alias("source"),
-        file_name.alias("file_name"),
-        modified.cast("timestamp_ntz").alias("loaded_at"),
-        content_of("path").alias("content"),
-    )
+    folder = Folder(spark, location)
+    files = _scanned(spark, folder)
+    listed = literal_table(spark, zip(folder.names_at_depth(len(_LEVELS))), "name string")
+    if skipped := [row.name for row in listed.join(files, "name", "left_anti").collect()]:
+        files = files.unionByName(_copied(spark, folder, skipped))
+
+    place = [F.get(F.split("name", "/"), depth).alias(level) for depth, level in enumerate(_LEVELS)]
+    file_id = F.shiftrightunsigned(F.xxhash64(*place, "modified"), 1).alias("file_id")
+    return files.select(file_id, *place, F.col("modified").cast("timestamp_ntz").alias("loaded_at"), "content")
+
+
+def _scanned(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The ``name`` within the folder, the time and the content of the files that Spark reads."""
+    path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified")
+    depth = F.size(F.split(F.regexp_replace(path, _SCHEME_AND_HOST, ""), "/")) - folder.depth()
+    name = F.url_decode(F.replace(F.substring_index(path, "/", -len(_LEVELS)), F.lit("+"), F.lit("%2B")))
+    # Hadoop cannot work out the name of a checksum file from one with a colon.
+    opens = ~F.substring_index(path, "/", -1).contains(":")
+    found = spark.read.load(escape_glob(folder.root), "binaryFile", recursiveFileLookup=True)
+    return found.where((depth == len(_LEVELS)) & opens).select(name.alias("name"), modified, "content")
+
+
+def _copied(spark: SparkSession, folder: Folder, names: list[str]) -> DataFrame:
+    """The same for the other files. Those with content are streamed into the shared scratch space first."""
+    copies = Folder(spark, scratch_folder(spark))
+
+    def fetch(number: int, name: str) -> tuple[str, str, int] | None:
+        if not folder.is_file(name):
+            return None
+        length, modified = folder.length_and_time(name)
+        if length:
+            folder.copy(name, copies, str(number))
+        return str(number), name, modified
+
+    with ThreadPoolExecutor(_COPYING_THREADS) as pool:
+        fetched = filter(None, pool.map(fetch, range(len(names)), names))
+        files = literal_table(spark, fetched, "file_name string, name string, modified long")
+    content = F.lit(b"")
+    if copies.exists(""):
+        read = spark.read.load(escape_glob(copies.root), "binaryFile").select("_metadata.file_name", "content")
+        files, content = files.join(read, "file_name", "left"), F.coalesce("content", content)
+    return files.select("name", F.timestamp_millis("modified").alias("modified"), content.alias("content"))
