@@ -12,7 +12,6 @@ from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table
 from caretally.sources import reports
-from caretally.sources.layouts import ALL_LAYOUTS
 
 CHECKUP_ROWS = Table("checkup_workbook_rows")
 PRESCRIPTION_ROWS = Table("prescription_workbook_rows")
@@ -30,32 +29,28 @@ SNAPSHOT_VALUES = ("org_id", "patient_short", "age", "opened_on", "removed_on")
 _SPARE_FILES = 2
 
 
-def files_of(files: DataFrame, *report_names: str) -> DataFrame:
-    """The landed files of some reports."""
-    return files.where(F.col("report").isin(*report_names))
+def decode_fresh(files: DataFrame, settings: Settings, *names: str) -> DataFrame:
+    """Decode, once, the files of some reports that are within their age limit. Older ones are never unpacked."""
+    fresh = reports.within_age_limit(files, settings.run_date, settings.max_file_age_days)
+    return materialize(reports.decode_reports(fresh, *names, with_extras=True, selected=True))
 
 
-def decode_fresh(files: DataFrame, settings: Settings) -> DataFrame:
-    """Decode, once, the files that are within their age limit. Older ones are never unpacked."""
-    fresh = files.where(reports.is_fresh(settings.run_date, settings.max_file_age_days))
-    return materialize(reports.decode(fresh, ALL_LAYOUTS, with_extras=True, selected=True))
-
-
-def decode_newest(files: DataFrame, count: int) -> DataFrame:
-    """Decode enough files to hold each feed's ``count`` newest sound ones, however long its history is.
+def decode_newest(files: DataFrame, report: str, count: int) -> DataFrame:
+    """Decode enough of a report's files to hold each feed's ``count`` newest sound ones, however long its history is.
 
     A few of the newest are tried first. Older ones are unpacked only for feeds that are still short after that.
     """
-    tried = count + _SPARE_FILES
+    files, tried = reports.files_of(files, report), count + _SPARE_FILES
     newest = materialize(reports.newest_per_feed(files.drop("content"), tried))
-    decoded = materialize(reports.decode(having_key_in(files, newest, ["file_id"]), selected=True))
+    first_choice = having_key_in(files, newest, ["snapshot_date", "file_id"])
+    decoded = materialize(reports.decode_reports(first_choice, report, selected=True))
 
     is_short = (F.count("*") == tried) & (F.count_if(reports.is_sound()) < count)
     short_feeds = reports.verdicts(decoded).groupBy(*reports.FEED).agg(is_short.alias("is_short")).where("is_short")
     if short_feeds.isEmpty():
         return decoded
     older = having_key_in(files, short_feeds, reports.FEED).join(newest, "file_id", "left_anti")
-    return decoded.unionByName(materialize(reports.decode(older)))
+    return decoded.unionByName(materialize(reports.decode_reports(older, report)))
 
 
 def feeds_to_refetch(files: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -69,7 +64,7 @@ def visit_rows(decoded: DataFrame) -> DataFrame:
 
 
 def _decode_all(run: Run, report: str) -> DataFrame:
-    return materialize(reports.decode(files_of(run.table("report_files"), report)))
+    return materialize(reports.decode_reports(run.table("report_files"), report))
 
 
 def load_checkup_workbooks(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,8 +109,8 @@ def load_fresh_care_cards(spark: SparkSession, input_dir: str, settings: Setting
     The limit is two weeks unless the settings say otherwise. Feeds left without a file are listed for refetching.
     """
     run = Run(spark, input_dir, settings)
-    files = files_of(run.table("report_files"), "care_cards")
-    decoded = decode_fresh(files, settings)
+    files = reports.files_of(run.table("report_files"), "care_cards")
+    decoded = decode_fresh(files, settings, "care_cards")
     chosen = reports.newest_sound(decoded)
     with run.quarantining(care_card_feeds=feeds_to_refetch(files, chosen)):
         return run.publish(CURRENT_CARE_CARDS, reports.typed_rows(decoded, "care_cards", chosen))
@@ -141,7 +136,7 @@ def care_card_snapshot_changes(spark: SparkSession, input_dir: str, settings: Se
     The older snapshots are stored and the log is applied to them, so the merged table equals the newer ones.
     """
     run = Run(spark, input_dir, settings)
-    old, new = last_two_snapshots(decode_newest(files_of(run.table("report_files"), "care_cards"), count=2))
+    old, new = last_two_snapshots(decode_newest(run.table("report_files"), "care_cards", count=2))
     results = {PREVIOUS_SNAPSHOT_CARDS: old, SNAPSHOT_CHANGES: changes_between(old, new, SNAPSHOT_CARD)}
     stored, changes = run.publish_all(results).values()
     run.publish(MERGED_SNAPSHOT_CARDS, apply_changes(stored, changes, SNAPSHOT_CARD))

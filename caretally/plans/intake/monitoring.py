@@ -34,7 +34,7 @@ def report_file_validation(spark: SparkSession, input_dir: str, settings: Settin
     The ``verdict`` is ``unknown_report``, ``empty``, ``undecodable``, ``missing_header`` or ``ok``.
     """
     run = Run(spark, input_dir, settings)
-    judged = reports.verdicts(reports.decode(run.table("report_files"), with_rows=False))
+    judged = reports.counted_verdicts(reports.decode(run.table("report_files"), with_rows=False))
     stored = run.publish(FILE_VERDICTS, judged.drop("loaded_at"))
     run.quarantine("report_files", stored.where(~reports.is_sound()).drop("data_rows"))
     return stored

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caretally.operators.frames import literal_table, stack
 from caretally.operators.ordering import with_sequence
-from caretally.plans.intake.loading import decode_fresh, feeds_to_refetch, files_of
+from caretally.plans.intake.loading import decode_fresh, feeds_to_refetch
 from caretally.run import Run
 from caretally.runtime import alongside, concurrently, materialize
 from caretally.settings import Settings
@@ -46,7 +46,7 @@ def stage_reports(run: Run, label: str, names: tuple[str, ...], reuse: bool = Fa
         return Staged([store.read(place) for place in places.values()], store.read(refetch_list))
 
     files = _landed_files(run, names)
-    decoded = decode_fresh(files, run.settings)
+    decoded = decode_fresh(files, run.settings, *names)
     chosen = with_sequence(materialize(reports.newest_sound(decoded)), ["report"], ["file_id"])
     absent = literal_table(run.spark, zip(names), "report string").join(chosen, "report", "left_anti")
 
@@ -63,4 +63,4 @@ def _landed_files(run: Run, names: tuple[str, ...]) -> DataFrame:
     wanted = {table: [name for name in names if name in layouts] for table, layouts in LAYOUTS_BY_TABLE.items()}
     main, *further = wanted
     tables = [main, *(table for table in further if wanted[table] and has_table(run.spark, run.input_dir, table))]
-    return stack(files_of(run.table(table), *wanted[table]) for table in tables)
+    return stack(reports.files_of(run.table(table), *wanted[table]) for table in tables)

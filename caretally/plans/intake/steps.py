@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.plans.intake.loading import files_of, visit_rows
+from caretally.plans.intake.loading import visit_rows
 from caretally.settings import DEFAULTS, Settings
 from caretally.sources import reports
-from caretally.sources.tables import read_table
+from caretally.sources.tables import FILING, read_table
 
 
 def _decoded(spark: SparkSession, input_dir: str, report: str) -> DataFrame:
-    return reports.decode(files_of(read_table(spark, input_dir, "report_files"), report))
+    return reports.decode_reports(read_table(spark, input_dir, "report_files"), report)
 
 
 def care_card_file_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -34,10 +34,10 @@ def visit_file_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def newest_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each feed's most recent download, sound or not."""
-    return reports.newest_per_feed(read_table(spark, input_dir, "report_files").drop("content")).drop("position")
+    return reports.newest_per_feed(read_table(spark, input_dir, "report_files").drop("content", *FILING)).drop("position")
 
 
 def fresh_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The downloads that are still within their report's age limit."""
-    files = read_table(spark, input_dir, "report_files").drop("content")
+    files = read_table(spark, input_dir, "report_files").drop("content", *FILING)
     return files.where(reports.is_fresh(settings.run_date, settings.max_file_age_days))

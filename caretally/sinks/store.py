@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caretally.filesystem import Folder, escape_glob
+from caretally.functions.arguments import quoted
 from caretally.runtime import task_count
 from caretally.settings import FileFormat
 
@@ -54,7 +55,8 @@ class Store:
         """A stored table with its declared schema, also if it has no rows."""
         file_format, schema = self.describe(name)
         path = escape_glob(self.folder.path(name))
-        return self.spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format]).select(*schema.names)
+        stored = self.spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
+        return stored.select(*map(quoted, schema.names))
 
     def read_csv_folders(self, name: str, pattern: str, schema: StructType) -> DataFrame:
         """The CSV files in some subfolders of a table. A file whose headers are not the schema's is an error."""

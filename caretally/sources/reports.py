@@ -2,7 +2,7 @@
 
 A *feed* is a report and a source. Each of its files is a full snapshot, and the newest is the one loaded
 last, then the one with the highest ``file_id``. A file is *sound* if its report is known, it decodes and it
-has all its headers. A file cannot be split, so the work is spread over files.
+has all its headers. A workbook cannot be split, so that work is spread over files; a CSV file can.
 """
 
 from collections.abc import Callable, Container, Iterator, Mapping, Sequence
@@ -17,12 +17,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from caretally.functions.dates import as_text_time, iso_date, loose_time, serial_time, text_time, wall_clock
-from caretally.operators.frames import spread
+from caretally.operators.frames import spread, stack
 from caretally.operators.ordering import top_per_group
 from caretally.runtime import task_count
 from caretally.sources import layouts, unpack
+from caretally.sources.csv_files import csv_lines
 from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS, Kind, Layout
-from caretally.sources.tables import SCHEMAS, TEXT_DATES
+from caretally.sources.tables import FILING, SCHEMAS, TEXT_DATES, folder_of
 from caretally.sources.unpack import FILE, MALFORMED, OK, ROW
 
 # The two modules that tasks run travel with the job, so executors need not have the package installed.
@@ -37,6 +38,7 @@ _LINE_SCHEMA = pa.schema(
         "line": pa.string(),
         "verdict": pa.string(),
         "missing_headers": pa.int32(),
+        "header_row": pa.map_(pa.int32(), pa.string()),
         "data_rows": pa.int64(),
         "row_no": pa.int64(),
         "cells": pa.list_(pa.string()),
@@ -55,22 +57,50 @@ def decode(
     with_rows: bool = True,
     with_extras: bool = False,
     selected: bool = False,
+    only_known: bool = False,
 ) -> DataFrame:
     """Unpack files on the executors into the lines that the other functions of this module read.
 
     A bad file gives a verdict, never an error. Materialise the result before reading it more than once.
-    Without ``with_rows`` the files are checked and counted just the same, but only verdicts are passed on.
-    ``with_extras`` keeps the cells of undeclared columns. Files that were ``selected`` by their time lie in few
-    splits of a large table, so they are dealt to all tasks first.
+    Without ``with_rows`` the files are checked and counted just the same, but their cells need not be passed on.
+    ``with_extras`` keeps the cells of undeclared columns. Workbooks that were ``selected`` by their time lie in few
+    splits of a large table, so they are dealt to all tasks first. With ``only_known``, files of other reports are
+    left out instead of being rejected.
     """
+    files = files.select(*_FILE_COLUMNS, "content", *FILING)
+    as_csv = [report for report, layout in known.items() if layout.file_format == "csv"]
+    parts = [csv_lines(files_of(files, report).drop(*FILING), known[report], with_extras) for report in as_csv]
+    if not only_known:
+        parts.append(_workbook_lines(files.where(~_is_of(as_csv)), known, with_rows, with_extras, selected))
+    elif workbooks := [report for report in known if report not in as_csv]:
+        parts.append(_workbook_lines(files_of(files, *workbooks), known, with_rows, with_extras, selected))
+    return stack(parts)
 
+
+def decode_reports(files: DataFrame, *names: str, **options: bool) -> DataFrame:
+    """Decode just the files of some reports."""
+    return decode(files, {name: ALL_LAYOUTS[name] for name in names}, only_known=True, **options)
+
+
+def files_of(files: DataFrame, *names: str) -> DataFrame:
+    """The landed files of some reports."""
+    return files.where(_is_of(names))
+
+
+def _is_of(names: Sequence[str]) -> Column:
+    """The first test prunes the folders of an archive, and the second the row groups of a plain table."""
+    return F.col("report_folder").isin([folder_of(name) for name in names]) & F.col("report").isin(*names)
+
+
+def _workbook_lines(
+    files: DataFrame, known: Mapping[str, Layout], with_rows: bool, with_extras: bool, selected: bool
+) -> DataFrame:
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = (
                 (index, line)
                 for index, (content, report) in enumerate(zip(batch["content"], batch["report"]))
-                for line in unpack.unpack(content.as_py(), known.get(report.as_py()), with_extras)
-                if with_rows or line["line"] == FILE
+                for line in unpack.unpack(content.as_py(), known.get(report.as_py()), with_rows, with_extras)
             )
             while chunk := list(islice(lines, _LINES_PER_BATCH)):
                 origins = batch.select(_FILE_COLUMNS).take([index for index, _ in chunk])
@@ -84,8 +114,28 @@ def decode(
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
-    """One row per file: its ``verdict``, and its number of ``missing_headers`` or of ``data_rows``."""
-    return decoded.where(F.col("line") == FILE).select(*_FILE_COLUMNS, "verdict", "missing_headers", "data_rows")
+    """One row per file: its ``verdict``, and its number of ``missing_headers`` if that is the fault."""
+    return decoded.where(F.col("line") == FILE).select(*_FILE_COLUMNS, "verdict", "missing_headers")
+
+
+def counted_verdicts(decoded: DataFrame) -> DataFrame:
+    """The same with each sound file's ``data_rows``, in one pass. Those of a CSV file may come from many tasks."""
+    stated = (F.max(name).alias(name) for name in ("verdict", "missing_headers"))
+    counted = decoded.groupBy(*_FILE_COLUMNS, "verdict", "missing_headers").agg(F.sum("data_rows").alias("data_rows"))
+    per_file = counted.groupBy(*_FILE_COLUMNS).agg(*stated, F.sum("data_rows").alias("data_rows"))
+    return per_file.withColumn("data_rows", F.when(is_sound(), F.coalesce("data_rows", F.lit(0))))
+
+
+def header_columns(decoded: DataFrame) -> DataFrame:
+    """The verdicts with ``columns``, a map from each header to its column, counted from 1.
+
+    Empty headers do not count, and of equal ones only the leftmost.
+    """
+    texts, places = F.map_values("header_row"), F.map_keys("header_row")
+    headers = F.array_except(F.array_compact(texts), F.lit([""]))
+    leftmost = F.transform(headers, lambda header: F.element_at(places, F.array_position(texts, header).cast("int")))
+    columns = F.map_from_arrays(headers, leftmost).alias("columns")
+    return decoded.where(F.col("line") == FILE).select(*_FILE_COLUMNS, "verdict", "missing_headers", columns)
 
 
 def is_sound() -> Column:
@@ -95,7 +145,7 @@ def is_sound() -> Column:
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that are not sound, with the reason."""
-    return verdicts(decoded).where(~is_sound()).drop("data_rows")
+    return verdicts(decoded).where(~is_sound())
 
 
 def malformed_records(decoded: DataFrame) -> DataFrame:
@@ -156,6 +206,15 @@ def is_fresh(run_date: date, max_age_days: Mapping[str, int]) -> Column:
     return F.col("loaded_at") >= earliest
 
 
+def within_age_limit(files: DataFrame, run_date: date, max_age_days: Mapping[str, int]) -> DataFrame:
+    """The fresh files. In an archive, the folders of older days are not opened."""
+    day = F.col("snapshot_date")
+    in_fresh_folder = day >= run_date
+    for report, days in max_age_days.items():
+        in_fresh_folder |= (F.col("report_folder") == folder_of(report)) & (day >= run_date - timedelta(days=days))
+    return files.where(in_fresh_folder & is_fresh(run_date, max_age_days))
+
+
 def _values(layout: Layout, text_dates: Container[str] = ()) -> dict[str, Column]:
     values = {layout.source_as: F.col("source")} if layout.source_as else {}
     for index, field in enumerate(layout.fields):

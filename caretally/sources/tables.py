@@ -1,20 +1,23 @@
 """The source tables: one Parquet file or folder each, named ``<table>.parquet``.
 
 ``seq`` is a row's unique place in the load and decides which of several rows is the first. ``loaded_at``
-is when the row landed. Any other column may be missing, repeated or malformed.
+is when the row landed. Any other column may be missing, repeated or malformed. A folder holds one file for each
+extract, and as exports change, their columns need not all be the same.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.filesystem import Folder, escape_glob
+from caretally.functions.arguments import quoted
 from caretally.functions.dates import iso_date, loose_date, text_date
 from caretally.runtime import concurrently
+from caretally.sinks.store import Store
 from caretally.sources.landing import read_landing_folder
-from caretally.sources.layouts import LAYOUTS_BY_TABLE
+from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS_BY_TABLE
 
 
 def _columns(declaration: str) -> dict[str, str]:
@@ -77,6 +80,10 @@ SCHEMAS = {
 
 ROW_TABLES = tuple(name for name, columns in SCHEMAS.items() if "seq" in columns)
 
+# Where a downloaded file belongs in an archive. Every table of files is read with these two columns added.
+FILING = ("report_folder", "snapshot_date")
+_OTHER_REPORTS = "other"
+
 # Columns that hold a date as text, and how each is read.
 TEXT_DATES: dict[str, dict[str, Callable[[str], Column]]] = {
     "checkups": {"created_at": text_date, "closed_at": text_date, "status_at": text_date},
@@ -108,19 +115,52 @@ def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
     return Folder(spark, input_dir).exists(f"{name}.parquet") or is_landing_folder(spark, input_dir, name)
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str, files: Sequence[str] | None = None) -> DataFrame:
-    """A source table, or just some of its Parquet ``files``, with exactly its declared columns and types."""
+def folder_of(report: str) -> str:
+    """A report's folder in an archive. Unknown reports share one, as their names could be any text."""
+    return report if report in ALL_LAYOUTS else _OTHER_REPORTS
+
+
+def read_table(
+    spark: SparkSession, input_dir: str, name: str, with_undeclared: bool = False, of_files: Column | None = None
+) -> DataFrame:
+    """A source table with exactly its declared columns and types.
+
+    ``with_undeclared`` adds the columns that any of its extracts has beyond those, null in the others. That reads
+    every file's footer, which is otherwise done only if the first file lacks a declared column. ``of_files`` is a
+    condition on ``_metadata``; Parquet files that fail it are not opened.
+    """
     if is_landing_folder(spark, input_dir, name):
-        return read_landing_folder(spark, f"{input_dir}/{name}")
-    location, reader = f"{input_dir}/{name}.parquet", spark.read
-    if files and not Folder(spark, input_dir).is_file(f"{name}.parquet"):
-        reader = reader.option("basePath", location)
-    stored = reader.parquet(*map(escape_glob, files or [location]))
-    present = set(stored.columns)
-    missing = [column for column in SCHEMAS[name] if column not in present]
-    if missing:
+        return _filed(read_landing_folder(spark, f"{input_dir}/{name}"))
+    stored = _scan(spark, input_dir, name, merged=with_undeclared)
+    if not with_undeclared and _lacking(stored, name):
+        stored = _scan(spark, input_dir, name, merged=True)
+    if missing := _lacking(stored, name):
         raise MissingColumnsError(f"Table {name} in {input_dir} lacks the columns {', '.join(missing)}.")
-    return stored.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()))
+
+    stored = stored if of_files is None else stored.where(of_files)
+    declared = (f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items())
+    if name in LAYOUTS_BY_TABLE:
+        return _filed(stored).selectExpr(*declared, *FILING)
+    undeclared = (column for column in stored.columns if with_undeclared and column not in SCHEMAS[name])
+    return stored.selectExpr(*declared, *map(quoted, undeclared))
+
+
+def _scan(spark: SparkSession, input_dir: str, name: str, merged: bool) -> DataFrame:
+    if name in LAYOUTS_BY_TABLE and (archive := Store(spark, input_dir)).has(f"{name}.parquet"):
+        return archive.read(f"{name}.parquet")
+    return spark.read.parquet(escape_glob(f"{input_dir}/{name}.parquet"), mergeSchema=merged)
+
+
+def _lacking(stored: DataFrame, name: str) -> list[str]:
+    present = set(stored.columns)
+    return [column for column in SCHEMAS[name] if column not in present]
+
+
+def _filed(files: DataFrame) -> DataFrame:
+    if set(FILING) <= set(files.columns):
+        return files
+    folder = F.when(F.col("report").isin(*ALL_LAYOUTS), F.col("report")).otherwise(_OTHER_REPORTS)
+    return files.withColumns(dict(zip(FILING, (folder, F.col("loaded_at").cast("date")))))
 
 
 def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
@@ -134,7 +174,8 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch:
     # A file stream watches a folder or a pattern, so a table that is one file is named by a pattern.
     watched = f"{{{table}}}" if folder.is_file(table) else table
     reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{escape_glob(folder.root)}/{watched}")
+    arriving = reader.parquet(f"{escape_glob(folder.root)}/{watched}")
+    return _filed(arriving) if name in LAYOUTS_BY_TABLE else arriving
 
 
 def unreadable_dates(rows: DataFrame, table: str, column: str) -> DataFrame:

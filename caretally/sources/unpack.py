@@ -1,16 +1,19 @@
-"""The one step of report loading that Spark has no function for: from a file's bytes to its cells.
+"""The one step of report loading that Spark has no function for: from a workbook's bytes to its cells.
 
 This runs inside tasks, one file at a time, and hands back raw text. Typing, choosing between files and
-everything after that is done by Spark in ``caretally.sources.reports``.
+everything after that is done by Spark in ``caretally.sources.reports``. Rows stream through, so a task holds the
+packed file and the text of its shared strings, but never the sheet.
 """
 
-import csv
 import io
 import lzma
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 from caretally.sources.layouts import Layout
@@ -20,12 +23,14 @@ OK = "ok"
 # What a line of an unpacked file describes.
 FILE, ROW, MALFORMED = "file", "row", "malformed"
 
+# No row may leave before the end of its sheet has proved sound. So many wait for that; a longer sheet is read twice.
+HELD_ROWS = 5_000
+
 # What the standard library raises on damaged, encrypted or foreign archives and documents.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
-    csv.Error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -35,12 +40,12 @@ _DAMAGE = (
     ValueError,
 )
 
-# Rows by number; in each, the non-empty cells by column index, as their text and whether it is a number.
-_Grid = dict[int, dict[int, tuple[str, bool]]]
+# A row's number, and its non-empty cells by column index, as their text and whether it is a number.
+_Row = tuple[int, dict[int, tuple[str, bool]]]
 
 
-def unpack(content: bytes, layout: Layout | None, with_extras: bool = False) -> Iterator[dict]:
-    """One line that gives the file's verdict, then, if it is sound, one per data row and malformed record.
+def unpack(content: bytes, layout: Layout | None, with_rows: bool = True, with_extras: bool = False) -> Iterator[dict]:
+    """One line that gives the file's verdict, then, if it is sound and ``with_rows``, one per data row.
 
     ``with_extras`` adds each row's filled cells under the headers that the layout does not declare.
     """
@@ -48,82 +53,121 @@ def unpack(content: bytes, layout: Layout | None, with_extras: bool = False) ->
         yield {"line": FILE, "verdict": "unknown_report" if layout is None else "empty"}
         return
     try:
-        grid, malformed = _csv_grid(content) if layout.file_format == "csv" else (_sheet_grid(content), {})
+        read_rows = _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
+        headers, body = _crop(read_rows(), layout)
+        columns, undeclared = _bind_columns(headers, layout)
+        data = _filled_in(columns, body)
+        held = list(islice(data, HELD_ROWS if with_rows else 0))
+        further = sum(1 for _ in data)
     except _DAMAGE:
         yield {"line": FILE, "verdict": "undecodable"}
         return
 
-    columns, undeclared = _bind_columns(grid, layout)
+    file = {"line": FILE, "header_row": [(column + 1, text) for column, text in headers.items()]}
     if None in columns:
-        yield {"line": FILE, "verdict": "missing_header", "missing_headers": columns.count(None)}
+        yield file | {"verdict": "missing_header", "missing_headers": columns.count(None)}
         return
+    yield file | {"verdict": OK, "data_rows": len(held) + further}
 
-    data_range = range(layout.first_data_row, max(grid, default=0) - layout.footer_rows + 1)
-    data = [number for number in grid if number in data_range and not grid[number].keys().isdisjoint(columns)]
-    yield {"line": FILE, "verdict": OK, "data_rows": len(data)}
-    for number in data:
-        cells, numeric = zip(*(grid[number].get(column, (None, False)) for column in columns))
+    for number, row in _filled_in(columns, _crop(read_rows(), layout)[1]) if further and with_rows else held:
+        cells, numeric = zip(*(row.get(column, (None, False)) for column in columns))
         line = {"line": ROW, "row_no": number, "cells": cells, "numeric": numeric}
         if with_extras:
-            line["extras"] = [(header, grid[number][at][0]) for header, at in undeclared.items() if at in grid[number]]
+            line["extras"] = [(header, row[at][0]) for header, at in undeclared.items() if at in row]
         yield line
-    for number, record in malformed.items():
-        yield {"line": MALFORMED, "row_no": number, "cells": record}
 
 
-def _bind_columns(grid: _Grid, layout: Layout) -> tuple[list[int | None], dict[str, int]]:
+def _crop(rows: Iterator[_Row], layout: Layout) -> tuple[dict[int, str], Iterable[_Row]]:
+    """The headers by column, without outer spaces, and the rows between preamble and footer."""
+    headers = {}
+    for number, cells in rows:
+        if number >= layout.first_data_row:
+            return headers, _above_footer(chain([(number, cells)], rows), layout.footer_rows)
+        if number == layout.header_row:
+            headers = {column: text.strip(" ") for column, (text, _) in sorted(cells.items())}
+    return headers, ()
+
+
+def _above_footer(rows: Iterable[_Row], footer_rows: int) -> Iterator[_Row]:
+    """Release each row once one is seen a footer's length below it. What is left in the ring is the footer."""
+    ring = deque(maxlen=footer_rows + 1)
+    for number, cells in rows:
+        ring.append((number, cells))
+        while ring and ring[0][0] <= number - footer_rows:
+            yield ring.popleft()
+
+
+def _filled_in(columns: list[int | None], rows: Iterable[_Row]) -> Iterator[_Row]:
+    return ((number, cells) for number, cells in rows if not cells.keys().isdisjoint(columns))
+
+
+def _bind_columns(headers: dict[int, str], layout: Layout) -> tuple[list[int | None], dict[str, int]]:
     """Each field's column index, ``None`` if its header is absent, and the indices of the other headers.
 
     Of equal headers the leftmost counts.
     """
     if layout.header_row is None:
         return [_column_index(field.place) for field in layout.fields], {}
-    headers = {}
-    for column, (text, _) in sorted(grid.get(layout.header_row, {}).items()):
-        headers.setdefault(text.strip(" "), column)
-    headers.pop("", None)
-    return [headers.pop(field.place, None) for field in layout.fields], headers
+    leftmost = {}
+    for column, text in headers.items():
+        leftmost.setdefault(text, column)
+    leftmost.pop("", None)
+    return [leftmost.pop(field.place, None) for field in layout.fields], leftmost
 
 
 def _column_index(address: str) -> int:
     index = 0
     for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
-
-
-def _csv_grid(content: bytes) -> tuple[_Grid, dict[int, list[str]]]:
-    """The records that are as wide as the header, and the others. Blank lines get no number."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    records = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))))
-    grid, malformed = {}, {}
-    for number, record in enumerate(records):
-        if len(record) == len(records[0]):
-            grid[number] = {column: (text, False) for column, text in enumerate(record) if text}
-        else:
-            malformed[number] = record
-    return grid, malformed
-
-
-def _sheet_grid(content: bytes) -> _Grid:
-    """The cells of the first sheet in workbook order."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        workbook = _related_parts(archive, "")["officeDocument"]
-        parts = _related_parts(archive, workbook)
-        first_sheet = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
-        (sheet_id,) = (value for name, value in first_sheet.items() if name.endswith("}id"))
-        strings = ElementTree.fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else ()
-        shared = [_rich_text(item) for item in strings]
-
-        grid, number = {}, 0
-        with archive.open(parts[sheet_id]) as sheet:
-            for _, element in ElementTree.iterparse(sheet):
-                if element.tag.endswith("}row"):
-                    number = int(element.get("r", number + 1))
-                    if cells := dict(_row_cells(element, shared)):
-                        grid[number] = cells
-                    element.clear()
-        return grid
+    return _within_int(index) - 1
+
+
+def _within_int(place: int) -> int:
+    if not 0 < place < 2**31:
+        raise ValueError("No sheet has such a row or column.")
+    return place
+
+
+def _first_sheet(archive: zipfile.ZipFile) -> Callable[[], Iterator[_Row]]:
+    """A function that streams the filled rows of the first sheet in workbook order."""
+    workbook = _related_parts(archive, "")["officeDocument"]
+    parts = _related_parts(archive, workbook)
+    first_sheet = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+    (sheet_id,) = (value for name, value in first_sheet.items() if name.endswith("}id"))
+    items = _children(archive, parts["sharedStrings"], "}sst", "}si") if "sharedStrings" in parts else ()
+    shared = _packed(map(_rich_text, items))
+
+    def read_rows() -> Iterator[_Row]:
+        number = 0
+        for row in _children(archive, parts[sheet_id], "}sheetData", "}row"):
+            above, number = number, _within_int(int(row.get("r", number + 1)))
+            if number <= above:
+                raise ValueError("The rows of a sheet must be in order.")
+            if cells := dict(_row_cells(row, shared)):
+                yield number, cells
+
+    return read_rows
+
+
+def _children(archive: zipfile.ZipFile, part: str, parent_tag: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element. Each is complete when the next starts, and then leaves the tree."""
+    parent, opened = [], []
+    with archive.open(part) as document:
+        for _, element in ElementTree.iterparse(document, ["start"]):
+            if element.tag.endswith((parent_tag, tag)):
+                yield from opened
+                del parent[: len(opened)]
+                parent, opened = (parent, [element]) if element.tag.endswith(tag) else (element, [])
+    yield from opened
+
+
+def _packed(texts: Iterable[str]) -> Callable[[int], str]:
+    """Look texts up by number. End to end in one buffer, they take a fraction of the memory of a list."""
+    buffer, ends = bytearray(), array("q", [0])
+    for text in texts:
+        buffer += text.encode()
+        ends.append(len(buffer))
+    return lambda number: buffer[ends[number] : ends[number + 1]].decode()
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -136,7 +180,7 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return related
 
 
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple[int, tuple[str, bool]]]:
+def _row_cells(row: ElementTree.Element, shared: Callable[[int], str]) -> Iterator[tuple[int, tuple[str, bool]]]:
     namespace, column = row.tag.removesuffix("row"), -1
     for cell in row.findall(f"{namespace}c"):
         column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
@@ -144,7 +188,7 @@ def _row_cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple[in
         if kind == "inlineStr":
             text = "".join(map(_rich_text, cell.findall(f"{namespace}is")))
         elif kind == "s" and text:
-            text = shared[int(text)]
+            text = shared(int(text))
         if text:
             yield column, (text, kind == "n")
 

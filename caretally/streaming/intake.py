@@ -42,7 +42,7 @@ class Intake:
         """
         decoded = materialize(reports.decode(files))
         candidate = F.struct("loaded_at", "file_id", "data_rows", F.lit(batch).cast("long").alias("batch"))
-        arrived = reports.verdicts(decoded).select(
+        arrived = reports.counted_verdicts(decoded).select(
             *reports.FEED,
             F.lit(1).alias("files"),
             (~reports.is_sound()).cast("long").alias("rejected"),

@@ -60,6 +60,18 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explained(rows):
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_dir):
     return str(data_dir / "sf0.01")

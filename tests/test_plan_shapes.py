@@ -16,18 +16,6 @@ from caretally.sources.loads import Loads
 from caretally.sources.tables import read_table, read_tables
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def explained(rows):
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
 def test_reconciliation_shuffles_each_side_once_and_reads_only_what_it_needs(spark, sample_dir, plan_of):
     days = measured(*read_tables(spark, sample_dir, "prescriptions", "bookings"), DEFAULTS)
     plan = plan_of(compliance_by_facility(days))

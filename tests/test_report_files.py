@@ -204,7 +204,7 @@ def test_snapshots_are_found_behind_many_broken_files_and_other_old_files_stay_p
     changes = loading.care_card_snapshot_changes(spark, input_dir)
     assert_rows(changes.select("source", "change", "age"), [("shaky", "changed", 2), ("steady", "changed", 9)])
 
-    decoded = loading.decode_newest(read_table(spark, input_dir, "report_files"), count=2)
+    decoded = loading.decode_newest(read_table(spark, input_dir, "report_files"), "care_cards", count=2)
     assert decoded.where("source = 'steady'").select("file_id").distinct().count() < len(steady)
     assert loading.care_card_snapshot_changes(spark, empty_dir).isEmpty()
 
