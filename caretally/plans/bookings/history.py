@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretally.functions.predicates import all_present
+from caretally.operators.joins import having_key_in
 from caretally.operators.ordering import value_changes
 from caretally.plans.bookings.records import is_subtotal
 from caretally.run import Run
 from caretally.runtime import alongside, materialize
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import KeyedTable
+from caretally.sinks.batches import AppendTable, KeyedTable, by_day
 from caretally.sources.loads import Loads
 
 BOOKING = ("room", "patient", "slot_ts")
@@ -47,22 +48,21 @@ def booking_status_history(
     """Merge the loads not merged yet into the history of booking statuses, to show what was known when.
 
     ``cutoffs`` separate the loads: by default the backlog, the period so far and the run date's own load.
-    A load reads and writes only the bookings that it mentions. Their versions are told anew from all their reports,
+    A load opens only the days of the bookings that it mentions. Their versions are told anew from all their reports,
     which are kept for that, so a row that comes late still takes its place in the middle of a history.
     """
     run = Run(spark, input_dir, settings, "booking_statuses")
-    report_schema = status_reports(run.table("bookings")).schema
-    reported = KeyedTable(run.store, "reports", report_schema, [*BOOKING, "loaded_at", "seq"], dated_by="slot_ts")
+    reported = AppendTable(run.store, "reports", status_reports(run.table("bookings")).schema, by_day("slot_ts"))
     versions = StructType.fromDDL(_HISTORY_SCHEMA)
-    history = KeyedTable(run.store, "versions", versions, [*BOOKING, "version"], dated_by="slot_ts")
+    history = KeyedTable(run.store, "versions", versions, [*BOOKING, "version"], by_day("slot_ts"))
     cutoffs = (settings.period_start, settings.run_date) if cutoffs is None else cutoffs
 
     for batch, load in Loads(run.store, "loads", input_dir, "bookings").pending(history.last_batch(), cutoffs):
         reports = materialize(status_reports(load))
-        with alongside(spark, partial(reported.upsert, batch, reports)):
+        with alongside(spark, partial(reported.append, batch, reports)):
             if batch:
-                earlier = reported.read(before=batch, keys_of=reports.select(*BOOKING))
-                reports = materialize(reports.unionByName(earlier))
+                earlier = having_key_in(reported.read(before=batch, beside=reports), reports, BOOKING)
+                reports = materialize(reports.unionByName(earlier.drop("batch")))
             told = versions_of(reports)
         history.upsert(batch, told)
     return history.read()

@@ -5,16 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from caretally.functions.dates import text_time, wall_clock
 from caretally.functions.predicates import all_present, none_of
 from caretally.operators.aggregates import sums
 from caretally.operators.frames import stack, with_computed
+from caretally.operators.joins import having_key_in
 from caretally.plans.checkups.records import completed_checkups
 from caretally.run import Run
+from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import AppendTable, JournalledTable, KeyedTable
+from caretally.sinks.batches import AppendTable, JournalledTable, KeyedTable, by_day
 from caretally.sources.loads import Loads
 from caretally.vocabulary import ANNULLED
 
@@ -22,7 +23,6 @@ CARD = ("org_id", "record_no", "created_at")
 CARD_VALUES = ("seq", "facility", "patient", "status", "status_at", "closed_at", "close_reason", "exam_type")
 VERSION_ORDER = ("status_at", "seq")
 
-_DAILY_COUNTS = "closed_date date, org_id long, unit string, completed long, added long, run_date date"
 _DAY_AND_UNIT = ("closed_date", "org_id", "unit")
 
 
@@ -38,10 +38,10 @@ def rows_without_card(checkups: DataFrame) -> DataFrame:
     return checkups.where(~all_present(["org_id", "record_no", text_time("created_at")]))
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
+def current_versions(*versions: DataFrame) -> DataFrame:
     """Each card's version with the latest status time, a missing one being earliest, then the highest seq."""
     latest = F.max_by(F.struct(*CARD_VALUES), F.struct(*VERSION_ORDER))
-    return versions.groupBy(*CARD).agg(latest.alias("latest")).select(*CARD, "latest.*")
+    return stack(versions).groupBy(*CARD).agg(latest.alias("latest")).select(*CARD, "latest.*")
 
 
 def checkup_card_upsert(
@@ -50,19 +50,19 @@ def checkup_card_upsert(
     """Merge the loads not merged yet into the table of current check-up cards, and return the live cards.
 
     ``cutoffs`` separate the loads: by default the backlog, the period so far and the run date's own load.
-    The table orders versions by their own time and not by arrival, so a merge never has to read it and a late
-    older version changes nothing. For the same reason annulled cards stay in it, hidden.
+    A load rewrites the days on which its cards were created. Versions go by their own time and not by arrival, so a
+    late older one changes nothing. For the same reason annulled cards stay in the table, hidden.
     """
     run = Run(spark, input_dir, settings)
     checkups = run.table("checkups")
-    cards = KeyedTable(run.store, "checkup_cards", card_versions(checkups).schema, CARD, latest_by=VERSION_ORDER)
+    cards = KeyedTable(run.store, "checkup_cards", card_versions(checkups).schema, CARD, by_day("created_at"))
     keyless = AppendTable(run.store, "quarantine/checkups_without_card", checkups.schema)
     cutoffs = (settings.period_start, settings.run_date) if cutoffs is None else cutoffs
 
-    loads = Loads(run.store, "checkup_cards/loads", input_dir, "checkups")
+    loads = Loads(run.store, "checkup_cards_loads", input_dir, "checkups")
     for batch, load in loads.pending(cards.last_batch(), cutoffs):
         keyless.append(batch, rows_without_card(load))
-        cards.upsert(batch, current_versions(card_versions(load)))
+        cards.merge(batch, card_versions(load), current_versions)
     return cards.read().where(none_of("status", ANNULLED))
 
 
@@ -80,7 +80,7 @@ def as_of(stored: DataFrame, run_date: date) -> DataFrame:
 
 def refreshed_dates(counts: DataFrame, increment: DataFrame) -> DataFrame:
     """All counts of the dates that an increment touches, with the increment in them."""
-    touched = counts.join(increment.select("closed_date").distinct(), "closed_date", "left_semi")
+    touched = having_key_in(counts, increment.select("closed_date").distinct(), ["closed_date"])
     return stack([touched, increment]).groupBy(*_DAY_AND_UNIT).agg(*sums("completed", "added"))
 
 
@@ -92,15 +92,13 @@ def checkup_daily_counts_refresh(spark: SparkSession, input_dir: str, settings:
     added twice.
     """
     run = Run(spark, input_dir, settings)
-    counts = JournalledTable(run.store, "checkup_daily_counts", StructType.fromDDL(_DAILY_COUNTS), ["closed_date"])
+    counts = JournalledTable(run.store, "checkup_daily_counts", "closed_date")
     loads = Loads(run.store, "checkup_daily_counts_loads", input_dir, "checkups")
 
     run_date, merged = settings.run_date, counts.recover()
     for batch, load in loads.pending(merged, [run_date] if merged is None else []):
-        increment = daily_counts(load, run_date)
+        refreshed = daily_counts(load, run_date)
         if batch:
-            refreshed = refreshed_dates(as_of(counts.read(), run_date), increment)
-            counts.replace(batch, refreshed.withColumn("run_date", F.lit(run_date)))
-        else:
-            counts.create(batch, increment.withColumn("run_date", F.lit(run_date)))
+            refreshed = refreshed_dates(as_of(counts.read(), run_date), materialize(refreshed))
+        counts.replace(batch, refreshed.withColumn("run_date", F.lit(run_date)))
     return as_of(counts.read(), run_date)

@@ -17,9 +17,9 @@ from caretally.operators.frames import stack
 from caretally.operators.hot_keys import key_hash
 from caretally.operators.joins import join_null_safe
 from caretally.run import Run
-from caretally.runtime import concurrently, materialize, materialize_as_table
+from caretally.runtime import concurrently, materialize_as_table
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import AppendTable, KeyedTable
+from caretally.sinks.batches import AppendTable, KeyedTable, by_bucket
 from caretally.sinks.store import Store
 from caretally.sources import reports
 from caretally.sources.layouts import ALL_LAYOUTS, KIND_TYPES, LAYOUTS_BY_TABLE
@@ -43,7 +43,7 @@ class ReportLog:
         self._entry = ["source", *self._values, "occurrence"]
         values = ", ".join(f"{field.name} {KIND_TYPES[field.kind]}" for field in fields)
         schema = StructType.fromDDL(f"source string, {values}, occurrence long, {_SIGHTINGS}")
-        self.entries = KeyedTable(store, f"entries/{report}", schema, self._entry)
+        self.entries = KeyedTable(store, f"entries/{report}", schema, self._entry, by_bucket("source"))
 
     def merge(self, batch: int, decoded: DataFrame) -> None:
         """Add files that are in no earlier batch. Sightings merge by minimum, maximum and sum, so in any order."""
@@ -56,13 +56,11 @@ class ReportLog:
             F.struct("loaded_at", "file_id").alias("last_seen"),
             F.lit(1).cast("long").alias("files"),
         )
-        if batch:
-            sightings = materialize(sightings)
-            sightings = sightings.unionByName(self.entries.read(before=batch, keys_of=sightings))
-        merged = sightings.groupBy(key_hash(self._entry), *self._entry).agg(
-            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), *sums("files")
-        )
-        self.entries.upsert(batch, merged)
+        self.entries.merge(batch, sightings, self._merged)
+
+    def _merged(self, known: DataFrame, sightings: DataFrame) -> DataFrame:
+        first, last = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        return stack([known, sightings]).groupBy(key_hash(self._entry), *self._entry).agg(first, last, *sums("files"))
 
 
 def download_row_log(
@@ -81,14 +79,14 @@ def download_row_log(
 def _log_of(run: Run, table: str, cutoffs: Sequence[date]) -> DataFrame:
     store, layouts = run.store, LAYOUTS_BY_TABLE[table]
     logs = {report: ReportLog(store, report) for report in layouts}
-    newest = KeyedTable(store, f"newest/{table}", StructType.fromDDL(_FILE), reports.FEED, ("loaded_at", "file_id"))
+    newest = KeyedTable(store, f"newest/{table}", StructType.fromDDL(_FILE), reports.FEED, F.col("report"))
     rejected = AppendTable(store, f"quarantine/{table}", StructType.fromDDL(f"{_FILE}, verdict string"))
 
     for batch, files in Loads(store, f"loads/{table}", run.input_dir, table).pending(newest.last_batch(), cutoffs):
         decoded = materialize_as_table(reports.decode(files, layouts, selected=True))
         merges = (partial(log.merge, batch, decoded) for log in logs.values())
         concurrently(run.spark, partial(rejected.append, batch, reports.rejected_files(decoded)), *merges)
-        newest.upsert(batch, reports.newest_sound(decoded))
+        newest.merge(batch, reports.newest_sound(decoded), reports.newest_of_both)
 
     shared = ("source", "occurrence", "first_seen", "last_seen", "files")
     seen = stack(log.entries.read().select(F.lit(report).alias("report"), *shared) for report, log in logs.items())

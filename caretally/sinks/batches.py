@@ -1,213 +1,168 @@
-"""Tables that grow by numbered batches, for streams and incremental loads.
+"""Plain partitioned Parquet tables that change by numbered batches, for streams and incremental loads.
 
-Each batch is a Parquet folder of its own and counts only once it is finished. Writing a number again
-replaces that batch, so a job that was stopped can repeat its last step without losing or doubling rows.
+A job that was stopped repeats its last batch, with the same rows, and that neither loses nor doubles any. Each table
+can be read by any Parquet reader.
 """
 
 import json
-import re
-from collections.abc import Sequence
-from contextlib import suppress
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from caretally.filesystem import escape_glob
-from caretally.operators.frames import empty_table
+from caretally.functions.arguments import ColumnOrName, as_column
+from caretally.operators.frames import empty_table, stack
 from caretally.operators.hot_keys import key_hash
-from caretally.operators.joins import having_key_in
-from caretally.sinks.store import SCHEMA_FILE, Store
+from caretally.operators.joins import without_partner
+from caretally.runtime import materialize
+from caretally.sinks.store import Store
 
-# Folders of changes after which a part of a keyed table is written out whole again.
-COMPACT_EVERY = 16
+_PART = StructField("part", StringType())
 
 
-class AppendTable:
-    """Rows that are only ever added."""
-
-    def __init__(self, store: Store, name: str, schema: StructType):
-        self._store, self._name, self._schema = store, name, schema
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        markers = self._store.folder.glob(f"{escape_glob(self._name)}/batch=*/{SCHEMA_FILE}")
-        numbers = sorted(int(re.findall(r"/batch=(-?\d+)/", marker)[-1]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
-
-    def last_batch(self) -> int | None:
-        """The number of the last finished batch."""
-        return max(self.batches(), default=None)
-
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch and return it as stored."""
-        return self._store.write(f"{self._name}/batch={batch}", rows.select(*self._schema.names))
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all batches or of the given ones, with their ``batch``."""
-        batches = self.batches() if batches is None else batches
-        spark, root = self._store.spark, self._store.folder.path(self._name)
-        schema = StructType([*self._schema, StructField("batch", LongType())])
-        if not batches:
-            return empty_table(spark, schema)
-        folders = [f"{escape_glob(root)}/batch={batch}" for batch in batches]
-        return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+def by_day(moment: ColumnOrName) -> Column:
+    """A folder for each date, and one for rows without. Best where new rows concern recent days."""
+    return F.coalesce(as_column(moment).cast("date").cast("string"), F.lit("none"))
 
 
-class _Version(NamedTuple):
-    """A keyed table after a batch: for each of its parts, the folders that together hold the part's rows."""
+def by_bucket(*keys: str, buckets: int = 16) -> Column:
+    """A folder for each bucket of keys that have no date. A stored table must keep its number of buckets."""
+    return F.pmod(key_hash(keys), F.lit(buckets)).cast("string")
 
-    batch: int | None
-    slot: int
-    folders: dict[str, list[str]]
 
+def _parts_of(rows: DataFrame, part: Column) -> list[str]:
+    """The folders that some rows belong in, which the calendar or the number of buckets bounds."""
+    return [name for (name,) in rows.select(part).distinct().collect()]
 
-class KeyedTable:
-    """One current row per key: the last one written, or the one with the highest ``latest_by`` columns.
 
-    An upsert writes only its own rows, and readers take the latest version of each key. With ``dated_by``, a date or
-    time among the keys, each day is a part of its own: a lookup opens only the days that it mentions, and only days
-    that have gathered many changes are compacted. Without it the whole table is one part.
+class AppendTable:
+    """Rows that are only ever added: a folder for each batch, and with ``part``, such folders within it."""
 
-    Two small files say in turn which folders count, so nothing is ever listed but the folder just written, and the
-    version before the last stays readable. Folders that neither names may be expired by whoever runs the storage.
-    """
+    def __init__(self, store: Store, name: str, schema: StructType, part: Column | None = None):
+        self._store, self._name, self._schema, self._part = store, name, schema, part
 
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        latest_by: Sequence[str] = (),
-        compact_every: int = COMPACT_EVERY,
-        dated_by: str | None = None,
-    ):
-        self._store, self._name = store, name
-        self._stored = StructType([*schema, StructField("is_deleted", BooleanType()), StructField("batch", LongType())])
-        self._columns, self._keys, self._latest_by = schema.names, list(keys), latest_by
-        self._compact_every, self._dated_by = compact_every, dated_by
+    def has(self, batch: int) -> bool:
+        """Whether a batch was written to its end."""
+        return self._store.has(f"{self._name}/batch={batch}")
 
-    def last_batch(self) -> int | None:
-        """The number of the last finished upsert."""
-        return self._version().batch
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch, in place of any earlier attempt at it."""
+        name, rows, split_by = f"{self._name}/batch={batch}", rows.select(*self._schema.names), []
+        if self._part is not None:
+            rows, split_by = rows.withColumn(_PART.name, self._part).hint("rebalance", _PART.name), [_PART.name]
+        self._store.write_files(name, rows, split_by, "parquet")
+        self._store.finish(name, rows.schema, "parquet")
 
-    def upsert(self, batch: int, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
-        """Write a new version of each row's key, or remove the key where ``delete_where`` holds.
+    def read(self, before: int | None = None, beside: DataFrame | None = None) -> DataFrame:
+        """The rows of the finished batches, or of those ``before`` one, with their ``batch``.
 
-        Batch numbers must rise, though the last may be repeated. Returns the given rows as stored, the deleted
-        ones too.
+        With ``beside``, only the parts that those rows would belong in are opened.
         """
-        deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        base = self._version(before=batch)
-        changes = self._write("changes", batch, rows.withColumn("is_deleted", deleted))
-        folders = base.folders | {part: base.folders.get(part, []) + added for part, added in changes.items()}
-
-        def is_crowded(part: str) -> bool:
-            return sum(folder.startswith("changes") for folder in folders[part]) >= self._compact_every
-
-        if crowded := {part: folders.pop(part) for part in changes if is_crowded(part)}:
-            folders |= self._write("copies", batch, self._current(crowded))
-        self._store.folder.write_text(self._version_file(1 - base.slot), json.dumps([batch, folders]))
-        return self._scan(changes).select(*self._columns)
-
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from just ``before`` the last or the next batch.
+        before = self._next_batch() if before is None else before
+        schema = StructType([*self._schema, StructField("batch", LongType())])
+        if not before:
+            return empty_table(self._store.spark, schema)
+        stored = StructType([*schema, _PART]) if self._part is not None else schema
+        rows = self._store.spark.read.schema(stored).parquet(escape_glob(self._store.folder.path(self._name)))
+        if beside is not None:
+            rows = rows.where(F.col(_PART.name).isin(_parts_of(beside, self._part)))
+        return rows.where(F.col("batch") < before).select(*schema.names)
 
-        A step that computes batch ``n`` from the table reads it with ``before=n``, and so sees the same rows
-        when it is repeated. ``keys_of`` narrows the result to the keys, or parts of keys, that a frame holds; that
-        frame is read several times.
-        """
-        folders = self._version(before).folders
-        if folders and keys_of is not None and self._dated_by in keys_of.columns:
-            days = {f"day={day}" for (day,) in keys_of.select(self._day()).distinct().collect()}
-            folders = {part: folders[part] for part in folders.keys() & days}
-        return self._current(folders, keys_of).select(*self._columns)
-
-    def _current(self, folders: dict[str, list[str]], keys_of: DataFrame | None = None) -> DataFrame:
-        versions = self._scan(folders)
-        if keys_of is not None and folders:
-            versions = having_key_in(versions, keys_of, [key for key in self._keys if key in keys_of.columns])
-        if any(len(own) > 1 for own in folders.values()):
-            values = F.struct(*(name for name in self._columns if name not in self._keys), "is_deleted")
-            latest = F.max_by(values, F.struct(*self._latest_by, "batch"))
-            per_key = versions.groupBy(key_hash(self._keys), *self._keys)
-            versions = per_key.agg(latest.alias("latest")).select(*self._keys, "latest.*")
-        return versions.where(~F.col("is_deleted"))
-
-    def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
-        spark, root = self._store.spark, escape_glob(self._store.folder.path(self._name))
-        if not folders:
-            return empty_table(spark, self._stored)
-        paths = sorted(f"{root}/{folder}/{part}" for part, own in folders.items() for folder in own)
-        return spark.read.schema(self._stored).option("recursiveFileLookup", "true").parquet(*paths)
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> dict[str, list[str]]:
-        """Store rows in a folder of their own, and name that folder for each part that it has rows of."""
-        folder = f"{kind}/batch={batch}"
-        name = f"{self._name}/{folder}"
-        rows = rows.withColumn("batch", F.lit(batch).cast("long")).select(*self._stored.names)
-        if self._dated_by is None:
-            self._store.write_files(name, rows, [], "parquet")
-            parts = [""]
-        else:
-            by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
-            self._store.write_files(name, by_day, ["day"], "parquet")
-            parts = [path.rpartition("/")[2] for path in self._store.folder.glob(f"{escape_glob(name)}/day=*")]
-        self._store.finish(name, self._stored, "parquet")
-        return {part: [folder] for part in parts}
-
-    def _day(self) -> Column:
-        return F.coalesce(F.col(self._dated_by).cast("date").cast("string"), F.lit("none"))
-
-    def _version(self, before: int | None = None) -> _Version:
-        versions = []
-        for slot in (0, 1):
-            # A file that a stop cut short counts as not written.
-            with suppress(json.JSONDecodeError):
-                batch, folders = json.loads(self._store.folder.read_text(self._version_file(slot)))
-                if before is None or batch < before:
-                    versions.append(_Version(batch, slot, folders))
-        return max(versions, default=_Version(None, 1, {}))
-
-    def _version_file(self, slot: int) -> str:
-        return f"{self._name}/_version_{slot}.json"
+    def _next_batch(self) -> int:
+        folders = self._store.folder.glob(f"{escape_glob(self._name)}/batch=*")
+        last = max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
+        return last + self.has(last)
 
 
 class JournalledTable:
-    """A plain partitioned table whose folders are replaced by numbered batches, each exactly once.
+    """A table whose folders are replaced by numbered batches, each exactly once.
 
-    Spark swaps folders one by one, so a stop can leave some old, some new and one missing. The new content
-    therefore goes to a journal first, from which an interrupted swap is finished.
+    Spark's dynamic overwrite swaps folders one by one, so a stop can leave some old, some new and one missing. The
+    new content therefore goes to a journal first, from which an interrupted swap is finished.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType, split_by: Sequence[str]):
-        self._store, self._name, self._split_by = store, name, split_by
-        self._journal = AppendTable(store, f"{name}_journal", schema)
-        self._applied_file = f"{name}/_applied_batch"
+    def __init__(self, store: Store, name: str, split_by: str, spread_by: Sequence[str] = ()):
+        self._store, self._name, self._split_by, self._spread_by = store, name, split_by, spread_by
+        self._journal = f"{name}_journal"
+        self._intent_file, self._applied_file = f"{self._journal}/_intent.json", f"{name}/_applied_batch"
 
     def recover(self) -> int | None:
-        """Finish a batch that was interrupted, and return the last batch's number; ``None`` before ``create``."""
-        applied, journalled = self._store.folder.read_text(self._applied_file), self._journal.last_batch()
-        if journalled is None:
+        """Finish a batch that was interrupted, and return the last batch's number; ``None`` before the first."""
+        intent, applied = map(self._store.folder.read_text, (self._intent_file, self._applied_file))
+        try:
+            batch, folders = json.loads(intent)
+        except json.JSONDecodeError:
             return int(applied) if applied else None
-        if applied != str(journalled):
-            self._apply(journalled, self._journal.read([journalled]).drop("batch"))
-        return journalled
+        if applied != str(batch):
+            self._apply(batch, folders)
+        return batch
 
-    def create(self, batch: int, rows: DataFrame) -> None:
-        """Write the table's first content."""
-        self._apply(batch, rows)
+    def replace(self, batch: int, rows: DataFrame, folders: Sequence[str] = ()) -> None:
+        """Replace the folders for which ``rows`` has values, and empty any other of the given ``folders``.
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Replace the folders for which ``rows`` has values. The rows may be computed from the table itself."""
-        self._apply(batch, self._journal.append(batch, rows))
+        The rows may be computed from the table itself.
+        """
+        self._store.write(self._journal, rows)
+        self._store.folder.write_text(self._intent_file, json.dumps([batch, list(folders)]))
+        self._apply(batch, folders)
 
     def read(self) -> DataFrame:
         """The whole table."""
         return self._store.read(self._name)
 
-    def _apply(self, batch: int, rows: DataFrame) -> None:
-        self._store.replace_partitions(self._name, rows, self._split_by)
+    def _apply(self, batch: int, folders: Sequence[str]) -> None:
+        rows = self._store.read(self._journal)
+        self._store.replace_partitions(self._name, rows, [self._split_by], self._spread_by)
+        filled = _parts_of(rows, F.col(self._split_by)) if folders else []
+        for folder in set(folders) - set(filled):
+            nothing = rows.drop(self._split_by).limit(0)
+            self._store.write_files(f"{self._name}/{self._split_by}={folder}", nothing, [], "parquet")
         self._store.folder.write_text(self._applied_file, str(batch))
+
+
+class KeyedTable:
+    """One row per key, in folders by a ``part`` that follows from the key. A batch rewrites the parts it touches."""
+
+    def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str], part: Column):
+        self._store, self._name, self._schema, self._keys, self._part = store, name, schema, keys, part
+        self._table = JournalledTable(store, name, _PART.name, keys)
+
+    def last_batch(self) -> int | None:
+        """The number of the last batch, which is finished first if it was interrupted."""
+        return self._table.recover()
+
+    def merge(self, batch: int, rows: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the parts that ``rows`` belong in by ``merged(their stored rows, rows)``.
+
+        Batch numbers must rise. A repeated batch changes nothing, though its rows are still computed, as a stream
+        needs that to commit its state.
+        """
+        last, stored, parts = self.last_batch(), empty_table(self._store.spark, self._schema), []
+        if last is not None:
+            rows = materialize(rows)
+            if batch <= last:
+                return
+            parts = _parts_of(rows, self._part)
+            stored = self._read(parts)
+        content = merged(stored, rows).select(*(F.col(name).cast(kind) for name, kind in stored.dtypes))
+        self._table.replace(batch, content.withColumn(_PART.name, self._part), parts)
+
+    def upsert(self, batch: int, rows: DataFrame, delete_where: Column | None = None) -> None:
+        """Put each row in place of the one with its key, or just remove that one where ``delete_where`` holds."""
+
+        def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            staying = changes if delete_where is None else changes.where(~delete_where.eqNullSafe(True))
+            return stack([without_partner(stored, changes, self._keys), staying])
+
+        self.merge(batch, rows, replaced)
+
+    def read(self, beside: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the parts that the rows of ``beside`` would belong in."""
+        if not self._store.has(self._name):
+            return empty_table(self._store.spark, self._schema)
+        return self._table.read().drop(_PART.name) if beside is None else self._read(_parts_of(beside, self._part))
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        return self._table.read().where(F.col(_PART.name).isin(parts)).drop(_PART.name)

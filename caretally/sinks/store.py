@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretally.filesystem import Folder, escape_glob
@@ -88,9 +89,18 @@ class Store:
         declared = {"format": file_format, "schema": schema.jsonValue()}
         self.folder.write_text(f"{name}/{SCHEMA_FILE}", json.dumps(declared))
 
-    def replace_partitions(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> None:
-        """Replace only the folders of a table for which ``rows`` has values."""
-        writer = self._by_folder(rows, split_by).write.option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(
+        self, name: str, rows: DataFrame, split_by: Sequence[str], spread_by: Sequence[str] = ()
+    ) -> None:
+        """Replace only the folders of a table for which ``rows`` has values.
+
+        With ``spread_by``, a large folder is shared among tasks by those columns, for which the rows are read twice.
+        """
+        if spread_by:
+            rows = rows.repartitionByRange(task_count(self.spark), *split_by, F.xxhash64(*spread_by))
+        else:
+            rows = self._by_folder(rows, split_by)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path(name), "overwrite", list(split_by))
         if not self.has(name):
             self.finish(name, rows.schema, "parquet")

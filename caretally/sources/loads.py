@@ -1,13 +1,13 @@
 """Cutting a table into the successive loads that an incremental job merges.
 
 What is new is told by a ledger and never by time, as a row may land long after others with a later ``loaded_at``.
-The ledger holds the files that are merged in full, which are not opened again, and the ids of the merged rows, so
-that a file which is rewritten or delivered twice adds only what it has not added before.
+The ledger holds the files that are merged in full, which need not be opened again, and the ids of the merged rows, so
+that a file which is rewritten or delivered twice adds only what it has not added before. The ids are filed under the
+day on which they were loaded, so checking a load opens only its own days, however old the ledger is.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -16,69 +16,76 @@ from pyspark.sql.types import StructType
 
 from caretally.filesystem import escape_glob
 from caretally.functions.dates import wall_clock
-from caretally.operators.joins import having_key_in, without_partner
-from caretally.runtime import concurrently, materialize
-from caretally.sinks.batches import AppendTable
+from caretally.operators.joins import having_key_in
+from caretally.runtime import materialize
+from caretally.sinks.batches import AppendTable, by_day
 from caretally.sinks.store import MissingTableError, Store
 from caretally.sources.tables import SCHEMAS, is_landing_folder, read_table
 
-_FILES = StructType().add("path", "string").add("length", "long").add("modificationTime", "timestamp")
-
 
 class Loads:
     """The ledger, kept under ``name``, of what has been merged from a source table."""
 
     def __init__(self, store: Store, name: str, input_dir: str, table: str):
-        self._spark, self._input_dir, self._table = store.spark, input_dir, table
+        self._store, self._input_dir, self._table, self._files = store, input_dir, table, f"{name}/files"
         row_id = StructType.fromDDL(f"{next(iter(SCHEMAS[table]))} long, loaded_at timestamp_ntz")
         self._row_id = row_id.names
-        self._rows = AppendTable(store, f"{name}/rows", row_id)
-        self._files = AppendTable(store, f"{name}/files", _FILES)
+        self._rows = AppendTable(store, f"{name}/rows", row_id, by_day("loaded_at"))
 
     def pending(self, merged: int | None, cutoffs: Sequence[date | datetime] = ()) -> Iterator[tuple[int, DataFrame]]:
         """The rows that are in no load up to number ``merged``, as further numbered loads.
 
         There is a load before each cutoff and one with the rest. Loads without rows are left out, except that the
         very first, number 0, always exists. The caller stores each under its number before asking for the next.
-        A load whose number the caller did not get to store is cut again.
+        A load that the caller did not get to store comes again, with the same rows.
         """
         number = 0 if merged is None else merged + 1
-        files, rows = self._unmerged(before=number)
-        if rows is None:
+        if number and not self._rows.has(merged):
+            raise MissingTableError(f"The ledger of merged {self._table} is incomplete; use a new output folder.")
+        if is_landing_folder(self._store.spark, self._input_dir, self._table):
+            yield from self._cut(read_table(self._store.spark, self._input_dir, self._table), number, cutoffs)
             return
+
+        # Files are listed first, so none is noted without being read.
+        listed = new = self._listing()
+        if number and self._store.has(self._files):
+            new = listed.join(self._store.read(self._files), listed.columns, "left_anti")
+        count, first, last = new.agg(F.count("*"), F.min("modified"), F.max("modified")).first()
+        if count:
+            is_new = _modified().between(first, last)
+            rows = read_table(self._store.spark, self._input_dir, self._table, of_files=is_new)
+            yield from self._cut(self._once_each(rows) if count > 1 else rows, number, cutoffs)
+            self._store.write(self._files, listed)
+
+    def _cut(self, rows: DataFrame, number: int, cutoffs: Sequence[date]) -> Iterator[tuple[int, DataFrame]]:
+        if self._rows.has(number):
+            noted = self._rows.read(before=number + 1).where(F.col("batch") == number)
+            yield number, having_key_in(rows, noted, self._row_id)
+            number += 1
+        if number:
+            ids = rows.select(*self._row_id)
+            unmerged = materialize(ids.join(self._rows.read(number, beside=ids), self._row_id, "left_anti"))
+            rows = materialize(having_key_in(rows, unmerged, self._row_id))
+
         spans = [_loaded_between(*bounds) for bounds in pairwise([None, *sorted(cutoffs, key=str), None])]
         sizes = rows.agg(*map(F.count_if, spans)).first()
         spans = [span for index, span in enumerate(spans) if sizes[index] or index == number == 0]
         for batch, span in enumerate(spans, number):
-            finished = files if span is spans[-1] else files.limit(0)
-            notes = partial(self._rows.append, batch, rows.where(span)), partial(self._files.append, batch, finished)
-            concurrently(self._spark, *notes)
+            self._rows.append(batch, rows.where(span))
             yield batch, rows.where(span)
 
-    def _unmerged(self, before: int) -> tuple[DataFrame, DataFrame | None]:
-        """The new files and their new rows. Files are listed first, so none is noted without being read."""
-        files, paths = self._listing(), None
-        if before:
-            noted = self._files.batches(before)
-            if len(noted) < before:
-                raise MissingTableError(f"The ledger of merged {self._table} is incomplete; use a new output folder.")
-            files = materialize(files.join(self._files.read(noted), _FILES.names, "left_anti"))
-            if not is_landing_folder(self._spark, self._input_dir, self._table):
-                paths = [file.path for file in files.collect()]
-                if not paths:
-                    return files, None
-        rows = read_table(self._spark, self._input_dir, self._table, paths)
-        if before:
-            known = having_key_in(self._rows.read(range(before)), rows, self._row_id)
-            rows = materialize(without_partner(rows, known, self._row_id))
-        return files, rows
+    def _once_each(self, rows: DataFrame) -> DataFrame:
+        """Overlapping files are rare, so whole rows are shuffled only if their ids show an overlap."""
+        is_repeated = rows.groupBy(*self._row_id).count().where(F.col("count") > 1)
+        return rows if is_repeated.isEmpty() else rows.dropDuplicates(self._row_id)
 
     def _listing(self) -> DataFrame:
-        """The table's Parquet files. A landing folder has none; there, each download is a row."""
-        if is_landing_folder(self._spark, self._input_dir, self._table):
-            return self._files.read([]).drop("batch")
-        location = escape_glob(f"{self._input_dir}/{self._table}.parquet")
-        return self._spark.read.load(location, "binaryFile").select(*_FILES.names)
+        files = self._store.spark.read.load(escape_glob(f"{self._input_dir}/{self._table}.parquet"), "binaryFile")
+        return files.select("_metadata.file_path", "_metadata.file_size", _modified().alias("modified"))
+
+
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
 
 
 def _loaded_between(start: date | None, end: date | None) -> Column:

@@ -192,6 +192,11 @@ def newest_per_feed(files: DataFrame, count: int = 1) -> DataFrame:
     return top_per_group(files, FEED, [F.desc("loaded_at"), F.desc("file_id")], count)
 
 
+def newest_of_both(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each feed's newest file, whether it was known before or has just arrived."""
+    return newest_per_feed(stack([known, arrived]))
+
+
 def newest_sound(decoded: DataFrame, count: int = 1) -> DataFrame:
     """Each feed's newest sound files: a broken download gives way to an older one."""
     return newest_per_feed(verdicts(decoded).where(is_sound()), count)

@@ -17,7 +17,7 @@ from caretally.plans.chronic_care.records import (
 from caretally.run import Run
 from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import AppendTable, KeyedTable
+from caretally.sinks.batches import AppendTable, KeyedTable, by_day
 from caretally.streaming.flows import Flow, drain
 
 CALL = (*PATIENT, "called_at")
@@ -38,20 +38,20 @@ def stream_ambulance_alerts(spark: SparkSession, input_dir: str, settings: Setti
     run = Run(spark, input_dir, settings, "live_ambulance_alerts")
     eligible = run.stream("ambulance_calls").where(all_present(["org_id", "surname"]) & is_chronic() & is_working_age())
     cards = cards_by_patient(run.table("care_cards"))
-    alerts = KeyedTable(run.store, "alerts", StructType.fromDDL(_ALERT_SCHEMA), CALL, dated_by="called_at")
+    alerts = AppendTable(run.store, "alerts", StructType.fromDDL(_ALERT_SCHEMA), by_day("called_at"))
 
     def raise_new(batch: int, arrived: DataFrame) -> None:
         calls = materialize(arrived.distinct())
-        new_calls = without_partner(calls, alerts.read(before=batch, keys_of=calls), CALL)
+        new_calls = without_partner(calls, alerts.read(before=batch, beside=calls), CALL)
         callers_cards = (
             having_key_in(cards, calls, PATIENT)
             .groupBy(*PATIENT)
             .agg(F.count("*").alias("cards"), F.min("record_no").alias("record_no"))
         )
-        alerts.upsert(batch, join_null_safe(new_calls, callers_cards, PATIENT).fillna({"cards": 0}))
+        alerts.append(batch, join_null_safe(new_calls, callers_cards, PATIENT).fillna({"cards": 0}))
 
     drain(run, Flow("alerts", timed_calls(eligible).select(*CALL), raise_new))
-    return alerts.read()
+    return alerts.read().drop("batch")
 
 
 def stream_ambulance_load_windows(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_ambulance_load_windows(spark: SparkSession, input_dir: str, settings:
         )
         .select("org_id", F.col("window.start").alias("window_start"), "calls", "chronic_calls", "admissions")
     )
-    stored = KeyedTable(run.store, "windows", windows.schema, ["org_id", "window_start"])
+    stored = KeyedTable(run.store, "windows", windows.schema, ["org_id", "window_start"], by_day("window_start"))
     late = AppendTable(run.store, "late_calls", calls.schema)
     drain(run, Flow("windows", windows, stored.upsert, "update"), Flow("late_calls", calls.where(is_late), late.append))
     return stored.read()

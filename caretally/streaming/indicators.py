@@ -10,22 +10,18 @@ from caretally.functions.dates import loose_date, week_start
 from caretally.functions.predicates import all_present, of_organisation
 from caretally.functions.rates import percent
 from caretally.functions.units import rule_unit
-from caretally.operators.aggregates import sums, with_plan
+from caretally.operators.aggregates import hits_and_count, sums, with_plan
 from caretally.operators.dedupe import first_per_key
 from caretally.operators.frames import stack
 from caretally.plans.bookings.records import judged_bookings
 from caretally.plans.checkups.records import completed_checkups
 from caretally.plans.prescriptions.records import PRESCRIPTION_DAY, dated_prescriptions
 from caretally.run import Run
-from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import AppendTable, KeyedTable
+from caretally.sinks.batches import AppendTable, KeyedTable, by_day
 from caretally.streaming.flows import Flow, drain
 
-_RECONCILED_DAYS = (
-    "patient string, issued_on date, rx_seq long, facility string, booking_seq long, valid boolean,"
-    "old_facility string, old_valid boolean"
-)
+_RECONCILED_DAYS = "patient string, issued_on date, rx_seq long, facility string, booking_seq long, valid boolean"
 _DAILY_FIGURES = "issued_on date, unit string, numerator long, denominator long, pct long"
 
 
@@ -42,7 +38,7 @@ def stream_checkup_attainment(spark: SparkSession, input_dir: str, settings: Set
         .select("week_start", "unit", "numerator", F.col("plan").alias("denominator"))
         .withColumn("pct", percent())
     )
-    stored = KeyedTable(run.store, "weeks", progress.schema, ["week_start", "unit"])
+    stored = KeyedTable(run.store, "weeks", progress.schema, ["week_start", "unit"], by_day("week_start"))
     drain(run, Flow("weeks", progress, stored.upsert, "update"))
     return stored.read()
 
@@ -58,7 +54,7 @@ def stream_first_prescriptions(spark: SparkSession, input_dir: str, settings: Se
     days = first_per_key(dated, PRESCRIPTION_DAY, F.count("*").alias("row_count"))
     unusable = arriving.where(~all_present(["patient", loose_date("issued_on")]))
 
-    stored = KeyedTable(run.store, "days", days.schema, PRESCRIPTION_DAY, dated_by="issued_on")
+    stored = KeyedTable(run.store, "days", days.schema, PRESCRIPTION_DAY, by_day("issued_on"))
     quarantine = AppendTable(run.store, "quarantine", unusable.schema)
     drain(run, Flow("days", days, stored.upsert, "update"), Flow("quarantine", unusable, quarantine.append))
     return stored.read()
@@ -78,56 +74,47 @@ def day_events(prescriptions: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def reconciled_days(known: DataFrame, events: DataFrame) -> DataFrame:
-    """Each name and date with its first row of either side, and what it counted for before these events.
+    """Each name and date with its first row of either side.
 
     The sides meet in one aggregation rather than a join, so a day is one small row however many rows repeat
     it, and an earlier row on either side can overturn a match.
     """
-    before = known.withColumns({"old_facility": F.col("facility"), "old_valid": F.col("valid")})
     return (
-        stack([before, events])
+        stack([known, events])
         .groupBy(*PRESCRIPTION_DAY)
         .agg(
             F.min("rx_seq").alias("rx_seq"),
             F.min_by("facility", "rx_seq").alias("facility"),
             F.min("booking_seq").alias("booking_seq"),
             F.min_by("valid", "booking_seq").alias("valid"),
-            F.max("old_facility").alias("old_facility"),
-            F.max("old_valid").alias("old_valid"),
         )
     )
 
 
-def corrections(days: DataFrame) -> DataFrame:
-    """What reconciled days add to each date's and unit's counts now, less what they added before."""
-    terms = days.selectExpr("issued_on", "stack(2, facility, valid, 1, old_facility, old_valid, -1)")
-    if_backed = F.when(F.col("backed"), F.col("sign")).otherwise(0)
+def daily_figures(days: DataFrame) -> DataFrame:
+    """The backed share of reconciled days per date and unit."""
+    counted = days.where(F.isnotnull("facility")).withColumn("backed", F.col("valid").eqNullSafe(True))
     return (
-        terms.toDF("issued_on", "facility", "backed", "sign")
-        .where(F.isnotnull("facility"))
-        .groupBy("issued_on", "facility")
-        .agg(F.sum(if_backed).alias("numerator"), F.sum("sign").alias("denominator"))
-        .withColumn("unit", rule_unit())
+        counted.groupBy("issued_on", "facility")
+        .agg(*hits_and_count("backed"))
+        .groupBy("issued_on", rule_unit().alias("unit"))
+        .agg(*sums("numerator", "denominator"))
+        .withColumn("pct", percent())
     )
 
 
 def stream_booking_compliance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile prescriptions and bookings as both arrive, giving the backed share per unit and past day.
 
-    A batch is merged with the stored state of just the days that it mentions, and the stored figures are
-    corrected by the difference.
+    A batch is merged with the stored state of just the dates that it mentions, whose figures are then counted anew.
     """
-    run = Run(spark, input_dir, settings, "live_booking_compliance")
-    days = KeyedTable(run.store, "days", StructType.fromDDL(_RECONCILED_DAYS), PRESCRIPTION_DAY, dated_by="issued_on")
-    figures = KeyedTable(run.store, "figures", StructType.fromDDL(_DAILY_FIGURES), ["issued_on", "unit"])
+    run, by_date = Run(spark, input_dir, settings, "live_booking_compliance"), by_day("issued_on")
+    days = KeyedTable(run.store, "days", StructType.fromDDL(_RECONCILED_DAYS), PRESCRIPTION_DAY, by_date)
+    figures = KeyedTable(run.store, "figures", StructType.fromDDL(_DAILY_FIGURES), ["issued_on", "unit"], by_date)
 
     def merge_and_correct(batch: int, events: DataFrame) -> None:
-        events = materialize(events)
-        changed = days.upsert(batch, reconciled_days(days.read(before=batch, keys_of=events), events))
-        touched = figures.read(before=batch, keys_of=events.select("issued_on").distinct())
-        terms = stack([touched, corrections(changed)])
-        corrected = terms.groupBy("issued_on", "unit").agg(*sums("numerator", "denominator"))
-        figures.upsert(batch, corrected.withColumn("pct", percent()), delete_where=F.col("denominator") == 0)
+        days.merge(batch, events, reconciled_days)
+        figures.merge(batch, events.select("issued_on").distinct(), lambda _, dates: daily_figures(days.read(dates)))
 
     drain(run, Flow("days", day_events(run.stream("prescriptions"), run.stream("bookings")), merge_and_correct))
     return figures.read().where(F.col("issued_on") < settings.run_date)

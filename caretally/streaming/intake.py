@@ -10,7 +10,7 @@ from caretally.operators.aggregates import sums
 from caretally.run import Run
 from caretally.runtime import concurrently, materialize
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import AppendTable, KeyedTable
+from caretally.sinks.batches import AppendTable, KeyedTable, by_bucket
 from caretally.sinks.store import Store
 from caretally.sources import reports
 from caretally.streaming.flows import Flow, drain
@@ -31,7 +31,7 @@ class Intake:
 
     def __init__(self, store: Store):
         self._spark = store.spark
-        self.feeds = KeyedTable(store, "feeds", StructType.fromDDL(_FEEDS), reports.FEED)
+        self.feeds = KeyedTable(store, "feeds", StructType.fromDDL(_FEEDS), reports.FEED, by_bucket(*reports.FEED))
         self.rejected = AppendTable(store, "quarantine", StructType.fromDDL(_REJECTED))
         self._lines = AppendTable(store, "staged", StructType.fromDDL(_LINES))
 
@@ -40,6 +40,8 @@ class Intake:
 
         A feed's rows are replaced by pointing it at the new file, last of all, so a reader never sees half of each.
         """
+        if self.feeds.last_batch() == batch:
+            return
         decoded = materialize(reports.decode(files))
         candidate = F.struct("loaded_at", "file_id", "data_rows", F.lit(batch).cast("long").alias("batch"))
         arrived = reports.counted_verdicts(decoded).select(
@@ -49,7 +51,7 @@ class Intake:
             F.when(reports.is_sound(), candidate).alias("current"),
         )
         feeds = (
-            arrived.unionByName(self.feeds.read(before=batch, keys_of=arrived))
+            arrived.unionByName(self.feeds.read(beside=arrived))
             .groupBy(*reports.FEED)
             .agg(*sums("files", "rejected"), F.max("current").alias("current"))
         )

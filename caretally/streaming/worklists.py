@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.functions.dates import recency_band
+from caretally.functions.dates import recency_band, text_date
 from caretally.functions.units import rule_unit
 from caretally.operators.joins import join_null_safe
 from caretally.plans.certificates.records import VISIT, is_issued, is_required, unit_and_visit_date
 from caretally.plans.palliative.records import PATIENT, patient_visits
 from caretally.run import Run
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import KeyedTable
+from caretally.sinks.batches import KeyedTable, by_bucket, by_day
 from caretally.streaming.flows import Flow, drain
 
 
@@ -32,7 +32,7 @@ def stream_open_certificates(spark: SparkSession, input_dir: str, settings: Sett
         )
         .where("needed")
     )
-    worklist = KeyedTable(run.store, "visits", visits.schema, VISIT)
+    worklist = KeyedTable(run.store, "visits", visits.schema, VISIT, by_day(text_date("diagnosed_at")))
 
     def add_and_remove(batch: int, changed: DataFrame) -> None:
         worklist.upsert(batch, changed, delete_where=F.col("issued"))
@@ -58,7 +58,7 @@ def stream_palliative_overdue(spark: SparkSession, input_dir: str, settings: Set
             F.collect_set(F.when(visit_date > run_date, visit_date)).alias("later_dates"),
         )
     )
-    stored = KeyedTable(run.store, "latest", latest.schema, PATIENT)
+    stored = KeyedTable(run.store, "latest", latest.schema, PATIENT, by_bucket(*PATIENT))
     drain(run, Flow("latest", latest, stored.upsert, "update"))
 
     since_reached = F.array_max(F.filter("later_dates", lambda day: day <= run_date))

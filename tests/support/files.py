@@ -113,19 +113,19 @@ def _read(layouts, report, content):
     except (UnicodeDecodeError, zipfile.BadZipFile):
         return {"verdict": "undecodable"}
 
-    columns = {field: field.place for field in layout.fields}
+    columns, headers = {field: field.place for field in layout.fields}, []
     if layout.header_row is not None:
         headers = [(text.strip(" "), column) for (row, column), text in cells.items() if row == layout.header_row]
         columns = {field: next((at for text, at in headers if text == field.place), None) for field in layout.fields}
         if None in columns.values():
-            return {"verdict": "missing_header", "missing": list(columns.values()).count(None)}
+            return {"verdict": "missing_header", "missing": list(columns.values()).count(None), "headers": headers}
     last = max((row for row, _ in cells), default=0) - layout.footer_rows
     rows = {
         number: {field.name: _typed(field.kind, cells.get((number, column))) for field, column in columns.items()}
         for number in range(layout.first_data_row, last + 1)
         if any((number, column) in cells for column in columns.values())
     }
-    return {"verdict": "ok", "rows": rows}
+    return {"verdict": "ok", "rows": rows, "headers": headers}
 
 
 def _csv_cells(content):

@@ -31,3 +31,16 @@ def stopped_before(marker, skip=0):
 def data_files(folder):
     """The data files under a folder. Spark names each write's files anew, so equal names mean untouched."""
     return {file.relative_to(folder) for file in Path(folder).rglob("part-*")}
+
+
+@contextmanager
+def spoil(*folders):
+    """Make the data files under some folders unreadable for a while, to show that nothing opens them."""
+    contents = {file: file.read_bytes() for folder in folders for file in Path(folder).rglob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)

@@ -37,11 +37,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def land(folder, name, rows):
-    """Add a file to a table that is a folder, as a new load does."""
+def land(folder, name, rows, undeclared=None):
+    """Add a file to a table that is a folder, as a new load does. ``undeclared`` gives the values of more columns."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"load-{len(list(table.iterdir())):03}.parquet")
+    extract = arrow_table(name, rows)
+    for column, values in (undeclared or {}).items():
+        extract = extract.append_column(column, [values])
+    pq.write_table(extract, table / f"load-{len(list(table.iterdir())):03}.parquet")
 
 
 def booking(name, slot, status=words.ATTENDED, **more):

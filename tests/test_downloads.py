@@ -35,7 +35,7 @@ def test_the_row_log_agrees_with_a_plain_reader_despite_late_files_and_a_stop(sp
     tables = {table: pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist() for table in LAYOUTS_BY_TABLE}
     for table, files in tables.items():
         land(input_dir, table, files[::2])
-    with stopped_before("newest/report_files/changes/batch=1"):
+    with stopped_before("newest/report_files_journal/_intent", skip=1):
         download_row_log(spark, input_dir, settings)
     for table, files in tables.items():
         land(input_dir, table, files[1::2] + files[:10:2])

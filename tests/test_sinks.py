@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 from caretally.filesystem import Folder
 from caretally.operators.frames import literal_table
 from caretally.run import Run
-from caretally.sinks.batches import AppendTable, KeyedTable
+from caretally.sinks.batches import AppendTable, KeyedTable, by_bucket, by_day
 from caretally.sinks.store import MissingTableError
 from caretally.sinks.worklists import read_worklist, write_worklist
 from tests.support.comparing import assert_rows
-from tests.support.stopping import data_files
+from tests.support.stopping import data_files, spoil, stopped_before
 from tests.support.tables import AWKWARD_FACILITIES
 
 KEYED = "key string, value int"
@@ -100,38 +100,55 @@ def test_a_repeated_batch_replaces_itself_and_an_unfinished_one_is_unseen(spark,
     assert_rows(table.read(), [("a", 1, 0), ("b", 2, 1)])
 
 
-def test_upserts_and_deletes_read_the_same_across_compactions(spark, store):
-    table = KeyedTable(store, "state", StructType.fromDDL(KEYED), ["key"], compact_every=3)
-    draw, expected = random.Random(2), {}
-    for batch in range(7):
-        before = dict(expected)
-        changes = {key: draw.choice([None, 1, 2, -1]) for key in draw.sample([None, "a", "b", "c", "d"], 2)}
+def test_upserts_and_deletes_leave_plain_parquet_that_holds_just_the_current_rows(spark, store):
+    table = KeyedTable(store, "state", StructType.fromDDL(KEYED), ["key"], by_bucket("key", buckets=3))
+    draw, expected, keys = random.Random(2), {}, [None, "a", "b", "c", "d"]
+    batches = [{key: draw.choice([None, 1, 2, -1]) for key in draw.sample(keys, 2)} for _ in range(6)]
+    for batch, changes in enumerate([*batches, dict.fromkeys(keys, -1)]):
         table.upsert(batch, literal_table(spark, changes.items(), KEYED), delete_where=F.col("value") < 0)
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         assert_rows(table.read(), expected.items())
-        assert_rows(table.read(before=batch), before.items())
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=5", "batch=6"}
+        assert pq.read_table(store.folder.path("state")).num_rows == len(expected)
 
 
-def test_a_dated_table_reads_and_compacts_only_the_days_that_a_batch_touches(spark, store):
-    schema, quiet, busy = "key date, value int", date(2024, 1, 2), (date(2024, 1, 1), date(2024, 1, 3))
-    table = KeyedTable(store, "state", StructType.fromDDL(schema), ["key"], compact_every=3, dated_by="key")
+def test_a_batch_neither_reads_nor_writes_the_days_that_it_does_not_touch(spark, store):
+    schema, quiet, busy = "key date, value int", date(2024, 1, 2), (date(2024, 1, 1), date(2024, 1, 3), None)
+    table = KeyedTable(store, "state", StructType.fromDDL(schema), ["key"], by_day("key"))
     table.upsert(0, literal_table(spark, [(quiet, 0), (None, 0)], schema))
-    for batch in (1, 2, 3, 3):
-        rows = literal_table(spark, [(day, batch) for day in busy], schema)
-        assert not any(str(quiet) in file for file in table.read(before=batch, keys_of=rows).inputFiles())
-        table.upsert(batch, rows)
-    assert_rows(table.read(), [(quiet, 0), (None, 0), *((day, 3) for day in busy)])
-    assert {file.parts[1] for file in data_files(store.folder.path("state/copies"))} == {f"day={day}" for day in busy}
-
-
-def test_a_version_file_that_a_stop_cut_short_leaves_the_version_before(spark, store):
-    table = KeyedTable(store, "state", StructType.fromDDL(KEYED), ["key"])
-    for batch in (0, 1):
-        table.upsert(batch, literal_table(spark, [("a", batch)], KEYED))
-    store.folder.write_text("state/_version_1.json", "[1, {")
-    assert table.last_batch() == 0
-    assert_rows(table.read(), [("a", 0)])
+    with spoil(store.folder.path(f"state/part={quiet}")):
+        for batch in (1, 2):
+            rows = literal_table(spark, [(day, batch) for day in busy], schema)
+            table.upsert(batch, rows)
+            assert_rows(table.read(beside=rows), rows.collect())
+    assert_rows(table.read(), [(quiet, 0), *((day, 2) for day in busy)])
+
+
+@pytest.mark.parametrize("marker", ["state_journal/_intent.json", "state/_applied_batch"])
+def test_a_sum_that_is_stopped_in_the_middle_of_a_marker_and_repeated_is_added_once(spark, store, marker):
+    def add_one(batch):
+        table.merge(batch, literal_table(spark, [("a", 1)], KEYED), summed)
+
+    def summed(stored, rows):
+        return stored.union(rows).groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(store, "state", StructType.fromDDL(KEYED), ["key"], by_bucket("key"))
+    add_one(0)
+    with stopped_before(marker):
+        add_one(1)
+    store.folder.write_text(marker, "")
+    for _ in range(2):
+        add_one(1)
+        assert_rows(table.read(), [("a", 2)])
+
+
+def test_a_folder_that_a_stopped_swap_lost_comes_back_from_the_journal(spark, store):
+    table = KeyedTable(store, "state", StructType.fromDDL(KEYED), ["key"], F.col("key"))
+    table.upsert(0, literal_table(spark, [("a", 0), ("b", 0)], KEYED))
+    with stopped_before("_applied"):
+        table.upsert(1, literal_table(spark, [("a", 1)], KEYED))
+    store.write_files("state/part=a", literal_table(spark, [], KEYED), [], "parquet")
+    assert table.last_batch() == 1
+    assert_rows(table.read(), [("a", 1), ("b", 0)])
 
 
 def unit_folders(spark, store, *units):

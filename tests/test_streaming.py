@@ -21,13 +21,13 @@ NAME = "Зуев Олег Львович"
 @pytest.mark.parametrize(
     ("job", "streamed", "static", "stop_at"),
     [
-        (indicators.stream_checkup_attainment, ["checkups"], [], "batch=1"),
-        (indicators.stream_first_prescriptions, ["prescriptions"], [], "changes/batch=1"),
-        (indicators.stream_booking_compliance, ["prescriptions", "bookings"], [], "figures/changes/batch=1"),
-        (worklists.stream_open_certificates, ["certificates"], [], "batch=1"),
-        (worklists.stream_palliative_overdue, ["visits"], ["palliative_register"], "batch=1"),
-        (ambulance.stream_ambulance_alerts, ["ambulance_calls"], ["care_cards"], "batch=1"),
-        (ambulance.stream_ambulance_load_windows, ["ambulance_calls"], [], "changes/batch=1"),
+        (indicators.stream_checkup_attainment, ["checkups"], [], "_applied"),
+        (indicators.stream_first_prescriptions, ["prescriptions"], [], "_intent"),
+        (indicators.stream_booking_compliance, ["prescriptions", "bookings"], [], "figures_journal/_intent"),
+        (worklists.stream_open_certificates, ["certificates"], [], "_applied"),
+        (worklists.stream_palliative_overdue, ["visits"], ["palliative_register"], "_intent"),
+        (ambulance.stream_ambulance_alerts, ["ambulance_calls"], ["care_cards"], "alerts/batch"),
+        (ambulance.stream_ambulance_load_windows, ["ambulance_calls"], [], "_applied"),
     ],
 )
 def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, settings, job, streamed, static, stop_at):
@@ -39,7 +39,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, setti
         random.Random(0).shuffle(tables[name])
         land(input_dir, name, tables[name][0::3])
         land(input_dir, name, tables[name][1::3])
-    with stopped_before(stop_at):
+    with stopped_before(stop_at, skip=1):
         job(spark, input_dir, settings)
 
     for name in streamed:
@@ -98,7 +98,7 @@ def test_only_a_newer_sound_file_replaces_a_feeds_staged_rows(spark, tmp_path, s
     assert_rows(intake.stream_report_intake(spark, input_dir, settings), [("bookings", "feed", 3, 1, 1, 1)])
 
     arrive(4, day=21)
-    with stopped_before("feeds/changes"):
+    with stopped_before("feeds_journal"):
         intake.stream_report_intake(spark, input_dir, settings)
     assert_rows(state.current_rows("bookings").select("room"), [("from 20",)])
     assert_rows(intake.stream_report_intake(spark, input_dir, settings), [("bookings", "feed", 4, 1, 4, 1)])
@@ -124,9 +124,10 @@ def test_a_long_stream_with_a_stop_and_late_rows_leaves_quiet_days_alone(spark,
     land(input_dir, "prescriptions", [prescription(NAME, "10.01.2024", seq=99)])
     for seq in range(17, 0, -1):
         land(input_dir, "prescriptions", [prescription(NAME, "16.01.2024", f"ОСП {seq % 3}", seq=seq)])
-    with stopped_before("days/copies"):
+    with stopped_before("days/_applied", skip=1):
         indicators.stream_booking_compliance(spark, input_dir, settings)
+    quiet_day = store.folder.path("live_booking_compliance/days/part=2024-01-10")
+    stored = data_files(quiet_day)
     figures = indicators.stream_booking_compliance(spark, input_dir, settings)
     assert_matches_sql(figures, input_dir, sql_of(indicators.stream_booking_compliance))
-    state = data_files(store.folder.path("live_booking_compliance/days"))
-    assert [file.parts[:2] for file in state if "day=2024-01-10" in file.parts] == [("changes", "batch=0")]
+    assert stored and data_files(quiet_day) == stored
