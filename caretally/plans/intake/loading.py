@@ -1,5 +1,7 @@
 """Typed tables from landed report files. Files that are not sound are quarantined and never stop a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from caretally.run import Run
 from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table
+from caretally.sinks.store import Store
 from caretally.sources import reports
+from caretally.sources.archive import Archive
 
 CHECKUP_ROWS = Table("checkup_workbook_rows")
 PRESCRIPTION_ROWS = Table("prescription_workbook_rows")
@@ -53,9 +57,11 @@ def decode_newest(files: DataFrame, report: str, count: int) -> DataFrame:
     return decoded.unionByName(materialize(reports.decode_reports(older, report)))
 
 
-def feeds_to_refetch(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The feeds among ``files`` for which no file was chosen."""
-    return files.select(*reports.FEED).distinct().join(chosen, list(reports.FEED), "left_anti")
+def feeds_to_refetch(run: Run, table: str, names: Sequence[str], chosen: DataFrame) -> DataFrame:
+    """The feeds of some reports for which no file was chosen. An archive knows them without a look at its files."""
+    archive = Archive(Store(run.spark, run.input_dir), table)
+    feeds = archive.feeds() if archive.exists() else run.table(table).select(*reports.FEED).distinct()
+    return feeds.where(F.col("report").isin(*names)).join(chosen, list(reports.FEED), "left_anti")
 
 
 def visit_rows(decoded: DataFrame) -> DataFrame:
@@ -109,10 +115,9 @@ def load_fresh_care_cards(spark: SparkSession, input_dir: str, settings: Setting
     The limit is two weeks unless the settings say otherwise. Feeds left without a file are listed for refetching.
     """
     run = Run(spark, input_dir, settings)
-    files = reports.files_of(run.table("report_files"), "care_cards")
-    decoded = decode_fresh(files, settings, "care_cards")
+    decoded = decode_fresh(run.table("report_files"), settings, "care_cards")
     chosen = reports.newest_sound(decoded)
-    with run.quarantining(care_card_feeds=feeds_to_refetch(files, chosen)):
+    with run.quarantining(care_card_feeds=feeds_to_refetch(run, "report_files", ["care_cards"], chosen)):
         return run.publish(CURRENT_CARE_CARDS, reports.typed_rows(decoded, "care_cards", chosen))
 
 

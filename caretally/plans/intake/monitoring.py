@@ -1,13 +1,17 @@
 """Whether the landed files can be used, checked before any indicator reads them. No file is ever removed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.operators.frames import stack
+from caretally.operators.ordering import with_sequence
 from caretally.run import Run
+from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Table
 from caretally.sources import reports
-from caretally.sources.tables import read_table
+from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS_BY_TABLE
+from caretally.sources.tables import file_tables, read_table
 
 FILE_VERDICTS = Table("report_file_verdicts")
 
@@ -38,3 +42,39 @@ def report_file_validation(spark: SparkSession, input_dir: str, settings: Settin
     stored = run.publish(FILE_VERDICTS, judged.drop("loaded_at"))
     run.quarantine("report_files", stored.where(~reports.is_sound()).drop("data_rows"))
     return stored
+
+
+def report_layout_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the headers that were ``added``, ``removed`` or ``moved`` from each download of a feed to the next.
+
+    ``listed`` says whether the report's layout needs the header, so that its removal breaks an indicator. Files that
+    do not decode or have none of those headers are failed downloads, not new layouts, and are passed over. Reports
+    whose columns go by letter have no headers to compare.
+    """
+
+    def headers_in(table: str) -> DataFrame:
+        headed = [report for report, layout in LAYOUTS_BY_TABLE[table].items() if layout.header_row is not None]
+        decoded = reports.decode_reports(read_table(spark, input_dir, table), *headed, with_rows=False)
+        return reports.header_columns(decoded)
+
+    files = stack(map(headers_in, file_tables(spark, input_dir)))
+    files = materialize(files.where(reports.is_sound() | (F.col("missing_headers") < F.size(_listed_headers()))))
+    paired = with_sequence(files, reports.FEED, ["loaded_at", "file_id"], carry=["file_id", "columns"])
+    places = F.map_zip_with("previous.columns", "columns", lambda _, old, new: F.array(old, new))
+    headers = paired.select("*", F.explode(places).alias("header", "places"))
+    old, new = F.col("places")[0], F.col("places")[1]
+    return headers.where(~old.eqNullSafe(new)).select(
+        *reports.FEED,
+        "file_id",
+        F.col("previous.file_id").alias("previous_file_id"),
+        "header",
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved").alias("change"),
+        old.alias("old_column"),
+        new.alias("new_column"),
+        F.array_contains(_listed_headers(), F.col("header")).alias("listed"),
+    )
+
+
+def _listed_headers() -> Column:
+    listed = (F.lit([field.place for field in layout.fields]) for layout in ALL_LAYOUTS.values())
+    return F.map_from_arrays(F.lit(list(ALL_LAYOUTS)), F.array(*listed))[F.col("report")]

@@ -15,3 +15,12 @@ REPORT_FRESHNESS = f"""
 SELECT report, source, files, file_id, file_name, loaded_at, {_AGE_DAYS} AS age_days, {_IS_FRESH} AS fresh
 FROM ({NEWEST_FILES})
 JOIN (SELECT report, source, count(*) AS files FROM report_files GROUP BY ALL) USING (report, source)"""
+
+ARCHIVE_DOWNLOADS = """
+SELECT table_name, if(report IN ('checkups', 'care_cards', 'prescriptions', 'bookings', 'visits', 'teleclosures',
+        'certificates', 'ambulance_calls', 'palliative_register', 'doctor_slots', 'doctor_schedule'), report, 'other')
+    AS report_folder, loaded_at::DATE AS snapshot_date, count(*) AS files, count(DISTINCT source) AS sources
+FROM (
+    SELECT 'report_files' AS table_name, * FROM report_files
+    UNION ALL SELECT 'further_report_files', * FROM further_report_files)
+GROUP BY ALL"""

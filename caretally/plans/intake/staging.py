@@ -14,7 +14,7 @@ from caretally.runtime import alongside, concurrently, materialize
 from caretally.settings import Settings
 from caretally.sources import reports
 from caretally.sources.layouts import LAYOUTS_BY_TABLE
-from caretally.sources.tables import has_table
+from caretally.sources.tables import file_tables
 
 
 class Staged(NamedTuple):
@@ -45,7 +45,8 @@ def stage_reports(run: Run, label: str, names: tuple[str, ...], reuse: bool = Fa
     if reuse and all(map(store.has, [*places.values(), refetch_list])):
         return Staged([store.read(place) for place in places.values()], store.read(refetch_list))
 
-    files = _landed_files(run, names)
+    wanted = _reports_by_table(run, names)
+    files = stack(reports.files_of(run.table(table), *own) for table, own in wanted.items())
     decoded = decode_fresh(files, run.settings, *names)
     chosen = with_sequence(materialize(reports.newest_sound(decoded)), ["report"], ["file_id"])
     absent = literal_table(run.spark, zip(names), "report string").join(chosen, "report", "left_anti")
@@ -53,14 +54,14 @@ def stage_reports(run: Run, label: str, names: tuple[str, ...], reuse: bool = Fa
     def stage(name: str) -> DataFrame:
         return store.write(places[name], reports.source_table(decoded, name, chosen))
 
-    with alongside(run.spark, lambda: store.write(refetch_list, stack([feeds_to_refetch(files, chosen), absent]))):
+    stale = [feeds_to_refetch(run, table, own, chosen) for table, own in wanted.items()]
+    with alongside(run.spark, lambda: store.write(refetch_list, stack([*stale, absent]))):
         tables = concurrently(run.spark, *(partial(stage, name) for name in names))
     return Staged(tables, store.read(refetch_list))
 
 
-def _landed_files(run: Run, names: tuple[str, ...]) -> DataFrame:
-    """The files of some reports, each from the table that it lands in. A site need not have the second table."""
-    wanted = {table: [name for name in names if name in layouts] for table, layouts in LAYOUTS_BY_TABLE.items()}
-    main, *further = wanted
-    tables = [main, *(table for table in further if wanted[table] and has_table(run.spark, run.input_dir, table))]
-    return stack(reports.files_of(run.table(table), *wanted[table]) for table in tables)
+def _reports_by_table(run: Run, names: tuple[str, ...]) -> dict[str, list[str]]:
+    """Some reports under the table that each lands in."""
+    main, *further = file_tables(run.spark, run.input_dir)
+    wanted = {table: [name for name in names if name in LAYOUTS_BY_TABLE[table]] for table in (main, *further)}
+    return {table: own for table, own in wanted.items() if own or table == main}

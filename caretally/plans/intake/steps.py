@@ -1,7 +1,8 @@
-"""The landed files as they are, read without storing anything."""
+"""The landed files as they are."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretally.plans.intake.archiving import current_archive
 from caretally.plans.intake.loading import visit_rows
 from caretally.settings import DEFAULTS, Settings
 from caretally.sources import reports
@@ -32,12 +33,13 @@ def visit_file_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return visit_rows(_decoded(spark, input_dir, "visits"))
 
 
-def newest_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each feed's most recent download, sound or not."""
-    return reports.newest_per_feed(read_table(spark, input_dir, "report_files").drop("content", *FILING)).drop("position")
+def newest_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each feed's most recent download, sound or not, from just the folders of the archive that hold one."""
+    files = current_archive(spark, input_dir, settings).newest_files()
+    return files.drop("content", *FILING)
 
 
 def fresh_files(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The downloads that are still within their report's age limit."""
-    files = read_table(spark, input_dir, "report_files").drop("content", *FILING)
-    return files.where(reports.is_fresh(settings.run_date, settings.max_file_age_days))
+    """The downloads that are still within their report's age limit, from just those days of the archive."""
+    files = current_archive(spark, input_dir, settings).files()
+    return reports.within_age_limit(files, settings.run_date, settings.max_file_age_days).drop("content", *FILING)

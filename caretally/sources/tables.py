@@ -110,9 +110,10 @@ def is_landing_folder(spark: SparkSession, input_dir: str, name: str) -> bool:
     return name in LAYOUTS_BY_TABLE and Folder(spark, input_dir).exists(name)
 
 
-def has_table(spark: SparkSession, input_dir: str, name: str) -> bool:
-    """Whether the input holds a table in either form."""
-    return Folder(spark, input_dir).exists(f"{name}.parquet") or is_landing_folder(spark, input_dir, name)
+def file_tables(spark: SparkSession, input_dir: str) -> list[str]:
+    """The tables of files in the input. A site need not have the second."""
+    (main, *further), folder = LAYOUTS_BY_TABLE, Folder(spark, input_dir)
+    return [main, *(name for name in further if folder.exists(f"{name}.parquet") or folder.exists(name))]
 
 
 def folder_of(report: str) -> str:
@@ -178,9 +179,13 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch:
     return _filed(arriving) if name in LAYOUTS_BY_TABLE else arriving
 
 
+def is_unreadable(table: str, column: str) -> Column:
+    """Whether the value of a text date column is present but names no date."""
+    return F.isnotnull(column) & TEXT_DATES[table][column](column).isNull()
+
+
 def unreadable_dates(rows: DataFrame, table: str, column: str) -> DataFrame:
-    """The values of a text date column that are present but name no date, each with where it was found."""
-    unreadable = F.isnotnull(column) & TEXT_DATES[table][column](column).isNull()
-    return rows.where(unreadable).select(
+    """Those values, each with where it was found."""
+    return rows.where(is_unreadable(table, column)).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "seq", F.col(column).alias("value")
     )
