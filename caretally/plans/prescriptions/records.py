@@ -42,10 +42,14 @@ def paired_days(prescriptions: DataFrame, bookings: DataFrame, run_date: date) -
     no further shuffle and has no hot key. Where a caller filters on one side or ignores it, Catalyst narrows the
     outer join or drops it. Stored once, this table gives most results of the indicator by a plain scan.
     """
-    booked = booking_days(bookings, run_date).drop("loaded_at").withColumnsRenamed(_BOOKING_COLUMNS)
+    return pair_up(prescription_days(prescriptions), booking_days(bookings, run_date))
+
+
+def pair_up(prescribed: DataFrame, booked: DataFrame) -> DataFrame:
+    """The same from prescription days and booking days."""
+    booked = booked.drop("loaded_at").withColumnsRenamed(_BOOKING_COLUMNS)
     same_day = [F.col("patient") == F.col("booking_name"), F.col("issued_on") == F.col("slot_date")]
-    prescribed = prescription_days(prescriptions).drop("loaded_at")
-    return prescribed.join(booked.hint("merge"), same_day, "full").withColumn("unit", rule_unit())
+    return prescribed.drop("loaded_at").join(booked.hint("merge"), same_day, "full").withColumn("unit", rule_unit())
 
 
 def slim_paired_days(prescriptions: DataFrame, bookings: DataFrame, run_date: date) -> DataFrame:

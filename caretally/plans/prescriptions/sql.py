@@ -153,3 +153,7 @@ SELECT doctor, {_COUNTS}, {percent()} AS pct, {_SCALED_FIRST} AS pct_scaled_firs
 FROM ({MEASURED_DAYS}) GROUP BY doctor"""
 
 FACILITY_POINTS = f"SELECT facility, pct, {_POINTS} AS points FROM ({BOOKING_COMPLIANCE_BY_FACILITY})"
+
+RECONCILE_STAGED_DAYS = f"""{_BOTH_DAYS}
+SELECT p.seq, p.patient, issued_on, p.unit, b.seq AS booking_seq, status, coalesce(valid, false) AS backed
+FROM p LEFT JOIN b ON {_SAME_DAY}"""

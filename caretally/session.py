@@ -11,6 +11,8 @@ SESSION_OPTIONS = {
     # Split a skewed join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Bucketed tables are written with one sorted file per bucket, so a join need not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Upper-casing names is the costliest step per row, and the JVM does it twice as fast as ICU.
     "spark.sql.icu.caseMappings.enabled": "false",
     # The daily run holds more generated classes at once than the default cache of 100.
