@@ -22,27 +22,21 @@ from caretally.sources.tables import read_table, read_tables
 IDENTITY_CLUSTERS = Table("patient_identity_clusters")
 
 EVENT_TABLES = ("bookings", "prescriptions", "teleclosures", "visits")
+EVENT_COLUMNS = ("source", "seq", "patient", "event_date", "status", "drug", "record_no")
+_VISITOR = ("last_name", "first_name", "middle_name")
 
 
-def patient_events(
-    bookings: DataFrame, prescriptions: DataFrame, teleclosures: DataFrame, visits: DataFrame
-) -> DataFrame:
-    """The named and dated rows of four extracts in one table; each fills only the detail column it has."""
-
-    def events(source: str, rows: DataFrame, name: Column, day: Column, *details: str) -> DataFrame:
-        keyed = with_computed(rows, patient=name, event_date=day).where(all_present(["patient", "event_date"]))
-        return keyed.select(F.lit(source).alias("source"), "seq", "patient", "event_date", *details)
-
-    visitor = name_key(full_name("last_name", "first_name", "middle_name"))
-    slot_date = F.col("slot_ts").cast("date")
-    return stack(
-        [
-            events("bookings", bookings.where(~is_subtotal()), booking_name("patient"), slot_date, "status"),
-            events("prescriptions", prescriptions, name_key("patient"), loose_date("issued_on"), "drug"),
-            events("teleclosures", teleclosures, name_key("patient"), text_date("closed_at")),
-            events("visits", visits, visitor, iso_date("visit_date"), "record_no"),
-        ]
-    )
+def patient_events(table: str, rows: DataFrame, *carried: str) -> DataFrame:
+    """The named and dated rows of one of the four tables, with the detail column that it has, if any."""
+    name, day, *details = {
+        "bookings": lambda: (booking_name("patient"), F.col("slot_ts").cast("date"), "status"),
+        "prescriptions": lambda: (name_key("patient"), loose_date("issued_on"), "drug"),
+        "teleclosures": lambda: (name_key("patient"), text_date("closed_at")),
+        "visits": lambda: (name_key(full_name(*_VISITOR)), iso_date("visit_date"), "record_no"),
+    }[table]()
+    rows = rows.where(~is_subtotal()) if table == "bookings" else rows
+    keyed = with_computed(rows, patient=name, event_date=day).where(all_present(["patient", "event_date"]))
+    return keyed.select(F.lit(table).alias("source"), "seq", "patient", "event_date", *details, *carried)
 
 
 def patient_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -51,7 +45,7 @@ def patient_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     ``gap_days`` is the time since the name's previous event. The walk-in placeholder is a name like any other,
     and its very long history is numbered in slices.
     """
-    events = materialize(patient_events(*read_tables(spark, input_dir, *EVENT_TABLES)))
+    events = materialize(stack(map(patient_events, EVENT_TABLES, read_tables(spark, input_dir, *EVENT_TABLES))))
     ordered = with_sequence(events, ["patient"], ["event_date", "source", "seq"], carry=["event_date"])
     gap_days = F.datediff("event_date", "previous.event_date")
     return ordered.select(*events.columns, "position", gap_days.alias("gap_days"))

@@ -1,11 +1,28 @@
 """The step behind the patient timeline."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretally.plans.identity.patients import EVENT_TABLES, patient_events
-from caretally.sources.tables import read_tables
+from caretally.operators.frames import stack
+from caretally.plans.identity.patients import EVENT_COLUMNS, EVENT_TABLES, patient_events
+from caretally.runtime import concurrently
+from caretally.sources.tables import SCHEMAS, read_table
+from caretally.sources.undeclared import undeclared_columns
 
 
 def stacked_patient_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Four extracts stacked by column name, repeats kept, before they are put in order."""
-    return patient_events(*read_tables(spark, input_dir, *EVENT_TABLES))
+    """The extracts of four reports stacked by column name, repeats kept, before they are put in order.
+
+    Each report's extracts are one scan with their schemas merged. So a column that only some have, declared or not,
+    survives and is null elsewhere. ``source`` and ``seq`` keep the order of loading, and nothing is shuffled.
+    """
+    scans = (partial(read_table, spark, input_dir, table, with_undeclared=True) for table in EVENT_TABLES)
+    taken = dict.fromkeys(EVENT_COLUMNS)
+
+    def events(table: str, extracts: DataFrame) -> DataFrame:
+        undeclared = F.struct(*undeclared_columns(extracts, table, taken)).alias("undeclared")
+        return patient_events(table, extracts.select(*SCHEMAS[table], undeclared), "undeclared.*")
+
+    return stack(map(events, EVENT_TABLES, concurrently(spark, *scans)))
