@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretally.functions.dates import wall_clock
+from caretally.functions.dates import text_date, wall_clock
 from caretally.functions.predicates import of_organisation
 from caretally.operators.frames import stack
 from caretally.plans.certificates.records import VISIT, is_issued, is_required, unit_and_visit_date
 from caretally.run import Run
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import KeyedTable
+from caretally.sinks.batches import KeyedTable, by_day
 from caretally.sinks.outputs import Table, Worklist
 from caretally.sources.loads import Loads
 
@@ -41,8 +41,8 @@ def missing_in_organisation(certificates: DataFrame, settings: Settings) -> Data
 def missing_certificates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each unit its visits that need a certificate and have none, by facility and doctor."""
     run = Run(spark, input_dir, settings)
-    with run.reporting_unreadable(certificates="diagnosed_at"):
-        return run.publish(MISSING_CERTIFICATES, missing_in_organisation(run.table("certificates"), settings))
+    with run.reporting_unreadable(certificates="diagnosed_at") as (certificates,):
+        return run.publish(MISSING_CERTIFICATES, missing_in_organisation(certificates, settings))
 
 
 def publish_certificate_worklists(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,7 +57,7 @@ def publish_certificate_worklists(spark: SparkSession, input_dir: str, settings:
     return run.publish(PUBLISHED_WORKLISTS, missing.select(*columns))
 
 
-def visit_milestones(certificates: DataFrame, known: DataFrame) -> DataFrame:
+def visit_milestones(known: DataFrame, certificates: DataFrame) -> DataFrame:
     """Each visit's first row, and when it was first known to need and to have a certificate.
 
     ``known`` holds earlier milestones of the same visits. As minima they merge in any order, and they tell whether
@@ -88,10 +88,10 @@ def certificate_worklist_changes(spark: SparkSession, input_dir: str, settings:
     cutoff = settings.run_date + timedelta(days=1)
     week_before = cutoff - timedelta(weeks=1)
     schema = StructType([*run.table("certificates").select(*VISIT).schema, *_MILESTONES])
-    visits = KeyedTable(run.store, "certificate_visits", schema, VISIT)
-    loads = Loads(run.store, "certificate_visits/loads", input_dir, "certificates")
+    visits = KeyedTable(run.store, "certificate_visits", schema, VISIT, by_day(text_date("diagnosed_at")))
+    loads = Loads(run.store, "certificate_visits_loads", input_dir, "certificates")
     for batch, load in loads.pending(visits.last_batch(), [week_before]):
-        visits.upsert(batch, visit_milestones(load, visits.read(before=batch, keys_of=load)))
+        visits.merge(batch, load, visit_milestones)
 
     was_open, is_open = was_open_before(week_before), was_open_before(cutoff)
     state = F.when(~was_open, "new").when(is_open, "still_open").otherwise("resolved")

@@ -53,15 +53,15 @@ def checkup_weekday_matrix(spark: SparkSession, input_dir: str, settings: Settin
     A Monday's period has two Mondays, which share a column.
     """
     run = Run(spark, input_dir, settings)
-    with run.reporting_unreadable(checkups="closed_at"):
-        return run.publish(WEEKDAY_MATRIX, period_matrix(run.table("checkups"), settings))
+    with run.reporting_unreadable(checkups="closed_at") as (checkups,):
+        return run.publish(WEEKDAY_MATRIX, period_matrix(checkups, settings))
 
 
 def checkup_plan_attainment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the period's completed check-ups against the weekly plan, per unit and overall."""
     run = Run(spark, input_dir, settings)
-    with run.reporting_unreadable(checkups="closed_at"):
-        return run.publish(PLAN_ATTAINMENT, plan_attainment(period_matrix(run.table("checkups"), settings)))
+    with run.reporting_unreadable(checkups="closed_at") as (checkups,):
+        return run.publish(PLAN_ATTAINMENT, plan_attainment(period_matrix(checkups, settings)))
 
 
 def checkup_attainment_backfill(

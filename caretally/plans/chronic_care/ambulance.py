@@ -56,9 +56,9 @@ def callers_with_cards(calls: DataFrame, cards: DataFrame, settings: Settings) -
 def ambulance_followup(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List working-age patients who called an ambulance for their chronic illness, with their care cards."""
     run = Run(spark, input_dir, settings)
-    tables = run.tables(*INPUTS)
-    with run.reporting_unreadable(ambulance_calls="called_at"):
-        return run.publish(AMBULANCE_FOLLOWUP, callers_with_cards(*tables, settings))
+    _, cards = run.tables(*INPUTS)
+    with run.reporting_unreadable(ambulance_calls="called_at") as (calls,):
+        return run.publish(AMBULANCE_FOLLOWUP, callers_with_cards(calls, cards, settings))
 
 
 def ambulance_call_episodes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -48,9 +48,9 @@ def patients_by_recency(register: DataFrame, visits: DataFrame, settings: Settin
 def visit_recency(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each unit its palliative patients, longest unseen first, marked when a visit is due or overdue."""
     run = Run(spark, input_dir, settings)
-    tables = run.tables(*INPUTS)
-    with run.reporting_unreadable(visits="visit_date"):
-        return run.publish(VISIT_RECENCY, patients_by_recency(*tables, settings))
+    register, _ = run.tables(*INPUTS)
+    with run.reporting_unreadable(visits="visit_date") as (visits,):
+        return run.publish(VISIT_RECENCY, patients_by_recency(register, visits, settings))
 
 
 def coverage_by_organisation(register: DataFrame, visits: DataFrame, run_date: date) -> DataFrame:

@@ -53,17 +53,17 @@ def compliance_by_unit(by_facility: DataFrame) -> DataFrame:
 def booking_compliance_by_facility(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per facility what share of prescriptions had a booking, to find where the procedure is skipped."""
     run = Run(spark, input_dir, settings)
-    tables = run.tables(*INPUTS)
-    with run.reporting_unreadable(prescriptions="issued_on"):
-        return run.publish(BY_FACILITY, facility_summary(measured(*tables, settings)))
+    _, bookings = run.tables(*INPUTS)
+    with run.reporting_unreadable(prescriptions="issued_on") as (prescriptions,):
+        return run.publish(BY_FACILITY, facility_summary(measured(prescriptions, bookings, settings)))
 
 
 def booking_compliance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the share of prescriptions backed by a same-day booking, per unit and overall."""
     run = Run(spark, input_dir, settings)
-    tables = run.tables(*INPUTS)
-    with run.reporting_unreadable(prescriptions="issued_on"):
-        by_facility = compliance_by_facility(measured(*tables, settings))
+    _, bookings = run.tables(*INPUTS)
+    with run.reporting_unreadable(prescriptions="issued_on") as (prescriptions,):
+        by_facility = compliance_by_facility(measured(prescriptions, bookings, settings))
         return run.publish(BOOKING_COMPLIANCE, compliance_by_unit(by_facility))
 
 

@@ -57,8 +57,8 @@ def prescribed_to_no_shows(prescriptions: DataFrame, days: DataFrame, run_date:
 def unbooked_prescriptions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each unit today's prescriptions whose patient has no valid booking, while one can still be entered."""
     run = Run(spark, input_dir, settings)
-    prescriptions, bookings = run.tables(*INPUTS)
-    with run.reporting_unreadable(prescriptions="issued_on"):
+    _, bookings = run.tables(*INPUTS)
+    with run.reporting_unreadable(prescriptions="issued_on") as (prescriptions,):
         days = booking_days(bookings, settings.run_date)
         return run.publish(UNBOOKED, unbooked(prescriptions, days, settings.run_date))
 

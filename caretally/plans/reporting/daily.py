@@ -24,7 +24,7 @@ from caretally.run import Run
 from caretally.runtime import alongside, concurrently
 from caretally.settings import DEFAULTS, Settings
 from caretally.sinks.outputs import Output, Table
-from caretally.sources.tables import ROW_TABLES, unreadable_dates
+from caretally.sources.tables import ROW_TABLES
 
 # The day's results, each with the reports that it cannot be made without.
 DAILY_OUTPUTS = {
@@ -57,7 +57,9 @@ DATES_IN_USE = {
 }
 
 
-def publish_prescription_results(run: Run, prescriptions: DataFrame, days: DataFrame) -> DataFrame:
+def publish_prescription_results(
+    run: Run, prescriptions: DataFrame, days: DataFrame, period_only: bool = False
+) -> DataFrame:
     """Deliver both worklists and both tables of indicator 22 from stored paired days, and return the indicator."""
     run_date = run.settings.run_date
     lists = {
@@ -65,7 +67,8 @@ def publish_prescription_results(run: Run, prescriptions: DataFrame, days: DataF
         exceptions.NO_SHOW_PRESCRIPTIONS: lambda: exceptions.prescribed_to_no_shows(prescriptions, days, run_date),
     }
     with alongside(run.spark, *_deliveries(run, lists)):
-        by_facility = compliance.facility_summary(measured_days(days, run_date))
+        counted = days.where(F.col("issued_on") >= run.settings.period_start) if period_only else days
+        by_facility = compliance.facility_summary(measured_days(counted, run_date))
         stored = run.publish(compliance.BY_FACILITY, by_facility)
         return run.publish(compliance.BOOKING_COMPLIANCE, compliance.compliance_by_unit(stored))
 
@@ -78,7 +81,7 @@ def publish_plan_results(run: Run, completed: DataFrame) -> DataFrame:
 
 
 def daily_report_run(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, redo: bool = False
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, redo: bool = False, period_only: bool = False
 ) -> DataFrame:
     """Produce the day's fifteen results for one organisation and return how many rows each has.
 
@@ -89,34 +92,45 @@ def daily_report_run(
 
     After the input was corrected, pass ``redo`` to make everything anew. A redo that was stopped needs ``redo``
     again, as resuming would keep the old results that it had not reached.
+
+    Indicator 22 counts all days on record. With ``period_only`` it counts those of the reporting period, as the other
+    indicators do, and the results go to ``daily_period``.
     """
-    run = Run(spark, input_dir, settings, f"daily/{settings.run_date}/{settings.org_id}", resume=not redo)
-    return deliver_day(run).drop("absent_reports")
+    folder = f"{'daily_period' if period_only else 'daily'}/{settings.run_date}/{settings.org_id}"
+    run = Run(spark, input_dir, settings, folder, resume=not redo)
+    return deliver_day(run, period_only=period_only).drop("absent_reports")
 
 
-def deliver_day(run: Run, absent: Set[str] = frozenset()) -> DataFrame:
+def deliver_day(run: Run, absent: Set[str] = frozenset(), period_only: bool = False) -> DataFrame:
     """Deliver the day's results, other than those that need an ``absent`` report, and return the manifest."""
     settings = run.settings
     skipped = {output for output, needed in DAILY_OUTPUTS.items() if needed & absent}
     run.tables(*ROW_TABLES)
-    slots, schedule, calls, cards = run.tables("doctor_slots", "doctor_schedule", "ambulance_calls", "care_cards")
-    certificates, register, visits = run.tables("certificates", "palliative_register", "visits")
+    watches = run.date_watches(**DATES_IN_USE)
+    watched = {table: watch.rows for table, watch in watches.items()}
+    slots, schedule, cards = run.tables("doctor_slots", "doctor_schedule", "care_cards")
+    certificates, register = run.tables("certificates", "palliative_register")
     results = {
         TELECONSULT_DOCTORS: lambda: booked_doctors(slots, schedule, settings),
-        AMBULANCE_FOLLOWUP: lambda: callers_with_cards(calls, cards, settings),
-        MISSING_CERTIFICATES: lambda: missing_in_organisation(certificates, settings),
+        AMBULANCE_FOLLOWUP: lambda: callers_with_cards(watched["ambulance_calls"], cards, settings),
+        MISSING_CERTIFICATES: lambda: missing_in_organisation(watched["certificates"], settings),
         CERTIFICATE_COMPLETENESS: lambda: completeness_by_unit(certificates, settings),
-        VISIT_RECENCY: lambda: patients_by_recency(register, visits, settings),
+        VISIT_RECENCY: lambda: patients_by_recency(register, watched["visits"], settings),
     }
     concurrently(
         run.spark,
-        lambda: _deliver_prescriptions(run, skipped),
-        lambda: _deliver_checkups(run, skipped),
+        lambda: _deliver_prescriptions(run, watched["prescriptions"], skipped, period_only),
+        lambda: _deliver_checkups(run, watched["checkups"], watched["teleclosures"], skipped),
         *_deliveries(run, results, skipped),
-        lambda: _report_unreadable(run),
     )
-    run.publish(KPI_DASHBOARD, dashboard_from(run.store, without=skipped))
-    return MANIFEST.write(run.store, settings, _manifest(run, absent))
+
+    def report_unreadable() -> None:
+        run.stage("quarantine/unreadable_dates", stack(watch.unreadable() for watch in watches.values()))
+
+    with alongside(run.spark, report_unreadable):
+        run.publish(KPI_DASHBOARD, dashboard_from(run.store, without=skipped))
+        manifest = _manifest(run, absent)
+    return MANIFEST.write(run.store, settings, manifest)
 
 
 def _deliveries(
@@ -131,16 +145,16 @@ def _deliveries(
     return [partial(deliver, output) for output in wanted if not run.keeps(output.location(run.settings))]
 
 
-def _deliver_prescriptions(run: Run, skipped: Set[Output]) -> None:
+def _deliver_prescriptions(run: Run, watched: DataFrame, skipped: Set[Output], period_only: bool) -> None:
     prescriptions, bookings = run.tables("prescriptions", "bookings")
-    days = run.stage("staged/paired_days", slim_paired_days(prescriptions, bookings, run.settings.run_date))
+    days = run.stage("staged/paired_days", slim_paired_days(watched, bookings, run.settings.run_date))
     with alongside(run.spark, *_deliveries(run, {VALID_BOOKINGS: lambda: valid_days(booking_side(days))}, skipped)):
         if compliance.BOOKING_COMPLIANCE not in skipped:
-            publish_prescription_results(run, prescriptions, days)
+            publish_prescription_results(run, prescriptions, days, period_only)
 
 
-def _deliver_checkups(run: Run, skipped: Set[Output]) -> None:
-    in_period, remote = closures.period_sides(*run.tables("checkups", "teleclosures"), run.settings)
+def _deliver_checkups(run: Run, checkups: DataFrame, teleclosures: DataFrame, skipped: Set[Output]) -> None:
+    in_period, remote = closures.period_sides(checkups, teleclosures, run.settings)
     completed = run.stage("staged/period_checkups", in_period)
     results = {
         closures.NOT_TELECLOSED: lambda: closures.not_teleclosed(completed, remote),
@@ -151,11 +165,6 @@ def _deliver_checkups(run: Run, skipped: Set[Output]) -> None:
             publish_plan_results(run, completed)
 
 
-def _report_unreadable(run: Run) -> None:
-    found = (unreadable_dates(run.table(table), table, column) for table, column in DATES_IN_USE.items())
-    run.stage("quarantine/unreadable_dates", stack(found))
-
-
 def _manifest(run: Run, absent: Set[str]) -> DataFrame:
     lacking = {output: ", ".join(sorted(needed & absent)) or None for output, needed in DAILY_OUTPUTS.items()}
     stored = {output.name: run.store.read(output.location(run.settings)) for output in lacking if not lacking[output]}

@@ -9,7 +9,8 @@ from caretally.plans.reporting.daily import deliver_day, publish_plan_results, p
 from caretally.run import Run
 from caretally.runtime import materialize
 from caretally.settings import DEFAULTS, Settings
-from caretally.sources.tables import ROW_TABLES, unreadable_dates
+from caretally.sources.date_watch import DateWatch
+from caretally.sources.tables import ROW_TABLES
 
 
 def booking_compliance_from_workbooks(
@@ -30,8 +31,10 @@ def checkup_attainment_from_workbooks(spark: SparkSession, input_dir: str, setti
     """Measure indicator 7, and write its weekday matrix, from each feed's newest sound workbook of the day."""
     run = Run(spark, input_dir, settings)
     (checkups,) = stage_reports(run, "checkup_attainment", ("checkups",)).tables
-    with run.quarantining(checkups_closed_at=unreadable_dates(checkups, "checkups", "closed_at")):
-        return publish_plan_results(run, completed_checkups(checkups))
+    watch = DateWatch(checkups, "checkups", "closed_at")
+    attained = publish_plan_results(run, completed_checkups(watch.rows))
+    run.quarantine("checkups_closed_at", watch.unreadable())
+    return attained
 
 
 def daily_report_from_files(

@@ -35,7 +35,7 @@ def period_kpi_report(spark: SparkSession, input_dir: str, settings: Settings =
     55 all visits on record.
     """
     run = Run(spark, input_dir, settings, f"period_report/{settings.run_date}/{settings.org_id}")
-    checkups, prescriptions, bookings, certificates = run.tables(*DASHBOARD_INPUTS)
+    checkups, _, bookings, certificates = run.tables(*DASHBOARD_INPUTS)
     period = settings.period_start, settings.run_date - timedelta(days=1)
 
     def store(name: str, rows: DataFrame, covered: tuple[date | None, date | None]) -> DataFrame:
@@ -49,7 +49,10 @@ def period_kpi_report(spark: SparkSession, input_dir: str, settings: Settings =
         complete = completeness_by_unit(certificates, settings)
         store(DASHBOARD_INDICATORS["kpi_55"].name, complete, _visit_dates(certificates, settings))
 
-    with run.reporting_unreadable(prescriptions="issued_on"), alongside(spark, store_attainment, store_completeness):
+    with (
+        alongside(spark, store_attainment, store_completeness),
+        run.reporting_unreadable(prescriptions="issued_on") as (prescriptions,),
+    ):
         by_facility = compliance.compliance_by_facility(_period_days(prescriptions, bookings, settings))
         by_facility = store(compliance.BY_FACILITY.name, by_facility, period)
         by_unit = store(DASHBOARD_INDICATORS["kpi_22"].name, compliance.compliance_by_unit(by_facility), period)

@@ -80,9 +80,8 @@ def teleclosed_share(completed: DataFrame, remote: DataFrame) -> DataFrame:
 def checkups_without_teleclosure(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each unit the completed check-ups that no teleconsultation closed, by facility and doctor."""
     run = Run(spark, input_dir, settings)
-    sides = period_sides(*run.tables(*INPUTS), settings)
-    with run.reporting_unreadable(checkups="closed_at", teleclosures="closed_at"):
-        return run.publish(NOT_TELECLOSED, not_teleclosed(*sides))
+    with run.reporting_unreadable(checkups="closed_at", teleclosures="closed_at") as tables:
+        return run.publish(NOT_TELECLOSED, not_teleclosed(*period_sides(*tables, settings)))
 
 
 def teleclosure_share(
@@ -94,10 +93,10 @@ def teleclosure_share(
     denominator. With ``count_once`` it counts once however many fit.
     """
     run = Run(spark, input_dir, settings)
-    completed, remote = period_sides(*run.tables(*INPUTS), settings)
-    if count_once:
-        remote = remote.select(*NAME_AND_DAY).distinct()
-    with run.reporting_unreadable(checkups="closed_at", teleclosures="closed_at"):
+    with run.reporting_unreadable(checkups="closed_at", teleclosures="closed_at") as tables:
+        completed, remote = period_sides(*tables, settings)
+        if count_once:
+            remote = remote.select(*NAME_AND_DAY).distinct()
         return run.publish(TELECLOSURE_SHARE, teleclosed_share(completed, remote))
 
 

@@ -1,7 +1,7 @@
 """What a job that stores results works with: its inputs, its settings and its output folder."""
 
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from caretally.runtime import alongside, concurrently, scratch_folder
 from caretally.settings import Settings
 from caretally.sinks.outputs import Output
 from caretally.sinks.store import Store
-from caretally.sources.tables import read_stream, read_tables, unreadable_dates
+from caretally.sources.date_watch import DateWatch
+from caretally.sources.tables import read_stream, read_tables
 
 
 class Run:
@@ -70,11 +71,17 @@ class Run:
         """Write quarantine tables while the ``with`` block does the main work."""
         return alongside(self.spark, *(partial(self.quarantine, name, rows) for name, rows in tables.items()))
 
-    def reporting_unreadable(self, **columns: str) -> AbstractContextManager:
-        """Quarantine the unreadable values of a text date column per table, as in ``checkups="closed_at"``."""
-        tables = dict(zip(columns, self.tables(*columns)))
+    def date_watches(self, **columns: str) -> dict[str, DateWatch]:
+        """A watch on a text date column per table, as in ``checkups="closed_at"``."""
+        return {table: DateWatch(rows, table, columns[table]) for table, rows in zip(columns, self.tables(*columns))}
 
-        def report(table: str, column: str) -> None:
-            self.quarantine(f"{table}_{column}", unreadable_dates(tables[table], table, column))
+    @contextmanager
+    def reporting_unreadable(self, **columns: str) -> Iterator[list[DataFrame]]:
+        """Give such tables for the main pass of the ``with`` block, and quarantine their unreadable dates after it."""
+        watches = self.date_watches(**columns)
 
-        return alongside(self.spark, *(partial(report, table, column) for table, column in columns.items()))
+        def report(table: str) -> None:
+            self.quarantine(f"{table}_{columns[table]}", watches[table].unreadable())
+
+        yield [watch.rows for watch in watches.values()]
+        concurrently(self.spark, *(partial(report, table) for table in watches))

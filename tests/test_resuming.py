@@ -30,7 +30,8 @@ def test_a_stopped_daily_run_redoes_only_what_is_unfinished(spark, awkward_dir,
     before = data_files(folder)
 
     assert_matches_sql(daily_report_run(spark, awkward_dir, settings), awkward_dir, sql_of(daily_report_run))
-    assert {file.parts[0] for file in data_files(folder) - before} == {"visit_recency", "kpi_dashboard", "manifest"}
+    unfinished = {"visit_recency", "quarantine", "kpi_dashboard", "manifest"}
+    assert {file.parts[0] for file in data_files(folder) - before} == unfinished
 
     store = Store(spark, str(folder))
     numbered = ("checkups_without_teleclosure", "missing_certificates", "visit_recency")
@@ -64,7 +65,7 @@ def test_merging_load_by_load_equals_merging_at_once(spark, tmp_path, settings,
     rows, cutoff = awkward_rows(seed=1)[table], datetime(2024, 1, 20)
     input_dir = str(tmp_path / "input")
     land(input_dir, table, [row for row in rows if row["loaded_at"] < cutoff])
-    with stopped_before("changes/batch", skip=1):
+    with stopped_before("_intent", skip=1):
         job(spark, input_dir, settings, cutoffs=[date(2024, 1, 1), date(2024, 1, 14)])
     assert_matches_sql(job(spark, input_dir, settings, cutoffs=[date(2024, 1, 17)]), input_dir, sql_of(job))
 
@@ -86,7 +87,7 @@ def test_an_older_version_does_not_revive_an_annulled_card(spark, tmp_path, sett
     assert_rows(spark.read.parquet(store.folder.path("quarantine/checkups_without_card")).select("seq"), [(3,)])
 
 
-@pytest.mark.parametrize(("marker", "skip"), [("_applied_batch", 0), ("journal", 0), ("_applied_batch", 1)])
+@pytest.mark.parametrize(("marker", "skip"), [("_applied", 0), ("_intent", 0), ("_intent", 1), ("_applied", 1)])
 def test_a_refresh_stopped_at_any_point_adds_the_increment_once(spark, tmp_path, settings, marker, skip):
     rows = [checkup("10.01.2024", loaded_at=datetime(2024, 1, 10)), checkup("10.01.2024")]
     input_dir = write_tables(tmp_path / "input", checkups=rows)

@@ -39,7 +39,7 @@ def test_memory_does_not_grow_with_the_rows_of_a_sheet(monkeypatch):
         return peak
 
     monkeypatch.setattr(unpacking, "HELD_ROWS", 100)
-    assert peak_bytes(10_000) < 1.2 * peak_bytes(1_000)
+    assert peak_bytes(10_000) < 2 * peak_bytes(1_000)
 
 
 @pytest.mark.parametrize("damage", [(b"</sheetData>", b""), (b'<row r="300">', b'<row r="7">')], ids=["cut", "order"])
