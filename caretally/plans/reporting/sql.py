@@ -109,3 +109,23 @@ SELECT 'visit_recency' AS worklist,
     'Отделение,Номер МКАБ,Фамилия,Имя,Отчество,Год рождения,Возраст,Дата последнего ТАПа,Отметка' AS headers,
     * EXCLUDE (seq)
 FROM ({palliative.VISIT_RECENCY})"""
+
+PUBLISH_ORGANISATION_PACK = f"""
+SELECT * EXCLUDE (kpi_7, kpi_22, kpi_55), kpi_7, kpi_22, kpi_55 FROM (
+    SELECT 'no_shows' AS report, row_number() OVER (ORDER BY booking_seq) AS position,
+        'Подразделение_x,Кабинет,ФИО пациента,Время приема по записи,Серия и номер,ФИО врача,Код категории,Адрес,'
+        || 'Препарат,Количество,Подразделение_y' AS headers, unit, * EXCLUDE (booking_seq, unit)
+    FROM ({prescriptions.NO_SHOW_PRESCRIPTIONS})
+    UNION ALL BY NAME
+    SELECT 'checkups' AS report, row_number() OVER (ORDER BY unit) AS position,
+        'Подразделение,Понедельник,Вторник,Среда,Четверг,Пятница,Суббота,Воскресенье,Итого,План' AS headers, *
+    FROM ({checkups.CHECKUP_WEEKDAY_MATRIX})
+    UNION ALL BY NAME
+    SELECT 'facilities' AS report, row_number() OVER (ORDER BY facility) AS position,
+        'Отделение,Всего рецептов,Из них по регламенту,% по регламенту' AS headers,
+        facility, denominator, numerator, kpi_22
+    FROM ({PERIOD_KPI_REPORT}) WHERE level = 'facility'
+    UNION ALL BY NAME
+    SELECT 'dashboard' AS report, row_number() OVER (ORDER BY level = 'total', unit) AS position,
+        'Подразделение,% по показателю 7,% по показателю 22,% по показателю 55' AS headers, unit, kpi_7, kpi_22, kpi_55
+    FROM ({PERIOD_KPI_REPORT}) WHERE level <> 'facility')"""

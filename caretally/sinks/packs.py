@@ -1,4 +1,4 @@
-"""Unit packs: one folder per unit that holds all its worklists as CSV, under the headers that staff know."""
+"""Packs: a folder, for each unit or for management, with lists as CSV under the headers that staff know."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -18,7 +18,7 @@ _FOLDERS = ("unit", "worklist")
 
 
 class PackedList(NamedTuple):
-    """A list's rows, which have a ``unit``; their order; and the header of each delivered column, in file order."""
+    """A list's rows, their order, and the header of each delivered column, in file order."""
 
     name: str
     rows: DataFrame
@@ -26,16 +26,38 @@ class PackedList(NamedTuple):
     headers: Mapping[str, str]
 
 
+def check_headers(name: str, headers: Mapping[str, str], reserved: Sequence[str] = ()) -> None:
+    """Refuse headers that a reader could not tell apart, before anything is written."""
+    titles = [header.lower() for header in (*headers.values(), *reserved)]
+    if len(set(titles)) < len(titles):
+        raise ValueError(f"The headers of {name}, and any folders above them, must all differ: {', '.join(titles)}.")
+
+
+def deliver_report(store: Store, name: str, report: PackedList) -> DataFrame:
+    """Replace the sorted files of one list, and return its rows as read back by their headers.
+
+    Each has the name of its ``report``, its ``position`` through the files in name order, and their ``headers``.
+    """
+    needed = dict.fromkeys([*report.headers, *report.order_by])
+    ordered = in_file_order(store, materialize(report.rows.select(*needed)), [], report.order_by)
+    titled = ordered.select(*report.headers).toDF(*report.headers.values())
+    store.write_files(name, titled, [], "csv")
+    store.finish(name, titled.schema, "csv")
+
+    stored = store.read_csv_folders(name, "", titled.schema).select("*", "_metadata")
+    placed = with_position(stored.toDF(*report.headers, "_metadata"), "csv", store.folder.count_files(name))
+    headers = F.lit(",".join(report.headers.values())).alias("headers")
+    return placed.select(F.lit(report.name).alias("report"), "position", headers, *report.headers)
+
+
 def deliver_packs(store: Store, name: str, lists: Sequence[PackedList]) -> DataFrame:
-    """Replace the packs in folder ``name``, and return all rows as read back from the files.
+    """Replace the units' packs in folder ``name``, and return all rows as read back from the files.
 
     Each has its ``unit``, ``worklist``, ``position`` and the ``headers`` of its file, and is null in the columns
     of the other lists.
     """
     for packed in lists:
-        titles = [header.lower() for header in (*packed.headers.values(), *_FOLDERS)]
-        if len(set(titles)) < len(titles):
-            raise ValueError(f"The headers of {packed.name} must differ from one another and from {_FOLDERS}.")
+        check_headers(packed.name, packed.headers, reserved=_FOLDERS)
     computed = concurrently(store.spark, *(partial(materialize, packed.rows) for packed in lists))
     # Writes into one folder share its staging area, so they take turns. The first clears what an earlier run left.
     for index, (packed, rows) in enumerate(zip(lists, computed)):
