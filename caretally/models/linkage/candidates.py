@@ -30,6 +30,8 @@ BLOCKING_KEYS = (
     ("surname", "birth_year", "org_id"),
     ("surname", "birth_year", "birthday"),
     ("surname", "enrolled_on", "org_id"),
+    ("birth_year", "birthday", "org_id"),
+    ("birth_year", "enrolled_on", "org_id"),
 )
 
 # The bit of the further key that throws unrelated profiles together, to see how often strangers agree.

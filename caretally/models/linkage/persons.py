@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caretally.models.linkage.candidates import (
     CHANCE_BIT,
+    CROWD_SIZE,
     candidate_pairs,
     compared,
     compared_with_itself,
@@ -39,13 +40,20 @@ def best_links(judged: DataFrame, min_probability: float) -> DataFrame:
 
 
 def learned_patient_linkage(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, min_probability: float = 0.9
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    min_probability: float = 0.9,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """Give every record of the nine patient tables a ``person_id`` that it shares with that person's other records.
 
     ``match_probability`` is that of the link which ties a record to its person, null for those that define the
     person. A record that says too little to identify anybody, such as a walk-in, gets an id of its own. The
     learned weights are stored beside the result.
+
+    Where more than ``crowd_size`` profiles share all that two of them agree on, each is compared only with the best of
+    them. Raising it compares more pairs, at a cost that grows with its square.
     """
     run = Run(spark, input_dir, settings)
     records = person_records(dict(zip(PERSON_TABLES, run.tables(*PERSON_TABLES))), settings.run_date)
@@ -58,7 +66,7 @@ def learned_patient_linkage(
     probability = weights.probability(persons, profile_count)
     first_pairs = pairs.where(F.col("keys") != CHANCE_BIT)
     settled = first_pairs.where(probability >= min_probability).select("profile").distinct()
-    later_pairs = compared(further_pairs(profiles, settled), profiles)
+    later_pairs = compared(further_pairs(profiles, settled, crowd_size), profiles)
     candidates = stack([first_pairs, later_pairs, compared_with_itself(profiles)])
     judged = candidates.withColumn("match_probability", probability)
     links = follow_to_roots(materialize(best_links(judged, min_probability)), "profile", "anchor")

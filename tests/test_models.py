@@ -208,7 +208,7 @@ def test_linkage_is_precise_and_complete_on_each_table_without_record_numbers(sp
     booked = {row.person_id: row.seq for row in linked if row.source == "bookings"}
     for source in ("prescriptions", "teleclosures", "palliative_register", "certificates", "ambulance_calls"):
         ties = [booked[row.person_id] == row.seq for row in linked if row.source == source and row.person_id in booked]
-        assert sum(ties) >= 0.98 * len(ties) and sum(ties) >= 0.85 * 800, (source, sum(ties), len(ties))
+        assert sum(ties) >= 0.98 * len(ties) and sum(ties) >= 0.9 * 800, (source, sum(ties), len(ties))
 
 
 def test_the_sixth_week_back_changes_the_forecast_and_a_stray_old_date_hardly_does(spark, tmp_path):
