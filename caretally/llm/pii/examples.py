@@ -83,18 +83,27 @@ _CASES: tuple[tuple[Maker, bool, tuple[str, ...]], ...] = (
     (_words(_NOUNS, _NOUNS), False, ("{}", "see the {}", "my {} notes")),
     (_words(_NOUNS, _NOUNS, _NOUNS), False, ("{}", "in the {}")),
     (_capitalised, False, ("{}", "{}", "I read {}", "their song {}")),
-    (_capitalised, True, ("Dear {},", "my name is {}", "Dr. {}", "Mr {}")),
+    (_capitalised, True, ("Dear {},", "my name is {}", "Dr. {}", "Mr {}", "signed by {}", "kind regards,\n{}")),
+    # Of two cues the nearer counts, and a title belongs only to the name right after it.
+    (_PHONE, True, ("for your order call {}", "ticket 58, phone {}", "phone me in the evening on {}")),
+    (_PHONE, False, ("call about order {}", "text us your ticket {}")),
+    (_shaped("9########", "@########"), True, ("ticket and passport {}", "the passport that I hold is {}")),
+    (_date, False, ("birth record updated {}", "Born Free, released {}")),
+    (_capitalised, False, ("Dr. Li has long worked on {}", "signed up last week for {}", "dear all, come to the {}")),
 )
 
 
-def starter_examples(spark: SparkSession, per_case: int = 120, seed: int = 0) -> DataFrame:
-    """Short ``text`` rows with the ``spans`` (``start`` and ``end``) of the personal data in them, if any."""
+def starter_examples(spark: SparkSession, per_case: int = 100, seed: int = 0) -> DataFrame:
+    """Short ``text`` rows with the ``spans`` (``start`` and ``end``) of any personal data; some hold lists."""
     random, rows = Random(seed), []
     for make, is_personal, frames in _CASES * per_case:
         opening, closing = random.choice(frames).split("{}")
         before = " ".join([*random.choices(_FILLER, k=random.randrange(4)), opening])
         after = " ".join([closing, *random.choices(_FILLER, k=random.randrange(4))]) + random.choice(["", "."])
-        value = make(random)
-        spans = [{"start": len(before), "end": len(before + value)}] if is_personal else []
-        rows.append((before + value + after, spans))
+        text, spans = before, []
+        for place in range(random.choice([1, 1, 1, 2, 3])):
+            text += random.choice([", ", " or ", "; "]) if place else ""
+            start, text = len(text), text + make(random)
+            spans.append({"start": start, "end": len(text)})
+        rows.append((text + after, spans if is_personal else []))
     return literal_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")

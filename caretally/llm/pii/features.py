@@ -4,20 +4,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caretally.llm.pii.generators import GENERATORS, MODELLED_KINDS, digits_of
+from caretally.llm.spans import bind
 
 # Words that tie a value to a thing or an event, to a person, and to an organisation or a place.
 _IMPERSONAL = "order|invoice|serial|part|version|build|isbn|ticket|tracking|total|released|published|updated|due|mac"
 _PERSONAL = r"(?:i|me|my|he|his|she|her|their|your)\b"
 _INSTITUTION = r"(?i)\b(?:inc|ltd|gmbh|corp|company|university|museum|office|store|city|river|park|street|bank|group)\b"
 _UNIT_AFTER = r"(?i)^ ?(?:units|items|bytes|ms|km|kg|usd|eur|dollars|views|utc|am|pm)\b"
-# Within its sentence, a cue reaches over this many characters.
-_NEARBY = r"(?i)\b(?:{})\.?[^.!?\n]{{0,20}}\s*\z"
+# A cue reaches to the end of its sentence. The group is what lies between the last one and the span.
+_NEARBY = r"(?is)\A.*\b(?:{})(\.?[^.!?\n]*+(?:(?<=\bno|\bnr)\.)?\s*+)\z"
+_NO_CUE = 10_000
 
 
 def features(span: Column) -> Column:
     """The features of one of the ``candidates``, as an array of numbers."""
     value, before, digits = span.value, span.before, digits_of(span.value)
-    own_cues = (F.when(span.kind == each.kind, before.rlike(_NEARBY.format(each.cue))) for each in GENERATORS)
+    own_cues = (F.when(span.kind == each.kind, _distance(before, each.cue)) for each in GENERATORS if not each.check)
     kinds = [span.kind == kind for kind in MODELLED_KINDS]
     formats = [
         F.length(value),
@@ -28,14 +30,20 @@ def features(span: Column) -> Column:
         F.when(span.kind == "iban", _passes_mod_97(value)).otherwise(False),
         value.rlike(_INSTITUTION),
     ]
-    context = [
-        F.coalesce(*own_cues),
-        before.rlike(_NEARBY.format(_IMPERSONAL)),
-        before.rlike(_NEARBY.format(_PERSONAL)),
-        before.rlike(_INSTITUTION),
-        span.after.rlike(_UNIT_AFTER),
-    ]
-    return F.array(*(feature.cast("double") for feature in kinds + formats + context))
+    context = [_distance(before, _PERSONAL) < _NO_CUE, before.rlike(_INSTITUTION), span.after.rlike(_UNIT_AFTER)]
+
+    def with_cues(distances: Column) -> Column:
+        own, impersonal = distances[0], distances[1]
+        cues = [own < impersonal, impersonal < own, own]
+        return F.array(*(feature.cast("double") for feature in kinds + formats + context + cues))
+
+    return bind(F.array(F.coalesce(*own_cues), _distance(before, _IMPERSONAL)), with_cues)
+
+
+def _distance(before: Column, cue: str) -> Column:
+    """The characters between a span and the nearest such cue in its sentence."""
+    pattern = _NEARBY.format(cue)
+    return F.when(before.rlike(pattern), F.length(F.regexp_extract(before, pattern, 1))).otherwise(_NO_CUE)
 
 
 def _passes_mod_97(iban: Column) -> Column:

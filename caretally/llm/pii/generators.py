@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretally.llm.spans import matches_of, split_at_matches
+from caretally.llm.spans import matches_of, split_at_matches, with_context
 
 
 class Generator(NamedTuple):
@@ -120,8 +120,8 @@ CHECKED_KINDS = tuple(generator.kind for generator in GENERATORS if generator.ch
 MODELLED_KINDS = tuple(generator.kind for generator in GENERATORS if not generator.check)
 
 
-def candidates(text: Column) -> Column:
-    """All proposed spans, as ``matches_of`` describes them, with their ``kind``. Failed checks are left out."""
+def candidates(text: Column, context_chars: int) -> Column:
+    """All proposed spans, as ``with_context`` describes them, with their ``kind``. Failed checks are left out."""
 
     def pieces(generator: Generator) -> Column:
         is_marked = F.greatest(F.lit(False), *map(text.contains, generator.marks))
@@ -135,4 +135,4 @@ def candidates(text: Column) -> Column:
         return F.coalesce(*checks, F.lit(True))
 
     by_kind = F.zip_with(F.lit([each.kind for each in GENERATORS]), F.array(*map(pieces, GENERATORS)), of_kind)
-    return F.filter(F.flatten(F.array_compact(by_kind)), passes)
+    return with_context(text, F.filter(F.flatten(F.array_compact(by_kind)), passes), context_chars)

@@ -13,7 +13,9 @@ from caretally.llm.pii.generators import MODELLED_KINDS, candidates
 from caretally.llm.tables import whole_text
 
 MAX_EXAMPLES = 50_000
+CONTEXT_CHARS = 40
 _LOWEST_THRESHOLD = 0.5
+_CERTAIN_MARGIN = 10.0
 
 
 class SpanModel(NamedTuple):
@@ -22,22 +24,31 @@ class SpanModel(NamedTuple):
     trees: BoostedTrees
     calibration: Calibration
     thresholds: dict[str, float]
+    context_chars: int
 
 
-def fit_span_model(examples: DataFrame, precision: float = 0.95, max_examples: int = MAX_EXAMPLES) -> SpanModel:
+def fit_span_model(
+    examples: DataFrame, precision: float = 0.95, max_examples: int = MAX_EXAMPLES, context_chars: int = CONTEXT_CHARS
+) -> SpanModel:
     """Learn from rows of ``text`` and ``spans``; a candidate is personal data if its middle lies in such a span.
 
     At most ``max_examples`` candidates are used, drawn by a hash. The trees see two thirds of the texts. The other
     third calibrates them and sets each kind's threshold as low as ``precision`` allows, but no lower than even odds.
+    The model sees ``context_chars`` on either side of a span, and for a value in a list, those before the list.
+
+    Without candidates of both classes there is nothing to tell apart: the model then adds every span if all were
+    personal, and otherwise, as for an empty table, none.
     """
-    proposed = examples.withColumn("draw", F.xxhash64("text")).withColumn("it", F.explode(candidates(whole_text())))
+    found = F.explode(candidates(whole_text(), context_chars))
+    proposed = examples.select("spans", F.xxhash64("text").alias("draw"), found.alias("it"))
     middle = (F.col("it.start") + F.col("it.end")) / 2
     is_personal = F.exists("spans", lambda span: (span["start"] < middle) & (middle < span["end"]))
     drawn = proposed.where(F.col("it.kind").isin(*MODELLED_KINDS)).orderBy("draw", "it").limit(max_examples)
     is_held_out = F.col("draw") % 3 == 0
     rows = drawn.select("it.kind", features(F.col("it")), is_personal.eqNullSafe(True), is_held_out).collect()
-    if not rows:
-        raise ValueError("The examples hold no span that a generator proposes.")
+    if len(classes := {label for _, _, label, _ in rows}) < 2:
+        trees = BoostedTrees((_CERTAIN_MARGIN if True in classes else -_CERTAIN_MARGIN,))
+        return SpanModel(trees, Calibration(0.0, 1.0), dict.fromkeys(MODELLED_KINDS, _LOWEST_THRESHOLD), context_chars)
     kinds, inputs, labels, held_out = map(np.array, zip(*rows, strict=True))
 
     trees = BoostedTrees.fit(inputs[~held_out], labels[~held_out])
@@ -45,7 +56,7 @@ def fit_span_model(examples: DataFrame, precision: float = 0.95, max_examples: i
     calibration = Calibration(bias=0.0, scale=1.0).refitted(margins, labels)
     chances = calibration.probability(margins)
     thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in MODELLED_KINDS}
-    return SpanModel(trees, calibration, thresholds)
+    return SpanModel(trees, calibration, thresholds, context_chars)
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:

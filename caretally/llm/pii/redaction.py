@@ -20,7 +20,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A null text counts as empty. Texts of any length are scanned whole. Every row gives one row, also if its id is
     null or repeated; an empty table gives none. Other columns are ignored.
     """
-    rows = evaluated_once(texts_of(docs), "proposed", candidates(F.col("text")))
+    rows = evaluated_once(texts_of(docs), "proposed", candidates(F.col("text"), model.context_chars))
     rows = rows.withColumn("inputs", F.transform("proposed", lambda span: F.when(~_is_checked(span), features(span))))
     margins = F.expr(f"transform(inputs, feature -> IF(feature IS NULL, NULL, {model.trees.sql('feature')}))")
     rows = evaluated_once(rows, "spans", _without_covered(_selected(F.col("proposed"), margins, model)))

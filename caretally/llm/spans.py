@@ -10,8 +10,9 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT_CHARS = 40
 _MARK, _STAND_IN = "\x01", "\x02"
+# What stands between two values of a list.
+_LIST_GAP = r"(?i)\A(?:\s*+[,;/&|])?\s*+(?:(?:and|or|[-*•])\s++)?\z"
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
@@ -37,22 +38,38 @@ def split_at_matches(text: Column, pattern: str) -> Column:
 
 
 def matches_of(pieces: Column) -> Column:
-    """For each match among such pieces, its ``start``, ``end`` and ``value`` and the text ``before`` and ``after``."""
+    """For each match among such pieces, its ``start``, ``end`` and ``value``, and the ``list_start``.
 
-    def described(ends: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda place: place % 2 == 1)
-        return F.transform(
-            places,
-            lambda place: F.struct(
-                ends[place - 1].alias("start"),
-                ends[place].alias("end"),
-                pieces[place].alias("value"),
-                F.right(pieces[place - 1], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(pieces[place + 1], F.lit(CONTEXT_CHARS)).alias("after"),
-            ),
-        )
+    Matches that only commas, "or" and the like part form a list, which starts where the first of them does.
+    """
 
-    return bind(running(F.transform(pieces, lambda piece: F.length(piece)), add), described)
+    def with_ends(ends: Column, places: Column) -> Column:
+        def unless_listed(place: Column) -> Column:
+            return F.when((place > 1) & pieces[place - 1].rlike(_LIST_GAP), 0).otherwise(ends[place - 1])
+
+        def described(place: Column, list_start: Column) -> Column:
+            bounds = ends[place - 1].alias("start"), ends[place].alias("end")
+            return F.struct(*bounds, pieces[place].alias("value"), list_start.alias("list_start"))
+
+        return F.zip_with(places, running(F.transform(places, unless_listed), F.greatest), described)
+
+    odd_places = F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2))
+    lengths = F.transform(pieces, lambda piece: F.length(piece))
+    return bind(running(lengths, add), lambda ends: with_ends(ends, odd_places))
+
+
+def with_context(text: Column, matches: Column, chars: int) -> Column:
+    """Add to each match so many characters of the text ``before`` its list and ``after`` itself."""
+
+    def surrounded(wide: Column, match: Column) -> Column:
+        before = _between(wide, F.greatest(match["list_start"] - chars, F.lit(0)), match["list_start"])
+        return match.withField("before", before).withField("after", _between(wide, match["end"], match["end"] + chars))
+
+    def of_all(found: Column) -> Column:
+        wide = F.when(F.size(found) > 0, _widened(text))
+        return bind(wide, lambda once: F.transform(found, lambda match: surrounded(once, match)))
+
+    return bind(matches, of_all)
 
 
 def earlier_reach(spans: Column) -> Column:
@@ -64,19 +81,24 @@ def redact(text: Column, spans: Column) -> Column:
     """The text with its spans, sorted by start, replaced by their ``kind`` in brackets. Overlapping spans merge."""
 
     def rebuilt(wide: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
-
         def up_to(span: Column, at: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= reach[at], F.concat(between(reach[at], span["start"]), label))
+            return F.when(span["start"] >= reach[at], F.concat(_between(wide, reach[at], span["start"]), label))
 
-        return F.concat_ws("", F.transform(spans, up_to), between(F.element_at(reach, -1), F.length(text)))
+        return F.concat_ws("", F.transform(spans, up_to), _between(wide, F.element_at(reach, -1), F.length(text)))
 
-    # In UTF-32 a code point's place is known without walking to it.
-    replaced = bind(F.encode(text, "UTF-32"), lambda wide: bind(earlier_reach(spans), lambda ends: rebuilt(wide, ends)))
+    replaced = bind(_widened(text), lambda wide: bind(earlier_reach(spans), lambda ends: rebuilt(wide, ends)))
     return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
 
+def _widened(text: Column) -> Column:
+    """In UTF-32 a code point's place is known without walking to it."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+
+
 def _bit_length(number: Column) -> Column:
     return F.length(F.bin(number))

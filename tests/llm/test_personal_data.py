@@ -72,6 +72,78 @@ def test_held_out_examples_are_redacted_precisely(spark, model):
     assert outcomes.count((True, False)) <= 0.05 * right and outcomes.count((False, True)) <= 0.05 * right
 
 
+def redacted(table, model, texts):
+    return [row.redacted for row in find_personal_data(table(enumerate(texts)), model).orderBy("doc_id").collect()]
+
+
+def test_every_value_of_a_list_has_the_cue_before_the_list(table, model):
+    cases = {
+        "phone: 2025550147, 2025550148, 2025550149": "phone: [LOCAL_PHONE], [LOCAL_PHONE], [LOCAL_PHONE]",
+        "passport number K12345678 or K87654321": "passport number [NATIONAL_ID] or [NATIONAL_ID]",
+        "order 202-555-0147, 202-555-0148": "order 202-555-0147, 202-555-0148",
+        "order 202-555-0147, call 202-555-0148": "order 202-555-0147, call [LOCAL_PHONE]",
+        "😀 call 2025550147 or else 2025550148": "😀 call [LOCAL_PHONE] or else [LOCAL_PHONE]",
+        "phone: " + "2025550147; " * 3_000: "phone: " + "[LOCAL_PHONE]; " * 3_000,
+    }
+    assert redacted(table, model, cases) == list(cases.values())
+
+
+# Sentences that no generator of examples makes. Braces mark the personal data.
+HAND_WRITTEN = """
+Hi, you can reach our night nurse at {415-555-0132} or {415-555-0133} after six.
+Cell: {(312) 555-0188}
+If nobody answers, my mobile number is {6175550119}.
+Fax your forms to {212.555.0170} by Friday.
+Emergency contact {020 7946 0958}
+Her social security number is {912-34-5678}, please keep it safe.
+Passport no. {X1234567} expires next spring.
+National insurance: {QQ123456C}
+Taxpayer identification {987654321}
+Refunds go to account {GB82 WEST 1234 5698 7654 32}.
+Bitte überweisen auf {DE89370400440532013000}
+The suspicious login came from {2001:db8:85a3::8a2e:370:7334} last night.
+Contact: {robin [at] example [dot] org}
+Drop a line to {sam.vale at example dot com} any time.
+She was born in Leeds on {14 March 1962}.
+Birthdate {03/07/1988}
+Geboren am {2.11.1975} in Kiel
+We have lived at {48 Willow Creek Drive} since the flood.
+Please ship the parcel to {7 Elm Avenue} instead.
+Billing address: {1200 Harbor View Road}
+Yours sincerely, {Morgan Ashworth}
+Mrs. {Ottoline Brandt} will see you now.
+Name: {Jun Watanabe}
+The letter was signed by {Ada Quill} and {Ben Marsh}.
+Patient {Rosa Maria Delgado} was discharged.
+Invoice 415-555-0132 is overdue.
+Build 20240117 fixed the crash.
+The file is 987654321 bytes long.
+Version 2.11.1975 was never released.
+The treaty was published on 14 March 1962.
+The train leaves at 10:45:30 sharp.
+We crossed the Golden Gate at dawn.
+The museum at 48 Willow Creek Drive opens late.
+Serial number X1234567 is on the back.
+They study at Northern Plains University.
+""".strip().splitlines()
+
+
+def test_recall_and_precision_on_hand_written_sentences(table, model):
+    outputs = redacted(table, model, [re.sub("[{}]", "", line) for line in HAND_WRITTEN])
+    values = [(value, output) for line, output in zip(HAND_WRITTEN, outputs) for value in re.findall("{(.*?)}", line)]
+    leaked = [value for value, output in values if value in output]
+    spoilt = [output for line, output in zip(HAND_WRITTEN, outputs) if "{" not in line and output != line]
+    assert len(leaked) <= 0.1 * len(values) and len(spoilt) <= 1, (leaked, spoilt)
+
+
+@pytest.mark.parametrize("spans", [[], [None], [[(0, 99)]]], ids=["none", "all harmless", "all personal"])
+def test_no_examples_or_those_of_one_class_give_a_constant_model(spark, table, spans):
+    phone = "[LOCAL_PHONE]" if any(spans) else "202-555-0147"
+    schema = "text string, spans array<struct<start: int, end: int>>"
+    model = fit_span_model(spark.createDataFrame([("call 202-555-0100", own) for own in spans], schema))
+    assert redacted(table, model, ["a@b.c, order 202-555-0147"]) == [f"[EMAIL], order {phone}"]
+
+
 def test_odd_rows_and_very_long_runs(table, model):
     rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c")]
     rows += [(4, "1 " * 100_000), (5, "a@b.c " * 20_000)]
