@@ -21,6 +21,8 @@ class Symbol(IntEnum):
     HARM = auto()
     INTENT = auto()
     TARGET = auto()
+    SPEAKER = auto()
+    BELIEF = auto()
     LINK = auto()
     NEGATION = auto()
     REPORT = auto()
@@ -35,8 +37,8 @@ class Symbol(IntEnum):
 RUDENESS = {Symbol.INSULT: 1.0, Symbol.JIBE: 0.55, Symbol.SLIGHT: 0.3}
 _MATCHES = (Symbol.ABUSE, Symbol.MENACE)
 _BREAKS = (Symbol.PAUSE, Symbol.STOP)
-# How many content words an intent or a negation reaches.
-_REACH = 2
+# How many content words an intent or a negation reaches, a report, and a quotation that may never be closed.
+_REACH, _REPORT_REACH, _QUOTE_REACH = 2, 4, 30
 
 
 def _insult(after_abuse: bool, symbol: Symbol) -> Arc:
@@ -67,35 +69,52 @@ def _target(aimed: bool, symbol: Symbol) -> Arc:
     return Arc(symbol is Symbol.TARGET or aimed and symbol in (Symbol.LINK, Symbol.NEGATION), symbol)
 
 
-def _negation(reach: int, symbol: Symbol) -> Arc:
-    """A negation takes back the matches that follow it closely in its phrase."""
+def _negation(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """A negation takes back the matches that follow it closely, up to a new subject.
+
+    Only a verb such as "think" carries it over to one: "I do not think you are ...".
+    """
+    reach, carried = state
     if symbol in _MATCHES:
-        return Arc(reach, symbol, 0.1 if reach else 1.0)
+        return Arc(state, symbol, 0.1 if reach else 1.0)
     if symbol is Symbol.NEGATION:
-        return Arc(_REACH, symbol)
-    return Arc(0 if symbol in _BREAKS else max(reach - (symbol is Symbol.WORD), 0), symbol)
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """What follows "said" or the like is not the writer's own, up to the end of its clause or quotation."""
-    reported, quoted = state
-    if symbol is Symbol.QUOTE and reported:
-        return Arc((not quoted, not quoted), symbol)
-    if symbol is Symbol.STOP:
-        return Arc((quoted, quoted), symbol)
-    return Arc((reported or symbol is Symbol.REPORT, quoted), symbol, 0.12 if reported else 1.0)
+        return Arc((_REACH, False), symbol)
+    if symbol in _BREAKS or symbol in (Symbol.TARGET, Symbol.SPEAKER) and not carried:
+        return Arc((0, False), symbol)
+    reach = max(reach - (symbol is Symbol.WORD), 0)
+    return Arc((reach, reach > 0 and (carried or symbol in (Symbol.BELIEF, Symbol.REPORT))), symbol)
+
+
+def _reported_speech(state: tuple[int, bool, int], symbol: Symbol) -> Arc:
+    """What closely follows "said" or the like is not the writer's own, unless the writer is who said it."""
+    reach, quoted, speaker_reach = state
+    if symbol is Symbol.QUOTE and reach:
+        return Arc((0, False, 0) if quoted else (_QUOTE_REACH, True, 0), symbol)
+    if symbol is Symbol.REPORT and not (quoted or speaker_reach):
+        return Arc((_REPORT_REACH, False, 0), symbol)
+    if symbol is Symbol.STOP and not quoted:
+        return Arc((0, False, 0), symbol)
+    if symbol is Symbol.WORD:
+        return Arc((max(reach - 1, 0), quoted and reach > 1, max(speaker_reach - 1, 0)), symbol)
+    if symbol is Symbol.SPEAKER and not quoted:
+        speaker_reach = _REACH + 1
+    elif symbol not in (Symbol.LINK, Symbol.NEGATION):
+        speaker_reach = 0
+    return Arc((reach, quoted, speaker_reach), symbol, 0.12 if reach else 1.0)
+
+
+PARTS = (
+    Transducer(False, _insult),
+    Transducer((0, 0.0), _threat),
+    Transducer(False, _target),
+    Transducer((0, False), _negation),
+    Transducer((0, False, 0), _reported_speech),
+)
 
 
 @cache
 def _arcs() -> list[dict[Symbol, Arc]]:
-    parts = (
-        Transducer(False, _insult),
-        Transducer((0, 0.0), _threat),
-        Transducer(False, _target),
-        Transducer(0, _negation),
-        Transducer((False, False), _reported_speech),
-    )
-    return tabulate(reduce(compose, parts), (symbol for symbol in Symbol if symbol not in _MATCHES))
+    return tabulate(reduce(compose, PARTS), (symbol for symbol in Symbol if symbol not in _MATCHES))
 
 
 def clause_weights(symbols: Iterable[Symbol]) -> list[tuple[int, int, float]]:

@@ -26,16 +26,19 @@ _SHORTLIST_USES = 1_000_000
 _MIN_SURPRISE = 10
 # Surprises are compared to so many decimals, so that the order of a sum does not decide a tie.
 _DECIMALS = 6
-# So many uses of a stem count for one example, and so much less with each rude term already found in it.
-_USES_PER_EXAMPLE = 4
+# A use counts so much less with each rude term already found in its example.
 _DISCOUNT = 0.2
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, uses_per_example: int = 4
+) -> ToxicityModel:
     """Extend the default model from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_examples`` labelled rows are used, drawn by a hash of their id. Labels that are null or have no
     document are ignored, copies of a text count once, and without examples of both kinds the default is returned.
+    One toxic example speaks for a stem at most ``uses_per_example`` times, so that a single long rant cannot condemn
+    it; every clean use speaks against it.
     """
     drawn = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
@@ -45,7 +48,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     if base_rate in (None, 0, 1):
         return ToxicityModel()
 
-    lexicon = Lexicon(ENGLISH | _choose_terms(_suspects(examples), base_rate))
+    lexicon = Lexicon(ENGLISH | _choose_terms(_suspects(examples, uses_per_example), base_rate))
     weighed = examples.select(evidence(abusive_clauses(examples, lexicon)), "toxic", F.xxhash64("text").alias("draw"))
     # One labelled id can stand for any number of texts, so the bound is applied again.
     weighed = weighed.orderBy("draw", "toxic").limit(max_examples).drop("draw").collect()
@@ -57,7 +60,7 @@ def _terms(word: Column) -> Column:
     return F.explode(F.array(word, *stems)).alias("term")
 
 
-def _suspects(examples: DataFrame) -> DataFrame:
+def _suspects(examples: DataFrame, uses_per_example: int) -> DataFrame:
     """All words and stems that are mostly used in toxic examples, with the example of each such use."""
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}++"), 0))
     uses = examples.select("doc_id", "toxic", F.explode(distinct_words).alias("word"))
@@ -68,7 +71,7 @@ def _suspects(examples: DataFrame) -> DataFrame:
     suspects = sized(terms.where(is_suspect))
 
     toxic_uses = uses.where("toxic = 1").select("doc_id", _terms(F.col("word"))).join(suspects, "term")
-    counted = F.array_repeat("doc_id", F.least("count", F.lit(_USES_PER_EXAMPLE)).cast("int"))
+    counted = F.array_repeat("doc_id", F.least("count", F.lit(uses_per_example)).cast("int"))
     by_example = toxic_uses.groupBy("term", "toxic", "total", "doc_id").count().groupBy("term", "toxic", "total")
     found = by_example.agg(F.flatten(F.collect_list(counted)).alias("ids"), F.count("*").alias("examples"))
     return materialize_as_table(found.where(F.col("examples") >= _MIN_EXAMPLES).drop("examples"))

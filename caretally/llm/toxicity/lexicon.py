@@ -17,6 +17,8 @@ _ENGLISH = {
     Symbol.HARM: "choke hurt kill lynch murder punch shoot stab strangle torture",
     Symbol.INTENT: "going gonna shall should wanna want will",
     Symbol.TARGET: "he her him she them they u ya you your yourself yourselves",
+    Symbol.SPEAKER: "i we",
+    Symbol.BELIEF: "believe call consider mean say saying suggest think thought",
     Symbol.LINK: "a absolute all am an and are be being big complete is just little of real really so such the to "
     "total totally utter very was were",
     Symbol.NEGATION: "cannot hardly neither never no nobody nor not",

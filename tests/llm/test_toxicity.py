@@ -1,11 +1,15 @@
 """All abusive sentences here are made up for the tests."""
 
 import random
+from itertools import groupby
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from caretally.llm.calibration import Calibration
 from caretally.llm.toxicity import learning
+from caretally.llm.toxicity.grammar import PARTS, Symbol, clause_weights
 from caretally.llm.toxicity.learning import fit_toxicity
 from caretally.llm.toxicity.lexicon import ENGLISH, Lexicon
 from caretally.llm.toxicity.model import ToxicityModel, drop_toxic, score_toxicity
@@ -35,6 +39,15 @@ LABELS = "doc_id long, toxic int"
         ("I will kill\nyou", [3.0]),
         ("you are not an\nidiot", [0.3]),
         ("you are not an\r\n \r\nidiot", [1.0]),
+        pytest.param("Sam wrote\n" + "one more line\n" * 200 + "I will kill you", [3.0], id="distant report"),
+        pytest.param('Sam wrote "' + "one more line. " * 200 + "I will kill you", [3.0], id="open quotation"),
+        ("I told you I will kill you", [3.0]),
+        ("We have already said you are an idiot", [3.0]),
+        ("I know they said you are an idiot", [0.36]),
+        ("Sam said I will kill you", [0.36]),
+        ("Do not reply\nyou idiot", [3.0]),
+        ("I don't think you are an idiot", [0.3]),
+        ("I never called you an idiot", [0.3]),
     ],
 )
 def test_a_clause_weighs_by_its_target_negation_and_speaker(text, weights):
@@ -53,6 +66,20 @@ def test_composition_feeds_outputs_on_and_multiplies_weights():
     assert tabulate(compose(alternate, reward_upper), "a") == [{"a": (1, "a", 2.0)}, {"a": (0, "A", 10.0)}]
 
 
+@given(st.lists(st.sampled_from([*list(Symbol)[:-2], *[Symbol.WORD] * 4]), max_size=80))
+@settings(max_examples=500, deadline=None)
+def test_the_composed_table_equals_the_five_transducers_run_in_turn(symbols):
+    tape = [(symbol, 1.0) for symbol in symbols]
+    for part in PARTS:
+        state = part.start
+        for place, (symbol, weight) in enumerate(tape):
+            state, output, factor = part.arc(state, symbol)
+            tape[place] = output, weight * factor
+    clauses = (clause for _, clause in groupby(tape, lambda cell: cell[0] is Symbol.STOP))
+    weights = (sum(weight for symbol, weight in clause if symbol >= Symbol.ABUSE) for clause in clauses)
+    assert [weight for *_, weight in clause_weights(symbols)] == pytest.approx(list(filter(None, weights)))
+
+
 def test_odd_rows_are_each_scored_and_length_alone_condemns_nothing(table):
     rows = [(1, None), (2, ""), (3, "Sort the trash. " * 20_000), (4, "fine " * 200_000 + "you moron")]
     docs = table([*rows, (None, "idiot"), (5, "fine"), (5, "fine")])
