@@ -9,6 +9,7 @@ The documents are scanned twice: once to count how rare each benchmark shingle i
 never shuffled, whatever the size of the benchmark.
 """
 
+import uuid
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,11 +67,16 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows of the documents in which ``find_contamination`` hits no word, with all their columns."""
+    """The rows of the documents in which ``find_contamination`` hits no word, with all their columns.
+
+    Rows without an id are each judged by their own text.
+    """
     # Without ids, a passage that very many items share costs no more than any other.
     unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
-    found = find_contamination(docs, unnamed, **options)
-    return without(docs, found.where(F.col("n_hit") > 0).select("doc_id"))
+    identity, key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text())), f"key_{uuid.uuid4().hex}"
+    found = find_contamination(docs.select(identity.alias("doc_id"), "text"), unnamed, **options)
+    contaminated = found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias(key))
+    return without(docs.withColumn(key, identity), contaminated).drop(key)
 
 
 def _words() -> Column:

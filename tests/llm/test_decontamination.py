@@ -4,6 +4,7 @@ import re
 import pytest
 
 from caretally.llm.decontamination import drop_contaminated, find_contamination
+from tests.support.comparing import assert_rows
 
 ITEMS = "item_id long, text string"
 TEN = "one two three four five six seven eight nine ten"
@@ -60,6 +61,11 @@ def test_dropping_keeps_clean_rows_whole(table):
     assert drop_contaminated(docs, table([(1, TEN)], ITEMS)).collect() == docs.where("doc_id = 2").collect()
 
 
+def test_clean_rows_without_an_id_survive_a_contaminated_one(table, join_plan):
+    docs = table([(None, TEN), (None, "clean"), (None, "also clean"), (None, None), (1, "clean")])
+    assert_rows(drop_contaminated(docs, table([(1, TEN)], ITEMS)), docs.collect()[1:])
+
+
 def test_either_table_may_be_empty(table):
     assert find_contamination(table([(1, TEN)]), table([], ITEMS)).collect() == [(1, 10, 0, [], [])]
     assert find_contamination(table([]), table([(1, TEN)], ITEMS)).count() == 0
