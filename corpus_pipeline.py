@@ -39,7 +39,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Rows that share an id, null included, stay or go together.
+    Rows that share an id stay or go together. Rows without one are each judged by their own text.
     """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
