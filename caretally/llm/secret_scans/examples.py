@@ -12,6 +12,8 @@ from caretally.operators.frames import literal_table
 
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = ascii_letters + digits
+_PUNCTUATION = "!#$%&*,:;=?@^ "
+_LOOK_ALIKES = str.maketrans("aeios", "4310$")
 # Prefix, alphabet and length of kinds of key that are secrets wherever they stand.
 _KEY_FORMATS = (
     ("AKIA", ascii_uppercase + "234567", 16),
@@ -22,7 +24,7 @@ _KEY_FORMATS = (
 )
 _SECRET_NAMES = ("password", "passwd", "db_password", "secret", "clientSecret", "token", "auth_token", "api_key", "key")
 _HARMLESS_NAMES = ("commit", "checksum", "sha", "md5", "digest", "etag", "request_id", "integrity", "revision")
-_ASSIGNMENTS = ("{}=", '{} = "', "{}: ", '"{}": "', "{} = '")
+_ASSIGNMENTS = ("{}=", '{} = "', "{}: ", '"{}": "', "{} = '", "<{}>", "the {} is ")
 _PLACEHOLDERS = ("changeme", "your_api_key_here", "${DB_PASSWORD}", "<password>", "xxxxxxxxxxxx", "********", "example")
 _LIVE_PATHS = ("", "", "src/app/settings.py", "deploy/prod.env", "config/database.yml", "web/forum", "notes.txt")
 _FIXTURE_PATHS = ("tests/fixtures/login.py", "test/mock_server.js", "docs/examples/setup.md", "spec/fixtures/auth.rb")
@@ -31,7 +33,7 @@ _FIXTURE_PATHS = ("tests/fixtures/login.py", "test/mock_server.js", "docs/exampl
 def starter_findings(spark: SparkSession, dictionary: Set[str], per_case: int = 250, seed: int = 0) -> DataFrame:
     """Labelled findings: ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
-    The prose around them, and the long words and identifiers that are no secrets, come from the dictionary.
+    The prose around them, and the long words and identifiers that are no secrets, are partly the dictionary's.
     """
     random, words, code_words = Random(seed), sorted(dictionary), sorted(CODE_WORDS)
 
@@ -50,22 +52,39 @@ def starter_findings(spark: SparkSession, dictionary: Set[str], per_case: int =
         parts = random.choices(choices, k=random.randint(2, 5))
         return random.choice(["_".join(parts), "-".join(parts), "/".join(parts), "".join(map(str.title, parts))])
 
+    def word() -> str:
+        """One of the dictionary, or one of a language that it does not know."""
+        syllables = (noise("bcdfghlmnrstv", 1, 1, 2) + noise("aeiou", 1, 1, 2) for _ in range(random.randint(1, 3)))
+        return random.choice([random.choice(words), "".join(syllables)])
+
+    def chosen_password() -> str:
+        disguised = (word() + word()).title().translate(_LOOK_ALIKES) + noise(_PUNCTUATION, 0, 1) + noise(digits, 1, 2)
+        numbered = random.choice([str.lower, str.title])(word()) + noise(digits, 1, 2, 4) + noise("!#*", 0, 1)
+        return random.choice([disguised, numbered, noise(_ALPHANUMERIC + _PUNCTUATION, *range(5, 20))]).strip()
+
     def long_word() -> str:
         style = random.choice([str.lower, str.lower, str.title, str.upper])
-        return style("".join(random.choices(words, k=8))[random.randrange(3) :][: random.randint(16, 30)])
+        return style("".join(word() for _ in range(9))[random.randrange(3) :][: random.randint(16, 40)])
+
+    def expression() -> str:
+        form = random.choice(["{}.{}", "{}.{}()", "{}({})", "{}[{}]", "{}.{}(", "{}.{}[", "${{{}_{}}}", "${}_{}", "{}"])
+        return (str.upper if "$" in form else str.lower)(form.format(word(), word()))
 
     def assigned(names: tuple[str, ...]) -> str:
         return random.choice(_ASSIGNMENTS).format(random.choice(names))
 
     def prose() -> str:
-        return " ".join(random.choices(words, k=random.randrange(4)))
+        return " ".join(word() for _ in range(random.randrange(4)))
 
     rows = []
     for _ in range(per_case):
         cases = (
             (issued_key(), "", _LIVE_PATHS, True),
             (issued_key(), random.choice(["", assigned(_SECRET_NAMES)]), _LIVE_PATHS + _FIXTURE_PATHS, True),
-            (generated(), assigned(_SECRET_NAMES), _LIVE_PATHS, True),
+            (chosen_password(), assigned(_SECRET_NAMES), _LIVE_PATHS, True),
+            (chosen_password(), f'{random.choice(_SECRET_NAMES)} = "', _LIVE_PATHS, True),
+            (f"{word()} {prose()}".strip().capitalize(), assigned(_SECRET_NAMES), _LIVE_PATHS, False),
+            (expression(), assigned(_SECRET_NAMES), _LIVE_PATHS, False),
             (generated(), assigned(_SECRET_NAMES), _LIVE_PATHS, True),
             (generated(), random.choice(["Bearer ", "postgres://admin:", assigned(_SECRET_NAMES)]), _LIVE_PATHS, True),
             (generated(), assigned(_SECRET_NAMES), _FIXTURE_PATHS, False),
@@ -73,9 +92,10 @@ def starter_findings(spark: SparkSession, dictionary: Set[str], per_case: int =
             (random.choice([str(UUID(noise(_HEX, 32))), noise(digits, 16, 19, 20)]), "", _LIVE_PATHS, False),
             (random.choice([*_PLACEHOLDERS, compound(code_words)]), assigned(_SECRET_NAMES), _LIVE_PATHS, False),
             (compound(random.choice([words, code_words])), random.choice(["", "name = "]), _LIVE_PATHS, False),
-            (random.choice(words) + random.choice(words), assigned(tuple(code_words)), _LIVE_PATHS, False),
+            (word() + word(), assigned(tuple(code_words)), _LIVE_PATHS, False),
             (long_word(), "", _LIVE_PATHS + _FIXTURE_PATHS, False),
         )
         for value, lead, paths, is_secret in cases:
-            rows.append((value, f"{prose()} {lead}", f" {prose()}", random.choice(paths), is_secret))
+            closing = {'"': '"', "'": "'", ">": f"</{lead[1:]}"}.get(lead[-1:], "")
+            rows.append((value, f"{prose()} {lead}", f"{closing} {prose()}", random.choice(paths), is_secret))
     return literal_table(spark, rows, "value string, before string, after string, path string, is_secret boolean")

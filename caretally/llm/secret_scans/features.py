@@ -2,6 +2,7 @@
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator, Set
 from itertools import pairwise
@@ -17,7 +18,15 @@ CODE_WORDS = frozenset(
     "service session set settings src string test the this todo token true update user util value xxx your".split()
 )
 
-# Any value that is assigned to something, and any long run of the characters that keys are written in.
+# An address or a bearer header holds a secret rather than being one.
+_NO_WRAPPER = r"""(?!["']?(?:(?:\w++:)?//|Bearer\b))"""
+# A whole value after a name: in quotes, bare up to a space or the next parameter, or as the text of an element.
+_VALUE = r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|((?:[^\s"',;&.]|[,;&.](?!\w++=|\s|\Z))++))"""
+_ASSIGNED = re.compile(rf"(?>:=|=>|[:=])[ \t]*+{_NO_WRAPPER}{_VALUE}|>{_NO_WRAPPER}([^<>\n]++)</")
+_STATED = re.compile(rf"assword (?:is|was) {_VALUE}")
+_MARK = re.compile("[:=>]")
+_SHORTEST_UNNAMED = 6
+# Within any text: a word that is assigned to something, and a long run of the characters that keys are written in.
 _CANDIDATE = re.compile(
     r"""(?:[:=]>?(?! ?Bearer )|Bearer )[ \t]{0,3}["']?(?!//)([^\s"',;:=]{6,}+={0,2})"""
     r"""|(?<![\w+/-])([A-Za-z0-9_+/-]{16,}+(?:={1,2}+(?![^\s,;.]))?)(?![\w=])"""
@@ -29,16 +38,48 @@ _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _NEIGHBOURS = 3
 # Kinds of neighbouring word. Each kind is also a feature, so the forest need not meet every word of it.
 _WORD_KINDS = {
-    "<credential>": "apikey auth bearer credential key pass passphrase passwd password pwd secret token",
+    "<credential>": "apikey auth bearer credential key pass passphrase passwd password pin pw pwd secret token",
     "<digest>": "checksum commit digest etag hash id integrity md revision sha uuid",
     "<fixture>": "docs example examples fixture fixtures mock sample spec test tests",
 }
 _KIND_OF_WORD = {word: kind for kind, words in _WORD_KINDS.items() for word in words.split()}
+_CREDENTIAL_ENDINGS = ("password", "passwd", "secret", "token")
 
 
-def find_candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The start and end of each stretch that could be a secret."""
-    return (match.span(match.lastindex) for match in _CANDIDATE.finditer(text))
+def find_candidates(text: str) -> list[tuple[int, int]]:
+    """The start and end of each stretch that could be a secret, in order.
+
+    A value under the name of a credential is proposed whole, whatever its length and characters. So is any other
+    quoted value or element text that is one word. The rest of the text is searched for key-like words.
+    """
+    whole = sorted({*_named_values(text), *(match.span(match.lastindex) for match in _STATED.finditer(text))})
+    words = [(start, end) for start, end in whole if " " not in text[start:end]]
+
+    def is_part_of_value(start: int, end: int) -> bool:
+        place = bisect(words, (start, len(text)))
+        return place > 0 and end <= words[place - 1][1]
+
+    key_like = (match.span(match.lastindex) for match in _CANDIDATE.finditer(text))
+    return sorted({*whole, *(span for span in key_like if not is_part_of_value(*span))})
+
+
+def _named_values(text: str) -> Iterator[tuple[int, int]]:
+    end = 0
+    for mark in _MARK.finditer(text):
+        place = mark.start()
+        name = _WORD.findall(text[max(place - CONTEXT_CHARS, 0) : place].rpartition("\n")[2])[-1:]
+        is_credential = "<credential>" in map(_kind, name)
+        is_delimited = mark[0] == ">" or text[place : place + CONTEXT_CHARS].lstrip(":=> \t").startswith(("'", '"'))
+        if place >= end and (is_credential or is_delimited) and (match := _ASSIGNED.match(text, place)):
+            value = match[match.lastindex]
+            if is_credential or len(value) >= _SHORTEST_UNNAMED and " " not in value:
+                end = match.end()
+                yield match.span(match.lastindex)
+
+
+def _kind(word: str) -> str | None:
+    word = word.lower()
+    return "<credential>" if word.endswith(_CREDENTIAL_ENDINGS) else _KIND_OF_WORD.get(word)
 
 
 def measures(value: str, dictionary: Set[str]) -> list[float]:
@@ -53,15 +94,19 @@ def measures(value: str, dictionary: Set[str]) -> list[float]:
     return [len(value), entropy, _covered(value.lower(), dictionary) / size, is_hex, changes, *shares, *transitions]
 
 
-def surroundings(value: str, before: str, after: str, path: str) -> list[str]:
-    """The nearest words on the same line, the words of the path, and the value's start, each marked as such."""
+def describe(value: str, before: str, after: str, path: str, dictionary: Set[str]) -> tuple[list[float], list[str]]:
+    """A finding's numbers and its words.
+
+    The words are the nearest on its line, those of its path, and its own start, each marked as such. The numbers are
+    its ``measures``, whether it is assigned, and which kinds of word name it and stand around it.
+    """
     preceding = _WORD.findall(before.rpartition("\n")[2])[-_NEIGHBOURS:]
     following = _WORD.findall(after.partition("\n")[0])[:_NEIGHBOURS]
     groups = {"before": preceding, "after": following, "path": _WORD.findall(path)}
-    words = [(role, word.lower()) for role, members in groups.items() for word in members]
-    kinds = [(role, _KIND_OF_WORD[word]) for role, word in words if word in _KIND_OF_WORD]
-    is_assigned = before.rstrip(" \t\"'").endswith((":", "=", "=>"))
-    return [f"{role}:{word}" for role, word in (*words, *kinds, ("start", value[:4]), ("assigned", is_assigned))]
+    flags = [kind in map(_kind, members) for members in (*groups.values(), preceding[-1:]) for kind in _WORD_KINDS]
+    flags.append(before.rstrip(" \t\"'").endswith((":", "=", ">", " is", " was")))
+    words = [f"{role}:{word.lower()}" for role, members in groups.items() for word in members]
+    return [*measures(value, dictionary), *map(float, flags)], [*words, f"start:{value[:4]}"]
 
 
 def _covered(value: str, dictionary: Set[str]) -> int:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from caretally.runtime import materialize_as_table
 
 DICTIONARY_WORDS = 20_000
 MAX_EXAMPLES = 100_000
-_CONTEXT_WORDS = 300
+# Every word around a finding counts, by its hash into so many features.
+_WORD_FEATURES = 512
 _FINDINGS_PER_BATCH = 10_000
 _FINDING = pa.schema(
     {"doc_id": pa.int64(), "path": pa.string(), "start": pa.int64(), "end": pa.int64()}
@@ -29,14 +30,14 @@ _FINDING = pa.schema(
 
 
 class SecretModel(NamedTuple):
-    """A dictionary, and the forest that was trained with it."""
+    """A dictionary, and the forest that was trained with it, or in its place one probability for all findings."""
 
     dictionary: frozenset[str]
-    forest: PipelineModel
+    forest: PipelineModel | float
 
 
 def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The ``size`` words that most documents use, counted over all of them, and common words of source code."""
+    """A dictionary for those who have no word list: the ``size`` commonest words of a corpus, and those of code."""
     words = docs.select(F.explode(F.array_distinct(F.split(whole_text(), " "))).alias("word"))
     words = words.where(F.col("word").rlike(rf"^[a-z]{{{features.SHORTEST_WORD},{features.LONGEST_WORD}}}\z"))
     commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
@@ -47,13 +48,17 @@ def fit_secret_model(findings: DataFrame, dictionary: frozenset[str], max_exampl
     """Learn from triaged findings: ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
     The output of a scan has these columns, so its corrected rows can train the next model. At most ``max_examples``
-    are used, drawn by a hash; those without a label are ignored.
+    are used, drawn by a hash; those without a label are ignored. Without findings of both classes there is nothing to
+    tell apart: every candidate then gets probability 0 if all were false alarms, and otherwise, as for no findings, 1.
     """
     labelled = findings.select("value", "before", "after", "path", F.col("is_secret").cast("double").alias("label"))
     drawn = labelled.dropna(subset="label").fillna("").orderBy(F.xxhash64(*labelled.columns)).limit(max_examples)
     examples = _with_vector(materialize_as_table(_described(drawn, dictionary)))
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return SecretModel(dictionary, 1.0 if lowest is None else lowest)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="word_flags", vocabSize=_CONTEXT_WORDS, minDF=5, binary=True),
+        HashingTF(inputCol="words", outputCol="word_flags", numFeatures=_WORD_FEATURES, binary=True),
         VectorAssembler(inputCols=["measures", "word_flags"], outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=12, featureSubsetStrategy="onethird", seed=0),
     ]
@@ -85,8 +90,11 @@ def scan_for_secrets(docs: DataFrame, model: SecretModel, threshold: float = 0.5
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("path").cast("string"), F.make_valid_utf8(whole_text()))
     proposed = texts.mapInArrow(propose, from_arrow_schema(_FINDING))
-    probability = vector_to_array("probability")[1]
-    judged = model.forest.transform(_with_vector(_described(proposed, model.dictionary)))
+    judged = _with_vector(_described(proposed, model.dictionary))
+    if isinstance(model.forest, PipelineModel):
+        judged, probability = model.forest.transform(judged), vector_to_array("probability")[1]
+    else:
+        probability = F.lit(model.forest)
     verdict = probability.alias("probability"), (probability >= threshold).alias("is_secret")
     return judged.select(*_FINDING.names, *verdict)
 
@@ -95,8 +103,9 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.select(["value", "before", "after", "path"]).to_pylist()
-            measures = pa.array([features.measures(row["value"], dictionary) for row in rows], pa.list_(pa.float64()))
-            words = pa.array([features.surroundings(**row) for row in rows], pa.list_(pa.string()))
+            described = [features.describe(**row, dictionary=dictionary) for row in rows]
+            measures = pa.array([numbers for numbers, _ in described], pa.list_(pa.float64()))
+            words = pa.array([words for _, words in described], pa.list_(pa.string()))
             yield batch.append_column("measures", measures).append_column("words", words)
 
     ship_library(findings.sparkSession)
@@ -105,5 +114,5 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
 
 def _with_vector(described: DataFrame) -> DataFrame:
     """With the vector's size declared, the assembler does not start a scan to find it out."""
-    size = {"ml_attr": {"num_attrs": len(features.measures("", frozenset()))}}
+    size = {"ml_attr": {"num_attrs": len(features.describe("", "", "", "", frozenset())[0])}}
     return described.withColumn("measures", array_to_vector(F.col("measures"))).withMetadata("measures", size)

@@ -1,5 +1,7 @@
 """All credentials here are made up for the tests and open nothing."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,61 @@ def test_held_out_findings_are_judged_accurately(spark, model):
     assert flagged[1] >= 0.95 * held_out.where("is_secret").count() and flagged.get(0, 0) <= 0.05 * flagged[1]
 
 
+# Lines that no generator of examples makes. Guillemets mark the secrets.
+HAND_WRITTEN = r"""
+password = "«Tr0ub;4dor,&3x»"
+password = "«k9 Zq!x 7Lm#p»"
+<password>«Xk29fjq8Lm»</password>
+password = "«Xk29fjq8:Lm3p»"
+export PGPASSWORD=«w7Rt;Qz:p04=x»
+Server=db1;User=sa;Password=«Gl4cier!92»;Encrypt=true
+  smtp_pass: '«it\'s9Kq2v»'
+'secret' => '«c81d4e2ebcf211e6869b7df92533d2db»',
+apiToken := "«Zk3mQ9vT1xLp8RwB»"
+curl -H "Authorization: Bearer «pQ4nV8sK2mD7xT1zW5bH9cR3»" localhost
+Login is admin and the password is «Sunflower77!», do not share it.
+pwd=«x7#Kq»
+{"client_secret": "«f3A9-kk2L_0pZx~71mQe»"}
+note = "rotate «ghp_u8Jd02LmQp5ZxVb7Nc4Rt1Yw9Ke3Hs6Ga0Fi» soon"
+db.password=«m0nk3yBus1n3ss»
+GET /feed?token=«b7e19c44d02f4a6b9e31»&page=2
+password = os.environ["DB_PASSWORD"]
+password = request.form.get("password")
+<password>${DB_PASSWORD}</password>
+"password": "Please enter your password"
+token = None
+Password: required
+sha256 = "9f3c1be07a5d48e2b6c07d1a93e45f28c1b0d7a69f3c1be07a5d48e2b6c07d1a"
+<title>Donaudampfschifffahrt</title>
+class="navigation-menu-item"
+""".strip().splitlines()
+
+
+def test_whole_values_are_proposed_and_judged_on_hand_written_lines(table, model):
+    texts = [line.replace("«", "").replace("»", "") for line in HAND_WRITTEN]
+    secrets = {(n, line.index("«"), line.index("»") - 1) for n, line in enumerate(HAND_WRITTEN) if "«" in line}
+    found = scan_for_secrets(table([(n, "app/settings", text) for n, text in enumerate(texts)], FILES), model).collect()
+    verdicts = {(row.doc_id, row.start, row.end): row.is_secret for row in found}
+    assert secrets <= verdicts.keys() and all(verdicts[span] for span in sorted(secrets)[:4])
+    missed = [texts[span[0]] for span in secrets if not verdicts[span]]
+    false_alarms = [texts[n] for (n, *_), is_secret in verdicts.items() if is_secret and "«" not in HAND_WRITTEN[n]]
+    assert len(missed) <= 0.1 * len(secrets) and len(false_alarms) <= 1, (missed, false_alarms)
+
+
+def test_long_runs_of_assignments_and_open_quotes_are_searched_in_linear_time():
+    for piece in ("a=", "pwd=", "key://", "x='\\", ">", "a.b&"):
+        started = time.thread_time()
+        find_candidates(f"token={piece * 20_000}")
+        assert time.thread_time() - started < 5
+
+
+@pytest.mark.parametrize(("labels", "probability"), [([], 1.0), ([None], 1.0), ([False], 0.0), ([True, True], 1.0)])
+def test_no_findings_or_those_of_one_class_give_a_constant_model(table, labels, probability):
+    schema = "value string, before string, after string, path string, is_secret boolean"
+    model = fit_secret_model(table([(HEX, None, "", "a", label) for label in labels], schema), CODE_WORDS)
+    assert scan_for_secrets(table([(1, "a", HEX)], FILES), model).first()[-2:] == (probability, bool(probability))
+
+
 def test_odd_rows_each_give_their_own_findings(table, model):
     leak = f"password={HEX}"
     rows = [(1, "a", None), (2, "a", ""), (None, None, leak), (3, "a", leak), (3, "a", leak)]
