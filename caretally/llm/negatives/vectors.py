@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 # The product of two norms bounds an inner product and all its partial sums.
 _MAX_NORM = 3e9
 _EXACT_IN_DOUBLES = 2.0**52
+# The largest matrix that is filled at once, 32 MiB, unless a single vector is longer.
+_MAX_COMPONENTS = 1 << 22
 
 
 class Vectors(NamedTuple):
@@ -34,8 +36,7 @@ def quantised(batches: Iterable[pa.RecordBatch], scale: int, max_rows: int) -> I
 
     A row is unusable if a component is null or not finite, or so large that a score might not fit 64 bits.
     """
-    for rows in (batch.slice(start, max_rows) for batch in batches for start in range(0, len(batch), max_rows)):
-        lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+    for rows, lengths in (group for batch in batches if len(batch) for group in _groups(batch, max_rows)):
         values = np.zeros((len(rows), lengths.max()))
         values[np.arange(lengths.max()) < lengths[:, None]] = rows["embedding"].flatten().to_numpy(zero_copy_only=False)
         with np.errstate(over="ignore", invalid="ignore"):
@@ -44,3 +45,13 @@ def quantised(batches: Iterable[pa.RecordBatch], scale: int, max_rows: int) -> I
         if (usable := norms < _MAX_NORM).any():
             ids, labels = rows["vec_id"].to_numpy()[usable], rows["label"].filter(usable)
             yield Vectors(ids, labels, values[usable], norms[usable])
+
+
+def _groups(rows: pa.RecordBatch, max_rows: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Halve the rows until they fit, and give them with the lengths of their vectors."""
+    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+    if len(rows) > max_rows or (len(rows) > 1 and len(rows) * int(lengths.max()) > _MAX_COMPONENTS):
+        yield from _groups(rows.slice(0, len(rows) // 2), max_rows)
+        yield from _groups(rows.slice(len(rows) // 2), max_rows)
+    else:
+        yield rows, lengths

@@ -4,12 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caretally.llm.joins import BROADCAST_BYTES
 from caretally.llm.negatives.mining import Mining, mine_hard_negatives
 from caretally.llm.negatives.trees import Anchor, Window, fill_windows, spanning_tree
-from caretally.llm.negatives.vectors import Vectors
+from caretally.llm.negatives.vectors import Vectors, quantised
 from tests.support.comparing import assert_rows
 
 VECTORS = "vec_id long, label int, embedding array<double>"
@@ -80,6 +81,14 @@ def test_an_empty_side_gives_an_empty_result(table):
     assert mined(table, [], rows).isEmpty() and mined(table, rows, []).isEmpty()
 
 
+def test_one_very_long_vector_does_not_widen_the_matrix_of_a_whole_batch():
+    embeddings = [[1.0] * (1_000_000 if vec_id == 77 else 2) for vec_id in range(5_000)]
+    batch = pa.record_batch({"vec_id": range(5_000), "label": ["a"] * 5_000, "embedding": embeddings})
+    groups = list(quantised([batch], scale=1, max_rows=1_000))
+    assert [vec_id for group in groups for vec_id in group.ids] == list(range(5_000))
+    assert all(len(group.ids) <= 1_000 and group.values.nbytes <= 32 << 20 for group in groups)
+
+
 def test_close_anchors_score_few_candidates_and_miss_none():
     def vectors(values):
         return Vectors(np.arange(len(values)), None, values, np.linalg.norm(values, axis=1))
