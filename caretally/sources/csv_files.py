@@ -77,7 +77,7 @@ def _pieces(content: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in named), F.lit(fault).cast("string").alias("fault"))
 
     return (
-        F.when(F.length(content) == 0, F.array(piece(0, "", "", 0, fault="empty")))
+        F.when(content.isNull() | (F.length(content) == 0), F.array(piece(0, "", "", 0, fault="empty")))
         .when(~F.is_valid_utf8(content.cast("string")), F.array(piece(0, "", "", 0, fault="undecodable")))
         .otherwise(_let(_cut_at_record_ends(content), numbered))
     )

@@ -31,7 +31,8 @@ def test_a_file_exactly_at_its_age_limit_is_fresh_and_older_days_are_not_opened(
     files += [download(3, "bookings", "a", 22), download(4, "bookings", "b", 21, 23, 59, 59), download(5, "", "", 23)]
     archive_downloads(spark, write_tables(tmp_path / "input", report_files=files), settings)
 
-    archive, elsewhere = f"{settings.output_dir}/{ARCHIVE_FOLDER}", replace(settings, output_dir=str(tmp_path / "other"))
+    archive = f"{settings.output_dir}/{ARCHIVE_FOLDER}"
+    elsewhere = replace(settings, output_dir=str(tmp_path / "other"))
     with spoil(day_folder(settings, "care_cards", 7), day_folder(settings, "bookings", 21)):
         fresh = fresh_files(spark, archive, elsewhere)
         assert_rows(fresh.select("file_id", "report"), [(1, "care_cards"), (3, "bookings"), (5, "")])

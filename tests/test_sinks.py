@@ -17,7 +17,7 @@ from caretally.sinks.batches import AppendTable, KeyedTable, by_bucket, by_day
 from caretally.sinks.store import MissingTableError
 from caretally.sinks.worklists import read_worklist, write_worklist
 from tests.support.comparing import assert_rows
-from tests.support.stopping import data_files, spoil, stopped_before
+from tests.support.stopping import spoil, stopped_before
 from tests.support.tables import AWKWARD_FACILITIES
 
 KEYED = "key string, value int"
