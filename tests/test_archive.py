@@ -8,6 +8,8 @@ from pathlib import Path
 from caretally.plans.intake.archiving import ARCHIVE_FOLDER, archive_downloads
 from caretally.plans.intake.loading import load_fresh_care_cards
 from caretally.plans.intake.steps import fresh_files, newest_files
+from caretally.sinks.store import Store
+from caretally.sources.loads import Loads
 from caretally.streaming.intake import stream_report_intake
 from tests.support.comparing import assert_rows
 from tests.support.files import report_workbook
@@ -42,6 +44,8 @@ def test_a_file_exactly_at_its_age_limit_is_fresh_and_older_days_are_not_opened(
     refetch = spark.read.parquet(f"{elsewhere.output_dir}/quarantine/care_card_feeds")
     assert_rows(refetch, [("care_cards", "b")])
     assert stream_report_intake(spark, archive, elsewhere).count() == len(files)
+    loads = Loads(Store(spark, elsewhere.output_dir), "loads", archive, "report_files").pending(None)
+    assert [load.count() for _, load in loads] == [len(files)]
 
 
 def test_the_higher_id_wins_a_tie_and_only_folders_with_a_newest_file_are_opened(spark, tmp_path, settings, plan_of):

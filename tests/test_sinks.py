@@ -12,13 +12,15 @@ from pyspark.sql.types import StructType
 
 from caretally.filesystem import Folder
 from caretally.operators.frames import literal_table
+from caretally.plans.certificates.steps import export_visits_by_unit
+from caretally.plans.teleconsults.steps import export_schedule_units
 from caretally.run import Run
 from caretally.sinks.batches import AppendTable, KeyedTable, by_bucket, by_day
 from caretally.sinks.store import MissingTableError
 from caretally.sinks.worklists import read_worklist, write_worklist
 from tests.support.comparing import assert_rows
 from tests.support.stopping import spoil, stopped_before
-from tests.support.tables import AWKWARD_FACILITIES
+from tests.support.tables import AWKWARD_FACILITIES, write_tables
 
 KEYED = "key string, value int"
 
@@ -177,3 +179,19 @@ def test_a_worklist_computes_its_rows_once(spark, store):
     rows = spark.range(0, 9, 1, 1).selectExpr("id AS seq", "repeat('я', 300) AS unit")
     write_worklist(store, "list", rows.mapInArrow(counted, rows.schema), ["unit"], ["seq"])
     assert passes.value == 1
+
+
+def test_the_schedule_export_is_overwritten_with_the_cleaned_units(spark, tmp_path, settings, store):
+    for schedule in ([{"doctor": "Ян"}] * 2, [{"doctor": "Ли", "unit": "ОСП 2 [корпус А]"}]):
+        export_schedule_units(spark, write_tables(tmp_path / str(len(schedule)), doctor_schedule=schedule), settings)
+    (file,) = Path(store.folder.path("schedule_units")).glob("*.csv")
+    assert [(record["doctor"], record["unit"]) for record in csv_records(file)] == [("Ли", "ОСП 2")]
+
+
+def test_each_units_visits_are_exported_in_order_and_without_the_unit(spark, tmp_path, settings, store):
+    visits = [("A", "Ян"), ("B", "Ли"), ("A", None), ("A", "Ли")]
+    input_dir = write_tables(tmp_path / "input", certificates=[{"facility": at, "doctor": by} for at, by in visits])
+    export_visits_by_unit(spark, input_dir, settings)
+    files = sorted(Path(store.folder.path("certificate_visits_by_unit/unit=A")).glob("part-*"))
+    records = [record for file in files for record in pq.ParquetFile(file).read().to_pylist()]
+    assert [record["seq"] for record in records] == [4, 1, 3] and "unit" not in records[0]
