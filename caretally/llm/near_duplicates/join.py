@@ -107,9 +107,10 @@ def _with_anchors(entries: DataFrame) -> DataFrame:
 
 def _spanning_links(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     entries = probed_lists(texts, similarity, levels=1)
-    candidates = sized(deal_into_tiles(_with_anchors(entries), ["anchor"], tile_shingles))
+    candidates = sized(deal_into_tiles(_with_anchors(entries), ["anchor"], tile_shingles, spread=True))
     texts = materialize_as_table(among(texts, candidates.select("doc_id")))
-    links = verified_links(candidates, candidates.select("tile", F.col("anchor").alias("doc_id")), texts, similarity)
+    anchors = candidates.select("tile", F.col("anchor").alias("doc_id")).distinct()
+    links = verified_links(candidates, anchors, texts, similarity)
 
     placed = sized(with_component(candidates.drop("tile"), "doc_id", links))
     entries = entries.select("key", "doc_id").join(placed, "doc_id")

@@ -18,10 +18,12 @@ from caretally.llm.joins import lookup, sized, stored
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.workers import text_slices
 from caretally.operators.frames import stack
+from caretally.runtime import task_count
 
 TILE_SHINGLES = 500_000
 # Each document weighs this much more, which bounds the number of short ones in a tile.
 _DOCUMENT_WEIGHT = 200
+_DOCUMENTS_WORTH_A_TILE = 64
 # Visitors are not kept in memory, so a tile takes this many times more of them than it holds.
 _VISITOR_FACTOR = 4
 _LINKS_PER_BATCH = 10_000
@@ -43,9 +45,15 @@ def documents_of(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Docu
     return map(Document, batch["doc_id"].to_pylist(), texts, similarity.hashed_shingles(batch["text"]), copies)
 
 
-def deal_into_tiles(docs: DataFrame, group: Sequence[str], tile_shingles: int) -> DataFrame:
-    """Add each document's ``tile``. A group is split at random into tiles of about ``tile_shingles``."""
+def deal_into_tiles(docs: DataFrame, group: Sequence[str], tile_shingles: int, spread: bool = False) -> DataFrame:
+    """Add each document's ``tile``. A group is split at random into tiles of about ``tile_shingles``.
+
+    Where more tiles cost little, ``spread`` gives a large group one for every task, even if it would fit fewer.
+    """
     parts = F.ceil(F.sum(F.col("size") + _DOCUMENT_WEIGHT) / tile_shingles)
+    if spread:
+        worthwhile = F.ceil(F.count("*") / _DOCUMENTS_WORTH_A_TILE)
+        parts = F.greatest(parts, F.least(worthwhile, F.lit(task_count(docs.sparkSession))))
     groups = docs.groupBy(*group).agg(F.count("*").alias("uses"), parts.alias("parts"))
     tile = F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), "parts"))
     return lookup(docs, groups, group, ["doc_id"], "inner").select(*docs.columns, tile.alias("tile"))

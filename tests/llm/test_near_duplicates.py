@@ -5,8 +5,9 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from caretally.llm.near_duplicates import join
+from caretally.llm.near_duplicates import join, tiles
 from caretally.llm.near_duplicates.signatures import signatures_of
 from caretally.llm.near_duplicates.similarity import Similarity
 from caretally.llm.near_duplicates.tiles import Tile, documents_of
@@ -119,5 +120,16 @@ def test_a_tight_group_is_settled_around_its_anchor_and_one_member_stays(table,
     assert join.drop_near_duplicates(docs, Similarity()).collect() == docs.where("doc_id IN (0, 400)").collect()
 
 
+def test_no_key_of_a_shuffle_gathers_a_large_group_of_near_copies(table, monkeypatch):
+    shuffled, roles = [], tiles._roles
+    monkeypatch.setattr(tiles, "_roles", lambda *sides: shuffled.append(roles(*sides)) or shuffled[-1])
+    base = " ".join(f"w{n}" for n in range(40))
+    kept = join.drop_near_duplicates(table([(n, f"{base} x{n}") for n in range(20_000)]), Similarity())
+    assert kept.select("doc_id").collect() == [(0,)]
+    keys = ("doc_id", "tile")
+    per_document, per_tile = (shuffled[0].groupBy(key).count().agg(F.max("count")).first()[0] for key in keys)
+    assert per_document < 100 and per_tile < 3_000
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert join.find_near_duplicates(table([]), Similarity()).count() == 0
