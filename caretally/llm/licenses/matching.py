@@ -1,17 +1,22 @@
-"""Matching notices and licence files to templates by sparse TF-IDF cosine, with built-in functions only.
+"""Matching passages to licence templates by sparse TF-IDF cosine, with built-in functions only.
 
 Terms are words and pairs of neighbouring words. Their inverse document frequency is taken over the templates, so
-it stresses what tells licences apart, and a file's verdict does not depend on the other files.
+it stresses what tells licences apart, and a passage's verdict does not depend on the rest of the corpus.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+import math
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caretally.llm.licenses.templates import RESERVATION
+from caretally.llm.joins import lookup
+from caretally.llm.licenses.templates import UNKNOWN
 from caretally.llm.spans import bind
-from caretally.runtime import materialize_as_table
+from caretally.llm.tables import evaluated_once
+from caretally.runtime import materialize_as_table, task_count
 
 MAX_TEMPLATE_CHARS = 4 << 20
 # Low, as names and dates say little against a licence, but enough to dilute a chance phrase in ordinary prose.
@@ -19,56 +24,96 @@ _UNKNOWN_TERM_IDF = 2.0
 _DECIMALS = 6
 # The share of files from which it is estimated how common the templates' words are. All files are searched.
 _RARITY_SAMPLE = 0.01
+# A number without a final ".0", so that versions 2 and 2.0 agree.
+_NUMBER = r"([0-9]++(?:\.[0-9]++)??)(?:\.0)?(?!\.?[0-9])"
 
 
-def best_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
-    """The ``license`` and ``cosine`` of each ``file`` whose ``text`` has a passage close enough to a template."""
-    index = _template_index(files.sparkSession, templates)
-    telling_words = _telling_words(index, files, min_cosine)
-    passage = F.posexplode(_passages(F.col("text"), F.col("is_license_file"), telling_words))
-    # Every later step groups within a file, so this is the only shuffle, and terms and postings never travel.
-    passages = files.select("file", passage.alias("at", "text")).repartition("file")
-    counts = passages.select("file", "at", F.explode(_terms(F.col("text"))).alias("term")).groupBy("file", "at", "term")
-    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(_UNKNOWN_TERM_IDF))
-    terms = counts.count().join(F.broadcast(index), "term", "left").withColumn("own", weight)
+class Matcher:
+    """The templates' index, and a gate that passes every passage which can reach ``min_cosine`` with one of them.
 
-    length = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("file", "at")))
-    products = terms.withColumn("own", F.col("own") / length).select("*", F.inline("postings"))
-    cosine = F.round(F.sum(F.col("own") * F.col("weight")), _DECIMALS).alias("cosine")
-    close = products.groupBy("file", "at", "license", "wording").agg(cosine).where(F.col("cosine") >= min_cosine)
-    rank = F.struct(F.col("license") == RESERVATION, -F.col("cosine"), "license", "cosine")
-    return close.groupBy("file").agg(F.min(rank).alias("best")).select("file", "best.license", "best.cosine")
-
-
-def _telling_words(index: DataFrame, files: DataFrame, min_cosine: float) -> list[str]:
-    """Words of which a passage must hold one to reach ``min_cosine`` with any template.
-
-    A cosine is at most the length of that part of the template's unit vector whose terms the passage shares. Each
-    term is filed under its rarest word, and a template does without its commonest words for as long as their terms
-    together fall short of ``min_cosine``. That holds in any order of words: rarity saves work and changes no verdict.
+    Each term is filed under its rarest word. A template does without its commonest words for as long as their terms
+    hold less than half of ``min_cosine`` squared of its unit vector; all other terms are *telling*. By the
+    Cauchy-Schwarz inequality, a passage that matches must then have the other half of its own squared length in
+    telling terms. That holds in any order of words: their rarity in ``corpus`` saves work and changes no verdict.
     """
-    seen = files.sample(_RARITY_SAMPLE, seed=0).select(F.explode(_words(F.col("text"))).alias("word"))
+
+    def __init__(self, templates: Mapping[str, Sequence[str]], min_cosine: float, corpus: DataFrame):
+        self._wordings = _wordings(corpus.sparkSession, templates)
+        self._index, self._min_cosine = _template_index(self._wordings), min_cosine
+        self._half = (min_cosine - 10**-_DECIMALS) ** 2 / 2
+        filed = _filed_terms(self._index, corpus, self._half)
+        self._words = {row.word for row in filed if row.is_needed}
+        self._telling = {row.term for row in filed if row.word in self._words}
+        self._common = {row.term for row in filed} - self._telling
+        self._highest_idf = max(row.idf for row in filed)
+
+    def with_telling_word(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``text`` has a telling word. No part of any other can match."""
+        worded = rows.withColumn("words", _words(F.col("text")))
+        return worded.where(f"exists(words, word -> word IN ({_listed(self._words)}))").drop("words")
+
+    def matches(self, passages: DataFrame) -> DataFrame:
+        """The rows whose ``text`` matches, with ``license``, ``cosine`` and ``evidence`` in its place.
+
+        The closest template decides on the family of licences, and the closest of that family whose version the
+        passage names on the licence. Without one it is ``unknown``. ``evidence`` grows with the matched wording.
+        """
+        passages = materialize_as_table(self._gated(passages).withColumn("digest", F.unhex(F.sha2("text", 256))))
+        distinct = passages.groupBy("digest", "text").agg(F.count("*").alias("uses"))
+        scored = self._scored(distinct.repartition(task_count(passages.sparkSession), "digest"))
+        places = passages.drop("text")
+        return lookup(places, scored, ["digest"], places.columns, "inner").drop("digest", "uses")
+
+    def _gated(self, passages: DataFrame) -> DataFrame:
+        termed = evaluated_once(self.with_telling_word(passages), "terms", _terms(F.col("text")))
+        telling = F.expr(f"size(filter(terms, term -> term IN ({_listed(self._telling)})))")
+        uncommon = F.expr(f"size(array_distinct(filter(terms, term -> term NOT IN ({_listed(self._common)}))))")
+
+        def may_match(uses: Column) -> Column:
+            # (1 + ln n) squared is at most 4n / e.
+            most = uses * (4 / math.e * self._highest_idf**2)
+            return most >= self._half * (most + (uncommon - uses) * _UNKNOWN_TERM_IDF**2)
+
+        return termed.where(bind(telling, may_match)).drop("terms")
+
+    def _scored(self, passages: DataFrame) -> DataFrame:
+        """Every step groups within a passage, so terms and postings never travel."""
+        counts = passages.select("digest", F.explode(_terms(F.col("text"))).alias("term")).groupBy("digest", "term")
+        own = (1 + F.log("count")) * F.coalesce("idf", F.lit(_UNKNOWN_TERM_IDF))
+        terms = counts.count().join(F.broadcast(self._index), "term", "left").withColumn("own", own)
+        lengths = terms.groupBy("digest").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
+        products = terms.select("digest", "own", F.inline("postings"))
+        dots = products.groupBy("digest", "wording").agg(F.sum(F.col("own") * F.col("weight")).alias("dot"))
+
+        cosine = F.round(F.col("dot") / F.col("length"), _DECIMALS)
+        close = dots.join(lengths.hint("shuffle_hash"), "digest").where(cosine >= self._min_cosine)
+        numbers = passages.select("digest", "uses", F.regexp_extract_all("text", F.lit(_NUMBER), 1).alias("numbers"))
+        named = close.join(numbers.hint("shuffle_hash"), "digest").join(F.broadcast(self._wordings), "wording")
+        agrees = F.isnull("version") | F.array_contains("numbers", F.col("version"))
+        evidence = F.round("dot", _DECIMALS).alias("evidence")
+        match = F.struct(-cosine, "license", "family", agrees.alias("agrees"), cosine.alias("cosine"), evidence)
+        ranked = named.groupBy("digest", "uses").agg(F.sort_array(F.collect_list(match)).alias("ranked"))
+
+        closest = F.col("ranked")[0]
+        fitting = F.get(F.filter("ranked", lambda each: each.agrees & (each.family == closest.family)), 0)
+        best = ranked.withColumn("best", F.coalesce(fitting, closest.withField("license", F.lit(UNKNOWN))))
+        return best.select("digest", "uses", "best.license", "best.cosine", "best.evidence")
+
+
+def _filed_terms(index: DataFrame, corpus: DataFrame, dispensable: float) -> list[Row]:
+    """Each ``term`` with its ``idf``, its rarest ``word``, and whether that ``is_needed`` by any template."""
+    seen = corpus.sample(_RARITY_SAMPLE, seed=0).select(F.explode(_words(F.col("text"))).alias("word"))
     uses = seen.join(F.broadcast(index.select(F.col("term").alias("word"))), "word").groupBy("word").count()
-    words = index.select("term", F.inline("postings")).withColumn("word", F.explode(F.split("term", " ")))
+    words = index.select("term", "idf", F.inline("postings")).withColumn("word", F.explode(F.split("term", " ")))
     rarest = F.max(F.struct(-F.coalesce("count", F.lit(0)), F.length("word"), "word")).alias("rarest")
-    filed = words.join(F.broadcast(uses), "word", "left").groupBy("wording", "term", "weight").agg(rarest)
-    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("wording").orderBy("rarest")))
-    telling = filed.withColumn("reach", reach).where(F.col("reach") >= min_cosine - 10**-_DECIMALS)
-    return sorted(word for (word,) in telling.select("rarest.word").distinct().collect())
-
-
-def _passages(text: Column, is_license_file: Column, telling_words: list[str]) -> Column:
-    """What is compared: each line and each paragraph with a telling word, anywhere, and all of a licence file.
+    filed = words.join(F.broadcast(uses), "word", "left").groupBy("wording", "term", "idf", "weight").agg(rarest)
+    filed = filed.withColumn("share", F.sum(F.col("weight") ** 2).over(Window.partitionBy("wording").orderBy("rarest")))
+    return filed.groupBy("term", "idf", "rarest.word").agg((F.max("share") >= dispensable).alias("is_needed")).collect()
 
-    A line of nothing but comment marks parts paragraphs as an empty one does.
-    """
-
-    def can_match(passage: Column) -> Column:
-        return F.exists(_words(passage), lambda word: word.isin(telling_words))
 
-    blocks = F.concat(F.split(text, r"\n[ \t\r#*/;-]*+\n"), F.split(text, "\n"))
-    whole = F.array_compact(F.array(F.when(is_license_file, text)))
-    return F.when(can_match(text), F.array_union(F.filter(blocks, can_match), whole)).otherwise(whole)
+def _listed(terms: Iterable[str]) -> str:
+    """Terms as a list in SQL. They hold no quotes, and none is empty."""
+    return ", ".join(f"'{term}'" for term in ["", *sorted(terms)])
 
 
 def _words(text: Column) -> Column:
@@ -84,19 +129,29 @@ def _terms(text: Column) -> Column:
     return bind(_words(text), with_pairs)
 
 
-def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each ``term`` with its ``idf`` and its ``postings`` in the unit-length template vectors."""
-    wordings = [(name, text) for name, own in templates.items() for text in (*own, f"SPDX-License-Identifier: {name}")]
-    if not 0 < sum(len(text) for _, text in wordings) <= MAX_TEMPLATE_CHARS:
+def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each numbered ``wording`` with its ``license``, that one's ``family``, and its ``version`` if it names it."""
+    rows = []
+    for name, own in templates.items():
+        family, version = re.fullmatch(rf"(?s)(.*?)(?:-{_NUMBER}(?:-only|-or-later)?)?", name).groups()
+        for text in (*own, f"SPDX-License-Identifier: {name}"):
+            named = version if version in re.findall(_NUMBER, text) else None
+            rows.append({"wording": len(rows), "license": name, "family": family, "version": named, "text": text})
+    if not 0 < sum(len(row["text"]) for row in rows) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates are broadcast, and must hold 1 to {MAX_TEMPLATE_CHARS} characters.")
-    names, texts = (F.lit(list(column)) for column in zip(*wordings, strict=True))
-    rows = spark.range(0, len(wordings), 1, 1).select(F.col("id").cast("int").alias("wording"))
-    counts = rows.select("wording", F.explode(_terms(texts[F.col("wording")])).alias("term")).groupBy("wording", "term")
+    schema = "array<struct<wording: int, license: string, family: string, version: string, text: string>>"
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
+
+
+def _template_index(wordings: DataFrame) -> DataFrame:
+    """Each ``term`` with its ``idf`` and its ``postings`` in the unit-length template vectors."""
+    terms = wordings.coalesce(1).select("wording", F.explode(_terms(F.col("text"))).alias("term"))
     weighted = (
-        counts.count()
-        .withColumn("idf", 1 + F.log(len(wordings) / F.count("*").over(Window.partitionBy("term"))))
+        terms.groupBy("wording", "term")
+        .count()
+        .withColumn("idf", 1 + F.log(wordings.count() / F.count("*").over(Window.partitionBy("term"))))
         .withColumn("raw", (1 + F.log("count")) * F.col("idf"))
         .withColumn("weight", F.col("raw") / F.sqrt(F.sum(F.col("raw") ** 2).over(Window.partitionBy("wording"))))
     )
-    posting = F.struct(names[F.col("wording")].alias("license"), "wording", "weight")
-    return materialize_as_table(weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")))
+    postings = F.collect_list(F.struct("wording", "weight")).alias("postings")
+    return materialize_as_table(weighted.groupBy("term", "idf").agg(postings))

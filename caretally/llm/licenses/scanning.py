@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretally.llm.joins import lookup, sized
-from caretally.llm.licenses.matching import best_licenses
-from caretally.llm.licenses.templates import RESERVATION, TEMPLATES
+from caretally.llm.licenses.matching import Matcher
+from caretally.llm.licenses.notices import precedence, stated_licenses
+from caretally.llm.licenses.templates import TEMPLATES, UNKNOWN
 from caretally.llm.tables import whole_text
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([._-](?!(py|js|ts|go|rs|c|h|java)\z)[^/]*)?\z"
@@ -16,12 +17,17 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([._-](?!(py|js|ts|go|rs|c|h
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_cosine: float = 0.55
 ) -> DataFrame:
-    """Give ``doc_id``, ``path``, ``license``, ``cosine`` and ``inherited_from`` for rows of id, path and ``text``.
+    """Give ``doc_id``, ``path``, ``license``, ``cosine``, ``inherited_from`` and ``licenses`` for each file.
 
-    A file has the licence of the template that one of its passages is closest to, at ``min_cosine`` or more. Without
-    one it inherits from the recognised licence file in the nearest folder above it, whose path is ``inherited_from``.
-    Without that too, its licence is null. A grant beats "all rights reserved"; then the higher cosine wins, then the
-    first name. Paths are parted by slashes, and doubled or leading ones are ignored.
+    ``files`` has ``doc_id``, ``path`` and ``text``. A file has the licence of the template that one of its passages is
+    closest to, at ``min_cosine`` or more. A grant beats "all rights reserved", which does not count in a file that
+    points to a licence file; then the higher cosine wins, then the first name. A notice that denies a licence or
+    names another version of it gives ``unknown``. So does a licence file that matches neither as a whole nor in its
+    opening paragraphs. ``licenses`` lists every licence found, also those of bundled parts further down.
+
+    A file that states nothing inherits from the licence file, known or not, in the nearest folder above it, whose path
+    is ``inherited_from``. Without that too, its licence is null. Paths are parted by slashes, and doubled or leading
+    ones are ignored.
 
     A null text counts as empty, and a file without a path neither inherits nor bequeaths. Texts of any length are
     searched whole. Every row gives one row, also if it is repeated or its id is null; an empty table gives none.
@@ -34,22 +40,23 @@ def scan_licenses(
         F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("folder"),
     )
-    matched = sized(best_licenses(files, templates, min_cosine))
+    matched = sized(stated_licenses(files, Matcher(templates, min_cosine, files)))
     own = files.drop("text").join(matched, "file", "left")
+    is_unrecognised = F.col("is_license_file") & F.isnull("license")
+    unknown = {"license": F.lit(UNKNOWN), "licenses": F.lit([UNKNOWN])}
+    own = own.withColumns({name: F.when(is_unrecognised, it).otherwise(F.col(name)) for name, it in unknown.items()})
+
     found = lookup(own, _folder_licenses(files, own), ["folder"], ["file"], "left")
-    return found.select(
-        "file.*",
-        F.coalesce("license", "source.license").alias("license"),
-        F.coalesce("cosine", "source.cosine").alias("cosine"),
-        F.when(F.isnull("license"), F.col("source.path")).alias("inherited_from"),
-    )
+    inherits = F.isnull("license")
+    stated = {name: F.when(inherits, F.col("source")[name]).otherwise(F.col(name)) for name in matched.columns[1:]}
+    found = found.withColumns(stated | {"inherited_from": F.when(inherits, F.col("source.path"))})
+    return found.select("file.*", "license", "cosine", "inherited_from", "licenses")
 
 
 def _folder_licenses(files: DataFrame, own: DataFrame) -> DataFrame:
     """The ``source`` of the licence of each folder that has one. Ancestors are listed per folder, not per file."""
-    rank = F.struct(F.col("license") == RESERVATION, -F.col("cosine"), "license", "cosine", "file.path")
-    declared = own.where(F.col("is_license_file") & F.isnotnull("license"))
-    declared = declared.groupBy(F.col("folder").alias("ancestor")).agg(F.min(rank).alias("source"))
+    rank = precedence(F.col("license"), F.col("cosine"), "file.path", "licenses")
+    declared = own.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(F.min(rank).alias("source"))
 
     folders = files.where(F.isnotnull("folder")).groupBy("folder").agg(F.count("*").alias("files"))
     depth = F.explode(F.sequence(F.lit(0), F.size(F.split("folder", "/"))))

@@ -1,14 +1,33 @@
-"""The wordings by which common licences are known: their short notices and their characteristic clauses."""
+"""The wordings by which common licences are known: their notices, their titles, and the terms of the short ones."""
+
+from pathlib import Path
+
+_BSD_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+    "other materials provided with the distribution."
+)
+_BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+
+
+def _gnu(name: str, version: str, dated: str, work: str = "program") -> tuple[str, ...]:
+    return (
+        f"Licensed under the GNU {name}, version {version}",
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+        "any later version.",
+        f"GNU {name.upper()} Version {version}, {dated}",
+    )
+
 
 # By SPDX identifier.
 TEMPLATES: dict[str, tuple[str, ...]] = {
-    "AGPL-3.0": (
-        "Licensed under the GNU Affero General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version.",
-        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
-    ),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -16,24 +35,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "http://www.apache.org/licenses/LICENSE-2.0",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
-    "BSD-2-Clause": (
-        "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
-        "this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the "
-        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
-        "other materials provided with the distribution.",
-    ),
-    "BSD-3-Clause": (
-        "BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met: Redistributions of source code must retain the above copyright notice, "
-        "this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the "
-        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
-        "other materials provided with the distribution. Neither the name of the copyright holder nor the names of "
-        "its contributors may be used to endorse or promote products derived from this software without specific "
-        "prior written permission.",
-    ),
+    "BSD-2-Clause": ("BSD 2-Clause License", _BSD_CLAUSES),
+    "BSD-3-Clause": ("BSD 3-Clause License", f"{_BSD_CLAUSES} {_BSD_THIRD_CLAUSE}"),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
@@ -47,32 +50,19 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal",),
-    "GPL-2.0": (
-        "Licensed under the GNU General Public License, version 2",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",
-        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
-    ),
-    "GPL-3.0": (
-        "Licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-    ),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002",),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008",),
+    "GPL-1.0": _gnu("General Public License", "1", "February 1989"),
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
     "ISC": (
         "Licensed under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "LGPL-3.0": (
-        "Licensed under the GNU Lesser General Public License, version 3",
-        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version.",
-        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-    ),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007", "library"),
     "LicenseRef-Proprietary": ("All rights reserved", "Copyright (c) All rights reserved"),
     "MIT": (
         "Licensed under the MIT License",
@@ -83,6 +73,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "conditions: The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software.",
     ),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
@@ -93,3 +84,11 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 
 # Open licences are often preceded by this reservation, so it counts only where nothing is granted.
 RESERVATION = "LicenseRef-Proprietary"
+# Terms that are there but cannot be named. They must not be mistaken for none, which would inherit a grant.
+UNKNOWN = "unknown"
+
+
+def with_full_texts(folder: str) -> dict[str, tuple[str, ...]]:
+    """These templates and the whole licences in a local folder, whose files are named ``<SPDX identifier>.txt``."""
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in sorted(Path(folder).glob("*.txt"))}
+    return TEMPLATES | {name: (*TEMPLATES.get(name, ()), text) for name, text in texts.items()}

@@ -1,11 +1,16 @@
+import math
+import random
+import re
 import textwrap
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from caretally.llm.licenses import matching
+from caretally.llm.licenses.matching import Matcher
 from caretally.llm.licenses.scanning import scan_licenses
-from caretally.llm.licenses.templates import TEMPLATES
+from caretally.llm.licenses.templates import TEMPLATES, with_full_texts
 
 FILES = "doc_id long, path string, text string"
 MIT, GPL, BSD = TEMPLATES["MIT"][1], TEMPLATES["GPL-3.0"][1], TEMPLATES["BSD-3-Clause"][1]
@@ -51,15 +56,79 @@ def test_own_templates_need_no_legal_words(table):
     assert [row.license for row in found] == ["Easy", "Frei", None]
 
 
+def plain_cosines(passages):
+    """Each passage's highest TF-IDF cosine with any wording."""
+
+    def counted(text):
+        words = re.findall(r"[^\W_]+(?:\.[0-9]+)?", text.lower())
+        return Counter([*words, *pairwise(words)])
+
+    def unit_vector(counts):
+        weights = {term: (1 + math.log(count)) * idf.get(term, 2.0) for term, count in counts.items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    wordings = [counted(text) for name, own in TEMPLATES.items() for text in (*own, f"SPDX-License-Identifier: {name}")]
+    frequencies = Counter(term for wording in wordings for term in wording)
+    idf = {term: 1 + math.log(len(wordings) / frequency) for term, frequency in frequencies.items()}
+    vectors = list(map(unit_vector, wordings))
+    for own in map(unit_vector, map(counted, passages)):
+        yield max(sum(own[term] * vector[term] for term in own.keys() & vector.keys()) for vector in vectors)
+
+
 @pytest.mark.parametrize("min_cosine", [0.2, 0.55])
-def test_no_passage_that_is_passed_over_would_have_matched(table, monkeypatch, min_cosine):
-    wordings = [wording.split() for own in TEMPLATES.values() for wording in own]
+def test_cosines_are_those_of_plain_tf_idf_and_no_passage_that_matches_is_passed_over(table, min_cosine):
+    draw, wordings = random.Random(0), [wording.split() for own in TEMPLATES.values() for wording in own]
     scraps = {" ".join(words[at : at + size]) for words in wordings for size in (1, 2, 4) for at in range(len(words))}
-    files = table([(text, False) for text in scraps], "text string, is_license_file boolean")
-    files = files.withColumn("file", F.col("text"))
-    found = sorted(matching.best_licenses(files, TEMPLATES, min_cosine).collect())
-    monkeypatch.setattr(matching, "_passages", lambda text, *_: F.array(text))
-    assert found and found == sorted(matching.best_licenses(files, TEMPLATES, min_cosine).collect())
+    for words in wordings * 6:
+        diluting = ("".join(draw.choices("qxzjk", k=4)) for _ in range(int(2 ** draw.uniform(0, 10))))
+        scraps.add(" ".join([*words[draw.randrange(len(words)) :] * draw.choice([1, 3]), *diluting]))
+    passages = table([(text, text) for text in scraps], "name string, text string").select("name", "text")
+    found = dict(Matcher(TEMPLATES, min_cosine, passages).matches(passages).select("name", "cosine").collect())
+    expected = {text: cosine for text, cosine in zip(scraps, plain_cosines(scraps)) if cosine >= min_cosine}
+    assert 0 < len(found) < len(scraps) and found == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_denial_another_version_or_unrecognised_terms_inherit_no_grant(table):
+    # The restrictive terms are made up for the test.
+    forbidding = "You may look at this code but not copy it.\n\n" * 6 + "Licensed under the MIT License"
+    files = {
+        "LICENSE": (MIT, "MIT", None),
+        "a.py": ("# This file is not\n# licensed under the MIT License", "unknown", None),
+        "b.py": ("# Licensed under CC BY-NC 3.0", "unknown", None),
+        "c.py": ("# Licensed under the GNU Lesser General Public License, v2.1", "LGPL-2.1", None),
+        "d.py": ("All rights reserved. Use is governed by the LICENSE file.", "MIT", "LICENSE"),
+        "e.py": ("All rights reserved.", "LicenseRef-Proprietary", None),
+        "vendor/LICENSE": (forbidding, "unknown", None),
+        "vendor/lib/f.py": ("code", "unknown", "vendor/LICENSE"),
+        "other/COPYING": (None, "unknown", None),
+        "other/g.py": ("code", "unknown", "other/COPYING"),
+    }
+    found = licenses_of(table, [(path, case[0]) for path, case in files.items()])
+    assert found == [case[1:] for case in files.values()]
+
+
+def test_a_licence_file_is_named_by_its_opening_and_lists_what_it_bundles(table):
+    clauses = re.sub(" (Redistributions|Neither)", r"\n\n  * \1", BSD).replace("copyright holder", "Example Team")
+    text = f"Copyright (c) Example Team.\nAll rights reserved.\n\n{clauses}\n\nNo warranty.\n\nBundled:\n\n{GPL}"
+    found = scan_licenses(table([(1, "LICENSE.txt", text), (2, "a.py", "")], FILES)).collect()
+    assert [(row.license, row.licenses) for row in found] == [("BSD-3-Clause", ["BSD-3-Clause", "GPL-3.0"])] * 2
+
+
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_real_licence_texts_get_their_own_name_or_none_until_their_full_text_is_a_template(table, tmp_path):
+    names = {name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+    names |= {name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()}
+    names |= {"BSD": "BSD-3-Clause", "Artistic": "unknown"}
+    files = [(f"{name}/LICENSE", (SYSTEM_LICENSES / name).read_text()) for name in names]
+    assert [license for license, _ in licenses_of(table, files)] == list(names.values())
+
+    (tmp_path / "Artistic-1.0-Perl.txt").write_text(files[-1][1])
+    found = scan_licenses(table([(1, *files[-1])], FILES), with_full_texts(str(tmp_path)))
+    assert found.first().license == "Artistic-1.0-Perl"
 
 
 def test_files_inherit_from_the_nearest_licence_file_above_them(table, join_plan):
@@ -71,7 +140,7 @@ def test_files_inherit_from_the_nearest_licence_file_above_them(table, join_plan
         "repo/vendor/x/y.c": ("", "GPL-3.0", "repo/vendor/COPYING.txt"),
         "repo/vendor/x/own.c": (header(BSD), "BSD-3-Clause", None),
         "repo/a/license.py": (header(BSD), "BSD-3-Clause", None),
-        "repo/a/b/LICENSE": ("see above", "MIT", "repo/LICENSE"),
+        "repo/a/c/LICENSE": ("see above", "unknown", None),
         "repo2/e.py": ("code", None, None),
         "dual/LICENSE-MIT": (MIT, "MIT", None),
         "dual/LICENSE-GPL": (GPL, "GPL-3.0", None),
