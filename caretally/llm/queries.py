@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caretally.llm.decontamination import find_contamination
 from caretally.llm.exact_dedup import Deduplicator
+from caretally.llm.licenses.scanning import scan_licenses
 from caretally.llm.line_dedup import drop_common_lines
 from caretally.llm.near_duplicates.join import find_near_duplicates
 from caretally.llm.near_duplicates.similarity import Similarity
@@ -19,13 +20,15 @@ from caretally.llm.pii.redaction import find_personal_data
 from caretally.llm.search.index import SearchIndex
 from caretally.llm.search.terms import Bm25
 from caretally.llm.secret_scans.examples import starter_findings
-from caretally.llm.secret_scans.scanning import corpus_dictionary, fit_secret_model, scan_for_secrets
+from caretally.llm.secret_scans.features import CODE_WORDS
+from caretally.llm.secret_scans.scanning import fit_secret_model, scan_for_secrets
 from caretally.llm.tables import corpus_table
 from caretally.llm.tokens.counting import count_prefix_tokens, longest_prefix_within
 from caretally.llm.tokens.packing import pack_documents
 from caretally.llm.tokens.vocabulary import tokenizer_file
 from caretally.llm.toxicity.learning import fit_toxicity
 from caretally.llm.toxicity.model import ToxicityModel, score_toxicity
+from caretally.llm.url_filter import Rule, judge_urls
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -33,6 +36,12 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 ANCHOR_SPACING = 100
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -87,8 +96,7 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every candidate secret with the forest's verdict, and a digest in place of its value. The source is the path."""
     docs = corpus_table(spark, corpus_dir, "documents").select("doc_id", F.col("source").alias("path"), "text")
-    dictionary = corpus_dictionary(docs)
-    findings = scan_for_secrets(docs, fit_secret_model(starter_findings(spark, dictionary), dictionary))
+    findings = scan_for_secrets(docs, fit_secret_model(starter_findings(spark, CODE_WORDS), CODE_WORDS))
     digest = F.sha2("value", 256).alias("value_sha256")
     return findings.select("doc_id", "path", "start", "end", digest, "probability", "is_secret")
 
@@ -124,6 +132,16 @@ def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, labels.where(~_is_held_out()))
 
 
+def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Allow or block each page, by the host rules and then by a block list of URLs."""
+    return judge_urls(pages, listed, URL_RULES)
+
+
+def file_licenses(files: DataFrame) -> DataFrame:
+    """Each file's own or inherited licence, with all those found as one text."""
+    return scan_licenses(files).withColumn("licenses", F.array_join("licenses", ","))
+
+
 def ranked_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best under BM25."""
     index = SearchIndex.build(corpus_table(spark, corpus_dir, "documents"), Bm25(k1_tenths=8, b_percent=90))

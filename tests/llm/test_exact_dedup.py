@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from caretally.llm.exact_dedup import Deduplicator
@@ -58,3 +60,11 @@ def test_a_plain_read_is_streamed_in_place_and_a_filtered_one_is_copied(spark, t
 
 def test_an_empty_table_gives_no_rows(table):
     assert verdicts_of(Deduplicator.of(table([]))) == []
+
+
+def test_random_copies_in_several_files_agree_with_brute_force(table):
+    draw = random.Random(0)
+    rows = [(n, "".join(draw.choices("aAé \n", k=draw.randrange(5))) or draw.choice([None, ""])) for n in range(500)]
+    groups = [[other for other, copy in rows if (copy or "") == (text or "")] for _, text in rows]
+    expected = [(doc_id, max(group), len(group), doc_id == max(group)) for (doc_id, _), group in zip(rows, groups)]
+    assert verdicts_of(Deduplicator.of(table(rows).repartition(3))) == expected

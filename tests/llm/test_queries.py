@@ -98,7 +98,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_dir, ta
     leaked = column_by_id(sample_dir, "benchmark", "text")[0]
     # The abusive sentence is made up for the test.
     rows = [(1, prose("a")), (2, f"{prose('b')}. You idiot!"), (3, prose("a")), (4, prose("a", 98))]
-    rows += [(5, f"{prose('c')} {leaked}"), (6, None), (None, prose("d")), *[(7, prose("e", 3_000))] * 2]
+    rows += [(5, f"{prose('c')} {leaked}"), (6, None), (None, prose("d")), *[(7, prose("e", 60_000))] * 2]
+    rows.append((None, f"{prose('f')} {leaked}"))
     docs, columns, survivors = table(rows), table(rows).columns, []
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize_as_table(stage(spark, docs, sample_dir))

@@ -1,5 +1,9 @@
+import random
+import re
+
 from pyspark.sql import functions as F
 
+from caretally.llm import queries
 from caretally.llm.bloom import BloomFilter
 from caretally.llm.url_filter import Rule, canonical_url, judge_urls
 
@@ -52,3 +56,21 @@ def test_tied_rules_block_and_either_table_may_be_empty(table):
     pages, tied = table([(1, "http://a.org/")], PAGES), [Rule("allow", "org", "/"), Rule("block", "org", "/")]
     assert judge_urls(pages, pages.limit(0), tied).first().verdict == "block"
     assert judge_urls(pages.limit(0), pages, RULES).count() == 0
+
+
+def test_random_urls_agree_with_brute_force(table):
+    draw = random.Random(0)
+    labels = ["example", "Example", "net", "com", "org"]
+    hosts = [".".join(draw.choices(labels, k=draw.randint(1, 3))) for _ in range(99)]
+    urls = [f"http://{draw.choice(hosts)}/{draw.choice(['en', 'de', 'fr'])}/{draw.randrange(4)}" for _ in range(3_000)]
+    listed = {url.lower() for url in urls[::9]}
+
+    def judged(url):
+        host, path = re.fullmatch("http://([^/]*)(.*)", url.lower()).groups()
+        rules = (rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}"))
+        fitting = {rule.host + rule.path: rule.verdict for rule in rules if path.startswith(rule.path)}
+        rule = max(fitting, key=len, default=None)
+        return host, path, rule, fitting.get(rule, "block" if url.lower() in listed else "allow")
+
+    found = queries.url_verdicts(table(enumerate(urls), PAGES), table(zip(listed), "url string"))
+    assert [row[1:5] for row in found.orderBy("page_id").collect()] == list(map(judged, urls))
