@@ -22,7 +22,7 @@ CODE_WORDS = frozenset(
 _NO_WRAPPER = r"""(?!["']?(?:(?:\w++:)?//|Bearer\b))"""
 # A whole value after a name: in quotes, bare up to a space or the next parameter, or as the text of an element.
 _VALUE = r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|((?:[^\s"',;&.]|[,;&.](?!\w++=|\s|\Z))++))"""
-_ASSIGNED = re.compile(rf"(?>:=|=>|[:=])[ \t]*+{_NO_WRAPPER}{_VALUE}|>{_NO_WRAPPER}([^<>\n]++)</")
+_ASSIGNED = re.compile(rf"(?>:=|=>|:|={{1,3}})[ \t]*+{_NO_WRAPPER}{_VALUE}|>{_NO_WRAPPER}([^<>\n]++)</")
 _STATED = re.compile(rf"assword (?:is|was) {_VALUE}")
 _MARK = re.compile("[:=>]")
 _SHORTEST_UNNAMED = 6

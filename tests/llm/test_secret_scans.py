@@ -65,6 +65,7 @@ Login is admin and the password is «Sunflower77!», do not share it.
 pwd=«x7#Kq»
 {"client_secret": "«f3A9-kk2L_0pZx~71mQe»"}
 note = "rotate «ghp_u8Jd02LmQp5ZxVb7Nc4Rt1Yw9Ke3Hs6Ga0Fi» soon"
+if (password === "«n0t;4 U2!»") {
 db.password=«m0nk3yBus1n3ss»
 GET /feed?token=«b7e19c44d02f4a6b9e31»&page=2
 password = os.environ["DB_PASSWORD"]
