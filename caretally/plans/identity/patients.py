@@ -1,6 +1,6 @@
 """Matching patients by name, and where it goes wrong: one person under several names, or several under one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.functions.dates import iso_date, loose_date, text_date
@@ -23,22 +23,29 @@ IDENTITY_CLUSTERS = Table("patient_identity_clusters")
 
 EVENT_TABLES = ("bookings", "prescriptions", "teleclosures", "visits")
 EVENT_COLUMNS = ("source", "seq", "patient", "event_date", "status", "drug", "record_no")
-_VISITOR = ("last_name", "first_name", "middle_name")
 
 
 def patient_events(table: str, rows: DataFrame, *carried: str) -> DataFrame:
     """The named and dated rows of one of the four tables, with the detail column that it has, if any."""
-    name, day, *details = {
-        "bookings": lambda: (booking_name("patient"), F.col("slot_ts").cast("date"), "status"),
-        "prescriptions": lambda: (name_key("patient"), loose_date("issued_on"), "drug"),
-        "teleclosures": lambda: (name_key("patient"), text_date("closed_at")),
-        "visits": lambda: (name_key(full_name(*_VISITOR)), iso_date("visit_date"), "record_no"),
-    }[table]()
+    name, day, details = _name_day_and_details(table)
     rows = rows.where(~is_subtotal()) if table == "bookings" else rows
     keyed = with_computed(rows, patient=name, event_date=day).where(all_present(["patient", "event_date"]))
     return keyed.select(F.lit(table).alias("source"), "seq", "patient", "event_date", *details, *carried)
 
 
+def _name_day_and_details(table: str) -> tuple[Column, Column, list[str]]:
+    match table:
+        case "bookings":
+            return booking_name("patient"), F.col("slot_ts").cast("date"), ["status"]
+        case "prescriptions":
+            return name_key("patient"), loose_date("issued_on"), ["drug"]
+        case "teleclosures":
+            return name_key("patient"), text_date("closed_at"), []
+        case "visits":
+            return name_key(full_name("last_name", "first_name", "middle_name")), iso_date("visit_date"), ["record_no"]
+    raise ValueError(f"Table {table} holds no events of patients.")
+
+
 def patient_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put bookings, prescriptions, teleclosures and visits into one numbered history per patient name.
 

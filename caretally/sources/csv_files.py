@@ -64,25 +64,32 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _pieces(content: Column) -> Column:
     """A file's pieces in order; at least one, which is empty if the file has a ``fault``."""
 
-    def numbered(texts: Column) -> Column:
-        def add_start(starts: Column, text: Column) -> Column:
-            return F.array_append(starts, F.element_at(starts, -1) + F.regexp_count(text, F.lit(_RECORD)))
-
-        starts = F.aggregate(F.slice(texts, 1, F.size(texts) - 1), F.lit([0]).cast("array<int>"), add_start)
-        shared = F.struct(F.regexp_extract(texts[0], _RECORD, 0).alias("header"), starts.alias("starts"))
-        return _let(shared, lambda of: F.transform(texts, lambda text, n: piece(n, text, of.header, of.starts[n])))
-
-    def piece(*values: Column | int | str, fault: str | None = None) -> Column:
-        named = zip(("piece", "text", "header", "records_before"), map(F.lit, values))
-        return F.struct(*(value.alias(name) for name, value in named), F.lit(fault).cast("string").alias("fault"))
+    def faulty(fault: str) -> Column:
+        return F.array(_piece(F.lit(0), F.lit(""), F.lit(""), F.lit(0), fault))
 
     return (
-        F.when(content.isNull() | (F.length(content) == 0), F.array(piece(0, "", "", 0, fault="empty")))
-        .when(~F.is_valid_utf8(content.cast("string")), F.array(piece(0, "", "", 0, fault="undecodable")))
-        .otherwise(_let(_cut_at_record_ends(content), numbered))
+        F.when(content.isNull() | (F.length(content) == 0), faulty("empty"))
+        .when(~F.is_valid_utf8(content.cast("string")), faulty("undecodable"))
+        .otherwise(_let(_cut_at_record_ends(content), _numbered))
     )
 
 
+def _piece(number: Column, text: Column, header: Column, records_before: Column, fault: str | None = None) -> Column:
+    fields = number.alias("piece"), text.alias("text"), header.alias("header"), records_before.alias("records_before")
+    return F.struct(*fields, F.lit(fault).cast("string").alias("fault"))
+
+
+def _numbered(texts: Column) -> Column:
+    def add_start(starts: Column, text: Column) -> Column:
+        return F.array_append(starts, F.element_at(starts, -1) + F.regexp_count(text, F.lit(_RECORD)))
+
+    def pieces_of(file: Column) -> Column:
+        return F.transform(texts, lambda text, number: _piece(number, text, file.header, file.starts[number]))
+
+    starts = F.aggregate(F.slice(texts, 1, F.size(texts) - 1), F.lit([0]).cast("array<int>"), add_start)
+    return _let(F.struct(F.regexp_extract(texts[0], _RECORD, 0).alias("header"), starts.alias("starts")), pieces_of)
+
+
 def _cut_at_record_ends(content: Column) -> Column:
     """The text after any byte-order mark, in parts that hold whole records. Only the last can hold none."""
 

@@ -16,7 +16,7 @@ from tests.support.tables import write_tables
 
 VISITS = LAYOUTS["visits"]
 HEADERS = [field.place for field in VISITS.fields]
-SPECIAL = [*'",\n\r \t\\#\x00aё😀￿', '""', "\r\n", "null", "\N{BYTE ORDER MARK}"]
+SPECIAL = [*'",\n\r \t\\#\x00aё😀\uffff', '""', "\r\n", "null", "\N{BYTE ORDER MARK}"]
 
 
 def plain_lines(content):
