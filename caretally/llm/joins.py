@@ -62,7 +62,7 @@ def without(rows: DataFrame, unwanted: DataFrame, reused: bool = False) -> DataF
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows with the other columns of a ``table`` that has one row per key, null where it has none.
 
-    If this takes a shuffle, ``rows`` are read twice, and those without a partner go round it.
+    If this takes a shuffle, ``rows`` are read twice, and those without a partner bypass it.
     """
     table, is_small = _measured(table)
     if is_small:
