@@ -29,22 +29,20 @@ _NUMBER = r"([0-9]++(?:\.[0-9]++)??)(?:\.0)?(?!\.?[0-9])"
 
 
 class Matcher:
-    """The templates' index, and a gate that passes every passage which can reach ``min_cosine`` with one of them.
+    """The templates' index, and two gates that pass every passage which can reach ``min_cosine`` with one of them.
 
-    Each term is filed under its rarest word. A template does without its commonest words for as long as their terms
-    hold less than half of ``min_cosine`` squared of its unit vector; all other terms are *telling*. By the
-    Cauchy-Schwarz inequality, a passage that matches must then have the other half of its own squared length in
-    telling terms. That holds in any order of words: their rarity in ``corpus`` saves work and changes no verdict.
+    A cosine is at most the length of either unit vector on the terms that both share. So a passage must have enough of
+    its own length in terms that the templates know. It must also have a *telling* word: each term is filed under its
+    rarest word, and a template does without its commonest words for as long as their terms fall short together. That
+    holds in any order of words, so their rarity in ``corpus`` saves work and changes no verdict.
     """
 
     def __init__(self, templates: Mapping[str, Sequence[str]], min_cosine: float, corpus: DataFrame):
         self._wordings = _wordings(corpus.sparkSession, templates)
         self._index, self._min_cosine = _template_index(self._wordings), min_cosine
-        self._half = (min_cosine - 10**-_DECIMALS) ** 2 / 2
-        filed = _filed_terms(self._index, corpus, self._half)
-        self._words = {row.word for row in filed if row.is_needed}
-        self._telling = {row.term for row in filed if row.word in self._words}
-        self._common = {row.term for row in filed} - self._telling
+        self._min_share = (min_cosine - 10**-_DECIMALS) ** 2
+        filed = _filed_terms(self._index, corpus, self._min_share)
+        self._words, self._known = {row.word for row in filed if row.is_needed}, {row.term for row in filed}
         self._highest_idf = max(row.idf for row in filed)
 
     def with_telling_word(self, rows: DataFrame) -> DataFrame:
@@ -59,26 +57,26 @@ class Matcher:
         passage names on the licence. Without one it is ``unknown``. ``evidence`` grows with the matched wording.
         """
         passages = materialize_as_table(self._gated(passages).withColumn("digest", F.unhex(F.sha2("text", 256))))
-        distinct = passages.groupBy("digest", "text").agg(F.count("*").alias("uses"))
-        scored = self._scored(distinct.repartition(task_count(passages.sparkSession), "digest"))
+        scored = self._scored(materialize_as_table(passages.groupBy("digest", "text").agg(F.count("*").alias("uses"))))
         places = passages.drop("text")
         return lookup(places, scored, ["digest"], places.columns, "inner").drop("digest", "uses")
 
     def _gated(self, passages: DataFrame) -> DataFrame:
         termed = evaluated_once(self.with_telling_word(passages), "terms", _terms(F.col("text")))
-        telling = F.expr(f"size(filter(terms, term -> term IN ({_listed(self._telling)})))")
-        uncommon = F.expr(f"size(array_distinct(filter(terms, term -> term NOT IN ({_listed(self._common)}))))")
 
-        def may_match(uses: Column) -> Column:
+        def may_match(known: Column) -> Column:
             # (1 + ln n) squared is at most 4n / e.
-            most = uses * (4 / math.e * self._highest_idf**2)
-            return most >= self._half * (most + (uncommon - uses) * _UNKNOWN_TERM_IDF**2)
+            most = known * (4 / math.e * self._highest_idf**2)
+            others = (F.size(F.array_distinct("terms")) - known) * _UNKNOWN_TERM_IDF**2
+            return most >= self._min_share * (most + others)
 
-        return termed.where(bind(telling, may_match)).drop("terms")
+        known_uses = F.expr(f"size(filter(terms, term -> term IN ({_listed(self._known)})))")
+        return termed.where(bind(known_uses, may_match)).drop("terms")
 
     def _scored(self, passages: DataFrame) -> DataFrame:
         """Every step groups within a passage, so terms and postings never travel."""
-        counts = passages.select("digest", F.explode(_terms(F.col("text"))).alias("term")).groupBy("digest", "term")
+        texts = passages.repartition(task_count(passages.sparkSession), "digest")
+        counts = texts.select("digest", F.explode(_terms(F.col("text"))).alias("term")).groupBy("digest", "term")
         own = (1 + F.log("count")) * F.coalesce("idf", F.lit(_UNKNOWN_TERM_IDF))
         terms = counts.count().join(F.broadcast(self._index), "term", "left").withColumn("own", own)
         lengths = terms.groupBy("digest").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
@@ -87,7 +85,7 @@ class Matcher:
 
         cosine = F.round(F.col("dot") / F.col("length"), _DECIMALS)
         close = dots.join(lengths.hint("shuffle_hash"), "digest").where(cosine >= self._min_cosine)
-        numbers = passages.select("digest", "uses", F.regexp_extract_all("text", F.lit(_NUMBER), 1).alias("numbers"))
+        numbers = texts.select("digest", "uses", F.regexp_extract_all("text", F.lit(_NUMBER), 1).alias("numbers"))
         named = close.join(numbers.hint("shuffle_hash"), "digest").join(F.broadcast(self._wordings), "wording")
         agrees = F.isnull("version") | F.array_contains("numbers", F.col("version"))
         evidence = F.round("dot", _DECIMALS).alias("evidence")
