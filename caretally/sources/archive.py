@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from caretally.sinks.batches import KeyedTable
 from caretally.sinks.store import Store
 from caretally.sources import reports
+from caretally.sources.landing import SPLIT_URI
 from caretally.sources.loads import Loads
 from caretally.sources.tables import FILING, read_table
 
@@ -36,7 +37,7 @@ class Archive:
         """
         loads = Loads(self._store, f"loads/{self._table}", input_dir, self._table)
         for load, files in loads.pending(self._newest.last_batch()):
-            numbered = files.withColumn("load", F.lit(load))
+            numbered = files.drop(SPLIT_URI).withColumn("load", F.lit(load))
             self._store.replace_partitions(f"{self._table}.parquet", numbered, [*FILING, "load"], ["file_id"])
             self._newest.merge(load, files.drop("content"), reports.newest_of_both)
 

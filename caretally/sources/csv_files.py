@@ -2,7 +2,8 @@
 
 Spark's CSV source numbers no records, and takes one header for all files. So a file is cut at record ends into pieces
 of a few megabytes, each of which knows the file's header and how many records precede it. Any task can then parse
-any piece, with ``from_csv`` and a corrupt-record column, and a large file is shared among many.
+any piece, with ``from_csv`` and a corrupt-record column, and a large file is shared among many. A file that is a cell
+of a table, or small, is cut in its row; ``csv_splits`` cuts the large ones of a landing folder where they lie.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,21 +13,18 @@ from pyspark.sql import functions as F
 
 from caretally.operators.frames import spread, with_computed
 from caretally.runtime import task_count
+from caretally.sources.csv_splits import split_pieces
+from caretally.sources.csv_syntax import FIELD, FINISHED_RECORDS, QUOTED, RECORD, WELL_QUOTED
+from caretally.sources.landing import SPLIT_URI
 from caretally.sources.layouts import Layout
 from caretally.sources.unpack import FILE, MALFORMED, OK, ROW
 
 PIECE_BYTES = 2 << 20
 
-# A quote counts only at the start of a field, and one that is never closed runs to the end. Nothing here backtracks.
-_QUOTED = r'"((?:[^"]++|"")*+)"?'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_FINISHED_RECORDS = rf"\A(?:[\r\n]*+{_RECORD}[\r\n])*+"
-_WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"]*+)(?:,|\z))*+\z'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode()
 
 # ``from_csv`` needs a schema for each width, so the plan holds the commonest ones. It fails on a record of over 20,480
-# fields, takes U+FFFF for a line end and garbles stray quotes. Such records are split by the patterns above.
+# fields, takes U+FFFF for a line end, drops a leading U+FEFF and garbles stray quotes. Patterns split such records.
 _SCHEMAS, _WIDEST_SCHEMA, _LONGEST_PARSED = 16, 512, 20_000
 _CSV_OPTIONS = """map('escape', '"', 'charToEscapeQuoteEscaping', '"', 'columnNameOfCorruptRecord', 'corrupt')"""
 # The pieces of a file with more than these are worth a shuffle.
@@ -40,8 +38,8 @@ def csv_lines(files: DataFrame, layout: Layout, with_extras: bool = False) -> Da
     fewer fields than its header becomes a malformed line, with its fields as cells. The headers are read at once,
     as Spark's own source does, to know the schemas.
     """
-    origin = [name for name in files.columns if name != "content"]
-    pieces = _judged(files.select(*origin, F.inline(_let(F.col("content"), _pieces))), layout)
+    origin = [name for name in files.columns if name not in ("content", SPLIT_URI)]
+    pieces = _judged(_all_pieces(files, origin), layout)
     widths = pieces.where(F.col("verdict") == OK).groupBy("width").agg(F.count("*").alias("pieces"), F.max("piece"))
     common = widths.orderBy(F.desc("pieces"), "width").limit(_SCHEMAS).collect()
     if any(last_piece >= _PIECES_PER_TASK for _, _, last_piece in common):
@@ -49,13 +47,27 @@ def csv_lines(files: DataFrame, layout: Layout, with_extras: bool = False) -> Da
     else:
         pieces = spread(pieces)
 
-    texts = F.when(F.col("verdict") == OK, F.regexp_extract_all("text", F.lit(_RECORD), 0))
+    texts = F.when(F.col("verdict") == OK, F.regexp_extract_all("text", F.lit(RECORD), 0))
     texts = texts.when(F.col("piece") == 0, F.array(F.lit("")))
     records = pieces.select("*", F.posexplode(texts).alias("place", "record")).drop("text")
     parsed = with_computed(records, fields=_parsed([row.width for row in common if row.width <= _WIDEST_SCHEMA]))
     return _lines(parsed, origin, layout, with_extras)
 
 
+def _all_pieces(files: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """The pieces of all files. The content of those that can be read in byte ranges is never asked for."""
+
+    def cut_in_row(whole: DataFrame) -> DataFrame:
+        return whole.select(*origin, F.inline(_let(F.col("content"), _pieces)))
+
+    if SPLIT_URI in files.columns:
+        large = files.where(F.isnotnull(SPLIT_URI)).select(*origin, SPLIT_URI)
+        if uris := [uri for (uri,) in large.select(SPLIT_URI).collect()]:
+            split = large.join(split_pieces(files.sparkSession, uris), SPLIT_URI).drop(SPLIT_URI)
+            return cut_in_row(files.where(F.isnull(SPLIT_URI))).unionByName(split)
+    return cut_in_row(files)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a value once for several uses. A column would be copied into a row, and out of it for each use."""
     return F.transform(F.array(value), use)[0]
@@ -81,13 +93,13 @@ def _piece(number: Column, text: Column, header: Column, records_before: Column,
 
 def _numbered(texts: Column) -> Column:
     def add_start(starts: Column, text: Column) -> Column:
-        return F.array_append(starts, F.element_at(starts, -1) + F.regexp_count(text, F.lit(_RECORD)))
+        return F.array_append(starts, F.element_at(starts, -1) + F.regexp_count(text, F.lit(RECORD)))
 
     def pieces_of(file: Column) -> Column:
         return F.transform(texts, lambda text, number: _piece(number, text, file.header, file.starts[number]))
 
     starts = F.aggregate(F.slice(texts, 1, F.size(texts) - 1), F.lit([0]).cast("array<int>"), add_start)
-    return _let(F.struct(F.regexp_extract(texts[0], _RECORD, 0).alias("header"), starts.alias("starts")), pieces_of)
+    return _let(F.struct(F.regexp_extract(texts[0], RECORD, 0).alias("header"), starts.alias("starts")), pieces_of)
 
 
 def _cut_at_record_ends(content: Column) -> Column:
@@ -97,7 +109,7 @@ def _cut_at_record_ends(content: Column) -> Column:
         start = F.element_at(cuts, -1)
         # In Latin-1 a character is a byte, and the bytes of quotes and line ends mean nothing else in UTF-8.
         window = F.decode(F.substring(content, start + 1, limit - start), "ISO-8859-1")
-        return F.array_union(cuts, F.array(start + F.length(F.regexp_extract(window, _FINISHED_RECORDS, 0))))
+        return F.array_union(cuts, F.array(start + F.length(F.regexp_extract(window, FINISHED_RECORDS, 0))))
 
     def between(cuts: Column) -> Column:
         def part(start: Column, place: Column) -> Column:
@@ -125,18 +137,19 @@ def _split(record: Column) -> Column:
     """The fields of a record of any width; an empty one is null."""
 
     def unquoted(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
-        text = F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))
+        inside = F.replace(F.regexp_extract(field, rf"\A{QUOTED}", 1), F.lit('""'), F.lit('"'))
+        text = F.concat(inside, F.regexp_replace(field, rf"\A{QUOTED}", ""))
         return _let(text, lambda value: F.when(value != "", value))
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1), unquoted)
 
 
 def _parsed(widths: Sequence[int]) -> Column:
     """A record's fields, or null unless they are as many as its header's."""
     record = F.col("record")
     is_ordinary = (F.octet_length(record) <= _LONGEST_PARSED) & ~record.contains("\uffff")
-    is_ordinary &= ~record.contains('"') | record.rlike(_WELL_QUOTED)
+    is_ordinary &= ~record.startswith(_BYTE_ORDER_MARK.decode())
+    is_ordinary &= ~record.contains('"') | record.rlike(WELL_QUOTED)
     fields = _let(_split(record), lambda found: F.when(F.size(found) == F.col("width"), found))
     for width in widths:
         names = [f"field_{place}" for place in range(width)]

@@ -9,33 +9,45 @@ downloads. Hadoop's own listing tells which files those are, and they are read f
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally.filesystem import Folder, escape_glob
 from caretally.operators.frames import literal_table
 from caretally.runtime import scratch_folder
 
+# The column with the address of a file that is better read in byte ranges than whole, and the size from which it is.
+SPLIT_URI, SPLIT_FROM_BYTES = "split_uri", 16 << 20
+
 _LEVELS = ("report", "source", "file_name")
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?/"
 _COPYING_THREADS = 32
+# The text source would unpack a file with such a name.
+_PACKED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def read_landing_folder(spark: SparkSession, location: str) -> DataFrame:
     """Every landed file. Its content is read only if a job asks for it.
 
     ``loaded_at`` is the wall-clock time in the session's zone. ``file_id`` is a hash of the file's place and
-    time, so it stays the same from one scan to the next and changes when a file is downloaded again.
+    time, so it stays the same from one scan to the next and changes when a file is downloaded again. ``split_uri``
+    is null unless the file is large and Spark's text source can read it as it is.
     """
     folder = Folder(spark, location)
     files = _scanned(spark, folder)
     listed = literal_table(spark, zip(folder.names_at_depth(len(_LEVELS))), "name string")
     if skipped := [row.name for row in listed.join(files, "name", "left_anti").collect()]:
-        files = files.unionByName(_copied(spark, folder, skipped))
+        files = files.unionByName(_copied(spark, folder, skipped), allowMissingColumns=True)
 
     place = [F.get(F.split("name", "/"), depth).alias(level) for depth, level in enumerate(_LEVELS)]
     file_id = F.shiftrightunsigned(F.xxhash64(*place, "modified"), 1).alias("file_id")
-    return files.select(file_id, *place, F.col("modified").cast("timestamp_ntz").alias("loaded_at"), "content")
+    loaded_at = F.col("modified").cast("timestamp_ntz").alias("loaded_at")
+    return files.select(file_id, *place, loaded_at, "content", SPLIT_URI)
+
+
+def file_uri() -> Column:
+    """The address of a scanned row's file, spelt the same way by every source."""
+    return F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
 
 
 def _scanned(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -46,7 +58,9 @@ def _scanned(spark: SparkSession, folder: Folder) -> DataFrame:
     # Hadoop cannot work out the name of a checksum file from one with a colon.
     opens = ~F.substring_index(path, "/", -1).contains(":")
     found = spark.read.load(escape_glob(folder.root), "binaryFile", recursiveFileLookup=True)
-    return found.where((depth == len(_LEVELS)) & opens).select(name.alias("name"), modified, "content")
+    splits = (F.col("_metadata.file_size") >= SPLIT_FROM_BYTES) & ~path.rlike(_PACKED)
+    split_uri = F.when(splits, file_uri()).alias(SPLIT_URI)
+    return found.where((depth == len(_LEVELS)) & opens).select(name.alias("name"), modified, "content", split_uri)
 
 
 def _copied(spark: SparkSession, folder: Folder, names: list[str]) -> DataFrame:

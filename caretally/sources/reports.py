@@ -22,6 +22,7 @@ from caretally.operators.ordering import top_per_group
 from caretally.runtime import task_count
 from caretally.sources import layouts, unpack
 from caretally.sources.csv_files import csv_lines
+from caretally.sources.landing import SPLIT_URI
 from caretally.sources.layouts import ALL_LAYOUTS, LAYOUTS, Kind, Layout
 from caretally.sources.tables import FILING, SCHEMAS, TEXT_DATES, folder_of
 from caretally.sources.unpack import FILE, MALFORMED, OK, ROW
@@ -67,7 +68,7 @@ def decode(
     splits of a large table, so they are dealt to all tasks first. With ``only_known``, files of other reports are
     left out instead of being rejected.
     """
-    files = files.select(*_FILE_COLUMNS, "content", *FILING)
+    files = files.select(*_FILE_COLUMNS, "content", *FILING, *{SPLIT_URI}.intersection(files.columns))
     as_csv = [report for report, layout in known.items() if layout.file_format == "csv"]
     parts = [csv_lines(files_of(files, report).drop(*FILING), known[report], with_extras) for report in as_csv]
     if not only_known:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretally.operators.frames import literal_table
 from caretally.plans.intake import monitoring, steps
-from caretally.sources import csv_files
+from caretally.sources import csv_files, csv_splits, landing
 from caretally.sources.layouts import LAYOUTS
 from tests.support.comparing import assert_rows
 from tests.support.tables import write_tables
@@ -53,7 +53,7 @@ def test_records_and_their_numbers_are_those_of_a_plain_reader(spark, monkeypatc
     monkeypatch.setattr(csv_files, "PIECE_BYTES", piece_bytes)
     draw = random.Random(0)
     contents = [make(draw) for make in (written_file, file_with_stray_quotes) for _ in range(80)]
-    contents.append(f"{','.join(HEADERS)}\n{',' * 30_000}\na,,,,,".encode())
+    contents.append(f"{','.join(HEADERS)}\n{',' * 30_000}\na,,,,,\n\N{BYTE ORDER MARK}b,,,,,".encode())
     files = literal_table(spark, enumerate(contents), "file_id long, content binary")
     lines = csv_files.csv_lines(files, VISITS, with_extras=True).collect()
 
@@ -81,3 +81,46 @@ def test_a_large_file_is_parsed_by_many_tasks_in_the_jvm_and_judged_as_one(spark
     verdicts = monitoring.report_file_validation(spark, input_dir).select("verdict", "missing_headers", "data_rows")
     expected = [("ok", None, 5_000), ("undecodable", None, None), ("missing_header", 1, None), ("empty", None, None)]
     assert_rows(verdicts, expected)
+
+
+def land(folder, contents):
+    feed = folder / "report_files" / "visits" / "k=v [1] 50%+"
+    feed.mkdir(parents=True)
+    for number, content in enumerate(contents):
+        (feed / str(number)).write_bytes(content)
+    return str(folder)
+
+
+@pytest.mark.parametrize("run_lines", [1, 3])
+def test_files_read_in_byte_ranges_give_the_records_of_a_plain_reader(
+    spark, tmp_path, monkeypatch, configure, run_lines
+):
+    monkeypatch.setattr(landing, "SPLIT_FROM_BYTES", 1)
+    monkeypatch.setattr(csv_splits, "RUN_LINES", run_lines)
+    configure({"spark.sql.files.maxPartitionBytes": "20011", "spark.sql.files.openCostInBytes": "1"})
+    draw, header = random.Random(run_lines), ",".join(HEADERS)
+    contents = [make(draw) for make in (written_file, file_with_stray_quotes) for _ in range(40)]
+    contents += [f'{header}\na,,,,,"never\n\n""\nclosed{end}'.encode("utf-8-sig") for end in ("", "\n", "\r\n")]
+    contents.append((header + '\n"\n""",b,"\n\n,",,,' * 4_000).encode())
+    files = landing.read_landing_folder(spark, f"{land(tmp_path, contents)}/report_files")
+    lines = csv_files.csv_lines(files, VISITS, with_extras=True).withColumn("n", F.col("file_name") + 0).collect()
+
+    assert sorted((line.n, line.verdict) for line in lines if line.verdict) == list(enumerate(["ok"] * len(contents)))
+    found = [
+        (line.n, line.row_no, tuple(line.cells), None if line.extras is None else (*sorted(line.extras.items()),))
+        for line in lines
+        if not line.verdict
+    ]
+    assert sorted(found) == [(n, *line) for n, content in enumerate(contents) for line in plain_lines(content)]
+
+
+def test_a_large_landed_file_is_never_held_whole_and_is_judged_as_one(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(landing, "SPLIT_FROM_BYTES", 1_000)
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "50000"})
+    sound = "".join([",".join(HEADERS), *(f'\r\n"Ли,\n{n}",,,,{n},' for n in range(1, 5_001))]).encode()
+    small = f"{','.join(HEADERS)}\na,,,,,".encode()
+    input_dir = land(tmp_path, [sound, sound + b"\xff", sound.replace(b"tap_date", b"date"), b"\n" * 5_000, small, b""])
+
+    verdicts = monitoring.report_file_validation(spark, input_dir).select("verdict", "missing_headers", "data_rows")
+    large = [("ok", None, 5_000), ("undecodable", None, None), ("missing_header", 1, None), ("missing_header", 6, None)]
+    assert_rows(verdicts, [*large, ("ok", None, 1), ("empty", None, None)])
