@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from caretally.functions.dates import loose_date, slot_label
 from caretally.functions.predicates import all_present, none_of
 from caretally.functions.units import rule_unit
+from caretally.operators.dedupe import first_per_key
 from caretally.operators.frames import with_computed
 from caretally.operators.joins import having_key_in, with_surrounding_events, without_partner
-from caretally.plans.bookings.records import booking_days, is_past_no_show, status_fault
+from caretally.plans.bookings.records import BOOKING_DAY, booking_days, is_past_no_show, judged_bookings, status_fault
 from caretally.plans.prescriptions.records import INPUTS, paired_days, prescription_days
 from caretally.run import Run
 from caretally.runtime import materialize
@@ -27,7 +28,21 @@ _DETAILS = ("category", "address", "drug", "quantity")
 
 def unbooked(prescriptions: DataFrame, booked_days: DataFrame, run_date: date) -> DataFrame:
     """The prescription days from the run date on whose patient has no valid booking day on any date."""
-    current = prescription_days(prescriptions).where(F.col("issued_on") >= run_date).withColumn("unit", rule_unit())
+    return _without_valid_day(_current_days(prescriptions, run_date), booked_days)
+
+
+def unbooked_in_log(prescriptions: DataFrame, bookings: DataFrame, run_date: date) -> DataFrame:
+    """The same from the raw log. Only the bookings of those few patients are shuffled, however long the log is."""
+    current = materialize(_current_days(prescriptions, run_date))
+    theirs = having_key_in(judged_bookings(bookings, run_date), current, ["patient"])
+    return _without_valid_day(current, first_per_key(theirs, BOOKING_DAY))
+
+
+def _current_days(prescriptions: DataFrame, run_date: date) -> DataFrame:
+    return prescription_days(prescriptions).where(F.col("issued_on") >= run_date).withColumn("unit", rule_unit())
+
+
+def _without_valid_day(current: DataFrame, booked_days: DataFrame) -> DataFrame:
     return without_partner(current, booked_days.where("valid"), ["patient"]).select(
         "seq", "unit", "facility", "rx_number", "issued_on", "doctor", "insurance_no", "patient", *_DETAILS
     )
@@ -59,8 +74,7 @@ def unbooked_prescriptions(spark: SparkSession, input_dir: str, settings: Settin
     run = Run(spark, input_dir, settings)
     _, bookings = run.tables(*INPUTS)
     with run.reporting_unreadable(prescriptions="issued_on") as (prescriptions,):
-        days = booking_days(bookings, settings.run_date)
-        return run.publish(UNBOOKED, unbooked(prescriptions, days, settings.run_date))
+        return run.publish(UNBOOKED, unbooked_in_log(prescriptions, bookings, settings.run_date))
 
 
 def no_show_prescriptions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

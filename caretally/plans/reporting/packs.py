@@ -4,10 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretally.plans.bookings.records import booking_days
 from caretally.plans.certificates.worklists import MISSING_CERTIFICATES, missing_in_organisation
 from caretally.plans.palliative.visits import VISIT_RECENCY, patients_by_recency
-from caretally.plans.prescriptions.exceptions import UNBOOKED, unbooked
+from caretally.plans.prescriptions.exceptions import UNBOOKED, unbooked_in_log
 from caretally.plans.teleconsults.closures import NOT_TELECLOSED, not_teleclosed, period_sides
 from caretally.run import Run
 from caretally.settings import DEFAULTS, Settings
@@ -71,7 +70,7 @@ def publish_unit_packs(
         "prescriptions", "bookings", "checkups", "teleclosures", "certificates", "palliative_register", "visits"
     )
     results = {
-        UNBOOKED: unbooked(prescriptions, booking_days(bookings, settings.run_date), settings.run_date),
+        UNBOOKED: unbooked_in_log(prescriptions, bookings, settings.run_date),
         NOT_TELECLOSED: not_teleclosed(*period_sides(checkups, teleclosures, settings)),
         MISSING_CERTIFICATES: missing_in_organisation(certificates, settings),
         VISIT_RECENCY: patients_by_recency(register, visits, settings),

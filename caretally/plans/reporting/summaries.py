@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from caretally.operators.aggregates import count_side_by_side, row_total
 from caretally.operators.ordering import top_per_group
-from caretally.plans.bookings.records import booking_days
 from caretally.plans.certificates.worklists import missing_in_organisation
 from caretally.plans.palliative.visits import patients_by_recency
-from caretally.plans.prescriptions.exceptions import prescribed_to_no_shows, unbooked
-from caretally.plans.prescriptions.records import paired_days
+from caretally.plans.prescriptions.exceptions import prescribed_to_no_shows, unbooked_in_log
+from caretally.plans.prescriptions.records import INPUTS, paired_days
 from caretally.plans.teleconsults.closures import not_teleclosed, period_sides
 from caretally.settings import DEFAULTS, Settings
 from caretally.sources.tables import read_tables
@@ -21,7 +20,6 @@ def _worklists_with_doctor(spark: SparkSession, input_dir: str, settings: Settin
     )
     days = paired_days(prescriptions, bookings, settings.run_date)
     return {
-        "unbooked": unbooked(prescriptions, booking_days(bookings, settings.run_date), settings.run_date),
         "no_shows": prescribed_to_no_shows(prescriptions, days, settings.run_date),
         "not_teleclosed": not_teleclosed(*period_sides(checkups, teleclosures, settings)),
         "no_certificate": missing_in_organisation(certificates, settings),
@@ -30,7 +28,8 @@ def _worklists_with_doctor(spark: SparkSession, input_dir: str, settings: Settin
 
 def unit_worklist_summary(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each unit head one line with the number of rows waiting on each of the five worklists."""
-    worklists = _worklists_with_doctor(spark, input_dir, settings)
+    worklists = {"unbooked": unbooked_in_log(*read_tables(spark, input_dir, *INPUTS), settings.run_date)}
+    worklists |= _worklists_with_doctor(spark, input_dir, settings)
     patients = patients_by_recency(*read_tables(spark, input_dir, "palliative_register", "visits"), settings)
     worklists["overdue"] = patients.where(F.col("band") == "red")
     return count_side_by_side(worklists, ["unit"]).withColumn("total", row_total(list(worklists)))
@@ -44,7 +43,6 @@ def doctor_exception_ranking(
     Today's unbooked prescriptions are not held against anyone, as they can still be put right.
     """
     worklists = _worklists_with_doctor(spark, input_dir, settings)
-    del worklists["unbooked"]
     counts = count_side_by_side(worklists, ["unit", "doctor"]).where(F.isnotnull("doctor"))
     totals = counts.withColumn("total", row_total(list(worklists)))
     leaders = top_per_group(totals, ["unit"], [F.desc("total"), F.asc("doctor")], top)

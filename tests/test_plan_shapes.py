@@ -11,6 +11,7 @@ from caretally.operators.ordering import top_per_group
 from caretally.plans.checkups.attainment import period_matrix
 from caretally.plans.intake.monitoring import report_freshness
 from caretally.plans.prescriptions.compliance import compliance_by_facility, measured
+from caretally.plans.prescriptions.exceptions import unbooked_in_log
 from caretally.settings import DEFAULTS
 from caretally.sources.loads import Loads
 from caretally.sources.tables import read_table, read_tables
@@ -25,6 +26,11 @@ def test_reconciliation_shuffles_each_side_once_and_reads_only_what_it_needs(spa
     assert read == {"seq", "facility", "issued_on", "patient", "unit", "slot_ts", "status"}
 
 
+def test_bookings_are_narrowed_to_current_patients_before_they_are_shuffled(spark, sample_dir, plan_of):
+    plan = plan_of(unbooked_in_log(*read_tables(spark, sample_dir, "prescriptions", "bookings"), DEFAULTS.run_date))
+    assert re.search(r"Exchange hashpartitioning\(patient\S* slot_date(?s:.*)BroadcastHashJoin .*LeftSemi", plan)
+
+
 def test_filters_reach_the_scan_and_a_date_is_parsed_once(spark, sample_dir, plan_of):
     plan = plan_of(period_matrix(read_table(spark, sample_dir, "checkups"), DEFAULTS))
     (pushed,) = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
