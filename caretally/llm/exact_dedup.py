@@ -3,19 +3,28 @@
 The stream keeps one entry per digest in RocksDB, for ever: how many rows had it, and the id and the locator (file
 and row) of the one that stays. Texts are not in the state. A row whose digest was seen more than once is a hit; its
 bytes are compared with those that the locator points to, so a collision of digests never costs a document.
+
+What those comparisons found is kept beside the state, as each row's ``origin``: the locator that its text is known
+by. So a later call reads the new files, and of the old ones only those that hold the keeper of a new hit.
 """
 
 from collections.abc import Callable
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caretally.filesystem import Folder, escape_glob
-from caretally.llm.joins import lookup, without
+from caretally.llm.joins import among, lookup, without
 from caretally.llm.tables import parquet_location, whole_text
 from caretally.runtime import materialize_as_table, scratch_folder
+from caretally.sinks.store import Store
 from caretally.streaming.flows import disk_backed_state
 
+_LOCATOR = "struct<file: string, row: long>"
+_ENTRY_AND_ORIGIN = f"entry struct<doc_id: long, locator: {_LOCATOR}>, origin {_LOCATOR}"
+
 
 def sha256(text: Column) -> Column:
     """A text's SHA-256 as 32 bytes."""
@@ -26,7 +35,8 @@ class Deduplicator:
     """Tells which documents of a Parquet file or folder are copies of another.
 
     Calls with the same ``state_dir`` resume: only files that landed since go through the stream, in micro-batches
-    of ``bytes_per_batch``. Files must not change once they have landed.
+    of ``bytes_per_batch``, and are compared. The result is that of a single call, also after one that was stopped.
+    Files must not change once they have landed.
 
     Texts are equal if their bytes are, and null equals empty. Of equal texts the row with the largest ``doc_id``
     stays; a null id is the smallest, and of rows that also share their id the last one stored stays. Texts of any
@@ -43,6 +53,7 @@ class Deduplicator:
     ):
         self._spark = spark
         self._location = Folder(spark, location).qualified_root()
+        self._resumes = bool(state_dir)
         self._state_dir = state_dir or scratch_folder(spark)
         self._bytes_per_batch = bytes_per_batch
         self._digest = digest
@@ -70,10 +81,11 @@ class Deduplicator:
         with disk_backed_state(self._spark):
             state = self._spark.read.format("statestore").load(self._state_dir).select("key.*", "value.*")
         repeated = state.toDF("digest", "keeper", "uses").where(F.col("uses") > 1)
-        looked_up = lookup(self._entries(docs), repeated, ["digest"], ["entry"], "left", matched_only=["text"])
-        rows = materialize_as_table(looked_up)
-        singles = rows.where(F.isnull("uses")).select("digest", "entry", F.col("entry").alias("keeper"))
-        judged = _confirmed(rows.where(F.isnotnull("uses"))).unionByName(singles.withColumn("uses", F.lit(1)))
+        if self._resumes:
+            judged = _by_origin(self._all_compared(docs, repeated))
+        else:
+            hits, singles = self._hits_and_singles(docs, repeated)
+            judged = _confirmed(hits).unionByName(singles.withColumns({"keeper": F.col("entry"), "uses": F.lit(1)}))
         return judged.select(
             "entry.doc_id",
             "entry.locator",
@@ -83,6 +95,40 @@ class Deduplicator:
             (F.col("entry.locator") == F.col("keeper.locator")).alias("kept"),
         )
 
+    def _hits_and_singles(self, docs: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose digest is ``repeated``, with their text and the state's entry, and the others."""
+        looked_up = lookup(self._entries(docs), repeated, ["digest"], ["entry"], "left", matched_only=["text"])
+        rows = materialize_as_table(looked_up)
+        return rows.where(F.isnotnull("uses")), rows.where(F.isnull("uses")).select("digest", "entry")
+
+    def _all_compared(self, docs: DataFrame, repeated: DataFrame) -> DataFrame:
+        """Every row's origin. Those of the new files become one more table, which counts once it is complete."""
+        store = Store(self._spark, f"{self._state_dir}/compared")
+        calls = list(takewhile(store.has, map(str, count())))
+        schema = StructType([repeated.schema["digest"], *StructType.fromDDL(_ENTRY_AND_ORIGIN)])
+        earlier = self._spark.read.schema(schema).parquet(*(escape_glob(store.folder.path(call)) for call in calls))
+        landed = {file.replace(":///", ":/") for file in docs.inputFiles()}
+        new_files = sorted(landed.difference(_files_of(earlier)))
+        if not new_files:
+            return earlier
+        hits, singles = self._hits_and_singles(_in_files(docs, new_files) if calls else docs, repeated)
+        singles = singles.withColumn("origin", F.col("entry.locator"))
+        added = self._with_origins(hits, docs, earlier).unionByName(singles)
+        return earlier.unionByName(store.write(str(len(calls)), added))
+
+    def _with_origins(self, hits: DataFrame, docs: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Compare new hits with each other and with one earlier row per text, whose origin they take if equal."""
+        met = among(earlier, hits.select("digest").distinct())
+        keepers = materialize_as_table(met.groupBy("origin").agg(F.max("entry").alias("entry")))
+        fetched = among(self._entries(_in_files(docs, _files_of(keepers))), keepers.select("entry"))
+        state = hits.select("digest", "keeper", "uses").distinct()
+        rivals = materialize_as_table(lookup(fetched, state, ["digest"], ["entry"], "inner"))
+        grouped = materialize_as_table(_confirmed(hits.unionByName(rivals)).join(keepers, "entry", "left"))
+        known = grouped.where(F.isnotnull("origin")).select("keeper", "origin", "uses")
+        new = grouped.where(F.isnull("origin")).select("digest", "entry", "keeper")
+        origin = F.coalesce("origin", "keeper.locator").alias("origin")
+        return lookup(new, known, ["keeper"], ["entry"], "left").select("digest", "entry", origin)
+
     def _catch_up(self, docs: DataFrame) -> None:
         """Bring the state up to date with the files. The state is the stream's whole product."""
         parent, _, name = self._location.rpartition("/")
@@ -111,6 +157,23 @@ def _locator(docs: DataFrame) -> Column:
     return F.struct(path.alias("file"), place.row_index.alias("row")).alias("locator")
 
 
+def _files_of(rows: DataFrame) -> list[str]:
+    """The files that some entries lie in, which are at most those of Spark's own listing."""
+    return [file for (file,) in rows.select("entry.locator.file").distinct().collect()]
+
+
+def _in_files(docs: DataFrame, files: list[str]) -> DataFrame:
+    """The rows of some files. The condition is applied to the listing, so the others are not opened."""
+    return docs.where(_locator(docs)["file"].isin(files))
+
+
+def _by_origin(compared: DataFrame) -> DataFrame:
+    """Each row with the ``keeper`` and the number of the rows that share its origin."""
+    groups = compared.groupBy("origin").agg(F.max("entry").alias("keeper"), F.count("*").alias("uses"))
+    found = lookup(compared, groups.where(F.col("uses") > 1), ["origin"], ["entry"], "left")
+    return found.withColumns({"keeper": F.coalesce("keeper", "entry"), "uses": F.coalesce("uses", F.lit(1))})
+
+
 def _confirmed(hits: DataFrame) -> DataFrame:
     """Each hit with the ``keeper`` and size of its true group. Only texts unlike their keeper's are grouped by text."""
     keepers = hits.where(F.col("entry.locator") == F.col("keeper.locator"))

@@ -1,9 +1,12 @@
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from caretally.llm.exact_dedup import Deduplicator
 from caretally.llm.tables import parquet_location
+from caretally.sinks.store import SCHEMA_FILE, Store
 
 LONG = "x" * 300_000
 ROWS = [
@@ -68,3 +71,39 @@ def test_random_copies_in_several_files_agree_with_brute_force(table):
     groups = [[other for other, copy in rows if (copy or "") == (text or "")] for _, text in rows]
     expected = [(doc_id, max(group), len(group), doc_id == max(group)) for (doc_id, _), group in zip(rows, groups)]
     assert verdicts_of(Deduplicator.of(table(rows).repartition(3))) == expected
+
+
+def land(folder, name, rows):
+    folder.mkdir(exist_ok=True)
+    doc_ids, texts = zip(*rows)
+    pq.write_table(pa.table({"doc_id": pa.array(doc_ids, "int64"), "text": pa.array(texts, "string")}), folder / name)
+
+
+def test_calls_that_resume_give_the_rows_of_a_single_one_also_where_digests_collide(spark, tmp_path, join_plan):
+    landing = tmp_path / "landing"
+    deduplicator = Deduplicator(spark, str(landing), str(tmp_path / "state"), digest=F.length)
+    land(landing, "0.parquet", ROWS[::2])
+    deduplicator.verdicts()
+    land(landing, "1.parquet", ROWS[1::2])
+    assert verdicts_of(deduplicator) == EXPECTED
+
+
+def test_old_files_are_opened_only_for_the_keepers_of_new_hits_also_after_a_stop(spark, tmp_path):
+    def spoil(name):
+        (landing / name).write_bytes(bytes((landing / name).stat().st_size))
+
+    landing, state = tmp_path / "landing", tmp_path / "state"
+    deduplicator = Deduplicator(spark, str(landing), str(state))
+    land(landing, "0.parquet", [(5, "met again")])
+    land(landing, "1.parquet", [(1, "met again"), (2, "twice"), (3, "twice")])
+    deduplicator.verdicts()
+    spoil("1.parquet")
+    land(landing, "2.parquet", [(4, "met again"), (6, "new")])
+    expected = [(1, 5, 3, False), (2, 3, 2, False), (3, 3, 2, True), (4, 5, 3, False), (5, 5, 3, True), (6, 6, 1, True)]
+    deduplicator.verdicts()
+
+    # As if that call had been stopped just before its end.
+    Store(spark, str(state)).folder.write_text(f"compared/1/{SCHEMA_FILE}", "")
+    assert verdicts_of(deduplicator) == expected
+    spoil("2.parquet")
+    assert verdicts_of(deduplicator) == expected
