@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally.filesystem import escape_glob
 from caretally.functions.names import name_key
 from caretally.functions.predicates import all_present
 from caretally.functions.units import without_suffix
@@ -15,7 +16,6 @@ from caretally.operators.joins import having_key_in, join_null_safe, without_par
 from caretally.run import Run
 from caretally.runtime import materialize, materialize_as_table, scratch_folder
 from caretally.settings import DEFAULTS, Settings
-from caretally.sinks.batches import AppendTable
 from caretally.sinks.outputs import Table
 from caretally.sinks.store import Store
 from caretally.sources.tables import SCHEMAS, read_tables
@@ -77,12 +77,13 @@ def doctor_unit_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     doctors = links.select("doctor").distinct()
 
     scheduled = doctors.join(listed.select("doctor", without_suffix("unit").alias("unit")), "doctor")
-    waves = AppendTable(Store(spark, scratch_folder(spark)), "waves", scheduled.schema)
-    number, wave = 0, waves.append(0, scheduled)
+    waves, number = Store(spark, scratch_folder(spark)), 0
+    wave = placed = waves.write("placed_in=0", scheduled)
     while not wave.isEmpty():
-        # Whoever is placed and shares a patient with this wave belongs to it or to the one before.
-        placed = waves.read(range(max(number - 1, 0), number + 1))
         number += 1
-        wave = waves.append(number, placed_by_colleagues(links.where(F.isnotnull("insurance_no")), wave, placed))
-    placements = waves.read().select("doctor", "unit", F.col("batch").cast("int").alias("placed_in"))
+        reached = placed_by_colleagues(links.where(F.isnotnull("insurance_no")), wave, placed)
+        previous, wave = wave, waves.write(f"placed_in={number}", reached)
+        # Whoever is placed and shares a patient with this wave belongs to it or to the one before.
+        placed = stack([previous, wave])
+    placements = spark.read.schema("doctor string, unit string, placed_in int").parquet(escape_glob(waves.folder.root))
     return doctors.join(placements, "doctor", "left")
