@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from caretally.llm.secret_scans import features
 from caretally.llm.tables import whole_text
 from caretally.llm.workers import ship_library
-from caretally.runtime import materialize_as_table
+from caretally.runtime import materialize_as_table, scratch_folder
 
 DICTIONARY_WORDS = 20_000
 MAX_EXAMPLES = 100_000
@@ -62,7 +62,10 @@ def fit_secret_model(findings: DataFrame, dictionary: frozenset[str], max_exampl
         VectorAssembler(inputCols=["measures", "word_flags"], outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=12, featureSubsetStrategy="onethird", seed=0),
     ]
-    return SecretModel(dictionary, Pipeline(stages=stages).fit(examples))
+    # A freshly fitted forest holds on to the session, which cannot be sent to tasks once any query has used `observe`.
+    location = scratch_folder(findings.sparkSession)
+    Pipeline(stages=stages).fit(examples).save(location)
+    return SecretModel(dictionary, PipelineModel.load(location))
 
 
 def scan_for_secrets(docs: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:

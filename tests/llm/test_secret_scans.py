@@ -3,6 +3,7 @@
 import time
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from caretally.llm.secret_scans.examples import starter_findings
@@ -42,6 +43,12 @@ def test_the_same_value_is_judged_by_its_neighbours_and_its_path(table, model):
     assert all(cases[row.doc_id][1][row.start : row.end] == row.value for row in found)
 
 
+def test_a_scan_runs_in_a_session_that_has_observed_another_query(spark, table, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    (found,) = scan_for_secrets(table([(1, "app/config.py", f'token = "{HEX}"')], FILES), model).collect()
+    assert found.is_secret
+
+
 def test_held_out_findings_are_judged_accurately(spark, model):
     held_out = starter_findings(spark, CODE_WORDS, per_case=40, seed=1)
     docs = held_out.withColumns({"doc_id": F.col("is_secret"), "text": F.concat("before", "value", "after")})
