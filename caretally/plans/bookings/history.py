@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from caretally.functions.predicates import all_present
 from caretally.operators.joins import having_key_in
 from caretally.operators.ordering import value_changes
+from caretally.operators.sieve import Sieve
 from caretally.plans.bookings.records import is_subtotal
 from caretally.run import Run
 from caretally.runtime import alongside, materialize
@@ -61,7 +62,8 @@ def booking_status_history(
         reports = materialize(status_reports(load))
         with alongside(spark, partial(reported.append, batch, reports)):
             if batch:
-                earlier = having_key_in(reported.read(before=batch, beside=reports), reports, BOOKING)
+                likely = Sieve(reports, BOOKING).passing(reported.read(before=batch, beside=reports))
+                earlier = having_key_in(likely, reports, BOOKING)
                 reports = materialize(reports.unionByName(earlier.drop("batch")))
             told = versions_of(reports)
         history.upsert(batch, told)

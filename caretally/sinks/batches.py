@@ -16,6 +16,7 @@ from caretally.functions.arguments import ColumnOrName, as_column
 from caretally.operators.frames import empty_table, stack
 from caretally.operators.hot_keys import key_hash
 from caretally.operators.joins import without_partner
+from caretally.operators.sieve import Sieve
 from caretally.runtime import materialize
 from caretally.sinks.store import Store
 
@@ -99,22 +100,22 @@ class JournalledTable:
             self._apply(batch, folders)
         return batch
 
-    def replace(self, batch: int, rows: DataFrame, folders: Sequence[str] = ()) -> None:
+    def replace(self, batch: int, rows: DataFrame, folders: Sequence[str] = (), gathered: bool = False) -> None:
         """Replace the folders for which ``rows`` has values, and empty any other of the given ``folders``.
 
-        The rows may be computed from the table itself.
+        The rows may be computed from the table itself. If they come ``gathered`` by folder, they are not shuffled.
         """
         self._store.write(self._journal, rows)
         self._store.folder.write_text(self._intent_file, json.dumps([batch, list(folders)]))
-        self._apply(batch, folders)
+        self._apply(batch, folders, gathered)
 
     def read(self) -> DataFrame:
         """The whole table."""
         return self._store.read(self._name)
 
-    def _apply(self, batch: int, folders: Sequence[str]) -> None:
+    def _apply(self, batch: int, folders: Sequence[str], gathered: bool = False) -> None:
         rows = self._store.read(self._journal)
-        self._store.replace_partitions(self._name, rows, [self._split_by], self._spread_by)
+        self._store.replace_partitions(self._name, rows, [self._split_by], self._spread_by, gathered)
         filled = _parts_of(rows, F.col(self._split_by)) if folders else []
         for folder in set(folders) - set(filled):
             nothing = rows.drop(self._split_by).limit(0)
@@ -139,24 +140,25 @@ class KeyedTable:
         Batch numbers must rise. A repeated batch changes nothing, though its rows are still computed, as a stream
         needs that to commit its state.
         """
-        last, stored, parts = self.last_batch(), empty_table(self._store.spark, self._schema), []
-        if last is not None:
-            rows = materialize(rows)
-            if batch <= last:
-                return
-            parts = _parts_of(rows, self._part)
-            stored = self._read(parts)
-        content = merged(stored, rows).select(*(F.col(name).cast(kind) for name, kind in stored.dtypes))
-        self._table.replace(batch, content.withColumn(_PART.name, self._part), parts)
+        if opened := self._open(batch, rows):
+            stored, rows, parts = opened
+            self._table.replace(batch, self._filed(merged(stored, rows)), parts)
 
     def upsert(self, batch: int, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Put each row in place of the one with its key, or just remove that one where ``delete_where`` holds."""
+        """Put each row in place of the one with its key, or just remove that one where ``delete_where`` holds.
 
-        def replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            staying = changes if delete_where is None else changes.where(~delete_where.eqNullSafe(True))
-            return stack([without_partner(stored, changes, self._keys), staying])
-
-        self.merge(batch, rows, replaced)
+        Batches count as in ``merge``. Stored rows that a sieve shows to be unaffected are copied without a shuffle.
+        """
+        if not (opened := self._open(batch, rows)):
+            return
+        stored, changes, parts = opened
+        moved = changes if delete_where is None else changes.where(~delete_where.eqNullSafe(True))
+        if parts:
+            affected = Sieve(changes, self._keys)
+            moved = stack([without_partner(affected.passing(stored), changes, self._keys), moved])
+            stored = affected.held_back(stored)
+        content = stack([self._filed(stored), self._filed(moved).hint("rebalance", _PART.name)])
+        self._table.replace(batch, content, parts, gathered=True)
 
     def read(self, beside: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the parts that the rows of ``beside`` would belong in."""
@@ -164,5 +166,20 @@ class KeyedTable:
             return empty_table(self._store.spark, self._schema)
         return self._table.read().drop(_PART.name) if beside is None else self._read(_parts_of(beside, self._part))
 
+    def _open(self, batch: int, rows: DataFrame) -> tuple[DataFrame, DataFrame, list[str]] | None:
+        """The stored rows of the parts that a batch touches, its own rows and those parts; ``None`` if repeated."""
+        last = self.last_batch()
+        if last is None:
+            return empty_table(self._store.spark, self._schema), rows, []
+        rows = materialize(rows)
+        if batch <= last:
+            return None
+        parts = _parts_of(rows, self._part)
+        return self._read(parts), rows, parts
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in self._schema))
+        return typed.withColumn(_PART.name, self._part)
+
     def _read(self, parts: list[str]) -> DataFrame:
         return self._table.read().where(F.col(_PART.name).isin(parts)).drop(_PART.name)
