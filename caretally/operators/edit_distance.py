@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from itertools import combinations, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.operators.frames import spread, stack, with_computed
+from caretally.operators.ordering import top_per_group
 from caretally.runtime import materialize
 
 # Texts on the right that may share a signature before it is refined.
@@ -52,7 +53,8 @@ def near_pairs(
     holds a value of ``within`` and ``text`` at most once. In the result ``text`` becomes ``left_text`` and
     ``right_text``, and ``distance`` is added.
 
-    Only signatures and row numbers are shuffled to find the candidates, and each candidate is compared once.
+    Signatures and row numbers are shuffled once, to find the signatures that both sides have. The texts of those
+    are then compared where they meet, so a pair is shuffled only if it is near.
     """
     row_number = F.monotonically_increasing_id()
     left, right = (materialize(spread(side).withColumn("_id", row_number)) for side in (left, right))
@@ -63,22 +65,30 @@ def near_pairs(
     while True:
         probes = _signed(probes, max_distance, max_shift=max_distance)
         index = _signed(index, max_distance, max_shift=0)
-        crowds = materialize(_crowded_signatures(index, max_distance, crowd_size))
+        candidates = materialize(_candidates(probes, index, crowd_size))
+        found.append(candidates.where(~F.col("_crowded")))
+        crowds = materialize(_crowded_signatures(candidates))
         crowd_count = crowds.count()
         if not crowd_count:
-            return _compared(stack([*found, _candidates(probes, index)]), left, right, text, within, max_distance)
+            return _compared(stack(found), left, right, text, within, max_distance)
         crowds = crowds.hint("broadcast" if crowd_count <= _MAX_BROADCAST_CROWDS else "merge")
-        found.append(_candidates(probes, index.join(crowds, "_signature", "left_anti")))
         probes = materialize(probes.join(crowds, "_signature", "left_semi"))
         index = materialize(index.join(crowds, "_signature", "left_semi"))
 
+        # Texts that differ in ``max_distance`` places at most are near anyway, so their crowd is compared as it is.
+        open_places = F.length("_rest")
+        found.append(probes.where(open_places <= 2 * max_distance).withColumn("_is_left", F.lit(True)))
+        found.append(index.where(open_places <= max_distance).withColumn("_is_left", F.lit(False)))
+        index = index.where(open_places > max_distance)
+
 
 def _patterns(max_distance: int, max_shift: int) -> list[_Pattern]:
+    """Each damaged block grows by one place at most: a second edit in a block counts for a block next to it."""
     blocks = range(2 * max_distance + 1)
     patterns = set()
     for damaged in combinations(blocks, max_distance):
         intact = tuple(block for block in blocks if block not in damaged)
-        for growths in product(range(-max_shift, max_shift + 1), repeat=max_distance):
+        for growths in product((-1, 0, 1), repeat=max_distance):
             if sum(map(abs, growths)) <= max_shift:
                 shifts = (sum(growth for at, growth in zip(damaged, growths) if at < block) for block in intact)
                 patterns.add(_Pattern(sum(growths), intact, tuple(shifts)))
@@ -115,26 +125,42 @@ def _signed(rows: DataFrame, max_distance: int, max_shift: int) -> DataFrame:
     )
 
 
-def _crowded_signatures(index: DataFrame, max_distance: int, crowd_size: int) -> DataFrame:
-    """Signatures worth refining. Texts that differ in ``max_distance`` places at most are near anyway."""
-    sizes = index.groupBy("_signature").agg(F.count("*").alias("size"), F.max(F.length("_rest")).alias("open"))
-    return sizes.where((F.col("size") > crowd_size) & (F.col("open") > max_distance)).select("_signature")
-
+def _candidates(probes: DataFrame, index: DataFrame, crowd_size: int) -> DataFrame:
+    """Each ``_signature`` that both sides have, with the ``_id`` of each of its rows and whether that ``_is_left``.
 
-def _candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
+    Signatures are counted in the shuffle that also serves the join. A task sends only as many rows of one as it
+    takes to tell that it is ``_crowded``; such a signature lists just one row of the right and must be refined.
+    """
+    members = top_per_group(index.select("_signature", "_id"), ["_signature"], [F.col("_id")], crowd_size + 1)
+    members = members.withColumn("_crowded", F.count("*").over(Window.partitionBy("_signature")) > crowd_size)
+    rights = members.where(~F.col("_crowded") | (F.col("position") == 1)).withColumnRenamed("_id", "_right_id")
     lefts = probes.select("_signature", F.col("_id").alias("_left_id"))
-    rights = index.select("_signature", F.col("_id").alias("_right_id"))
     # Size estimates do not see the signatures multiply, and would broadcast a side that is far too large.
-    return lefts.join(rights.hint("merge"), "_signature").drop("_signature")
+    pairs = lefts.join(rights.hint("merge"), "_signature")
+
+    # Every row on the left meets the first on the right, so only those pairs have to give both of their ends.
+    ends = F.when(F.col("position") == 1, F.lit([True, False])).otherwise(F.lit([False]))
+    own_id = F.when(F.col("_is_left"), F.col("_left_id")).otherwise(F.col("_right_id")).alias("_id")
+    return pairs.withColumn("_is_left", F.explode(ends)).select("_signature", "_crowded", "_is_left", own_id).distinct()
+
+
+def _crowded_signatures(candidates: DataFrame) -> DataFrame:
+    """Each signature to refine once. A crowd that no text on the left asks for is not among them."""
+    return candidates.where(F.col("_crowded") & ~F.col("_is_left")).select("_signature")
 
 
 def _compared(
     candidates: DataFrame, left: DataFrame, right: DataFrame, text: str, within: Sequence[str], max_distance: int
 ) -> DataFrame:
-    lefts = left.withColumnsRenamed({"_id": "_left_id", text: "left_text"})
-    rights = right.withColumnsRenamed({"_id": "_right_id", text: "right_text"})
-    pairs = candidates.distinct().join(lefts.hint("merge"), "_left_id")
-    pairs = pairs.join(rights.hint("merge"), ["_right_id", *within]).drop("_left_id", "_right_id")
+    """The near pairs among the candidates of each signature; a pair that shares several is listed once."""
+
+    def members(rows: DataFrame, side: str, is_own: Column) -> DataFrame:
+        own = candidates.where(is_own).select("_signature", "_id").join(rows.hint("merge"), "_id")
+        return own.withColumnsRenamed({"_id": f"_{side}_id", text: f"{side}_text"})
+
+    lefts, rights = members(left, "left", F.col("_is_left")), members(right, "right", ~F.col("_is_left"))
+    pairs = lefts.join(rights.hint("merge"), ["_signature", *within]).drop("_signature")
     differing = pairs.where(F.col("left_text") != F.col("right_text"))
     measured = with_computed(differing, distance=F.levenshtein("left_text", "right_text", max_distance))
-    return measured.where(F.col("distance") > 0)
+    near = measured.where(F.col("distance") > 0)
+    return near.dropDuplicates(["_left_id", "_right_id"]).drop("_left_id", "_right_id")
