misspelt_booking_matches: shuffle fewer signatures per name

Symptom: Finding near names shuffled about six times the size of the input.
Evidence: On 1.8 million rows, 171 of 292 MB were block signatures, 74 per prescription and 10 per booking, and 71 MB went to comparing texts that mostly were not near.
Fix: Sign one block of k + 1 in place of k + 1 blocks of 2k + 1, and rule out texts with unlike letters in the signature join; the pairs found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 815 s, shuffle 6.10 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 604 -> 352 MB; at 6 GB of input CPU 7543 -> 4454 s, shuffle 52.96 -> 25.31 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 738 -> 495 MB; with hot keys, at 1 GB of input CPU 1296 -> 818 s, shuffle 8.00 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 445 MB.

@@ -1,8 +1,8 @@
 """An exact join on edit distance that never compares all texts with all.
 
-Each text on the right is cut into ``2k + 1`` blocks. At most ``k`` edits damage at most ``k`` of them, so
-a near text on the left holds the other ``k + 1`` unchanged, each moved by at most ``k`` places. Both
-sides hash every such choice of blocks into a signature, and only texts that share one are compared.
+Each text on the right is cut into ``k + 1`` blocks. At most ``k`` edits damage at most ``k`` of them, so
+a near text on the left holds one unchanged, moved by at most ``k`` places. Both sides hash every such block
+into a signature, and only texts that share one and are made of nearly the same letters are compared.
 
 Names have few different endings, so a signature can still be shared by a crowd. The texts of a crowded
 signature are not compared: what they have in common is removed, and the remainders, which are again within
@@ -10,7 +10,6 @@ signature are not compared: what they have in common is removed, and the remaind
 """
 
 from collections.abc import Sequence
-from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,15 +27,14 @@ _MAX_BROADCAST_CROWDS = 1_000_000
 
 
 class _Pattern(NamedTuple):
-    """One way in which edits can fall: how much longer the text gets, its intact blocks, and how far each moves."""
+    """One way in which edits can fall: how much longer the text gets, its intact block, and how far that moves."""
 
     growth: int
-    blocks: tuple[int, ...]
-    shifts: tuple[int, ...]
+    block: int
+    shift: int
 
     def as_sql(self) -> str:
-        blocks, shifts = (", ".join(map(str, numbers)) for numbers in (self.blocks, self.shifts))
-        return f"struct({self.growth} AS growth, array({blocks}) AS blocks, array({shifts}) AS shifts)"
+        return f"struct({self.growth} AS growth, {self.block} AS block, {self.shift} AS shift)"
 
 
 def near_pairs(
@@ -53,19 +51,21 @@ def near_pairs(
     holds a value of ``within`` and ``text`` at most once. In the result ``text`` becomes ``left_text`` and
     ``right_text``, and ``distance`` is added.
 
-    Signatures and row numbers are shuffled once, to find the signatures that both sides have. The texts of those
+    Signatures are shuffled without their texts, to find the rows that may have a partner. The texts of those
     are then compared where they meet, so a pair is shuffled only if it is near.
     """
-    row_number = F.monotonically_increasing_id()
-    left, right = (materialize(spread(side).withColumn("_id", row_number)) for side in (left, right))
+    marks = {"_id": F.monotonically_increasing_id(), "_letters": _letter_hash(text)}
+    left, right = (materialize(spread(side).withColumns(marks)) for side in (left, right))
     start = F.xxhash64(F.lit(0), *within).alias("_signature"), F.col(text).alias("_rest")
-    probes, index = (side.select("_id", *start) for side in (left, right))
+    growths = F.lit(list(range(-max_distance, max_distance + 1)))
+    probes = left.select("_id", "_letters", *start).withColumn("_growth", F.explode(growths))
+    index = right.select("_id", "_letters", *start).withColumn("_growth", F.lit(0))
 
     found = []
     while True:
         probes = _signed(probes, max_distance, max_shift=max_distance)
         index = _signed(index, max_distance, max_shift=0)
-        candidates = materialize(_candidates(probes, index, crowd_size))
+        candidates = materialize(_candidates(probes, index, max_distance, crowd_size))
         found.append(candidates.where(~F.col("_crowded")))
         crowds = materialize(_crowded_signatures(candidates))
         crowd_count = crowds.count()
@@ -82,64 +82,67 @@ def near_pairs(
         index = index.where(open_places > max_distance)
 
 
+def _letter_hash(text: str) -> Column:
+    """A hash in which each code point flips one bit, wherever it stands, so that an edit changes two bits at most.
+
+    Texts whose hashes differ in more than ``2k`` bits cannot be within ``k`` edits. A collision costs a comparison.
+    """
+
+    def flipped(hashed: Column, letter: Column) -> Column:
+        return hashed.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), flipped)
+
+
 def _patterns(max_distance: int, max_shift: int) -> list[_Pattern]:
-    """Each damaged block grows by one place at most: a second edit in a block counts for a block next to it."""
-    blocks = range(2 * max_distance + 1)
-    patterns = set()
-    for damaged in combinations(blocks, max_distance):
-        intact = tuple(block for block in blocks if block not in damaged)
-        for growths in product((-1, 0, 1), repeat=max_distance):
-            if sum(map(abs, growths)) <= max_shift:
-                shifts = (sum(growth for at, growth in zip(damaged, growths) if at < block) for block in intact)
-                patterns.add(_Pattern(sum(growths), intact, tuple(shifts)))
-    return sorted(patterns)
+    """Some intact block has no more edits before it than blocks, and likewise after it, which bounds its moves."""
+    return [
+        _Pattern(before + after, block, before)
+        for block in range(max_distance + 1)
+        for before in range(-block, block + 1)
+        for after in range(block - max_distance, max_distance - block + 1)
+        if abs(before) + abs(after) <= max_shift
+    ]
 
 
 def _signed(rows: DataFrame, max_distance: int, max_shift: int) -> DataFrame:
-    """One row per pattern, with the intact blocks hashed into ``_signature`` and cut out of ``_rest``.
+    """One row per pattern, with the intact block hashed into ``_signature`` and cut out of ``_rest``.
 
-    Blocks are always those of the text on the right, whose length a text on the left infers from the pattern.
+    Blocks are always those of the text on the right, which is shorter by ``_growth``. Cutting the same block out of
+    two texts keeps that difference, so a row only ever takes the patterns of its own growth.
     """
-    block_count = 2 * max_distance + 1
     patterns = ", ".join(pattern.as_sql() for pattern in _patterns(max_distance, max_shift))
-    right_length = F.col("_length") - F.col("_pattern.growth")
-
-    def piece(start: Column, end: Column) -> Column:
-        return F.substring("_rest", start + 1, end - start)
-
-    intact, damaged, cursor = [], [], F.lit(0)
-    for slot in range(max_distance + 1):
-        block, shift = F.get("_pattern.blocks", slot), F.get("_pattern.shifts", slot)
-        start, end = ((edge * right_length / block_count).cast("int") + shift for edge in (block, block + 1))
-        intact += [block, piece(start, end)]
-        damaged.append(piece(cursor, start))
-        cursor = end
-    damaged.append(piece(cursor, F.col("_length")))
+    right_length = F.col("_length") - F.col("_growth")
+    block, shift = F.col("_pattern.block"), F.col("_pattern.shift")
+    start, end = ((edge * right_length / (max_distance + 1)).cast("int") + shift for edge in (block, block + 1))
+    intact = F.substring("_rest", start + 1, end - start)
+    rest = F.concat(F.left("_rest", start), F.right("_rest", F.col("_length") - end))
 
     return (
         rows.withColumn("_length", F.length("_rest"))
         .withColumn("_pattern", F.explode(F.expr(f"array({patterns})")))
-        .where(right_length >= 0)
-        .withColumns({"_signature": F.xxhash64("_signature", right_length, *intact), "_rest": F.concat(*damaged)})
+        .where((F.col("_pattern.growth") == F.col("_growth")) & (right_length >= 0))
+        .withColumns({"_signature": F.xxhash64("_signature", right_length, block, intact), "_rest": rest})
         .drop("_length", "_pattern")
     )
 
 
-def _candidates(probes: DataFrame, index: DataFrame, crowd_size: int) -> DataFrame:
-    """Each ``_signature`` that both sides have, with the ``_id`` of each of its rows and whether that ``_is_left``.
+def _candidates(probes: DataFrame, index: DataFrame, max_distance: int, crowd_size: int) -> DataFrame:
+    """The ``_id`` of each row that may have a near partner under a ``_signature``, and whether it ``_is_left``.
 
     Signatures are counted in the shuffle that also serves the join. A task sends only as many rows of one as it
     takes to tell that it is ``_crowded``; such a signature lists just one row of the right and must be refined.
     """
-    members = top_per_group(index.select("_signature", "_id"), ["_signature"], [F.col("_id")], crowd_size + 1)
+    index = index.select("_signature", "_id", "_letters")
+    members = top_per_group(index, ["_signature"], [F.col("_id")], crowd_size + 1)
     members = members.withColumn("_crowded", F.count("*").over(Window.partitionBy("_signature")) > crowd_size)
     rights = members.where(~F.col("_crowded") | (F.col("position") == 1)).withColumnRenamed("_id", "_right_id")
-    lefts = probes.select("_signature", F.col("_id").alias("_left_id"))
+    lefts = probes.select("_signature", F.col("_id").alias("_left_id"), F.col("_letters").alias("_left_letters"))
+    may_be_near = F.bit_count(F.col("_left_letters").bitwiseXOR(F.col("_letters"))) <= 2 * max_distance
     # Size estimates do not see the signatures multiply, and would broadcast a side that is far too large.
-    pairs = lefts.join(rights.hint("merge"), "_signature")
+    pairs = lefts.join(rights.hint("merge"), "_signature").where(F.col("_crowded") | may_be_near)
 
-    # Every row on the left meets the first on the right, so only those pairs have to give both of their ends.
-    ends = F.when(F.col("position") == 1, F.lit([True, False])).otherwise(F.lit([False]))
+    ends = F.when(F.col("_crowded"), F.lit([False])).otherwise(F.lit([True, False]))
     own_id = F.when(F.col("_is_left"), F.col("_left_id")).otherwise(F.col("_right_id")).alias("_id")
     return pairs.withColumn("_is_left", F.explode(ends)).select("_signature", "_crowded", "_is_left", own_id).distinct()
 
@@ -155,7 +158,7 @@ def _compared(
     """The near pairs among the candidates of each signature; a pair that shares several is listed once."""
 
     def members(rows: DataFrame, side: str, is_own: Column) -> DataFrame:
-        own = candidates.where(is_own).select("_signature", "_id").join(rows.hint("merge"), "_id")
+        own = candidates.where(is_own).select("_signature", "_id").join(rows.drop("_letters").hint("merge"), "_id")
         return own.withColumnsRenamed({"_id": f"_{side}_id", text: f"{side}_text"})
 
     lefts, rights = members(left, "left", F.col("_is_left")), members(right, "right", ~F.col("_is_left"))
