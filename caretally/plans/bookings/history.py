@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretally.functions.predicates import all_present
-from caretally.operators.joins import having_key_in
+from caretally.operators.joins import having_key_in, without_partner
 from caretally.operators.ordering import value_changes
 from caretally.operators.sieve import Sieve
 from caretally.plans.bookings.records import is_subtotal
@@ -43,28 +43,57 @@ def versions_of(reports: DataFrame) -> DataFrame:
     )
 
 
+def _with_load_date(reports: DataFrame) -> DataFrame:
+    """Spark skips Parquet files by a date column, but not by a time without a zone."""
+    return reports.withColumn("loaded_on", F.col("loaded_at").cast("date"))
+
+
+def _known_reports(versions: DataFrame, reported: DataFrame, arrived: DataFrame) -> DataFrame:
+    """As much of the stored ``versions`` and ``reported`` rows as it takes to fit in the reports that ``arrived``.
+
+    Nothing can change before the first day on which one of those was loaded, so up to there the start of each version
+    stands for all its reports. Stored reports are read from that day on, and where a file has no ``loaded_on``.
+    """
+    (first_day,) = arrived.agg(F.min("loaded_at").cast("date").cast("string")).first()
+    since = F.lit(first_day).cast("date")
+
+    def is_settled(moment: str) -> Column:
+        return (F.col(moment).cast("date") < since).eqNullSafe(True)
+
+    starts = versions.where(is_settled("valid_from")).select(
+        *BOOKING, "status", F.col("valid_from").alias("loaded_at"), F.col("version").cast("long").alias("seq")
+    )
+    recent = reported.where((F.col("loaded_on") >= since) | F.isnull("loaded_on")).where(~is_settled("loaded_at"))
+    return starts.unionByName(recent.select(*starts.columns))
+
+
 def booking_status_history(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, cutoffs: Sequence[date] | None = None
 ) -> DataFrame:
     """Merge the loads not merged yet into the history of booking statuses, to show what was known when.
 
     ``cutoffs`` separate the loads: by default the backlog, the period so far and the run date's own load.
-    A load opens only the days of the bookings that it mentions. Their versions are told anew from all their reports,
-    which are kept for that, so a row that comes late still takes its place in the middle of a history.
+    A load opens only the days of the bookings that it mentions, and carries on from their stored versions. All reports
+    are kept as well, so a row that comes late still takes its place in the middle of a history.
     """
     run = Run(spark, input_dir, settings, "booking_statuses")
-    reported = AppendTable(run.store, "reports", status_reports(run.table("bookings")).schema, by_day("slot_ts"))
+    report_schema = _with_load_date(status_reports(run.table("bookings"))).schema
+    reported = AppendTable(run.store, "reports", report_schema, by_day("slot_ts"))
     versions = StructType.fromDDL(_HISTORY_SCHEMA)
     history = KeyedTable(run.store, "versions", versions, [*BOOKING, "version"], by_day("slot_ts"))
     cutoffs = (settings.period_start, settings.run_date) if cutoffs is None else cutoffs
 
     for batch, load in Loads(run.store, "loads", input_dir, "bookings").pending(history.last_batch(), cutoffs):
         reports = materialize(status_reports(load))
-        with alongside(spark, partial(reported.append, batch, reports)):
+        with alongside(spark, partial(reported.append, batch, _with_load_date(reports))):
             if batch:
-                likely = Sieve(reports, BOOKING).passing(reported.read(before=batch, beside=reports))
-                earlier = having_key_in(likely, reports, BOOKING)
-                reports = materialize(reports.unionByName(earlier.drop("batch")))
-            told = versions_of(reports)
-        history.upsert(batch, told)
+                mentioned, stored = Sieve(reports, BOOKING), history.read(beside=reports)
+                likely, unaffected = materialize(mentioned.passing(stored)), mentioned.held_back(stored)
+                kept = mentioned.passing(reported.read(before=batch, beside=likely))
+                earlier = materialize(having_key_in(_known_reports(likely, kept, reports), reports, BOOKING))
+                passed_by_chance = without_partner(likely, earlier, BOOKING)
+                told = versions_of(reports.unionByName(earlier)).unionByName(passed_by_chance)
+            else:
+                told, unaffected = versions_of(reports), None
+        history.upsert(batch, told, unaffected=unaffected)
     return history.read()

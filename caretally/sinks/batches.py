@@ -144,12 +144,18 @@ class KeyedTable:
             stored, rows, parts = opened
             self._table.replace(batch, self._filed(merged(stored, rows)), parts)
 
-    def upsert(self, batch: int, rows: DataFrame, delete_where: Column | None = None) -> None:
+    def upsert(
+        self, batch: int, rows: DataFrame, delete_where: Column | None = None, unaffected: DataFrame | None = None
+    ) -> None:
         """Put each row in place of the one with its key, or just remove that one where ``delete_where`` holds.
 
         Batches count as in ``merge``. Stored rows that a sieve shows to be unaffected are copied without a shuffle.
+        A caller that has derived the next batch from the stored rows spares that search by giving the ``unaffected``
+        ones: all rows of the touched parts that the batch does not replace. Deletes always take the search.
         """
-        if not (opened := self._open(batch, rows)):
+        if unaffected is not None and delete_where is None and self.last_batch() == batch - 1:
+            opened = unaffected, rows, []
+        elif not (opened := self._open(batch, rows)):
             return
         stored, changes, parts = opened
         moved = changes if delete_where is None else changes.where(~delete_where.eqNullSafe(True))
