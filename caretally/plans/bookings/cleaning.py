@@ -49,9 +49,10 @@ def removed_rows(bookings: DataFrame, run_date: date) -> DataFrame:
     read = bookings.withColumns(
         {"subtotal": is_subtotal(), "name": booking_name("patient"), "slot_date": F.col("slot_ts").cast("date")}
     )
+    # Only the search for first rows needs the name. Testing it here would build and shuffle it for every raw row.
     outcome = (
         F.when(F.col("subtotal"), "subtotal")
-        .when(F.isnull("name"), "no_name")
+        .when(lacks_booking_name("patient"), "no_name")
         .when(F.isnull("slot_date"), "no_time")
         .when(~F.col("is_first"), "repeat")
         .otherwise(status_fault(run_date))
