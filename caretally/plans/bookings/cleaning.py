@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.functions.names import booking_name, lacks_booking_name
@@ -69,8 +69,8 @@ def booking_cleaning_funnel(spark: SparkSession, input_dir: str, settings: Setti
     run = Run(spark, input_dir, settings)
     bookings = run.table("bookings")
     removed = run.publish(REMOVED_BOOKINGS, removed_rows(bookings, settings.run_date))
-    kept = count_side_by_side({"raw": bookings, "removed": removed}, ["room"]).select(
-        "room", F.lit("valid").alias("outcome"), (F.col("raw") - F.col("removed")).alias("row_count")
-    )
-    by_rule = removed.groupBy("room", "outcome").agg(F.count("*").alias("row_count"))
-    return by_rule.unionByName(kept.where(F.col("row_count") > 0))
+    raw = bookings.withColumn("outcome", F.lit("valid"))
+    counts = count_side_by_side({"raw": raw, "removed": removed}, ["room", "outcome"])
+    kept = F.col("raw") - F.sum("removed").over(Window.partitionBy("room"))
+    row_count = F.when(F.col("outcome") == "valid", kept).otherwise(F.col("removed"))
+    return counts.select("room", "outcome", row_count.alias("row_count")).where(F.col("row_count") > 0)

@@ -15,6 +15,11 @@ def test_raw_rows_are_shuffled_without_their_name_key(spark, sample_dir, plan_of
     assert len(re.findall(r"AS name#", plan)) == 1
 
 
+def test_the_removed_rows_are_counted_in_one_pass(spark, sample_dir, settings, plan_of):
+    plan = plan_of(booking_cleaning_funnel(spark, sample_dir, settings))
+    assert len(re.findall(r"FileScan .*/removed_bookings", plan)) == 1
+
+
 def test_missing_values_odd_texts_and_repeated_ids_are_all_counted(spark, tmp_path, settings, store):
     slot = "2024-01-16 09:00"
     usual = booking("Ли Ян Ю", slot)
